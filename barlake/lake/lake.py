@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from barlake.errors import LakeError, SourceExistsError, UnknownSourceError
 from barlake.functions.clock import Moment, as_datetime, day_of
 from barlake.lake import tables, writes
-from barlake.lake.store import Change, Store, Table
+from barlake.lake.store import Change, Run, Store, Table
 from barlake.operators import coverage, selection
 from barlake.operators.features import Feature, apply_features, feature_names, merge_features, screen_by_feature
 from barlake.operators.universe import menu_additions, menu_from_lists, only_registered
@@ -28,9 +28,15 @@ UNIT_EXISTS = "unit_exists"
 
 @dataclass(frozen=True)
 class WriteReport:
-    """The rows that a write turned away, each with its ``reason``. The lake keeps them too."""
+    """One write's part of the lake's logs."""
 
-    rejected: DataFrame
+    store: Store
+    run: Run
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The rows that were turned away, each with its ``reason``."""
+        return self.store.read_runs(tables.REJECTED_ROWS, self.run)
 
     @property
     def refused_units(self) -> DataFrame:
@@ -212,7 +218,7 @@ class Lake:
                 if refused is not None:
                     rejected = rejected.union(refused.withColumn("reason", F.lit(UNIT_EXISTS)).select(*judged.columns))
             run = self.store.write(plan.change, Change(tables.REJECTED_ROWS, rejected))
-        return WriteReport(self.store.read_run(tables.REJECTED_ROWS, run))
+        return WriteReport(self.store, run)
 
     def load_log(self, source: str | None = None) -> DataFrame:
         """What every load so far did with each instrument-day. Values of ``run`` sort in time order."""
@@ -222,11 +228,15 @@ class Lake:
         """The rows that all writes so far turned away."""
         return self.store.read(tables.REJECTED_ROWS)
 
+    def failed_files(self) -> DataFrame:
+        """The files that all migrations so far left out."""
+        return self.store.read(tables.FAILED_FILES)
+
     # Features
 
     def features(self, source: str) -> DataFrame:
         """A source's feature table: its instruments and a column per feature."""
-        return self._read(tables.FEATURES, source)
+        return self._read(tables.FEATURES, source).dropna(subset="symbol")
 
     def feature_names(self, source: str) -> list[str]:
         return feature_names(self.features(source))
@@ -239,7 +249,9 @@ class Lake:
         values = selection.matching(values, source=source)
         if self.store.partitions(tables.FEATURES, source):
             values = merge_features(self.features(source), values)
-        self.store.write(Change(tables.FEATURES, values, {(source,)}))
+        # Spark writes no folder for a partition without rows. A row of nulls keeps the table and its columns there.
+        placeholder = self.spark.range(1, numPartitions=1).select(F.lit(source).alias("source"))
+        self.store.write(Change(tables.FEATURES, values.unionByName(placeholder, True), {(source,)}))
         return self.features(source)
 
     def create_features(

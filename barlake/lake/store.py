@@ -106,9 +106,9 @@ class Store:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
         return self._scan(table, folders)
 
-    def read_run(self, table: Table, run: Run) -> DataFrame:
-        """The rows that one run wrote to a table, whether or not it has been published."""
-        return self._scan(table, run.folders.get(table.name, ()))
+    def read_runs(self, table: Table, *runs: Run) -> DataFrame:
+        """The rows that some runs wrote to a table, whether or not they have been published."""
+        return self._scan(table, [folder for run in runs for folder in run.folders.get(table.name, ())])
 
     def progress(self, stream: str) -> int:
         """The last micro-batch that a stream has published here, or -1."""

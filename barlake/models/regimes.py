@@ -25,8 +25,8 @@ _MIN_VARIANCE = 1e-3
 def market_conditions(bars: DataFrame) -> DataFrame:
     """One row per day that compares every instrument with its own normal, so that no kind of asset dominates.
 
-    ``turbulence`` is the mean log of one plus a move's size relative to the instrument's mean move; the log keeps an
-    unadjusted split from marking a day. ``volume_surprise`` is the mean log of volume relative to its usual level.
+    ``turbulence`` is the mean of m / (m + u), for a move of size m where u is usual. No instrument can add more than 1,
+    so an unadjusted split does not mark a day. ``volume_surprise`` is the mean log of volume over its usual level.
     """
     whole_history = daily_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     move, log_volume = F.col("move"), F.col("log_volume")
@@ -35,14 +35,14 @@ def market_conditions(bars: DataFrame) -> DataFrame:
         .where(is_positive("close"))
         .withColumn("log_volume", F.when(is_positive("volume"), F.ln("volume")))
         .withColumn("move", F.ln(F.col("close") / F.lag("close").over(daily_history())))
-        .withColumn("relative_move", F.try_divide(F.abs(move), F.avg(F.abs(move)).over(whole_history)))
+        .withColumn("relative_move", F.try_divide(F.abs(move), F.abs(move) + F.avg(F.abs(move)).over(whole_history)))
         .withColumn("surprise", log_volume - F.avg(log_volume).over(whole_history))
         .where(move.isNotNull())
         .groupBy(day_of("ts").alias("day"))
         .agg(
             F.count("*").alias("n_instruments"),
             F.avg(move).alias("mean_return"),
-            F.zeroifnull(F.avg(F.log1p("relative_move"))).alias("turbulence"),
+            F.zeroifnull(F.avg("relative_move")).alias("turbulence"),
             F.zeroifnull(F.avg("surprise")).alias("volume_surprise"),
         )
     )

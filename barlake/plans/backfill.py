@@ -11,11 +11,11 @@ from barlake.functions.calendars import DayRange
 from barlake.functions.clock import day_of
 from barlake.lake.lake import Lake
 from barlake.lake.store import Change
-from barlake.lake.tables import FINISHED_DAYS
+from barlake.lake.tables import FINISHED_DAYS, LOAD_LOG
 from barlake.operators.bars import of_type
 from barlake.operators.universe import instruments_of
 from barlake.plans.feeds import EMPTY, LOADED, MISSING, UNMAPPED, UNREADABLE, Feed, feed_of
-from barlake.plans.ingest import store_fetched
+from barlake.plans.ingest import LoadReport, store_fetched
 from barlake.schemas import EXCHANGES, INSTRUMENT, MIN_BAR, ZIP_EXCHANGE
 from barlake.scratch import materialize, temporary_tables
 from barlake.sources.archives import archive_ticks, daily_archives, gzip_archive_path, zip_archive_path
@@ -86,29 +86,31 @@ def finished_days(lake: Lake, source: str) -> DataFrame:
     return lake.store.read(FINISHED_DAYS, {(source,)})
 
 
-def backfill(lake: Lake, landing: Landing, source: str | Feed, days: DayRange, days_per_step: int = 30) -> None:
-    """Load a long range of a registered source, oldest days first, carrying on where an earlier attempt stopped.
+def backfill(lake: Lake, landing: Landing, source: str | Feed, days: DayRange, days_per_step: int = 30) -> DataFrame:
+    """Load a long range, oldest days first, carrying on where an earlier attempt stopped. Returns the outcomes.
 
-    Each step loads all instruments for a stretch of days, and publishes their bars together with the record that they
-    are finished. Finished instrument-days are not loaded again. Bars of a day that is not on record are not trusted:
-    the day is loaded anew and takes their place.
+    A source that is new is registered first. Each step loads all instruments for a stretch of days, and publishes
+    their bars together with the record that they are finished. Finished instrument-days are not loaded again. Bars of
+    a day that is not on record are not trusted: the day is loaded anew and takes their place.
     """
     feed = feed_of(source)
-    lake.require_source(feed.source)
+    if feed.source not in lake.sources():
+        lake.register(feed.source, feed.menu(landing))
     finished = finished_days(lake, feed.source)
-    attempt = (finished.agg(F.max("finished_by")).first()[0] or 0) + 1
-    instruments = instruments_of(lake.universe(feed.source))
+    attempt = F.zeroifnull(finished.agg(F.max("finished_by")).scalar()) + 1
+    expected = instruments_of(lake.universe(feed.source)).withColumn("day", days.each_day())
 
+    runs = []
     with temporary_tables():
-        remaining = instruments.withColumn("day", days.each_day()).join(finished, _INSTRUMENT_DAY, "left_anti")
-        remaining = materialize(remaining.withColumn("finished_by", F.lit(attempt)))
+        remaining = materialize(expected.join(finished, _INSTRUMENT_DAY, "left_anti").withColumn("finished_by", attempt))
         open_days = [row.day for row in remaining.select("day").distinct().collect()]
         for step in days.split(days_per_step):
             if step_days := [day for day in open_days if step.start <= day <= step.end]:
-                _load_step(lake, landing, feed, remaining, DayRange(min(step_days), max(step_days)))
+                runs.append(_load_step(lake, landing, feed, remaining, DayRange(min(step_days), max(step_days))).run)
+    return lake.store.read_runs(LOAD_LOG, *runs)
 
 
-def _load_step(lake: Lake, landing: Landing, feed: Feed, remaining: DataFrame, days: DayRange) -> None:
+def _load_step(lake: Lake, landing: Landing, feed: Feed, remaining: DataFrame, days: DayRange) -> LoadReport:
     pending = remaining.where(days.contains("day"))
     with temporary_tables():
         fetched = feed.fetch(landing, instruments_of(pending), days)
@@ -118,4 +120,4 @@ def _load_step(lake: Lake, landing: Landing, feed: Feed, remaining: DataFrame, d
             bars=fetched.bars.withColumn("day", day_of("ts")).join(done_before, _INSTRUMENT_DAY, "left_anti"),
             outcomes=fetched.outcomes.join(done_before, _INSTRUMENT_DAY, "left_anti"),
         )
-        store_fetched(lake, unfinished, feed.refresh_mode, Change(FINISHED_DAYS, pending))
+        return store_fetched(lake, unfinished, feed.refresh_mode, Change(FINISHED_DAYS, pending))

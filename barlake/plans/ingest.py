@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,8 +17,8 @@ from pyspark.sql import functions as F
 from barlake.functions.calendars import DayRange
 from barlake.functions.clock import Moment, day_of
 from barlake.lake import tables
-from barlake.lake.lake import Lake, Menu
-from barlake.lake.store import Change
+from barlake.lake.lake import Lake, Menu, WriteReport
+from barlake.lake.store import Change, Run
 from barlake.lake.writes import INSERT, plan_write
 from barlake.operators.requests import (
     REQUEST_ORDER,
@@ -39,12 +38,13 @@ from barlake.sources.landing import Landing
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class LoadReport:
-    """What one load did with each instrument-day, and the rows that it turned away. The lake keeps both."""
+class LoadReport(WriteReport):
+    """One load's part of the lake's logs."""
 
-    outcomes: DataFrame
-    rejected: DataFrame
+    @property
+    def outcomes(self) -> DataFrame:
+        """What became of each instrument-day. A null day speaks for the whole instrument."""
+        return self.store.read_runs(tables.LOAD_LOG, self.run)
 
 
 def add_source(
@@ -138,16 +138,16 @@ def refresh_sources(
     does not disturb the others. Running again, after a stop or not, leads to the same bars.
     """
 
-    def refresh(source: str | Feed) -> DataFrame:
+    def refresh(source: str | Feed) -> Run:
         try:
-            return update_source(lake, landing, source, start, end).outcomes
+            return update_source(lake, landing, source, start, end).run
         except Exception as error:
             name = source.source if isinstance(source, Feed) else source
             logger.exception("refreshing %s failed", name)
             return _log_failure(lake, name, error)
 
-    outcomes = run_concurrently(lake.spark, refresh, lake.sources() if sources is None else sources)
-    return reduce(lambda first, second: first.unionByName(second), outcomes, lake.store.read(tables.LOAD_LOG, ()))
+    runs = run_concurrently(lake.spark, refresh, lake.sources() if sources is None else sources)
+    return lake.store.read_runs(tables.LOAD_LOG, *runs)
 
 
 def store_fetched(lake: Lake, fetched: Fetched, mode: str, *further: Change) -> LoadReport:
@@ -157,7 +157,7 @@ def store_fetched(lake: Lake, fetched: Fetched, mode: str, *further: Change) ->
     run = lake.store.write(
         plan.change, Change(tables.LOAD_LOG, outcomes), Change(tables.REJECTED_ROWS, fetched.rejected), *further
     )
-    return LoadReport(lake.store.read_run(tables.LOAD_LOG, run), lake.store.read_run(tables.REJECTED_ROWS, run))
+    return LoadReport(lake.store, run)
 
 
 def _extended(universe: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -177,7 +177,7 @@ def _mark_refused(outcomes: DataFrame, refused_bars: DataFrame) -> DataFrame:
     )
 
 
-def _log_failure(lake: Lake, source: str, error: Exception) -> DataFrame:
+def _log_failure(lake: Lake, source: str, error: Exception) -> Run:
     detail = f"{type(error).__name__}: {error}".splitlines()[0]
     instruments = instruments_of(lake.universe(source))
     if source not in lake.sources():
@@ -185,4 +185,4 @@ def _log_failure(lake: Lake, source: str, error: Exception) -> DataFrame:
     failures = instruments.withColumns(
         {"status": F.lit(FAILED), "n_bars": F.lit(0), "n_dropped": F.lit(0), "detail": F.lit(detail)}
     )
-    return lake.store.read_run(tables.LOAD_LOG, lake.store.write(Change(tables.LOAD_LOG, failures)))
+    return lake.store.write(Change(tables.LOAD_LOG, failures))

@@ -79,11 +79,7 @@ def tag_files(files: DataFrame, universe: DataFrame, folder: str) -> TaggingRepo
     A file whose new name is taken is not copied, and is reported with the others that stay untagged.
     """
     verdicts = write_and_read(plan_tagging(files, universe), f"{folder}/verdicts")
-    copied = (F.col("status") == "tagged") & ~F.col("target_exists")
-    outputs = {
-        "files": files.join(verdicts.where(copied), "path").select(F.col("new_path").alias("path"), "content"),
-        "untagged": verdicts.where((F.col("status") != "already_tagged") & ~copied),
-    }
+    outputs = {"files": _renamed(files, verdicts), "untagged": _untagged(verdicts)}
     written = run_concurrently(
         files.sparkSession, lambda name: write_and_read(outputs[name], f"{folder}/{name}"), list(outputs)
     )
@@ -128,7 +124,7 @@ def register_menus(store: Store, files: DataFrame, replace: bool = False) -> Dat
         else:
             change = Change(LEGACY_MENUS, entries)
         run = store.write(change, Change(tables.FAILED_FILES, failed_files(decoded)))
-    return store.read_run(tables.FAILED_FILES, run)
+    return store.read_runs(tables.FAILED_FILES, run)
 
 
 def migrate_lake(lake: Lake, files: DataFrame, old_lake: str) -> DataFrame:
@@ -141,12 +137,23 @@ def migrate_lake(lake: Lake, files: DataFrame, old_lake: str) -> DataFrame:
         menus = materialize(legacy.decode_menus(files))
         new_menus = decoded_rows(menus).where(~F.col("source").isin(lake.sources()))
         run = lake.store.write(Change(tables.UNIVERSE, new_menus), Change(tables.FAILED_FILES, failed_files(menus)))
-    universe = lake.universe()
-    taggable = matching(plan_tagging(files, universe), status="tagged").where(~F.col("target_exists"))
-    tagged = files.join(taggable, "path").select(F.col("new_path").alias("path"), "content")
-    from_csv = legacy.decode_csv_bars(files.unionByName(tagged), universe)
-    failed = _import_bars(lake, from_csv.unionByName(legacy.decode_parquet_bars(files, universe)))
-    return failed.unionByName(lake.store.read_run(tables.FAILED_FILES, run))
+        universe = lake.universe()
+        verdicts = materialize(plan_tagging(files, universe))
+        from_csv = legacy.decode_csv_bars(files.unionByName(_renamed(files, verdicts)), universe)
+        untagged = _untagged(verdicts).select("path", F.concat(F.lit("no asset type: "), "why").alias("error"))
+        decoded = from_csv.unionByName(legacy.decode_parquet_bars(files, universe))
+        failed = _import_bars(lake, decoded.unionByName(untagged, allowMissingColumns=True))
+    return failed.unionByName(lake.store.read_runs(tables.FAILED_FILES, run))
+
+
+def _renamed(files: DataFrame, verdicts: DataFrame) -> DataFrame:
+    free = matching(verdicts, status="tagged").where(~F.col("target_exists"))
+    return files.join(free, "path").select(F.col("new_path").alias("path"), "content")
+
+
+def _untagged(verdicts: DataFrame) -> DataFrame:
+    why = F.when(F.col("target_exists"), "target_exists").otherwise(F.col("status")).alias("why")
+    return verdicts.where(F.col("asset_type").isNull() | F.col("target_exists")).select("path", why)
 
 
 def _import_bars(lake: Lake, decoded: DataFrame) -> DataFrame:
@@ -162,6 +169,6 @@ def _import_bars(lake: Lake, decoded: DataFrame) -> DataFrame:
         plan = plan_write(store, keep_latest(rows, BAR_KEY, ["path", "row_no"]).select(*BAR_COLUMNS), INSERT)
         refused = None if plan.refused is None else plan.refused.withColumn("reason", F.lit(UNIT_EXISTS))
         run = store.stage(plan.change, Change(tables.FAILED_FILES, failed), Change(tables.REJECTED_ROWS, refused))
-        verify_copy(plan.change.rows.select(*BAR_COLUMNS), store.read_run(tables.BARS, run).select(*BAR_COLUMNS))
+        verify_copy(plan.change.rows.select(*BAR_COLUMNS), store.read_runs(tables.BARS, run).select(*BAR_COLUMNS))
         store.publish(run)
-    return store.read_run(tables.FAILED_FILES, run)
+    return store.read_runs(tables.FAILED_FILES, run)

@@ -115,11 +115,14 @@ def _decode_parquet_bars(content: bytes) -> Iterator[pa.RecordBatch]:
     if lacking := [name for name in _BAR_SCHEMA.names if name not in file.schema_arrow.names]:
         raise ValueError(f"the file lacks {', '.join(lacking)}")
     for batch in file.iter_batches(columns=_BAR_SCHEMA.names, use_threads=False):
-        ts = batch["ts"]
-        if pa.types.is_timestamp(ts.type) and ts.type.tz:
-            ts = pc.local_timestamp(ts)
         values = [batch[name].cast(pa.float64(), safe=False) for name in OHLCV]
-        yield pa.record_batch([ts.cast(pa.timestamp("us"), safe=False), *values], _BAR_SCHEMA)
+        yield pa.record_batch([_wall_clock_micros(batch["ts"]), *values], _BAR_SCHEMA)
+
+
+def _wall_clock_micros(ts: pa.Array) -> pa.Array:
+    if pa.types.is_timestamp(ts.type):
+        ts = pc.floor_temporal(pc.local_timestamp(ts), unit="microsecond")
+    return ts.cast(pa.timestamp("us"))
 
 
 def _decode_menu(content: bytes) -> list[pa.RecordBatch]:

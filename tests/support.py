@@ -8,7 +8,8 @@ import math
 import os
 import zipfile
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timedelta
+from contextlib import redirect_stdout
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -53,6 +54,41 @@ def write_tables(folder: Path, **tables: Iterable[Sequence | dict]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, contents: dict[str, bytes]) -> str:
+    """Make a folder of loose files."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def file_table(spark: SparkSession, contents: dict[str, bytes]) -> DataFrame:
+    return frame(spark, "path string, content binary", contents.items())
+
+
+def parquet_files(folder: Path | str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def zip_trade(seq: int, time: str | None, price: float | None, qty: float | None = 1.0, day: date | None = None) -> dict:
+    """A trade of the symbol V at a UTC time, by default in the file of that time's day."""
+    time_ms = None if time is None else (at(time) - at("1970-01-01")) // timedelta(milliseconds=1)
+    file_date = day or at(time or "1970-01-01").date()
+    return {"seq": seq, "vendor_symbol": "V", "file_date": file_date, "price": price, "qty": qty, "time_ms": time_ms}
+
+
+def request(request_id, start=None, end=None, *, command="update", source="broker", symbols=None, asset_type=None):
+    """A load request made on 2024-03-12."""
+    days = [day and date.fromisoformat(day) for day in (start, end)]
+    return (request_id, at("2024-03-12 23:30"), command, source, *days, symbols, asset_type)
+
+
 def bar(symbol, ts, close, *, source="broker", asset_type="stock", bar_type="min_bar", volume=1.0) -> tuple:
     """A bar whose four prices are all ``close``."""
     return (source, asset_type, symbol, bar_type, at(ts) if isinstance(ts, str) else ts, *[close] * 4, volume)
@@ -99,7 +135,7 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence], *columns: str) ->
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
-        result = zip(*(result[name].to_pylist() for name in columns or result.column_names))
+        result = zip(*(result.column(name).to_pylist() for name in columns or range(result.num_columns)))
     return sorted(map(tuple, result), key=_sort_key)
 
 
