@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from barlake.functions.clock import MINUTE_US, day_of, from_epoch, slot_of
 from barlake.functions.numbers import floor_div, floor_to, is_positive, sum_or_zero
 from barlake.operators.bars import of_type
-from barlake.operators.ordered import scan_in_slices, sum_before
+from barlake.operators.ordered import in_time_slices, scan_in_slices, sum_before
 from barlake.operators.quantiles import approximate_quantiles
-from barlake.operators.ticks import TRADE_ORDER, trade_slice
+from barlake.operators.ticks import TRADE_ORDER
 from barlake.schemas import INSTRUMENT, MIN_BAR
 from barlake.sources.trades import priced
 
@@ -21,8 +21,8 @@ SIZE_LEVELS = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A single trade that reports more money than this is taken for a faulty record.
 MAX_TRADE_TURNOVER = 1e12
 
-# 2**13 registers give the distinct counts a standard error of about 1.2%.
-_SKETCH_BITS = 13
+# A sketch keeps the 2**12 smallest hashes. Counts up to there are exact; beyond, their standard error is 1.6%.
+_SKETCH_BITS = 12
 
 
 def order_flow_bars(ticks: DataFrame, width_minutes: int = 15) -> DataFrame:
@@ -53,21 +53,21 @@ def turnover_bars(ticks: DataFrame, turnover_per_bar: int = 50_000) -> DataFrame
         .where(F.col("turnover").between(0, MAX_TRADE_TURNOVER))
         .select("vendor_symbol", *TRADE_ORDER, "price", F.floor("turnover").alias("turnover"))
     )
-    trade = F.struct(*TRADE_ORDER, "price")
+    sliced = in_time_slices(trades, ["vendor_symbol"], TRADE_ORDER)
+    running = {"earlier": sum_before("turnover"), "place": sum_before(F.lit(1))}
     return (
-        scan_in_slices(trades, ["vendor_symbol"], TRADE_ORDER, trade_slice(), earlier=sum_before("turnover"))
-        .groupBy(floor_div("earlier", turnover_per_bar).alias("bar_no"), "vendor_symbol")
+        scan_in_slices(sliced, ["vendor_symbol"], TRADE_ORDER, F.col("slice"), **running)
+        .groupBy("vendor_symbol", floor_div("earlier", turnover_per_bar).alias("bar_no"))
         .agg(
             from_epoch(F.min("epoch_us")).alias("first_ts"),
             from_epoch(F.max("epoch_us")).alias("last_ts"),
-            F.min(trade)["price"].alias("open"),
+            F.min_by("price", "place").alias("open"),
             F.max("price").alias("high"),
             F.min("price").alias("low"),
-            F.max(trade)["price"].alias("close"),
+            F.max_by("price", "place").alias("close"),
             F.sum("turnover").alias("turnover"),
             F.count("*").alias("n_trades"),
         )
-        .select("vendor_symbol", "bar_no", "first_ts", "last_ts", "open", "high", "low", "close", "turnover", "n_trades")
     )
 
 
@@ -91,12 +91,15 @@ def trade_size_quantiles(
 
 
 def daily_trade_sketches(ticks: DataFrame) -> DataFrame:
-    """HyperLogLog sketches of each daily file's trade ids and prices. Stored, they answer any span of days."""
-    price_level = F.when(is_positive("price"), F.xxhash64("price"))
+    """Theta sketches of each daily file's trade ids and prices. Stored, they answer any span of days.
+
+    Unlike a HyperLogLog estimate, theirs depends on the set of values alone, not on their order or partitioning.
+    """
+    price_level = F.when(is_positive("price"), F.col("price"))
     return ticks.groupBy("vendor_symbol", "day").agg(
         F.count("*").alias("n_rows"),
-        F.hll_sketch_agg("trade_id", _SKETCH_BITS).alias("trade_ids"),
-        F.hll_sketch_agg(price_level, _SKETCH_BITS).alias("price_levels"),
+        F.theta_sketch_agg("trade_id", _SKETCH_BITS).alias("trade_ids"),
+        F.theta_sketch_agg(price_level, _SKETCH_BITS).alias("price_levels"),
     )
 
 
@@ -105,6 +108,6 @@ def estimate_distinct_trades(sketches: DataFrame) -> DataFrame:
     periods = sketches.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
     return periods.groupBy("vendor_symbol", "period").agg(
         F.sum("n_rows").alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("trade_ids")).alias("n_trade_ids"),
-        F.hll_sketch_estimate(F.hll_union_agg("price_levels")).alias("n_price_levels"),
+        F.theta_sketch_estimate(F.theta_union_agg("trade_ids")).alias("n_trade_ids"),
+        F.theta_sketch_estimate(F.theta_union_agg("price_levels")).alias("n_price_levels"),
     )

@@ -92,9 +92,9 @@ def _migrate(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _unused(lake: Lake, args: argparse.Namespace) -> None:
-    """List the folders that replaced partitions and stopped runs have left behind."""
-    for folder in lake.unused_folders():
-        print(folder)
+    """List the paths that replaced partitions and stopped runs have left behind."""
+    for path in lake.unused_paths():
+        print(path)
 
 
 def _landing(lake: Lake, args: argparse.Namespace) -> Landing:

@@ -25,9 +25,12 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The names that match a pattern, sorted."""
-        matches = self._fs.globStatus(self._hadoop_path(pattern)) or ()
-        depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return [_relative_name(match, pattern) for match in self._fs.globStatus(self._hadoop_path(pattern)) or ()]
+
+    def last(self, pattern: str) -> str | None:
+        """The last name in sort order that matches a pattern, without fetching the others."""
+        matches = self._fs.globStatus(self._hadoop_path(pattern))
+        return _relative_name(matches[len(matches) - 1], pattern) if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(name))
@@ -36,15 +39,19 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a file appear whole or not at all. Returns false if the name is taken."""
         draft = f"{name}.{uuid4().hex}.draft"
         stream = self._fs.create(self._hadoop_path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
+        try:
+            self.rename(draft, name)
+        except FileExistsError:
+            return False
+        return True
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename without overwriting. Raises ``FileExistsError`` if the new name is taken."""
@@ -63,3 +70,7 @@ class Folder:
 
     def _hadoop_path(self, name: str):
         return self._new_path(self.path(name))
+
+
+def _relative_name(match, pattern: str) -> str:
+    return "/".join(match.getPath().toString().split("/")[-1 - pattern.count("/") :])

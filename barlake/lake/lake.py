@@ -125,9 +125,11 @@ class Lake:
             self.store.remove_own_unused_folders(table, source)
         return [folder for table in held for folder in self.store.unused_folders(table, source)]
 
-    def unused_folders(self) -> list[str]:
-        """The folders left behind by replaced partitions and stopped runs, for a retention job to delete."""
-        return [folder for table in tables.ALL_TABLES for folder in self.store.unused_folders(table)]
+    def unused_paths(self) -> list[str]:
+        """What replaced partitions and stopped runs have left behind. Delete it only while no job uses the lake."""
+        self.store.refresh()
+        folders = [folder for table in tables.ALL_TABLES for folder in self.store.unused_folders(table)]
+        return [*folders, *self.store.old_versions()]
 
     # Reading bars
 

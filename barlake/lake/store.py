@@ -8,11 +8,13 @@ and then publishes one small file that lists the partition folders now in use::
     ROOT/versions/0000000007.json
 
 A stopped run publishes nothing, and a DataFrame keeps reading the files that it was made from. There is one writer
-at a time: a writer that has been overtaken is refused when it publishes.
+at a time: a writer that has been overtaken is refused when it publishes. Threads may share one store object as long
+as they replace different partitions.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -35,14 +37,16 @@ Partition = tuple[str, ...]
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+_VERSIONS = "versions/*.json"
+
 
 @dataclass(frozen=True)
 class Table:
     """The name and layout of a stored table.
 
     With ``cluster_by``, rows are spread over files by ranges of those columns. That splits a large partition over
-    many tasks however skewed it is, and lets a filter on the columns skip most files. With ``extra_columns``, a
-    partition may have columns beyond the schema, and partitions are read one at a time.
+    many tasks however skewed it is, and lets a filter on the columns skip most files.
+    With ``extra_columns``, a partition may have columns beyond the schema, and partitions are read one at a time.
     """
 
     name: str
@@ -51,14 +55,26 @@ class Table:
     cluster_by: tuple[str, ...] = ()
     extra_columns: bool = False
 
+    @property
+    def order(self) -> list[str]:
+        return [*self.partition_by, *self.cluster_by]
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows into the ranges that become the table's files."""
+        return rows.repartitionByRange(*self.order)
+
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to add to a table, and the partitions whose stored rows they take the place of."""
+    """Rows to add to a table, and the partitions whose stored rows they take the place of.
+
+    ``is_spread`` says that the rows have already been through :meth:`Table.spread` and need no further shuffle.
+    """
 
     table: Table
     rows: DataFrame | None
     replaces: Collection[Partition] = ()
+    is_spread: bool = False
 
 
 @dataclass(frozen=True)
@@ -82,9 +98,15 @@ class Store:
 
     def refresh(self) -> None:
         """Catch up with what other writers have published."""
-        versions = self.root.glob("versions/*.json")
+        latest = self.root.last(_VERSIONS)
         unwritten = {"number": 0, "folders": {}, "progress": {}}
-        self._version = json.loads(self.root.read_text(versions[-1])) if versions else unwritten
+        self._version = json.loads(self.root.read_text(latest)) if latest else unwritten
+
+    def reopened(self) -> Store:
+        """A separate writer that starts from the latest version."""
+        other = copy.copy(self)
+        other.refresh()
+        return other
 
     def partitions(self, table: Table, *prefix: str) -> set[Partition]:
         """The partitions that hold rows, or those of them whose leading values are ``prefix``."""
@@ -136,10 +158,9 @@ class Store:
                 "folders": folders,
                 "progress": {**self._version["progress"], **(progress or {})},
             }
-            try:
-                self.root.create_text(f"versions/{version['number']:010d}.json", json.dumps(version))
-            except FileExistsError as error:
-                raise ConcurrentWriteError(f"{self.root.location} has changed; refresh and run again") from error
+            name = _version_name(version["number"])
+            if (self.root.last(_VERSIONS) or "") >= name or not self.root.create_text(name, json.dumps(version)):
+                raise ConcurrentWriteError(f"{self.root.location} has changed; refresh and run again")
             self._version = version
         return run
 
@@ -148,6 +169,11 @@ class Store:
         on_disk = self.root.glob(_pattern(table, "*"))
         return [self.root.path(name) for name in self._unused(table, on_disk, prefix)]
 
+    def old_versions(self) -> list[str]:
+        """The paths of the version files before the present one. Nothing reads them any more."""
+        present = _version_name(self._version["number"])
+        return [self.root.path(name) for name in self.root.glob(_VERSIONS) if name < present]
+
     def remove_own_unused_folders(self, table: Table, *prefix: str) -> None:
         """Delete the unused partitions that this very object wrote. Files of earlier sessions are never deleted."""
         own = [name for name in self._own_folders if name.startswith(f"{table.name}/")]
@@ -181,14 +207,17 @@ class Store:
         if not table.extra_columns:
             rows = rows.to(StructType.fromDDL(table.schema)).drop("run")
         if table.cluster_by:
-            order = [*table.partition_by, *table.cluster_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            rows = (rows if change.is_spread else table.spread(rows)).sortWithinPartitions(*table.order)
         rows.write.partitionBy(*table.partition_by).parquet(self.root.path(f"{table.name}/run={run_id}"))
         folders = self.root.glob(_pattern(table, run_id))
         self._own_folders.update(folders)
         return folders
 
 
+def _version_name(number: int) -> str:
+    return _VERSIONS.replace("*", f"{number:010d}")
+
+
 def _pattern(table: Table, run_id: str) -> str:
     return "/".join([table.name, f"run={run_id}", *(f"{name}=*" for name in table.partition_by)])
 

@@ -17,8 +17,14 @@ BARS = Table(
     "bars",
     f"{BAR_SCHEMA}, batch_id bigint, row_no bigint, period date",
     partition_by=("source", "bar_type", "period"),
-    cluster_by=("asset_type", "symbol", "ts"),
+    cluster_by=("symbol", "asset_type", "ts"),
 )
+
+# Hour and day bars rolled up from minute bars. They are kept apart so that they never displace a vendor's own.
+DERIVED_BARS = Table(
+    "derived_bars", f"{BAR_SCHEMA}, n_minutes bigint", partition_by=("source", "bar_type"), cluster_by=BARS.cluster_by
+)
+
 UNIVERSE = Table("universe", UNIVERSE_SCHEMA, partition_by=("source",))
 FEATURES = Table("features", INSTRUMENT_SCHEMA, partition_by=("source",), extra_columns=True)
 
@@ -40,7 +46,7 @@ REJECTED_ROWS = Table(
 # Files that a migration could not use.
 FAILED_FILES = Table("failed_files", "run string, path string, error string")
 
-TABLES_BY_SOURCE = (BARS, UNIVERSE, FEATURES, LOAD_LOG, FINISHED_DAYS)
+TABLES_BY_SOURCE = (BARS, DERIVED_BARS, UNIVERSE, FEATURES, LOAD_LOG, FINISHED_DAYS)
 ALL_TABLES = (*TABLES_BY_SOURCE, REJECTED_ROWS, FAILED_FILES)
 
 

@@ -7,10 +7,11 @@ bars fall into, and an insert rewrites none.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.clock import day_of
@@ -79,13 +80,10 @@ def plan_write(store: Store, bars: DataFrame, mode: str, clear: DataFrame | None
     """Plan writing valid bars, one per key. ``clear`` names further units, by series and ``day``, to replace."""
     if clear is not None and mode != REPLACE:
         raise ValueError("only a replace can clear units")
-    bars = with_period(bars)
     if check_mode(mode) == MERGE:
-        touched = store.partitions_touched(BARS, bars)
-        kept = store.read(BARS, touched).join(bars, BAR_KEY, "left_anti")
-        return WritePlan(Change(BARS, kept.unionByName(bars, allowMissingColumns=True), touched))
+        return WritePlan(_merge(store, bars, precedence=["is_new"]))
 
-    bars = _with_unit(bars)
+    bars = _with_unit(with_period(bars))
     units = bars.select(*_UNIT)
     if clear is not None:
         units = units.unionByName(_with_unit(clear, "day").select(*_UNIT))
@@ -102,12 +100,19 @@ def plan_write(store: Store, bars: DataFrame, mode: str, clear: DataFrame | None
 
 def plan_merge_by_batch(store: Store, accepted: DataFrame) -> Change:
     """Plan a merge in which a stored bar survives rows of a batch that is older than its own."""
-    rows = with_period(accepted)
-    touched = store.partitions_touched(BARS, rows)
-    stored = store.read(BARS, touched)
-    contested = stored.where(F.col("batch_id").isNotNull()).join(rows, BAR_KEY, "left_semi")
-    winners = keep_latest(contested.unionByName(rows), BAR_KEY, BATCH_ORDER)
-    return Change(BARS, stored.join(rows, BAR_KEY, "left_anti").unionByName(winners), touched)
+    return _merge(store, keep_latest(accepted, BAR_KEY, BATCH_ORDER), precedence=BATCH_ORDER)
+
+
+def _merge(store: Store, bars: DataFrame, precedence: Sequence[str]) -> Change:
+    """Of a stored and a new bar with one key, keep the one that is greater in ``precedence``; null is the least.
+
+    The two meet in the shuffle that lays out the files, so a merge needs no join and no second shuffle.
+    """
+    bars = with_period(bars).withColumn("is_new", F.lit(True))
+    touched = store.partitions_touched(BARS, bars)
+    both = BARS.spread(store.read(BARS, touched).unionByName(bars, allowMissingColumns=True))
+    rank = F.row_number().over(Window.partitionBy(*BARS.order).orderBy(*map(F.desc, precedence)))
+    return Change(BARS, both.withColumn("rank", rank).where(F.col("rank") == 1), touched, is_spread=True)
 
 
 def _with_unit(rows: DataFrame, moment: Column | str = "ts") -> DataFrame:

@@ -3,47 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.clock import MINUTE_US
-from barlake.functions.numbers import floor_div
+from barlake.operators.ordered import in_time_slices, last_before, scan_in_slices
 
 
 def asof_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tolerance_us: int, slice_us: int = 5 * MINUTE_US
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tolerance_us: int | None = None, **slicing: int
 ) -> DataFrame:
-    """Add to each left row the latest right row of its key that is at most ``tolerance_us`` older.
+    """Add to each left row the latest right row of its key, unless that is more than ``tolerance_us`` older.
 
-    Both sides have ``epoch_us``; among right rows of one time the highest ``seq`` wins. The right columns come back
-    with the prefix ``match_``, null where nothing matches. No pairs are formed: both sides are sorted together in
-    slices of time, so a busy key spreads over many tasks, and a right row near the end of its slice is repeated in
-    the next one.
+    Both sides have ``epoch_us`` and ``seq``; among right rows of one time the highest ``seq`` wins. The right columns
+    come back with the prefix ``match_``, null where nothing matches. No pairs are formed: both sides are put in one
+    order and scanned in slices of time, so a busy key spreads over many tasks. ``slicing`` goes to ``in_time_slices``.
     """
-    width = max(slice_us, tolerance_us)
-    time = F.col("epoch_us")
     matched = {name: f"match_{name}" for name in right.columns if name not in keys}
-    slices_reached = F.sequence(floor_div(time, width), floor_div(time + tolerance_us, width))
-    offers = right.dropna(subset=[*keys, "epoch_us"]).select(
-        *keys,
-        "epoch_us",
-        *[F.col(name).alias(alias) for name, alias in matched.items()],
-        F.explode(slices_reached).alias("_slice"),
-        F.lit(False).alias("_asks"),
-    )
-    asks = left.withColumns({"_slice": floor_div(time, width), "_asks": F.lit(True)})
-
-    so_far = (
-        Window.partitionBy("_slice", *keys)
-        .orderBy("epoch_us", "_asks", "match_seq")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    latest = F.last(F.when(~F.col("_asks"), F.struct(*matched.values())), ignorenulls=True).over(so_far)
-    fresh = time - F.col("_latest.match_epoch_us") <= tolerance_us
-    return (
-        asks.unionByName(offers, allowMissingColumns=True)
-        .withColumn("_latest", latest)
-        .where("_asks")
-        .select(*left.columns, *[F.when(fresh, F.col("_latest")[name]).alias(name) for name in matched.values()])
-    )
+    can_match = reduce(and_, [F.col(name).isNotNull() for name in [*keys, "epoch_us"]])
+    offers = right.select(*keys, "epoch_us", "seq", F.struct(*matched).alias("_offer"), F.lit(False).alias("_asks"))
+    both = left.withColumn("_asks", F.lit(True)).unionByName(offers, allowMissingColumns=True).where(can_match)
+
+    order = ["epoch_us", "_asks", "seq"]
+    sliced = in_time_slices(both, keys, order, **slicing)
+    asks = scan_in_slices(sliced, keys, order, F.col("slice"), _latest=last_before("_offer")).where("_asks")
+    latest = F.col("_latest")
+    if tolerance_us is not None:
+        latest = F.when(F.col("epoch_us") - latest["epoch_us"] <= tolerance_us, latest)
+    joined = asks.select(*left.columns, *[latest[name].alias(alias) for name, alias in matched.items()])
+    return joined.unionByName(left.where(~can_match), allowMissingColumns=True)

@@ -13,9 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.numbers import as_column
+from barlake.functions.clock import MINUTE_US
+from barlake.functions.numbers import as_column, floor_to
 from barlake.scratch import materialize
 
+SLICE_US = 10 * MINUTE_US
+MAX_SLICE_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -64,7 +68,8 @@ def scan_in_slices(
     ``slice_by`` must never decrease along the order. Keys, slice and order must not be null.
     """
     sliced = rows.withColumn("_slice", slice_by)
-    slice_keys = [*keys, "_slice"]
+    # Spark sorts fastest on its first column, and the slice tells the most rows apart.
+    slice_keys = ["_slice", *keys]
     place = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -94,6 +99,25 @@ def in_even_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return materialize(rows.repartitionByRange(*keys, *order).withColumn("range_no", F.spark_partition_id()))
 
 
+def in_time_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], width_us: int = SLICE_US, max_rows: int = MAX_SLICE_ROWS
+) -> DataFrame:
+    """Add ``slice`` to rows whose order begins with ``epoch_us``: a stretch of time, or a part of one.
+
+    The stretches are counted first. Any that holds more than ``max_rows`` of one key, as in a burst of trades or after
+    a feed's clock has stuck, is split into even ranges.
+    """
+    sliced = rows.withColumn("slice", floor_to("epoch_us", width_us))
+    slice_keys = [*keys, "slice"]
+    crowded = sliced.groupBy(*slice_keys).count().where(F.col("count") > max_rows)
+    if crowded.isEmpty():
+        return sliced
+    crowded = materialize(crowded)
+    split = in_even_ranges(sliced.join(crowded, slice_keys, "left_semi"), keys, order)
+    whole = sliced.join(crowded, slice_keys, "left_anti").withColumn("range_no", F.lit(0))
+    return whole.unionByName(split).select(*rows.columns, F.struct("slice", "range_no").alias("slice"))
+
+
 def calendar_of(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Each group's distinct days, with their ``position`` from 1 and their ``previous_day`` and ``next_day``.
 

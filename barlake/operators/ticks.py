@@ -2,7 +2,15 @@
 
 A tick has ``epoch_us`` (its time), ``seq`` (which breaks ties in time), ``price`` and ``size``. Ticks are first
 reduced to *summaries*: bars that remember which trade opened and closed them, so that any two can be merged. That one
-shape serves wider bars, daily files and streams with late trades.
+shape serves wider bars, daily files and streams with late trades, and it shrinks even the busiest symbol to about a row
+per minute before anything is shuffled.
+
+Finding the first and last trade by a struct of time and ``seq`` would make Spark sort every tick. A single long, the
+*place*, keeps it a hash aggregation. Time and ``seq`` do not fit into one together, so the order is settled in two steps:
+
+1. A summary covers one minute and one *block* of ``seq`` values, those with the same high 27 bits. Its places are the
+   time within the minute (26 bits) followed by the low 37 bits of ``seq``.
+2. A bar unites summaries. Their places become the time within the bar (37 bits) followed by the block.
 """
 
 from __future__ import annotations
@@ -14,88 +22,62 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.clock import MINUTE_US, SECOND_US, day_of_epoch, from_epoch
+from barlake.functions.clock import DAY_US, MINUTE_US, SECOND_US, day_of_epoch, from_epoch
 from barlake.functions.numbers import floor_to, sum_or_zero
 from barlake.operators.bars import fill_empty_bars
+from barlake.schemas import OHLCV, OHLCV_SCHEMA, PRICES
 
 TRADE_ORDER = ["epoch_us", "seq"]
-TRADE_SCHEMA = "struct<epoch_us: bigint, seq: bigint, price: double>"
 SUMMARY_SCHEMA = (
-    f"bucket_us bigint, opening {TRADE_SCHEMA}, high double, low double, closing {TRADE_SCHEMA}, "
-    "volume double, n_trades bigint"
+    f"bucket_us bigint, seq_block bigint, open_place bigint, close_place bigint, {OHLCV_SCHEMA}, n_trades bigint"
 )
 
-# The microseconds of a minute need 26 of a long's 63 bits, which leaves 37 for the sequence number.
-_SEQ_BITS = 37
-_SEQ_MASK = (1 << _SEQ_BITS) - 1
-
-
-def trade_slice(minutes: int = 10) -> Column:
-    """Cuts a symbol's trades into stretches of time that one task can sort, for running values over its history."""
-    return floor_to("epoch_us", minutes * MINUTE_US)
+_LOW_SEQ_BITS = 37
+_LOW_SEQ_MASK = (1 << _LOW_SEQ_BITS) - 1
+_HIGH_SEQ_BITS = 64 - _LOW_SEQ_BITS
 
 
 def summarize_ticks(ticks: DataFrame, keys: Sequence[str], width_us: int = MINUTE_US) -> DataFrame:
-    """Reduce ticks to summaries of buckets up to a minute wide. A bucket may get several; merge them afterwards.
-
-    Ordering by a struct of time and ``seq`` would make Spark sort every tick. Packing the time within the bucket and
-    the low bits of ``seq`` into one long keeps this a hash aggregation, which shrinks even the busiest symbol to a
-    row per bucket before the shuffle. The high bits of ``seq`` join the grouping, so the order stays exact.
-    Ticks without a time are counted under a null bucket.
-    """
+    """Reduce ticks to summaries of buckets up to a minute wide. Ticks without a time count under a null bucket."""
     if not 0 < width_us <= MINUTE_US:
         raise ValueError("summaries are at most one minute wide")
-    bucket, seq = floor_to("epoch_us", width_us), F.col("seq").cast("bigint")
-    place = F.shiftleft(F.col("epoch_us") - bucket, _SEQ_BITS) + seq.bitwiseAND(_SEQ_MASK)
-
-    def trade(at: Column, price: Column) -> Column:
-        epoch_us = F.col("bucket_us") + F.shiftright(at, _SEQ_BITS)
-        whole_seq = F.col("seq_high") + at.bitwiseAND(_SEQ_MASK)
-        fields = [epoch_us.alias("epoch_us"), whole_seq.alias("seq"), price.alias("price")]
-        return F.when(at.isNotNull(), F.struct(*fields))
-
-    placed = ticks.withColumns(
+    bucket, seq, price = floor_to("epoch_us", width_us), F.col("seq").cast("bigint"), F.col("price")
+    place = F.shiftleft(F.col("epoch_us") - bucket, _LOW_SEQ_BITS) + seq.bitwiseAND(_LOW_SEQ_MASK)
+    singles = ticks.withColumns(
         {
             "bucket_us": bucket,
-            "seq_high": seq.bitwiseAND(~_SEQ_MASK),
-            "place": F.when(F.col("price").isNotNull(), place),
+            "seq_block": F.shiftright(seq, _LOW_SEQ_BITS),
+            **dict.fromkeys(["open_place", "close_place"], F.when(price.isNotNull(), place)),
+            **dict.fromkeys(PRICES, price),
+            "volume": F.col("size"),
+            "n_trades": seq.isNotNull().cast("bigint"),
         }
     )
-    summaries = placed.groupBy(*keys, "bucket_us", "seq_high").agg(
-        trade(F.min("place"), F.min_by("price", "place")).alias("opening"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        trade(F.max("place"), F.max_by("price", "place")).alias("closing"),
-        sum_or_zero("size").alias("volume"),
-        F.count("seq").alias("n_trades"),
-    )
-    return summaries.drop("seq_high")
+    return merge_summaries(singles, keys)
 
 
 def merge_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One summary for each key and bucket. The order in which summaries are merged does not matter."""
-    return summaries.groupBy("bucket_us", *keys).agg(
-        F.min("opening").alias("opening"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max("closing").alias("closing"),
-        F.sum("volume").alias("volume"),
-        F.sum("n_trades").alias("n_trades"),
-    )
+    """Unite the summaries of the same bucket and block. The order in which that happens does not matter."""
+    return _combine(summaries, [*keys, "bucket_us", "seq_block"])
 
 
-def summaries_as_bars(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Show merged summaries as the keys, ``ts``, the five bar values and ``n_trades``."""
-    return summaries.select(
-        *keys,
-        from_epoch("bucket_us").alias("ts"),
-        F.col("opening.price").alias("open"),
-        "high",
-        "low",
-        F.col("closing.price").alias("close"),
-        "volume",
-        "n_trades",
-    )
+def summaries_as_bars(summaries: DataFrame, keys: Sequence[str], width_us: Column | int = MINUTE_US) -> DataFrame:
+    """Bars up to a day wide: the keys, ``ts``, the five bar values and ``n_trades``."""
+    start = floor_to("bucket_us", width_us)
+
+    def across_blocks(place: str) -> Column:
+        from_midday = _time_at(place) - start - DAY_US // 2
+        return F.shiftleft(from_midday, _HIGH_SEQ_BITS) + F.col("seq_block")
+
+    places = {name: across_blocks(name) for name in ("open_place", "close_place")}
+    bars = _combine(summaries.withColumns({"bucket_us": start, **places}), [*keys, "bucket_us"])
+    return bars.select(*keys, from_epoch("bucket_us").alias("ts"), *OHLCV, "n_trades")
+
+
+def closing_trade() -> Column:
+    """The time, ``seq`` and price of the trade that closed a summary, as a struct that orders like the trades."""
+    seq = F.shiftleft("seq_block", _LOW_SEQ_BITS) + F.col("close_place").bitwiseAND(_LOW_SEQ_MASK)
+    return F.struct(_time_at("close_place").alias("epoch_us"), seq.alias("seq"), F.col("close").alias("price"))
 
 
 def ticks_to_bars(
@@ -111,13 +93,9 @@ def ticks_to_bars(
     if not seconds:
         raise ValueError("at least one bar width is needed")
     timed = ticks.where(F.col("epoch_us").isNotNull())
-    widened = (
-        summarize_ticks(timed, keys, math.gcd(60, *seconds) * SECOND_US)
-        .withColumn("width_seconds", F.explode(F.lit(seconds)))
-        .withColumn("bucket_us", floor_to("bucket_us", F.col("width_seconds").cast("bigint") * SECOND_US))
-    )
-    bar_keys = ["width_seconds", *keys]
-    return summaries_as_bars(merge_summaries(widened, bar_keys), bar_keys)
+    summaries = summarize_ticks(timed, keys, math.gcd(60, *seconds) * SECOND_US)
+    for_each_width = summaries.withColumn("width_seconds", F.explode(F.lit(seconds)))
+    return summaries_as_bars(for_each_width, ["width_seconds", *keys], F.col("width_seconds").cast("bigint") * SECOND_US)
 
 
 def daily_minute_bars(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -128,10 +106,27 @@ def daily_minute_bars(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     file_keys = [*keys, "day"]
     in_day = ticks.withColumn("epoch_us", F.when(day_of_epoch("epoch_us") == F.col("day"), F.col("epoch_us")))
-    bars = summaries_as_bars(merge_summaries(summarize_ticks(in_day, file_keys), file_keys), file_keys)
+    bars = summaries_as_bars(summarize_ticks(in_day, file_keys), file_keys)
     return fill_empty_bars(bars, file_keys, totals=("volume", "n_trades")).drop("added")
 
 
+def _combine(summaries: DataFrame, group: Sequence[str]) -> DataFrame:
+    return summaries.groupBy(*group).agg(
+        F.min("open_place").alias("open_place"),
+        F.max("close_place").alias("close_place"),
+        F.min_by("open", "open_place").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "close_place").alias("close"),
+        sum_or_zero("volume").alias("volume"),
+        F.sum("n_trades").alias("n_trades"),
+    )
+
+
+def _time_at(place: str) -> Column:
+    return F.col("bucket_us") + F.shiftright(place, _LOW_SEQ_BITS)
+
+
 def _whole_seconds(width: timedelta) -> int:
     second = timedelta(seconds=1)
     if width < second or width % second or timedelta(days=1) % width:

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.clock import day_of
 from barlake.functions.numbers import nan_to_null, ohlcv_without_nan
 from barlake.lake.store import Table
 from barlake.operators.selection import matching
@@ -22,6 +23,7 @@ logger = logging.getLogger(__name__)
 DIMENSIONS = {DATA_SOURCE: "source", PRODUCT: "symbol"}
 
 _FACT_KEY = ["data_source_id", "product_id", "bar_type", "ts"]
+_FACT_MONTH = ["data_source_id", "product_id", "bar_type", "month"]
 
 
 def export_bars(
@@ -41,7 +43,11 @@ def export_bars(
         stored = stored.join(_ids(matching(sources, name=source), DATA_SOURCE), "data_source_id", "left_semi")
     with temporary_tables():
         facts = build_fact_rows(bars, universe, sources, warehouse.read(PRODUCT))
-        warehouse.add(OHLCV_BAR, facts if stored.isEmpty() else missing_facts(facts, stored))
+        if stored.isEmpty():
+            warehouse.add(OHLCV_BAR, facts)
+        elif not (unfinished := materialize(_unfinished_months(facts, stored))).isEmpty():
+            sides = (_with_month(side).join(unfinished, _FACT_MONTH, "left_semi") for side in (facts, stored))
+            warehouse.add(OHLCV_BAR, missing_facts(*sides))
 
     n_left_out = only_registered(bars.where(~has_all_prices()), universe).count()
     logger.info("the export left out %d bars that lack a price", n_left_out)
@@ -112,6 +118,23 @@ def read_facts(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(OHLCV_BAR).join(sources, "data_source_id").join(products, "product_id")
 
 
+def _with_month(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("month", F.trunc(day_of("ts"), "month"))
+
+
+def _unfinished_months(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The months of each product in which the two sides differ in their number of facts or in a checksum of times.
+
+    Both are aggregated before the shuffle, so history that has been exported is scanned but never shuffled again.
+    """
+
+    def totals(facts: DataFrame) -> DataFrame:
+        checksum = F.sum(F.shiftright(F.xxhash64("ts"), 22))
+        return _with_month(facts).groupBy(*_FACT_MONTH).agg(F.count("*").alias("n_facts"), checksum.alias("checksum"))
+
+    return totals(wanted).join(totals(stored), [*_FACT_MONTH, "n_facts", "checksum"], "left_anti").select(*_FACT_MONTH)
+
+
 def _ids(dimension: DataFrame, table: Table) -> DataFrame:
     """Each name's id, under the names of the universe and the fact table. Of several ids the smallest is used."""
     return dimension.groupBy(F.col("name").alias(DIMENSIONS[table])).agg(F.min("id").alias(f"{table.name}_id"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barlake.analytics import activity
 from barlake.operators import bars, ticks
+from barlake.plans.derive import derive_bars
 from barlake.queries.common import (
     CLEAN_BARS,
     KEY,
@@ -17,11 +18,11 @@ from barlake.queries.common import (
     VALUES,
     VALUES_OF_TICKS,
     ZIP_TICKS,
+    empty_lake,
     stored_bars,
     zip_exchange_ticks,
 )
 from barlake.schemas import BAR_KEY, MIN_BAR, OHLCV
-from barlake.scratch import scratch_folder, write_and_read
 
 _VALUES_OF_BARS = """
     arg_min(open, at_time) AS open, max(high) AS high, min(low) AS low, arg_max(close, at_time) AS close,
@@ -96,8 +97,7 @@ SELECT *, NULL, NULL, NULL, NULL, 0, true FROM minutes ANTI JOIN held USING ({KE
 
 def rollup_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Derive hour and day bars from the minute bars, store them by source and bar type, and return them read back."""
-    derived = bars.hour_and_day_bars(stored_bars(spark, folder))
-    return write_and_read(derived, scratch_folder(spark, "derived-bars"), partition_by=["source", "bar_type"])
+    return derive_bars(empty_lake(spark), stored_bars(spark, folder))
 
 
 ROLLUP_MINUTE_BARS_SQL = f"""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barlake.functions.calendars import DayRange
 from barlake.plans.backfill import archive_report
@@ -44,10 +45,12 @@ def _first_load(spark: SparkSession, folder: str, source: str, start: str, end:
     return lake.bars()
 
 
-def _refresh(spark: SparkSession, folder: str, source: str, start: str | None, end: str) -> DataFrame:
-    lake = copied_lake(spark, folder)
-    update_source(lake, Landing(spark, folder, unpacked_trades=True), source, start, end)
-    return lake.bars(source)
+def _refresh(spark: SparkSession, folder: str, sources: list[str], start: str | None, end: str) -> DataFrame:
+    """The bars of the sources, after updating those of them that are registered."""
+    lake, landing = copied_lake(spark, folder), Landing(spark, folder, unpacked_trades=True)
+    registered = [source for source in sources if source in lake.sources()]
+    run_concurrently(spark, lambda source: update_source(lake, landing, source, start, end), registered)
+    return reduce(lambda first, second: first.union(second), map(lake.bars, sources))
 
 
 def _minute_bars_sql(ticks: str, start: str, end: str) -> str:
@@ -150,7 +153,7 @@ FROM expected LEFT JOIN files USING (vendor_symbol, day)
 
 def refresh_zip_exchange(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild a week of the zip exchange's minute bars from its trades, replacing the stored days."""
-    return _refresh(spark, folder, ZIP_EXCHANGE, "2024-03-06", "2024-03-12")
+    return _refresh(spark, folder, [ZIP_EXCHANGE], "2024-03-06", "2024-03-12")
 
 
 REFRESH_ZIP_EXCHANGE_SQL = _days_replaced_sql(_minute_bars_sql(ZIP_TICKS, "2024-03-06", "2024-03-12"), ZIP_EXCHANGE)
@@ -158,7 +161,7 @@ REFRESH_ZIP_EXCHANGE_SQL = _days_replaced_sql(_minute_bars_sql(ZIP_TICKS, "2024-
 
 def refresh_gzip_exchange(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild six days of the gzip exchange's minute bars from trades that may have been delivered twice."""
-    return _refresh(spark, folder, GZIP_EXCHANGE, "2024-03-07", "2024-03-12")
+    return _refresh(spark, folder, [GZIP_EXCHANGE], "2024-03-07", "2024-03-12")
 
 
 REFRESH_GZIP_EXCHANGE_SQL = _days_replaced_sql(_minute_bars_sql(GZIP_TICKS, "2024-03-07", "2024-03-12"), GZIP_EXCHANGE)
@@ -166,9 +169,7 @@ REFRESH_GZIP_EXCHANGE_SQL = _days_replaced_sql(_minute_bars_sql(GZIP_TICKS, "202
 
 def refresh_futures_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh six days of both futures sources from their minute files, replacing the stored days."""
-    lake, landing, sources = copied_lake(spark, folder), Landing(spark, folder), [FUTURES_ADJUSTED, FUTURES_UNADJUSTED]
-    run_concurrently(spark, lambda source: update_source(lake, landing, source, "2024-03-07", "2024-03-12"), sources)
-    return lake.bars().where(F.col("source").isin(sources))
+    return _refresh(spark, folder, [FUTURES_ADJUSTED, FUTURES_UNADJUSTED], "2024-03-07", "2024-03-12")
 
 
 REFRESH_FUTURES_BARS_SQL = _days_replaced_sql(
@@ -205,7 +206,7 @@ REFRESH_BROKER_SYMBOLS_SQL = _days_replaced_sql(
 
 def refresh_daily_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the downloaded quotes of the ten years to 2024-05-30 into the stored daily histories."""
-    return _refresh(spark, folder, DAILY_VENDOR, None, "2024-05-30")
+    return _refresh(spark, folder, [DAILY_VENDOR], None, "2024-05-30")
 
 
 REFRESH_DAILY_QUOTES_SQL = f"""

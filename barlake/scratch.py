@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -32,12 +32,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def write_and_read(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows as Parquet to a folder that must not exist yet, and return them read back."""
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).to(rows.schema.toNullable())
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def read_listings(files: DataFrame) -> DataFrame:
 
 
 def _decode_listing(content: bytes) -> list[pa.RecordBatch]:
-    records = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))
+    records = csv.reader(io.StringIO(content.decode("utf-8-sig", errors="replace"), newline=""))
     filled = [record for record in records if len(record) > 1 or (record and not record[0].isspace())]
     rows = [{name: field or None for name, field in zip(_LISTING_SCHEMA.names, record)} for record in filled[1:]]
     return [pa.RecordBatch.from_pylist(rows, _LISTING_SCHEMA)]

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barlake.lake.lake import Lake
 from barlake.lake.store import Change, Store, Table
-from barlake.lake.tables import REJECTED_ROWS
+from barlake.lake.tables import REJECTED_ROWS, UNIVERSE
 from barlake.lake.writes import judge_rows, plan_merge_by_batch
 from barlake.operators.ticks import daily_minute_bars
 from barlake.plans.feeds import daily_file_outcomes
@@ -43,10 +43,10 @@ def ingest_archives(
     unreadable and the stream goes on. An archive that is already in the log is not loaded again.
     """
 
-    def plan(batch: DataFrame) -> list[Change]:
+    def plan(batch: DataFrame, current: Store) -> list[Change]:
         archives = daily_archives(batch, source).withColumn("source", F.lit(source))
         minutes = daily_minute_bars(archive_ticks(archives, source), ["source", "vendor_symbol", "error"])
-        minutes = materialize(minutes.join(store.read(ARCHIVE_LOG, {(source,)}), _ARCHIVE, "left_anti"))
+        minutes = materialize(minutes.join(current.read(ARCHIVE_LOG, {(source,)}), _ARCHIVE, "left_anti"))
         return [
             Change(ARCHIVE_BARS, minutes.where(F.col("ts").isNotNull())),
             Change(ARCHIVE_LOG, daily_file_outcomes(minutes, ["source", "vendor_symbol"])),
@@ -59,14 +59,14 @@ def upsert_bars(incoming: DataFrame, lake: Lake, name: str = "upserts", every: s
     """Start merging a stream of bars with ``batch_id`` and ``row_no`` into a lake.
 
     The lake remembers which batch each bar came from, so an old batch that arrives late never overwrites a newer one.
-    Rows that may not be written go to the lake's rejected rows. Each stream into one lake needs its own ``name``.
+    Rows that may not be written go to the lake's rejected rows. ``name`` identifies the stream's saved progress.
     """
 
-    def plan(batch: DataFrame) -> list[Change]:
-        judged = materialize(judge_rows(batch, lake.universe()))
+    def plan(batch: DataFrame, current: Store) -> list[Change]:
+        judged = materialize(judge_rows(batch, current.read(UNIVERSE)))
         accepted = F.col("reason").isNull()
         return [
-            plan_merge_by_batch(lake.store, judged.where(accepted).drop("reason")),
+            plan_merge_by_batch(current, judged.where(accepted).drop("reason")),
             Change(REJECTED_ROWS, judged.where(~accepted)),
         ]
 

@@ -8,9 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from barlake.errors import LakeError
 from barlake.lake.store import Change, Store, Table
 from barlake.scratch import materialize, temporary_tables
 
+# Turns a micro-batch into changes to the tables as they stand.
+BatchPlan = Callable[[DataFrame, Store], Sequence[Change]]
+
 
 def triggered(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     """A writer that runs at an interval such as ``"1 minute"``, or without one takes what has arrived and stops."""
@@ -18,9 +22,7 @@ def triggered(stream: DataFrame, checkpoint: str, every: str | None) -> DataStre
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def apply_batches(
-    stream: DataFrame, store: Store, name: str, plan: Callable[[DataFrame], Sequence[Change]], every: str | None = None
-) -> StreamingQuery:
+def apply_batches(stream: DataFrame, store: Store, name: str, plan: BatchPlan, every: str | None = None) -> StreamingQuery:
     """Start publishing the changes that ``plan`` makes of each micro-batch.
 
     A batch's number is published together with its changes. After a stop Spark repeats the batch that it has not
@@ -28,10 +30,14 @@ def apply_batches(
     """
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        store.refresh()
-        if batch_no > store.progress(name):
+        # A writer of the batch's own, so that anything published while it runs is noticed.
+        current = store.reopened()
+        if batch_no < current.progress(name):
+            raise LakeError(f"the checkpoint of the stream {name!r} is older than what it has published")
+        if batch_no > current.progress(name):
             with temporary_tables():
-                store.write(*plan(batch), progress={name: batch_no})
+                current.write(*plan(batch, current), progress={name: batch_no})
+        store.refresh()
 
     return triggered(stream, store.root.path(f"checkpoints/{name}"), every).foreachBatch(apply).start()
 
@@ -52,10 +58,10 @@ class LiveTable:
     def follow(self, stream: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
         """Start keeping the table current, or carry on from where an earlier start stopped."""
 
-        def plan(batch: DataFrame) -> list[Change]:
+        def plan(batch: DataFrame, current: Store) -> list[Change]:
             fresh = materialize(self.summarize(batch))
-            touched = store.partitions_touched(self.table, fresh)
-            return [Change(self.table, self.merge(store.read(self.table, touched).unionByName(fresh)), touched)]
+            touched = current.partitions_touched(self.table, fresh)
+            return [Change(self.table, self.merge(current.read(self.table, touched).unionByName(fresh)), touched)]
 
         return apply_batches(stream, store, self.table.name, plan, every)
 

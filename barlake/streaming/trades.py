@@ -10,13 +10,7 @@ from barlake.functions.clock import MINUTE_US, day_of_epoch, from_epoch
 from barlake.functions.numbers import floor_to
 from barlake.lake.store import Table
 from barlake.operators.ordered import merge_intervals
-from barlake.operators.ticks import (
-    SUMMARY_SCHEMA,
-    TRADE_SCHEMA,
-    merge_summaries,
-    summaries_as_bars,
-    summarize_ticks,
-)
+from barlake.operators.ticks import SUMMARY_SCHEMA, closing_trade, merge_summaries, summaries_as_bars, summarize_ticks
 from barlake.schemas import GZIP_EXCHANGE, ZIP_EXCHANGE
 from barlake.sources.trades import priced
 from barlake.streaming.sinks import LiveTable, triggered
@@ -69,8 +63,12 @@ def _as_board(days: DataFrame) -> DataFrame:
 
 
 PRICE_BOARD = LiveTable(
-    Table("price_board", f"vendor_symbol string, day date, closing {TRADE_SCHEMA}, high double, low double, n_trades bigint"),
-    summarize=lambda ticks: _latest_days(_minute_summaries(priced(ticks))),
+    Table(
+        "price_board",
+        "vendor_symbol string, day date, closing struct<epoch_us: bigint, seq: bigint, price: double>, "
+        "high double, low double, n_trades bigint",
+    ),
+    summarize=lambda ticks: _latest_days(_minute_summaries(priced(ticks)).withColumn("closing", closing_trade())),
     merge=_latest_days,
     present=_as_board,
 )
@@ -106,34 +104,23 @@ FEED_SESSIONS = LiveTable(
 """Each symbol's stretches of uninterrupted trading. They are stored by day and joined across midnight when read."""
 
 
-def _latest_trades(minutes: DataFrame) -> DataFrame:
-    latest = [F.max(name).alias(name) for name in (ZIP_EXCHANGE, GZIP_EXCHANGE)]
-    return minutes.groupBy("bucket_us", *_SYMBOL_DAY).agg(*latest)
-
-
-def _closing_trades(ticks: DataFrame) -> DataFrame:
-    def closing_on(source: str) -> Column:
-        return F.when(F.col("source") == source, F.col("closing")).alias(source)
-
-    minutes = _minute_summaries(priced(ticks), ["source", *_SYMBOL])
-    return minutes.select(*_SYMBOL_DAY, "bucket_us", closing_on(ZIP_EXCHANGE), closing_on(GZIP_EXCHANGE))
+def _as_spread(summaries: DataFrame) -> DataFrame:
+    def close_on(source: str) -> Column:
+        return F.max(F.when(F.col("source") == source, F.col("close")))
 
-
-def _as_spread(minutes: DataFrame) -> DataFrame:
-    zip_close, gzip_close = F.col(ZIP_EXCHANGE)["price"], F.col(GZIP_EXCHANGE)["price"]
-    return minutes.where(zip_close.isNotNull() & gzip_close.isNotNull()).select(
-        "vendor_symbol",
-        from_epoch("bucket_us").alias("ts"),
-        zip_close.alias("zip_close"),
-        gzip_close.alias("gzip_close"),
-        (zip_close / gzip_close).alias("price_ratio"),
+    return (
+        summaries_as_bars(summaries, ["source", *_SYMBOL])
+        .groupBy(*_SYMBOL, "ts")
+        .agg(close_on(ZIP_EXCHANGE).alias("zip_close"), close_on(GZIP_EXCHANGE).alias("gzip_close"))
+        .dropna(subset=["zip_close", "gzip_close"])
+        .withColumn("price_ratio", F.col("zip_close") / F.col("gzip_close"))
     )
 
 
 EXCHANGE_SPREAD = LiveTable(
-    _by_day("exchange_spread", f"bucket_us bigint, {ZIP_EXCHANGE} {TRADE_SCHEMA}, {GZIP_EXCHANGE} {TRADE_SCHEMA}"),
-    summarize=_closing_trades,
-    merge=_latest_trades,
+    _by_day("exchange_spread", f"source string, {SUMMARY_SCHEMA}"),
+    summarize=lambda ticks: _minute_summaries(priced(ticks), ["source", *_SYMBOL]),
+    merge=lambda summaries: merge_summaries(summaries, ["source", *_SYMBOL_DAY]),
     present=_as_spread,
 )
 """Both exchanges' closing prices per minute, fed by the union of their ticks with a ``source`` column.

@@ -1,13 +1,15 @@
 """Fixtures shared by all tests."""
 
-import os
-
 import pytest
 
 from barlake import Lake
 from barlake.session import build_session
+from tests.scramble import scramble
 from tests.support import data_folder
 
+# Thousands of tiny jobs run faster when the JVM spends no time on optimizing them.
+SHORT_JOB_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
+            "spark.driver.extraJavaOptions": f"{SHORT_JOB_OPTIONS} -Dderby.stream.error.file={folder}/derby.log",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -33,13 +35,11 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
-def folder(request):
-    """A folder of landed tables: the ordinary one, and its copy with extra nulls and repeats where there is one."""
-    path = data_folder(request.param)
-    if request.param == "odd" and not os.path.isdir(path):
-        pytest.skip("there is no copy of the tables with odd rows")
-    return path
+@pytest.fixture(scope="session", params=["sf0.01", "scrambled"])
+def folder(request, tmp_path_factory):
+    """A folder of landed tables: the ordinary one, and a copy that is as dirty as the tables' keys allow."""
+    ordinary = data_folder("sf0.01")
+    return scramble(ordinary, tmp_path_factory.mktemp("scrambled")) if request.param == "scrambled" else ordinary
 
 
 @pytest.fixture

@@ -197,6 +197,18 @@ def test_estimates_ignore_unusable_values_and_count_a_value_once(spark):
     assert rows_of(tails, "n_returns", "p01", "p99") == [(2, -0.5, 2.0)]
 
 
+def test_distinct_estimates_ignore_order_partitioning_and_repeats(spark):
+    ticks = spark.range(60_000, numPartitions=1).selectExpr(
+        "'V' AS vendor_symbol", "date_from_unix_date(int(id / 30000)) AS day", "id AS trade_id", "id % 9000 + 0.5D AS price"
+    )
+    once, twice = (
+        rows_of(activity.estimate_distinct_trades(activity.daily_trade_sketches(rows)).drop("n_rows"))
+        for rows in (ticks, ticks.union(ticks).repartition(7))
+    )
+    assert once == twice
+    assert once[-1][2:] == pytest.approx((60_000, 9_000), rel=0.05)
+
+
 def test_membership_with_repeats_and_a_return_to_the_index(spark):
     days = [date(2024, month, 1) for month in (1, 2, 3)]
     listed = [(0, "A", "old"), (0, "A", "old"), (0, "B", "x"), (1, "B", "x"), (2, "A", "first"), (2, "A", "last")]

@@ -7,12 +7,13 @@ import pytest
 from barlake import Lake, Landing, add_source, refresh_sources, update_source
 from barlake.errors import SourceExistsError, UnknownSourceError
 from barlake.functions.calendars import DayRange
+from barlake.functions.clock import day_of
 from barlake.plans.backfill import backfill, finished_days
 from barlake.plans.feeds import ExchangeFeed
 from barlake.plans.ingest import apply_update_requests
 from barlake.queries import loads
 from barlake.queries.common import copied_lake
-from barlake.schemas import BAR_SCHEMA, SOURCES
+from barlake.schemas import BAR_SCHEMA, INSTRUMENT, SOURCES
 from barlake.sources.trades import zip_ticks
 from tests.support import (
     assert_same_rows,
@@ -176,9 +177,9 @@ def test_the_scheduled_run_logs_exactly_the_bars_that_it_stores(spark, folder):
     assert_same_rows(outcomes.drop("run"), loads.refresh_all_sources(spark, folder))
     assert_same_rows(lake.bars("zip_exchange"), run_sql(folder, loads.REFRESH_ZIP_EXCHANGE_SQL))
 
-    bars = lake.bars()
-    stored = rows_of(bars.groupBy("source", "asset_type", "symbol", bars.ts.cast("date"), "bar_type").count().drop("bar_type"))
-    loaded = rows_of(outcomes.where("status = 'loaded'"), "source", "asset_type", "symbol", "day", "n_bars")
+    of_feeds = "if(source = 'daily_vendor', bar_type = 'day_bar' AND ts = date(ts), bar_type = 'min_bar')"
+    stored = rows_of(lake.bars().where(of_feeds).groupBy(*INSTRUMENT, day_of("ts")).count())
+    loaded = rows_of(outcomes.where("status = 'loaded'"), *INSTRUMENT, "day", "n_bars")
     assert {row[0] for row in loaded} == set(SOURCES)
     assert set(loaded) <= set(stored)
 

@@ -12,6 +12,7 @@ from barlake.operators.asof import asof_join
 from barlake.operators.components import connected_components
 from barlake.operators.ordered import (
     in_even_ranges,
+    in_time_slices,
     last_before,
     max_before,
     merge_intervals,
@@ -53,6 +54,16 @@ def test_a_group_of_mostly_tied_values_is_numbered_in_several_ranges(spark, conf
     assert_same_rows(number_rows(ranged, ["k"], ["v", "name"], F.col("range_no"), "n").drop("range_no"), expected)
 
 
+def test_a_burst_at_one_instant_is_split_and_still_scanned_in_order(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [("hot", 50 if seq % 3 else seq, seq) for seq in range(600)]
+    order = ["epoch_us", "seq"]
+    sliced = in_time_slices(frame(spark, "k string, epoch_us bigint, seq bigint", rows), ["k"], order, 100, max_rows=99)
+    assert max(count for _, count in sliced.groupBy("slice").count().collect()) <= 99
+    numbered = number_rows(sliced, ["k"], order, F.col("slice"), "n").drop("slice")
+    assert_same_rows(numbered, [(*row, n) for n, row in enumerate(sorted(rows), 1)])
+
+
 def test_intervals_unite_when_nested_touching_or_within_the_gap(spark):
     spans = [("a", 0, 20, 1), ("a", 0, 1, 1), ("a", 3, 4, 1), ("a", 22, 23, 1), ("a", 26, 26, 1), ("a", 26, 27, 1)]
     intervals = frame(spark, "k string, lo int, hi int, n int", [*spans, (None, 1, 2, 1)])
@@ -60,8 +71,9 @@ def test_intervals_unite_when_nested_touching_or_within_the_gap(spark):
     assert rows_of(united) == [(None, 1, 2, 1), ("a", 0, 23, 4), ("a", 26, 27, 2)]
 
 
-@pytest.mark.parametrize(("tolerance", "slice_us"), [(0, 1), (5, 5), (5, 12), (30, 4)])
-def test_asof_join_equals_a_search_of_all_rows(spark, tolerance, slice_us):
+@pytest.mark.parametrize(("tolerance", "width_us", "max_rows"), [(0, 1, 99), (5, 5, 99), (5, 12, 8), (30, 4, 2)])
+def test_asof_join_equals_a_search_of_all_rows(spark, configure, tolerance, width_us, max_rows):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(2)
     asks = [(rng.choice("abc"), rng.randint(-60, 60), n) for n in range(150)] + [(None, 0, -1), ("a", None, -2)]
     offers = [(rng.choice("aab"), rng.randint(-60, 60), seq) for seq in range(60)]
@@ -72,7 +84,8 @@ def test_asof_join_equals_a_search_of_all_rows(spark, tolerance, slice_us):
 
     schema = "k string, epoch_us bigint, seq bigint"
     right = frame(spark, schema, [*offers, (None, 0, 98), ("a", None, 99)])
-    assert_same_rows(asof_join(frame(spark, schema, asks), right, ["k"], tolerance, slice_us), expected)
+    joined = asof_join(frame(spark, schema, asks), right, ["k"], tolerance, width_us=width_us, max_rows=max_rows)
+    assert_same_rows(joined, expected)
 
 
 def test_exact_medians_of_groups_with_repeats(spark):
