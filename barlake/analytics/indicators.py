@@ -152,7 +152,8 @@ def _chain_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 weight = RATES[name] if bars_before > 1 else 1.0
                 start[name] += weight * value / (1 - RATES[name])
             starts.append([bars_before, *(start[name] for name in RATES)])
-            reached = {name: (1 - rate) ** block["n_bars"] * (start[name] + block[name]) for name, rate in RATES.items()}
-            bars_before, close = bars_before + block["n_bars"], block["last_close"]
+            n_bars = block["n_bars"]
+            reached = {name: (1 - rate) ** n_bars * (start[name] + block[name]) for name, rate in RATES.items()}
+            bars_before, close = bars_before + n_bars, block["last_close"]
         columns = ["bars_before", *(f"{name}_start" for name in RATES)]
         yield batch[_BLOCK].join(pd.DataFrame(starts, batch.index, columns))

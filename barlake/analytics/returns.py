@@ -28,7 +28,7 @@ def usable_closes(bars: DataFrame, bar_type: str = DAY_BAR) -> DataFrame:
 
 def daily_returns(bars: DataFrame) -> DataFrame:
     """The simple and the log return of each day over the previous usable one, not adjusted for splits or payouts."""
-    previous = {"previous_ts": F.lag("ts").over(daily_history()), "previous_close": F.lag("close").over(daily_history())}
+    previous = {f"previous_{name}": F.lag(name).over(daily_history()) for name in ("ts", "close")}
     ratio = F.col("close") / F.col("previous_close")
     return (
         usable_closes(bars)

@@ -15,6 +15,7 @@ from barlake.errors import LakeError
 from barlake.functions.calendars import DayRange
 from barlake.lake import Lake
 from barlake.plans.backfill import backfill
+from barlake.plans.derive import derive_bars
 from barlake.plans.export import export_bars
 from barlake.plans.feeds import FAILED
 from barlake.plans.ingest import add_source, refresh_sources, update_source
@@ -51,7 +52,7 @@ def _update(lake: Lake, args: argparse.Namespace) -> None:
 
 
 def _refresh(lake: Lake, args: argparse.Namespace) -> None:
-    """Refresh every registered source; one that fails does not stop the others."""
+    """Refresh every registered source that has a feed; one that fails does not stop the others."""
     outcomes = refresh_sources(lake, _landing(lake, args), args.start, args.end)
     _print_outcomes(outcomes)
     if not outcomes.where(F.col("status") == FAILED).isEmpty():
@@ -64,6 +65,11 @@ def _backfill(lake: Lake, args: argparse.Namespace) -> None:
     _print_outcomes(backfill(lake, _landing(lake, args), args.source, days, args.days_per_step))
 
 
+def _derive(lake: Lake, args: argparse.Namespace) -> None:
+    """Rebuild the hour and day bars that are derived from the minute bars."""
+    _print_summary(derive_bars(lake).groupBy("source", "bar_type").agg(F.count("*").alias("n_bars")))
+
+
 def _delete(lake: Lake, args: argparse.Namespace) -> None:
     """Take a source's menu and bars out of the lake."""
     if left_behind := lake.drop_source(args.source, confirm=args.yes):
@@ -138,9 +144,11 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, landing, load)
     steps = command("backfill", _backfill, one_source, landing, load)
     steps.add_argument("--days-per-step", type=int, default=30, help="the days that are published together")
+    command("derive", _derive)
     command("delete", _delete, one_source).add_argument("--yes", action="store_true", help="confirm the deletion")
     command("info", _info, selection)
     command("export", _export, selection).add_argument("--to", required=True, help="a folder or a JDBC URL")
-    command("migrate", _migrate, landing).add_argument("--old-lake", required=True, help="its folder in the landing area")
+    migrate = command("migrate", _migrate, landing)
+    migrate.add_argument("--old-lake", required=True, help="its folder in the landing area")
     command("unused", _unused)
     return parser

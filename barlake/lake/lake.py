@@ -110,7 +110,7 @@ class Lake:
         return coverage.source_summary(self.universe(source), self.bars(source, bar_type), source, bar_type)
 
     def drop_source(self, source: str, *, confirm: bool = False) -> list[str]:
-        """Take a source's menu, bars, features and logs out of the lake for good.
+        """Take a source's menu, bars, features and load log out of the lake for good.
 
         The files that this object wrote are deleted. The library never deletes files of earlier sessions: their
         folders are no longer part of the lake and are returned, for the lake's owner to delete.
@@ -262,7 +262,8 @@ class Lake:
         """Run the caller's functions over the daily history of every registered instrument, and store the values."""
         self.require_source(source)
         listed = self.universe(source).where(F.col("asset_type").isin(*asset_types))
-        return self.store_features(source, apply_features(only_registered(self.bars(source, DAY_BAR), listed), features))
+        histories = only_registered(self.bars(source, DAY_BAR), listed)
+        return self.store_features(source, apply_features(histories, features))
 
     def _read(self, table: Table, source: str | None) -> DataFrame:
         return self.store.read(table, None if source is None else {(source,)})

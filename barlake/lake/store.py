@@ -19,6 +19,7 @@ import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from pathlib import PurePosixPath
 from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
@@ -178,8 +179,11 @@ class Store:
         """Delete the unused partitions that this very object wrote. Files of earlier sessions are never deleted."""
         own = [name for name in self._own_folders if name.startswith(f"{table.name}/")]
         for name in self._unused(table, own, prefix):
-            self.root.remove(name)
             self._own_folders.remove(name)
+            self.root.remove(name)
+            for outer_level in PurePosixPath(name).parents[: max(0, len(table.partition_by) - 1)]:
+                if not self.root.glob(f"{outer_level}/*"):
+                    self.root.remove(str(outer_level))
 
     def _folders(self, table: Table) -> Sequence[str]:
         return self._version["folders"].get(table.name, ())

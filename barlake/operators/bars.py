@@ -1,16 +1,18 @@
-"""Operators from bars to bars: removing repeats, filling gaps and rolling up."""
+"""Operators from bars to bars: removing repeats, filling gaps, rolling up and comparing."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.calendars import contract_month
 from barlake.functions.clock import day_of, midnight_of, slot_of, slot_start
-from barlake.functions.numbers import as_column, ohlcv_without_nan, sum_or_zero
-from barlake.schemas import DAY_BAR, HOUR_BAR, INSTRUMENT, MIN_BAR, PRICES
+from barlake.functions.numbers import ohlcv_without_nan, sum_or_zero
+from barlake.schemas import DAY_BAR, HOUR_BAR, INSTRUMENT, MIN_BAR, OHLCV, PRICES, SERIES
 
 
 def of_type(bars: DataFrame, bar_type: str) -> DataFrame:
@@ -23,14 +25,19 @@ def series_slice() -> Column:
     return F.when(F.col("bar_type") == DAY_BAR, F.trunc(day, "year")).otherwise(F.trunc(day, "week"))
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that is last in ``order``, nulls included.
 
-    This is an aggregation and not a window, so repeats collapse before the shuffle however many there are.
+    This is an aggregation and not a window, so repeats collapse before the shuffle however many there are. With a
+    single order column it needs no struct, which spares Spark a sort.
     """
-    rank = as_column(order[0]) if len(order) == 1 else F.struct(*order)
-    values = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+    values = [name for name in rows.columns if name not in keys]
+    if len(order) == 1:
+        latest = [F.max_by(name, *order).alias(name) for name in values]
+    else:
+        row = F.max(F.struct(*order, *[name for name in values if name not in order]))
+        latest = [row[name].alias(name) for name in values]
+    return rows.groupBy(*keys).agg(*latest).select(*rows.columns)
 
 
 def fill_empty_bars(
@@ -103,6 +110,34 @@ def week_and_month_bars(bars: DataFrame) -> DataFrame:
     return roll_up(of_type(bars, DAY_BAR), periods)
 
 
+def compare_days(stored: DataFrame, fresh: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """For each series and day that ``fresh`` has, count the bars that are the same, changed or on one side only.
+
+    Values within a relative ``tolerance`` are the same, since sums of sizes depend on the order of adding.
+    """
+    old, new, series_day = F.col("old"), F.col("new"), [*SERIES, "day"]
+
+    def side(bars: DataFrame, name: str) -> DataFrame:
+        return bars.select(*SERIES, day_of("ts").alias("day"), "ts", F.struct(*ohlcv_without_nan()).alias(name))
+
+    def agree(a: Column, b: Column) -> Column:
+        return a.eqNullSafe(b) | (F.abs(a - b) < tolerance * F.abs(b))
+
+    same = reduce(and_, [agree(old[name], new[name]) for name in OHLCV])
+    on_both_sides = old.isNotNull() & new.isNotNull()
+    affected = side(stored, "old").join(side(fresh, "new").select(*series_day).distinct(), series_day, "left_semi")
+    return (
+        affected.join(side(fresh, "new"), [*series_day, "ts"], "full")
+        .groupBy(*series_day)
+        .agg(
+            F.count_if(on_both_sides & same).alias("n_same"),
+            (F.count_if(on_both_sides) - F.count_if(on_both_sides & same)).alias("n_changed"),
+            F.count_if(old.isNull()).alias("n_only_fresh"),
+            F.count_if(new.isNull()).alias("n_only_stored"),
+        )
+    )
+
+
 def tag_contract_months(bars: DataFrame) -> DataFrame:
     """The futures bars, each labelled with the quarterly contract of its time."""
     return bars.where(F.col("asset_type") == "futures").withColumn("contract_month", contract_month("ts"))

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from barlake.functions.clock import day_of
 from barlake.operators.ordered import calendar_of
 from barlake.operators.selection import matching
-from barlake.schemas import BAR_TYPES, SERIES, check_bar_type
+from barlake.operators.universe import instruments_of
+from barlake.schemas import BAR_TYPES, INSTRUMENT, SERIES, check_bar_type
+
+# Series that agree in these columns share their open days.
+_MARKET = ["source", "asset_type", "bar_type"]
 
 
 def time_coverage(bars: DataFrame) -> DataFrame:
@@ -56,12 +60,11 @@ def find_missing_days(bars: DataFrame) -> DataFrame:
     and holidays neither count nor break a stretch. Missing days are never listed one by one: a stretch is a jump in
     calendar position between two neighbouring days of a series.
     """
-    market = ["source", "asset_type", "bar_type"]
     days = bars.select(*SERIES, day_of("ts").alias("day"))
     in_order = Window.partitionBy(*SERIES).orderBy("day")
     return (
         days.distinct()
-        .join(calendar_of(days, market, "day"), [*market, "day"])
+        .join(calendar_of(days, _MARKET, "day"), [*_MARKET, "day"])
         .select(
             *SERIES,
             F.lag("next_day").over(in_order).alias("first_missing"),
@@ -72,5 +75,26 @@ def find_missing_days(bars: DataFrame) -> DataFrame:
     )
 
 
+def find_stale_instruments(universe: DataFrame, bars: DataFrame) -> DataFrame:
+    """The registered series that have fallen behind their market, and the instruments without any bar.
+
+    ``resume_from`` is the first open day after a series' last bar, and ``days_behind`` counts the open days since. The
+    open days are those of :func:`find_missing_days`. An instrument without bars has nulls, also for its bar type.
+    """
+    calendar = calendar_of(bars.withColumn("last_day", day_of("ts")), _MARKET, "last_day").select(
+        *_MARKET,
+        "last_day",
+        F.col("next_day").alias("resume_from"),
+        (F.count("*").over(Window.partitionBy(*_MARKET)) - F.col("position")).alias("days_behind"),
+    )
+    ends = bars.groupBy(*SERIES).agg(day_of(F.max("ts")).alias("last_day")).join(calendar, [*_MARKET, "last_day"])
+    return (
+        instruments_of(universe)
+        .join(ends, INSTRUMENT, "left")
+        .where(~F.col("days_behind").eqNullSafe(0))
+        .select(*SERIES, "last_day", "resume_from", "days_behind")
+    )
+
+
 def _source_periods(bars: DataFrame) -> DataFrame:
     return bars.groupBy("source", "bar_type").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))

@@ -6,7 +6,7 @@ shape serves wider bars, daily files and streams with late trades, and it shrink
 per minute before anything is shuffled.
 
 Finding the first and last trade by a struct of time and ``seq`` would make Spark sort every tick. A single long, the
-*place*, keeps it a hash aggregation. Time and ``seq`` do not fit into one together, so the order is settled in two steps:
+*place*, keeps it a hash aggregation. Time and ``seq`` do not both fit into one, so the order is settled in two steps:
 
 1. A summary covers one minute and one *block* of ``seq`` values, those with the same high 27 bits. Its places are the
    time within the minute (26 bits) followed by the low 37 bits of ``seq``.
@@ -95,7 +95,8 @@ def ticks_to_bars(
     timed = ticks.where(F.col("epoch_us").isNotNull())
     summaries = summarize_ticks(timed, keys, math.gcd(60, *seconds) * SECOND_US)
     for_each_width = summaries.withColumn("width_seconds", F.explode(F.lit(seconds)))
-    return summaries_as_bars(for_each_width, ["width_seconds", *keys], F.col("width_seconds").cast("bigint") * SECOND_US)
+    width_us = F.col("width_seconds").cast("bigint") * SECOND_US
+    return summaries_as_bars(for_each_width, ["width_seconds", *keys], width_us)
 
 
 def daily_minute_bars(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -106,7 +107,8 @@ def daily_minute_bars(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     file_keys = [*keys, "day"]
     in_day = ticks.withColumn("epoch_us", F.when(day_of_epoch("epoch_us") == F.col("day"), F.col("epoch_us")))
-    bars = summaries_as_bars(summarize_ticks(in_day, file_keys), file_keys)
+    # Once a file is down to its minutes, one shuffle serves both the bars and the gap filling.
+    bars = summaries_as_bars(summarize_ticks(in_day, file_keys).repartition(*file_keys), file_keys)
     return fill_empty_bars(bars, file_keys, totals=("volume", "n_trades")).drop("added")
 
 

@@ -102,7 +102,8 @@ def backfill(lake: Lake, landing: Landing, source: str | Feed, days: DayRange, d
 
     runs = []
     with temporary_tables():
-        remaining = materialize(expected.join(finished, _INSTRUMENT_DAY, "left_anti").withColumn("finished_by", attempt))
+        unfinished = expected.join(finished, _INSTRUMENT_DAY, "left_anti")
+        remaining = materialize(unfinished.withColumn("finished_by", attempt))
         open_days = [row.day for row in remaining.select("day").distinct().collect()]
         for step in days.split(days_per_step):
             if step_days := [day for day in open_days if step.start <= day <= step.end]:

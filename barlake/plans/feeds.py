@@ -227,7 +227,9 @@ def _loaded_days(instruments: DataFrame, bars: DataFrame) -> DataFrame:
     return instruments.join(counts, INSTRUMENT, "left")
 
 
-def _as_outcomes(rows: DataFrame, status: Column, n_dropped: Column | int = 0, detail: Column | None = None) -> DataFrame:
+def _as_outcomes(
+    rows: DataFrame, status: Column, n_dropped: Column | int = 0, detail: Column | None = None
+) -> DataFrame:
     return rows.select(
         *INSTRUMENT,
         "day",

@@ -20,6 +20,7 @@ from barlake.lake import tables
 from barlake.lake.lake import Lake, Menu, WriteReport
 from barlake.lake.store import Change, Run
 from barlake.lake.writes import INSERT, plan_write
+from barlake.operators.bars import compare_days
 from barlake.operators.requests import (
     REQUEST_ORDER,
     only_requested,
@@ -29,7 +30,7 @@ from barlake.operators.requests import (
 )
 from barlake.operators.selection import matching, restrict_to_symbols
 from barlake.operators.universe import instruments_of, menu_additions
-from barlake.plans.feeds import FAILED, REFUSED, Feed, Fetched, feed_of
+from barlake.plans.feeds import FAILED, FEEDS, REFUSED, Feed, Fetched, feed_of
 from barlake.schemas import INSTRUMENT
 from barlake.scratch import materialize, temporary_tables
 from barlake.session import run_concurrently
@@ -100,6 +101,16 @@ def update_source(
         return store_fetched(lake, fetched, feed.refresh_mode, Change(tables.UNIVERSE, additions))
 
 
+def preview_update(
+    universe: DataFrame, bars: DataFrame, landing: Landing, source: str | Feed, days: DayRange
+) -> DataFrame:
+    """A dry run of an update: how the vendor's bars of each instrument-day compare with the stored ones."""
+    feed = feed_of(source)
+    fetched = feed.fetch(landing, instruments_of(matching(universe, source=feed.source)), days)
+    stored = matching(bars, source=feed.source, bar_type=feed.bar_type).where(days.contains(day_of("ts")))
+    return compare_days(stored, fetched.bars)
+
+
 def apply_update_requests(lake: Lake, landing: Landing, source: str | Feed, requests: DataFrame) -> LoadReport | None:
     """Carry out all logged update requests for a source as one refresh, however many there are.
 
@@ -132,10 +143,11 @@ def refresh_sources(
     end: Moment | None = None,
     sources: Sequence[str | Feed] | None = None,
 ) -> DataFrame:
-    """The scheduled run: refresh several sources side by side, by default all, and return their outcomes.
+    """The scheduled run: refresh several sources side by side, and return their outcomes.
 
-    Each source is published by itself. One that fails keeps its stored bars, has its instruments logged as failed and
-    does not disturb the others. Running again, after a stop or not, leads to the same bars.
+    By default these are all registered sources that have a built-in feed. Each is published by itself. One that fails
+    keeps its stored bars, has its instruments logged as failed and does not disturb the others. Running again, after a
+    stop or not, leads to the same bars.
     """
 
     def refresh(source: str | Feed) -> Run:
@@ -146,8 +158,9 @@ def refresh_sources(
             logger.exception("refreshing %s failed", name)
             return _log_failure(lake, name, error)
 
-    runs = run_concurrently(lake.spark, refresh, lake.sources() if sources is None else sources)
-    return lake.store.read_runs(tables.LOAD_LOG, *runs)
+    if sources is None:
+        sources = [source for source in lake.sources() if source in FEEDS]
+    return lake.store.read_runs(tables.LOAD_LOG, *run_concurrently(lake.spark, refresh, sources))
 
 
 def store_fetched(lake: Lake, fetched: Fetched, mode: str, *further: Change) -> LoadReport:

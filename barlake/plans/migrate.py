@@ -70,7 +70,8 @@ def plan_tagging(files: DataFrame, universe: DataFrame) -> DataFrame:
         )
     )
     taken = paths.select(F.col("path").alias("new_path"), F.lit(True).alias("target_exists"))
-    return verdicts.join(taken, "new_path", "left").fillna(False, "target_exists").select(*verdicts.columns, "target_exists")
+    checked = verdicts.join(taken, "new_path", "left").fillna(False, "target_exists")
+    return checked.select(*verdicts.columns, "target_exists")
 
 
 def tag_files(files: DataFrame, universe: DataFrame, folder: str) -> TaggingReport:
@@ -127,23 +128,28 @@ def register_menus(store: Store, files: DataFrame, replace: bool = False) -> Dat
     return store.read_runs(tables.FAILED_FILES, run)
 
 
+def import_all_layouts(lake: Lake, files: DataFrame) -> DataFrame:
+    """Tag, convert and import in one go, with no copy in between. Returns the files that failed or stay untagged."""
+    universe, files = lake.universe(), files.select("path", "content")
+    with temporary_tables():
+        verdicts = materialize(plan_tagging(files, universe))
+        untagged = _untagged(verdicts).select("path", F.concat(F.lit("no asset type: "), "why").alias("error"))
+        from_csv = legacy.decode_csv_bars(files.unionByName(_renamed(files, verdicts)), universe)
+        decoded = from_csv.unionByName(legacy.decode_parquet_bars(files, universe))
+        return _import_bars(lake, decoded.unionByName(untagged, allowMissingColumns=True))
+
+
 def migrate_lake(lake: Lake, files: DataFrame, old_lake: str) -> DataFrame:
-    """Move a whole old lake, of any layouts, into a lake: its menus, then its bars. Returns the files that failed.
+    """Move a whole old lake into a lake: its menus, then its bars. Returns the files that were left out.
 
     ``old_lake`` is the first folder of the paths. Sources that the lake already has keep their menu.
     """
-    files = files.where(F.col("path").startswith(f"{old_lake}/")).select("path", "content")
+    files = files.where(F.col("path").startswith(f"{old_lake}/"))
     with temporary_tables():
         menus = materialize(legacy.decode_menus(files))
         new_menus = decoded_rows(menus).where(~F.col("source").isin(lake.sources()))
         run = lake.store.write(Change(tables.UNIVERSE, new_menus), Change(tables.FAILED_FILES, failed_files(menus)))
-        universe = lake.universe()
-        verdicts = materialize(plan_tagging(files, universe))
-        from_csv = legacy.decode_csv_bars(files.unionByName(_renamed(files, verdicts)), universe)
-        untagged = _untagged(verdicts).select("path", F.concat(F.lit("no asset type: "), "why").alias("error"))
-        decoded = from_csv.unionByName(legacy.decode_parquet_bars(files, universe))
-        failed = _import_bars(lake, decoded.unionByName(untagged, allowMissingColumns=True))
-    return failed.unionByName(lake.store.read_runs(tables.FAILED_FILES, run))
+    return import_all_layouts(lake, files).unionByName(lake.store.read_runs(tables.FAILED_FILES, run))
 
 
 def _renamed(files: DataFrame, verdicts: DataFrame) -> DataFrame:

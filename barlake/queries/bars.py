@@ -11,17 +11,8 @@ from pyspark.sql import functions as F
 from barlake.analytics import activity
 from barlake.operators import bars, ticks
 from barlake.plans.derive import derive_bars
-from barlake.queries.common import (
-    CLEAN_BARS,
-    KEY,
-    PRICED_ZIP_TICKS,
-    VALUES,
-    VALUES_OF_TICKS,
-    ZIP_TICKS,
-    empty_lake,
-    stored_bars,
-    zip_exchange_ticks,
-)
+from barlake.queries.common import empty_lake, stored_bars, zip_exchange_ticks
+from barlake.queries.sql_parts import CLEAN_BARS, KEY, PRICED_ZIP_TICKS, VALUES, VALUES_OF_TICKS, ZIP_TICKS
 from barlake.schemas import BAR_KEY, MIN_BAR, OHLCV
 
 _VALUES_OF_BARS = """
@@ -67,7 +58,7 @@ def turnover_bars(spark: SparkSession, folder: str) -> DataFrame:
 TURNOVER_BARS_SQL = f"""
 WITH numbered AS (
     SELECT *, floor(quote_qty)::BIGINT AS money,
-           (sum(floor(quote_qty)::BIGINT) OVER (PARTITION BY vendor_symbol ORDER BY traded_at, seq) - money) // 50000 AS n
+           (sum(money) OVER (PARTITION BY vendor_symbol ORDER BY traded_at, seq) - money) // 50000 AS n
     FROM {PRICED_ZIP_TICKS} WHERE quote_qty BETWEEN 0 AND 1e12
 )
 SELECT vendor_symbol, n::BIGINT AS bar_no, min(traded_at) AS first_ts, max(traded_at) AS last_ts,

@@ -9,7 +9,8 @@ from barlake.operators.selection import filter_time_range
 from barlake.operators.universe import only_registered
 from barlake.plans import export
 from barlake.plans.warehouse import DATA_SOURCE, OHLCV_BAR, PRODUCT, ParquetWarehouse, Warehouse
-from barlake.queries.common import CLEAN_BARS, KEY, VALUES, stored_bars
+from barlake.queries.common import stored_bars
+from barlake.queries.sql_parts import CLEAN_BARS, KEY, VALUES
 from barlake.schemas import OHLCV
 from barlake.scratch import scratch_folder
 from barlake.sources.landing import read_table
@@ -75,7 +76,8 @@ def resume_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export up to a point in time, then everything, then everything again, and count what each run appended."""
     bars, universe = stored_bars(spark, folder), read_table(spark, folder, "universe")
     warehouse, group = _warehouse(spark, folder), ["source", "bar_type"]
-    counts = only_registered(bars, universe).groupBy(*group).agg(F.count_if(~export.has_all_prices()).alias("n_left_out"))
+    left_out = F.count_if(~export.has_all_prices()).alias("n_left_out")
+    counts = only_registered(bars, universe).groupBy(*group).agg(left_out)
     for run, offered in enumerate([filter_time_range(bars, end=_FIRST_EXPORT_UNTIL, closed="left"), bars, bars], 1):
         export.export_bars(offered, universe, warehouse)
         stored = warehouse.read(OHLCV_BAR).groupBy("data_source_id", "bar_type").agg(F.count("*").alias(f"after{run}"))

@@ -12,7 +12,8 @@ from barlake.operators.bars import of_type
 from barlake.operators.features import Feature, aggregate_features
 from barlake.operators.selection import filter_time_range, matching
 from barlake.operators.universe import only_registered
-from barlake.queries.common import KEY, USABLE_DAY_BARS, VALUES, empty_lake, stored_bars
+from barlake.queries.common import empty_lake, stored_bars
+from barlake.queries.sql_parts import KEY, USABLE_DAY_BARS, VALUES
 from barlake.schemas import DAILY_VENDOR, DAY_BAR
 from barlake.sources.landing import read_table
 
@@ -93,6 +94,7 @@ def screen_by_feature(spark: SparkSession, folder: str) -> DataFrame:
 
 SCREEN_BY_FEATURE_SQL = f"""
 SELECT {KEY}, ts, {VALUES} FROM {_REGISTERED_DAY_BARS}
-SEMI JOIN (SELECT {KEY} FROM {USABLE_DAY_BARS} GROUP BY ALL HAVING arg_max(close, ts) > arg_min(close, ts)) USING ({KEY})
+SEMI JOIN (SELECT {KEY} FROM {USABLE_DAY_BARS} GROUP BY ALL HAVING arg_max(close, ts) > arg_min(close, ts))
+USING ({KEY})
 WHERE asset_type = 'stock' AND ts >= '2023-01-01'
 """

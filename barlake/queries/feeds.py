@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.plans.unpack import extract_members, numbered_ticks, unpack_archives
-from barlake.queries.common import (
+from barlake.queries.sql_parts import (
     BROKER_ROWS,
     BROKER_SERIES,
     FUTURES_LINES,

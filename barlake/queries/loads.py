@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.functions.calendars import DayRange
 from barlake.plans.backfill import archive_report
-from barlake.plans.ingest import add_source, apply_update_requests, refresh_sources, update_source
-from barlake.queries.common import (
+from barlake.plans.ingest import add_source, apply_update_requests, preview_update, refresh_sources, update_source
+from barlake.queries.common import copied_lake, empty_lake, stored_bars
+from barlake.queries.sql_parts import (
     BROKER_SERIES,
+    CLEAN_BARS,
     DATED_REQUESTS,
     FUTURES_LINES,
     GZIP_TICKS,
@@ -20,8 +22,6 @@ from barlake.queries.common import (
     VALUES,
     VALUES_OF_TICKS,
     ZIP_TICKS,
-    copied_lake,
-    empty_lake,
 )
 from barlake.schemas import (
     BROKER,
@@ -131,7 +131,8 @@ def load_daily_quotes(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_source(spark: SparkSession, folder: str) -> DataFrame:
     """First load of the zip exchange from its unpacked trades, returning what became of each instrument-day."""
     landing = Landing(spark, folder, unpacked_trades=True)
-    return add_source(empty_lake(spark), landing, ZIP_EXCHANGE, "2024-03-06", "2024-03-12").outcomes.drop("run", "detail")
+    report = add_source(empty_lake(spark), landing, ZIP_EXCHANGE, "2024-03-06", "2024-03-12")
+    return report.outcomes.drop("run", "detail")
 
 
 INGEST_SOURCE_SQL = f"""
@@ -159,6 +160,29 @@ def refresh_zip_exchange(spark: SparkSession, folder: str) -> DataFrame:
 REFRESH_ZIP_EXCHANGE_SQL = _days_replaced_sql(_minute_bars_sql(ZIP_TICKS, "2024-03-06", "2024-03-12"), ZIP_EXCHANGE)
 
 
+def preview_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """What refreshing that week of the zip exchange would change in each instrument-day, without writing a bar."""
+    universe, landing = read_table(spark, folder, "universe"), Landing(spark, folder, unpacked_trades=True)
+    days = DayRange.of("2024-03-06", "2024-03-12")
+    return preview_update(universe, stored_bars(spark, folder), landing, ZIP_EXCHANGE, days)
+
+
+PREVIEW_REFRESH_SQL = f"""
+WITH fresh AS ({_minute_bars_sql(ZIP_TICKS, "2024-03-06", "2024-03-12")}),
+paired AS (
+    SELECT *, list_bool_and(list_transform(
+        was, lambda x, i: x IS NOT DISTINCT FROM becomes[i] OR (abs(x - becomes[i]) < 1e-9 * abs(becomes[i])) IS TRUE
+    )) AS same
+    FROM (SELECT {KEY}, bar_type, ts, [{VALUES}] AS becomes FROM fresh)
+    FULL JOIN (SELECT {KEY}, bar_type, ts, [{VALUES}] AS was FROM {CLEAN_BARS}) USING ({KEY}, bar_type, ts)
+)
+SELECT {KEY}, bar_type, ts::DATE AS day, count(becomes) FILTER (same) AS n_same,
+       count(becomes) FILTER (NOT same) AS n_changed, count(*) - count(was) AS n_only_fresh,
+       count(*) - count(becomes) AS n_only_stored
+FROM paired GROUP BY ALL HAVING count(becomes) > 0
+"""
+
+
 def refresh_gzip_exchange(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild six days of the gzip exchange's minute bars from trades that may have been delivered twice."""
     return _refresh(spark, folder, [GZIP_EXCHANGE], "2024-03-07", "2024-03-12")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake.operators import universe
 from barlake.operators.requests import REQUEST_ORDER, requested_instruments
 from barlake.operators.selection import matching
-from barlake.queries.common import INSTRUMENTS, KEY, empty_lake
+from barlake.queries.common import empty_lake
+from barlake.queries.sql_parts import INSTRUMENTS, KEY
 from barlake.schemas import BROKER
 from barlake.sources.landing import read_table
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.plans import migrate
-from barlake.queries.common import KEY, VALUES, empty_lake
+from barlake.queries.common import empty_lake
+from barlake.queries.sql_parts import KEY, VALUES
 from barlake.schemas import OHLCV
 from barlake.scratch import scratch_folder
 from barlake.sources import legacy
@@ -31,7 +32,8 @@ WITH named AS (
            CASE WHEN path LIKE '%.parquet' THEN 3 WHEN asset_type IS NULL THEN 1 ELSE 2 END AS layout
     FROM named WHERE stem <> ''
 )
-SELECT path, octet_length(content) AS n_bytes, described.* EXCLUDE (path) FROM legacy_files LEFT JOIN described USING (path)
+SELECT path, octet_length(content) AS n_bytes, described.* EXCLUDE (path)
+FROM legacy_files LEFT JOIN described USING (path)
 """
 
 
@@ -92,8 +94,9 @@ WITH files AS (
     FROM lines WHERE trim(line) <> ''
 ), good AS (
     SELECT * FROM parsed
-    QUALIFY bool_and(ts IS NOT NULL AND regexp_full_match(line, '[^,]+(,([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)?){{5}}'))
-        OVER (PARTITION BY path)
+    QUALIFY bool_and(
+        ts IS NOT NULL AND regexp_full_match(line, '[^,]+(,([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)?){{5}}')
+    ) OVER (PARTITION BY path)
 )
 SELECT {KEY}, bar_type, ts, {VALUES} FROM good
 QUALIFY row_number() OVER (PARTITION BY {KEY}, bar_type, ts ORDER BY path DESC, line_no DESC) = 1
@@ -107,6 +110,13 @@ def import_parquet_lake(spark: SparkSession, folder: str) -> DataFrame:
     return lake.bars()
 
 
+def migrate_legacy_lakes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the bar files of all three layouts into one new lake, verify the copy, and return its bars."""
+    lake = empty_lake(spark).adopt(universe=read_table(spark, folder, "universe"))
+    migrate.import_all_layouts(lake, read_table(spark, folder, "legacy_files"))
+    return lake.bars()
+
+
 def register_universe(spark: SparkSession, folder: str) -> DataFrame:
     """Store the YAML menus of all old lakes as one table, each list in its order, and return it read back."""
     store = empty_lake(spark).store

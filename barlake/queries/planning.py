@@ -8,7 +8,7 @@ from barlake.functions.calendars import DayRange
 from barlake.operators import requests, selection
 from barlake.operators.universe import instruments_of
 from barlake.plans import backfill
-from barlake.queries.common import DATED_REQUESTS, INSTRUMENTS, KEY
+from barlake.queries.sql_parts import DATED_REQUESTS, INSTRUMENTS, KEY
 from barlake.schemas import BROKER, INSTRUMENT, SOURCES
 from barlake.sources.landing import read_table
 
@@ -99,7 +99,8 @@ WITH expected AS (
 ), located AS (
     SELECT {KEY}, day,
            CASE source
-               WHEN 'zip_exchange' THEN 'data/futures/um/daily/trades/' || upper(v) || '/' || v || '-trades-' || day || '.zip'
+               WHEN 'zip_exchange'
+               THEN 'data/futures/um/daily/trades/' || upper(v) || '/' || v || '-trades-' || day || '.zip'
                ELSE 'trading/' || v || '/' || v || day || '.csv.gz'
            END AS archive_path
     FROM expected

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.analytics import audits, comparisons
 from barlake.operators import coverage
-from barlake.queries.common import (
+from barlake.queries.common import stored_bars, zip_exchange_ticks
+from barlake.queries.sql_parts import (
     CLEAN_BARS,
     CLEAN_VALUES,
     GZIP_TICKS,
@@ -16,8 +17,6 @@ from barlake.queries.common import (
     USABLE_DAY_BARS,
     VALUES,
     ZIP_TICKS,
-    stored_bars,
-    zip_exchange_ticks,
 )
 from barlake.schemas import OHLCV
 from barlake.sources.landing import read_table
@@ -76,6 +75,22 @@ WHERE open_day > day AND open_day < next_day GROUP BY {KEY}, bar_type, day
 """
 
 
+def find_stale_instruments(spark: SparkSession, folder: str) -> DataFrame:
+    """The registered instruments that have no bars or have fallen behind, with the day from which to update them."""
+    return coverage.find_stale_instruments(read_table(spark, folder, "universe"), stored_bars(spark, folder))
+
+
+FIND_STALE_INSTRUMENTS_SQL = f"""
+SELECT {KEY}, bar_type, last_day, min(open_day) AS resume_from, count(*) AS days_behind
+FROM (SELECT {KEY}, bar_type, max(ts)::DATE AS last_day FROM lake_bars SEMI JOIN universe USING ({KEY}) GROUP BY ALL)
+JOIN (SELECT DISTINCT source, asset_type, bar_type, ts::DATE AS open_day FROM lake_bars)
+USING (source, asset_type, bar_type)
+WHERE open_day > last_day GROUP BY ALL
+UNION ALL BY NAME
+SELECT DISTINCT {KEY} FROM universe ANTI JOIN lake_bars USING ({KEY})
+"""
+
+
 def flag_price_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """The trades more than 5% away from the median of their symbol's five minutes."""
     return audits.flag_price_spikes(zip_exchange_ticks(spark, folder))

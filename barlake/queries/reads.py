@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barlake.operators import coverage, selection
 from barlake.operators.bars import of_type
-from barlake.queries.common import KEY, VALUES, empty_lake, stock_bars, stored_bars
+from barlake.queries.common import empty_lake, stock_bars, stored_bars
+from barlake.queries.sql_parts import KEY, VALUES
 from barlake.schemas import BROKER, DAILY_VENDOR, DAY_BAR, INSTRUMENT, MIN_BAR, SERIES, ZIP_EXCHANGE
 from barlake.sources.landing import read_table
 
@@ -99,7 +100,9 @@ FROM lake_bars GROUP BY {KEY}, bar_type
 """
 
 
-def source_summary(spark: SparkSession, folder: str, source: str | None = None, bar_type: str | None = None) -> DataFrame:
+def source_summary(
+    spark: SparkSession, folder: str, source: str | None = None, bar_type: str | None = None
+) -> DataFrame:
     """The instruments per asset type beside the period held, by default for all sources and bar types."""
     return coverage.source_summary(read_table(spark, folder, "universe"), stored_bars(spark, folder), source, bar_type)
 

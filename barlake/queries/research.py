@@ -7,15 +7,8 @@ from pyspark.sql import functions as F
 
 from barlake.analytics import activity, correlation, cross_section, indicators, returns
 from barlake.operators.membership import membership_periods
-from barlake.queries.common import (
-    DAILY_RATIOS,
-    KEY,
-    USABLE_BARS,
-    USABLE_DAY_BARS,
-    stock_bars,
-    stored_bars,
-    zip_exchange_ticks,
-)
+from barlake.queries.common import stock_bars, stored_bars, zip_exchange_ticks
+from barlake.queries.sql_parts import DAILY_RATIOS, KEY, USABLE_BARS, USABLE_DAY_BARS
 from barlake.schemas import DAILY_VENDOR
 from barlake.scratch import materialize, scratch_folder, write_and_read
 from barlake.sources.index_pages import read_members

@@ -8,7 +8,8 @@ from barlake.lake import tables
 from barlake.lake.writes import BATCH_ORDER, INSERT, REPLACE
 from barlake.operators import bars
 from barlake.operators.coverage import source_sizes
-from barlake.queries.common import ACCEPTED_ROWS, KEY, VALUES, copied_lake, empty_lake, stored_bars
+from barlake.queries.common import copied_lake, empty_lake, stored_bars
+from barlake.queries.sql_parts import ACCEPTED_ROWS, KEY, VALUES
 from barlake.schemas import BAR_COLUMNS, BAR_KEY, GZIP_EXCHANGE, MIN_BAR
 from barlake.sources.landing import read_table
 

@@ -26,7 +26,8 @@ def parse_minute_files(lines: DataFrame, source: str) -> DataFrame:
     """The non-empty lines of a source's minute files, with ``symbol``, ``ts`` (null if bad) and the bar values."""
     suffix = FILE_SUFFIXES[source]
     own = lines.where(F.col("file_name").endswith(suffix) & (F.col("line") != ""))
-    return parse_bar_lines(own.withColumn("symbol", F.left("file_name", F.length("file_name") - len(suffix))), FULL_STAMP)
+    symbol = F.left("file_name", F.length("file_name") - len(suffix))
+    return parse_bar_lines(own.withColumn("symbol", symbol), FULL_STAMP)
 
 
 def read_listings(files: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ _ROW_SCHEMA = pa.schema({"member_no": pa.int32(), "cells": pa.list_(pa.string())
 def decode_pages(files: DataFrame) -> DataFrame:
     """Every row below the heading of each page's table, as its ``cells``. Full rows have a ``member_no``."""
     pages = match_paths(files.select("path", "content"), rf"pages/([^/]+)/({DATE_PATTERN})\.html", index_name=1, day=2)
-    return decode_files(pages.withColumn("day", parse_day(F.col("day"))).dropna(subset="day"), _decode_page, _ROW_SCHEMA)
+    dated = pages.withColumn("day", parse_day(F.col("day"))).dropna(subset="day")
+    return decode_files(dated, _decode_page, _ROW_SCHEMA)
 
 
 def members_of(pages: DataFrame) -> DataFrame:

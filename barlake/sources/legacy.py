@@ -53,8 +53,8 @@ def describe_files(files: DataFrame) -> DataFrame:
         .when(F.col("asset_type").isNotNull(), TAGGED_CSV)
         .otherwise(UNTAGGED_CSV)
     )
-    parts = {"source": part(1), "bar_type": part(2), "asset_type": part(3), "symbol": part(4), "day": parse_day(part(5))}
-    return files.withColumns(parts).withColumn("layout", layout)
+    parts = {"source": part(1), "bar_type": part(2), "asset_type": part(3), "symbol": part(4)}
+    return files.withColumns(parts).withColumns({"day": parse_day(part(5)), "layout": layout})
 
 
 def inventory(files: DataFrame) -> DataFrame:

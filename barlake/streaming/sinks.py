@@ -22,7 +22,9 @@ def triggered(stream: DataFrame, checkpoint: str, every: str | None) -> DataStre
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def apply_batches(stream: DataFrame, store: Store, name: str, plan: BatchPlan, every: str | None = None) -> StreamingQuery:
+def apply_batches(
+    stream: DataFrame, store: Store, name: str, plan: BatchPlan, every: str | None = None
+) -> StreamingQuery:
     """Start publishing the changes that ``plan`` makes of each micro-batch.
 
     A batch's number is published together with its changes. After a stop Spark repeats the batch that it has not

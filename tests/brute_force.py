@@ -117,3 +117,27 @@ def parquet_table(content: bytes) -> pa.Table | None:
         return pq.read_table(io.BytesIO(content))
     except (pa.ArrowInvalid, OSError):
         return None
+
+
+def legacy_rows(path: str, content: bytes) -> list[tuple]:
+    """The time and five values of each row of an old bar file; none if the file is bad."""
+    try:
+        if path.endswith(".parquet"):
+            rows = pq.read_table(io.BytesIO(content))
+            times = rows["ts"].cast(pa.timestamp("us"), safe=False).to_pylist()
+            return list(zip(times, *(map(clean, rows[name].to_pylist()) for name in VALUES)))
+        lines = [line.split(",") for line in content.decode().splitlines() if line][1:]
+        return [(datetime.fromisoformat(f[0]), *(float(f[n]) if f[n] else None for n in range(1, 6))) for f in lines]
+    except (ValueError, OSError, IndexError):
+        return []
+
+
+def legacy_bars(folder: str, old_files: dict[str, bytes]) -> list[tuple]:
+    """The bars in the tagged files of registered instruments. The greatest path wins, then its last row."""
+    registered = {(row["source"], row["asset_type"], row["symbol"]) for row in table(folder, "universe")}
+    name = r"[^/]+/([^/]+)/(\w+_bar)/(stock|fx|etf|perp|futures)_(.+?)(?:_\d{4}-\d\d-\d\d)?_historical_data\.\w+"
+    latest = {}
+    for path, content in sorted(old_files.items()):
+        if (found := re.fullmatch(name, path)) and found.group(1, 3, 4) in registered:
+            latest |= {(*found.group(1, 3, 4, 2), ts): values for ts, *values in legacy_rows(path, content) if ts}
+    return [(*key, *values) for key, values in latest.items()]

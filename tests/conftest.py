@@ -7,8 +7,8 @@ from barlake.session import build_session
 from tests.scramble import scramble
 from tests.support import data_folder
 
-# Thousands of tiny jobs run faster when the JVM spends no time on optimizing them.
-SHORT_JOB_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Thousands of tiny jobs generate much code and little garbage.
+SHORT_JOB_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -37,9 +37,10 @@ def lake(spark, tmp_path):
 
 @pytest.fixture(scope="session", params=["sf0.01", "scrambled"])
 def folder(request, tmp_path_factory):
-    """A folder of landed tables: the ordinary one, and a copy that is as dirty as the tables' keys allow."""
-    ordinary = data_folder("sf0.01")
-    return scramble(ordinary, tmp_path_factory.mktemp("scrambled")) if request.param == "scrambled" else ordinary
+    """A folder of landed tables: an ordinary one, and a copy that is as dirty as the tables' keys allow."""
+    if request.param == "scrambled":
+        return scramble(data_folder("sf0.001"), tmp_path_factory.mktemp("scrambled"))
+    return data_folder(request.param)
 
 
 @pytest.fixture

@@ -76,7 +76,7 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
-def zip_trade(seq: int, time: str | None, price: float | None, qty: float | None = 1.0, day: date | None = None) -> dict:
+def zip_trade(seq: int, time: str | None, price: float | None, qty: float = 1.0, day: date | None = None) -> dict:
     """A trade of the symbol V at a UTC time, by default in the file of that time's day."""
     time_ms = None if time is None else (at(time) - at("1970-01-01")) // timedelta(milliseconds=1)
     file_date = day or at(time or "1970-01-01").date()

@@ -191,7 +191,12 @@ def test_estimates_ignore_unusable_values_and_count_a_value_once(spark):
     ]
     ticks = zip_ticks(frame(spark, "zip_trades", rows))
     counts = activity.estimate_distinct_trades(activity.daily_trade_sketches(ticks)).drop("vendor_symbol")
-    assert rows_of(counts) == [("2024-01-01", 3, 2, 2), ("2024-01-02", 2, 1, 1), ("2024-01-03", 2, 0, 0), ("all", 7, 2, 2)]
+    assert rows_of(counts) == [
+        ("2024-01-01", 3, 2, 2),
+        ("2024-01-02", 2, 1, 1),
+        ("2024-01-03", 2, 0, 0),
+        ("all", 7, 2, 2),
+    ]
     assert rows_of(activity.trade_size_quantiles(ticks), "n_trades", "p50", "p99") == [(1, 5.0, 5.0), (3, 2.0, 5.0)]
     tails = return_tails(day_bars(spark, {"A": [4, NAN, 2, 0, 6], "B": [1]}, start="2023-12-30"))
     assert rows_of(tails, "n_returns", "p01", "p99") == [(2, -0.5, 2.0)]
@@ -199,7 +204,10 @@ def test_estimates_ignore_unusable_values_and_count_a_value_once(spark):
 
 def test_distinct_estimates_ignore_order_partitioning_and_repeats(spark):
     ticks = spark.range(60_000, numPartitions=1).selectExpr(
-        "'V' AS vendor_symbol", "date_from_unix_date(int(id / 30000)) AS day", "id AS trade_id", "id % 9000 + 0.5D AS price"
+        "'V' AS vendor_symbol",
+        "date_from_unix_date(int(id / 30000)) AS day",
+        "id AS trade_id",
+        "id % 9000 + 0.5D AS price",
     )
     once, twice = (
         rows_of(activity.estimate_distinct_trades(activity.daily_trade_sketches(rows)).drop("n_rows"))

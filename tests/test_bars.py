@@ -6,7 +6,6 @@ from datetime import date, datetime, timedelta
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from barlake.operators.bars import fill_empty_bars, hour_and_day_bars, keep_latest, week_and_month_bars
 from barlake.operators.ticks import daily_minute_bars, ticks_to_bars
@@ -107,4 +106,4 @@ def test_rolling_up_takes_each_value_from_where_it_is_present(spark):
 def test_the_latest_row_wins_whole_even_with_nulls(spark):
     rows = frame(spark, "k string, batch int, n int, a int, b int", [("x", 1, 9, 1, 1), *[("x", 2, 1, None, 2)] * 2])
     assert rows_of(keep_latest(rows.repartition(3), ["k"], ["batch", "n"])) == [("x", 2, 1, None, 2)]
-    assert rows_of(keep_latest(rows, ["k"], [F.col("n")])) == [("x", 1, 9, 1, 1)]
+    assert rows_of(keep_latest(rows, ["k"], ["n"])) == [("x", 1, 9, 1, 1)]

@@ -32,6 +32,7 @@ def test_the_life_of_a_source(spark, tmp_path, run):
     assert "loaded" in run(f"refresh {load}")
     assert "loaded" in run(f"backfill --source broker {load}")
     assert Lake(spark, str(tmp_path / "lake")).bars().count() == 2
+    assert "hour_bar" in run("derive")
     assert "2024-01-02 09:30" in run("info --source broker --bar-type min_bar")
     assert "0 bars were left out" in run(f"export --source broker --to {tmp_path}/star")
     assert "period=2024-01-02" in run("unused")

@@ -5,11 +5,10 @@ from collections import defaultdict
 from datetime import date, datetime, timedelta
 from statistics import fmean
 
-import pyarrow as pa
 import pytest
 
 from barlake.queries import feeds, loads, migrations, research, streams
-from barlake.queries.common import FUTURES_LINES, LATEST_QUOTES
+from barlake.queries.sql_parts import FUTURES_LINES, LATEST_QUOTES
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -94,9 +93,10 @@ def test_constituents(spark, folder):
 def test_first_load_of_daily_quotes(spark, folder):
     wanted = {("stock", ticker) for days in brute_force.snapshots(folder).values() for ticker in days[max(days)]}
     wanted |= {key[1:] for key in brute_force.instruments(folder, "daily_vendor") if key[1] in ("fx", "etf")}
+    quotes = run_sql(folder, f"FROM {LATEST_QUOTES} WHERE ts BETWEEN '2024-02-20' AND '2024-05-31'")
     expected = [
         ("daily_vendor", asset_type, symbol, "day_bar", *quote)
-        for ticker, *quote in rows_of(run_sql(folder, f"FROM {LATEST_QUOTES} WHERE ts BETWEEN '2024-02-20' AND '2024-05-31'"))
+        for ticker, *quote in rows_of(quotes)
         for asset_type, symbol in wanted
         if ticker == (f"{symbol}=X" if asset_type == "fx" else symbol)
     ]
@@ -126,21 +126,19 @@ def test_sector_returns(spark, folder):
 
 
 def test_parquet_import(spark, folder):
-    registered = {(row["source"], row["asset_type"], row["symbol"]) for row in brute_force.table(folder, "universe")}
-    name = r"[^/]+/([^/]+)/(\w+_bar)/(stock|fx|etf|perp|futures)_(.+?)(?:_\d{4}-\d\d-\d\d)?_historical_data\.parquet"
-    latest = {}
-    for path, content in brute_force.files(folder, "legacy_files").items():
-        found = re.fullmatch(name, path)
-        if found and found.group(1, 3, 4) in registered and (table := brute_force.parquet_table(content)):
-            table = table.append_column("at", table["ts"].cast(pa.timestamp("us"), safe=False))
-            for row in table.drop_columns("ts").to_pylist():
-                key = (*found.group(1, 3, 4, 2), row["at"])
-                latest[key] = (*key, *(brute_force.clean(row[value]) for value in brute_force.VALUES))
-    expected = [bar for key, bar in latest.items() if key[-1] is not None]
+    files = brute_force.files(folder, "legacy_files")
+    expected = brute_force.legacy_bars(folder, {path: files[path] for path in files if path.endswith(".parquet")})
     assert expected
     assert_same_rows(migrations.import_parquet_lake(spark, folder), expected)
 
 
+def test_migration_of_all_layouts(spark, folder):
+    files = brute_force.files(folder, "legacy_files")
+    verdicts = rows_of(run_sql(folder, migrations.TAG_LEGACY_FILES_SQL), "path", "new_path")
+    tagged = {new_path: files[path] for path, new_path in verdicts if new_path}
+    assert_same_rows(migrations.migrate_legacy_lakes(spark, folder), brute_force.legacy_bars(folder, tagged | files))
+
+
 def test_old_menus(spark, folder):
     expected = []
     for path, content in brute_force.files(folder, "legacy_files").items():

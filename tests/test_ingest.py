@@ -56,7 +56,7 @@ def test_an_archive_load_from_loose_files_accounts_for_every_day(spark, lake, tm
         3: zipped("time,price,qty\n"),
         4: b"<html>Not found</html>",
     }
-    files = {f"data/futures/um/daily/trades/V/V-trades-1970-01-0{day}.zip": content for day, content in archives.items()}
+    files = {f"data/futures/um/daily/trades/V/V-trades-1970-01-0{n}.zip": content for n, content in archives.items()}
     landing = Landing(spark, write_files(tmp_path / "in", files), loose_files=True)
     menu = frame(spark, "universe", [*EXCHANGE_MENU, ("zip_exchange", "perp", "B_USD", 2)])
 
@@ -107,7 +107,8 @@ def test_one_bad_line_skips_only_its_own_instrument(spark, lake, tmp_path):
 def test_a_first_load_refuses_a_stored_day_and_reports_bad_stamps(spark, lake, tmp_path):
     stored = bar("A", "2024-01-02 10:00", 9.0)
     lake.adopt(bars=frame(spark, BAR_SCHEMA, [stored]))
-    rows = [broker_row(n, "A", stamp, 1.0) for n, stamp in enumerate(["20240102 09:30:00", "20240103 09:30:00", "noon"])]
+    stamps = ["20240102 09:30:00", "20240103 09:30:00", "noon"]
+    rows = [broker_row(n, "A", stamp, 1.0) for n, stamp in enumerate(stamps)]
     landing = Landing(spark, write_tables(tmp_path / "in", broker_bars=rows))
 
     report = add_source(lake, landing, "broker", "2024-01-01", "2024-01-03", menu={"stock": ["A"]})
@@ -186,12 +187,14 @@ def test_the_scheduled_run_logs_exactly_the_bars_that_it_stores(spark, folder):
 
 def test_a_stopped_backfill_carries_on_and_ends_like_an_undisturbed_one(spark, lake, tmp_path):
     trades = [zip_trade(10 * day + m, f"2024-01-0{day} 10:0{m}:00", float(day)) for day in (1, 2, 3, 5) for m in (0, 2)]
-    landing = Landing(spark, write_tables(tmp_path / "in", zip_trades=trades, universe=EXCHANGE_MENU), unpacked_trades=True)
+    folder = write_tables(tmp_path / "in", zip_trades=trades, universe=EXCHANGE_MENU)
+    landing = Landing(spark, folder, unpacked_trades=True)
     days = DayRange.of("2024-01-01", "2024-01-05")
     with pytest.raises(OSError):
         backfill(lake, landing, FailingFeed(date(2024, 1, 3)), days, days_per_step=2)
     finished_files = set(lake.bars().inputFiles())
-    lake.write(frame(spark, BAR_SCHEMA, [bar("A_USD", "2024-01-03 07:00", 9.0, source="zip_exchange", asset_type="perp")]))
+    unfinished = bar("A_USD", "2024-01-03 07:00", 9.0, source="zip_exchange", asset_type="perp")
+    lake.write(frame(spark, BAR_SCHEMA, [unfinished]))
 
     restarted = Lake(spark, lake.store.root.location)
     assert backfill(restarted, landing, "zip_exchange", days, days_per_step=3).count() == 3
@@ -201,4 +204,5 @@ def test_a_stopped_backfill_carries_on_and_ends_like_an_undisturbed_one(spark, l
     add_source(undisturbed, landing, "zip_exchange", days.start, days.end)
     assert rows_of(restarted.bars()) == rows_of(undisturbed.bars())
     assert finished_files and finished_files < set(restarted.bars().inputFiles())
-    assert [run for _, run in rows_of(finished_days(restarted, "zip_exchange"), "day", "finished_by")] == [1, 1, 2, 2, 2]
+    record = rows_of(finished_days(restarted, "zip_exchange"), "day", "finished_by")
+    assert [attempt for _, attempt in record] == [1, 1, 2, 2, 2]

@@ -167,7 +167,7 @@ def test_dropping_a_source_needs_confirmation_and_deletes_its_files(lake):
         lake.drop_source("Broker", confirm=True)
     assert lake.drop_source("broker", confirm=True) == []
     assert (lake.sources(), rows_of(lake.bars())) == (["other"], [STORED[-1]])
-    assert not [file for file in parquet_files(lake.store.root.location) if "source=broker" in str(file)]
+    assert not list(Path(lake.store.root.location).rglob("source=broker"))
 
 
 def test_dropping_a_source_of_an_earlier_session_names_its_folders_and_deletes_none(spark, lake):

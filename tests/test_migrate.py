@@ -26,7 +26,8 @@ def test_tagging_matches_whole_symbols_and_never_overwrites(spark, tmp_path):
     files = file_table(spark, {path(name): name.encode() for name in ("ES", "MES", "ZZ", "AB", "fx_AB")})
     report = migrate.tag_files(files, universe, str(tmp_path))
     assert rows_of(report.renamed) == [(path("futures_MES"), b"MES")]
-    assert rows_of(report.untagged) == [(path("AB"), "target_exists"), (path("ES"), "ambiguous"), (path("ZZ"), "unmatched")]
+    reasons = {path("AB"): "target_exists", path("ES"): "ambiguous", path("ZZ"): "unmatched"}
+    assert dict(rows_of(report.untagged)) == reasons
 
 
 def test_csv_files_convert_whole_and_the_greatest_path_wins(spark, lake):
@@ -102,5 +103,6 @@ def test_a_whole_old_lake_of_mixed_layouts_migrates_and_stays_in_place(spark, la
     folder = write_files(tmp_path / "in", files)
     failed = migrate.migrate_lake(lake, read_files(spark, folder), "old")
     assert rows_of(failed, "path", "error") == [(path("D"), "no asset type: unmatched")]
-    assert rows_of(lake.bars(), "symbol", "asset_type", "close") == [("A", "stock", 1.0), ("B", "stock", 2.0), ("C", "fx", 3.0)]
+    bars = rows_of(lake.bars(), "symbol", "asset_type", "close")
+    assert bars == [("A", "stock", 1.0), ("B", "stock", 2.0), ("C", "fx", 3.0)]
     assert dict(rows_of(read_files(spark, folder))) == files

@@ -79,7 +79,8 @@ def test_asof_join_equals_a_search_of_all_rows(spark, configure, tolerance, widt
     offers = [(rng.choice("aab"), rng.randint(-60, 60), seq) for seq in range(60)]
     expected = []
     for key, time, n in asks:
-        recent = [offer[1:] for offer in offers if offer[0] == key and time is not None and 0 <= time - offer[1] <= tolerance]
+        candidates = [offer[1:] for offer in offers if offer[0] == key and time is not None]
+        recent = [offer for offer in candidates if 0 <= time - offer[0] <= tolerance]
         expected.append((key, time, n, *max(recent, default=(None, None))))
 
     schema = "k string, epoch_us bigint, seq bigint"

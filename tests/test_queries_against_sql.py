@@ -2,9 +2,9 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import functions as F
 
 import barlake.queries
 from barlake.queries import exports
@@ -20,9 +20,22 @@ def stated_queries():
                 yield pytest.param(query, sql, id=query.__name__)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folder):
+    """The outcome of every selected comparison. They run side by side, since one tiny job leaves most cores idle."""
+
+    def compare(query, sql):
+        assert_matches_sql(query(spark, folder), folder, sql)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    statements = {params["query"]: params["sql"] for params in selected}
+    with ThreadPoolExecutor(4) as pool:
+        return {(query, sql): pool.submit(compare, query, sql) for query, sql in statements.items()}
+
+
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_statement(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), folder, sql)
+def test_query_matches_its_statement(comparisons, query, sql):
+    comparisons[query, sql].result()
 
 
 def test_dimensions_keep_old_ids_and_get_unused_new_ones(spark, folder):
@@ -36,8 +49,8 @@ def test_dimensions_keep_old_ids_and_get_unused_new_ones(spark, folder):
 def test_exported_facts_name_each_product_by_one_id(spark, folder):
     facts = exports.export_star_schema(spark, folder)
     assert_matches_sql(facts.drop("product_id"), folder, exports.FACTS_WITHOUT_NEW_IDS)
-    counts = facts.agg(*[F.count_distinct(*names) for names in (["product"], ["product_id"], ["product", "product_id"])])
-    assert len(set(counts.first())) == 1
+    names, ids = zip(*facts.select("product", "product_id").distinct().collect())
+    assert len(set(names)) == len(set(ids)) == len(ids) and None not in ids
 
 
 def test_fact_rows_are_those_of_the_export(spark, folder):

@@ -58,4 +58,5 @@ def test_a_request_gets_the_first_status_that_applies(spark):
 
 def test_contracts_do_not_roll_within_their_month(spark):
     days = [date(2024, 3, 31), date(2024, 4, 1), date(2024, 12, 31)]
-    assert spark.range(1).select(*[contract_month(F.lit(day)) for day in days]).first() == ("202403", "202406", "202412")
+    months = spark.range(1).select(*[contract_month(F.lit(day)) for day in days])
+    assert months.first() == ("202403", "202406", "202412")

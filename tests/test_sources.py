@@ -101,8 +101,8 @@ def test_a_futures_line_needs_a_real_time_and_exactly_five_numbers(spark):
 
 def test_broker_stamps_lose_their_zone_and_are_never_shifted(spark):
     stamps = {"20240102 09:30:00 US/Eastern": at("2024-01-02 09:30"), "20240310 02:30:007": at("2024-03-10 02:30")}
-    unusable = [None, "", "20240102", "20240102  09:30:00", " 20240102 09:30:00", "20240230 09:30:00", "２0240102 09:30:00"]
-    stamps |= dict.fromkeys([*unusable, "20240102 23:59:60"])
+    unusable = [None, "", "20240102", "20240102  09:30:00", " 20240102 09:30:00", "２0240102 09:30:00"]
+    stamps |= dict.fromkeys([*unusable, "20240230 09:30:00", "20240102 23:59:60"])
     rows = normalize_broker_bars(frame(spark, "broker_bars", [{"ts_text": text} for text in stamps]))
     assert dict(rows_of(rows, "ts_text", "ts")) == stamps
 

@@ -61,8 +61,9 @@ def test_a_late_trade_corrects_its_bar(feed):
 def test_a_crash_around_publishing_neither_loses_nor_doubles_trades(spark, tmp_path, after_publishing):
     inbox, root = Inbox(spark, tmp_path, "zip_trades"), str(tmp_path / "out")
     inbox.deliver(zip_trade(1, "2024-01-02 10:00:00", 2.0))
+    crashing = CrashingStore(spark, root, after_publishing)
     with pytest.raises(StreamingQueryException, match="the process died"):
-        trades.MINUTE_BARS.follow(zip_ticks(inbox.stream), CrashingStore(spark, root, after_publishing)).awaitTermination()
+        trades.MINUTE_BARS.follow(zip_ticks(inbox.stream), crashing).awaitTermination()
     inbox.deliver(zip_trade(2, "2024-01-02 10:00:01", 2.0))
     store = Store(spark, root)
     trades.MINUTE_BARS.follow(zip_ticks(inbox.stream), store).awaitTermination()
@@ -109,7 +110,8 @@ def test_archives_load_once_and_a_bad_one_does_not_stop_the_stream(spark, tmp_pa
         return f"data/futures/um/daily/trades/V/V-trades-1970-01-{day}.zip", at("2024-01-01"), content
 
     inbox, good = Inbox(spark, tmp_path, "vendor_files"), zipped("time,price,qty\n0,1,2\n120000,1,3\n")
-    for delivery in [[archive("01", good), archive("02", good[:9])], [archive(day, good) for day in ("01", "03", "32")]]:
+    deliveries = [[archive("01", good), archive("02", good[:9])], [archive(day, good) for day in ("01", "03", "32")]]
+    for delivery in deliveries:
         inbox.deliver(*delivery)
         ingest.ingest_archives(inbox.stream, lake.store).awaitTermination()
     assert rows_of(lake.store.read(ingest.ARCHIVE_LOG), "day", "status", "n_bars", "volume") == [
