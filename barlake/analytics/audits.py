@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barlake.functions.clock import MINUTE_US, day_of_epoch, from_epoch
 from barlake.functions.numbers import floor_to, is_finite, ohlcv_without_nan
 from barlake.operators.ordered import last_before, max_before, scan_in_slices, sequence_slice
-from barlake.operators.quantiles import values_with_median
+from barlake.operators.quantiles import with_exact_median
 from barlake.schemas import OHLCV, PRICES, SERIES
 
 _FILE = ["vendor_symbol", "day"]
@@ -65,16 +65,14 @@ def flag_price_spikes(
     ticks: DataFrame, width_minutes: int = 5, min_trades: int = 5, tolerance: float = 0.05
 ) -> DataFrame:
     """The trades whose price is further than ``tolerance`` from the exact median of their symbol's time bucket."""
-    bucket = ["bucket_us", "vendor_symbol"]
-    trades = ticks.where(F.col("epoch_us").isNotNull() & is_finite("price")).withColumn(
-        "bucket_us", floor_to("epoch_us", width_minutes * MINUTE_US)
+    bucket, price, median = ["bucket_us", "vendor_symbol"], F.col("price"), F.col("median")
+    trades = ticks.where(F.col("epoch_us").isNotNull() & is_finite(price)).select(
+        "seq", "vendor_symbol", "epoch_us", "price", floor_to("epoch_us", width_minutes * MINUTE_US).alias("bucket_us")
     )
-    median = F.col("median")
-    spikes = values_with_median(trades, bucket, "price").where(
-        (F.col("group_size") >= min_trades) & (median > 0) & (F.abs(F.col("price") - median) > tolerance * median)
-    )
-    return trades.join(spikes, [*bucket, "price"]).select(
-        "seq", "vendor_symbol", from_epoch("epoch_us").alias("ts"), "price", median.alias("median_price")
+    return (
+        with_exact_median(trades, bucket, "price", unique="seq")
+        .where((F.col("group_size") >= min_trades) & (median > 0) & (F.abs(price - median) > tolerance * median))
+        .select("seq", "vendor_symbol", from_epoch("epoch_us").alias("ts"), "price", median.alias("median_price"))
     )
 
 

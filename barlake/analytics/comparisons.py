@@ -19,6 +19,7 @@ from barlake.schemas import (
     MIN_BAR,
     ZIP_EXCHANGE,
 )
+from barlake.scratch import materialize
 from barlake.sources.trades import priced
 
 # The first and the last minute of regular stock trading, 09:30 and 15:59, as minutes of the day.
@@ -48,7 +49,7 @@ def match_trades(gzip_ticks: DataFrame, zip_ticks: DataFrame, tolerance_seconds:
     """Give each trade of the gzip exchange the price that last traded on the zip exchange, if that is recent."""
     asks = gzip_ticks.where(F.col("epoch_us").isNotNull()).select("seq", "vendor_symbol", "epoch_us", "price")
     offers = priced(zip_ticks).select("vendor_symbol", "epoch_us", "seq", "price")
-    return asof_join(asks, offers, ["vendor_symbol"], tolerance_seconds * SECOND_US).select(
+    return asof_join(materialize(asks), offers, ["vendor_symbol"], tolerance_seconds * SECOND_US).select(
         "seq",
         "vendor_symbol",
         from_epoch("epoch_us").alias("ts"),

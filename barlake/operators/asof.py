@@ -20,6 +20,7 @@ def asof_join(
     Both sides have ``epoch_us`` and ``seq``; among right rows of one time the highest ``seq`` wins. The right columns
     come back with the prefix ``match_``, null where nothing matches. No pairs are formed: both sides are put in one
     order and scanned in slices of time, so a busy key spreads over many tasks. ``slicing`` goes to ``in_time_slices``.
+    Each side is read more than once, so materialize one that is costly to compute.
     """
     matched = {name: f"match_{name}" for name in right.columns if name not in keys}
     can_match = reduce(and_, [F.col(name).isNotNull() for name in [*keys, "epoch_us"]])

@@ -18,7 +18,9 @@ from barlake.functions.numbers import as_column, floor_to
 from barlake.scratch import materialize
 
 SLICE_US = 10 * MINUTE_US
-MAX_SLICE_ROWS = 500_000
+
+# The most rows of one group that are left to a single task.
+MAX_GROUP_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -99,23 +101,32 @@ def in_even_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return materialize(rows.repartitionByRange(*keys, *order).withColumn("range_no", F.spark_partition_id()))
 
 
+def split_by_group_size(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that one task may take, and those of the crowded ones, or ``None`` if there is none.
+
+    The groups are counted at once, by a scan of their keys alone.
+    """
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > max_rows)
+    if crowded.isEmpty():
+        return rows, None
+    crowded = materialize(crowded)
+    return rows.join(crowded, list(keys), "left_anti"), rows.join(crowded, list(keys), "left_semi")
+
+
 def in_time_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], width_us: int = SLICE_US, max_rows: int = MAX_SLICE_ROWS
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], width_us: int = SLICE_US, max_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
     """Add ``slice`` to rows whose order begins with ``epoch_us``: a stretch of time, or a part of one.
 
-    The stretches are counted first. Any that holds more than ``max_rows`` of one key, as in a burst of trades or after
-    a feed's clock has stuck, is split into even ranges.
+    A stretch that holds more than ``max_rows`` of one key, as in a burst of trades or after a feed's clock has stuck,
+    is split into even ranges.
     """
     sliced = rows.withColumn("slice", floor_to("epoch_us", width_us))
-    slice_keys = [*keys, "slice"]
-    crowded = sliced.groupBy(*slice_keys).count().where(F.col("count") > max_rows)
-    if crowded.isEmpty():
-        return sliced
-    crowded = materialize(crowded)
-    split = in_even_ranges(sliced.join(crowded, slice_keys, "left_semi"), keys, order)
-    whole = sliced.join(crowded, slice_keys, "left_anti").withColumn("range_no", F.lit(0))
-    return whole.unionByName(split).select(*rows.columns, F.struct("slice", "range_no").alias("slice"))
+    ordinary, crowded = split_by_group_size(sliced, [*keys, "slice"], max_rows)
+    if crowded is None:
+        return ordinary
+    ranged = ordinary.withColumn("range_no", F.lit(0)).unionByName(in_even_ranges(crowded, keys, order))
+    return ranged.select(*rows.columns, F.struct("slice", "range_no").alias("slice"))
 
 
 def calendar_of(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:

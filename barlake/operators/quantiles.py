@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.numbers import floor_div
+from barlake.operators.ordered import MAX_GROUP_ROWS, in_even_ranges, number_rows, split_by_group_size
+from barlake.scratch import materialize
 
 
 def approximate_quantiles(
@@ -23,21 +24,28 @@ def approximate_quantiles(
     return rows.groupBy(*keys).agg(F.count("*").alias(count_as), *named)
 
 
-def values_with_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct values, with the group's exact ``median`` and its ``group_size`` in rows.
+def with_exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, unique: str, max_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """Add to each row its ``group_size`` and its group's exact ``median`` of a value that is never null.
 
-    Rows are counted per value before the shuffle, so a group costs its distinct values and not its rows. That suits
-    prices, which move on a grid.
+    Spark's own median gathers a group in one task, so it gets only the groups of up to ``max_rows``. A larger one is
+    ranked in even ranges, with ties broken by the column ``unique``, and only its middle rows are brought together.
     """
+    ordinary, crowded = split_by_group_size(rows, keys, max_rows)
     group = Window.partitionBy(*keys)
-    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    ranked = counted.withColumns(
-        {"last_rank": F.sum("copies").over(group.orderBy(value)), "group_size": F.sum("copies").over(group)}
+    result = ordinary.withColumns({"group_size": F.count("*").over(group), "median": F.median(value).over(group)})
+    if crowded is None:
+        return result
+
+    order = [value, unique]
+    ranged = in_even_ranges(crowded, keys, order)
+    medians = (
+        number_rows(ranged, keys, order, F.col("range_no"), "_rank")
+        .join(ranged.groupBy(*keys).agg(F.count("*").alias("group_size")), list(keys))
+        .where((2 * F.col("_rank") - F.col("group_size")).between(0, 2))
+        .groupBy(*keys, "group_size")
+        .agg(F.avg(value).alias("median"))
     )
-
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("last_rank") >= rank, F.col(value))).over(group)
-
-    size = F.col("group_size")
-    median = (value_at(floor_div(size + 1, 2)) + value_at(floor_div(size, 2) + 1)) / 2
-    return ranked.select(*keys, value, "group_size", median.alias("median"))
+    both = result.unionByName(ranged.join(materialize(medians), list(keys)))
+    return both.select(*rows.columns, "group_size", "median")

@@ -20,7 +20,7 @@ from barlake.operators.ordered import (
     scan_in_slices,
     sum_before,
 )
-from barlake.operators.quantiles import values_with_median
+from barlake.operators.quantiles import with_exact_median
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -89,11 +89,14 @@ def test_asof_join_equals_a_search_of_all_rows(spark, configure, tolerance, widt
     assert_same_rows(joined, expected)
 
 
-def test_exact_medians_of_groups_with_repeats(spark):
+@pytest.mark.parametrize("max_rows", [0, 4, 1000])
+def test_exact_medians_of_groups_with_repeats(spark, configure, max_rows):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     groups = {"one": [3.0], "even": [1.0, 1.0, 4.0, 9.0], "odd": [-1.0, 0.0, 0.0, 0.0, 7.0], "same": [2.0] * 6}
-    rows = frame(spark, "k string, v double", [(key, value) for key, values in groups.items() for value in values])
-    expected = [(key, value, len(values), median(values)) for key, values in groups.items() for value in set(values)]
-    assert_same_rows(values_with_median(rows, ["k"], "v"), expected)
+    groups["large"] = [float(n * 37 % 101) for n in range(100)]
+    rows = [(key, value, n) for key, values in groups.items() for n, value in enumerate(values)]
+    result = with_exact_median(frame(spark, "k string, v double, n int", rows), ["k"], "v", unique="n", max_rows=max_rows)
+    assert_same_rows(result, [(*row, median(groups[row[0]])) for row in rows])
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
