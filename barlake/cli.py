@@ -97,6 +97,11 @@ def _migrate(lake: Lake, args: argparse.Namespace) -> None:
     print(f"{migrate_lake(lake, files, args.old_lake).count()} files were left out; the lake's failed files say why")
 
 
+def _compact(lake: Lake, args: argparse.Namespace) -> None:
+    """Unite the small files that inserts and logs pile up."""
+    lake.compact()
+
+
 def _unused(lake: Lake, args: argparse.Namespace) -> None:
     """List the paths that replaced partitions and stopped runs have left behind."""
     for path in lake.unused_paths():
@@ -150,5 +155,6 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export, selection).add_argument("--to", required=True, help="a folder or a JDBC URL")
     migrate = command("migrate", _migrate, landing)
     migrate.add_argument("--old-lake", required=True, help="its folder in the landing area")
+    command("compact", _compact)
     command("unused", _unused)
     return parser

@@ -125,6 +125,11 @@ class Lake:
             self.store.remove_own_unused_folders(table, source)
         return [folder for table in held for folder in self.store.unused_folders(table, source)]
 
+    def compact(self) -> None:
+        """Unite the small files that inserts and logs pile up. No row changes."""
+        for table in tables.ALL_TABLES:
+            self.store.compact(table)
+
     def unused_paths(self) -> list[str]:
         """What replaced partitions and stopped runs have left behind. Delete it only while no job uses the lake."""
         self.store.refresh()

@@ -4,7 +4,7 @@ Overwriting Parquet partitions in place is not safe: a job that dies between del
 new ones loses the neighbours of the rows it meant to replace. So every run has Spark write into a folder of its own,
 and then publishes one small file that lists the partition folders now in use::
 
-    ROOT/bars/run=<id>/source=broker/bar_type=min_bar/period=2024-03-06/part-*.parquet
+    ROOT/bars/write=<run id>/source=broker/bar_type=min_bar/period=2024-03-06/part-*.parquet
     ROOT/versions/0000000007.json
 
 A stopped run publishes nothing, and a DataFrame keeps reading the files that it was made from. There is one writer
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import copy
 import json
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -46,8 +47,9 @@ class Table:
     """The name and layout of a stored table.
 
     With ``cluster_by``, rows are spread over files by ranges of those columns. That splits a large partition over
-    many tasks however skewed it is, and lets a filter on the columns skip most files.
-    With ``extra_columns``, a partition may have columns beyond the schema, and partitions are read one at a time.
+    many tasks however skewed it is, and lets a filter on the columns skip most files. With ``extra_columns``, a
+    partition may have columns beyond the schema, and partitions are read one at a time. A column ``run`` in the schema
+    is filled with the id of the run that first wrote the row.
     """
 
     name: str
@@ -165,6 +167,12 @@ class Store:
             self._version = version
         return run
 
+    def compact(self, table: Table, max_folders: int = 1) -> None:
+        """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
+        n_folders = Counter(map(_partition_of, self._folders(table)))
+        if scattered := {partition for partition, count in n_folders.items() if count > max_folders}:
+            self.write(Change(table, self.read(table, scattered).hint("rebalance"), scattered))
+
     def unused_folders(self, table: Table, *prefix: str) -> list[str]:
         """The paths of replaced or never published partitions. They can go once no job reads or writes them."""
         on_disk = self.root.glob(_pattern(table, "*"))
@@ -209,10 +217,12 @@ class Store:
         if rows is None:
             return []
         if not table.extra_columns:
-            rows = rows.to(StructType.fromDDL(table.schema)).drop("run")
+            rows = rows.to(StructType.fromDDL(table.schema))
+            if "run" in rows.columns:
+                rows = rows.fillna(run_id, "run")
         if table.cluster_by:
             rows = (rows if change.is_spread else table.spread(rows)).sortWithinPartitions(*table.order)
-        rows.write.partitionBy(*table.partition_by).parquet(self.root.path(f"{table.name}/run={run_id}"))
+        rows.write.partitionBy(*table.partition_by).parquet(self.root.path(f"{table.name}/write={run_id}"))
         folders = self.root.glob(_pattern(table, run_id))
         self._own_folders.update(folders)
         return folders
@@ -223,7 +233,7 @@ def _version_name(number: int) -> str:
 
 
 def _pattern(table: Table, run_id: str) -> str:
-    return "/".join([table.name, f"run={run_id}", *(f"{name}=*" for name in table.partition_by)])
+    return "/".join([table.name, f"write={run_id}", *(f"{name}=*" for name in table.partition_by)])
 
 
 def _partition_of(folder: str) -> Partition:

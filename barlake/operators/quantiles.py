@@ -47,5 +47,5 @@ def with_exact_median(
         .groupBy(*keys, "group_size")
         .agg(F.avg(value).alias("median"))
     )
-    both = result.unionByName(ranged.join(materialize(medians), list(keys)))
+    both = result.unionByName(ranged.drop("range_no").join(materialize(medians), list(keys)))
     return both.select(*rows.columns, "group_size", "median")

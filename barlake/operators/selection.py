@@ -45,9 +45,10 @@ def filter_time_range(
 def restrict_to_symbols(rows: DataFrame, symbols: Sequence[str] | DataFrame) -> DataFrame:
     """The rows of the listed symbols, under every asset type. A DataFrame lists them in a ``symbol`` column."""
     if not isinstance(symbols, DataFrame):
-        if len(_as_list(symbols)) <= _LONGEST_FILTER_LIST:
-            return rows.where(F.col("symbol").isin(_as_list(symbols)))
-        symbols = rows.sparkSession.createDataFrame(pa.table({"symbol": _as_list(symbols)}))
+        listed = as_list(symbols)
+        if len(listed) <= _LONGEST_FILTER_LIST:
+            return rows.where(F.col("symbol").isin(listed))
+        symbols = rows.sparkSession.createDataFrame(pa.table({"symbol": listed}))
     return rows.join(symbols.select("symbol"), "symbol", "left_semi").select(*rows.columns)
 
 
@@ -55,7 +56,7 @@ def select_columns(bars: DataFrame, columns: Sequence[str] | None, keep: Sequenc
     """The listed columns in the listed order, after those of ``keep`` that are not listed. ``None`` means all."""
     if columns is None:
         return bars
-    listed = _as_list(columns)
+    listed = as_list(columns)
     return bars.select(*[name for name in keep if name not in listed], *listed)
 
 
@@ -64,5 +65,6 @@ def number_by_time(bars: DataFrame) -> DataFrame:
     return number_rows(bars, SERIES, ["ts"], series_slice(), "row_no")
 
 
-def _as_list(names: Sequence[str]) -> list[str]:
+def as_list(names: Sequence[str]) -> list[str]:
+    """A single name counts as a list of one, not as its letters."""
     return [names] if isinstance(names, str) else list(names)

@@ -28,7 +28,7 @@ from barlake.operators.requests import (
     requested_ranges,
     with_default_dates,
 )
-from barlake.operators.selection import matching, restrict_to_symbols
+from barlake.operators.selection import as_list, matching, restrict_to_symbols
 from barlake.operators.universe import instruments_of, menu_additions
 from barlake.plans.feeds import FAILED, FEEDS, REFUSED, Feed, Fetched, feed_of
 from barlake.schemas import INSTRUMENT
@@ -92,7 +92,7 @@ def update_source(
     with temporary_tables():
         universe, additions = lake.universe(feed.source), None
         if symbols and feed.open_menu:
-            request = {"request_id": [0], "source": [feed.source], "symbols": [list(symbols)]}
+            request = {"request_id": [0], "source": [feed.source], "symbols": [as_list(symbols)]}
             requests = lake.spark.createDataFrame(pa.table(request)).withColumn("asset_type", F.lit(asset_type))
             universe, additions = _extended(universe, requests)
         if symbols:

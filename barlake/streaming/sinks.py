@@ -15,6 +15,9 @@ from barlake.scratch import materialize, temporary_tables
 # Turns a micro-batch into changes to the tables as they stand.
 BatchPlan = Callable[[DataFrame, Store], Sequence[Change]]
 
+# A partition is compacted once this many micro-batches have appended to it.
+_MAX_APPENDS = 100
+
 
 def triggered(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     """A writer that runs at an interval such as ``"1 minute"``, or without one takes what has arrived and stops."""
@@ -38,7 +41,9 @@ def apply_batches(
             raise LakeError(f"the checkpoint of the stream {name!r} is older than what it has published")
         if batch_no > current.progress(name):
             with temporary_tables():
-                current.write(*plan(batch, current), progress={name: batch_no})
+                run = current.write(*plan(batch, current), progress={name: batch_no})
+            for change in run.changes:
+                current.compact(change.table, _MAX_APPENDS)
         store.refresh()
 
     return triggered(stream, store.root.path(f"checkpoints/{name}"), every).foreachBatch(apply).start()

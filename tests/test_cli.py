@@ -35,6 +35,7 @@ def test_the_life_of_a_source(spark, tmp_path, run):
     assert "hour_bar" in run("derive")
     assert "2024-01-02 09:30" in run("info --source broker --bar-type min_bar")
     assert "0 bars were left out" in run(f"export --source broker --to {tmp_path}/star")
+    assert run("compact") == ""
     assert "period=2024-01-02" in run("unused")
     assert "must be confirmed" in run("delete --source broker", expected_code=1)
     assert "source=broker" in run("delete --source broker --yes")

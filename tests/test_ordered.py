@@ -96,7 +96,7 @@ def test_exact_medians_of_groups_with_repeats(spark, configure, max_rows):
     groups["large"] = [float(n * 37 % 101) for n in range(100)]
     rows = [(key, value, n) for key, values in groups.items() for n, value in enumerate(values)]
     result = with_exact_median(frame(spark, "k string, v double, n int", rows), ["k"], "v", unique="n", max_rows=max_rows)
-    assert_same_rows(result, [(*row, median(groups[row[0]])) for row in rows])
+    assert_same_rows(result, [(*row, len(groups[row[0]]), median(groups[row[0]])) for row in rows])
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
