@@ -59,7 +59,7 @@ TURNOVER_BARS_SQL = f"""
 WITH numbered AS (
     SELECT *, floor(quote_qty)::BIGINT AS money,
            (sum(money) OVER (PARTITION BY vendor_symbol ORDER BY traded_at, seq) - money) // 50000 AS n
-    FROM {PRICED_ZIP_TICKS} WHERE quote_qty BETWEEN 0 AND 1e12
+    FROM {PRICED_ZIP_TICKS} WHERE isfinite(quote_qty) AND quote_qty BETWEEN 0 AND 1e12
 )
 SELECT vendor_symbol, n::BIGINT AS bar_no, min(traded_at) AS first_ts, max(traded_at) AS last_ts,
        first(price ORDER BY traded_at, seq) AS open, max(price) AS high, min(price) AS low,

@@ -13,7 +13,7 @@ from barlake.operators.features import Feature, aggregate_features
 from barlake.operators.selection import filter_time_range, matching
 from barlake.operators.universe import only_registered
 from barlake.queries.common import empty_lake, stored_bars
-from barlake.queries.sql_parts import KEY, USABLE_DAY_BARS, VALUES
+from barlake.queries.sql_parts import KEY, USABLE_DAY_BARS, VALUES, without_nan
 from barlake.schemas import DAILY_VENDOR, DAY_BAR
 from barlake.sources.landing import read_table
 
@@ -77,7 +77,7 @@ def merge_feature(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MERGE_FEATURE_SQL = f"""
-SELECT {KEY}, count(*) AS n_bars, max(if(isnan(close), NULL, close)) FILTER (ts >= '2024-01-01') AS peak
+SELECT {KEY}, count(*) AS n_bars, max({without_nan("close")}) FILTER (ts >= '2024-01-01') AS peak
 FROM {_REGISTERED_DAY_BARS} WHERE asset_type IN ('stock', 'fx')
 GROUP BY ALL HAVING min(ts) < '2024-01-01' AND max(ts) >= '2024-01-01'
 """

@@ -17,6 +17,7 @@ from barlake.queries.sql_parts import (
     USABLE_DAY_BARS,
     VALUES,
     ZIP_TICKS,
+    without_nan,
 )
 from barlake.schemas import OHLCV
 from barlake.sources.landing import read_table
@@ -49,12 +50,12 @@ def audit_trade_files(spark: SparkSession, folder: str) -> DataFrame:
     return audits.audit_trade_files(zip_exchange_ticks(spark, folder)).withColumnRenamed("day", "file_date")
 
 
-AUDIT_TRADE_FILES_SQL = """
+AUDIT_TRADE_FILES_SQL = f"""
 SELECT vendor_symbol, file_date, count(*) AS n_rows, count(trade_id) - count(DISTINCT trade_id) AS n_repeated,
        coalesce(max(trade_id) - min(trade_id) + 1 - count(DISTINCT trade_id), 0) AS n_missing_ids,
        count(*) FILTER (time_ms < latest) AS n_late,
        count(*) FILTER (epoch_ms(time_ms)::DATE IS DISTINCT FROM file_date) AS n_off_day,
-       count(*) FILTER (price IS NULL OR isnan(price) OR price <= 0) AS n_unpriced
+       count(*) FILTER ({without_nan("price")} IS NULL OR price <= 0) AS n_unpriced
 FROM (SELECT *, max(time_ms) OVER (PARTITION BY vendor_symbol, file_date ORDER BY seq) AS latest FROM zip_trades)
 GROUP BY ALL
 """

@@ -2,9 +2,15 @@
 
 from barlake.schemas import INSTRUMENT, OHLCV
 
+
+def without_nan(column: str) -> str:
+    """NaN as null. DuckDB may fold ``isnan`` to false from Parquet statistics, which omit NaN, so this uses text."""
+    return f"if({column}::TEXT LIKE '%nan', NULL, {column})"
+
+
 KEY = ", ".join(INSTRUMENT)
 VALUES = ", ".join(OHLCV)
-CLEAN_VALUES = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in OHLCV)
+CLEAN_VALUES = ", ".join(f"{without_nan(name)} AS {name}" for name in OHLCV)
 
 INSTRUMENTS = f"(SELECT {KEY}, min(vendor_symbol) AS vendor_symbol FROM universe GROUP BY ALL)"
 CLEAN_BARS = f"(SELECT {KEY}, bar_type, ts, {CLEAN_VALUES} FROM lake_bars)"
@@ -18,17 +24,17 @@ DAILY_RATIOS = f"""(
     QUALIFY previous_ts IS NOT NULL
 )"""
 
-ZIP_TICKS = """(
+ZIP_TICKS = f"""(
     SELECT 'zip_exchange' AS source, vendor_symbol, file_date, seq, epoch_ms(time_ms) AS traded_at,
-           if(isnan(price), NULL, price) AS price, if(isnan(qty), NULL, qty) AS size, quote_qty,
+           {without_nan("price")} AS price, {without_nan("qty")} AS size, quote_qty,
            CASE is_buyer_maker WHEN true THEN 'sell' WHEN false THEN 'buy' END AS side
     FROM zip_trades WHERE time_ms IS NOT NULL
 )"""
 
-GZIP_TICKS = """(
+GZIP_TICKS = f"""(
     SELECT DISTINCT 'gzip_exchange' AS source, vendor_symbol, file_date, seq,
            make_timestamp((time_s::DECIMAL(30, 6) * 1000000)::BIGINT) AS traded_at,
-           if(isnan(price), NULL, price) AS price, if(isnan(size), NULL, size) AS size,
+           {without_nan("price")} AS price, {without_nan("size")} AS size,
            CASE WHEN lower(side) IN ('buy', 'sell') THEN lower(side) END AS side
     FROM gzip_trades WHERE time_s IS NOT NULL
 )"""

@@ -95,7 +95,7 @@ def test_exact_medians_of_groups_with_repeats(spark, configure, max_rows):
     groups = {"one": [3.0], "even": [1.0, 1.0, 4.0, 9.0], "odd": [-1.0, 0.0, 0.0, 0.0, 7.0], "same": [2.0] * 6}
     groups["large"] = [float(n * 37 % 101) for n in range(100)]
     rows = [(key, value, n) for key, values in groups.items() for n, value in enumerate(values)]
-    result = with_exact_median(frame(spark, "k string, v double, n int", rows), ["k"], "v", unique="n", max_rows=max_rows)
+    result = with_exact_median(frame(spark, "k string, v double, n int", rows), ["k"], "v", "n", max_rows)
     assert_same_rows(result, [(*row, len(groups[row[0]]), median(groups[row[0]])) for row in rows])
 
 
