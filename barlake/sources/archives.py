@@ -50,7 +50,7 @@ class ArchiveFormat:
     def decode(self, content: bytes) -> Iterator[pa.RecordBatch]:
         """The ticks of one archive, in line order."""
         for fields in _csv_fields(lambda: self.unpack(io.BytesIO(content)), self.columns):
-            time, price, size = fields.columns
+            time, price, size = map(pc.ascii_trim_whitespace, fields.columns)
             yield pa.record_batch([_epoch_us(time, self.time_unit_us), _numbers(price), _numbers(size)], _TICK_SCHEMA)
 
 

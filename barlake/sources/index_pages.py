@@ -84,6 +84,10 @@ class _TableReader(HTMLParser):
         if self._cell is not None:
             self._cell.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """Read ``<![`` as the start of a comment, as browsers do. The base class fails on those it does not know."""
+        return self.parse_bogus_comment(i, report)
+
 
 def _decode_page(content: bytes) -> list[pa.RecordBatch]:
     table = _TableReader()

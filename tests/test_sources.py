@@ -39,7 +39,7 @@ def test_archives_are_read_by_header_name_whole_or_not_at_all(spark, tmp_path):
     readable = {
         f"{ZIP_FOLDER}/good.zip": zipped(good),
         f"{ZIP_FOLDER}/header.zip": zipped("time,price,qty"),
-        "trading/V/ragged.csv.gz": gzipped('timestamp,price,size\n1708300799.9999999,"1e1"\n  \n7,1,2,extra\n'),
+        "trading/V/ragged.csv.gz": gzipped('timestamp,price,size\n1708300799.9999999,"1e1"\n  \n7, 1,2 ,extra\n'),
     }
     unpacked = unpack_archives(file_table(spark, damaged | readable | {"other.zip": b""}), str(tmp_path))
     assert rows_of(unpacked.problems, "path") == [(path,) for path in sorted(damaged)]
@@ -128,7 +128,7 @@ def test_members_come_from_the_first_table_with_the_exact_id(spark, tmp_path):
         return "<tr>" + "".join(f"<TD>{cell}" for cell in [*cells, *[""] * (8 - len(cells))])
 
     page = (
-        f"<table id='constituents-old'>{row('h')}{row('DECOY')}</table>"
+        f"<![broken]><table id='constituents-old'>{row('h')}{row('DECOY')}</table>"
         f"<TABLE class=x id=constituents>{row('HEADING')}<tr><td colspan=8>short</td></tr>"
         + row("<a title='a > b'>AAA</a>\n", "&nbsp;A &amp; B<!-- <td>x</td> --><sup>[1]</sup>", "007")
         + row("BBB", f"<table>{row('inner')}</table>", "x")
