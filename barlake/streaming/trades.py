@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,15 +20,15 @@ from barlake.streaming.sinks import LiveTable, triggered
 # A longer silence than this ends a session.
 SESSION_GAP_US = 5 * MINUTE_US
 
-_SYMBOL = ["vendor_symbol"]
-_SYMBOL_DAY = ["vendor_symbol", "day"]
+_SYMBOL = ("vendor_symbol",)
+_SYMBOL_DAY = ("vendor_symbol", "day")
 
 
 def _by_day(name: str, columns: str) -> Table:
     return Table(name, f"vendor_symbol string, day date, {columns}", partition_by=("day",))
 
 
-def _minute_summaries(ticks: DataFrame, keys: list[str] = _SYMBOL) -> DataFrame:
+def _minute_summaries(ticks: DataFrame, keys: Sequence[str] = _SYMBOL) -> DataFrame:
     timed = ticks.where(F.col("epoch_us").isNotNull())
     return summarize_ticks(timed, keys).withColumn("day", day_of_epoch("bucket_us"))
 
@@ -86,7 +88,7 @@ def _stretches(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _unite(stretches: DataFrame, keys: list[str] = _SYMBOL_DAY) -> DataFrame:
+def _unite(stretches: DataFrame, keys: Sequence[str] = _SYMBOL_DAY) -> DataFrame:
     return merge_intervals(stretches, keys, "first_us", "last_us", SESSION_GAP_US, totals=["n_trades"])
 
 
