@@ -217,13 +217,14 @@ class Lake:
         """
         writes.check_mode(mode)
         with temporary_tables():
-            judged = materialize(writes.judge_rows(bars, self.universe()))
-            settled, latecomers = writes.settle_batches(judged.where(F.col("reason").isNull()).drop("reason"), mode)
+            checked = materialize(writes.validate_rows(bars, self.universe()))
+            settled, latecomers = writes.settle_batches(checked.where(F.col("reason").isNull()).drop("reason"), mode)
             plan = writes.plan_write(self.store, materialize(settled), mode, clear)
-            rejected = judged.where(F.col("reason").isNotNull())
+            rejected = checked.where(F.col("reason").isNotNull())
             for refused in (latecomers, plan.refused):
                 if refused is not None:
-                    rejected = rejected.union(refused.withColumn("reason", F.lit(UNIT_EXISTS)).select(*judged.columns))
+                    explained = refused.withColumn("reason", F.lit(UNIT_EXISTS))
+                    rejected = rejected.union(explained.select(*checked.columns))
             run = self.store.write(plan.change, Change(tables.REJECTED_ROWS, rejected))
         return WriteReport(self.store, run)
 

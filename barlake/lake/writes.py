@@ -48,9 +48,10 @@ def check_mode(mode: str) -> str:
     return mode
 
 
-def judge_rows(incoming: DataFrame, universe: DataFrame) -> DataFrame:
+def validate_rows(incoming: DataFrame, universe: DataFrame) -> DataFrame:
     """Incoming bars with NaN turned into null and a ``reason`` that is null for rows that may be written."""
-    order = [(F.col(name) if name in incoming.columns else F.lit(0)).cast("bigint").alias(name) for name in BATCH_ORDER]
+    given = {name: F.zeroifnull(name) if name in incoming.columns else F.lit(0) for name in BATCH_ORDER}
+    order = [number.cast("bigint").alias(name) for name, number in given.items()]
     rows = incoming.select(*SERIES, F.col("ts").cast("timestamp_ntz"), *ohlcv_without_nan(), *order)
     registered = universe.select(*INSTRUMENT, F.lit(True).alias("registered")).distinct()
     reason = (

@@ -1,4 +1,4 @@
-"""Load requests: filling in their defaults, judging them and expanding them into work."""
+"""Load requests: filling in their defaults, validating them and expanding them into work."""
 
 from __future__ import annotations
 

@@ -14,7 +14,7 @@ from barlake.lake.store import Change, Store, Table
 from barlake.lake.writes import INSERT, plan_write
 from barlake.operators.bars import keep_latest
 from barlake.operators.selection import matching
-from barlake.schemas import BAR_COLUMNS, BAR_KEY, INSTRUMENT_SCHEMA
+from barlake.schemas import BAR_COLUMNS, BAR_KEY, INSTRUMENT_SCHEMA, SERIES
 from barlake.scratch import materialize, temporary_tables, write_and_read
 from barlake.session import run_concurrently
 from barlake.sources import legacy
@@ -69,9 +69,10 @@ def plan_tagging(files: DataFrame, universe: DataFrame) -> DataFrame:
             F.concat(folder, F.lit("/"), found, F.lit("_"), name).alias("new_path"),
         )
     )
-    taken = paths.select(F.col("path").alias("new_path"), F.lit(True).alias("target_exists"))
-    checked = verdicts.join(taken, "new_path", "left").fillna(False, "target_exists")
-    return checked.select(*verdicts.columns, "target_exists")
+    # Most files have no new path. They look up their own, so that the nulls do not all meet in one task.
+    checked = verdicts.join(paths.toDF("existing"), F.coalesce("new_path", "path") == F.col("existing"), "left")
+    target_exists = F.col("new_path").isNotNull() & F.col("existing").isNotNull()
+    return checked.select(*verdicts.columns, target_exists.alias("target_exists"))
 
 
 def tag_files(files: DataFrame, universe: DataFrame, folder: str) -> TaggingReport:
@@ -80,7 +81,7 @@ def tag_files(files: DataFrame, universe: DataFrame, folder: str) -> TaggingRepo
     A file whose new name is taken is not copied, and is reported with the others that stay untagged.
     """
     verdicts = write_and_read(plan_tagging(files, universe), f"{folder}/verdicts")
-    outputs = {"files": _renamed(files, verdicts), "untagged": _untagged(verdicts)}
+    outputs = {"files": _renamed(files, verdicts).select("path", "content"), "untagged": _untagged(verdicts)}
     written = run_concurrently(
         files.sparkSession, lambda name: write_and_read(outputs[name], f"{folder}/{name}"), list(outputs)
     )
@@ -89,12 +90,12 @@ def tag_files(files: DataFrame, universe: DataFrame, folder: str) -> TaggingRepo
 
 def convert_csv_files(lake: Lake, files: DataFrame) -> DataFrame:
     """Store the bars of registered instruments' tagged CSV files, verified. Returns the files that failed."""
-    return _import_bars(lake, legacy.decode_csv_bars(files, lake.universe()))
+    return _import_bars(lake, legacy.decode_csv_bars(legacy.bar_files(files, lake.universe(), legacy.TAGGED_CSV)))
 
 
 def import_parquet_files(lake: Lake, files: DataFrame) -> DataFrame:
     """Store the bars of registered instruments' Parquet files, verified. Returns the files that failed."""
-    return _import_bars(lake, legacy.decode_parquet_bars(files, lake.universe()))
+    return _import_bars(lake, legacy.decode_parquet_bars(legacy.bar_files(files, lake.universe(), legacy.PARQUET)))
 
 
 def verify_copy(expected: DataFrame, written: DataFrame) -> None:
@@ -134,8 +135,9 @@ def import_all_layouts(lake: Lake, files: DataFrame) -> DataFrame:
     with temporary_tables():
         verdicts = materialize(plan_tagging(files, universe))
         untagged = _untagged(verdicts).select("path", F.concat(F.lit("no asset type: "), "why").alias("error"))
-        from_csv = legacy.decode_csv_bars(files.unionByName(_renamed(files, verdicts)), universe)
-        decoded = from_csv.unionByName(legacy.decode_parquet_bars(files, universe))
+        csv_files = legacy.bar_files(files, universe, legacy.TAGGED_CSV).unionByName(_renamed(files, verdicts))
+        parquet_files = legacy.bar_files(files, universe, legacy.PARQUET)
+        decoded = legacy.decode_csv_bars(csv_files).unionByName(legacy.decode_parquet_bars(parquet_files))
         return _import_bars(lake, decoded.unionByName(untagged, allowMissingColumns=True))
 
 
@@ -154,7 +156,8 @@ def migrate_lake(lake: Lake, files: DataFrame, old_lake: str) -> DataFrame:
 
 def _renamed(files: DataFrame, verdicts: DataFrame) -> DataFrame:
     free = matching(verdicts, status="tagged").where(~F.col("target_exists"))
-    return files.join(free, "path").select(F.col("new_path").alias("path"), "content")
+    contents = legacy.describe_files(files).select("path", "bar_type", "content")
+    return contents.join(free, "path").select(F.col("new_path").alias("path"), *SERIES, "content")
 
 
 def _untagged(verdicts: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def tag_legacy_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TAG_LEGACY_FILES_SQL = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, CASE WHEN layout = 2 THEN 'already_tagged' WHEN len(types) = 1 THEN 'tagged'
                    WHEN len(types) > 1 THEN 'ambiguous' ELSE 'unmatched' END AS status
     FROM ({INVENTORY_FILES_SQL})
@@ -55,7 +55,7 @@ WITH judged AS (
     SELECT path, source, symbol, status, CASE status WHEN 'tagged' THEN types[1] ELSE asset_type END AS asset_type,
            CASE status WHEN 'tagged' THEN parse_dirpath(path) || '/' || types[1] || '_' || parse_filename(path) END
                AS new_path
-    FROM judged
+    FROM checked
 )
 SELECT *, coalesce(new_path IN (SELECT path FROM legacy_files), false) AS target_exists FROM renamed
 """

@@ -30,7 +30,7 @@ def audit_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 AUDIT_BARS_SQL = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, list_count([open, high, low, close]) AS n_prices,
            (open <= 0 OR high <= 0 OR low <= 0 OR close <= 0) IS TRUE AS nonpositive,
            (high < low OR open > high OR open < low OR close > high OR close < low) IS TRUE AS inconsistent,
@@ -41,7 +41,7 @@ SELECT {KEY}, bar_type, count(*) AS n_bars, count(*) FILTER (n_prices = 0) AS n_
        count(*) FILTER (n_prices BETWEEN 1 AND 3) AS n_incomplete, count(*) FILTER (nonpositive) AS n_nonpositive,
        count(*) FILTER (inconsistent) AS n_inconsistent, count(*) FILTER (bad_volume) AS n_bad_volume,
        count(*) FILTER (n_prices = 4 AND NOT (nonpositive OR inconsistent OR bad_volume)) AS n_clean
-FROM judged GROUP BY ALL
+FROM checked GROUP BY ALL
 """
 
 

@@ -62,12 +62,16 @@ def inventory(files: DataFrame) -> DataFrame:
     return describe_files(files.select("path", F.length("content").cast("bigint").alias("n_bytes")))
 
 
-def decode_csv_bars(files: DataFrame, universe: DataFrame) -> DataFrame:
-    """The lines of the tagged CSV files of registered instruments. A bad line or header has an ``error``."""
+def bar_files(files: DataFrame, universe: DataFrame, layout: int) -> DataFrame:
+    """The registered instruments' files of one layout, as their ``path``, series and ``content``."""
+    of_layout = describe_files(files).where(F.col("layout") == layout)
+    return only_registered(of_layout, universe).select("path", *SERIES, "content")
+
+
+def decode_csv_bars(files: DataFrame) -> DataFrame:
+    """The lines of CSV :func:`bar_files`. A bad line or header has an ``error``."""
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    lines = _bar_files(files, universe, TAGGED_CSV).select(
-        "path", *SERIES, F.posexplode(F.split(text, r"\r?\n")).alias("row_no", "line")
-    )
+    lines = files.select("path", *SERIES, F.posexplode(F.split(text, r"\r?\n")).alias("row_no", "line"))
     first, line = F.col("row_no") == 0, F.col("line")
     parsed = parse_bar_lines(
         lines.where(F.when(first, line != _CSV_HEADER).otherwise(line.rlike(r"\S"))), DATE_OR_FULL_STAMP
@@ -78,9 +82,9 @@ def decode_csv_bars(files: DataFrame, universe: DataFrame) -> DataFrame:
     return parsed.select("path", *SERIES, error.alias("error"), "row_no", "ts", *OHLCV)
 
 
-def decode_parquet_bars(files: DataFrame, universe: DataFrame) -> DataFrame:
-    """The rows of the Parquet files of registered instruments. A file that cannot be used has an ``error``."""
-    decoded = decode_files(_bar_files(files, universe, PARQUET), _decode_parquet_bars, _BAR_SCHEMA)
+def decode_parquet_bars(files: DataFrame) -> DataFrame:
+    """The rows of Parquet :func:`bar_files`. A file that cannot be used has an ``error``."""
+    decoded = decode_files(files, _decode_parquet_bars, _BAR_SCHEMA)
     return decoded.select("path", *SERIES, "error", "row_no", "ts", *ohlcv_without_nan())
 
 
@@ -104,11 +108,6 @@ def list_features(files: DataFrame, lake: str, source: str) -> list[str]:
     return sorted(row.feature for row in values.select("feature").distinct().collect())
 
 
-def _bar_files(files: DataFrame, universe: DataFrame, layout: int) -> DataFrame:
-    of_layout = describe_files(files).where(F.col("layout") == layout)
-    return only_registered(of_layout, universe).select("path", *SERIES, "content")
-
-
 def _decode_parquet_bars(content: bytes) -> Iterator[pa.RecordBatch]:
     """Arrow reads the nanosecond stamps that pandas writes and Spark refuses."""
     file = pq.ParquetFile(pa.BufferReader(content))

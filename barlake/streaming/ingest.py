@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barlake.lake.lake import Lake
 from barlake.lake.store import Change, Store, Table
 from barlake.lake.tables import REJECTED_ROWS, UNIVERSE
-from barlake.lake.writes import judge_rows, plan_merge_by_batch
+from barlake.lake.writes import plan_merge_by_batch, validate_rows
 from barlake.operators.ticks import daily_minute_bars
 from barlake.plans.feeds import daily_file_outcomes
 from barlake.schemas import OHLCV_SCHEMA, ZIP_EXCHANGE
@@ -63,11 +63,11 @@ def upsert_bars(incoming: DataFrame, lake: Lake, name: str = "upserts", every: s
     """
 
     def plan(batch: DataFrame, current: Store) -> list[Change]:
-        judged = materialize(judge_rows(batch, current.read(UNIVERSE)))
+        checked = materialize(validate_rows(batch, current.read(UNIVERSE)))
         accepted = F.col("reason").isNull()
         return [
-            plan_merge_by_batch(current, judged.where(accepted).drop("reason")),
-            Change(REJECTED_ROWS, judged.where(~accepted)),
+            plan_merge_by_batch(current, checked.where(accepted).drop("reason")),
+            Change(REJECTED_ROWS, checked.where(~accepted)),
         ]
 
     return apply_batches(incoming, lake.store, name, plan, every)

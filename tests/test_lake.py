@@ -73,6 +73,11 @@ def test_replacing_a_daily_history_reaches_every_year(spark, lake):
     assert rows_of(lake.bars(bar_type="day_bar")) == rows_of([batches[0][2:], STORED[8]])
 
 
+def test_rows_with_null_batch_numbers_are_not_lost(spark, lake):
+    lake.write(frame(spark, "incoming_bars", [(None, None, *row) for row in CORRECTED]), "replace")
+    assert rows_of(lake.bars()) == rows_of([*CORRECTED, *STORED[2:]])
+
+
 def test_a_unit_named_without_rows_is_emptied(spark, lake):
     units = [("broker", "stock", "AAA", "min_bar", date(2024, 1, 3)), ("broker", "stock", "AAA", "day_bar", None)]
     clear = frame(spark, f"{INSTRUMENT_SCHEMA}, bar_type string, day date", units)

@@ -93,16 +93,17 @@ def test_old_menus_register_once_and_are_replaced_one_by_one(spark, lake):
 
 def test_a_whole_old_lake_of_mixed_layouts_migrates_and_stays_in_place(spark, lake, tmp_path):
     files = {
-        "old/s_data_menu.yaml": b"stock: [A, B]\nfx: [C]",
+        "old/s_data_menu.yaml": b"stock: [A, B]\nfx: [C]\nbond: [E]",
         path("A"): HEADER + b"2020-01-01,1,1,1,1,1",
         path("stock_B"): HEADER + b"2020-01-01,2,2,2,2,2",
         path("fx_C", ending="parquet"): parquet_bars([at("2020-01-01")], [3.0]),
         path("D"): HEADER,
+        path("E"): HEADER + b"2020-01-01,4,4,4,4,4",
         path("stock_A", "older"): HEADER + b"2019-01-01,9,9,9,9,9",
     }
     folder = write_files(tmp_path / "in", files)
     failed = migrate.migrate_lake(lake, read_files(spark, folder), "old")
     assert rows_of(failed, "path", "error") == [(path("D"), "no asset type: unmatched")]
     bars = rows_of(lake.bars(), "symbol", "asset_type", "close")
-    assert bars == [("A", "stock", 1.0), ("B", "stock", 2.0), ("C", "fx", 3.0)]
+    assert bars == [("A", "stock", 1.0), ("B", "stock", 2.0), ("C", "fx", 3.0), ("E", "bond", 4.0)]
     assert dict(rows_of(read_files(spark, folder))) == files
