@@ -66,7 +66,8 @@ class LiveTable:
         """Start keeping the table current, or carry on from where an earlier start stopped."""
 
         def plan(batch: DataFrame, current: Store) -> list[Change]:
-            fresh = materialize(self.summarize(batch))
+            # A partitioned table needs the summaries twice: first to find the partitions, then to merge them.
+            fresh = materialize(self.summarize(batch)) if self.table.partition_by else self.summarize(batch)
             touched = current.partitions_touched(self.table, fresh)
             return [Change(self.table, self.merge(current.read(self.table, touched).unionByName(fresh)), touched)]
 

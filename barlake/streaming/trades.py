@@ -42,6 +42,11 @@ MINUTE_BARS = LiveTable(
 """One-minute bars of every symbol, corrected when trades come late."""
 
 
+def _priced_minutes(ticks: DataFrame) -> DataFrame:
+    closing = closing_trade().alias("closing")
+    return _minute_summaries(priced(ticks)).select(*_SYMBOL_DAY, closing, "high", "low", "n_trades")
+
+
 def _latest_days(summaries: DataFrame) -> DataFrame:
     days = summaries.groupBy(*_SYMBOL_DAY).agg(
         F.max("closing").alias("closing"),
@@ -70,7 +75,7 @@ PRICE_BOARD = LiveTable(
         "vendor_symbol string, day date, closing struct<epoch_us: bigint, seq: bigint, price: double>, "
         "high double, low double, n_trades bigint",
     ),
-    summarize=lambda ticks: _latest_days(_minute_summaries(priced(ticks)).withColumn("closing", closing_trade())),
+    summarize=_priced_minutes,
     merge=_latest_days,
     present=_as_board,
 )
