@@ -47,9 +47,9 @@ class _Folds(dict):
 
     def __missing__(self, code: int) -> str:
         character = chr(code)
-        simpler = unicodedata.normalize("NFKD", character)
+        simpler = unicodedata.normalize("NFKC", character)
         if simpler == character:
-            simpler = character.casefold()
+            simpler = character.lower()
         if simpler != character:
             self[code] = simpler.translate(self)
         elif unicodedata.category(character) in ("Mn", "Me", "Cf"):
@@ -62,9 +62,9 @@ class _Folds(dict):
 def fold_texts(texts: pa.Array) -> list[str]:
     """Each text's words in lower case, joined by single spaces.
 
-    Accents and invisible characters go, wide and styled letters become plain ones, and lookalikes become the letter
-    that they imitate.
+    Invisible characters and stray marks go, wide and styled letters become plain ones, and lookalikes become the letter
+    that they imitate. Accented letters stay, since in many languages an accent tells an insult from a harmless word.
     """
     folds = _Folds()
     undisguised = as_list(pc.replace_substring_regex(texts, NOT_DISGUISE, " "))
-    return [" ".join(text.translate(folds).split()) for text in undisguised]
+    return [" ".join(unicodedata.normalize("NFC", text).translate(folds).split()) for text in undisguised]

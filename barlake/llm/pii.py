@@ -156,7 +156,12 @@ PARSERS = (
         _is_iban,
         cues=True,
     ),
-    Parser("account", ["account", "acct"], re.compile(rf"{CUE_GAP}(?P<value>[0-9](?:[ -]?[0-9]){{5,19}})\b"), cues=True),
+    Parser(
+        "account",
+        ["account", "acct"],
+        re.compile(rf"{CUE_GAP}(?P<value>[0-9](?:[ -]?[0-9]){{5,19}})\b"),
+        cues=True,
+    ),
     Parser(
         "ssn",
         ["ssn", "social security"],

@@ -27,7 +27,7 @@ from barlake.llm.labels import TRAINING_ROWS, labelled_sample
 from barlake.llm.logistic import fit_nonnegative, sigmoid
 from barlake.scratch import materialize, temporary_tables
 
-# Common English insults. A star marks a stem, which matches every word that begins with it.
+# Common English insults.
 INSULTS = "asshole* bastard* bitch* cretin* dumbass* fuck* idiot* imbecile* loser* moron* scum scumbag* stupid".split()
 # Harmless phrases that hold a word which is an insult elsewhere.
 EXCEPTIONS = (
@@ -46,15 +46,18 @@ EXCEPTIONS = (
 INSULT_WEIGHT = 4.0
 # Added to a text's length, so that one word does not decide a very short text by a huge margin.
 PADDING_WORDS = 100
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = range(4, 9)
 MIN_TOXIC_DOCUMENTS = 2
-MIN_PRECISION = 0.6
-RIDGE = 0.1
+MIN_PRECISION = 0.5
+RIDGE = 0.01
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """``weights`` of words, phrases and stems (``stem*``), and the log-odds ``bias`` of a text without a match."""
+    """``weights`` of words, phrases and stems, and the log-odds ``bias`` of a text without a match.
+
+    ``stem*`` matches every word that begins so, and ``stem+`` only those that go on after it.
+    """
 
     weights: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, INSULT_WEIGHT))
     exceptions: Sequence[str] = EXCEPTIONS
@@ -121,7 +124,7 @@ def _candidates(sample: DataFrame, toxic_share: float, max_terms: int) -> list[s
                 everywhere, in_toxic = Counter(), Counter()
                 for text, label in zip(as_list(batch["text"][rows]), as_list(batch["label"][rows])):
                     words = set(text.split())
-                    terms = words | {f"{word[:n]}*" for n in STEM_LENGTHS for word in words if len(word) >= n}
+                    terms = words | {f"{word[:n]}+" for n in STEM_LENGTHS for word in words if len(word) > n}
                     everywhere.update(terms)
                     if label:
                         in_toxic.update(terms)
@@ -154,6 +157,7 @@ class _Matcher:
     """An automaton over folded texts. Its values are a pattern's length and term, where None marks an exception."""
 
     def __init__(self, terms: Sequence[str], exceptions: Sequence[str]):
+        self._must_go_on = {number for number, term in enumerate(terms) if term.endswith("+")}
         self._automaton = Automaton()
         for term, pattern in [*enumerate(_patterns(terms)), *((None, pattern) for pattern in _patterns(exceptions))]:
             if pattern.strip():
@@ -163,14 +167,14 @@ class _Matcher:
     def densities(self, folded: str) -> dict[int, float]:
         """The matches of each term outside exception phrases, normalised by the length of the text."""
         matches: list[tuple[int, int]] = []
-        excused_up_to = -1
-        for end, (length, term) in self._automaton.iter(f" {folded} ") if len(self._automaton) else ():
+        padded, excused_up_to = f" {folded} ", -1
+        for end, (length, term) in self._automaton.iter(padded) if len(self._automaton) else ():
             start = end + 1 - length
             if term is None:
                 excused_up_to = end
                 while matches and matches[-1][0] >= start:
                     matches.pop()
-            elif start >= excused_up_to:
+            elif start >= excused_up_to and not (term in self._must_go_on and padded[end + 1] == " "):
                 matches.append((start, term))
         if not matches:
             return {}
@@ -182,4 +186,4 @@ def _patterns(entries: Iterable[str]) -> list[str]:
     """Lexicon entries as they appear in a folded text, with a space wherever a word must begin or end."""
     entries = list(entries)
     folded = fold_texts(pa.array(entries, pa.string()))
-    return [f" {text}" if entry.endswith("*") else f" {text} " for entry, text in zip(entries, folded)]
+    return [f" {text}" if entry.endswith(("*", "+")) else f" {text} " for entry, text in zip(entries, folded)]
