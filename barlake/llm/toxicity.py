@@ -107,14 +107,23 @@ def learn_lexicon(
             "map<int, double>",
         )
         matrix = sample.select("doc_id", "label", densities("text").alias("terms")).toArrow().sort_by("doc_id")
-    cells = matrix["terms"].combine_chunks()
-    rows, columns = np.repeat(np.arange(n_rows), np.diff(cells.offsets)), cells.keys.to_numpy()
-    priors = np.array([*(start.weights.get(term, 0.0) for term in terms), start.bias])
-    fitted = fit_nonnegative(rows, columns, cells.items.to_numpy(), matrix["label"].to_numpy(), priors, RIDGE)
-    *weights, bias = fitted.tolist()
+    *weights, bias = _fit(matrix, np.array([*(start.weights.get(term, 0.0) for term in terms), start.bias])).tolist()
     return replace(start, weights={term: weight for term, weight in zip(terms, weights) if weight > 0}, bias=bias)
 
 
+def _fit(matrix: pa.Table, priors: np.ndarray) -> np.ndarray:
+    """The weights of the terms, then the bias.
+
+    A sample that is easy to tell apart lowers the bias, which would drown the given terms that it happens to lack. So
+    a second fit starts from priors that have grown along with the bias.
+    """
+    cells = matrix["terms"].combine_chunks()
+    rows = np.repeat(np.arange(len(cells)), np.diff(cells.offsets))
+    sample = (rows, cells.keys.to_numpy(), cells.items.to_numpy(), matrix["label"].to_numpy())
+    bias = fit_nonnegative(*sample, priors, RIDGE)[-1]
+    return fit_nonnegative(*sample, priors * (bias / priors[-1] if bias < priors[-1] < 0 else 1), RIDGE)
+
+
 def _candidates(sample: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
     """The words and stems whose share of toxic documents is highest above chance, in standard errors."""
 
