@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barlake.analytics.matrices import as_matrices, centered, correlations
@@ -24,8 +24,9 @@ from barlake.scratch import materialize
 
 MIN_SHARED_DAYS = 60
 
-# The days of returns that decide a stock's bucket in the approximate search.
-_WINDOW_DAYS = 16
+# In the approximate search: the unrelated stocks that share a bucket by chance, and those that one task compares.
+_BUCKET_STOCKS = 8
+_GROUP_STOCKS = 128
 
 
 @dataclass(frozen=True)
@@ -43,12 +44,14 @@ class _Panel:
         return cls(histories, histories.count(), np.sort(days.toArrow()["ts"].to_numpy()))
 
     def vectors(self, dtype: type) -> DataFrame:
-        """Each ``symbol`` with its returns on the calendar, packed into a binary ``vector``."""
+        """Each ``symbol`` with its returns on the calendar, less their mean, packed into a binary ``vector``."""
         calendar = self.calendar
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for symbols, matrix in as_matrices(batches, calendar):
-                vectors = pa.array([row.tobytes() for row in matrix.astype(dtype)], pa.binary())
+                values, present = centered(matrix)
+                rows = np.where(present, values, np.nan).astype(dtype)
+                vectors = pa.array([row.tobytes() for row in rows], pa.binary())
                 yield pa.record_batch({"symbol": symbols, "vector": vectors})
 
         return self.histories.mapInArrow(pack, "symbol string, vector binary")
@@ -87,40 +90,44 @@ def correlation_clusters(
 
 
 def similar_stocks(
-    bars: DataFrame, min_days: int = MIN_SHARED_DAYS, bucket_size: int = 64, max_bucket_size: int = 1024, seed: int = 0
+    bars: DataFrame,
+    threshold: float = 0.8,
+    recall: float = 0.98,
+    min_days: int = MIN_SHARED_DAYS,
+    block_size: int = 1024,
+    seed: int = 0,
 ) -> DataFrame:
     """Each stock's most correlated ``peer`` that locality-sensitive hashing finds, with their true correlation.
 
-    For every window of 16 days, a stock goes into the bucket of the random direction that its returns are closest to.
-    Look-alikes often share a bucket, and get a chance in every window in which both are quoted, so a late listing
-    still finds its peer. Stocks are compared, on their whole histories, only within buckets; the number of buckets
-    grows with the stocks, which keeps the work per stock level. An overfull bucket is split at random, differently
-    in each window.
+    A hash table sorts stocks by the signs of random projections of their returns in one window of days. There are as
+    many tables as it takes for a pair at ``threshold`` to share a bucket with probability ``recall``, however short
+    their histories or their overlap. Stocks that do are compared on their whole histories; a crowded bucket is searched
+    in tiles, so no candidate is dropped. For unrelated stocks the work grows with their number to the power 1.33.
     """
     panel = _Panel.of(bars, min_days)
-    members = materialize(_hash_into_buckets(panel, math.ceil(panel.n_stocks / bucket_size), seed))
-    sizes = members.groupBy("bucket").count().where(F.col("count") > 1)
-    part = F.pmod(F.xxhash64("symbol", "bucket"), F.ceil(F.col("count") / max_bucket_size))
-
-    def best_peers(bucket):
-        symbols, matrix = _unpack(bucket.sort_by("symbol"), np.float32)
-        scores = np.nan_to_num(correlations(matrix, matrix, min_days)[0], nan=-np.inf)
-        np.fill_diagonal(scores, -np.inf)
-        best = scores.max(axis=1)
-        peers = pa.table({"symbol": symbols, "peer": symbols.take(scores.argmax(axis=1)), "correlation": best})
-        return peers.filter(np.isfinite(best))
 
+    def best_peers(tile, stocks):
+        symbols, left, right, scores, _ = _score_tile(tile, stocks.sort_by("symbol"), np.float32, min_days)
+        scores = np.where(left[:, None] == right, -np.inf, np.nan_to_num(scores, nan=-np.inf))
+        i, j = np.empty((2, 0), int)
+        if scores.size:
+            i = np.concatenate([np.arange(len(left)), scores.argmax(axis=0)])
+            j = np.concatenate([scores.argmax(axis=1), np.arange(len(right))])
+        stock, peer = np.where(np.arange(len(i)) < len(left), [left[i], right[j]], [right[j], left[i]])
+        peers = pa.table({"symbol": symbols.take(stock), "peer": symbols.take(peer), "score": scores[i, j]})
+        return peers.filter(np.isfinite(scores[i, j]))
+
+    members = materialize(_candidate_groups(panel, threshold, recall, min_days, seed))
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    placed = members.join(sizes, "group").join(panel.vectors(np.float32), "symbol")
     found = (
-        members.join(sizes, "bucket")
-        .select("symbol", "bucket", part.alias("part"))
-        .join(panel.vectors(np.float32), "symbol")
-        .groupBy("bucket", "part")
-        .applyInArrow(best_peers, "symbol string, peer string, correlation double")
+        _tiles(placed, F.col("n_blocks"), "group")
+        .applyInArrow(best_peers, "symbol string, peer string, score double")
         .groupBy("symbol")
-        .agg(F.max(F.struct("correlation", "peer")).alias("best"))
+        .agg(F.max(F.struct("score", "peer"))["peer"].alias("peer"))
     )
     stocks = usable_closes(bars).groupBy("symbol").count().where(F.col("count") > min_days)
-    return stocks.join(found, "symbol", "left").select("symbol", "best.peer", "best.correlation")
+    return stocks.join(_with_correlation(found, panel), "symbol", "left").select("symbol", "peer", "correlation")
 
 
 def _search_tiles(
@@ -132,25 +139,32 @@ def _search_tiles(
     n_blocks = max(math.ceil(panel.n_stocks / block_size), enough_for_all_cores, 1)
 
     def search(tile, stocks):
-        low, high = (block.as_py() for block in tile)
-        symbols, matrix = _unpack(stocks, np.float64)
-        left, right = (np.flatnonzero(stocks["block"].to_numpy() == block) for block in (low, high))
-        scores, shared = correlations(matrix[left], matrix[right], min_days)
+        symbols, left, right, scores, shared = _score_tile(tile, stocks, np.float64, min_days)
         hits = scores >= threshold
-        i, j = np.nonzero(np.triu(hits, 1) if low == high else hits)
+        i, j = np.nonzero(np.triu(hits, 1) if tile[0] == tile[1] else hits)
         one, other = symbols.take(left[i]), symbols.take(right[j])
         ordered = {"symbol_a": pc.min_element_wise(one, other), "symbol_b": pc.max_element_wise(one, other)}
         return keep(pa.table({**ordered, "n_days": shared[i, j], "correlation": scores[i, j]}))
 
+    return _tiles(panel.vectors(np.float64), F.lit(n_blocks)).applyInArrow(search, schema)
+
+
+def _tiles(vectors: DataFrame, n_blocks: Column, *within: str) -> GroupedData:
+    """Hash stocks into blocks, and bring every two blocks together."""
     return (
-        panel.vectors(np.float64)
-        .withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        .groupBy(F.least("block", "partner"), F.greatest("block", "partner"))
-        .applyInArrow(search, schema)
+        vectors.withColumn("block", F.pmod(F.xxhash64("symbol"), n_blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .groupBy(F.least("block", "partner"), F.greatest("block", "partner"), *within)
     )
 
 
+def _score_tile(tile: tuple[pa.Scalar, ...], stocks: pa.Table, dtype: type, min_days: int) -> tuple:
+    """The symbols, the rows of the tile's two blocks, and the correlations and shared days between these."""
+    matrix = np.array([np.frombuffer(vector, dtype) for vector in stocks["vector"].to_numpy()], float)
+    left, right = (np.flatnonzero(stocks["block"].to_numpy() == block.as_py()) for block in tile[:2])
+    return stocks["symbol"].combine_chunks(), left, right, *correlations(matrix[left], matrix[right], min_days)
+
+
 def _spanning_links(pairs: pa.Table) -> pa.Table:
     """Fewer links that connect the same stocks: each to one representative of its group within the tile."""
     ends = pa.chunked_array([*pairs["symbol_a"].chunks, *pairs["symbol_b"].chunks], pa.string())
@@ -165,29 +179,69 @@ def _spanning_links(pairs: pa.Table) -> pa.Table:
     return pa.table({"symbol_a": coded.dictionary, "symbol_b": coded.dictionary.take(labels)})
 
 
-def _hash_into_buckets(panel: _Panel, buckets_per_window: int, seed: int) -> DataFrame:
-    """A ``symbol`` and ``bucket`` for each window in which a stock has returns.
+def _candidate_groups(panel: _Panel, threshold: float, recall: float, min_days: int, seed: int) -> DataFrame:
+    """Each ``symbol`` in the ``group`` of every bucket in which it meets another. Only names are shuffled here.
 
-    With more buckets two look-alikes meet less often, so every further factor of 1,000 adds a draw per window.
+    A stock needs its tables spread over the windows in which it is quoted. A window gets as many as its neediest stock
+    asks for, but a bucket is only kept if one of its stocks needs that table.
     """
-    calendar = panel.calendar
-    n_draws = 1 + int(math.log(max(buckets_per_window, 1), 1000))
-    starts = [start for start in range(0, len(calendar), _WINDOW_DAYS) for _ in range(n_draws)]
+    calendar, window_days = panel.calendar, max(min_days // 2, 2)
+    n_bits = max(math.ceil(math.log2(1 + panel.n_stocks / _BUCKET_STOCKS)), 1)
+    n_tables = math.ceil(math.log(1 - recall) / math.log1p(-((1 - math.acos(threshold) / math.pi) ** n_bits)))
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, int, np.ndarray, np.ndarray]]:
         for symbols, matrix in as_matrices(batches, calendar):
-            values, present = centered(matrix)
-            for draw, start in enumerate(starts):
-                days = slice(start, start + _WINDOW_DAYS)
-                quoted = present[:, days].any(axis=1)
-                window = values[quoted, days]
-                directions = np.random.default_rng([seed, draw]).normal(size=(window.shape[1], buckets_per_window))
-                nearest = (window @ (directions / np.linalg.norm(directions, axis=0))).argmax(axis=1)
-                yield pa.record_batch({"symbol": symbols.filter(quoted), "bucket": draw * buckets_per_window + nearest})
+            for window, needs in enumerate(_tables_needed(~np.isnan(matrix), window_days, n_tables).T):
+                returns = matrix[needs > 0, window * window_days : (window + 1) * window_days]
+                yield symbols.filter(needs > 0), window, centered(returns)[0], needs[needs > 0]
 
-    return panel.histories.mapInArrow(assign, "symbol string, bucket bigint")
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, window, _, needs in windows(batches):
+            yield pa.record_batch({"window": [window], "needs": [int(needs.max(initial=0))]})
 
+    tables = dict(panel.histories.mapInArrow(ask, "window long, needs long").groupBy("window").max("needs").collect())
 
-def _unpack(stocks: pa.Table, dtype: type) -> tuple[pa.Array, np.ndarray]:
-    rows = [np.frombuffer(vector, dtype) for vector in stocks["vector"].to_pylist()]
-    return stocks["symbol"].combine_chunks(), np.array(rows, dtype=float)
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for symbols, window, returns, needs in windows(batches):
+            for table in range(tables[window]):
+                directions = np.random.default_rng([seed, window, table]).normal(size=(returns.shape[1], n_bits))
+                signs = (returns @ directions > 0) @ (1 << np.arange(n_bits))
+                bucket = signs + ((window * n_tables + table) << n_bits)
+                placed = pa.record_batch({"symbol": symbols, "bucket": bucket, "needed": table < needs})
+                yield placed.filter(returns.any(axis=1))
+
+    members = panel.histories.mapInArrow(assign, "symbol string, bucket long, needed boolean")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.bool_or("needed").alias("needed"))
+    buckets = materialize(buckets.where(F.col("needed") & (F.col("size") > 1)))
+    n_groups = 1 + (buckets.agg(F.sum("size")).first()[0] or 0) // _GROUP_STOCKS
+    group = F.pmod(F.xxhash64("bucket"), F.lit(n_groups)).alias("group")
+    return members.join(buckets, "bucket", "left_semi").select("symbol", group).distinct()
+
+
+def _tables_needed(quoted: np.ndarray, window_days: int, n_tables: int) -> np.ndarray:
+    """For each stock and window, its share of the tables.
+
+    Two histories may overlap only at an end, so a late first and an early last full window get half the tables each.
+    """
+    if not quoted.size:
+        return np.zeros((len(quoted), 0), int)
+    days = np.add.reduceat(quoted.astype(int), np.arange(0, quoted.shape[1], window_days), axis=1)
+    needs = np.ceil(n_tables * days / np.maximum(days.sum(axis=1, keepdims=True), 1)).astype(int)
+    full = days > 0.8 * days.max(axis=1, keepdims=True)
+    full_so_far = np.cumsum(full, axis=1)
+    late = (full_so_far == 1) & ~full[:, :1]
+    early = (full_so_far == full_so_far[:, -1:]) & (days[:, -1:] == 0)
+    return np.where(full & (late | early), np.maximum(needs, math.ceil(n_tables / 2)), needs)
+
+
+def _with_correlation(pairs: DataFrame, panel: _Panel) -> DataFrame:
+    """Each ``symbol`` and ``peer`` with their correlation in full precision."""
+
+    def returns_of(name: str) -> DataFrame:
+        by_time = F.map_from_arrays("times", "returns")
+        return panel.histories.select(F.col("symbol").alias(name), by_time.alias(f"{name}_returns"))
+
+    paired = F.map_zip_with("symbol_returns", "peer_returns", lambda _, x, y: F.struct(x.alias("x"), y.alias("y")))
+    both = pairs.join(returns_of("peer"), "peer").join(returns_of("symbol"), "symbol")
+    days = both.select("symbol", "peer", F.inline(F.map_values(paired)))
+    return days.groupBy("symbol", "peer").agg(F.corr("x", "y").alias("correlation"))

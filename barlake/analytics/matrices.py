@@ -57,12 +57,16 @@ def correlations(left: np.ndarray, right: np.ndarray, min_shared: int) -> tuple[
     enough = shared >= min_shared
     result[~enough] = np.nan
     doubtful = (spread_x <= _CANCELLATION_LIMIT * squares_x) | (spread_y <= _CANCELLATION_LIMIT * squares_y)
-    for i, j in zip(*np.nonzero(enough & doubtful)):
-        result[i, j] = _two_pass_correlation(left[i], right[j])
+    doubtful &= enough
+    for i in np.flatnonzero(doubtful.any(axis=1)):
+        result[i, doubtful[i]] = _two_pass_correlations(left[i], right[doubtful[i]])
     return np.clip(result, -1, 1), shared.astype(np.int64)
 
 
-def _two_pass_correlation(x: np.ndarray, y: np.ndarray) -> float:
-    both = ~np.isnan(x + y)
-    x, y = x[both], y[both]
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else np.nan
+def _two_pass_correlations(row: np.ndarray, others: np.ndarray) -> np.ndarray:
+    missing = np.isnan(row + others)
+    x, y = np.where(missing, np.nan, row), np.where(missing, np.nan, others)
+    varies = (np.nanmin(x, axis=1) < np.nanmax(x, axis=1)) & (np.nanmin(y, axis=1) < np.nanmax(y, axis=1))
+    x, y = centered(x)[0], centered(y)[0]
+    spread = np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+    return (x * y).sum(axis=1) / np.where(varies, spread, np.nan)

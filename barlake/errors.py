@@ -23,3 +23,7 @@ class ConcurrentWriteError(LakeError):
 
 class VerificationError(LakeError):
     """Written rows differ from the rows that were meant to be written."""
+
+
+class UnsettledFitWarning(RuntimeWarning):
+    """A model used up its steps before it stopped changing. Its result is that of the last step."""

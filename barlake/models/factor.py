@@ -12,28 +12,27 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.analytics.matrices import MAX_CELLS, as_matrices, centered
+from barlake.analytics.matrices import as_matrices, centered
 from barlake.analytics.returns import return_histories
 from barlake.scratch import materialize
 from barlake.session import empty_frame
 
-_MIN_BASIS_WIDTH = 4
-_MAX_PASSES = 500
 _TOLERANCE = 1e-10
 
 
-def leading_return_factor(bars: DataFrame, min_returns: int = 60, max_cells: int = MAX_CELLS) -> DataFrame:
+def leading_return_factor(bars: DataFrame, min_returns: int = 60, block_width: int = 64) -> DataFrame:
     """Each stock's ``loading`` on the first principal component of standardised log returns, and its variance share.
 
     With Z the matrix of days by stocks, 0 where a return is missing, the loadings are its leading right singular
     vector, signed so that their sum is not negative. They are found through the day-by-day matrix Z Z', which is a sum
-    over stocks and whose size does not depend on their number.
+    over stocks and whose size does not depend on their number. Each pass over the stocks multiplies it by
+    ``block_width`` vectors.
     """
     histories = materialize(return_histories(bars, min_returns).select("symbol", "times", "returns"))
     calendar = np.sort(histories.select(F.explode("times").alias("ts")).distinct().toArrow()["ts"].to_numpy())
     if not len(calendar):
         return empty_frame(bars.sparkSession, "symbol string, loading double, variance_share double")
-    strength, factor = _leading_eigenpair(histories, calendar, max_cells)
+    strength, factor = _leading_eigenpair(histories, calendar, block_width)
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for symbols, matrix in as_matrices(batches, calendar):
@@ -50,22 +49,24 @@ def _standardized(matrix: np.ndarray) -> np.ndarray:
     return values / np.sqrt((values * values).sum(axis=1) / (present.sum(axis=1) - 1))[:, None]
 
 
-def _leading_eigenpair(histories: DataFrame, calendar: np.ndarray, max_cells: int) -> tuple[float, np.ndarray]:
-    """Subspace iteration on Z Z' with as wide a basis as ``max_cells`` allows.
+def _leading_eigenpair(histories: DataFrame, calendar: np.ndarray, block_width: int) -> tuple[float, np.ndarray]:
+    """Block Lanczos iteration on Z Z'.
 
-    Up to 2,000 days the default basis spans them all and one pass over the histories is exact.
+    Every pass widens the basis, so the iteration needs no limit: a few passes usually settle it, and a basis that
+    spans all days gives the exact answer.
     """
     n_days = len(calendar)
-    width = min(n_days, max(_MIN_BASIS_WIDTH, max_cells // n_days))
-    image = np.random.default_rng(0).normal(size=(n_days, width))
-    for _ in range(_MAX_PASSES):
-        basis = np.linalg.qr(image).Q
-        image, day_totals = _multiply(histories, calendar, basis)
+    basis = image = np.empty((n_days, 0))
+    newest = np.random.default_rng(0).normal(size=(n_days, block_width))
+    while True:
+        block = np.linalg.qr(np.hstack([basis, newest])).Q[:, basis.shape[1] :]
+        newest, day_totals = _multiply(histories, calendar, block)
+        basis, image = np.hstack([basis, block]), np.hstack([image, newest])
         values, vectors = np.linalg.eigh(basis.T @ image)
         strength, factor = values[-1], basis @ vectors[:, -1]
-        if np.linalg.norm(image @ vectors[:, -1] - strength * factor) <= _TOLERANCE * strength:
+        residual = np.linalg.norm(image @ vectors[:, -1] - strength * factor)
+        if residual <= _TOLERANCE * strength or basis.shape[1] == n_days:
             return float(strength), factor if day_totals @ factor >= 0 else -factor
-    raise ArithmeticError("no factor stands out: the leading one did not settle")
 
 
 def _multiply(histories: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

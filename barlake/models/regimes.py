@@ -6,18 +6,21 @@ day; unlike a threshold, it learns that states last, so that one wild day does n
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.analytics.returns import daily_history
-from barlake.functions.clock import day_of
+from barlake.errors import UnsettledFitWarning
+from barlake.functions.clock import day_of, midnight_of
 from barlake.functions.numbers import is_positive
-from barlake.operators.bars import of_type
-from barlake.schemas import DAY_BAR
+from barlake.operators.bars import keep_latest
+from barlake.schemas import BAR_TYPES, INSTRUMENT
+from barlake.scratch import materialize
 
-_MAX_STEPS = 100
 _TOLERANCE = 1e-4
 _MIN_VARIANCE = 1e-3
 
@@ -31,9 +34,8 @@ def market_conditions(bars: DataFrame) -> DataFrame:
     whole_history = daily_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     move, log_volume = F.col("move"), F.col("log_volume")
     return (
-        of_type(bars, DAY_BAR)
-        .where(is_positive("close"))
-        .withColumn("log_volume", F.when(is_positive("volume"), F.ln("volume")))
+        _instrument_days(bars)
+        .withColumn("log_volume", F.ln("volume"))
         .withColumn("move", F.ln(F.col("close") / F.lag("close").over(daily_history())))
         .withColumn("relative_move", F.try_divide(F.abs(move), F.abs(move) + F.avg(F.abs(move)).over(whole_history)))
         .withColumn("surprise", log_volume - F.avg(log_volume).over(whole_history))
@@ -48,27 +50,37 @@ def market_conditions(bars: DataFrame) -> DataFrame:
     )
 
 
-def detect_market_regimes(bars: DataFrame) -> DataFrame:
+def detect_market_regimes(bars: DataFrame, max_steps: int = 500) -> DataFrame:
     """Each day's conditions, its ``stress_probability`` and its ``state``, ``calm`` or ``stressed``.
 
-    The labels use the whole history, so they describe the past and are no trading signal.
+    The labels use the whole history, so they describe the past and are no trading signal. Warns with
+    ``UnsettledFitWarning`` if the model still changes after ``max_steps``.
     """
-    days = market_conditions(bars).toArrow().sort_by("day")
-    observations = np.column_stack([days["turbulence"], days["volume_surprise"]])
-    stress = _stress_probabilities(observations)
-    state = pa.array(np.where(stress > 0.5, "stressed", "calm"), pa.string())
-    labelled = days.append_column("stress_probability", pa.array(stress)).append_column("state", state)
-    return bars.sparkSession.createDataFrame(labelled)
+    conditions = materialize(market_conditions(bars))
+    days = conditions.select("day", "turbulence", "volume_surprise").toArrow().sort_by("day")
+    stress = _stress_probabilities(np.column_stack([days["turbulence"], days["volume_surprise"]]), max_steps)
+    learned = bars.sparkSession.createDataFrame(pa.table({"day": days["day"], "stress_probability": stress}))
+    state = F.when(F.col("stress_probability") > 0.5, "stressed").otherwise("calm")
+    return conditions.join(learned, "day").withColumn("state", state)
+
+
+def _instrument_days(bars: DataFrame) -> DataFrame:
+    """Each instrument's close and volume per day: from its day bar, or else from its hour or minute bars."""
+    coarseness = F.array_position(F.lit(list(BAR_TYPES)), F.col("bar_type")).alias("coarseness")
+    days = bars.where(is_positive("close")).groupBy(*INSTRUMENT, coarseness, midnight_of("ts").alias("midnight"))
+    volume = F.sum(F.when(is_positive("volume"), F.col("volume")))
+    days = days.agg(F.max_by("close", "ts").alias("close"), volume.alias("volume")).withColumnRenamed("midnight", "ts")
+    return keep_latest(days.repartition(*INSTRUMENT), [*INSTRUMENT, "ts"], ["coarseness"])
 
 
-def _stress_probabilities(observations: np.ndarray) -> np.ndarray:
+def _stress_probabilities(observations: np.ndarray, max_steps: int) -> np.ndarray:
     """Fit the model by expectation-maximisation. The stressed state is the one with the higher first column."""
     if len(observations) < 2 or not np.ptp(observations[:, 0]):
         return np.zeros(len(observations))
     x = (observations - observations.mean(axis=0)) / np.maximum(observations.std(axis=0), 1e-12)
     stressed = np.where(x[:, 0] > np.quantile(x[:, 0], 0.75), 0.99, 0.01)
     weights, transitions = np.column_stack([1 - stressed, stressed]), np.array([[0.95, 0.05], [0.1, 0.9]])
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         totals = weights.sum(axis=0)[:, None] + 1e-12
         means = weights.T @ x / totals
         variances = np.maximum(weights.T @ x**2 / totals - means**2, _MIN_VARIANCE)
@@ -77,6 +89,8 @@ def _stress_probabilities(observations: np.ndarray) -> np.ndarray:
         weights, transitions = _smooth(np.exp(log_density - log_density.max(axis=1, keepdims=True)), transitions)
         if np.abs(weights - previous).max() < _TOLERANCE:
             break
+    else:
+        warnings.warn(f"the regimes have not settled after {max_steps} steps", UnsettledFitWarning, stacklevel=3)
     return weights[:, means[:, 0].argmax()]
 
 

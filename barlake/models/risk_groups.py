@@ -7,11 +7,14 @@ points themselves.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.analytics.returns import daily_returns
+from barlake.errors import UnsettledFitWarning
 from barlake.schemas import INSTRUMENT
 from barlake.scratch import materialize
 
@@ -19,12 +22,16 @@ from barlake.scratch import materialize
 # points occupy fewer than 130,000 cells.
 _CELLS_PER_UNIT = 16
 _N_STARTS = 32
-_MAX_STEPS = 50
 _TOLERANCE = 1e-3
 
 
-def cluster_instruments(bars: DataFrame, n_clusters: int = 4, min_returns: int = 60, seed: int = 0) -> DataFrame:
-    """Each instrument's mean and deviation of daily log returns, and its ``cluster`` by both, standardised."""
+def cluster_instruments(
+    bars: DataFrame, n_clusters: int = 4, min_returns: int = 60, seed: int = 0, max_steps: int = 200
+) -> DataFrame:
+    """Each instrument's mean and deviation of daily log returns, and its ``cluster`` by both, standardised.
+
+    Warns with ``UnsettledFitWarning`` if the centers still move after ``max_steps`` passes over the instruments.
+    """
     profiles = materialize(
         daily_returns(bars)
         .groupBy(*INSTRUMENT)
@@ -43,7 +50,7 @@ def cluster_instruments(bars: DataFrame, n_clusters: int = 4, min_returns: int =
         return profiles.withColumn("cluster", F.lit(0))
     rng = np.random.default_rng(seed)
     starts = [_weighted_k_means(summary[:, 2:4], summary[:, 4], n_clusters, rng) for _ in range(_N_STARTS)]
-    centers = _refine(points, min(starts, key=lambda start: start[0])[1], n_clusters)
+    centers = _refine(points, min(starts, key=lambda start: start[0])[1], n_clusters, max_steps)
     return points.select(*profiles.columns, _nearest(centers)["cluster"].alias("cluster"))
 
 
@@ -71,19 +78,17 @@ def _weighted_k_means(
     while len(centers) < n_clusters and odds.any():
         centers = np.vstack([centers, rng.choice(cells, p=odds / odds.sum())])
         odds = weights * distances(centers).min(axis=1)
-    for _ in range(_MAX_STEPS):
-        labels = distances(centers).argmin(axis=1)
-        moved = np.array([np.average(cells[labels == k], 0, weights[labels == k]) for k in np.unique(labels)])
-        if np.array_equal(moved, centers):
-            break
-        centers = moved
-    return weights @ distances(centers).min(axis=1), centers
+    last_cost = np.inf
+    while (cost := weights @ distances(centers).min(axis=1)) < last_cost:
+        labels, last_cost = distances(centers).argmin(axis=1), cost
+        centers = np.array([np.average(cells[labels == k], 0, weights[labels == k]) for k in np.unique(labels)])
+    return cost, centers
 
 
-def _refine(points: DataFrame, centers: np.ndarray, n_clusters: int) -> np.ndarray:
+def _refine(points: DataFrame, centers: np.ndarray, n_clusters: int, max_steps: int) -> np.ndarray:
     """Lloyd's steps on all points. A cluster that is lacking starts at the point that is served worst."""
     point = F.array("x", "y")
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         clusters = (
             points.select("x", "y", _nearest(centers).alias("nearest"))
             .groupBy("nearest.cluster")
@@ -99,8 +104,9 @@ def _refine(points: DataFrame, centers: np.ndarray, n_clusters: int) -> np.ndarr
         if len(moved) < n_clusters and candidates:
             moved = np.vstack([moved, max(candidates).point])
         elif moved.shape == centers.shape and np.abs(moved - centers).max() < _TOLERANCE:
-            break
+            return centers
         centers = moved
+    warnings.warn(f"the clusters have not settled after {max_steps} steps", UnsettledFitWarning, stacklevel=3)
     return centers
 
 

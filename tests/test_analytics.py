@@ -5,11 +5,13 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from barlake.analytics import activity, indicators
 from barlake.analytics.correlation import correlated_pairs, correlation_clusters, similar_stocks
 from barlake.analytics.returns import return_tails
+from barlake.errors import UnsettledFitWarning
 from barlake.models.factor import leading_return_factor
 from barlake.models.regimes import detect_market_regimes
 from barlake.models.risk_groups import cluster_instruments
@@ -17,6 +19,7 @@ from barlake.models.trade_side import describe_trades, fit_side_model, predict_s
 from barlake.models.volatility import fit_garch_models, least_squares
 from barlake.operators.membership import current_members, latest_sectors, membership_periods
 from barlake.schemas import BAR_SCHEMA
+from barlake.scratch import materialize
 from barlake.sources.trades import zip_ticks
 from tests.formulas import exponential_rows, garch_likelihoods, leading_loadings
 from tests.support import NAN, assert_same_rows, at, bar, day_bars, frame, rows_of, zip_trade
@@ -106,19 +109,66 @@ def test_hashing_finds_twins_among_many_buckets_and_a_third_of_copies(spark, rng
         closes[f"a{n}"] = closes_of(common + rng.normal(0, 0.007, 250))
         closes[f"b{n}"] = [None] * listed_on + closes_of(common + rng.normal(0, 0.007, 250))[listed_on:]
     bars = day_bars(spark, closes | {"frozen": [1.0] * 251, "short": closes["a0"][:60]})
-    found = {row.symbol: row for row in similar_stocks(bars, bucket_size=4, max_bucket_size=20).collect()}
+    found = {row.symbol: row for row in similar_stocks(bars, block_size=64).collect()}
 
     assert set(found) == {*closes, "frozen"} and found["frozen"][1:] == (None, None)
     assert sum(found[f"a{n}"].peer == f"b{n}" for n in range(100)) >= 95
     assert all(found[f"copy{n}"].correlation == pytest.approx(1) for n in range(100))
 
 
-@pytest.mark.parametrize("max_cells", [1500, 4_000_000])
-def test_the_leading_factor_in_one_pass_or_in_many(spark, odd_market, max_cells):
-    loadings = leading_return_factor(day_bars(spark, odd_market), max_cells=max_cells)
+def stock_table(spark, returns):
+    """Day bars of the stocks 0, 1, ... from a matrix of returns, without a bar where a return is NaN."""
+    stocks, days = np.nonzero(~np.isnan(returns))
+    closes = 100 * np.exp(np.nancumsum(returns, axis=1))[stocks, days]
+    rows = spark.createDataFrame(pa.table({"symbol": stocks.astype(str), "day": days, "close": closes}))
+    ts = "timestamp_ntz '2000-01-01' + make_dt_interval(int(day)) AS ts"
+    return rows.selectExpr("'v' AS source", "'stock' AS asset_type", "symbol", "'day_bar' AS bar_type", ts, "close")
+
+
+def twins(rng, n_stocks, n_closes):
+    """Returns in which the stocks 2n and 2n + 1 have a correlation near 0.84."""
+    common = np.repeat(rng.normal(0, 0.02 * 0.84**0.5, (n_stocks // 2, n_closes)), 2, axis=0)
+    return common + rng.normal(0, 0.02 * 0.16**0.5, common.shape)
+
+
+def share_with_their_twin(found):
+    return np.mean([peer == str(int(symbol) ^ 1) for symbol, peer, _ in rows_of(found)])
+
+
+def test_hashing_keeps_its_recall_among_16000_short_histories(spark, rng):
+    assert share_with_their_twin(similar_stocks(materialize(stock_table(spark, twins(rng, 16_000, 65))))) >= 0.95
+
+
+def test_hashing_finds_long_histories_that_barely_overlap(spark, rng):
+    returns = twins(rng, 600, 500)
+    for pair, listed_on in enumerate(rng.integers(150, 300, 300)):
+        returns[2 * pair, :listed_on] = returns[2 * pair + 1, listed_on + 65 :] = NAN
+    assert share_with_their_twin(similar_stocks(stock_table(spark, returns))) >= 0.9
+
+
+def test_the_correlation_of_steadily_accruing_stocks_is_precise(spark, rng):
+    closes = {name: closes_of(0.001 + row * 1e-7) for name, row in zip("AB", twins(rng, 2, 100))}
+    exact = returns_of(closes).corr().iloc[0, 1]
+    assert_same_rows(similar_stocks(day_bars(spark, closes)), [("A", "B", exact), ("B", "A", exact)], tolerance=1e-7)
+
+
+@pytest.mark.parametrize("block_width", [2, 64, 1000])
+def test_the_leading_factor_in_one_pass_or_in_many(spark, odd_market, block_width):
+    loadings = leading_return_factor(day_bars(spark, odd_market), block_width=block_width)
     assert_same_rows(loadings, leading_loadings(returns_of(odd_market)))
 
 
+def test_the_leading_factor_of_ten_years_in_which_none_stands_out(spark, rng):
+    closes = {f"S{n}": closes_of(history) for n, history in enumerate(rng.normal(0, 0.01, (30, 2600)))}
+    assert_same_rows(leading_return_factor(day_bars(spark, closes)), leading_loadings(returns_of(closes)))
+
+
+@pytest.mark.parametrize(("fit", "max_steps"), [(cluster_instruments, 0), (detect_market_regimes, 1)])
+def test_a_fit_that_has_not_settled_says_so(spark, odd_market, fit, max_steps):
+    with pytest.warns(UnsettledFitWarning):
+        fit(day_bars(spark, odd_market), max_steps=max_steps)
+
+
 @pytest.mark.parametrize(
     ("volatilities", "groups"),
     [
@@ -166,6 +216,20 @@ def test_regimes_find_a_turbulent_stretch_and_ignore_a_lone_split(spark, rng):
     assert [state == "stressed" for _, state in states] == list(stressed)
 
 
+def test_regimes_see_stress_that_only_minute_bars_show(spark, rng):
+    stressed = np.isin(np.arange(100), range(60, 80))
+    calm = day_bars(spark, {f"S{n}": closes_of(history) for n, history in enumerate(rng.normal(0, 0.01, (10, 100)))})
+    minutes = [
+        bar(f"M{n}", at("2023-01-01") + timedelta(day, minutes=minute), price)
+        for n, history in enumerate(rng.normal(0, 0.01, (30, 100)) * np.where(stressed, 5, 1))
+        for day, close in enumerate(closes_of(history))
+        for minute, price in enumerate([100.0, float(close), NAN])
+    ]
+    regimes = detect_market_regimes(calm.union(frame(spark, BAR_SCHEMA, minutes)))
+    days = rows_of(regimes, "day", "n_instruments", "state")
+    assert [row[1:] for row in days] == [(40, "stressed" if flag else "calm") for flag in stressed]
+
+
 def test_the_side_model_learns_what_the_tick_rule_gets_wrong(spark, rng):
     steps = rng.choice([-1, 0, 0, 1], 1200)
     fell = pd.Series(steps).replace(0, np.nan).ffill() < 0
