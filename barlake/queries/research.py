@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.analytics import activity, correlation, cross_section, indicators, returns
+from barlake.analytics import activity, backtest, correlation, cross_section, indicators, restatement, returns
 from barlake.operators.membership import membership_periods
 from barlake.queries.common import stock_bars, stored_bars, zip_exchange_ticks
-from barlake.queries.sql_parts import DAILY_RATIOS, KEY, USABLE_BARS, USABLE_DAY_BARS
+from barlake.queries.sql_parts import CLEAN_BARS, DAILY_RATIOS, KEY, USABLE_BARS, USABLE_DAY_BARS, VALUES
 from barlake.schemas import DAILY_VENDOR
 from barlake.scratch import materialize, scratch_folder, write_and_read
 from barlake.sources.index_pages import read_members
@@ -190,3 +190,74 @@ def approx_distinct_trades(spark: SparkSession, folder: str) -> DataFrame:
 def approx_return_tails(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of the extreme gains and losses of each market and bar type."""
     return returns.return_tails(stored_bars(spark, folder))
+
+
+def adjust_for_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """All daily stock histories with the splits that were left in them, restated in today's shares."""
+    return restatement.adjust_for_splits(stored_bars(spark, folder))
+
+
+ADJUST_FOR_SPLITS_SQL = f"""
+WITH splits AS (
+    SELECT {KEY}, ts, k AS split_ratio
+    FROM (SELECT *, lag(close) OVER (PARTITION BY {KEY} ORDER BY ts) / close AS fall FROM {USABLE_DAY_BARS})
+    JOIN (SELECT unnest([n::DOUBLE, 1 / n]) AS k FROM unnest([2, 3, 4, 5, 10]) AS sizes(n))
+      ON fall BETWEEN 0.9 * k AND 1.1 * k
+), factors AS (
+    SELECT *, coalesce(product(split_ratio) OVER later, 1) AS factor
+    FROM {CLEAN_BARS} LEFT JOIN splits USING ({KEY}, ts) WHERE bar_type = 'day_bar' AND asset_type = 'stock'
+    WINDOW later AS (PARTITION BY {KEY} ORDER BY ts ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+)
+SELECT {KEY}, ts, open / factor AS open, high / factor AS high, low / factor AS low, close / factor AS close,
+       volume * factor AS volume, split_ratio, factor
+FROM factors
+"""
+
+
+def consolidate_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """One daily series per asset from all sources, with the origin of each bar."""
+    return restatement.consolidate_daily_bars(stored_bars(spark, folder))
+
+
+CONSOLIDATE_DAILY_BARS_SQL = f"""
+WITH candidates AS (
+    SELECT {KEY}, bar_type, ts::DATE AS day, arg_min(open, ts) AS open, max(high) AS high, min(low) AS low,
+           arg_max(close, ts) AS close, coalesce(sum(volume) FILTER (volume >= 0), 0) AS volume, count(*) AS n_rows
+    FROM {CLEAN_BARS} WHERE bar_type IN ('day_bar', 'min_bar') AND source <> 'futures_adjusted' GROUP BY ALL
+)
+SELECT asset_type, symbol, day, source, bar_type AS made_from, {VALUES}, count(*) OVER rivals AS n_candidates,
+       max(close) OVER rivals / min(close) OVER rivals AS close_ratio
+FROM candidates WHERE low > 0 AND isfinite(high) AND open BETWEEN low AND high AND close BETWEEN low AND high
+WINDOW rivals AS (PARTITION BY asset_type, symbol, day)
+QUALIFY row_number() OVER (rivals ORDER BY bar_type, n_rows DESC, source) = 1
+"""
+
+
+def backtest_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade every instrument each month with the one of nine moving-average rules that had done best before it."""
+    return backtest.backtest_walk_forward(stored_bars(spark, folder))
+
+
+BACKTEST_WALK_FORWARD_SQL = f"""
+WITH signals AS (
+    SELECT *, row_number() OVER history >= slow AND avg(close) OVER (history ROWS fast - 1 PRECEDING)
+              > 1.000000001 * avg(close) OVER (history ROWS slow - 1 PRECEDING) AS holds
+    FROM (SELECT *, unnest([30, 50, 100]) AS slow FROM (SELECT *, unnest([5, 10, 20]) AS fast FROM {USABLE_DAY_BARS}))
+    WINDOW history AS (PARTITION BY {KEY}, fast, slow ORDER BY ts)
+), steps AS (
+    SELECT *, lag(holds, 1, false) OVER in_order AS held, close / lag(close) OVER in_order AS move FROM signals
+    WINDOW in_order AS (PARTITION BY {KEY}, fast, slow ORDER BY ts)
+), months AS (
+    SELECT {KEY}, date_trunc('month', ts)::DATE AS month, fast, slow, count(*) AS n_bars,
+           product(if(held, move, 1) * if(held <> holds, 0.9995, 1)) AS test_growth,
+           count(*) FILTER (held <> holds) AS n_trades
+    FROM steps GROUP BY ALL
+), trained AS (
+    SELECT {KEY}, month, fast, slow, product(test_growth) OVER earlier AS train_growth, test_growth, n_trades
+    FROM months
+    WINDOW earlier AS (PARTITION BY {KEY}, fast, slow ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY sum(n_bars) OVER earlier >= 100
+)
+SELECT * FROM (FROM trained QUALIFY train_growth >= max(train_growth) OVER (PARTITION BY {KEY}, month) - 1e-9)
+QUALIFY row_number() OVER (PARTITION BY {KEY}, month ORDER BY fast, slow) = 1
+"""
