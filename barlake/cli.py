@@ -17,12 +17,14 @@ from barlake.lake import Lake
 from barlake.plans.backfill import backfill
 from barlake.plans.derive import derive_bars
 from barlake.plans.export import export_bars
-from barlake.plans.feeds import FAILED
+from barlake.plans.feeds import FAILED, Feed, WideQuoteFeed
 from barlake.plans.ingest import add_source, refresh_sources, update_source
+from barlake.plans.markets import load_markets
 from barlake.plans.migrate import migrate_lake
 from barlake.plans.warehouse import JdbcWarehouse, ParquetWarehouse
 from barlake.schemas import BAR_TYPES
 from barlake.session import build_session
+from barlake.sources.archives import DEFAULT_MARKET, MARKET_FOLDERS
 from barlake.sources.landing import Landing
 
 Command = Callable[[Lake, argparse.Namespace], None]
@@ -42,13 +44,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _add(lake: Lake, args: argparse.Namespace) -> None:
     """Register a new source and load its bars."""
-    _print_outcomes(add_source(lake, _landing(lake, args), args.source, args.start, args.end).outcomes)
+    _print_outcomes(add_source(lake, _landing(lake, args), _feed(args), args.start, args.end).outcomes)
 
 
 def _update(lake: Lake, args: argparse.Namespace) -> None:
     """Refresh a registered source."""
     chosen = {"symbols": args.symbols, "asset_type": args.asset_type}
-    _print_outcomes(update_source(lake, _landing(lake, args), args.source, args.start, args.end, **chosen).outcomes)
+    _print_outcomes(update_source(lake, _landing(lake, args), _feed(args), args.start, args.end, **chosen).outcomes)
 
 
 def _refresh(lake: Lake, args: argparse.Namespace) -> None:
@@ -59,10 +61,15 @@ def _refresh(lake: Lake, args: argparse.Namespace) -> None:
         raise LakeError("some sources failed; the load log says why")
 
 
+def _markets(lake: Lake, args: argparse.Namespace) -> None:
+    """Add or refresh markets of the zip exchange, by default for all days that have landed."""
+    _print_outcomes(load_markets(lake, _landing(lake, args), args.markets, args.start, args.end))
+
+
 def _backfill(lake: Lake, args: argparse.Namespace) -> None:
     """Load a long range in steps, carrying on where an earlier attempt stopped."""
     days = DayRange.of(args.start, args.end)
-    _print_outcomes(backfill(lake, _landing(lake, args), args.source, days, args.days_per_step))
+    _print_outcomes(backfill(lake, _landing(lake, args), _feed(args), days, args.days_per_step))
 
 
 def _derive(lake: Lake, args: argparse.Namespace) -> None:
@@ -78,7 +85,7 @@ def _delete(lake: Lake, args: argparse.Namespace) -> None:
 
 def _info(lake: Lake, args: argparse.Namespace) -> None:
     """Show the instruments per asset type and the period held."""
-    _print_summary(lake.summary(args.source, args.bar_type))
+    _print_summary(lake.summary(args.source, args.bar_type, args.derived))
 
 
 def _export(lake: Lake, args: argparse.Namespace) -> None:
@@ -86,15 +93,16 @@ def _export(lake: Lake, args: argparse.Namespace) -> None:
     if args.source is not None:
         lake.require_source(args.source)
     warehouse = (JdbcWarehouse if args.to.startswith("jdbc:") else ParquetWarehouse)(lake.spark, args.to)
-    bars = lake.bars(args.source, args.bar_type)
+    bars = lake.bars(args.source, args.bar_type, derived=args.derived)
     n_left_out = export_bars(bars, lake.universe(), warehouse, args.source, args.bar_type)
     print(f"{n_left_out} bars were left out because they lack a price")
 
 
 def _migrate(lake: Lake, args: argparse.Namespace) -> None:
-    """Take over the menus and bars of an older, file-per-instrument lake."""
+    """Take over the menus, bars and features of an older, file-per-instrument lake."""
     files = Landing(lake.spark, args.landing, args.loose_files).table("legacy_files")
-    print(f"{migrate_lake(lake, files, args.old_lake).count()} files were left out; the lake's failed files say why")
+    n_files = migrate_lake(lake, files, args.old_lake).select("path").distinct().count()
+    print(f"{n_files} files were left out, wholly or in part; the lake's failed files say why")
 
 
 def _compact(lake: Lake, args: argparse.Namespace) -> None:
@@ -108,6 +116,10 @@ def _unused(lake: Lake, args: argparse.Namespace) -> None:
         print(path)
 
 
+def _feed(args: argparse.Namespace) -> str | Feed:
+    return WideQuoteFeed(args.source) if args.wide_quotes else args.source
+
+
 def _landing(lake: Lake, args: argparse.Namespace) -> Landing:
     return Landing(lake.spark, args.landing, args.loose_files, args.unpacked_trades)
 
@@ -139,6 +151,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--start", type=date.fromisoformat, help="the first day (default: 3,650 days before the end)")
     load.add_argument("--end", type=date.fromisoformat, help="the last day (default: today)")
     one_source.add_argument("--source", required=True)
+    one_source.add_argument("--wide-quotes", action="store_true", help="load downloads with columns for each ticker")
+    selection.add_argument("--derived", action="store_true", help="take the bars that were derived from minute bars")
     selection.add_argument("--source", help="default: all")
     selection.add_argument("--bar-type", choices=BAR_TYPES, help="default: all")
 
@@ -147,6 +161,8 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--symbols", type=lambda text: text.split(","), help="only these, separated by commas")
     update.add_argument("--asset-type", help="the type under which the broker's new symbols are added (default: stock)")
     command("refresh", _refresh, landing, load)
+    markets = command("markets", _markets, landing, load)
+    markets.add_argument("--markets", nargs="+", choices=list(MARKET_FOLDERS), default=[DEFAULT_MARKET])
     steps = command("backfill", _backfill, one_source, landing, load)
     steps.add_argument("--days-per-step", type=int, default=30, help="the days that are published together")
     command("derive", _derive)

@@ -32,6 +32,14 @@ class Folder:
         matches = self._fs.globStatus(self._hadoop_path(pattern))
         return _relative_name(matches[len(matches) - 1], pattern) if matches else None
 
+    def n_bytes(self, name: str) -> int:
+        return self._fs.getContentSummary(self._hadoop_path(name)).getLength()
+
+    def file_uris(self, pattern: str) -> dict[str, str]:
+        """The names of the files that match a pattern, each with its full address."""
+        files = (match for match in self._fs.globStatus(self._hadoop_path(pattern)) or () if match.isFile())
+        return {_relative_name(file, pattern): file.getPath().toUri().toString() for file in files}
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(name))
         try:
@@ -47,22 +55,8 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        try:
-            self.rename(draft, name)
-        except FileExistsError:
-            return False
-        return True
-
-    def rename(self, name: str, new_name: str) -> None:
-        """Rename without overwriting. Raises ``FileExistsError`` if the new name is taken."""
-        target = self._hadoop_path(new_name)
-        if self._fs.exists(target):
-            raise FileExistsError(self.path(new_name))
-        if not self._fs.rename(self._hadoop_path(name), target):
-            raise OSError(f"could not rename {self.path(name)} to {self.path(new_name)}")
-
-    def make_folder(self, name: str) -> None:
-        self._fs.mkdirs(self._hadoop_path(name))
+        target = self._hadoop_path(name)
+        return not self._fs.exists(target) and self._fs.rename(self._hadoop_path(draft), target)
 
     def remove(self, name: str) -> None:
         """Delete a subfolder. Callers pass only names that they generated and wrote themselves."""

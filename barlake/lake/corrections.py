@@ -1,0 +1,44 @@
+"""Bars that a stream has delivered and that are not yet merged into the bar table.
+
+Merging every micro-batch would rewrite a whole day each time. So the rows are appended to a table of their own, readers
+lay them over the stored bars, and they are folded in once they have grown to the size of what they correct.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+
+from barlake.lake.store import Change, Partition, Store
+from barlake.lake.tables import BARS, CORRECTIONS
+from barlake.operators.bars import keep_latest
+from barlake.schemas import BAR_KEY
+
+BATCH_ORDER = ["batch_id", "row_no"]
+
+
+def corrected_bars(store: Store, partitions: Collection[Partition] | None = None) -> DataFrame:
+    """The bars of some partitions, or of all. A correction wins unless the stored bar is from a newer batch."""
+    corrected = store.partitions(CORRECTIONS)
+    partitions = store.partitions(BARS) | corrected if partitions is None else set(partitions)
+    untouched = store.read(BARS, partitions - corrected)
+    if not partitions & corrected:
+        return untouched
+    kept, settled = _settle(store, partitions & corrected)
+    return untouched.unionByName(kept).unionByName(settled)
+
+
+def fold_corrections(store: Store, partitions: Collection[Partition]) -> None:
+    """Merge the corrections of some partitions into the bar table. No reader sees a difference."""
+    if due := store.partitions(CORRECTIONS) & set(partitions):
+        kept, settled = _settle(store, due)
+        merged = Change(BARS, kept.unionByName(BARS.spread(settled)), due, is_spread=True)
+        store.write(merged, Change(CORRECTIONS, None, due))
+
+
+def _settle(store: Store, partitions: Collection[Partition]) -> tuple[DataFrame, DataFrame]:
+    """The stored bars that have no correction, and the winning row of every other bar."""
+    stored, corrections = store.read(BARS, partitions), store.read(CORRECTIONS, partitions)
+    contested = stored.join(corrections, BAR_KEY, "left_semi").unionByName(corrections)
+    return stored.join(corrections, BAR_KEY, "left_anti"), keep_latest(contested, BAR_KEY, BATCH_ORDER)

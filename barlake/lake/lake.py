@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from barlake.errors import LakeError, SourceExistsError, UnknownSourceError
 from barlake.functions.clock import Moment, as_datetime, day_of
-from barlake.lake import tables, writes
-from barlake.lake.store import Change, Run, Store, Table
+from barlake.lake import tables, upkeep, writes
+from barlake.lake.corrections import corrected_bars, fold_corrections
+from barlake.lake.store import VERSIONS, Change, Run, Store
 from barlake.operators import coverage, selection
 from barlake.operators.features import Feature, apply_features, feature_names, merge_features, screen_by_feature
 from barlake.operators.universe import menu_additions, menu_from_lists, only_registered
@@ -103,14 +104,15 @@ class Lake:
         self.store.write(Change(tables.UNIVERSE, additions))
         return additions
 
-    def summary(self, source: str | None = None, bar_type: str | None = None) -> DataFrame:
+    def summary(self, source: str | None = None, bar_type: str | None = None, derived: bool = False) -> DataFrame:
         """The instruments per asset type, beside the period held, for one source and bar type or for all."""
         if source is not None:
             self.require_source(source)
-        return coverage.source_summary(self.universe(source), self.bars(source, bar_type), source, bar_type)
+        bars = self.bars(source, bar_type, derived=derived)
+        return coverage.source_summary(self.universe(source), bars, source, bar_type)
 
     def drop_source(self, source: str, *, confirm: bool = False) -> list[str]:
-        """Take a source's menu, bars, features and load log out of the lake for good.
+        """Take a source's menu, bars of every kind, features, logs and rejected rows out of the lake for good.
 
         The files that this object wrote are deleted. The library never deletes files of earlier sessions: their
         folders are no longer part of the lake and are returned, for the lake's owner to delete.
@@ -120,21 +122,28 @@ class Lake:
             raise UnknownSourceError(f"the lake has no source {source!r}")
         if confirm is not True:
             raise LakeError(f"deleting the source {source!r} cannot be undone and must be confirmed")
-        self.store.write(*[Change(table, None, partitions) for table, partitions in held.items()])
-        for table in held:
-            self.store.remove_own_unused_folders(table, source)
-        return [folder for table in held for folder in self.store.unused_folders(table, source)]
+        changes = [Change(table, None, partitions) for table, partitions in held.items()]
+        is_own = F.col("source").eqNullSafe(source)
+        if not self.rejected_rows().where(is_own).isEmpty():
+            changes.append(Change(tables.REJECTED_ROWS, self.rejected_rows().where(~is_own), {()}))
+        left_behind = []
+        for change in self.store.write(*changes).changes:
+            prefix = [source] if change.table.partition_by else []
+            self.store.remove_own_unused_folders(change.table, *prefix)
+            left_behind += self.store.unused_folders(change.table, *prefix)
+        return left_behind
 
     def compact(self) -> None:
-        """Unite the small files that inserts and logs pile up. No row changes."""
+        """Unite the small files that writes, streams and logs pile up. No row changes."""
+        fold_corrections(self.store, self.store.partitions(tables.CORRECTIONS))
         for table in tables.ALL_TABLES:
-            self.store.compact(table)
+            upkeep.compact(self.store, table, upkeep.scattered(self.store, table))
 
     def unused_paths(self) -> list[str]:
         """What replaced partitions and stopped runs have left behind. Delete it only while no job uses the lake."""
         self.store.refresh()
         folders = [folder for table in tables.ALL_TABLES for folder in self.store.unused_folders(table)]
-        return [*folders, *self.store.old_versions()]
+        return [*folders, *map(self.store.root.path, self.store.root.glob(VERSIONS)[:-1])]
 
     # Reading bars
 
@@ -144,21 +153,29 @@ class Lake:
         bar_type: str | None = None,
         start: Moment | None = None,
         end: Moment | None = None,
+        derived: bool = False,
     ) -> DataFrame:
-        """The bars of all instruments, optionally of one source and bar type, from ``start`` to ``end`` inclusive."""
+        """The bars of all instruments, optionally of one source and bar type, from ``start`` to ``end`` inclusive.
+
+        With ``derived`` these are the hour and day bars that were rolled up from minute bars, not the vendors' own.
+        """
         if bar_type is not None:
             check_bar_type(bar_type)
+        if derived:
+            rolled_up = selection.matching(self.store.read(tables.DERIVED_BARS), source=source, bar_type=bar_type)
+            return selection.filter_time_range(rolled_up, start, end).select(*BAR_COLUMNS)
+        held = self.store.partitions(tables.BARS) | self.store.partitions(tables.CORRECTIONS)
         first = date.min if start is None else as_datetime(start).date()
         last = date.max if end is None else as_datetime(end).date()
         partitions = {
             (its_source, its_type, period)
-            for its_source, its_type, period in self.store.partitions(tables.BARS)
+            for its_source, its_type, period in held
             if source in (None, its_source)
             and bar_type in (None, its_type)
             and (start is None or period >= tables.period_of(its_type, first).isoformat())
             and (end is None or period <= last.isoformat())
         }
-        return selection.filter_time_range(self.store.read(tables.BARS, partitions), start, end).select(*BAR_COLUMNS)
+        return selection.filter_time_range(corrected_bars(self.store, partitions), start, end).select(*BAR_COLUMNS)
 
     def read(
         self,
@@ -172,6 +189,7 @@ class Lake:
         day: Moment | None = None,
         columns: Sequence[str] = ("ts", *OHLCV),
         ordered: bool = False,
+        derived: bool = False,
     ) -> DataFrame:
         """One instrument's bars from ``start`` to ``end``, or of one whole ``day``, which overrides the range.
 
@@ -180,7 +198,8 @@ class Lake:
         """
         if day is not None:
             start, end = (datetime.combine(as_datetime(day), edge) for edge in (time.min, time.max))
-        bars = selection.matching(self.bars(source, bar_type, start, end), asset_type=asset_type, symbol=symbol)
+        bars = self.bars(source, bar_type, start, end, derived)
+        bars = selection.matching(bars, asset_type=asset_type, symbol=symbol)
         if ordered:
             return selection.select_columns(selection.number_by_time(bars), columns, ["row_no"]).orderBy("row_no")
         return selection.select_columns(bars, columns)
@@ -196,9 +215,10 @@ class Lake:
         end: Moment | None = None,
         columns: Sequence[str] = ("ts", *OHLCV),
         screen: str | Column | None = None,
+        derived: bool = False,
     ) -> DataFrame:
         """The bars of many instruments as one long table, optionally only of those that a stored feature selects."""
-        bars = selection.matching(self.bars(source, bar_type, start, end), asset_type=asset_type)
+        bars = selection.matching(self.bars(source, bar_type, start, end, derived), asset_type=asset_type)
         bars = selection.restrict_to_symbols(bars, symbols)
         if screen is not None:
             bars = screen_by_feature(bars, self.features(source), screen)
@@ -249,17 +269,16 @@ class Lake:
     def feature_names(self, source: str) -> list[str]:
         return feature_names(self.features(source))
 
-    def store_features(self, source: str, values: DataFrame) -> DataFrame:
+    def store_features(self, source: str, values: DataFrame, keep_all: bool = False) -> DataFrame:
         """Add computed features to a source's table, or recompute them, and return the table.
 
-        The first call creates the table. Later calls keep only the instruments that are on both sides.
+        The first call creates the table. Later calls keep only the instruments that are on both sides, unless
+        ``keep_all`` is set.
         """
         values = selection.matching(values, source=source)
         if self.store.partitions(tables.FEATURES, source):
-            values = merge_features(self.features(source), values)
-        # Spark writes no folder for a partition without rows. A row of nulls keeps the table and its columns there.
-        placeholder = self.spark.range(1, numPartitions=1).select(F.lit(source).alias("source"))
-        self.store.write(Change(tables.FEATURES, values.unionByName(placeholder, True), {(source,)}))
+            values = merge_features(self.features(source), values, keep_all)
+        self.store.write(Change(tables.FEATURES, values, {(source,)}))
         return self.features(source)
 
     def create_features(
@@ -271,5 +290,5 @@ class Lake:
         histories = only_registered(self.bars(source, DAY_BAR), listed)
         return self.store_features(source, apply_features(histories, features))
 
-    def _read(self, table: Table, source: str | None) -> DataFrame:
+    def _read(self, table: tables.Table, source: str | None) -> DataFrame:
         return self.store.read(table, None if source is None else {(source,)})

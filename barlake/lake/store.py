@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import copy
 import json
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from pathlib import PurePosixPath
 from threading import Lock
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,7 @@ from pyspark.sql.types import StructType
 
 from barlake.errors import ConcurrentWriteError
 from barlake.filesystem import Folder
+from barlake.lake.tables import Table
 from barlake.session import empty_frame, run_concurrently
 
 # The values of a table's partition columns, as text.
@@ -39,32 +40,9 @@ Partition = tuple[str, ...]
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-_VERSIONS = "versions/*.json"
-
-
-@dataclass(frozen=True)
-class Table:
-    """The name and layout of a stored table.
-
-    With ``cluster_by``, rows are spread over files by ranges of those columns. That splits a large partition over
-    many tasks however skewed it is, and lets a filter on the columns skip most files. With ``extra_columns``, a
-    partition may have columns beyond the schema, and partitions are read one at a time. A column ``run`` in the schema
-    is filled with the id of the run that first wrote the row.
-    """
-
-    name: str
-    schema: str
-    partition_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
-    extra_columns: bool = False
-
-    @property
-    def order(self) -> list[str]:
-        return [*self.partition_by, *self.cluster_by]
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows into the ranges that become the table's files."""
-        return rows.repartitionByRange(*self.order)
+VERSIONS = "versions/*.json"
+# A writer removes its own older version files, so that a stream does not pile them up.
+_KEPT_VERSIONS = 10
 
 
 @dataclass(frozen=True)
@@ -96,12 +74,13 @@ class Store:
         self.spark = spark
         self.root = Folder(spark, root)
         self._own_folders: set[str] = set()
+        self._own_versions: list[str] = []
         self._lock = Lock()
         self.refresh()
 
     def refresh(self) -> None:
         """Catch up with what other writers have published."""
-        latest = self.root.last(_VERSIONS)
+        latest = self.root.last(VERSIONS)
         unwritten = {"number": 0, "folders": {}, "progress": {}}
         self._version = json.loads(self.root.read_text(latest)) if latest else unwritten
 
@@ -113,8 +92,14 @@ class Store:
 
     def partitions(self, table: Table, *prefix: str) -> set[Partition]:
         """The partitions that hold rows, or those of them whose leading values are ``prefix``."""
-        partitions = map(_partition_of, self._folders(table))
-        return {partition for partition in partitions if partition[: len(prefix)] == prefix}
+        return {partition for partition in self.folders(table) if partition[: len(prefix)] == prefix}
+
+    def folders(self, table: Table) -> dict[Partition, list[str]]:
+        """The folders of each partition, oldest first."""
+        folders = defaultdict(list)
+        for folder in self._folders(table):
+            folders[_partition_of(folder)].append(folder)
+        return folders
 
     def partitions_touched(self, table: Table, rows: DataFrame) -> set[Partition]:
         """The stored partitions that ``rows`` fall into. Only their distinct partition values are collected."""
@@ -162,29 +147,21 @@ class Store:
                 "progress": {**self._version["progress"], **(progress or {})},
             }
             name = _version_name(version["number"])
-            if (self.root.last(_VERSIONS) or "") >= name or not self.root.create_text(name, json.dumps(version)):
+            if (self.root.last(VERSIONS) or "") >= name or not self.root.create_text(name, json.dumps(version)):
                 raise ConcurrentWriteError(f"{self.root.location} has changed; refresh and run again")
             self._version = version
+            self._own_folders.update(*run.folders.values())
+            self._own_versions.append(name)
+            if len(self._own_versions) > _KEPT_VERSIONS:
+                self.root.remove(self._own_versions.pop(0))
         return run
 
-    def compact(self, table: Table, max_folders: int = 1) -> None:
-        """Rewrite the partitions that appends have scattered over more than ``max_folders`` folders."""
-        n_folders = Counter(map(_partition_of, self._folders(table)))
-        if scattered := {partition for partition, count in n_folders.items() if count > max_folders}:
-            self.write(Change(table, self.read(table, scattered).hint("rebalance"), scattered))
-
     def unused_folders(self, table: Table, *prefix: str) -> list[str]:
         """The paths of replaced or never published partitions. They can go once no job reads or writes them."""
-        on_disk = self.root.glob(_pattern(table, "*"))
-        return [self.root.path(name) for name in self._unused(table, on_disk, prefix)]
-
-    def old_versions(self) -> list[str]:
-        """The paths of the version files before the present one. Nothing reads them any more."""
-        present = _version_name(self._version["number"])
-        return [self.root.path(name) for name in self.root.glob(_VERSIONS) if name < present]
+        return [self.root.path(name) for name in self._unused(table, self.root.glob(_pattern(table, "*")), prefix)]
 
     def remove_own_unused_folders(self, table: Table, *prefix: str) -> None:
-        """Delete the unused partitions that this very object wrote. Files of earlier sessions are never deleted."""
+        """Delete the unused partitions that this very object published, and never those of an earlier session."""
         own = [name for name in self._own_folders if name.startswith(f"{table.name}/")]
         for name in self._unused(table, own, prefix):
             self._own_folders.remove(name)
@@ -223,13 +200,17 @@ class Store:
         if table.cluster_by:
             rows = (rows if change.is_spread else table.spread(rows)).sortWithinPartitions(*table.order)
         rows.write.partitionBy(*table.partition_by).parquet(self.root.path(f"{table.name}/write={run_id}"))
-        folders = self.root.glob(_pattern(table, run_id))
-        self._own_folders.update(folders)
-        return folders
+        pattern = _pattern(table, run_id)
+        if table.extra_columns and not self.root.glob(pattern):
+            # Spark writes no folder for a partition without rows, but its columns must not be lost.
+            for partition in change.replaces:
+                folder = pattern.replace("*", "{}").format(*(quote(value, safe="") for value in partition))
+                rows.drop(*table.partition_by).write.parquet(self.root.path(folder))
+        return self.root.glob(pattern)
 
 
 def _version_name(number: int) -> str:
-    return _VERSIONS.replace("*", f"{number:010d}")
+    return VERSIONS.replace("*", f"{number:010d}")
 
 
 def _pattern(table: Table, run_id: str) -> str:

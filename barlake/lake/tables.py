@@ -2,15 +2,41 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.clock import day_of
-from barlake.lake.store import Table
 from barlake.schemas import BAR_SCHEMA, DAY_BAR, HOUR_BAR, INSTRUMENT_SCHEMA, UNIVERSE_SCHEMA
 
+
+@dataclass(frozen=True)
+class Table:
+    """The name and layout of a stored table.
+
+    With ``cluster_by``, rows are spread over files by ranges of those columns. That splits a large partition over
+    many tasks however skewed it is, and lets a filter on the columns skip most files. With ``extra_columns``, a
+    partition may have columns beyond the schema, and partitions are read one at a time. A column ``run`` in the schema
+    is filled with the id of the run that first wrote the row.
+    """
+
+    name: str
+    schema: str
+    partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
+    extra_columns: bool = False
+
+    @property
+    def order(self) -> list[str]:
+        return [*self.partition_by, *self.cluster_by]
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows into the ranges that become the table's files."""
+        return rows.repartitionByRange(*self.order)
+
+
 # A folder per symbol would hold tiny files, so bars are partitioned by time and clustered by instrument within it.
 # batch_id and row_no name the incoming row that a bar came from, where it came from a numbered batch.
 BARS = Table(
@@ -20,6 +46,9 @@ BARS = Table(
     cluster_by=("symbol", "asset_type", "ts"),
 )
 
+# Streamed bars that wait to be merged into the table above.
+CORRECTIONS = replace(BARS, name="corrections")
+
 # Hour and day bars rolled up from minute bars. They are kept apart so that they never displace a vendor's own.
 DERIVED_BARS = Table(
     "derived_bars", f"{BAR_SCHEMA}, n_minutes bigint", partition_by=("source", "bar_type"), cluster_by=BARS.cluster_by
@@ -35,7 +64,15 @@ LOAD_LOG = Table(
     partition_by=("source",),
 )
 
-# The instrument-days that backfills have dealt with, and the number of the attempt that did.
+# The archives that a stream has taken in. They go by the exchange's own name, as they land whether registered or not.
+ARCHIVE_LOG = Table(
+    "archive_log",
+    "source string, vendor_symbol string, day date, status string, n_bars bigint, volume double, n_dropped bigint, "
+    "error string",
+    partition_by=("source",),
+)
+
+# The instrument-days that backfills have finished, and the number of the attempt that did.
 FINISHED_DAYS = Table("finished_days", f"{INSTRUMENT_SCHEMA}, day date, finished_by int", partition_by=("source",))
 
 # Rows that a write turned away. They may name any source at all, so they are not partitioned by it.
@@ -46,7 +83,7 @@ REJECTED_ROWS = Table(
 # Files that a migration could not use.
 FAILED_FILES = Table("failed_files", "run string, path string, error string")
 
-TABLES_BY_SOURCE = (BARS, DERIVED_BARS, UNIVERSE, FEATURES, LOAD_LOG, FINISHED_DAYS)
+TABLES_BY_SOURCE = (BARS, CORRECTIONS, DERIVED_BARS, UNIVERSE, FEATURES, LOAD_LOG, ARCHIVE_LOG, FINISHED_DAYS)
 ALL_TABLES = (*TABLES_BY_SOURCE, REJECTED_ROWS, FAILED_FILES)
 
 

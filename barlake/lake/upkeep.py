@@ -1,0 +1,38 @@
+"""Rewriting the partitions that appends have scattered over many folders."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from barlake.lake.store import Change, Partition, Run, Store
+from barlake.lake.tables import Table
+
+# A partition is rewritten at the latest once it lies in more folders than this.
+MAX_FOLDERS = 100
+# Appends that are as large as what they were added to are only worth a rewrite once there are this many folders.
+MIN_FOLDERS = 4
+
+
+def scattered(store: Store, table: Table, max_folders: int = 1) -> set[Partition]:
+    return {partition for partition, folders in store.folders(table).items() if len(folders) > max_folders}
+
+
+def compact(store: Store, table: Table, partitions: Collection[Partition]) -> None:
+    """Unite the files of some partitions. No row changes."""
+    if partitions:
+        store.write(Change(table, store.read(table, partitions).hint("rebalance"), partitions))
+
+
+def outgrown(store: Store, run: Run, table: Table, base: Table | None = None) -> set[Partition]:
+    """The partitions that a run has appended to and that are due for a rewrite.
+
+    One is due when its appends outweigh what they were added to: its first folder, or the same partition of ``base``.
+    A rewrite then costs no more than twice what has arrived since the last one.
+    """
+    written, bases, due = set(run.folders[table.name]), store.folders(base or table), set()
+    for partition, folders in store.folders(table).items():
+        if folders[-1] in written and len(folders) >= MIN_FOLDERS:
+            old, new = (bases[partition], folders) if base else (folders[:1], folders[1:])
+            if len(folders) > MAX_FOLDERS or sum(map(store.root.n_bytes, new)) >= sum(map(store.root.n_bytes, old)):
+                due.add(partition)
+    return due

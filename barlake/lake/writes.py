@@ -1,33 +1,32 @@
 """The three ways of writing bars.
 
 ``insert`` and ``replace`` act on *units*. A unit is an instrument's whole history of day bars, or one calendar day
-of its minute or hour bars. ``merge`` acts on single bars. A write reads and rewrites only the partitions that the new
-bars fall into, and an insert rewrites none.
+of its minute or hour bars. ``merge`` acts on single bars. A write rewrites only the partitions from which a stored bar
+must go, and shuffles only the new bars.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.clock import day_of
 from barlake.functions.numbers import ohlcv_without_nan
+from barlake.lake.corrections import BATCH_ORDER, fold_corrections
 from barlake.lake.store import Change, Partition, Store
-from barlake.lake.tables import BARS, with_period
+from barlake.lake.tables import BARS, CORRECTIONS, with_period
 from barlake.operators.bars import keep_latest
 from barlake.schemas import BAR_KEY, BAR_TYPES, DAY_BAR, INSTRUMENT, SERIES
+from barlake.scratch import materialize
 
 INSERT = "insert"
 REPLACE = "replace"
 MERGE = "merge"
 MODES = (INSERT, REPLACE, MERGE)
 
-BATCH_ORDER = ["batch_id", "row_no"]
-
 _UNIT = [*SERIES, "unit_day"]
 
 # Stands for "every day" in the unit of a daily history, so that units can be joined by equality.
@@ -78,42 +77,43 @@ def settle_batches(accepted: DataFrame, mode: str) -> tuple[DataFrame, DataFrame
 
 
 def plan_write(store: Store, bars: DataFrame, mode: str, clear: DataFrame | None = None) -> WritePlan:
-    """Plan writing valid bars, one per key. ``clear`` names further units, by series and ``day``, to replace."""
+    """Plan writing valid bars, one per key. ``clear`` names further units, by series and ``day``, to replace.
+
+    Streamed corrections that wait in the same partitions are folded in first, so that this write comes after them.
+    """
     if clear is not None and mode != REPLACE:
         raise ValueError("only a replace can clear units")
+    bars = _with_unit(with_period(bars))
     if check_mode(mode) == MERGE:
-        return WritePlan(_merge(store, bars, precedence=["is_new"]))
+        fold_corrections(store, store.partitions_touched(CORRECTIONS, bars))
+        return WritePlan(_displace(store, store.partitions_touched(BARS, bars), bars.select(*BAR_KEY), bars))
 
-    bars = _with_unit(with_period(bars))
     units = bars.select(*_UNIT)
     if clear is not None:
         units = units.unionByName(_with_unit(clear, "day").select(*_UNIT))
-    touched = _partitions_of_units(store, units)
-    if not touched:
+    candidates = _partitions_of_units(store, units)
+    if not candidates:
         return WritePlan(Change(BARS, bars))
-    stored = _with_unit(store.read(BARS, touched))
+    fold_corrections(store, candidates)
     if mode == REPLACE:
-        kept = stored.join(units.distinct(), _UNIT, "left_anti")
-        return WritePlan(Change(BARS, kept.unionByName(bars, allowMissingColumns=True), touched))
-    taken = stored.select(*_UNIT).distinct()
+        return WritePlan(_displace(store, candidates, materialize(units.distinct()), bars))
+    taken = _with_unit(store.read(BARS, candidates)).select(*_UNIT).distinct()
     return WritePlan(Change(BARS, bars.join(taken, _UNIT, "left_anti")), bars.join(taken, _UNIT, "left_semi"))
 
 
-def plan_merge_by_batch(store: Store, accepted: DataFrame) -> Change:
-    """Plan a merge in which a stored bar survives rows of a batch that is older than its own."""
-    return _merge(store, keep_latest(accepted, BAR_KEY, BATCH_ORDER), precedence=BATCH_ORDER)
+def _displace(store: Store, candidates: set[Partition], keys: DataFrame, bars: DataFrame) -> Change:
+    """Write ``bars`` in place of the stored bars that match ``keys``.
 
+    The keys come from a stored table, so the planner knows their size. If they are few it broadcasts them, and the
+    bars that stay are copied by the tasks that read them.
+    """
 
-def _merge(store: Store, bars: DataFrame, precedence: Sequence[str]) -> Change:
-    """Of a stored and a new bar with one key, keep the one that is greater in ``precedence``; null is the least.
+    def stored(partitions: set[Partition], how: str) -> DataFrame:
+        return _with_unit(store.read(BARS, partitions)).join(keys, keys.columns, how)
 
-    The two meet in the shuffle that lays out the files, so a merge needs no join and no second shuffle.
-    """
-    bars = with_period(bars).withColumn("is_new", F.lit(True))
-    touched = store.partitions_touched(BARS, bars)
-    both = BARS.spread(store.read(BARS, touched).unionByName(bars, allowMissingColumns=True))
-    rank = F.row_number().over(Window.partitionBy(*BARS.order).orderBy(*map(F.desc, precedence)))
-    return Change(BARS, both.withColumn("rank", rank).where(F.col("rank") == 1), touched, is_spread=True)
+    touched = store.partitions_touched(BARS, stored(candidates, "left_semi"))
+    rows = stored(touched, "left_anti").unionByName(BARS.spread(bars), allowMissingColumns=True)
+    return Change(BARS, rows, touched, is_spread=True)
 
 
 def _with_unit(rows: DataFrame, moment: Column | str = "ts") -> DataFrame:
@@ -122,7 +122,7 @@ def _with_unit(rows: DataFrame, moment: Column | str = "ts") -> DataFrame:
 
 def _partitions_of_units(store: Store, units: DataFrame) -> set[Partition]:
     """The stored partitions that may hold bars of the units. A daily history may lie in any year."""
-    stored = store.partitions(BARS)
+    stored = store.partitions(BARS) | store.partitions(CORRECTIONS)
     if not stored:
         return stored
     periods = with_period(units, "unit_day").select("source", "bar_type", F.col("period").cast("string"))

@@ -10,23 +10,27 @@ from barlake.operators.ordered import calendar_of
 from barlake.operators.selection import matching
 from barlake.operators.universe import instruments_of
 from barlake.schemas import BAR_TYPES, INSTRUMENT, SERIES, check_bar_type
+from barlake.scratch import materialize
 
 # Series that agree in these columns share their open days.
 _MARKET = ["source", "asset_type", "bar_type"]
 
 
 def time_coverage(bars: DataFrame) -> DataFrame:
-    """The period held for each series, beside the period of its whole source at that bar type."""
-    days = bars.groupBy(*SERIES, day_of("ts")).agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_bars")
+    """The period held for each series, beside the period of its whole source at that bar type.
+
+    The bars are read and shuffled once. A series' set of days, which the calendar bounds, is gathered before that.
+    """
+    series = bars.groupBy(*SERIES).agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count("*").alias("n_bars"),
+        F.size(F.collect_set(day_of("ts"))).cast("bigint").alias("n_days"),
     )
-    series = days.groupBy(*SERIES).agg(
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.sum("n_bars").alias("n_bars"),
-        F.count("*").alias("n_days"),
+    series = materialize(series)
+    sources = series.groupBy("source", "bar_type").agg(
+        F.min("first_ts").alias("source_first_ts"), F.max("last_ts").alias("source_last_ts")
     )
-    sources = _source_periods(bars).withColumnsRenamed({"first_ts": "source_first_ts", "last_ts": "source_last_ts"})
     return series.join(sources, ["source", "bar_type"]).select(*series.columns, "source_first_ts", "source_last_ts")
 
 

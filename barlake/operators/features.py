@@ -9,6 +9,7 @@ from typing import Any
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, DataType, StructType
 
@@ -64,9 +65,14 @@ def feature_names(table: DataFrame) -> list[str]:
     return [name for name in table.columns if name not in INSTRUMENT]
 
 
-def merge_features(table: DataFrame, values: DataFrame) -> DataFrame:
-    """Add features to a table, in place of older ones of the same name. Only instruments on both sides stay."""
-    return table.drop(*feature_names(values)).join(values, INSTRUMENT)
+def merge_features(table: DataFrame, values: DataFrame, keep_all: bool = False) -> DataFrame:
+    """Add features to a table, in place of older ones of the same name.
+
+    Only instruments on both sides stay, unless ``keep_all`` is set.
+    """
+    replaced = {name.lower() for name in feature_names(values)}
+    others = [_feature(name) for name in feature_names(table) if name.lower() not in replaced]
+    return table.select(*INSTRUMENT, *others).join(values, INSTRUMENT, "full" if keep_all else "inner")
 
 
 def screen_by_feature(rows: DataFrame, table: DataFrame, screen: str | Column) -> DataFrame:
@@ -75,9 +81,36 @@ def screen_by_feature(rows: DataFrame, table: DataFrame, screen: str | Column) -
     A screen is a condition on the feature table or the name of a feature. A boolean feature selects where it is true,
     any other where it is not null.
     """
-    if isinstance(screen, str):
-        if screen not in feature_names(table):
-            raise UnknownFeatureError(f"unknown feature {screen!r}; stored features: {feature_names(table)}")
-        value = table[f"`{screen}`"]
-        screen = value if table.schema[screen].dataType == BooleanType() else value.isNotNull()
-    return rows.join(table.where(screen), INSTRUMENT, "left_semi")
+    condition = _selects(table, screen) if isinstance(screen, str) else screen
+    return rows.join(table.where(condition), INSTRUMENT, "left_semi")
+
+
+def screen_results(table: DataFrame) -> DataFrame:
+    """Each instrument's features that have a ``value``: that as a number, and whether the screen ``selected`` it."""
+
+    def cell(name: str) -> Column:
+        value = F.coalesce(*(part.try_cast("double") for part in _flag_and_other(table, name)))
+        return F.struct(F.lit(name).alias("feature"), value.alias("value"), _selects(table, name).alias("selected"))
+
+    cells = F.array(*map(cell, feature_names(table)))
+    typed = cells.cast("array<struct<feature string, value double, selected boolean>>")
+    return table.select(*INSTRUMENT, F.inline(typed)).where(F.col("value").isNotNull())
+
+
+def _selects(table: DataFrame, name: str) -> Column:
+    if name not in feature_names(table):
+        raise UnknownFeatureError(f"unknown feature {name!r}; stored features: {feature_names(table)}")
+    flag, other = _flag_and_other(table, name)
+    return F.coalesce(flag, other.isNotNull())
+
+
+def _flag_and_other(table: DataFrame, name: str) -> tuple[Column, Column]:
+    """A feature's boolean value and its value of any other type. One migrated from files of both kinds has both."""
+    value, kind = _feature(name), table.schema[name].dataType
+    if isinstance(kind, StructType) and kind.names == ["flag", "number"]:
+        return value.flag, value.number
+    return (value, F.lit(None)) if kind == BooleanType() else (F.lit(None), value)
+
+
+def _feature(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")

@@ -82,7 +82,7 @@ def archive_report(universe: DataFrame, files: DataFrame, days: DayRange) -> Dat
 
 
 def finished_days(lake: Lake, source: str) -> DataFrame:
-    """The instrument-days that backfills of a source have dealt with, and the attempt that did, from 1."""
+    """The instrument-days that backfills of a source have finished, and the attempt that did, from 1."""
     return lake.store.read(FINISHED_DAYS, {(source,)})
 
 
@@ -90,8 +90,9 @@ def backfill(lake: Lake, landing: Landing, source: str | Feed, days: DayRange, d
     """Load a long range, oldest days first, carrying on where an earlier attempt stopped. Returns the outcomes.
 
     A source that is new is registered first. Each step loads all instruments for a stretch of days, and publishes
-    their bars together with the record that they are finished. Finished instrument-days are not loaded again. Bars of
-    a day that is not on record are not trusted: the day is loaded anew and takes their place.
+    their bars together with the record that they are finished. Finished instrument-days are not loaded again, but one
+    whose data was missing or unreadable is tried on every run. Bars of a day that is not on record are not trusted: the
+    day is loaded anew and takes their place. A feed that has to parse all its data for any day takes a single step.
     """
     feed = feed_of(source)
     if feed.source not in lake.sources():
@@ -105,7 +106,7 @@ def backfill(lake: Lake, landing: Landing, source: str | Feed, days: DayRange, d
         unfinished = expected.join(finished, _INSTRUMENT_DAY, "left_anti")
         remaining = materialize(unfinished.withColumn("finished_by", attempt))
         open_days = [row.day for row in remaining.select("day").distinct().collect()]
-        for step in days.split(days_per_step):
+        for step in days.split(days_per_step) if feed.lands_by_day else [days]:
             if step_days := [day for day in open_days if step.start <= day <= step.end]:
                 runs.append(_load_step(lake, landing, feed, remaining, DayRange(min(step_days), max(step_days))).run)
     return lake.store.read_runs(LOAD_LOG, *runs)
@@ -119,6 +120,8 @@ def _load_step(lake: Lake, landing: Landing, feed: Feed, remaining: DataFrame, d
         unfinished = replace(
             fetched,
             bars=fetched.bars.withColumn("day", day_of("ts")).join(done_before, _INSTRUMENT_DAY, "left_anti"),
-            outcomes=fetched.outcomes.join(done_before, _INSTRUMENT_DAY, "left_anti"),
+            outcomes=materialize(fetched.outcomes.join(done_before, _INSTRUMENT_DAY, "left_anti")),
         )
-        return store_fetched(lake, unfinished, feed.refresh_mode, Change(FINISHED_DAYS, pending))
+        settled = unfinished.outcomes.where(F.col("status").isin(LOADED, EMPTY))
+        finished = pending.join(settled, _INSTRUMENT_DAY, "left_semi")
+        return store_fetched(lake, unfinished, feed.refresh_mode, Change(FINISHED_DAYS, finished))

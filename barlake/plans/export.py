@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.clock import day_of
 from barlake.functions.numbers import nan_to_null, ohlcv_without_nan
-from barlake.lake.store import Table
+from barlake.lake.tables import Table
 from barlake.operators.selection import matching
 from barlake.operators.universe import only_registered
 from barlake.plans.warehouse import DATA_SOURCE, OHLCV_BAR, PRODUCT, Warehouse

@@ -1,14 +1,15 @@
 """One feed for each vendor: how its landed data becomes bars, and what to report about it.
 
-A feed handles all its instruments and days in one pass over the landed data. It stores that pass's result once, faults
-included, and derives both the bars and the outcomes from it.
+A feed handles all its instruments and days in one pass over the landed data. Rows of other instruments are dropped
+before anything is parsed or aggregated. The feed stores that pass's result once, faults included, and derives both the
+bars and the outcomes from it.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +36,13 @@ from barlake.schemas import (
     ZIP_EXCHANGE,
 )
 from barlake.scratch import materialize
-from barlake.sources.archives import archive_ticks, daily_archives
+from barlake.sources.archives import DEFAULT_MARKET, MARKET_FOLDERS, archive_ticks, daily_archives, market_source
 from barlake.sources.broker import normalize_broker_bars, union_chunks
+from barlake.sources.files import failed_files
 from barlake.sources.futures import parse_minute_files, read_listings
 from barlake.sources.index_pages import read_members
 from barlake.sources.landing import Landing
-from barlake.sources.quotes import QUOTED_ASSET_TYPES, normalize_daily_bars
+from barlake.sources.quotes import QUOTED_ASSET_TYPES, decode_wide_downloads, normalize_daily_bars
 from barlake.sources.trades import gzip_ticks, zip_ticks
 
 LOADED = "loaded"
@@ -55,11 +57,12 @@ FAILED = "failed"  # The whole source's job failed.
 
 @dataclass(frozen=True)
 class Fetched:
-    """A feed's bars (one per key), its rows for the load log, and any single rows that it turned away."""
+    """A feed's bars (one per key), its rows for the load log, and any single rows or files that it turned away."""
 
     bars: DataFrame
     outcomes: DataFrame
     rejected: DataFrame | None = None
+    failed_files: DataFrame | None = None
 
 
 class Feed(ABC):
@@ -71,6 +74,9 @@ class Feed(ABC):
     # Whether the vendor serves any symbol that it is asked for, so that an update may add symbols to the menu.
     open_menu = False
 
+    # Whether a range of days can be read without parsing all the others, so that a backfill may go step by step.
+    lands_by_day = True
+
     def __init__(self, source: str):
         self.source = source
 
@@ -105,17 +111,32 @@ class ExchangeFeed(Feed):
 
     def _ticks(self, landing: Landing, instruments: DataFrame, days: DayRange) -> DataFrame:
         if landing.unpacked_trades:
-            ticks = self._to_ticks(landing.table(self._trade_table))
+            ticks = self._to_ticks(landing.table(self._trade_table).join(instruments, "vendor_symbol", "left_semi"))
             return ticks.where(days.contains("day")).withColumn("error", F.lit(None).cast("string"))
         archives = daily_archives(landing.table("vendor_files"), self.source).where(days.contains("day"))
         return archive_ticks(archives.join(instruments, "vendor_symbol", "left_semi"), self.source)
 
 
+class MarketFeed(ExchangeFeed):
+    """A further market of the zip exchange. It has that exchange's instruments, and lands only as archives."""
+
+    def __init__(self, market: str):
+        super().__init__(market_source(market), "zip_trades", zip_ticks)
+
+    def menu(self, landing: Landing) -> DataFrame:
+        return feed_of(ZIP_EXCHANGE).menu(landing)
+
+    def fetch(self, landing: Landing, instruments: DataFrame, days: DayRange) -> Fetched:
+        return super().fetch(replace(landing, unpacked_trades=False), instruments, days)
+
+
 class FuturesFeed(Feed):
     """Minute bars from one text file per instrument. One bad line, in range or not, leaves the instrument out."""
 
+    lands_by_day = False
+
     def fetch(self, landing: Landing, instruments: DataFrame, days: DayRange) -> Fetched:
-        parsed = parse_minute_files(landing.table("futures_lines"), self.source)
+        parsed = parse_minute_files(landing.table("futures_lines"), self.source, instruments)
         # A file's bad lines, and its lines outside the range, each collapse into one row without a time.
         bad = F.col("ts").isNull()
         lines = parsed.select(
@@ -151,10 +172,11 @@ class BrokerFeed(Feed):
     """Minute bars from overlapping chunks, of which the row received last wins."""
 
     open_menu = True
+    lands_by_day = False
 
     def fetch(self, landing: Landing, instruments: DataFrame, days: DayRange) -> Fetched:
         named = ["asset_type", "symbol"]
-        rows = normalize_broker_bars(landing.table("broker_bars"))
+        rows = normalize_broker_bars(landing.table("broker_bars").join(instruments, named, "left_semi"))
         series = union_chunks(rows.where(days.contains(day_of("ts"))))
         bars = materialize(self.as_bars(series.join(instruments, named)))
         rejected = (
@@ -179,18 +201,36 @@ class DailyQuoteFeed(Feed):
         return stocks.unionByName(super().menu(landing).where(F.col("asset_type").isin("fx", "etf")))
 
     def fetch(self, landing: Landing, instruments: DataFrame, days: DayRange) -> Fetched:
+        return self._from_quotes(landing.table("daily_quotes"), instruments, days)
+
+    def _from_quotes(self, quotes: DataFrame, instruments: DataFrame, days: DayRange) -> Fetched:
         quoted = F.col("asset_type").isin(*QUOTED_ASSET_TYPES)
         tickers = map_vendor_symbols(instruments.where(quoted)).withColumnRenamed("external_symbol", "ticker")
-        quotes = normalize_daily_bars(landing.table("daily_quotes").where(days.contains("quote_date")))
-        bars = materialize(self.as_bars(quotes.join(tickers, "ticker")))
+        wanted = quotes.where(days.contains("quote_date")).join(tickers, "ticker", "left_semi")
+        bars = materialize(self.as_bars(normalize_daily_bars(wanted).join(tickers, "ticker")))
         status = F.when(~quoted, UNSUPPORTED).when(F.col("day").isNull(), MISSING).otherwise(LOADED)
         return Fetched(bars, _as_outcomes(_loaded_days(instruments, bars), status))
 
 
+class WideQuoteFeed(DailyQuoteFeed):
+    """Day bars from downloads with a group of columns per ticker: the given files, or else the landed ones."""
+
+    lands_by_day = False
+
+    def __init__(self, source: str = DAILY_VENDOR, files: DataFrame | None = None):
+        super().__init__(source)
+        self._files = files
+
+    def fetch(self, landing: Landing, instruments: DataFrame, days: DayRange) -> Fetched:
+        decoded = materialize(decode_wide_downloads(self._files or landing.table("vendor_files")))
+        return replace(self._from_quotes(decoded, instruments, days), failed_files=failed_files(decoded))
+
+
 FEEDS = {
     feed.source: feed
     for feed in (
         ExchangeFeed(ZIP_EXCHANGE, "zip_trades", zip_ticks),
+        *(MarketFeed(market) for market in MARKET_FOLDERS if market != DEFAULT_MARKET),
         ExchangeFeed(GZIP_EXCHANGE, "gzip_trades", gzip_ticks),
         ListedFuturesFeed(FUTURES_ADJUSTED),
         FuturesFeed(FUTURES_UNADJUSTED),

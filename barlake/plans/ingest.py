@@ -164,12 +164,16 @@ def refresh_sources(
 
 
 def store_fetched(lake: Lake, fetched: Fetched, mode: str, *further: Change) -> LoadReport:
-    """Publish a feed's bars together with its log and any further changes."""
+    """Publish a feed's bars together with its log and any further changes.
+
+    A landed row that an earlier load has already turned away is not reported again.
+    """
     plan = plan_write(lake.store, fetched.bars, mode)
     outcomes = fetched.outcomes if plan.refused is None else _mark_refused(fetched.outcomes, plan.refused)
-    run = lake.store.write(
-        plan.change, Change(tables.LOAD_LOG, outcomes), Change(tables.REJECTED_ROWS, fetched.rejected), *further
-    )
+    landed_row = [*INSTRUMENT, "batch_id", "row_no", "reason"]
+    rejected = fetched.rejected and fetched.rejected.join(lake.rejected_rows(), landed_row, "left_anti")
+    logs = {tables.LOAD_LOG: outcomes, tables.REJECTED_ROWS: rejected, tables.FAILED_FILES: fetched.failed_files}
+    run = lake.store.write(plan.change, *(Change(table, rows) for table, rows in logs.items()), *further)
     return LoadReport(lake.store, run)
 
 

@@ -10,22 +10,22 @@ from pyspark.sql import functions as F
 from barlake.errors import SourceExistsError, VerificationError
 from barlake.lake import tables
 from barlake.lake.lake import UNIT_EXISTS, Lake
-from barlake.lake.store import Change, Store, Table
+from barlake.lake.store import Change, Store
 from barlake.lake.writes import INSERT, plan_write
 from barlake.operators.bars import keep_latest
 from barlake.operators.selection import matching
+from barlake.plans.migrate_features import migrate_features
 from barlake.schemas import BAR_COLUMNS, BAR_KEY, INSTRUMENT_SCHEMA, SERIES
 from barlake.scratch import materialize, temporary_tables, write_and_read
 from barlake.session import run_concurrently
 from barlake.sources import legacy
 from barlake.sources.files import decoded_rows, failed_files
 
-# The menus of any number of old lakes. Their number grows, so the lake clusters the files and is no folder level.
-LEGACY_MENUS = Table(
+# The menus of any number of old lakes.
+LEGACY_MENUS = tables.Table(
     "legacy_menus",
     f"lake string, {INSTRUMENT_SCHEMA}, menu_pos bigint, flat_pos bigint",
-    partition_by=("source",),
-    cluster_by=("lake", "flat_pos"),
+    partition_by=("lake", "source"),
 )
 
 
@@ -112,19 +112,13 @@ def register_menus(store: Store, files: DataFrame, replace: bool = False) -> Dat
 
     A lake's source that is already registered is refused, unless ``replace`` asks for its menu to be replaced.
     """
-    menu = ["lake", "source"]
     with temporary_tables():
         decoded = materialize(legacy.decode_menus(files))
-        entries, offered = decoded_rows(decoded), decoded.where(F.col("error").isNull()).select(*menu)
-        touched = store.partitions_touched(LEGACY_MENUS, offered)
-        stored = store.read(LEGACY_MENUS, touched)
-        if replace:
-            kept = stored.join(offered, menu, "left_anti")
-            change = Change(LEGACY_MENUS, kept.unionByName(entries, allowMissingColumns=True), touched)
-        elif clash := stored.join(offered, menu, "left_semi").first():
-            raise SourceExistsError(f"the source {clash.source!r} of the lake {clash.lake!r} is already registered")
-        else:
-            change = Change(LEGACY_MENUS, entries)
+        registered = store.partitions_touched(LEGACY_MENUS, decoded.where(F.col("error").isNull()))
+        if registered and not replace:
+            lake, source = min(registered)
+            raise SourceExistsError(f"the source {source!r} of the lake {lake!r} is already registered")
+        change = Change(LEGACY_MENUS, decoded_rows(decoded), registered)
         run = store.write(change, Change(tables.FAILED_FILES, failed_files(decoded)))
     return store.read_runs(tables.FAILED_FILES, run)
 
@@ -142,7 +136,7 @@ def import_all_layouts(lake: Lake, files: DataFrame) -> DataFrame:
 
 
 def migrate_lake(lake: Lake, files: DataFrame, old_lake: str) -> DataFrame:
-    """Move a whole old lake into a lake: its menus, then its bars. Returns the files that were left out.
+    """Move a whole old lake into a lake: its menus, then its bars and features. Returns what was left out.
 
     ``old_lake`` is the first folder of the paths. Sources that the lake already has keep their menu.
     """
@@ -151,7 +145,8 @@ def migrate_lake(lake: Lake, files: DataFrame, old_lake: str) -> DataFrame:
         menus = materialize(legacy.decode_menus(files))
         new_menus = decoded_rows(menus).where(~F.col("source").isin(lake.sources()))
         run = lake.store.write(Change(tables.UNIVERSE, new_menus), Change(tables.FAILED_FILES, failed_files(menus)))
-    return import_all_layouts(lake, files).unionByName(lake.store.read_runs(tables.FAILED_FILES, run))
+    skipped_menus = lake.store.read_runs(tables.FAILED_FILES, run)
+    return skipped_menus.union(import_all_layouts(lake, files)).union(migrate_features(lake, files))
 
 
 def _renamed(files: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -175,7 +170,8 @@ def _import_bars(lake: Lake, decoded: DataFrame) -> DataFrame:
         decoded = materialize(decoded)
         failed = failed_files(decoded)
         rows = decoded.where(F.col("ts").isNotNull()).join(failed, "path", "left_anti")
-        plan = plan_write(store, keep_latest(rows, BAR_KEY, ["path", "row_no"]).select(*BAR_COLUMNS), INSERT)
+        bars = materialize(keep_latest(rows, BAR_KEY, ["path", "row_no"]).select(*BAR_COLUMNS))
+        plan = plan_write(store, bars, INSERT)
         refused = None if plan.refused is None else plan.refused.withColumn("reason", F.lit(UNIT_EXISTS))
         run = store.stage(plan.change, Change(tables.FAILED_FILES, failed), Change(tables.REJECTED_ROWS, refused))
         verify_copy(plan.change.rows.select(*BAR_COLUMNS), store.read_runs(tables.BARS, run).select(*BAR_COLUMNS))

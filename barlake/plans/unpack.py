@@ -32,7 +32,7 @@ class Unpacked:
 
 def unpack_archives(files: DataFrame, folder: str, sources: Sequence[str] = EXCHANGES) -> Unpacked:
     """Unpack the exchanges' archives into ticks, numbered by line. An unreadable archive gives no tick at all."""
-    return _unpack(decode_archives(files, sources), folder, numbered_ticks, failed_files)
+    return _unpack(decode_archives(files, sources), folder, lambda rows: _numbered(decoded_rows(rows)), failed_files)
 
 
 def extract_members(files: DataFrame, folder: str) -> Unpacked:
@@ -40,10 +40,15 @@ def extract_members(files: DataFrame, folder: str) -> Unpacked:
     return _unpack(decode_pages(files), folder, members_of, problems_of)
 
 
-def numbered_ticks(decoded: DataFrame) -> DataFrame:
-    """The ticks of decoded archives, with their line number and their time as a timestamp."""
+def scan_archives(files: DataFrame, sources: Sequence[str] = EXCHANGES) -> DataFrame:
+    """The archives' ticks, without writing them. An unreadable archive gives one row that has its ``error``."""
+    return _numbered(decode_archives(files, sources).dropna(how="all", subset=["row_no", "error"]), "error")
+
+
+def _numbered(decoded: DataFrame, *further: str) -> DataFrame:
+    """Decoded ticks with their line number and their time as a timestamp."""
     line_no, ts = F.col("row_no").alias("line_no"), from_epoch("epoch_us").alias("ts")
-    return decoded_rows(decoded).select("path", line_no, "vendor_symbol", ts, "price", "size")
+    return decoded.select("path", line_no, "vendor_symbol", ts, "price", "size", *further)
 
 
 def _unpack(

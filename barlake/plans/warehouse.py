@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.lake.store import Change, Store, Table
+from barlake.lake.store import Change, Store
+from barlake.lake.tables import Table
 from barlake.schemas import OHLCV_SCHEMA
 
 DATA_SOURCE = Table("data_source", "id bigint, name string")
@@ -20,6 +21,10 @@ OHLCV_BAR = Table(
     partition_by=("data_source_id", "bar_type"),
 )
 
+_TASKS_PER_CORE = 4
+# The low 33 bits of Spark's monotonically increasing id number the rows of a task.
+_ROW_IN_TASK = (1 << 33) - 1
+
 
 class Warehouse(Protocol):
     def read(self, table: Table) -> DataFrame:
@@ -46,9 +51,12 @@ class ParquetWarehouse:
         return self._store.read(table)
 
     def add(self, table: Table, rows: DataFrame) -> None:
-        """Ids are given out by the writing tasks themselves, without a shuffle, and so have gaps."""
+        """The writing tasks take turns in giving out ids, so that takes no shuffle and leaves only small gaps."""
         highest = self.read(table).agg(F.max("id")).first()[0] if self._store.partitions(table) else None
-        self._store.write(Change(table, rows.withColumn("id", F.monotonically_increasing_id() + (highest or 0) + 1)))
+        n_tasks = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+        turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+        new_id = turn * n_tasks + F.spark_partition_id() + (highest or 0) + 1
+        self._store.write(Change(table, rows.coalesce(n_tasks).withColumn("id", new_id)))
 
 
 class JdbcWarehouse:
@@ -75,8 +83,9 @@ class JdbcWarehouse:
         return rows.to(StructType.fromDDL(table.schema)).where(F.col("id") <= F.lit(high))
 
     def add(self, table: Table, rows: DataFrame) -> None:
-        writer = rows.write.format("jdbc").options(**self._options, dbtable=table.name, numPartitions=self._connections)
-        writer.mode("append").save()
+        """The shuffle lets the whole cluster compute the rows, though only a few tasks write them."""
+        writer = rows.repartition(self._connections).write.format("jdbc")
+        writer.options(**self._options, dbtable=table.name).mode("append").save()
 
     def _load(self, **options) -> DataFrame:
         return self._spark.read.format("jdbc").options(**self._options, **options).load()

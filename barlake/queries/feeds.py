@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.plans.unpack import extract_members, numbered_ticks, unpack_archives
+from barlake.plans.unpack import extract_members, scan_archives, unpack_archives
 from barlake.queries.sql_parts import (
     BROKER_ROWS,
     BROKER_SERIES,
@@ -18,7 +18,7 @@ from barlake.queries.sql_parts import (
 )
 from barlake.schemas import FUTURES_ADJUSTED, FUTURES_UNADJUSTED, GZIP_EXCHANGE, OHLCV, ZIP_EXCHANGE
 from barlake.scratch import scratch_folder
-from barlake.sources import archives, broker, futures, quotes, trades
+from barlake.sources import broker, futures, quotes, trades
 from barlake.sources.landing import read_table
 
 
@@ -28,13 +28,13 @@ def unpack_trade_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_zip_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """The ticks in the zip exchange's archives, read in place."""
-    return numbered_ticks(archives.decode_archives(read_table(spark, folder, "vendor_files"), [ZIP_EXCHANGE]))
+    """The ticks in the zip exchange's archives, read in place. An unreadable archive gives one row, of its error."""
+    return scan_archives(read_table(spark, folder, "vendor_files"), [ZIP_EXCHANGE])
 
 
 def scan_gzip_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """The ticks in the gzip exchange's archives, read in place."""
-    return numbered_ticks(archives.decode_archives(read_table(spark, folder, "vendor_files"), [GZIP_EXCHANGE]))
+    """The ticks in the gzip exchange's archives, read in place. An unreadable archive gives one row, of its error."""
+    return scan_archives(read_table(spark, folder, "vendor_files"), [GZIP_EXCHANGE])
 
 
 def normalize_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,16 +50,22 @@ FROM ({ZIP_TICKS} UNION ALL BY NAME {GZIP_TICKS}) JOIN {INSTRUMENTS} USING (sour
 
 
 def scan_futures_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Every good line of the adjusted and unadjusted minute files, as written and with its repeats."""
+    """Every line of the adjusted and unadjusted minute files, with its repeats: as a bar, or as a ``bad_line``."""
     lines = read_table(spark, folder, "futures_lines")
     adjusted, unadjusted = (
-        futures.parse_minute_files(lines, source).select(F.lit(source).alias("source"), "symbol", "seq", "ts", *OHLCV)
+        futures.parse_minute_files(lines, source).withColumn("source", F.lit(source))
         for source in (FUTURES_ADJUSTED, FUTURES_UNADJUSTED)
     )
-    return adjusted.union(unadjusted).where(F.col("ts").isNotNull())
+    good = F.col("ts").isNotNull()
+    values = [F.when(good, F.col(name)).alias(name) for name in OHLCV]
+    bad_line = F.when(~good, F.col("line")).alias("bad_line")
+    return adjusted.union(unadjusted).select("source", "symbol", "seq", "ts", *values, bad_line)
 
 
-SCAN_FUTURES_BARS_SQL = f"SELECT * FROM {FUTURES_LINES} WHERE ts IS NOT NULL"
+SCAN_FUTURES_BARS_SQL = f"""
+SELECT * FROM {FUTURES_LINES} WHERE ts IS NOT NULL UNION ALL BY NAME
+SELECT source, symbol, seq, line AS bad_line FROM {FUTURES_LINES} JOIN futures_lines USING (seq) WHERE ts IS NULL
+"""
 
 
 def scan_ticker_listing(spark: SparkSession, folder: str) -> DataFrame:

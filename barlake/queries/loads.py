@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake.functions.calendars import DayRange
 from barlake.plans.backfill import archive_report
 from barlake.plans.ingest import add_source, apply_update_requests, preview_update, refresh_sources, update_source
+from barlake.plans.markets import load_markets, with_market
 from barlake.queries.common import copied_lake, empty_lake, stored_bars
 from barlake.queries.sql_parts import (
     BROKER_SERIES,
@@ -128,6 +129,13 @@ def load_daily_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return _first_load(spark, folder, DAILY_VENDOR, "2024-02-20", "2024-05-31")
 
 
+def load_exchange_markets(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of the zip exchange's spot market and both futures markets, each kept apart from the others."""
+    lake = empty_lake(spark)
+    load_markets(lake, Landing(spark, folder), ["spot", "um", "cm"])
+    return with_market(lake.bars()).drop("source", "bar_type")
+
+
 def ingest_source(spark: SparkSession, folder: str) -> DataFrame:
     """First load of the zip exchange from its unpacked trades, returning what became of each instrument-day."""
     landing = Landing(spark, folder, unpacked_trades=True)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.operators.features import screen_results
 from barlake.plans import migrate
-from barlake.queries.common import empty_lake
+from barlake.plans.migrate_features import migrate_features
+from barlake.queries.common import copied_lake, empty_lake
 from barlake.queries.sql_parts import KEY, VALUES
-from barlake.schemas import OHLCV
+from barlake.schemas import DAY_BAR, INSTRUMENT, INSTRUMENT_SCHEMA, OHLCV
 from barlake.scratch import scratch_folder
+from barlake.session import empty_frame
 from barlake.sources import legacy
 from barlake.sources.landing import read_table
 
@@ -33,7 +38,7 @@ WITH named AS (
     FROM named WHERE stem <> ''
 )
 SELECT path, octet_length(content) AS n_bytes, described.* EXCLUDE (path)
-FROM legacy_files LEFT JOIN described USING (path)
+FROM legacy_files LEFT JOIN (FROM described WHERE symbol <> '') AS described USING (path)
 """
 
 
@@ -127,3 +132,14 @@ def register_universe(spark: SparkSession, folder: str) -> DataFrame:
 def read_features(spark: SparkSession, folder: str) -> DataFrame:
     """The values of every feature that the old lakes have stored."""
     return legacy.read_feature_files(read_table(spark, folder, "legacy_files"))
+
+
+def migrate_legacy_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry the old lakes' features into a copy of the lake, and show what a screen by each of them then returns."""
+    lake = copied_lake(spark, folder)
+    migrate_features(lake, read_table(spark, folder, "legacy_files"))
+    feature_tables = [empty_frame(spark, INSTRUMENT_SCHEMA), *map(lake.features, lake.sources())]
+    values = reduce(DataFrame.union, map(screen_results, feature_tables))
+    histories = lake.bars(bar_type=DAY_BAR).groupBy(*INSTRUMENT).count()
+    n_bars = F.zeroifnull(F.when(F.col("selected"), F.col("count")))
+    return values.join(histories, INSTRUMENT, "left").select(*values.columns, n_bars.alias("n_bars"))

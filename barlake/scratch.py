@@ -7,6 +7,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +24,16 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _own_folder()
+
+
+@cache
+def _own_folder() -> str:
     own_folder = tempfile.TemporaryDirectory(prefix="barlake-", ignore_cleanup_errors=True)
     atexit.register(own_folder.cleanup)
-    context.setCheckpointDir(own_folder.name)
-    return context.getCheckpointDir()
+    return Path(own_folder.name).as_uri()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

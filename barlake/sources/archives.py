@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.clock import DATE_PATTERN, parse_day
-from barlake.schemas import GZIP_EXCHANGE, ZIP_EXCHANGE
+from barlake.schemas import EXCHANGES, GZIP_EXCHANGE, ZIP_EXCHANGE
 from barlake.sources.files import decode_files, match_paths
 
 # The folder of each market of the exchange that ships zip archives.
 MARKET_FOLDERS = {"spot": "data/spot", "um": "data/futures/um", "cm": "data/futures/cm"}
+DEFAULT_MARKET = "um"
 
 _TICK_SCHEMA = pa.schema({"epoch_us": pa.int64(), "price": pa.float64(), "size": pa.float64()})
 
@@ -65,14 +66,29 @@ def _only_zip_member(packed: BinaryIO) -> BinaryIO:
         raise ValueError(error) from error
 
 
-ARCHIVE_FORMATS = {
-    ZIP_EXCHANGE: ArchiveFormat(
+def _check_market(market: str) -> str:
+    if market not in MARKET_FOLDERS:
+        raise ValueError(f"unknown market {market!r}; expected one of {', '.join(MARKET_FOLDERS)}")
+    return market
+
+
+def market_source(market: str) -> str:
+    """The source under which a lake keeps a market of the zip exchange."""
+    return ZIP_EXCHANGE if _check_market(market) == DEFAULT_MARKET else f"{ZIP_EXCHANGE}_{market}"
+
+
+def _zip_format(market: str) -> ArchiveFormat:
+    return ArchiveFormat(
         unpack=_only_zip_member,
         columns=("time", "price", "qty"),
         time_unit_us=1_000,
         any_path=rf"(?:{'|'.join(MARKET_FOLDERS.values())})/daily/trades/([^/]+)/[^/]*\.zip",
-        daily_path=rf"data/futures/um/daily/trades/([^/]+)/\1-trades-({DATE_PATTERN})\.zip",
-    ),
+        daily_path=rf"{MARKET_FOLDERS[market]}/daily/trades/([^/]+)/\1-trades-({DATE_PATTERN})\.zip",
+    )
+
+
+ARCHIVE_FORMATS = {
+    **{market_source(market): _zip_format(market) for market in MARKET_FOLDERS},
     GZIP_EXCHANGE: ArchiveFormat(
         unpack=gzip.open,
         columns=("timestamp", "price", "size"),
@@ -86,7 +102,7 @@ ARCHIVE_FORMATS = {
 def zip_archive_path(
     vendor_symbol: Column,
     stamp: Column,
-    market: str = "um",
+    market: str = DEFAULT_MARKET,
     period: str = "daily",
     kind: str = "trades",
     interval: str | None = None,
@@ -95,9 +111,7 @@ def zip_archive_path(
 
     Kinds of data that come at several intervals, such as ready-made bars, are filed and named by their interval.
     """
-    if market not in MARKET_FOLDERS:
-        raise ValueError(f"unknown market {market!r}; expected one of {', '.join(MARKET_FOLDERS)}")
-    folder = F.concat(F.lit(f"{MARKET_FOLDERS[market]}/{period}/{kind}/"), F.upper(vendor_symbol))
+    folder = F.concat(F.lit(f"{MARKET_FOLDERS[_check_market(market)]}/{period}/{kind}/"), F.upper(vendor_symbol))
     name = F.concat(vendor_symbol, F.lit(f"-{interval or kind}-"), stamp.cast("string"), F.lit(".zip"))
     return F.concat(folder, F.lit(f"/{interval}/" if interval else "/"), name)
 
@@ -121,7 +135,7 @@ def archive_ticks(archives: DataFrame, source: str) -> DataFrame:
     return decode_files(archives, ARCHIVE_FORMATS[source].decode, _TICK_SCHEMA).withColumnRenamed("row_no", "seq")
 
 
-def decode_archives(files: DataFrame, sources: Sequence[str] = tuple(ARCHIVE_FORMATS)) -> DataFrame:
+def decode_archives(files: DataFrame, sources: Sequence[str] = EXCHANGES) -> DataFrame:
     """Decode every landed archive of the exchanges, of all markets. See :func:`decode_files` for the result."""
     decoded = []
     for source in sources:

@@ -22,12 +22,15 @@ FILE_SUFFIXES = {
 _LISTING_SCHEMA = pa.schema(dict.fromkeys(["ticker", "name", "start_date", "end_date"], pa.string()))
 
 
-def parse_minute_files(lines: DataFrame, source: str) -> DataFrame:
-    """The non-empty lines of a source's minute files, with ``symbol``, ``ts`` (null if bad) and the bar values."""
+def parse_minute_files(lines: DataFrame, source: str, wanted: DataFrame | None = None) -> DataFrame:
+    """The non-empty lines of a source's minute files, with ``symbol``, ``ts`` (null if bad) and the bar values.
+
+    With ``wanted``, only the files of its symbols are parsed.
+    """
     suffix = FILE_SUFFIXES[source]
     own = lines.where(F.col("file_name").endswith(suffix) & (F.col("line") != ""))
-    symbol = F.left("file_name", F.length("file_name") - len(suffix))
-    return parse_bar_lines(own.withColumn("symbol", symbol), FULL_STAMP)
+    own = own.withColumn("symbol", F.left("file_name", F.length("file_name") - len(suffix)))
+    return parse_bar_lines(own if wanted is None else own.join(wanted, "symbol", "left_semi"), FULL_STAMP)
 
 
 def read_listings(files: DataFrame) -> DataFrame:

@@ -6,14 +6,20 @@ or be packed into a Parquet table, which is far cheaper to list and read once th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.filesystem import Folder
 from barlake.schemas import BAR_SCHEMA, OHLCV_SCHEMA, UNIVERSE_SCHEMA
 
+# The levels of LAKE/SOURCE/BAR_TYPE/FILE.
+OLD_LAKE_DEPTH = 4
+
 TABLE_SCHEMAS = {
     "zip_trades": (
         "seq bigint, vendor_symbol string, file_date date, trade_id bigint, price double, qty double, "
@@ -48,16 +54,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_files(spark: SparkSession, folder: str, hidden_depth: int = OLD_LAKE_DEPTH) -> DataFrame:
     """Every file below a folder, as its relative ``path`` and its ``content``.
 
-    A filter on the path is applied to the listing, so files that it rules out are never opened. Spark does not list
-    files whose names begin with ``_`` or ``.``.
+    A filter on the path is applied to the listing, so files that it rules out are never opened. Spark's readers refuse
+    files whose names begin with ``_`` or ``.``. Those within ``hidden_depth`` levels are listed apart, and tasks read
+    them with Arrow. Of the other files, Spark leaves out those of no bytes.
     """
+    root = Folder(spark, folder)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
     full_path = _unescape(F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")))
-    relative = F.substr(full_path, F.lit(len(Folder(spark, folder).absolute_path()) + 2))
-    return files.select(relative.alias("path"), "content")
+    visible = files.select(F.substr(full_path, F.lit(len(root.absolute_path()) + 2)).alias("path"), "content")
+    hidden = [file for depth in range(hidden_depth) for file in root.file_uris("*/" * depth + "[_.]*").items()]
+    if not hidden:
+        return visible
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            file_system, path = FileSystem.from_uri(file["uri"])
+            with file_system.open_input_file(path) as opened:
+                yield pa.record_batch({"path": [file["path"]], "content": [opened.read()]})
+
+    listing = spark.createDataFrame(pa.table(list(zip(*hidden)), ["path", "uri"]))
+    return visible.where(~F.col("path").rlike(r"(\A|/)[_.][^/]*\z")).union(listing.mapInArrow(read, visible.schema))
 
 
 def read_lines(spark: SparkSession, folder: str, name_pattern: str = "*.txt") -> DataFrame:
@@ -83,7 +102,7 @@ class Landing:
 
     def table(self, name: str) -> DataFrame:
         if self.loose_files and name in ("vendor_files", "legacy_files"):
-            return read_files(self.spark, self.folder)
+            return read_files(self.spark, self.folder, OLD_LAKE_DEPTH if name == "legacy_files" else 0)
         if self.loose_files and name == "futures_lines":
             return read_lines(self.spark, self.folder)
         return read_table(self.spark, self.folder, name)

@@ -30,7 +30,7 @@ UNTAGGED_CSV, TAGGED_CSV, PARQUET = 1, 2, 3
 
 _BAR_FILE = (
     rf"\A[^/]+/([^/]+)/({'|'.join(BAR_TYPES)})/"
-    rf"(?:({'|'.join(NAMED_ASSET_TYPES)})_)?([^/]+?)(?:_({DATE_PATTERN}))?_historical_data\.(?:csv|parquet)\z"
+    rf"(?:({'|'.join(NAMED_ASSET_TYPES)})_)?([^/]*?)(?:_({DATE_PATTERN}))?_historical_data\.(?:csv|parquet)\z"
 )
 _MENU_FILE = r"([^/]+)/([^/]+)_data_menu\.yaml"
 _FEATURE_FILE = r"([^/]+)/([^/]+)/_index\.parquet"
@@ -38,14 +38,17 @@ _FEATURE_FILE = r"([^/]+)/([^/]+)/_index\.parquet"
 _CSV_HEADER = ",".join(["ts", *OHLCV])
 _BAR_SCHEMA = pa.schema({"ts": pa.timestamp("us"), **dict.fromkeys(OHLCV, pa.float64())})
 _MENU_SCHEMA = pa.schema({"asset_type": pa.string(), "symbol": pa.string(), "menu_pos": pa.int64()})
-_FEATURE_SCHEMA = pa.schema({"ticker": pa.string(), "feature": pa.string(), "value": pa.float64()})
+_FEATURE_SCHEMA = pa.schema(
+    {"ticker": pa.string(), "feature": pa.string(), "is_flag": pa.bool_(), "value": pa.float64()}
+)
 
 
 def describe_files(files: DataFrame) -> DataFrame:
     """Add what each path tells: source, bar type, asset type, symbol, day and layout; all null for other files."""
 
     def part(group: int) -> Column:
-        return F.nullif(F.regexp_extract("path", _BAR_FILE, group), F.lit(""))
+        has_symbol = F.regexp_extract("path", _BAR_FILE, 4) != ""
+        return F.when(has_symbol, F.nullif(F.regexp_extract("path", _BAR_FILE, group), F.lit("")))
 
     layout = (
         F.when(F.col("symbol").isNull(), None)
@@ -94,18 +97,26 @@ def decode_menus(files: DataFrame) -> DataFrame:
     return decode_files(menus, _decode_menu, _MENU_SCHEMA).withColumn("flat_pos", F.col("row_no") - 1)
 
 
+def decode_features(files: DataFrame) -> DataFrame:
+    """The cells of all feature files, since their columns differ. ``is_flag`` marks those of a boolean column.
+
+    Each feature also has one cell without a ticker, so that it is known even if its file has no rows.
+    """
+    feature_files = match_paths(files.select("path", "content"), _FEATURE_FILE, lake=1, source=2)
+    return decode_files(feature_files, _decode_features, _FEATURE_SCHEMA).withColumn("value", nan_to_null("value"))
+
+
 def read_feature_files(files: DataFrame) -> DataFrame:
-    """The values of all feature files in long form, since their columns differ. A ticker's last row counts."""
-    feature_files = match_paths(files, _FEATURE_FILE, lake=1, source=2).select("lake", "source", "content")
+    """The values of all feature files in long form. A ticker's last row counts."""
     keys = ["lake", "source", "ticker", "feature"]
-    cells = decoded_rows(decode_files(feature_files, _decode_features, _FEATURE_SCHEMA)).dropna(subset="ticker")
-    return keep_latest(cells, keys, ["row_no"]).select(*keys, nan_to_null("value").alias("value"))
+    cells = decode_features(files).dropna(subset="ticker").select(*keys, "value", "row_no")
+    return keep_latest(cells, keys, ["row_no"]).drop("row_no")
 
 
 def list_features(files: DataFrame, lake: str, source: str) -> list[str]:
     """The names of the features that an old lake holds for a source; none if it has no feature file."""
-    values = read_feature_files(matching(files, path=f"{lake}/{source}/_index.parquet"))
-    return sorted(row.feature for row in values.select("feature").distinct().collect())
+    cells = decoded_rows(decode_features(matching(files, path=f"{lake}/{source}/_index.parquet")))
+    return sorted(row.feature for row in cells.select("feature").distinct().collect())
 
 
 def _decode_parquet_bars(content: bytes) -> Iterator[pa.RecordBatch]:
@@ -151,9 +162,12 @@ def _decode_features(content: bytes) -> Iterator[pa.RecordBatch]:
     if "ticker" not in file.schema_arrow.names:
         raise ValueError("the file lacks ticker")
     kinds = (pa.types.is_integer, pa.types.is_floating, pa.types.is_decimal, pa.types.is_boolean)
+    fields = [field for field in file.schema_arrow if any(is_kind(field.type) for is_kind in kinds)]
+    features = {field.name: pa.types.is_boolean(field.type) for field in fields if field.name != "ticker"}
+    declared = [{"feature": name, "is_flag": is_flag} for name, is_flag in features.items()]
+    yield pa.RecordBatch.from_pylist(declared, _FEATURE_SCHEMA)
     for batch in file.iter_batches(use_threads=False):
         tickers = batch["ticker"].cast(pa.string())
-        for name, values in zip(batch.schema.names, batch.columns):
-            if name != "ticker" and any(is_kind(values.type) for is_kind in kinds):
-                cells = [tickers, pa.repeat(name, len(batch)), values.cast(pa.float64(), safe=False)]
-                yield pa.record_batch(cells, _FEATURE_SCHEMA)
+        for name, is_flag in features.items():
+            described = [pa.repeat(name, len(batch)), pa.repeat(is_flag, len(batch))]
+            yield pa.record_batch([tickers, *described, batch[name].cast(pa.float64(), safe=False)], _FEATURE_SCHEMA)

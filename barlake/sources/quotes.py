@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+from collections import defaultdict
+from collections.abc import Iterator
+from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions.clock import midnight_of
+from barlake.functions.clock import DATE_PATTERN, midnight_of, parse_day
 from barlake.functions.numbers import ohlcv_without_nan
 from barlake.operators.bars import keep_latest
 from barlake.schemas import OHLCV
+from barlake.sources.files import decode_files, match_paths
 
 # The asset types that the daily vendor quotes.
 QUOTED_ASSET_TYPES = ("stock", "fx", "etf")
 
+_WIDE_DOWNLOAD = rf"quotes/({DATE_PATTERN})/[^/]+\.csv"
+_QUOTE_SCHEMA = pa.schema({"ticker": pa.string(), "quote_date": pa.date32(), **dict.fromkeys(OHLCV, pa.float64())})
+
 
 def normalize_daily_bars(quotes: DataFrame) -> DataFrame:
     """One bar per ticker and date, stamped at midnight, from the row that was received last."""
@@ -22,11 +31,32 @@ def normalize_daily_bars(quotes: DataFrame) -> DataFrame:
     return latest.select("ticker", midnight_of("quote_date").alias("ts"), *ohlcv_without_nan())
 
 
-def unpivot_quotes(wide: DataFrame, tickers: Sequence[str], column_name: str = "{field}_{ticker}") -> DataFrame:
-    """Turn a download with ``seq``, ``quote_date`` and a group of columns per ticker into a row per ticker and date."""
-
-    def group(ticker: str):
-        values = [F.col(f"`{column_name.format(field=field, ticker=ticker)}`") for field in OHLCV]
-        return F.struct(F.lit(ticker).alias("ticker"), *[v.cast("double").alias(n) for v, n in zip(values, OHLCV)])
-
-    return wide.select("seq", "quote_date", F.inline(F.array(*map(group, tickers))))
+def decode_wide_downloads(files: DataFrame) -> DataFrame:
+    """The quotes in the files ``quotes/FETCH_DATE/NAME.csv``, which have a group of columns for each ticker.
+
+    A file has two header lines, one of fields and one of tickers, then a line per date. Cells of a ticker that are all
+    empty are padding and give no row. ``seq`` rises with the fetch date. A file that cannot be used has an ``error``.
+    """
+    downloads = match_paths(files.select("path", "content"), _WIDE_DOWNLOAD, fetched_on=1)
+    decoded = decode_files(downloads, _decode_wide_download, _QUOTE_SCHEMA)
+    seq = F.struct(parse_day(F.col("fetched_on")).alias("fetched_on"), "path", "row_no").alias("seq")
+    quotes = decoded.select("path", "error", seq, "ticker", "quote_date", *ohlcv_without_nan())
+    return quotes.dropna(how="all", subset=["error", *OHLCV])
+
+
+def _decode_wide_download(content: bytes) -> Iterator[pa.RecordBatch]:
+    fields, tickers, *lines = (line for line in csv.reader(io.StringIO(content.decode("utf-8-sig"), "")) if line)
+    if fields[0] == "Ticker":
+        fields, tickers = tickers, fields
+    if any(len(line) != len(fields) for line in [tickers, *lines]):
+        raise ValueError("a line has more or fewer cells than the header")
+    lines = [line for line in lines if any(line[1:])]
+    days = [date.fromisoformat(line[0][:10]) for line in lines]
+    groups = defaultdict(dict)
+    for column, (field, ticker) in enumerate(zip(fields, tickers)):
+        if field.lower() in OHLCV:
+            groups[ticker][field.lower()] = [float(line[column]) if line[column] else None for line in lines]
+    if not groups or any(len(values) < len(OHLCV) for values in groups.values()):
+        raise ValueError(f"the header does not give each ticker {', '.join(OHLCV)}")
+    for ticker, values in groups.items():
+        yield pa.record_batch({"ticker": [ticker] * len(days), "quote_date": days, **values}, _QUOTE_SCHEMA)

@@ -2,57 +2,57 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barlake.lake import upkeep
+from barlake.lake.corrections import fold_corrections
 from barlake.lake.lake import Lake
-from barlake.lake.store import Change, Store, Table
-from barlake.lake.tables import REJECTED_ROWS, UNIVERSE
-from barlake.lake.writes import plan_merge_by_batch, validate_rows
+from barlake.lake.store import Change, Run, Store
+from barlake.lake.tables import ARCHIVE_LOG, BARS, CORRECTIONS, REJECTED_ROWS, UNIVERSE, with_period
+from barlake.lake.writes import REPLACE, plan_write, validate_rows
 from barlake.operators.ticks import daily_minute_bars
-from barlake.plans.feeds import daily_file_outcomes
-from barlake.schemas import OHLCV_SCHEMA, ZIP_EXCHANGE
+from barlake.operators.universe import instruments_of, menu_additions
+from barlake.plans.feeds import daily_file_outcomes, feed_of
+from barlake.schemas import ZIP_EXCHANGE
 from barlake.scratch import materialize
 from barlake.sources.archives import archive_ticks, daily_archives
 from barlake.streaming.sinks import apply_batches
 
-# Archives land whether or not anybody has registered their instrument, so these tables go by the exchange's own name.
-_ARCHIVE = ["source", "vendor_symbol", "day"]
-_ARCHIVE_SCHEMA = "source string, vendor_symbol string, day date"
+# The asset type of instruments that are known only by the exchange's own name.
+UNMAPPED_TYPE = "unmapped"
 
-ARCHIVE_BARS = Table(
-    "archive_bars",
-    f"{_ARCHIVE_SCHEMA}, ts timestamp_ntz, {OHLCV_SCHEMA}",
-    partition_by=("source", "day"),
-    cluster_by=("vendor_symbol", "ts"),
-)
-ARCHIVE_LOG = Table(
-    "archive_log",
-    f"{_ARCHIVE_SCHEMA}, status string, n_bars bigint, volume double, n_dropped bigint, error string",
-    partition_by=("source",),
-)
+_VENDOR_NAME = ["source", "vendor_symbol"]
 
 
 def ingest_archives(
-    files: DataFrame, store: Store, source: str = ZIP_EXCHANGE, every: str | None = None
+    files: DataFrame, lake: Lake, source: str = ZIP_EXCHANGE, every: str | None = None
 ) -> StreamingQuery:
     """Start loading an exchange's daily archives from a stream of landed files, whose paths are unique in a delivery.
 
-    Each archive adds its minute bars to ``ARCHIVE_BARS`` and one row to ``ARCHIVE_LOG``. A bad archive is logged as
-    unreadable and the stream goes on. An archive that is already in the log is not loaded again.
+    Each archive replaces that day of the instruments with its vendor symbol, and adds one row to ``ARCHIVE_LOG``. A
+    symbol that no instrument has is registered as it is, under the asset type ``unmapped``, so no bar is lost. A bad
+    archive is logged as unreadable and the stream goes on. An archive that is already in the log is not loaded again.
     """
 
     def plan(batch: DataFrame, current: Store) -> list[Change]:
         archives = daily_archives(batch, source).withColumn("source", F.lit(source))
-        minutes = daily_minute_bars(archive_ticks(archives, source), ["source", "vendor_symbol", "error"])
-        minutes = materialize(minutes.join(current.read(ARCHIVE_LOG, {(source,)}), _ARCHIVE, "left_anti"))
+        minutes = daily_minute_bars(archive_ticks(archives, source), [*_VENDOR_NAME, "error"])
+        minutes = materialize(minutes.join(current.read(ARCHIVE_LOG, {(source,)}), [*_VENDOR_NAME, "day"], "left_anti"))
+        universe = current.read(UNIVERSE, {(source,)})
+        additions = _unmapped_entries(minutes.where(F.col("ts").isNotNull()), universe)
+        instruments = instruments_of(universe if additions is None else universe.unionByName(additions))
+        bars = feed_of(source).as_bars(minutes.join(instruments, _VENDOR_NAME))
         return [
-            Change(ARCHIVE_BARS, minutes.where(F.col("ts").isNotNull())),
-            Change(ARCHIVE_LOG, daily_file_outcomes(minutes, ["source", "vendor_symbol"])),
+            plan_write(current, bars, REPLACE).change,
+            Change(UNIVERSE, additions),
+            Change(ARCHIVE_LOG, daily_file_outcomes(minutes, _VENDOR_NAME)),
         ]
 
-    return apply_batches(files, store, f"{source}_archives", plan, every)
+    return apply_batches(files, lake.store, f"{source}_archives", plan, every)
 
 
 def upsert_bars(incoming: DataFrame, lake: Lake, name: str = "upserts", every: str | None = None) -> StreamingQuery:
@@ -65,9 +65,20 @@ def upsert_bars(incoming: DataFrame, lake: Lake, name: str = "upserts", every: s
     def plan(batch: DataFrame, current: Store) -> list[Change]:
         checked = materialize(validate_rows(batch, current.read(UNIVERSE)))
         accepted = F.col("reason").isNull()
-        return [
-            plan_merge_by_batch(current, checked.where(accepted).drop("reason")),
-            Change(REJECTED_ROWS, checked.where(~accepted)),
-        ]
+        corrections = with_period(checked.where(accepted)).hint("rebalance", *CORRECTIONS.partition_by)
+        return [Change(CORRECTIONS, corrections, is_spread=True), Change(REJECTED_ROWS, checked.where(~accepted))]
+
+    def fold(current: Store, run: Run) -> None:
+        due = upkeep.outgrown(current, run, CORRECTIONS, base=BARS)
+        for table, partition in product((BARS, CORRECTIONS), due):
+            current.remove_own_unused_folders(table, *partition)
+        fold_corrections(current, due)
+
+    return apply_batches(incoming, lake.store, name, plan, every, fold)
+
 
-    return apply_batches(incoming, lake.store, name, plan, every)
+def _unmapped_entries(minutes: DataFrame, universe: DataFrame) -> DataFrame | None:
+    """Menu entries for the vendor symbols that no instrument has, or ``None`` if there are none."""
+    unknown = minutes.select(*_VENDOR_NAME).distinct().join(instruments_of(universe), _VENDOR_NAME, "left_anti")
+    wanted = materialize(unknown.withColumns({"asset_type": F.lit(UNMAPPED_TYPE), "symbol": F.col("vendor_symbol")}))
+    return None if wanted.isEmpty() else materialize(menu_additions(universe, wanted, ["vendor_symbol"]))

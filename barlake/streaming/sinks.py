@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from barlake.errors import LakeError
-from barlake.lake.store import Change, Store, Table
-from barlake.scratch import materialize, temporary_tables
+from barlake.errors import ConcurrentWriteError, LakeError
+from barlake.lake import upkeep
+from barlake.lake.store import Change, Run, Store
+from barlake.lake.tables import Table
+from barlake.scratch import temporary_tables
 
 # Turns a micro-batch into changes to the tables as they stand.
 BatchPlan = Callable[[DataFrame, Store], Sequence[Change]]
-
-# A partition is compacted once this many micro-batches have appended to it.
-_MAX_APPENDS = 100
+# Merges what a published micro-batch has appended, where that is due.
+Fold = Callable[[Store, Run], None]
 
 
 def triggered(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
@@ -26,24 +28,28 @@ def triggered(stream: DataFrame, checkpoint: str, every: str | None) -> DataStre
 
 
 def apply_batches(
-    stream: DataFrame, store: Store, name: str, plan: BatchPlan, every: str | None = None
+    stream: DataFrame, store: Store, name: str, plan: BatchPlan, every: str | None = None, fold: Fold | None = None
 ) -> StreamingQuery:
     """Start publishing the changes that ``plan`` makes of each micro-batch.
 
     A batch's number is published together with its changes. After a stop Spark repeats the batch that it has not
-    recorded as done, and if that one had been published after all, it is recognised and skipped.
+    recorded as done, and if that one had been published after all, it is recognised and skipped. A batch that another
+    writer has overtaken is planned again.
     """
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         # A writer of the batch's own, so that anything published while it runs is noticed.
-        current = store.reopened()
+        while batch_no > (current := store.reopened()).progress(name):
+            with suppress(ConcurrentWriteError), temporary_tables():
+                run = current.write(*plan(batch, current), progress={name: batch_no})
+                if fold:
+                    fold(current, run)
+                for change in run.changes:
+                    if crowded := upkeep.scattered(current, change.table, upkeep.MAX_FOLDERS):
+                        current.remove_own_unused_folders(change.table)
+                        upkeep.compact(current, change.table, crowded)
         if batch_no < current.progress(name):
             raise LakeError(f"the checkpoint of the stream {name!r} is older than what it has published")
-        if batch_no > current.progress(name):
-            with temporary_tables():
-                run = current.write(*plan(batch, current), progress={name: batch_no})
-            for change in run.changes:
-                current.compact(change.table, _MAX_APPENDS)
         store.refresh()
 
     return triggered(stream, store.root.path(f"checkpoints/{name}"), every).foreachBatch(apply).start()
@@ -66,12 +72,17 @@ class LiveTable:
         """Start keeping the table current, or carry on from where an earlier start stopped."""
 
         def plan(batch: DataFrame, current: Store) -> list[Change]:
-            # A partitioned table needs the summaries twice: first to find the partitions, then to merge them.
-            fresh = materialize(self.summarize(batch)) if self.table.partition_by else self.summarize(batch)
-            touched = current.partitions_touched(self.table, fresh)
-            return [Change(self.table, self.merge(current.read(self.table, touched).unionByName(fresh)), touched)]
+            return [Change(self.table, self.summarize(batch))]
 
-        return apply_batches(stream, store, self.table.name, plan, every)
+        return apply_batches(stream, store, self.table.name, plan, every, self._fold)
 
     def read(self, store: Store) -> DataFrame:
-        return self.present(store.read(self.table))
+        """The table as it stands. The frame stays readable until its days have been rewritten twice."""
+        return self.present(self.merge(store.read(self.table)))
+
+    def _fold(self, store: Store, run: Run) -> None:
+        """Rewrite the partitions that are due. What their previous rewrite replaced is deleted only now."""
+        if due := upkeep.outgrown(store, run, self.table):
+            for partition in due:
+                store.remove_own_unused_folders(self.table, *partition)
+            store.write(Change(self.table, self.merge(store.read(self.table, due)), due))

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barlake.functions.clock import MINUTE_US, day_of_epoch, from_epoch
 from barlake.functions.numbers import floor_to
-from barlake.lake.store import Table
+from barlake.lake.tables import Table
 from barlake.operators.ordered import merge_intervals
 from barlake.operators.ticks import SUMMARY_SCHEMA, closing_trade, merge_summaries, summaries_as_bars, summarize_ticks
 from barlake.schemas import GZIP_EXCHANGE, ZIP_EXCHANGE
+from barlake.session import STATE_ON_DISK, changed_settings
 from barlake.sources.trades import priced
 from barlake.streaming.sinks import LiveTable, triggered
 
@@ -140,13 +141,14 @@ def deduplicate_trades(gzip_trades: DataFrame, folder: str, every: str | None =
     """Start appending each trade of an at-least-once feed exactly once to the Parquet table ``folder/trades``.
 
     A trade is known by its symbol and ``match_id``, or, lacking that, by its ``seq``, shown as ``lone_seq``. A repeat
-    may come after any delay, so these keys stay in Spark's state store for good. On a large feed, keep them on disk by
-    setting ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, as the default settings do.
+    may come after any delay, so these keys stay in Spark's state store for good. Whatever the session's default, this
+    stream keeps them on disk, in RocksDB.
     """
     lone_seq = F.when(F.col("match_id").isNull(), F.col("seq")).alias("lone_seq")
     trades = gzip_trades.select("vendor_symbol", "match_id", lone_seq, "seq", "time_s", "price", "size")
     once = trades.dropDuplicates(["vendor_symbol", "match_id", "lone_seq"])
-    return triggered(once, f"{folder}/checkpoint", every).format("parquet").start(f"{folder}/trades")
+    with changed_settings(once.sparkSession, STATE_ON_DISK):
+        return triggered(once, f"{folder}/checkpoint", every).format("parquet").start(f"{folder}/trades")
 
 
 def read_deduplicated_trades(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,13 @@ def test_unpacked_ticks(spark, folder, query, endings):
         if path.endswith(endings)
         for line_no, trade in enumerate(brute_force.trades(path, content) or [], 1)
     ]
-    assert_same_rows(query(spark, folder), expected, tolerance=0)
+    assert_same_rows(query(spark, folder).dropna(subset="line_no").drop("error"), expected, tolerance=0)
+
+
+def test_a_scan_names_the_archives_that_it_cannot_read(spark, folder):
+    archives = [file for file in brute_force.files(folder).items() if file[0].endswith(".zip")]
+    unreadable = [(path,) for path, content in archives if brute_force.trades(path, content) is None]
+    assert_same_rows(feeds.scan_zip_trades(spark, folder).dropna(subset="error").select("path"), unreadable)
 
 
 def test_archive_report(spark, folder):

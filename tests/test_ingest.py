@@ -9,11 +9,13 @@ from barlake.errors import SourceExistsError, UnknownSourceError
 from barlake.functions.calendars import DayRange
 from barlake.functions.clock import day_of
 from barlake.plans.backfill import backfill, finished_days
-from barlake.plans.feeds import ExchangeFeed
+from barlake.plans.feeds import ExchangeFeed, WideQuoteFeed
 from barlake.plans.ingest import apply_update_requests
+from barlake.plans.markets import load_markets
 from barlake.queries import loads
 from barlake.queries.common import copied_lake
 from barlake.schemas import BAR_SCHEMA, INSTRUMENT, SOURCES
+from barlake.sources.archives import market_source
 from barlake.sources.trades import zip_ticks
 from tests.support import (
     assert_same_rows,
@@ -198,11 +200,83 @@ def test_a_stopped_backfill_carries_on_and_ends_like_an_undisturbed_one(spark, l
 
     restarted = Lake(spark, lake.store.root.location)
     assert backfill(restarted, landing, "zip_exchange", days, days_per_step=3).count() == 3
-    assert backfill(restarted, landing, FailingFeed(date(2024, 1, 3)), days).isEmpty()
+    retried = backfill(restarted, landing, FailingFeed(date(2024, 1, 3)), days)
+    assert rows_of(retried, "day", "status") == [(date(2024, 1, 4), "missing")]
 
     undisturbed = Lake(spark, str(tmp_path / "undisturbed"))
     add_source(undisturbed, landing, "zip_exchange", days.start, days.end)
     assert rows_of(restarted.bars()) == rows_of(undisturbed.bars())
     assert finished_files and finished_files < set(restarted.bars().inputFiles())
     record = rows_of(finished_days(restarted, "zip_exchange"), "day", "finished_by")
-    assert [attempt for _, attempt in record] == [1, 1, 2, 2, 2]
+    assert [attempt for _, attempt in record] == [1, 1, 2, 2]
+
+
+def archive_of(day, price, place="futures/um"):
+    """The archive of one trade on a day of January 1970."""
+    trades = f"time,price,qty\n{(day - 1) * 86_400_000},{price},1\n"
+    return {f"data/{place}/daily/trades/V/V-trades-1970-01-0{day}.zip": zipped(trades)}
+
+
+def test_a_backfill_tries_late_and_repaired_archives_again_and_nothing_else(spark, lake, tmp_path):
+    write_tables(tmp_path / "in", universe=EXCHANGE_MENU)
+    landing, days = Landing(spark, str(tmp_path / "in"), loose_files=True), DayRange.of("1970-01-01", "1970-01-03")
+
+    def land_and_run(files):
+        write_files(tmp_path / "in", files)
+        outcomes = backfill(lake, landing, "zip_exchange", days)
+        return {day.day: status for day, status in rows_of(outcomes, "day", "status")}
+
+    assert land_and_run(archive_of(1, 1) | archive_of(2, "no number")) == {1: "loaded", 2: "unreadable", 3: "missing"}
+    assert land_and_run(archive_of(1, 9) | archive_of(2, 2) | archive_of(3, 3)) == {2: "loaded", 3: "loaded"}
+    assert land_and_run({}) == {}
+    assert rows_of(lake.bars(), "close") == [(1.0,), (2.0,), (3.0,)]
+
+
+def test_backfills_report_a_bad_stamp_once(spark, lake, tmp_path):
+    rows = [broker_row(1, "A", "20240102 09:30:00", 1.0), broker_row(2, "A", "yesterday", 1.0)]
+    folder = write_tables(tmp_path / "in", broker_bars=rows, universe=[("broker", "stock", "A", 0)])
+    for _ in range(2):
+        backfill(lake, Landing(spark, folder), "broker", DayRange.of("2024-01-01", "2024-01-03"), days_per_step=1)
+    assert rows_of(lake.rejected_rows(), "detail") == [("yesterday",)]
+
+
+def test_markets_load_apart_and_one_leaves_the_others_alone(spark, lake, tmp_path):
+    write_tables(tmp_path / "in", universe=EXCHANGE_MENU)
+    files = archive_of(1, 1) | archive_of(1, 2, "spot") | archive_of(2, "x", "spot") | archive_of(3, 3, "futures/cm")
+    landing = Landing(spark, write_files(tmp_path / "in", files), loose_files=True)
+    assert rows_of(load_markets(lake, landing), "market", "status") == [("um", "loaded")]
+    skipped = load_markets(lake, landing, ["spot", "cm"]).dropna(subset="detail")
+    assert rows_of(skipped, "market", "day", "status") == [("spot", date(1970, 1, 2), "unreadable")]
+
+    write_files(tmp_path / "in", archive_of(1, 9) | archive_of(1, 5, "spot"))
+    load_markets(lake, landing, ["spot"])
+    closes = {market: rows_of(lake.bars(market_source(market)), "symbol", "close") for market in ("um", "spot", "cm")}
+    assert closes == {"um": [("A_USD", 1.0)], "spot": [("A_USD", 5.0)], "cm": [("A_USD", 3.0)]}
+    with pytest.raises(ValueError, match="unknown market"):
+        load_markets(lake, landing, ["options"])
+
+
+def test_wide_downloads_of_one_or_many_tickers_load_and_the_latest_wins_whole(spark, lake, tmp_path):
+    many = (
+        "Price,Close,Close,High,High,Low,Low,Open,Open,Volume,Volume\n"
+        "Ticker,A,B=X,A,B=X,A,B=X,A,B=X,A,B=X\n"
+        "Date,,,,,,,,,,\n"
+        "2024-01-02,1,7,1,7,1,7,1,7,10,0\n"
+        "2024-01-03,2,,2,,2,,2,,20,\n"
+    )
+    one = (
+        "Ticker,A,A,A,A,A,A\r\n"
+        "Price,Open,High,Low,Close,Adj Close,Volume\r\n"
+        "2024-01-02,,,,NaN,9,\r\n"
+        "2024-01-03 00:00:00,3,3,3,3,9,\r\n"
+    )
+    downloads = {"2024-01-03/z": many, "2024-01-04/a": one, "2024-01-05/cut": many[:-9], "2024-01-05/empty": "\n"}
+    folder = write_files(tmp_path / "in", {f"quotes/{name}.csv": text.encode() for name, text in downloads.items()})
+    menu = {"stock": ["A", "B"], "fx": ["B"]}
+    add_source(lake, Landing(spark, folder, loose_files=True), WideQuoteFeed(), end="2024-01-31", menu=menu)
+    assert rows_of(lake.bars("daily_vendor"), "asset_type", "symbol", "ts", "close", "volume") == [
+        ("fx", "B", at("2024-01-02"), 7.0, 0.0),
+        ("stock", "A", at("2024-01-02"), 1.0, 10.0),
+        ("stock", "A", at("2024-01-03"), 3.0, None),
+    ]
+    assert rows_of(lake.failed_files(), "path") == [("quotes/2024-01-05/cut.csv",), ("quotes/2024-01-05/empty.csv",)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barlake import Feature, Lake
 from barlake.errors import LakeError, SourceExistsError, UnknownFeatureError, UnknownSourceError
 from barlake.operators.features import aggregate_features
+from barlake.plans.derive import derive_bars
 from barlake.schemas import BAR_SCHEMA, INSTRUMENT_SCHEMA
 from tests.support import NAN, at, bar, frame, parquet_files, physical_plan, rows_of
 
@@ -73,6 +74,23 @@ def test_replacing_a_daily_history_reaches_every_year(spark, lake):
     assert rows_of(lake.bars(bar_type="day_bar")) == rows_of([batches[0][2:], STORED[8]])
 
 
+def test_a_write_leaves_alone_the_partitions_from_which_no_bar_must_go(spark, lake):
+    files = set(lake.bars().inputFiles())
+    lake.write(frame(spark, BAR_SCHEMA, [bar("BBB", "2024-01-03", 4.0, bar_type="day_bar")]))
+    assert files < set(lake.bars().inputFiles())
+    lake.write(frame(spark, BAR_SCHEMA, [bar("BBB", "2022-01-03", 4.0, bar_type="day_bar")]), "replace")
+    assert {Path(name).parent.name for name in files - set(lake.bars().inputFiles())} == {"period=2024-01-01"}
+    assert rows_of(lake.read("broker", "BBB", columns=["ts"])) == [(at("2022-01-03"),)]
+
+
+def test_derived_bars_are_read_on_request_and_never_displace_the_vendors_own(lake):
+    derive_bars(lake)
+    assert rows_of(lake.read("broker", "BBB", columns=["close"])) == [(3.0,)]
+    assert rows_of(lake.read("broker", "BBB", columns=["close"], derived=True)) == [(50.0,)]
+    hours = lake.read_many("broker", ["AAA"], bar_type="hour_bar", start="2024-01-03 01:00", derived=True)
+    assert rows_of(hours, "ts", "close") == [(at("2024-01-03 09:00"), 13.0)]
+
+
 def test_rows_with_null_batch_numbers_are_not_lost(spark, lake):
     lake.write(frame(spark, "incoming_bars", [(None, None, *row) for row in CORRECTED]), "replace")
     assert rows_of(lake.bars()) == rows_of([*CORRECTED, *STORED[2:]])
@@ -207,3 +225,4 @@ def test_a_feature_table_without_instruments_stays_one(lake):
         values = aggregate_features(lake.bars().where(F.col("symbol") == symbol), **{name: F.count("*")})
         table = lake.store_features("broker", values)
     assert table.isEmpty() and lake.feature_names("broker") == ["a", "b", "c"]
+    assert lake.spark.read.parquet(*table.inputFiles()).isEmpty()

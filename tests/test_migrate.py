@@ -5,9 +5,11 @@ import pytest
 
 from barlake.errors import SourceExistsError, VerificationError
 from barlake.plans import migrate
-from barlake.schemas import OHLCV
+from barlake.plans.migrate_features import migrate_features
+from barlake.queries.migrations import migrate_legacy_features
+from barlake.schemas import INSTRUMENT_SCHEMA, OHLCV
 from barlake.sources.landing import read_files
-from tests.support import NAN, at, file_table, frame, parquet_bytes, rows_of, write_files
+from tests.support import NAN, at, bar, file_table, frame, parquet_bytes, rows_of, write_files, write_tables
 
 HEADER = b"ts,open,high,low,close,volume\r\n"
 
@@ -97,6 +99,7 @@ def test_a_whole_old_lake_of_mixed_layouts_migrates_and_stays_in_place(spark, la
         path("A"): HEADER + b"2020-01-01,1,1,1,1,1",
         path("stock_B"): HEADER + b"2020-01-01,2,2,2,2,2",
         path("fx_C", ending="parquet"): parquet_bars([at("2020-01-01")], [3.0]),
+        "old/s/_index.parquet": parquet_bytes(ticker=["A", "B"], watched=[False, True]),
         path("D"): HEADER,
         path("E"): HEADER + b"2020-01-01,4,4,4,4,4",
         path("stock_A", "older"): HEADER + b"2019-01-01,9,9,9,9,9",
@@ -106,4 +109,42 @@ def test_a_whole_old_lake_of_mixed_layouts_migrates_and_stays_in_place(spark, la
     assert rows_of(failed, "path", "error") == [(path("D"), "no asset type: unmatched")]
     bars = rows_of(lake.bars(), "symbol", "asset_type", "close")
     assert bars == [("A", "stock", 1.0), ("B", "stock", 2.0), ("C", "fx", 3.0), ("E", "bond", 4.0)]
+    assert rows_of(lake.read_many("s", ["A", "B"], screen="watched"), "symbol") == [("B",)]
     assert dict(rows_of(read_files(spark, folder))) == files
+
+
+FEATURE_FILES = {
+    "a/s/_index.parquet": parquet_bytes(ticker=["A", "B", "b"], n=[5, 0, 1], ok=[True, False, True], mix=[False] * 3),
+    "b/s/_index.parquet": parquet_bytes(ticker=["A", "A", None], n=[7.0, NAN, 1.0], mix=[0] * 3, Symbol=[1] * 3),
+    "c/s/_index.parquet": parquet_bytes(**{"ticker": pa.array([], pa.string()), "p.`e`": pa.array([], pa.bool_())}),
+    "d/s/_index.parquet": b"damaged",
+}
+
+
+def test_migrated_features_keep_their_names_and_types_and_what_is_left_out_is_reported(spark, lake):
+    lake.register("s", {"stock": ["A", "B", "C"]})
+    lake.store_features("s", frame(spark, f"{INSTRUMENT_SCHEMA}, own int, n int", [("s", "stock", "C", 1, 1)]))
+    problems = rows_of(migrate_features(lake, file_table(spark, FEATURE_FILES)), "path", "error")
+    assert [error for _, error in problems[:2]] == ["unregistered ticker: b", "clashing feature name: Symbol"]
+    assert [path[0] for path, _ in problems] == ["a", "b", "d"]
+    table = lake.features("s")
+    assert {("n", "double"), ("ok", "boolean"), ("p.`e`", "boolean")} < set(table.dtypes)
+    assert rows_of(table, "symbol", "own", "n") == [("A", None, None), ("B", None, 0.0), ("C", 1, None)]
+
+
+def test_screens_by_migrated_features_keep_zero_but_not_false(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        legacy_files=FEATURE_FILES.items(),
+        universe=[("s", "stock", "A", 0), ("s", "stock", "A", 1), ("s", "fx", "A", 0), ("s", "stock", "B", 2)],
+        lake_bars=[bar(name, f"2024-01-0{n}", None, source="s", bar_type="day_bar") for n, name in enumerate("AAB", 1)],
+    )
+    assert rows_of(migrate_legacy_features(spark, folder).drop("source")) == [
+        ("fx", "A", "mix", 0.0, True, 0),
+        ("fx", "A", "ok", 1.0, True, 0),
+        ("stock", "A", "mix", 0.0, True, 2),
+        ("stock", "A", "ok", 1.0, True, 2),
+        ("stock", "B", "mix", 0.0, False, 0),
+        ("stock", "B", "n", 0.0, True, 1),
+        ("stock", "B", "ok", 0.0, False, 0),
+    ]

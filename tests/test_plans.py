@@ -2,12 +2,16 @@
 
 import pytest
 
+from barlake.functions.calendars import DayRange
 from barlake.lake.tables import BARS
 from barlake.lake.writes import plan_write
+from barlake.operators.universe import instruments_of
+from barlake.plans.feeds import feed_of
 from barlake.queries import bars, feeds, planning, quality, reads, research
 from barlake.queries.common import stored_bars
+from barlake.scratch import materialize
 from barlake.sources.archives import daily_archives
-from barlake.sources.landing import read_files
+from barlake.sources.landing import Landing, read_files
 from tests.support import data_folder, physical_plan, rows_of, write_files
 
 JVM_ONLY = [
@@ -24,6 +28,7 @@ JVM_ONLY = [
     reads.order_by_time,
     reads.read_bars_multi,
     research.aligned_close_panel,
+    research.consolidate_daily_bars,
     research.market_beta,
     research.momentum_ranks,
 ]
@@ -52,11 +57,62 @@ def test_planning_a_backfill_reads_no_archive(spark, tables):
     assert "content" not in physical_plan(planning.backfill_manifest(spark, tables))
 
 
-def test_a_merge_takes_one_shuffle_and_no_join(spark, lake, tables):
+def operators(result, name):
+    """The subtrees of a physical plan that begin with an operator, as text."""
+
+    def walk(node):
+        if name in node.nodeName():
+            yield node.treeString()
+        for child in range(node.children().size()):
+            yield from walk(node.children().apply(child))
+
+    return list(walk(result._jdf.queryExecution().executedPlan()))
+
+
+@pytest.mark.parametrize("mode", ["merge", "replace"])
+def test_a_small_write_shuffles_none_of_the_bars_that_stay(spark, configure, lake, tables, mode):
+    configure("spark.sql.adaptive.enabled", "false")
     stored = stored_bars(spark, tables).where("source = 'broker'")
-    change = plan_write(lake.adopt(bars=stored).store, stored, "merge").change
-    plan = physical_plan(change.rows)
-    assert change.is_spread and plan.count(") Exchange") == 1 and "Join" not in plan
+    change = plan_write(lake.adopt(bars=stored).store, materialize(stored.limit(1)), mode).change
+    assert change.is_spread and len(change.replaces) == 1
+    assert any("batch_id" in scan for scan in operators(change.rows, "Scan"))
+    assert not any("batch_id" in exchange for exchange in operators(change.rows, "Exchange"))
+
+
+@pytest.mark.parametrize(
+    ("source", "table"),
+    [
+        ("zip_exchange", "zip_trades"),
+        ("gzip_exchange", "gzip_trades"),
+        ("futures_adjusted", "futures_lines"),
+        ("broker", "broker_bars"),
+        ("daily_vendor", "daily_quotes"),
+    ],
+)
+def test_a_feed_drops_other_instruments_before_it_aggregates(spark, configure, monkeypatch, tables, source, table):
+    configure("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr("barlake.plans.feeds.materialize", lambda rows: rows)
+    landing = Landing(spark, tables, unpacked_trades=True)
+    fetched = feed_of(source).fetch(landing, instruments_of(landing.table("universe")), DayRange.of(end="2024-06-01"))
+    aggregates = [below for below in operators(fetched.bars, "Aggregate") if table in below]
+    assert aggregates and all("LeftSemi" in below for below in aggregates)
+
+
+def test_time_coverage_reads_and_shuffles_the_bars_once(spark, monkeypatch, tables):
+    plans = []
+
+    def record(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("barlake.operators.coverage.materialize", record)
+    assert "lake_bars" not in physical_plan(reads.time_coverage(spark, tables))
+    assert [(plan.count("ReadSchema"), plan.count(") Exchange")) for plan in plans] == [(1, 1)]
+
+
+@pytest.mark.parametrize("query", [research.adjust_for_splits, research.backtest_walk_forward])
+def test_jobs_on_whole_daily_histories_take_one_shuffle(spark, tables, query):
+    assert physical_plan(query(spark, tables)).count(") Exchange") == 1
 
 
 def test_one_instrument_day_is_written_by_several_tasks(spark, configure, lake, tables):

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from barlake.queries import exports, features, loads, migrations, models, quality, research, streams, writes
+from barlake.queries import exports, features, loads, migrations, models, quality, research, writes
 from tests.support import NAN, at, bar, gzipped, rows_of, write_tables, zip_trade, zipped
 
 LANDED = at("2024-06-01")
@@ -78,8 +78,8 @@ def test_a_spike_needs_five_trades_and_more_than_five_percent(spark, tmp_path):
         models.forecast_daily_range,
         models.classify_trade_side,
         models.detect_market_regimes,
-        streams.stream_minute_bars,
-        streams.stream_dedup_trades,
+        loads.load_exchange_markets,
+        migrations.migrate_legacy_features,
     ],
 )
 def test_empty_tables_give_an_empty_result(spark, tmp_path, query):

@@ -16,9 +16,8 @@ from barlake.sources.broker import normalize_broker_bars
 from barlake.sources.files import decode_files, decoded_rows, failed_files
 from barlake.sources.futures import parse_minute_files, read_listings
 from barlake.sources.landing import read_files, read_lines
-from barlake.sources.quotes import normalize_daily_bars, unpivot_quotes
 from barlake.sources.trades import gzip_ticks
-from tests.support import NAN, at, file_table, frame, gzipped, parquet_bytes, rows_of, zipped
+from tests.support import NAN, at, file_table, frame, gzipped, parquet_bytes, rows_of, write_files, zipped
 
 ZIP_FOLDER = "data/spot/daily/trades/V"
 
@@ -107,13 +106,6 @@ def test_broker_stamps_lose_their_zone_and_are_never_shifted(spark):
     assert dict(rows_of(rows, "ts_text", "ts")) == stamps
 
 
-def test_a_wide_download_becomes_a_bar_per_ticker(spark):
-    columns = ", ".join(f"`{field}_{ticker}` double" for ticker in ("A.B", "C=X") for field in OHLCV)
-    wide = frame(spark, f"seq bigint, quote_date date, {columns}", [(1, date(2024, 1, 2), *[1.0] * 5, *[NAN] * 5)])
-    bars = normalize_daily_bars(unpivot_quotes(wide, ["A.B", "C=X"]))
-    assert rows_of(bars, "ticker", "ts", "close") == [("A.B", at("2024-01-02"), 1.0), ("C=X", at("2024-01-02"), None)]
-
-
 def test_listing_fields_count_by_position(spark):
     text = 'any,"head\ner"\r\nES," Mini, ""S"" ",2001,2002,extra\r\n\r\n,No ticker\r\nES\r\n'
     assert [row[1:] for row in rows_of(read_listings(file_table(spark, {"listings/a.csv": text.encode()})))] == [
@@ -149,6 +141,9 @@ def test_old_file_names_of_all_layouts(spark):
         "perp_AB_USD_2024-02-30_historical_data.csv": ("perp", "AB_USD", None, 2),
         "stock_A.B-C_historical_data.parquet": ("stock", "A.B-C", None, 3),
         "stock_historical_data.csv": (None, "stock", None, 1),
+        "stock__historical_data.csv": (None,) * 4,
+        "fx__2024-01-02_historical_data.csv": (None,) * 4,
+        "_2024-01-02_historical_data.csv": (None,) * 4,
         "stock_A_historical_data.CSV": (None,) * 4,
         "deeper/stock_A_historical_data.csv": (None,) * 4,
         "notes.txt": (None,) * 4,
@@ -181,6 +176,15 @@ def test_old_feature_files(spark):
     assert (legacy.list_features(files, "l", "s"), legacy.list_features(files, "l", "absent")) == (["ok", "score"], [])
 
 
+def test_a_loose_feature_file_without_rows_is_listed_and_names_its_features(spark, tmp_path):
+    empty = parquet_bytes(ticker=pa.array([], pa.string()), score=pa.array([], pa.float64()))
+    contents = {"l/s 1%/_index.parquet": empty, "l/.hidden": b"x", "l/s 1%/day_bar/_notes.txt": b"", "l/_a=b": b""}
+    files = read_files(spark, write_files(tmp_path, contents))
+    sizes = {name: len(content) for name, content in contents.items()}
+    assert dict(rows_of(legacy.inventory(files), "path", "n_bytes")) == sizes
+    assert legacy.list_features(files, "l", "s 1%") == ["score"]
+
+
 def test_loose_files_keep_their_relative_paths(spark, tmp_path):
     root = tmp_path / "landing 100%"
     for name in ["a/b c+d%20.zip", "k=v/e.txt"]:

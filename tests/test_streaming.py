@@ -1,24 +1,30 @@
 """Streams fed by hand, delivery by delivery. All data here, the damaged archive too, is made up for the tests."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barlake import Lake
+from barlake.lake import tables
 from barlake.lake.store import Store
+from barlake.operators.universe import menu_from_lists
+from barlake.plans.derive import derive_bars
+from barlake.schemas import BAR_SCHEMA
 from barlake.sources.landing import TABLE_SCHEMAS
 from barlake.sources.trades import exchange_ticks, zip_ticks
 from barlake.streaming import ingest, trades
-from tests.support import NAN, arrow_table, at, bar, rows_of, zip_trade, zipped
+from tests.support import NAN, arrow_table, at, bar, frame, parquet_files, rows_of, zip_trade, zipped
 
 
 class Inbox:
-    def __init__(self, spark, folder, table):
+    def __init__(self, spark, folder, table, **options):
         self.folder, self.schema, self.numbers = folder / table, TABLE_SCHEMAS[table], count()
         self.folder.mkdir()
-        self.stream = spark.readStream.schema(self.schema).parquet(str(self.folder))
+        self.stream = spark.readStream.schema(self.schema).options(**options).parquet(str(self.folder))
 
     def deliver(self, *rows):
         pq.write_table(arrow_table(self.schema, rows), self.folder / f"{next(self.numbers)}.parquet")
@@ -37,6 +43,14 @@ class CrashingStore(Store):
         raise OSError("the process died")
 
 
+def archive(day, content):
+    return f"data/futures/um/daily/trades/V/V-trades-1970-01-{day}.zip", at("2024-01-01"), content
+
+
+def n_stored_rows(folder):
+    return sum(pq.read_metadata(file).num_rows for file in parquet_files(folder))
+
+
 @pytest.fixture
 def feed(spark, tmp_path, lake):
     """Deliver trades to a live table and return what it then holds."""
@@ -103,23 +117,38 @@ def test_repeated_trades_are_recognised_after_a_restart(spark, tmp_path):
         trades.deduplicate_trades(inbox.stream, output).awaitTermination()
     written = trades.read_deduplicated_trades(spark, output)
     assert rows_of(written, "seq", "lone_seq") == [(1, None), (2, 2), (4, None), (5, 5)]
+    assert "RocksDB" in (tmp_path / "out/checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_archives_load_once_and_a_bad_one_does_not_stop_the_stream(spark, tmp_path, lake):
-    def archive(day, content):
-        return f"data/futures/um/daily/trades/V/V-trades-1970-01-{day}.zip", at("2024-01-01"), content
-
     inbox, good = Inbox(spark, tmp_path, "vendor_files"), zipped("time,price,qty\n0,1,2\n120000,1,3\n")
     deliveries = [[archive("01", good), archive("02", good[:9])], [archive(day, good) for day in ("01", "03", "32")]]
     for delivery in deliveries:
         inbox.deliver(*delivery)
-        ingest.ingest_archives(inbox.stream, lake.store).awaitTermination()
-    assert rows_of(lake.store.read(ingest.ARCHIVE_LOG), "day", "status", "n_bars", "volume") == [
+        ingest.ingest_archives(inbox.stream, lake).awaitTermination()
+    assert rows_of(lake.store.read(tables.ARCHIVE_LOG), "day", "status", "n_bars", "volume") == [
         (date(1970, 1, 1), "loaded", 3, 5.0),
         (date(1970, 1, 2), "unreadable", 0, 0.0),
         (date(1970, 1, 3), "empty", 0, 0.0),
     ]
-    assert lake.store.read(ingest.ARCHIVE_BARS).count() == 3
+    assert lake.read("zip_exchange", "V", asset_type="unmapped", bar_type="min_bar").count() == 3
+
+
+def test_streamed_bars_belong_to_their_instruments_and_go_with_their_source(spark, tmp_path, lake):
+    lake.register("zip_exchange", menu_from_lists(spark, {"perp": ["A"]}, {"A": "V"}))
+    archives, batches = Inbox(spark, tmp_path, "vendor_files"), Inbox(spark, tmp_path, "incoming_bars")
+    archives.deliver(archive("01", zipped("time,price,qty\n0,1,2\n60000,2,3\n")))
+    batches.deliver(*[(1, 1, *bar(name, "1970-01-01", 9.0, source="zip_exchange", asset_type="perp")) for name in "AB"])
+    ingest.ingest_archives(archives.stream, lake).awaitTermination()
+    ingest.upsert_bars(batches.stream, lake).awaitTermination()
+    assert rows_of(lake.bars(), "symbol", "close") == [("A", 2.0), ("A", 9.0)]
+    assert rows_of(lake.summary(bar_type="min_bar"), "n_instruments", "last_ts") == [(1, at("1970-01-01 00:01"))]
+    assert derive_bars(lake).count() == 2
+
+    assert lake.drop_source("zip_exchange", confirm=True) == []
+    assert all(lake.store.read(table).isEmpty() for table in tables.ALL_TABLES)
+    assert n_stored_rows(lake.store.root.location) == 0
 
 
 def test_an_old_batch_that_comes_late_does_not_overwrite_a_newer_one(spark, tmp_path, lake):
@@ -134,3 +163,50 @@ def test_an_old_batch_that_comes_late_does_not_overwrite_a_newer_one(spark, tmp_
         ingest.upsert_bars(inbox.stream, lake).awaitTermination()
     assert rows_of(lake.bars()) == [bar("A", first, None), bar("A", second, 4.0)]
     assert rows_of(lake.rejected_rows(), "symbol", "reason") == [("B", "unregistered")]
+
+
+def test_a_write_comes_after_the_corrections_that_were_streamed_before_it(spark, tmp_path, lake):
+    lake.register("broker", {"stock": ["A"]})
+    inbox, days = Inbox(spark, tmp_path, "incoming_bars"), {"merge": 2, "replace": 3, "insert": 4}
+    inbox.deliver(*[(5, day, *bar("A", f"2024-01-0{day}", 1.0)) for day in days.values()])
+    ingest.upsert_bars(inbox.stream, lake).awaitTermination()
+    for mode, day in days.items():
+        lake.write(frame(spark, BAR_SCHEMA, [bar("A", f"2024-01-0{day}", 2.0)]), mode)
+    assert [close for _, close in rows_of(lake.bars(), "ts", "close")] == [2.0, 2.0, 1.0]
+
+
+def test_twenty_batches_on_one_day_leave_only_a_few_times_the_live_table_on_disk(spark, tmp_path, lake):
+    inbox = Inbox(spark, tmp_path, "zip_trades", maxFilesPerTrigger=1)
+    minutes = [str(at("2024-01-02") + timedelta(minutes=n)) for n in range(1400)]
+    for batch in range(20):
+        inbox.deliver(*[zip_trade(10_000 * batch + n, minutes[n], float(batch)) for n in range(batch % 10, 1400, 10)])
+    trades.MINUTE_BARS.follow(zip_ticks(inbox.stream), lake.store).awaitTermination()
+    bars = rows_of(trades.MINUTE_BARS.read(lake.store), "ts", "open", "close", "n_trades")
+    assert bars == [(at(minute), n % 10, n % 10 + 10, 2) for n, minute in enumerate(minutes)]
+    assert n_stored_rows(lake.store.root.location) <= 4 * len(bars)
+
+
+def test_small_corrections_are_appended_and_only_now_and_then_rewrite_their_day(spark, tmp_path, lake):
+    stored = [bar("A", at("2024-01-02") + timedelta(minutes=n), float(n)) for n in range(800)]
+    lake.adopt(universe=frame(spark, "universe", [("broker", "stock", "A", 0)]), bars=frame(spark, BAR_SCHEMA, stored))
+    inbox = Inbox(spark, tmp_path, "incoming_bars", maxFilesPerTrigger=1)
+    corrected = [bar("A", row[4], -1.0) for row in stored[:20]]
+    for batch, row in enumerate(corrected):
+        inbox.deliver((batch, 0, *row))
+    ingest.upsert_bars(inbox.stream, lake).awaitTermination()
+    assert rows_of(lake.bars()) == corrected + stored[20:]
+    assert lake.store.read(tables.CORRECTIONS).count() < 20
+    assert n_stored_rows(lake.store.root.location) <= 2 * len(stored) + 20
+    lake.compact()
+    assert rows_of(lake.bars()) == corrected + stored[20:] and not lake.store.partitions(tables.CORRECTIONS)
+
+
+def test_a_batch_that_another_writer_overtakes_is_planned_again(spark, lake, feed):
+    def summarize(ticks):
+        other = Lake(spark, lake.store.root.location)
+        if not other.sources():
+            other.register("broker", {"stock": ["A"]})
+        return trades.MINUTE_BARS.summarize(ticks)
+
+    (minute,) = feed(replace(trades.MINUTE_BARS, summarize=summarize), zip_trade(1, "2024-01-02 10:00:00", 2.0))
+    assert minute[-1] == 1 and lake.sources() == ["broker"]
