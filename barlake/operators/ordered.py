@@ -58,8 +58,8 @@ def last_before(value: Column | str) -> Running:
 
 
 def sequence_slice(seq: Column | str) -> Column:
-    """A slice for rows ordered by a unique whole number. It holds at most 2**22 rows."""
-    return F.shiftright(seq, 22)
+    """A slice for rows ordered by a unique whole number. It holds at most ``MAX_GROUP_ROWS``."""
+    return F.shiftright(seq, MAX_GROUP_ROWS.bit_length() - 1)
 
 
 def scan_in_slices(

@@ -7,8 +7,11 @@ from statistics import fmean
 
 import pytest
 
-from barlake.queries import feeds, loads, migrations, research, streams
+from barlake.lake.tables import ARCHIVE_LOG
+from barlake.queries import feeds, loads, migrations, research
 from barlake.queries.sql_parts import FUTURES_LINES, LATEST_QUOTES
+from barlake.sources.landing import TABLE_SCHEMAS
+from barlake.streaming.ingest import ingest_archives
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -63,7 +66,7 @@ def test_archive_report(spark, folder):
     assert_same_rows(report.withColumn("error", report.error.isNotNull()), expected)
 
 
-def test_streamed_archives(spark, folder):
+def test_streamed_archives(spark, folder, lake):
     expected = []
     for path, content in brute_force.files(folder).items():
         if path.startswith("data/futures/um/"):
@@ -71,7 +74,21 @@ def test_streamed_archives(spark, folder):
             bars = brute_force.minute_bars(trades or [], day)
             status = "unreadable" if trades is None else "loaded" if bars else "empty"
             expected.append((path.split("/")[-2], day, status, len(bars), float(sum(bar[-1] for bar in bars))))
-    assert_same_rows(streams.stream_archive_ingest(spark, folder), expected)
+    landed = spark.readStream.schema(TABLE_SCHEMAS["vendor_files"]).option("pathGlobFilter", "vendor_files.parquet")
+    ingest_archives(landed.parquet(folder), lake).awaitTermination()
+    assert_same_rows(lake.store.read(ARCHIVE_LOG).drop("source", "n_dropped", "error"), expected)
+    assert lake.bars().count() == sum(row[3] for row in expected)
+
+
+def test_first_load_of_all_markets(spark, folder):
+    instruments, expected = brute_force.instruments(folder, "zip_exchange"), []
+    for path, content in brute_force.files(folder).items():
+        if named := re.fullmatch(r"data/(?:futures/)?(spot|um|cm)/daily/trades/(.+)/\2-trades-(.{10})\.zip", path):
+            bars = brute_force.minute_bars(brute_force.trades(path, content) or [], date.fromisoformat(named[3]))
+            owners = [instrument[1:] for instrument, vendor_symbol in instruments.items() if vendor_symbol == named[2]]
+            expected += [(named[1], *owner, *bar) for owner in owners for bar in bars]
+    assert len({row[0] for row in expected}) > 1
+    assert_same_rows(loads.load_exchange_markets(spark, folder), expected)
 
 
 def test_listing(spark, folder):
