@@ -56,10 +56,15 @@ class Folder:
         finally:
             stream.close()
         target = self._hadoop_path(name)
-        return not self._fs.exists(target) and self._fs.rename(self._hadoop_path(draft), target)
+        if not self._fs.exists(target) and self._fs.rename(self._hadoop_path(draft), target):
+            return True
+        self.remove(draft)
+        if not self._fs.exists(target):
+            raise OSError(f"could not create {self.path(name)}")
+        return False
 
     def remove(self, name: str) -> None:
-        """Delete a subfolder. Callers pass only names that they generated and wrote themselves."""
+        """Delete a file or a subfolder. Callers pass only names that they generated and wrote themselves."""
         self._fs.delete(self._hadoop_path(name), True)
 
     def _hadoop_path(self, name: str):

@@ -7,6 +7,7 @@ source of its own in the lake, and is read, refreshed, exported and dropped like
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def load_markets(
     def load(source: str) -> Run:
         first, last = daily_archives(landing.table("vendor_files"), source).agg(F.min("day"), F.max("day")).first()
         job = update_source if source in lake.sources() else add_source
-        return job(lake, landing, source, start or first, end or last).run
+        return job(lake, landing, source, start or first or date.today(), end or last).run
 
     sources = [market_source(market) for market in dict.fromkeys(as_list(markets))]
     return with_market(lake.store.read_runs(LOAD_LOG, *run_concurrently(lake.spark, load, sources)))

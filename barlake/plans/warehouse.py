@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from barlake.lake.store import Change, Store
 from barlake.lake.tables import Table
 from barlake.schemas import OHLCV_SCHEMA
+from barlake.session import shuffle_partitions
 
 DATA_SOURCE = Table("data_source", "id bigint, name string")
 PRODUCT = Table("product", "id bigint, name string")
@@ -21,7 +22,6 @@ OHLCV_BAR = Table(
     partition_by=("data_source_id", "bar_type"),
 )
 
-_TASKS_PER_CORE = 4
 # The low 33 bits of Spark's monotonically increasing id number the rows of a task.
 _ROW_IN_TASK = (1 << 33) - 1
 
@@ -53,7 +53,7 @@ class ParquetWarehouse:
     def add(self, table: Table, rows: DataFrame) -> None:
         """The writing tasks take turns in giving out ids, so that takes no shuffle and leaves only small gaps."""
         highest = self.read(table).agg(F.max("id")).first()[0] if self._store.partitions(table) else None
-        n_tasks = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks = shuffle_partitions(rows.sparkSession)
         turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
         new_id = turn * n_tasks + F.spark_partition_id() + (highest or 0) + 1
         self._store.write(Change(table, rows.coalesce(n_tasks).withColumn("id", new_id)))

@@ -80,6 +80,10 @@ class LiveTable:
         """The table as it stands. The frame stays readable until its days have been rewritten twice."""
         return self.present(self.merge(store.read(self.table)))
 
+    def unused_paths(self, store: Store) -> list[str]:
+        """The replaced folders that the stream has not deleted: the latest of each day, and those of earlier runs."""
+        return store.unused_folders(self.table)
+
     def _fold(self, store: Store, run: Run) -> None:
         """Rewrite the partitions that are due. What their previous rewrite replaced is deleted only now."""
         if due := upkeep.outgrown(store, run, self.table):

@@ -184,6 +184,8 @@ def test_twenty_batches_on_one_day_leave_only_a_few_times_the_live_table_on_disk
     bars = rows_of(trades.MINUTE_BARS.read(lake.store), "ts", "open", "close", "n_trades")
     assert bars == [(at(minute), n % 10, n % 10 + 10, 2) for n, minute in enumerate(minutes)]
     assert n_stored_rows(lake.store.root.location) <= 4 * len(bars)
+    n_unused = sum(map(n_stored_rows, trades.MINUTE_BARS.unused_paths(lake.store)))
+    assert n_stored_rows(lake.store.root.location) - n_unused == lake.store.read(trades.MINUTE_BARS.table).count()
 
 
 def test_small_corrections_are_appended_and_only_now_and_then_rewrite_their_day(spark, tmp_path, lake):
