@@ -2,43 +2,42 @@
 
 No model is ever held in one place:
 
-1. Documents are dealt into blocks, and each block is exploded into its n-grams, which are counted within the block.
-2. These rows are partitioned by the n-gram's hash. Each bucket sums them to its part of the count table and joins that
-   table back to them.
-3. The joined rows return to their block, where every word backs off to its longest known n-gram and the logarithms are
-   summed per document.
-
-A block sends an n-gram once however often it occurs, so frequent words make no bucket larger than the others. The rows
-that one block sends to one bucket travel as a single sorted, compressed run, at about five bytes for an n-gram.
+1. Documents are dealt into blocks, and each block is exploded into its distinct n-grams with their counts.
+2. These are partitioned by hash and summed to the count table.
+3. The count table is joined to the exploded n-grams, bucket by bucket.
+4. The joined counts return to their block, where every word backs off to its longest known n-gram and the logarithms
+   are summed per document.
+
+A block sends an n-gram once however often it occurs, so frequent words make no bucket larger than the others. The
+n-grams of one block and bucket share a row, as a sorted run that takes about five bytes for each. The more blocks there
+are, the shorter the runs, down to a row per n-gram; no step costs more than that.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
-from barlake.llm.batches import as_list, offsets
-from barlake.llm.joins import shuffle_partitions
+from barlake.llm.batches import as_bytes, as_list, text_udf
+from barlake.llm.runs import pack_runs, unpack_runs
 from barlake.llm.words import WITHOUT_PUNCTUATION, Words
+from barlake.session import shuffle_partitions
 
-# Of a billion distinct n-grams of one length, about seven pairs share a hash and so a count.
-HASH_BITS = 56
 SMALLEST_BLOCK_BYTES = 256 << 10
 # The odd multiplier of Fibonacci hashing.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-_RUN_KEY = [("block", pa.int64()), ("n", pa.int32()), ("bucket", pa.int64())]
-_RUNS = pa.schema([*_RUN_KEY, ("hashes", pa.binary()), ("counts", pa.binary())])
-_JOINED_RUNS = pa.schema([*_RUN_KEY, ("totals", pa.binary())])
+_BUCKET = ["n", "bucket"]
+_COUNTS = "n long, bucket long, hashes binary, counts binary"
 _SCORES = "doc_id long, n_words long, n_backoffs long, n_unknown long, log10_score double"
 
 
@@ -48,6 +47,7 @@ def stupid_backoff_scores(
     order: int = 3,
     backoff: float = 0.4,
     block_bytes: int = 8 << 20,
+    hash_bits: int = 53,
 ) -> DataFrame:
     """Score every document by the n-gram counts of all of ``corpus``, or by default of all the other documents.
 
@@ -59,86 +59,128 @@ def stupid_backoff_scores(
     ``perplexity``. A text without words scores 0 and has a null perplexity. Each row is a document of its own, so a
     repeated row is predicted by its twin.
 
-    A task needs about twenty times ``block_bytes`` of memory. Runs get shorter as the number of blocks grows, so give
-    a very large corpus the largest blocks that its executors can hold.
+    A task needs about twenty times ``block_bytes`` of memory, and larger blocks shuffle less. N-grams are known by a
+    hash of ``hash_bits``, up to 62. By default, among a billion distinct ones, one in nine million shares its count.
     """
-    if order < 1 or not 0 < backoff <= 1:
-        raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
-    blocks, n_buckets = _deal(docs, block_bytes)
-    if corpus is None:
-        runs = _explode(blocks, order, n_buckets)
-    else:
-        corpus_blocks, n_corpus_blocks = _deal(corpus, block_bytes)
-        n_buckets += n_corpus_blocks
-        asking = _explode(blocks, order, n_buckets).drop("counts")
-        runs = _explode(corpus_blocks, order, n_buckets).drop("block").unionByName(asking, allowMissingColumns=True)
-    joined = runs.groupBy("n", "bucket").applyInArrow(_count_and_join, from_arrow_schema(_JOINED_RUNS))
+    if order < 1 or not 0 < backoff <= 1 or not 0 < hash_bits <= 62:
+        raise ValueError("order must be at least 1, backoff above 0 and at most 1, and hash_bits at most 62")
     leave_out = corpus is None
+    blocks, n_blocks = _deal(docs, block_bytes)
+    corpus_blocks, n_corpus_blocks = (None, 0) if leave_out else _deal(corpus, block_bytes)
+    ngrams = _Ngrams(order, hash_bits, n_blocks + n_corpus_blocks)
+
+    def explode(texts: GroupedData) -> DataFrame:
+        return texts.applyInArrow(lambda block: ngrams.explode(block), f"{_COUNTS}, block long")
+
+    exploded = explode(blocks)
+    counted = exploded if leave_out else explode(corpus_blocks)
+    # An n-gram that occurs only once is in no other document, so leaving documents out needs no row for it.
+    count_table = counted.groupBy(*_BUCKET).applyInArrow(lambda runs: ngrams.count(runs, 1 + leave_out), _COUNTS)
+    joined = (
+        exploded.groupBy(*_BUCKET)
+        .cogroup(count_table.groupBy(*_BUCKET))
+        .applyInArrow(lambda runs, counts: ngrams.join(runs, counts), "n long, bucket long, block long, totals binary")
+    )
 
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
         words = _words(block)
-        return _sum_scores(block["doc_id"], words, _counts_by_word(words, totals, order, leave_out), backoff)
+        return _sum_scores(block["doc_id"], words, ngrams.counts_by_word(words, totals, leave_out), backoff)
 
     scores = blocks.cogroup(joined.groupBy("block")).applyInArrow(score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
+@dataclass(frozen=True)
+class _Ngrams:
+    """The work of single tasks. A bucket is a range of the hashes of one length of n-grams."""
+
+    order: int
+    hash_bits: int
+    n_buckets: int
+
+    def explode(self, block: pa.Table) -> pa.Table:
+        by_length = ((n, np.unique(hashes, return_counts=True)) for n, _, hashes in self._hash(_words(block)))
+        runs = pa.concat_tables(self._as_runs(n, *distinct) for n, distinct in by_length)
+        return runs.append_column("block", pa.repeat(block["block"][0], len(runs)))
+
+    def count(self, runs: pa.Table, fewest: int) -> pa.Table:
+        hashes, rows = np.unique(self._hashes_of(runs)[0], return_inverse=True)
+        totals = np.bincount(rows, unpack_runs(runs["counts"])[0]).astype(np.int64)
+        return self._as_runs(runs["n"][0].as_py(), hashes[totals >= fewest], totals[totals >= fewest])
+
+    def join(self, runs: pa.Table, count_table: pa.Table) -> pa.Table:
+        """A left join that keeps the order of each run. An n-gram that the table lacks gets 0."""
+        (wanted, bounds), known = self._hashes_of(runs), self._hashes_of(count_table)[0]
+        rows = np.searchsorted(known, wanted)
+        totals = np.append(unpack_runs(count_table["counts"])[0], 0)[rows] * (np.append(known, -1)[rows] == wanted)
+        return runs.select([*_BUCKET, "block"]).append_column("totals", pack_runs(totals, bounds))
+
+    def counts_by_word(self, words: Words, joined: pa.Table, leave_out: bool) -> Iterator[np.ndarray]:
+        """For each length, the count of the n-gram that ends in each word; NaN where a text has too few words yet."""
+        owners = words.owners()
+        for n, ends, hashes in self._hash(words):
+            totals = unpack_runs(joined.filter(pc.equal(joined["n"], n)).sort_by("bucket")["totals"])[0]
+            rows = np.unique(hashes, return_inverse=True)[1]
+            counts = np.full(len(owners), np.nan)
+            counts[ends] = totals[rows]
+            if leave_out:
+                _, own, times = np.unique(owners[ends] * len(totals) + rows, return_inverse=True, return_counts=True)
+                counts[ends] -= times[own]
+            yield np.maximum(counts, 0)
+
+    def _hash(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length: which words end an n-gram, and its hash.
+
+        Every word also ends the empty n-gram, whose count is thus the size of the corpus.
+        """
+        vocabulary, places = words.vocabulary()
+        word_hashes = np.fromiter(map(xxh64_intdigest, vocabulary), np.uint64, len(vocabulary))[places]
+        positions = np.arange(len(places)) - np.repeat(words.bounds[:-1], words.counts())
+        hashes = np.zeros(len(places), np.uint64)
+        for n in range(self.order + 1):
+            if n:
+                hashes = (np.roll(hashes ^ hashes >> 29, 1) * MIXER + word_hashes) * MIXER
+            ends = positions >= n - 1
+            yield n, ends, (hashes[ends] >> (64 - self.hash_bits)).view(np.int64)
+
+    def _bucket_width(self) -> int:
+        return (1 << self.hash_bits) // self.n_buckets + 1
+
+    def _as_runs(self, n: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """A row for each bucket of sorted hashes. Each is stored as its distance from the last, or from the edge."""
+        buckets, within = np.divmod(hashes, self._bucket_width())
+        firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
+        gaps, bounds = np.diff(within, prepend=0), np.append(firsts, len(hashes))
+        gaps[firsts] = within[firsts]
+        cells = {"hashes": pack_runs(gaps, bounds), "counts": pack_runs(counts, bounds)}
+        return pa.table({"n": np.full(len(firsts), n), "bucket": buckets[firsts], **cells})
+
+    def _hashes_of(self, runs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all runs, and the bounds between the runs."""
+        gaps, bounds = unpack_runs(runs["hashes"])
+        sums, firsts = np.cumsum(gaps), bounds[:-1]
+        shifts = runs["bucket"].to_numpy() * self._bucket_width() + gaps[firsts] - sums[firsts]
+        return sums + np.repeat(shifts, np.diff(bounds)), bounds
+
+
 def _deal(docs: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
-    """Group documents into blocks by a hash of their content, so that a rerun task builds the same blocks."""
+    """Group compressed texts into blocks by a hash of their content, so that a rerun task builds the same blocks."""
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     to_fill_cluster = min(shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / SMALLEST_BLOCK_BYTES))
     n_blocks = max(math.ceil(n_bytes / block_bytes), to_fill_cluster)
-    rows = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block"),
-        F.col("doc_id").cast("long"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
-    return rows.groupBy("block"), n_blocks
-
 
-def _explode(blocks: GroupedData, order: int, n_buckets: int) -> DataFrame:
-    """Each block's distinct n-grams with their counts, as one run per length and range of hashes."""
+    def compress(texts: pa.Array) -> pa.Array:
+        plain = (text.translate(WITHOUT_PUNCTUATION) for text in as_bytes(texts))
+        return pa.array(map(ZstdCompressor(1).compress, plain), pa.binary())
 
-    def explode(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        runs = []
-        for n, _, hashes in _ngrams(_words(block), order):
-            hashes, counts = np.unique(hashes, return_counts=True)
-            buckets, firsts = np.unique(hashes // ((1 << HASH_BITS) // n_buckets + 1), return_index=True)
-            for bucket, run, times in zip(buckets.tolist(), np.split(hashes, firsts[1:]), np.split(counts, firsts[1:])):
-                gaps = np.diff(run, prepend=np.uint64(0))
-                runs.append(dict(zip(_RUNS.names, (key[0].as_py(), n, bucket, _pack(gaps), _pack(times)))))
-        return pa.Table.from_pylist(runs, _RUNS)
-
-    return blocks.applyInArrow(explode, from_arrow_schema(_RUNS))
-
-
-def _count_and_join(runs: pa.Table) -> pa.Table:
-    """Sum one bucket's runs to its count table, and give each run that has a block the totals of its n-grams."""
-    hashes = [np.cumsum(_unpack(gaps)) for gaps in as_list(runs["hashes"])]
-    ngrams, rows = np.unique(np.concatenate(hashes), return_inverse=True)
-    rows_by_run = np.split(rows, offsets([len(run) for run in hashes])[1:-1])
-    count_table = np.zeros(len(ngrams), np.uint64)
-    for rows, counts in zip(rows_by_run, as_list(runs["counts"])):
-        if counts is not None:
-            count_table[rows] += _unpack(counts)
-    asking = runs["block"].is_valid()
-    totals = [_pack(count_table[rows]) for rows, asks in zip(rows_by_run, as_list(asking)) if asks]
-    return runs.select(["block", "n", "bucket"]).filter(asking).append_column("totals", pa.array(totals, pa.binary()))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block")
+    rows = docs.select(block, F.col("doc_id").cast("long"), text_udf(compress, "binary")("text").alias("compressed"))
+    return rows.groupBy("block"), n_blocks
 
 
-def _counts_by_word(words: Words, joined: pa.Table, order: int, leave_out: bool) -> Iterator[np.ndarray]:
-    """For each length, the count of the n-gram that ends in each word; NaN where a text has too few words yet."""
-    owners = words.owners()
-    for n, ends, hashes in _ngrams(words, order):
-        runs = joined.filter(pc.equal(joined["n"], n)).sort_by("bucket")
-        totals = np.concatenate([np.zeros(0), *map(_unpack, as_list(runs["totals"]))])
-        ngrams = np.unique(hashes, return_inverse=True)[1]
-        counts = np.full(len(owners), np.nan)
-        counts[ends] = totals[ngrams]
-        if leave_out:
-            _, own, own_counts = np.unique(owners[ends] * len(totals) + ngrams, return_inverse=True, return_counts=True)
-            counts[ends] -= own_counts[own]
-        yield counts
+def _words(block: pa.Table) -> Words:
+    texts = map(ZstdDecompressor().decompress, as_list(block["compressed"]))
+    return Words.split(pa.array(texts, pa.binary()), WITHOUT_PUNCTUATION)
 
 
 def _sum_scores(doc_ids: pa.ChunkedArray, words: Words, counts: Iterator[np.ndarray], backoff: float) -> pa.Table:
@@ -146,7 +188,8 @@ def _sum_scores(doc_ids: pa.ChunkedArray, words: Words, counts: Iterator[np.ndar
     unknown = shorter == 0
     ratios, steps = np.maximum(shorter, 1) / np.maximum(corpus_size, 1), unknown.astype(np.int32)
     for longer in counts:
-        np.divide(longer, np.roll(shorter, 1), out=ratios, where=(longer > 0) & (np.roll(shorter, 1) > 0))
+        context = np.roll(shorter, 1)
+        np.divide(longer, context, out=ratios, where=(longer > 0) & (context > 0))
         steps += longer == 0
         shorter = longer
     owners = words.owners()
@@ -163,32 +206,3 @@ def _sum_scores(doc_ids: pa.ChunkedArray, words: Words, counts: Iterator[np.ndar
             "log10_score": per_document(np.log10(ratios) + steps * math.log10(backoff), np.float64),
         }
     )
-
-
-def _words(block: pa.Table) -> Words:
-    return Words.split(block["text"], WITHOUT_PUNCTUATION)
-
-
-def _ngrams(words: Words, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length: which words end an n-gram, and its hash.
-
-    Every word also ends the empty n-gram, whose count is thus the size of the corpus.
-    """
-    vocabulary, places = words.vocabulary()
-    word_hashes = np.fromiter(map(xxh64_intdigest, vocabulary), np.uint64, len(vocabulary))[places]
-    positions = np.arange(len(places)) - np.repeat(words.bounds[:-1], words.counts())
-    hashes = np.zeros(len(places), np.uint64)
-    for n in range(order + 1):
-        if n:
-            hashes = (np.roll(hashes ^ hashes >> 29, 1) * MIXER + word_hashes) * MIXER
-        ends = positions >= n - 1
-        yield n, ends, hashes[ends] >> (64 - HASH_BITS)
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress whole numbers. Like bytes are put side by side, so that unused high bytes take no room."""
-    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()

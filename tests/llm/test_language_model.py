@@ -4,9 +4,13 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from barlake.llm.language_model import stupid_backoff_scores
+from barlake.llm.runs import pack_runs, unpack_runs
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -46,7 +50,7 @@ def test_a_document_is_not_predicted_by_itself_but_by_its_copy(spark):
     assert rows_of(scores, "doc_id", "n_unknown", "n_backoffs") == [(0, 4, 9), (1, 0, 0), (2, 0, 0)]
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 1 << 20), (3, 4000), (5, 50_000)])
+@pytest.mark.parametrize(("order", "block_bytes"), [(1, 1 << 20), (3, 40), (5, 50_000)])
 def test_scores_match_a_plain_model_however_the_corpus_is_cut(spark, order, block_bytes):
     texts = [*ODD_TEXTS, *map(prose, range(40)), *["the same hot line"] * 25]
     counts = count_ngrams(texts, order)
@@ -65,6 +69,17 @@ def test_counts_are_neither_broadcast_nor_sent_through_one_task(spark):
     assert "Broadcast" not in plan and "SinglePartition" not in plan
 
 
+def test_the_widest_hashes_give_the_same_scores(spark):
+    docs = documents(spark, map(prose, range(60)))
+    assert_same_rows(stupid_backoff_scores(docs, block_bytes=1000, hash_bits=62), stupid_backoff_scores(docs))
+
+
+@given(st.lists(st.lists(st.integers(0, 2**63 - 1))))
+def test_runs_of_numbers_survive_packing(runs):
+    numbers, bounds = np.array(sum(runs, []), np.int64), np.cumsum([0, *map(len, runs)])
+    assert [part.tolist() for part in unpack_runs(pack_runs(numbers, bounds))] == [numbers.tolist(), bounds.tolist()]
+
+
 def test_an_order_below_one_is_refused(spark):
     with pytest.raises(ValueError, match="order"):
         stupid_backoff_scores(documents(spark, []), order=0)
