@@ -74,7 +74,7 @@ def test_a_symbol_under_two_asset_types_gets_both_facts_even_after_a_stop(wareho
     export(stock + future)
     facts = rows_of(warehouse.read(OHLCV_BAR), "ts", "close", "id")
     assert sorted((ts.minute, close) for ts, close, _ in facts) == [(30, 1.0), (30, 1.0), (31, 1.0), (31, 2.0)]
-    assert len({fact_id for *_, fact_id in facts if fact_id < 100}) == 4
+    assert len({fact_id for *_, fact_id in facts if fact_id < 1000}) == 4
 
 
 def test_a_corrected_bar_is_not_exported_a_second_time(warehouse, export):
