@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,7 +23,7 @@ from barlake.llm.word_memo import WordMemo
 
 TOKEN_SCHEMA = "doc_id long, offset long, n_tokens long, ids array<int>"
 SHARD_SCHEMA = "shard int, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, start long"
-TEXTS_PER_CALL = 1024
+WORDS_PER_CALL = 256
 
 
 def write_token_files(
@@ -104,11 +104,31 @@ def _encoder(definition: str, end_id: int, word_by_word: bool) -> Callable[[pa.A
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> Iterator[list[int]]:
-        for some in batched(texts, TEXTS_PER_CALL):
-            yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(list(some), add_special_tokens=False))
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    if word_by_word:
-        memo = WordMemo(encode)
-        return lambda texts: memo.encode(texts, ending=[end_id])
-    return lambda texts: pa.array([[*ids, end_id] for ids in encode(as_list(texts))], pa.list_(pa.int32()))
+    if not word_by_word:
+        return lambda texts: pa.array([[*ids, end_id] for ids in encode(as_list(texts))], pa.list_(pa.int32()))
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    word_ends = {token for text, token in tokenizer.get_vocab().items() if suffix and text.endswith(suffix)}
+    memo = WordMemo(lambda words: _encode_words(words, encode, word_ends))
+    return lambda texts: memo.encode(texts, ending=[end_id])
+
+
+def _encode_words(
+    words: list[str], encode: Callable[[list[str]], list[list[int]]], word_ends: set[int]
+) -> Iterator[list[int]]:
+    """Each word's ids. The library spends more time on starting a text than on one word of it.
+
+    So where tokens mark the ends of words, words of letters are sent as one text and cut apart again. Each has at least
+    one such token, so the cut is right whenever there are just as many of these as words.
+    """
+    for some in batched(words, WORDS_PER_CALL):
+        plain = [word for word in some if word_ends and word.lstrip(" \n").isalpha()]
+        (ids,) = encode([" ".join(plain)])
+        cuts = [0, *(place for place, token in enumerate(ids, 1) if token in word_ends)]
+        together = zip(plain, pairwise(cuts)) if len(cuts) == len(plain) + 1 else ()
+        found = {word: ids[start:stop] for word, (start, stop) in together}
+        others = [word for word in some if word not in found]
+        found.update(zip(others, encode(others)))
+        yield from map(found.get, some)

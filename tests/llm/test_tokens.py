@@ -118,6 +118,13 @@ def test_token_files_hold_all_ids_in_the_order_of_the_documents(spark, configure
     assert rows_of(token_file_index(spark, corpus)) == expected
 
 
+def test_a_word_that_the_tokenizer_splits_does_not_shift_its_neighbours(spark, libraries, tmp_path):
+    texts = ["first İstanbul", "second third", "third first"]
+    write_token_files(documents(spark, texts), str(tmp_path), tokenizer_file(WORD_TOKENIZER), end_id=2)
+    expected = [(n, [*ids, 2]) for n, ids in enumerate(encode_all(libraries[WORD_TOKENIZER], texts))]
+    assert rows_of(read_token_files(spark, str(tmp_path)), "doc_id", "ids") == expected
+
+
 def test_null_and_tied_ids_have_a_fixed_place_and_a_folder_is_never_overwritten(spark, tmp_path):
     docs = frame(spark, SCHEMAS["documents"], [(1, "b"), (1, "a"), (None, "c"), (1, "a")])
     write_token_files(docs, str(tmp_path), tokenizer_file(BYTE_TOKENIZER), end_id=9, word_by_word=False)
