@@ -18,18 +18,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from ahocorasick import Automaton
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from barlake.llm.batches import concatenate_runs, offsets, per_worker, text_udf
+from barlake.llm.batches import as_arrays, concatenate_runs, offsets, per_worker, struct_of, text_udf
 from barlake.llm.word_memo import WordMemo
 
 # The split pattern of byte-level tokenizers, with placeholders for letters, numbers and white space.
 SPLIT_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 # The bytes that vocabulary files write as themselves. The others are written, in order, as U+0100 and up.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-REMEMBERED_PAIRS = 1 << 18
+REMEMBERED_PAIRS = 1 << 17
+REMEMBERED_WORDS = 600_000
 ROWS_PER_STEP = 256
 
 
@@ -38,9 +39,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Special tokens are recognised in the text but never added. Null and empty texts have no ids.
     """
-    vocabulary = read_vocabulary(tokenizer_path)
-    memo = per_worker(docs.sparkSession, lambda: WordMemo(PrefixEncoder(vocabulary).encode_all))
-    encode = text_udf(lambda texts: memo().encode(texts), "array<int>")
+    encode = text_udf(_encoder(docs.sparkSession, read_vocabulary(tokenizer_path)), "array<int>")
     return docs.select("doc_id", encode("text").alias("ids"))
 
 
@@ -49,7 +48,24 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Unknown and null ids are skipped, a null list gives the empty text, and bytes that are no UTF-8 become U+FFFD.
     """
-    return encoded.withColumn("text", _decoder(encoded.sparkSession, read_vocabulary(tokenizer_path))("ids"))
+    decode = F.arrow_udf(_decoder(encoded.sparkSession, read_vocabulary(tokenizer_path)), "string")
+    return encoded.withColumn("text", decode("ids"))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Both steps in one Python worker, which takes far less memory than one after the other.
+
+    Returns ``doc_id``, ``ids``, the same as little-endian 32-bit integers in ``id_bytes``, and the decoded ``text``.
+    """
+    vocabulary = read_vocabulary(tokenizer_path)
+    encode, decode = _encoder(docs.sparkSession, vocabulary), _decoder(docs.sparkSession, vocabulary)
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return struct_of(ids=ids, id_bytes=[row.astype("<u4").tobytes() for row in as_arrays(ids)], text=decode(ids))
+
+    both = text_udf(round_trip, "struct<ids array<int>, id_bytes binary, text string>")
+    return docs.select("doc_id", both("text").alias("found")).select("doc_id", "found.*")
 
 
 class PrefixEncoder:
@@ -154,7 +170,12 @@ def _characters(character_class: str) -> str:
     return "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
 
 
-def _decoder(spark: SparkSession, vocabulary: dict) -> Callable[[Column | str], Column]:
+def _encoder(spark: SparkSession, vocabulary: dict) -> Callable[[pa.Array], pa.Array]:
+    memo = per_worker(spark, lambda: WordMemo(PrefixEncoder(vocabulary).encode_all, REMEMBERED_WORDS))
+    return lambda texts: memo().encode(texts)
+
+
+def _decoder(spark: SparkSession, vocabulary: dict) -> Callable[[pa.Array], pa.Array]:
     n_ids = max(vocabulary["bytes"]) + 1
     token_bytes = pa.array([vocabulary["bytes"].get(token, b"") for token in range(n_ids + 1)], pa.binary())
     table = per_worker(spark, lambda: token_bytes)
@@ -169,4 +190,4 @@ def _decoder(spark: SparkSession, vocabulary: dict) -> Callable[[Column | str],
             texts.append(pa.array([data.decode(errors="replace") for data in joined], pa.string()))
         return pa.concat_arrays(texts)
 
-    return F.arrow_udf(decode, "string")
+    return decode

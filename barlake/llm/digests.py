@@ -32,14 +32,10 @@ def ids_crc32(ids: Column | str) -> Column:
 
 
 def round_trip_digests() -> list[Column]:
-    """The number of ``ids``, their SHA-256 as little-endian 32-bit integers, and that of the decoded ``text``."""
-
-    def digest(lists: pa.Array) -> pa.Array:
-        return pa.array([sha256(row.astype("<u4")).hexdigest() for row in as_arrays(lists)], pa.string())
-
+    """The number of ``ids``, and the SHA-256 of the ``id_bytes`` and of the decoded ``text``."""
     return [
         F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(digest, "string")("ids").alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     ]
 

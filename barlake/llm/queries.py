@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm.bpe import decode_documents, encode_documents
+from barlake.llm.bpe import encode_and_decode
 from barlake.llm.decontamination import find_contamination
 from barlake.llm.digests import ids_crc32, round_trip_digests
 from barlake.llm.exact_dedup import find_exact_duplicates
@@ -118,9 +118,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode each document, and give its number of tokens and checksums of both results."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    encoded = encode_documents(read_table(spark, folder, "documents"), tokenizer)
-    return decode_documents(encoded, tokenizer).select("doc_id", *round_trip_digests())
+    round_trip = encode_and_decode(read_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER))
+    return round_trip.select("doc_id", *round_trip_digests())
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
