@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.llm.bpe import decode_documents, encode_documents
+from barlake.llm.bpe import encode_and_decode
 from barlake.llm.decontamination import drop_contaminated
 from barlake.llm.digests import round_trip_digests
 from barlake.llm.exact_dedup import drop_exact_duplicates
@@ -42,8 +42,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, with checksums of them and of the text that they decode to."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    return decode_documents(encode_documents(docs, tokenizer), tokenizer).select("doc_id", *round_trip_digests(), "ids")
+    return encode_and_decode(docs, tokenizer_file(BYTE_TOKENIZER)).select("doc_id", *round_trip_digests(), "ids")
 
 
 STAGES = [
