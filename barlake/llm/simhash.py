@@ -18,6 +18,7 @@ from barlake.scratch import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
+HASHES_PER_STEP = 8192
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -33,8 +34,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
         for row, (first, stop) in enumerate(pairwise(words.bounds.tolist())):
             if length := min(shingle_words, stop - first):
                 firsts = np.arange(first, stop - length + 1)
-                bits = np.unpackbits(words.hash_phrases(firsts, firsts + length).view(np.uint8)).reshape(-1, 64)
-                majorities[row] = bits.sum(axis=0, dtype=np.uint32) > len(firsts) // 2
+                majorities[row] = _count_bits(words.hash_phrases(firsts, firsts + length)) > len(firsts) // 2
         return pa.array(np.packbits(majorities).view(np.int64))
 
     return text_udf(fingerprints, "long")(text)
@@ -73,3 +73,9 @@ def drop_near_duplicates(
     """Keep the row with the smallest id of each component, with any repeats of that row. Rows with a null id stay."""
     found = find_near_duplicates(docs, shingle_words, max_distance)
     return without(docs, found.where(F.col("component_id") != F.col("doc_id")))
+
+
+def _count_bits(hashes: np.ndarray) -> np.ndarray:
+    """How often each bit is set. Bits are unpacked in steps, as they take eight times the room."""
+    steps = (hashes[first : first + HASHES_PER_STEP] for first in range(0, len(hashes), HASHES_PER_STEP))
+    return sum(np.unpackbits(step.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32) for step in steps)
