@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 Value = TypeVar("Value")
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_udf(describe: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """A column function from a function of an array of texts. That function sees no nulls, and only small slices."""
+    limit_batches(SparkSession.active())
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -31,10 +33,19 @@ def text_udf(describe: Callable[[pa.Array], pa.Array], result_type: str) -> Call
     return F.arrow_udf(run, result_type)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python small batches, unless the session has chosen a size.
+
+    By default a batch of texts grows to tens of megabytes, and is copied several times outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def slices(texts: pa.Array) -> list[slice]:
-    """Cut texts into runs of rows that hold at most ``SLICE_BYTES`` beside their first text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    firsts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1)).tolist()
+    """Cut texts into runs of rows that hold at most ``SLICE_BYTES`` beside their last text."""
+    starts = offsets(pc.binary_length(texts).to_numpy())[:-1]
+    firsts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1)).tolist()
     return [slice(first, stop) for first, stop in pairwise([*firsts, len(texts)])]
 
 

@@ -12,7 +12,7 @@ import json
 import re
 import sys
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -76,16 +76,17 @@ class PrefixEncoder:
         self._special_ids = vocabulary["special_ids"]
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._split_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        self._merge_ranks: dict[tuple[int, int], int] = {}
-        self._origins = {token: (-1, token, token) for token, data in vocabulary["bytes"].items() if len(data) == 1}
+        merge_ranks: dict[tuple[int, int], int] = {}
+        origins = {token: (-1, token, token) for token, data in vocabulary["bytes"].items() if len(data) == 1}
+        stay_apart = partial(_stay_apart, merge_ranks, origins)
         for rank, (left, right, merged) in enumerate(vocabulary["merges"]):
             # A merge whose two halves never stand side by side is dead, and its token is never a candidate.
-            if left in self._origins and right in self._origins and self._stay_apart(left, right):
-                self._merge_ranks[left, right] = rank
-                self._origins[merged] = (rank, left, right)
-        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
+            if left in origins and right in origins and stay_apart(left, right):
+                merge_ranks[left, right] = rank
+                origins[merged] = (rank, left, right)
+        self._compatible = lru_cache(REMEMBERED_PAIRS)(stay_apart)
         self._suffixes = Automaton()
-        for token in self._origins:
+        for token in origins:
             data = vocabulary["bytes"][token]
             self._suffixes.add_word(data.decode("latin-1"), (token, len(data)))
         self._suffixes.make_automaton()
@@ -117,22 +118,24 @@ class PrefixEncoder:
             end = back_pointers[end]
         return ids[::-1]
 
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether BPE turns the bytes of two tokens into just these two.
-
-        Their merges are undone, latest first. At no time may the two parts that meet at the border have a merge of
-        their own that would have come sooner. Of two equal merges, the left one comes first.
-        """
-        next_rank = sys.maxsize
-        while self._merge_ranks.get((left, right), next_rank) >= next_rank:
-            (left_rank, _, left_tail), (right_rank, right_head, _) = self._origins[left], self._origins[right]
-            if left_rank > right_rank:
-                left, next_rank = left_tail, left_rank
-            elif right_rank >= 0:
-                right, next_rank = right_head, right_rank + 1
-            else:
-                return True
-        return False
+
+def _stay_apart(merge_ranks: dict, origins: dict, left: int, right: int) -> bool:
+    """Whether BPE turns the bytes of two tokens into just these two.
+
+    Their merges, of which ``origins`` has the rank and the halves, are undone, latest first. At no time may the two
+    parts that meet at the border have a merge of their own that would have come sooner. Of two equal merges, the left
+    one comes first.
+    """
+    next_rank = sys.maxsize
+    while merge_ranks.get((left, right), next_rank) >= next_rank:
+        (left_rank, _, left_tail), (right_rank, right_head, _) = origins[left], origins[right]
+        if left_rank > right_rank:
+            left, next_rank = left_tail, left_rank
+        elif right_rank >= 0:
+            right, next_rank = right_head, right_rank + 1
+        else:
+            return True
+    return False
 
 
 def read_vocabulary(path: str) -> dict:
