@@ -1,4 +1,4 @@
-"""Running vectorised Python over a text column, a few megabytes at a time."""
+"""Running vectorised Python over a text column, a megabyte at a time."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 Value = TypeVar("Value")
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -29,6 +29,7 @@ def text_udf(describe: Callable[[pa.Array], pa.Array], result_type: str) -> Call
             texts = texts.fill_null("")
             for rows in slices(texts):
                 yield describe(texts[rows])
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result_type)
 

@@ -29,8 +29,8 @@ from barlake.llm.word_memo import WordMemo
 SPLIT_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 # The bytes that vocabulary files write as themselves. The others are written, in order, as U+0100 and up.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-REMEMBERED_PAIRS = 1 << 17
-REMEMBERED_WORDS = 600_000
+REMEMBERED_PAIRS = 80_000
+REMEMBERED_WORDS = 250_000
 ROWS_PER_STEP = 256
 
 
