@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barlake.functions.clock import MINUTE_US, day_of, from_epoch, slot_of
 from barlake.functions.numbers import floor_div, floor_to, is_positive, sum_or_zero
 from barlake.operators.bars import of_type
-from barlake.operators.ordered import in_time_slices, scan_in_slices, sum_before
+from barlake.operators.ordered import scan_in_time, sum_before
 from barlake.operators.quantiles import approximate_quantiles
 from barlake.operators.ticks import TRADE_ORDER
 from barlake.schemas import INSTRUMENT, MIN_BAR
@@ -53,10 +53,9 @@ def turnover_bars(ticks: DataFrame, turnover_per_bar: int = 50_000) -> DataFrame
         .where(F.col("turnover").between(0, MAX_TRADE_TURNOVER))
         .select("vendor_symbol", *TRADE_ORDER, "price", F.floor("turnover").alias("turnover"))
     )
-    sliced = in_time_slices(trades, ["vendor_symbol"], TRADE_ORDER)
     running = {"earlier": sum_before("turnover"), "place": sum_before(F.lit(1))}
     return (
-        scan_in_slices(sliced, ["vendor_symbol"], TRADE_ORDER, F.col("slice"), **running)
+        scan_in_time(trades, ["vendor_symbol"], TRADE_ORDER, **running)
         .groupBy("vendor_symbol", floor_div("earlier", turnover_per_bar).alias("bar_no"))
         .agg(
             from_epoch(F.min("epoch_us")).alias("first_ts"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.clock import MINUTE_US, day_of_epoch, from_epoch
 from barlake.functions.numbers import floor_to, is_finite, ohlcv_without_nan
-from barlake.operators.ordered import last_before, max_before, scan_in_slices, sequence_slice
+from barlake.operators.ordered import max_before, scan_in_slices, sequence_slice, with_previous
 from barlake.operators.quantiles import with_exact_median
 from barlake.schemas import OHLCV, PRICES, SERIES
 
@@ -43,22 +43,30 @@ def audit_trade_files(ticks: DataFrame) -> DataFrame:
     """Count each daily file's repeated, lost, late, misdated and unpriced trades.
 
     A trade is late if an earlier line of its file has a later time, and lost if its id is missing between the file's
-    lowest and highest.
+    lowest and highest. Ids count up, so as bits of a long they shrink 64-fold before they are brought together.
     """
-    lines = ticks.select(*_FILE, "seq", "epoch_us", (F.col("price") > 0).alias("priced"))
-    n_rows = F.count("*")
-    timing = (
+    lines = ticks.select(*_FILE, "seq", "epoch_us", "trade_id", (F.col("price") > 0).alias("priced"))
+    trade_id, n_rows = F.col("trade_id"), F.count("*")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), trade_id.bitwiseAND(63).cast("int"))
+    n_ids = F.bit_count(F.zeroifnull(F.bit_or(bit)))
+    counts = {
+        "n_rows": n_rows,
+        "n_ids": n_ids,
+        "n_repeated": F.count(trade_id) - n_ids,
+        "n_late": F.count_if(F.col("epoch_us") < F.col("latest")),
+        "n_off_day": n_rows - F.count_if(day_of_epoch("epoch_us") == F.col("day")),
+        "n_unpriced": n_rows - F.count_if("priced"),
+    }
+    id_range = [F.min(trade_id).alias("lowest"), F.max(trade_id).alias("highest")]
+    n_missing_ids = F.zeroifnull(F.max("highest") - F.min("lowest") + 1 - F.sum("n_ids"))
+    return (
         scan_in_slices(lines, _FILE, ["seq"], sequence_slice("seq"), latest=max_before("epoch_us"))
+        .groupBy(*_FILE, F.shiftright(trade_id, 6))
+        .agg(*id_range, *[count.alias(name) for name, count in counts.items()])
         .groupBy(*_FILE)
-        .agg(
-            n_rows.alias("n_rows"),
-            F.count_if(F.col("epoch_us") < F.col("latest")).alias("n_late"),
-            (n_rows - F.count_if(day_of_epoch("epoch_us") == F.col("day"))).alias("n_off_day"),
-            (n_rows - F.count_if("priced")).alias("n_unpriced"),
-        )
+        .agg(n_missing_ids.alias("n_missing_ids"), *[F.sum(name).alias(name) for name in counts])
+        .select(*_FILE, "n_rows", "n_repeated", "n_missing_ids", "n_late", "n_off_day", "n_unpriced")
     )
-    audit = timing.join(_id_faults(ticks), _FILE, "left").fillna(0, ["n_repeated", "n_missing_ids"])
-    return audit.select(*_FILE, "n_rows", "n_repeated", "n_missing_ids", "n_late", "n_off_day", "n_unpriced")
 
 
 def flag_price_spikes(
@@ -86,29 +94,9 @@ def quote_revisions(quotes: DataFrame) -> DataFrame:
         for name in OHLCV
     ]
     return (
-        scan_in_slices(deliveries, quoted, ["seq"], sequence_slice("seq"), old=last_before("new"))
+        with_previous(deliveries, quoted, "seq", "new", name="old")
         .where(old != new)
         .select("*", F.inline(F.array(*fields)))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
         .select("seq", "field", *quoted, "fetched_at", "old_value", "new_value")
     )
-
-
-def _id_faults(ticks: DataFrame) -> DataFrame:
-    """Repeated and missing ids per file. Ids count up, so as bits of a long they shrink 64-fold before the shuffle."""
-    trade_id = F.col("trade_id")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), trade_id.bitwiseAND(63).cast("int"))
-    words = (
-        ticks.where(trade_id.isNotNull())
-        .groupBy(*_FILE, F.shiftright(trade_id, 6))
-        .agg(
-            F.bit_count(F.bit_or(bit)).alias("n_distinct"),
-            F.count("*").alias("n_ids"),
-            F.min(trade_id).alias("lowest"),
-            F.max(trade_id).alias("highest"),
-        )
-    )
-    return words.groupBy(*_FILE).agg(
-        (F.sum("n_ids") - F.sum("n_distinct")).alias("n_repeated"),
-        (F.max("highest") - F.min("lowest") + 1 - F.sum("n_distinct")).alias("n_missing_ids"),
-    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.clock import SECOND_US
-from barlake.operators.ordered import Running, in_time_slices, last_before, max_before, scan_in_slices
+from barlake.operators.ordered import Running, last_before, max_before, scan_in_time
 from barlake.operators.ticks import TRADE_ORDER
 from barlake.scratch import materialize
 from barlake.sources.trades import priced
@@ -26,13 +26,12 @@ def describe_trades(ticks: DataFrame) -> DataFrame:
     """The ``seq``, ``day``, ``side`` and situation of every priced trade. No situation looks ahead or at a side."""
 
     def scan(rows: DataFrame, **outputs: Running) -> DataFrame:
-        return scan_in_slices(rows, ["vendor_symbol"], TRADE_ORDER, F.col("slice"), **outputs)
+        return scan_in_time(rows, ["vendor_symbol"], TRADE_ORDER, **outputs)
 
     identity = ["vendor_symbol", *TRADE_ORDER, "day", "side"]
-    trades = in_time_slices(priced(ticks).select(*identity, "price"), ["vendor_symbol"], TRADE_ORDER)
+    trades = priced(ticks).select(*identity, "price")
     steps = scan(trades, last_price=last_before("price"), last_us=max_before("epoch_us")).select(
         *identity,
-        "slice",
         F.nullifzero(F.signum(F.col("price") - F.col("last_price")).cast("int")).alias("change"),
         F.coalesce(F.col("epoch_us") - F.col("last_us") < SECOND_US, F.lit(False)).alias("in_burst"),
     )

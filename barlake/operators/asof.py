@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.ordered import in_time_slices, last_before, scan_in_slices
+from barlake.operators.ordered import last_before, scan_in_time
 
 
 def asof_join(
@@ -19,7 +19,7 @@ def asof_join(
 
     Both sides have ``epoch_us`` and ``seq``; among right rows of one time the highest ``seq`` wins. The right columns
     come back with the prefix ``match_``, null where nothing matches. No pairs are formed: both sides are put in one
-    order and scanned in slices of time, so a busy key spreads over many tasks. ``slicing`` goes to ``in_time_slices``.
+    order and scanned in slices of time, so a busy key spreads over many tasks. ``slicing`` goes to ``scan_in_time``.
     Each side is read more than once, so materialize one that is costly to compute.
     """
     matched = {name: f"match_{name}" for name in right.columns if name not in keys}
@@ -28,8 +28,7 @@ def asof_join(
     both = left.withColumn("_asks", F.lit(True)).unionByName(offers, allowMissingColumns=True).where(can_match)
 
     order = ["epoch_us", "_asks", "seq"]
-    sliced = in_time_slices(both, keys, order, **slicing)
-    asks = scan_in_slices(sliced, keys, order, F.col("slice"), _latest=last_before("_offer")).where("_asks")
+    asks = scan_in_time(both, keys, order, **slicing, _latest=last_before("_offer")).where("_asks")
     latest = F.col("_latest")
     if tolerance_us is not None:
         latest = F.when(F.col("epoch_us") - latest["epoch_us"] <= tolerance_us, latest)

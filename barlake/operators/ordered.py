@@ -7,7 +7,7 @@ the earlier slices comes from a second, small table with one row per slice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -70,21 +70,46 @@ def scan_in_slices(
     ``slice_by`` must never decrease along the order. Keys, slice and order must not be null.
     """
     sliced = rows.withColumn("_slice", slice_by)
-    # Spark sorts fastest on its first column, and the slice tells the most rows apart.
-    slice_keys = ["_slice", *keys]
-    place = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    carried = {f"_inherited_{name}": output for name, output in outputs.items()}
+    return _scan(sliced, _summarize(sliced, keys, order, outputs), keys, order, outputs)
 
-    inherited = (
-        sliced.groupBy(*slice_keys)
-        .agg(*[output.summarize(output.value, place).alias(name) for name, output in carried.items()])
-        .withColumns({name: output.accumulate(F.col(name)).over(earlier_slices) for name, output in carried.items()})
-    )
-    own = sliced.withColumns({name: out.accumulate(out.value).over(earlier_rows) for name, out in outputs.items()})
-    combined = {name: output.combine(F.col(f"_inherited_{name}"), F.col(name)) for name, output in outputs.items()}
-    return own.join(inherited, slice_keys).withColumns(combined).select(*rows.columns, *outputs)
+
+def scan_in_time(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    width_us: int = SLICE_US,
+    max_rows: int = MAX_GROUP_ROWS,
+    **outputs: Running,
+) -> DataFrame:
+    """:func:`scan_in_slices` for rows whose order begins with ``epoch_us``. A slice is a stretch of time.
+
+    A stretch that holds more than ``max_rows`` of one key, as in a burst of trades or after a feed's clock has stuck,
+    is split into even ranges. The summaries show which these are, so finding them takes no pass of its own.
+    """
+    sliced = rows.withColumn("_slice", floor_to("epoch_us", width_us))
+    summaries = materialize(_summarize(sliced, keys, order, outputs))
+    is_crowded = F.col("_n_rows") > max_rows
+    if not summaries.where(is_crowded).isEmpty():
+        crowded = materialize(summaries.where(is_crowded).select("_slice", *keys))
+        ranged = in_even_ranges(sliced.join(crowded, crowded.columns, "left_semi"), keys, order)
+        ranged = ranged.withColumn("_slice", F.struct("_slice", "range_no")).drop("range_no")
+        unsplit = {"_slice": F.struct("_slice", F.lit(0).alias("range_no"))}
+        sliced = sliced.join(crowded, crowded.columns, "left_anti").withColumns(unsplit).unionByName(ranged)
+        summaries = summaries.where(~is_crowded).withColumns(unsplit).union(_summarize(ranged, keys, order, outputs))
+    return _scan(sliced, summaries, keys, order, outputs).select(*rows.columns, *outputs)
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], seq: str, value: str, name: str) -> DataFrame:
+    """Add, as ``name``, the ``value`` of the group's row before, by the unique number ``seq``. It must not be null.
+
+    Only the first and the last row of each slice meet the other slices of their group. With no summaries and no join,
+    this is the cheaper way where most groups are tiny.
+    """
+    own_slice = Window.partitionBy(sequence_slice(seq), *keys).orderBy(seq)
+    is_inner = F.lag(seq).over(own_slice).isNotNull() & F.lead(seq).over(own_slice).isNotNull()
+    within = rows.withColumns({name: F.lag(value).over(own_slice), "_inner_seq": F.when(is_inner, F.col(seq))})
+    slice_ends = Window.partitionBy(*keys, "_inner_seq").orderBy(seq)
+    return within.withColumn(name, F.coalesce(name, F.lag(value).over(slice_ends))).drop("_inner_seq")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: Column, name: str) -> DataFrame:
@@ -113,22 +138,6 @@ def split_by_group_size(rows: DataFrame, keys: Sequence[str], max_rows: int) ->
     return rows.join(crowded, list(keys), "left_anti"), rows.join(crowded, list(keys), "left_semi")
 
 
-def in_time_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], width_us: int = SLICE_US, max_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
-    """Add ``slice`` to rows whose order begins with ``epoch_us``: a stretch of time, or a part of one.
-
-    A stretch that holds more than ``max_rows`` of one key, as in a burst of trades or after a feed's clock has stuck,
-    is split into even ranges.
-    """
-    sliced = rows.withColumn("slice", floor_to("epoch_us", width_us))
-    ordinary, crowded = split_by_group_size(sliced, [*keys, "slice"], max_rows)
-    if crowded is None:
-        return ordinary
-    ranged = ordinary.withColumn("range_no", F.lit(0)).unionByName(in_even_ranges(crowded, keys, order))
-    return ranged.select(*rows.columns, F.struct("slice", "range_no").alias("slice"))
-
-
 def calendar_of(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Each group's distinct days, with their ``position`` from 1 and their ``previous_day`` and ``next_day``.
 
@@ -159,3 +168,28 @@ def merge_intervals(
         .agg(F.min(start).alias(start), F.max(end).alias(end), *[F.sum(name).alias(name) for name in totals])
         .drop("_stretch")
     )
+
+
+def _summarize(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: Mapping[str, Running]
+) -> DataFrame:
+    """One row per slice, with its size and what it hands on to the later slices."""
+    place = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    handed_on = (out.summarize(out.value, place).alias(f"_inherited_{name}") for name, out in outputs.items())
+    return sliced.groupBy("_slice", *keys).agg(F.count("*").alias("_n_rows"), *handed_on)
+
+
+def _scan(
+    sliced: DataFrame, summaries: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: Mapping[str, Running]
+) -> DataFrame:
+    # Spark sorts fastest on its first column, and the slice tells the most rows apart.
+    slice_keys = ["_slice", *keys]
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    carried = {f"_inherited_{name}": output for name, output in outputs.items()}
+
+    inherited = {name: output.accumulate(F.col(name)).over(earlier_slices) for name, output in carried.items()}
+    own = {name: output.accumulate(output.value).over(earlier_rows) for name, output in outputs.items()}
+    combined = {name: output.combine(F.col(f"_inherited_{name}"), F.col(name)) for name, output in outputs.items()}
+    joined = sliced.withColumns(own).join(summaries.withColumns(inherited), slice_keys)
+    return joined.withColumns(combined).select(*sliced.columns, *outputs).drop("_slice")

@@ -1,6 +1,7 @@
 """The operators that split a large ordered group give what one pass over the whole group would."""
 
 import random
+from dataclasses import replace
 from itertools import pairwise
 from statistics import median
 
@@ -12,13 +13,14 @@ from barlake.operators.asof import asof_join
 from barlake.operators.components import connected_components
 from barlake.operators.ordered import (
     in_even_ranges,
-    in_time_slices,
     last_before,
     max_before,
     merge_intervals,
     number_rows,
     scan_in_slices,
+    scan_in_time,
     sum_before,
+    with_previous,
 )
 from barlake.operators.quantiles import with_exact_median
 from tests.support import assert_same_rows, frame, rows_of
@@ -57,11 +59,23 @@ def test_a_group_of_mostly_tied_values_is_numbered_in_several_ranges(spark, conf
 def test_a_burst_at_one_instant_is_split_and_still_scanned_in_order(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [("hot", 50 if seq % 3 else seq, seq) for seq in range(600)]
-    order = ["epoch_us", "seq"]
-    sliced = in_time_slices(frame(spark, "k string, epoch_us bigint, seq bigint", rows), ["k"], order, 100, max_rows=99)
-    assert max(count for _, count in sliced.groupBy("slice").count().collect()) <= 99
-    numbered = number_rows(sliced, ["k"], order, F.col("slice"), "n").drop("slice")
-    assert_same_rows(numbered, [(*row, n) for n, row in enumerate(sorted(rows), 1)])
+    earlier = sum_before(F.lit(1))
+    counts = {"earlier": earlier, "in_slice": replace(earlier, combine=lambda _, own: F.zeroifnull(own) + 1)}
+    ticks = frame(spark, "k string, epoch_us bigint, seq bigint", rows)
+    scanned = scan_in_time(ticks, ["k"], ["epoch_us", "seq"], 100, max_rows=99, **counts)
+    assert scanned.agg(F.max("in_slice")).first()[0] <= 99
+    assert_same_rows(scanned.drop("in_slice"), [(*row, n) for n, row in enumerate(sorted(rows))])
+
+
+@pytest.mark.parametrize("step", [1, 30_000, 10**9])
+def test_the_previous_value_is_found_within_and_across_slices(spark, step):
+    rng = random.Random(4)
+    rows = [(rng.choice(["a", "a", "b", None]), n * step, rng.randint(0, 3)) for n in range(-40, 40)]
+    expected, latest = [], {}
+    for key, seq, value in rows:
+        expected.append((key, seq, value, latest.get(key)))
+        latest[key] = value
+    assert_same_rows(with_previous(frame(spark, "k string, seq long, v int", rows), ["k"], "seq", "v", "old"), expected)
 
 
 def test_intervals_unite_when_nested_touching_or_within_the_gap(spark):

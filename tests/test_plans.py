@@ -110,6 +110,27 @@ def test_time_coverage_reads_and_shuffles_the_bars_once(spark, monkeypatch, tabl
     assert [(plan.count("ReadSchema"), plan.count(") Exchange")) for plan in plans] == [(1, 1)]
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "n_scans"),
+    [
+        (bars.turnover_bars, "zip_trades", 2),
+        (quality.match_trades_asof, "zip_trades", 2),
+        (quality.audit_trade_files, "zip_trades", 2),
+        (quality.quote_revisions, "daily_quotes", 1),
+    ],
+)
+def test_running_values_take_no_needless_scan(spark, monkeypatch, tables, query, table, n_scans):
+    plans = []
+
+    def record(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("barlake.operators.ordered.materialize", record)
+    plans.append(physical_plan(query(spark, tables)))
+    assert sum(plan.count(f"/{table}.parquet") for plan in plans) == n_scans
+
+
 @pytest.mark.parametrize("query", [research.adjust_for_splits, research.backtest_walk_forward])
 def test_jobs_on_whole_daily_histories_take_one_shuffle(spark, tables, query):
     assert physical_plan(query(spark, tables)).count(") Exchange") == 1
