@@ -7,9 +7,9 @@ and then publishes one small file that lists the partition folders now in use::
     ROOT/bars/write=<run id>/source=broker/bar_type=min_bar/period=2024-03-06/part-*.parquet
     ROOT/versions/0000000007.json
 
-A stopped run publishes nothing, and a DataFrame keeps reading the files that it was made from. There is one writer
-at a time: a writer that has been overtaken is refused when it publishes. Threads may share one store object as long
-as they replace different partitions.
+A stopped run publishes nothing, and a DataFrame keeps reading the files that it was made from. A source has one
+writer at a time, and so has a table that is not kept by source: a writer that has been overtaken there is refused when
+it publishes. Threads may share one store object as long as they replace different partitions.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import copy
 import json
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from pathlib import PurePosixPath
@@ -66,6 +66,15 @@ class Run:
     changes: Sequence[Change]
     folders: Mapping[str, Sequence[str]]
 
+    def scopes(self) -> Iterator[str]:
+        """What no other writer may have changed meanwhile. Lines can always be added to a shared log."""
+        for change in self.changes:
+            if change.table.partition_by[:1] == ("source",):
+                yield from map(_scope_of, self.folders[change.table.name])
+                yield from (f"source={source}" for source, *_ in change.replaces)
+            elif change.replaces or not change.table.is_log:
+                yield change.table.name
+
 
 class Store:
     """The tables under one root, as they were when it was opened plus what has been published through it since."""
@@ -80,9 +89,7 @@ class Store:
 
     def refresh(self) -> None:
         """Catch up with what other writers have published."""
-        latest = self.root.last(VERSIONS)
-        unwritten = {"number": 0, "folders": {}, "progress": {}}
-        self._version = json.loads(self.root.read_text(latest)) if latest else unwritten
+        self._version, self._overtaken = self._latest_version(), set()
 
     def reopened(self) -> Store:
         """A separate writer that starts from the latest version."""
@@ -137,18 +144,11 @@ class Store:
     def publish(self, run: Run, progress: Mapping[str, int] | None = None) -> Run:
         """Make a staged run visible, together with the progress of the stream that produced it."""
         with self._lock:
-            folders = dict(self._version["folders"])
-            for change in run.changes:
-                kept = [name for name in self._folders(change.table) if _partition_of(name) not in change.replaces]
-                folders[change.table.name] = [*kept, *run.folders[change.table.name]]
-            version = {
-                "number": self._version["number"] + 1,
-                "folders": folders,
-                "progress": {**self._version["progress"], **(progress or {})},
-            }
-            name = _version_name(version["number"])
-            if (self.root.last(VERSIONS) or "") >= name or not self.root.create_text(name, json.dumps(version)):
-                raise ConcurrentWriteError(f"{self.root.location} has changed; refresh and run again")
+            while True:
+                version = self._next_version(run, progress or {})
+                name = VERSIONS.replace("*", f"{version['number']:010d}")
+                if self.root.create_text(name, json.dumps(version)):
+                    break
             self._version = version
             self._own_folders.update(*run.folders.values())
             self._own_versions.append(name)
@@ -170,6 +170,22 @@ class Store:
                 if not self.root.glob(f"{outer_level}/*"):
                     self.root.remove(str(outer_level))
 
+    def _latest_version(self) -> dict:
+        latest = self.root.last(VERSIONS)
+        return json.loads(self.root.read_text(latest)) if latest else {"number": 0, "folders": {}, "progress": {}}
+
+    def _next_version(self, run: Run, progress: Mapping[str, int]) -> dict:
+        latest = self._latest_version()
+        known, current = (set().union(*version["folders"].values()) for version in (self._version, latest))
+        self._overtaken.update(map(_scope_of, known ^ current))
+        if contested := self._overtaken.intersection(run.scopes()):
+            raise ConcurrentWriteError(f"{min(contested)} in {self.root.location} has changed; refresh and run again")
+        folders = latest["folders"]
+        for change in run.changes:
+            kept = [name for name in folders.get(change.table.name, ()) if _partition_of(name) not in change.replaces]
+            folders[change.table.name] = [*kept, *run.folders[change.table.name]]
+        return {"number": latest["number"] + 1, "folders": folders, "progress": {**latest["progress"], **progress}}
+
     def _folders(self, table: Table) -> Sequence[str]:
         return self._version["folders"].get(table.name, ())
 
@@ -209,8 +225,9 @@ class Store:
         return self.root.glob(pattern)
 
 
-def _version_name(number: int) -> str:
-    return VERSIONS.replace("*", f"{number:010d}")
+def _scope_of(folder: str) -> str:
+    table, _, first_level, *_ = f"{folder}/".split("/")
+    return f"source={_partition_of(folder)[0]}" if first_level.startswith("source=") else table
 
 
 def _pattern(table: Table, run_id: str) -> str:

@@ -32,6 +32,10 @@ class Table:
     def order(self) -> list[str]:
         return [*self.partition_by, *self.cluster_by]
 
+    @property
+    def is_log(self) -> bool:
+        return self.schema.startswith("run ")
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into the ranges that become the table's files."""
         return rows.repartitionByRange(*self.order)

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from barlake import Lake
 from barlake.lake import tables
-from barlake.lake.store import Store
+from barlake.lake.store import Change, Store
 from barlake.operators.universe import menu_from_lists
 from barlake.plans.derive import derive_bars
 from barlake.schemas import BAR_SCHEMA
@@ -204,6 +204,19 @@ def test_small_corrections_are_appended_and_only_now_and_then_rewrite_their_day(
 
 
 def test_a_batch_that_another_writer_overtakes_is_planned_again(spark, lake, feed):
+    attempts = []
+
+    def summarize(ticks):
+        attempts.append(summaries := trades.MINUTE_BARS.summarize(ticks))
+        if len(attempts) == 1:
+            Lake(spark, lake.store.root.location).store.write(Change(trades.MINUTE_BARS.table, summaries))
+        return summaries
+
+    (minute,) = feed(replace(trades.MINUTE_BARS, summarize=summarize), zip_trade(1, "2024-01-02 10:00:00", 2.0))
+    assert minute[-1] == len(attempts) == 2
+
+
+def test_a_source_can_be_registered_during_a_batch(spark, lake, feed):
     def summarize(ticks):
         other = Lake(spark, lake.store.root.location)
         if not other.sources():
