@@ -93,7 +93,7 @@ def _export(lake: Lake, args: argparse.Namespace) -> None:
     if args.source is not None:
         lake.require_source(args.source)
     warehouse = (JdbcWarehouse if args.to.startswith("jdbc:") else ParquetWarehouse)(lake.spark, args.to)
-    bars = lake.bars(args.source, args.bar_type, derived=args.derived)
+    bars = lake.bars(args.source, args.bar_type, args.start, derived=args.derived)
     n_left_out = export_bars(bars, lake.universe(), warehouse, args.source, args.bar_type)
     print(f"{n_left_out} bars were left out because they lack a price")
 
@@ -168,7 +168,9 @@ def _parser() -> argparse.ArgumentParser:
     command("derive", _derive)
     command("delete", _delete, one_source).add_argument("--yes", action="store_true", help="confirm the deletion")
     command("info", _info, selection)
-    command("export", _export, selection).add_argument("--to", required=True, help="a folder or a JDBC URL")
+    export = command("export", _export, selection)
+    export.add_argument("--to", required=True, help="a folder or a JDBC URL")
+    export.add_argument("--start", type=date.fromisoformat, help="the first day (default: all history)")
     migrate = command("migrate", _migrate, landing)
     migrate.add_argument("--old-lake", required=True, help="its folder in the landing area")
     command("compact", _compact)

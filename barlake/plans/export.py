@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.clock import day_of
@@ -31,16 +31,21 @@ def export_bars(
 ) -> int:
     """Export the bars of registered instruments, of one source and bar type or of all.
 
-    The fact table needs all four prices, so bars that lack one are left out. Returns their number.
+    The fact table needs all four prices, so bars that lack one are left out. Returns their number. Stored facts are
+    read only for the time that the bars span, so a daily export need not scan all history.
     """
     if bar_type is not None:
         check_bar_type(bar_type)
     bars, universe = matching(bars, source=source, bar_type=bar_type), matching(universe, source=source)
     upsert_dimensions(universe, warehouse)
+    first, last, n_left_out = _span_and_faults(bars, universe)
+    if first is None:
+        return n_left_out
     sources = warehouse.read(DATA_SOURCE)
-    stored = matching(warehouse.read(OHLCV_BAR), bar_type=bar_type)
+    stored = matching(warehouse.facts_between(first, last), bar_type=bar_type)
     if source is not None:
-        stored = stored.join(_ids(matching(sources, name=source), DATA_SOURCE), "data_source_id", "left_semi")
+        source_id = matching(sources, name=source).agg(F.min("id")).first()[0]
+        stored = stored.where(F.col("data_source_id") == source_id)
     with temporary_tables():
         facts = build_fact_rows(bars, universe, sources, warehouse.read(PRODUCT))
         if stored.isEmpty():
@@ -48,8 +53,6 @@ def export_bars(
         elif not (unfinished := materialize(_unfinished_months(facts, stored))).isEmpty():
             sides = (_with_month(side).join(unfinished, _FACT_MONTH, "left_semi") for side in (facts, stored))
             warehouse.add(OHLCV_BAR, missing_facts(*sides))
-
-    n_left_out = only_registered(bars.where(~has_all_prices()), universe).count()
     logger.info("the export left out %d bars that lack a price", n_left_out)
     return n_left_out
 
@@ -118,6 +121,14 @@ def read_facts(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(OHLCV_BAR).join(sources, "data_source_id").join(products, "product_id")
 
 
+def _span_and_faults(bars: DataFrame, universe: DataFrame) -> Row:
+    """The first and last time of the registered instruments' bars, and the number that lack a price."""
+    span = F.min("ts").alias("first"), F.max("ts").alias("last")
+    instruments = bars.groupBy(*INSTRUMENT).agg(*span, F.count_if(~has_all_prices()).alias("n_left_out"))
+    totals = F.min("first"), F.max("last"), F.zeroifnull(F.sum("n_left_out"))
+    return only_registered(instruments, universe).agg(*totals).first()
+
+
 def _with_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn("month", F.trunc(day_of("ts"), "month"))
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.lake.store import Change, Store
-from barlake.lake.tables import Table
+from barlake.lake.tables import Table, period_of, with_period
+from barlake.operators.selection import filter_time_range
 from barlake.schemas import OHLCV_SCHEMA
 from barlake.session import shuffle_partitions
 
@@ -19,7 +22,11 @@ PRODUCT = Table("product", "id bigint, name string")
 OHLCV_BAR = Table(
     "ohlcv_bar",
     f"id bigint, data_source_id bigint, product_id bigint, bar_type string, ts timestamp_ntz, {OHLCV_SCHEMA}",
-    partition_by=("data_source_id", "bar_type"),
+)
+
+# In a folder, facts are partitioned by the same periods as the lake's bars.
+_FACT_FILES = replace(
+    OHLCV_BAR, schema=f"{OHLCV_BAR.schema}, period date", partition_by=("data_source_id", "bar_type", "period")
 )
 
 # The low 33 bits of Spark's monotonically increasing id number the rows of a task.
@@ -30,6 +37,9 @@ class Warehouse(Protocol):
     def read(self, table: Table) -> DataFrame:
         """The rows that the table has now. Rows added later do not appear in the returned frame."""
 
+    def facts_between(self, first: datetime, last: datetime) -> DataFrame:
+        """Like :meth:`read` for the facts of a range of time, without scanning the rest of history."""
+
     def add(self, table: Table, rows: DataFrame) -> None:
         """Append rows that have no ``id`` yet, giving each an unused one."""
 
@@ -44,11 +54,19 @@ class ParquetWarehouse:
         """Start a table from rows that already have their ids."""
         if self._store.partitions(table):
             raise ValueError(f"the table {table.name} has already been started")
-        self._store.write(Change(table, rows))
+        self._append(table, rows)
         return self
 
     def read(self, table: Table) -> DataFrame:
-        return self._store.read(table)
+        return self._store.read(_FACT_FILES).drop("period") if table == OHLCV_BAR else self._store.read(table)
+
+    def facts_between(self, first: datetime, last: datetime) -> DataFrame:
+        partitions = {
+            (source_id, bar_type, period)
+            for source_id, bar_type, period in self._store.partitions(_FACT_FILES)
+            if period_of(bar_type, first.date()).isoformat() <= period <= last.date().isoformat()
+        }
+        return filter_time_range(self._store.read(_FACT_FILES, partitions), first, last).drop("period")
 
     def add(self, table: Table, rows: DataFrame) -> None:
         """The writing tasks take turns in giving out ids, so that takes no shuffle and leaves only small gaps."""
@@ -56,7 +74,10 @@ class ParquetWarehouse:
         n_tasks = shuffle_partitions(rows.sparkSession)
         turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
         new_id = turn * n_tasks + F.spark_partition_id() + (highest or 0) + 1
-        self._store.write(Change(table, rows.coalesce(n_tasks).withColumn("id", new_id)))
+        self._append(table, rows.coalesce(n_tasks).withColumn("id", new_id))
+
+    def _append(self, table: Table, rows: DataFrame) -> None:
+        self._store.write(Change(_FACT_FILES, with_period(rows)) if table == OHLCV_BAR else Change(table, rows))
 
 
 class JdbcWarehouse:
@@ -82,6 +103,9 @@ class JdbcWarehouse:
         )
         return rows.to(StructType.fromDDL(table.schema)).where(F.col("id") <= F.lit(high))
 
+    def facts_between(self, first: datetime, last: datetime) -> DataFrame:
+        return filter_time_range(self.read(OHLCV_BAR), first, last)
+
     def add(self, table: Table, rows: DataFrame) -> None:
         """The shuffle lets the whole cluster compute the rows, though only a few tasks write them."""
         writer = rows.repartition(self._connections).write.format("jdbc")

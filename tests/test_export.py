@@ -7,7 +7,7 @@ import pytest
 from barlake.plans.export import export_bars, read_facts
 from barlake.plans.warehouse import DATA_SOURCE, OHLCV_BAR, PRODUCT, JdbcWarehouse, ParquetWarehouse
 from barlake.schemas import BAR_SCHEMA
-from tests.support import NAN, at, bar, frame, rows_of
+from tests.support import NAN, at, bar, frame, physical_plan, rows_of
 
 PRODUCTS = [(9, "AAA"), (7, "AAA"), (3, "bbb"), (4, None)]
 MENU = [
@@ -83,6 +83,23 @@ def test_a_corrected_bar_is_not_exported_a_second_time(warehouse, export):
     assert rows_of(warehouse.read(OHLCV_BAR), "close") == [(1.0,)]
 
 
+def test_a_later_export_reads_only_the_facts_of_its_own_time(warehouse, export):
+    minutes = [bar("AAA", f"2024-03-{day:02d} 02:30", 1.0) for day in (8, 9, 10, 11)]
+    days = [bar("AAA", day, 1.0, bar_type="day_bar") for day in ("2023-03-11", "2024-03-11")]
+    export([*minutes[:3], *days])
+    export([*minutes[2:], days[1]])
+    assert rows_of(warehouse.read(OHLCV_BAR), "bar_type", "ts") == sorted(row[3:5] for row in minutes + days)
+
+    recent = warehouse.facts_between(at("2024-03-10 02:30"), at("2024-03-11"))
+    assert rows_of(recent, "ts") == [(at("2024-03-10 02:30"),), (at("2024-03-11"),)]
+    if isinstance(warehouse, ParquetWarehouse):
+        assert {path.split("/")[-2] for path in recent.inputFiles()} == {
+            f"period={day}" for day in ("2024-01-01", "2024-03-10", "2024-03-11")
+        }
+    else:
+        assert "GreaterThanOrEqual(TS" in physical_plan(recent)
+
+
 def test_an_unknown_bar_type_is_refused(export):
     with pytest.raises(ValueError, match="unknown bar type"):
         export([], bar_type="week_bar")
