@@ -5,7 +5,8 @@ where all its shingles do, so for exact containment the necessary prefix of its
 
 1. One scan keeps, of each document, the passages made of shingles that may be in the benchmark, and only those long
    enough for a window. Equal passages are reduced to one, however many documents share them.
-2. Shingles are counted over these passages, and each window is joined to them on its rarest shingle alone.
+2. Shingles are counted over these passages, and each window is joined to them on its rarest shingle alone. Equal
+   windows are reduced to one as well, so an instruction that heads every item of a benchmark is looked for once.
 3. The shingle's position in both says where the window would have to lie. If it fits, the words there are compared.
 
 Hashes only propose candidates, so the result is exact. The benchmark is an ordinary join side and may be of any size.
@@ -50,8 +51,7 @@ def find_contamination(
     """
     windows = materialize(_windows(benchmark, window_words))
     shortest = dict(windows.groupBy("length").agg(F.min(F.size("window"))).collect())
-    window_shingles = windows.select("*", F.posexplode(_shingles("window", F.col("length"))).alias("offset", "shingle"))
-    known = build_filter(window_shingles.select("shingle"), "seen")
+    known = build_filter(_window_shingles(windows).select("shingle"), "seen")
 
     scan = text_udf(
         lambda texts: _find_passages(texts, known, shortest, window_words),
@@ -61,7 +61,7 @@ def find_contamination(
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     occurrences = scanned.select("row", F.inline("passages"))
     passages = materialize(occurrences.groupBy("passage").agg(F.count("*").alias("n_occurrences")))
-    matched = materialize(_match(passages, window_shingles, list(shortest) or [1]))
+    matched = materialize(_match(passages, windows, list(shortest) or [1]))
 
     positions = F.transform("hits", lambda hit: hit + F.col("start"))
     hits = salted_join(occurrences, matched, "passage", "n_occurrences").groupBy("row")
@@ -85,14 +85,15 @@ def drop_contaminated(
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Each item's distinct windows, with the ``length`` of their shingles: single words if they are very short."""
+    """The distinct windows, their ``item_ids`` and the ``length`` of their shingles: one word if they are short."""
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
     items = benchmark.select(F.col("item_id").cast("string"), words.alias("words")).where(F.size("words") > 0)
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     window = F.explode(F.transform(firsts, lambda first: F.slice("words", first, window_words)))
     length = F.when(F.size("window") >= SHINGLE_WORDS, SHINGLE_WORDS).otherwise(1)
-    return items.select("item_id", window.alias("window")).distinct().withColumn("length", length)
+    windows = items.select("item_id", window.alias("window")).groupBy("window")
+    return windows.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")).withColumn("length", length)
 
 
 def _shingles(words: str, length: Column) -> Column:
@@ -101,6 +102,10 @@ def _shingles(words: str, length: Column) -> Column:
     return F.transform(firsts, lambda first: F.xxhash64(F.array_join(F.slice(words, first, length), " ")))
 
 
+def _window_shingles(windows: DataFrame) -> DataFrame:
+    return windows.select("window", F.posexplode(_shingles("window", F.col("length"))).alias("offset", "shingle"))
+
+
 def _find_passages(texts: pa.Array, known: BloomFilter, shortest: dict[int, int], window_words: int) -> pa.Array:
     """``shortest`` gives, for each shingle length in use, the words of the shortest window that uses it."""
     words = Words.split(texts, WITHOUT_PUNCTUATION)
@@ -121,7 +126,7 @@ def _find_passages(texts: pa.Array, known: BloomFilter, shortest: dict[int, int]
     return struct_of(n_words=words.counts(), passages=pa.array(passages, _PASSAGES))
 
 
-def _match(passages: DataFrame, window_shingles: DataFrame, lengths: list[int]) -> DataFrame:
+def _match(passages: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
     """For each passage in which windows occur: the positions of its words that they cover, and their items."""
     words = F.split(F.col("passage").cast("string"), " ")
     shingles = passages.select("*", words.alias("words"), F.explode(F.lit(lengths)).alias("length")).select(
@@ -129,16 +134,16 @@ def _match(passages: DataFrame, window_shingles: DataFrame, lengths: list[int])
     )
     frequencies = materialize(shingles.groupBy("shingle").agg(F.count("*").alias("frequency")))
     rarity = F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "shingle", "offset")
-    prefixes = window_shingles.join(frequencies, "shingle", "left").groupBy("item_id", "window")
+    prefixes = _window_shingles(windows).join(frequencies, "shingle", "left").groupBy("window")
     prefixes = prefixes.agg(F.min(rarity).alias("rarest")).where(F.col("rarest.frequency") > 0)
-    prefixes = materialize(prefixes.select("item_id", "window", "rarest.*"))
+    prefixes = materialize(prefixes.join(windows, "window").select("item_ids", "window", "rarest.*"))
 
     begin, size = F.col("position") - F.col("offset"), F.size("window")
     fits = (begin >= 0) & (begin + size <= F.size(words))
     occurs = F.when(fits, F.slice(words, begin + 1, size)) == F.col("window")
     found = salted_join(shingles, prefixes, "shingle", "frequency").where(occurs)
     return found.groupBy(*passages.columns).agg(
-        _union(F.sequence(begin, begin + size - 1)).alias("hits"), F.collect_set("item_id").alias("item_ids")
+        _union(F.sequence(begin, begin + size - 1)).alias("hits"), _union(F.col("item_ids")).alias("item_ids")
     )
 
 

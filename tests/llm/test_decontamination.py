@@ -57,6 +57,14 @@ def test_short_items_overlaps_and_odd_item_ids(spark):
     assert found(spark, ["a a a b a", "z", "..."], items) == expected
 
 
+def test_an_instruction_that_heads_every_item_names_them_all(spark):
+    items = [(n, f"{numbered(0, 14)} question{n}") for n in range(500)]
+    everything = sorted(map(str, range(500)))
+    texts = [numbered(0, 14), items[7][1], f"{numbered(2, 14)} question7"]
+    expected = [(14, 14, everything, True), (15, 15, everything, True), (13, 13, ["7"], True)]
+    assert found(spark, texts, items) == expected
+
+
 def test_an_empty_benchmark_leaves_all_clean(spark):
     assert found(spark, ["a b", None], []) == [(2, 0, [], False), (0, 0, [], False)]
 
