@@ -24,6 +24,8 @@ from barlake.llm.word_memo import WordMemo
 TOKEN_SCHEMA = "doc_id long, offset long, n_tokens long, ids array<int>"
 SHARD_SCHEMA = "shard int, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, start long"
 WORDS_PER_CALL = 256
+# Rows that share an id, or have none, are spread over files by so many leading characters, which keeps their order.
+TIE_CHARS = 64
 
 
 def write_token_files(
@@ -56,7 +58,8 @@ def write_token_files(
                 yield pa.record_batch({"doc_id": doc_ids, "offset": starts, "n_tokens": lengths, "ids": ids})
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranges = texts.repartitionByRange("doc_id", F.substring("text", 1, TIE_CHARS))
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     tokens = ordered.mapInArrow(tokenize, TOKEN_SCHEMA).withColumn("shard", F.spark_partition_id())
     layout = {
         "compression": "zstd",

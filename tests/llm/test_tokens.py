@@ -134,6 +134,16 @@ def test_null_and_tied_ids_have_a_fixed_place_and_a_folder_is_never_overwritten(
     assert rows_of(read_token_files(spark, str(tmp_path))) == expected
 
 
+def test_documents_without_ids_are_spread_over_files_and_stay_in_order(spark, configure, libraries, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = [prose(n, 20) for n in range(200)]
+    docs = frame(spark, SCHEMAS["documents"], [(None, text) for text in texts])
+    write_token_files(docs, str(tmp_path), tokenizer_file(WORD_TOKENIZER), end_id=2)
+    assert max(orc.ORCFile(file).nrows for file in tmp_path.glob("tokens/*.orc")) < 50
+    stored = [ids for _, ids in rows_of(read_token_files(spark, str(tmp_path)), "start", "ids")]
+    assert stored == [[*ids, 2] for ids in encode_all(libraries[WORD_TOKENIZER], sorted(texts))]
+
+
 def test_files_have_stripes_that_are_read_in_parallel_with_indexes_and_bloom_filters(spark, configure, tmp_path):
     configure("spark.sql.shuffle.partitions", "1")
     docs, folder = documents(spark, (prose(n, 300) for n in range(1000))), str(tmp_path)
