@@ -5,14 +5,15 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.clock import MINUTE_US, day_of_epoch, from_epoch
 from barlake.functions.numbers import floor_to, is_finite, ohlcv_without_nan
 from barlake.operators.ordered import max_before, scan_in_slices, sequence_slice, with_previous
-from barlake.operators.quantiles import with_exact_median
+from barlake.operators.quantiles import exact_medians
 from barlake.schemas import OHLCV, PRICES, SERIES
+from barlake.scratch import materialize
 
 _FILE = ["vendor_symbol", "day"]
 
@@ -72,14 +73,24 @@ def audit_trade_files(ticks: DataFrame) -> DataFrame:
 def flag_price_spikes(
     ticks: DataFrame, width_minutes: int = 5, min_trades: int = 5, tolerance: float = 0.05
 ) -> DataFrame:
-    """The trades whose price is further than ``tolerance`` from the exact median of their symbol's time bucket."""
+    """The trades whose price is further than ``tolerance`` from the exact median of their symbol's time bucket.
+
+    Only the buckets that hold a spike are joined back to the trades. They are stored first, so the planner broadcasts
+    them if they are few.
+    """
     bucket, price, median = ["bucket_us", "vendor_symbol"], F.col("price"), F.col("median")
     trades = ticks.where(F.col("epoch_us").isNotNull() & is_finite(price)).select(
         "seq", "vendor_symbol", "epoch_us", "price", floor_to("epoch_us", width_minutes * MINUTE_US).alias("bucket_us")
     )
+
+    def is_far(value: str) -> Column:
+        return F.abs(F.col(value) - median) > tolerance * median
+
+    judged = exact_medians(trades, bucket, "price").where((F.col("group_size") >= min_trades) & (median > 0))
+    spiked = materialize(judged.where(is_far("lowest") | is_far("highest")).select(*bucket, "median"))
     return (
-        with_exact_median(trades, bucket, "price", unique="seq")
-        .where((F.col("group_size") >= min_trades) & (median > 0) & (F.abs(price - median) > tolerance * median))
+        trades.join(spiked, bucket)
+        .where(is_far("price"))
         .select("seq", "vendor_symbol", from_epoch("epoch_us").alias("ts"), "price", median.alias("median_price"))
     )
 

@@ -126,18 +126,6 @@ def in_even_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return materialize(rows.repartitionByRange(*keys, *order).withColumn("range_no", F.spark_partition_id()))
 
 
-def split_by_group_size(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that one task may take, and those of the crowded ones, or ``None`` if there is none.
-
-    The groups are counted at once, by a scan of their keys alone.
-    """
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > max_rows)
-    if crowded.isEmpty():
-        return rows, None
-    crowded = materialize(crowded)
-    return rows.join(crowded, list(keys), "left_anti"), rows.join(crowded, list(keys), "left_semi")
-
-
 def calendar_of(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Each group's distinct days, with their ``position`` from 1 and their ``previous_day`` and ``next_day``.
 

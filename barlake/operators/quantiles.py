@@ -5,11 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.operators.ordered import MAX_GROUP_ROWS, in_even_ranges, number_rows, split_by_group_size
-from barlake.scratch import materialize
+from barlake.operators.ordered import in_even_ranges, scan_in_slices, sum_before
 
 
 def approximate_quantiles(
@@ -24,28 +23,19 @@ def approximate_quantiles(
     return rows.groupBy(*keys).agg(F.count("*").alias(count_as), *named)
 
 
-def with_exact_median(
-    rows: DataFrame, keys: Sequence[str], value: str, unique: str, max_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
-    """Add to each row its ``group_size`` and its group's exact ``median`` of a value that is never null.
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's ``group_size`` and its ``lowest``, ``highest`` and ``median`` value. No key or value may be null.
 
-    Spark's own median gathers a group in one task, so it gets only the groups of up to ``max_rows``. A larger one is
-    ranked in even ranges, with ties broken by the column ``unique``, and only its middle rows are brought together.
+    Spark's own median gathers a group in one task. Here equal values are counted before the shuffle, the counts are
+    added up in even ranges of values, and only the one or two values that cover a group's middle are brought together.
     """
-    ordinary, crowded = split_by_group_size(rows, keys, max_rows)
-    group = Window.partitionBy(*keys)
-    result = ordinary.withColumns({"group_size": F.count("*").over(group), "median": F.median(value).over(group)})
-    if crowded is None:
-        return result
-
-    order = [value, unique]
-    ranged = in_even_ranges(crowded, keys, order)
-    medians = (
-        number_rows(ranged, keys, order, F.col("range_no"), "_rank")
-        .join(ranged.groupBy(*keys).agg(F.count("*").alias("group_size")), list(keys))
-        .where((2 * F.col("_rank") - F.col("group_size")).between(0, 2))
-        .groupBy(*keys, "group_size")
-        .agg(F.avg(value).alias("median"))
+    counts = in_even_ranges(rows.groupBy(*keys, value).agg(F.count("*").alias("_n")), keys, [value])
+    extent = [F.sum("_n").alias("group_size"), F.min(value).alias("lowest"), F.max(value).alias("highest")]
+    below = F.col("_below")
+    return (
+        scan_in_slices(counts, keys, [value], F.col("range_no"), _below=sum_before("_n"))
+        .join(counts.groupBy(*keys).agg(*extent), list(keys))
+        .where(F.col("group_size").between(2 * below, 2 * (below + F.col("_n"))))
+        .groupBy(*keys, "group_size", "lowest", "highest")
+        .agg(F.median(value).alias("median"))
     )
-    both = result.unionByName(ranged.drop("range_no").join(materialize(medians), list(keys)))
-    return both.select(*rows.columns, "group_size", "median")

@@ -22,7 +22,7 @@ from barlake.operators.ordered import (
     sum_before,
     with_previous,
 )
-from barlake.operators.quantiles import with_exact_median
+from barlake.operators.quantiles import exact_medians
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -103,14 +103,16 @@ def test_asof_join_equals_a_search_of_all_rows(spark, configure, tolerance, widt
     assert_same_rows(joined, expected)
 
 
-@pytest.mark.parametrize("max_rows", [0, 4, 1000])
-def test_exact_medians_of_groups_with_repeats(spark, configure, max_rows):
+@pytest.mark.parametrize("n_ranges", [1, 8, 40])
+def test_exact_medians_of_groups_with_repeats(spark, configure, n_ranges):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", str(n_ranges))
     groups = {"one": [3.0], "even": [1.0, 1.0, 4.0, 9.0], "odd": [-1.0, 0.0, 0.0, 0.0, 7.0], "same": [2.0] * 6}
     groups["large"] = [float(n * 37 % 101) for n in range(100)]
-    rows = [(key, value, n) for key, values in groups.items() for n, value in enumerate(values)]
-    result = with_exact_median(frame(spark, "k string, v double, n int", rows), ["k"], "v", "n", max_rows)
-    assert_same_rows(result, [(*row, len(groups[row[0]]), median(groups[row[0]])) for row in rows])
+    groups["zeros"] = [-0.0, 0.0, 0.0, 5.0]
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    expected = [(key, len(values), min(values), max(values), median(values)) for key, values in groups.items()]
+    assert_same_rows(exact_medians(frame(spark, "k string, v double", rows), ["k"], "v"), expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
