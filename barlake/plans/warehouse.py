@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import replace
 from datetime import datetime
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from barlake.lake.store import Change, Store
 from barlake.lake.tables import Table, period_of, with_period
 from barlake.operators.selection import filter_time_range
 from barlake.schemas import OHLCV_SCHEMA
+from barlake.scratch import materialize, temporary_tables
 from barlake.session import shuffle_partitions
 
 DATA_SOURCE = Table("data_source", "id bigint, name string")
@@ -83,8 +86,8 @@ class ParquetWarehouse:
 class JdbcWarehouse:
     """A star schema in a database, whose three tables exist and generate their own, rising ids.
 
-    ``connections`` limits how many tasks read or write at once. The database commits each task by itself, so a
-    stopped export leaves some of its facts behind; the next export adds only the rest.
+    ``connections`` limits how many tasks read or write at once. Each append is all-or-nothing. It goes through a
+    staging table of its own, so the account must be allowed to create tables.
     """
 
     def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 8):
@@ -107,9 +110,36 @@ class JdbcWarehouse:
         return filter_time_range(self.read(OHLCV_BAR), first, last)
 
     def add(self, table: Table, rows: DataFrame) -> None:
-        """The shuffle lets the whole cluster compute the rows, though only a few tasks write them."""
-        writer = rows.repartition(self._connections).write.format("jdbc")
-        writer.options(**self._options, dbtable=table.name).mode("append").save()
+        """Stage the rows, then move them over in one statement.
+
+        A task that is lost after its commit runs again and stages its rows twice. So the rows are numbered and stored
+        beforehand, and each number is moved once; rows that are merely equal all arrive.
+        """
+        columns = self._load(dbtable=table.name).columns
+        names = ", ".join(f'"{name}"' for name in columns if name.lower() in rows.columns)
+        staging = f"{table.name}_{uuid4().hex}"
+        layout = f"SELECT {names}, CAST(0 AS BIGINT) AS row_no FROM {table.name}"
+        staged = f"SELECT {names} FROM (SELECT DISTINCT * FROM {staging}) AS staged"
+        with temporary_tables():
+            numbered = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+            self._execute(f"CREATE TABLE {staging} AS {layout} WITH NO DATA")
+            try:
+                self._stage(staging, numbered)
+                self._execute(f"INSERT INTO {table.name} ({names}) {staged}")
+            finally:
+                self._execute(f"DROP TABLE {staging}")
 
     def _load(self, **options) -> DataFrame:
         return self._spark.read.format("jdbc").options(**self._options, **options).load()
+
+    def _stage(self, staging: str, rows: DataFrame) -> None:
+        writer = rows.coalesce(self._connections).write.format("jdbc")
+        writer.options(**self._options, dbtable=staging).mode("append").save()
+
+    def _execute(self, statement: str) -> None:
+        java = self._spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self._options.items():
+            properties.setProperty(name, str(value))
+        with closing(java.sql.DriverManager.getConnection(self._options["url"], properties)) as connection:
+            connection.createStatement().execute(statement)

@@ -100,6 +100,32 @@ def test_a_later_export_reads_only_the_facts_of_its_own_time(warehouse, export):
         assert "GreaterThanOrEqual(TS" in physical_plan(recent)
 
 
+@pytest.mark.parametrize("warehouse", ["jdbc"], indirect=True)
+def test_tasks_that_commit_twice_add_each_fact_once(warehouse, export, monkeypatch):
+    stage = warehouse._stage
+    monkeypatch.setattr(warehouse, "_stage", lambda staging, rows: [stage(staging, rows) for _ in range(2)])
+    export([bar("AAA", "2024-01-02 09:30", 1.0, asset_type=asset_type) for asset_type in ("stock", "futures")])
+    assert rows_of(read_facts(warehouse), "source", "product", "close") == [("broker", "AAA", 1.0)] * 2
+    assert rows_of(warehouse.read(DATA_SOURCE), "name") == [("broker",), ("other",)]
+
+
+@pytest.mark.parametrize("warehouse", ["jdbc"], indirect=True)
+def test_a_failed_append_leaves_no_facts_and_no_staging_table(warehouse, export, monkeypatch):
+    stage = warehouse._stage
+
+    def stage_and_fail(staging, rows):
+        stage(staging, rows)
+        if staging.startswith(OHLCV_BAR.name):
+            raise ConnectionError
+
+    monkeypatch.setattr(warehouse, "_stage", stage_and_fail)
+    with pytest.raises(ConnectionError):
+        export([bar("AAA", "2024-01-02 09:30", 1.0)])
+    assert warehouse.read(OHLCV_BAR).isEmpty()
+    tables = warehouse._load(query="SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert rows_of(tables) == [("DATA_SOURCE",), ("OHLCV_BAR",), ("PRODUCT",)]
+
+
 def test_an_unknown_bar_type_is_refused(export):
     with pytest.raises(ValueError, match="unknown bar type"):
         export([], bar_type="week_bar")
