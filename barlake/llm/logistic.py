@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 NEWTON_STEPS = 100
-GRADIENT_STEPS = 1000
 TOLERANCE = 1e-7
 
 
@@ -43,22 +44,56 @@ def fit_nonnegative(
 ) -> np.ndarray:
     """Weights of at least 0 for a sparse matrix of values of at least 0, then a free intercept.
 
-    All are pulled towards ``priors``. The method is accelerated projected gradient descent for a fixed number of steps,
-    with a step size for each column that is safe whatever the others do.
+    All are pulled towards ``priors``. The method is projected Newton steps until the loss stops falling. Rows that are
+    already explained have no curvature, so however many and long they are, they do not hold their columns back.
     """
     n_rows, intercept = len(targets), len(priors) - 1
     rows = np.concatenate([rows, np.arange(n_rows)])
     columns = np.concatenate([columns, np.full(n_rows, intercept)])
     values = np.concatenate([values, np.ones(n_rows)])
 
+    def per_row(by_column: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, values * by_column[columns], n_rows)
+
     def per_column(by_row: np.ndarray) -> np.ndarray:
         return np.bincount(columns, values * by_row[rows], len(priors))
 
-    curvature = per_column(np.bincount(rows, values, n_rows)) / 4 + ridge
+    def loss(weights: np.ndarray) -> float:
+        margins = per_row(weights)
+        return np.sum(np.logaddexp(0, margins) - targets * margins) + ridge / 2 * np.sum((weights - priors) ** 2)
+
+    def newton_step(weights: np.ndarray) -> np.ndarray:
+        """Weights that are bound for 0 move on their own, and the others together."""
+        chances = sigmoid(per_row(weights))
+        variances = chances * (1 - chances)
+        gradient = per_column(chances - targets) + ridge * (weights - priors)
+        diagonal = np.bincount(columns, values**2 * variances[rows], len(priors)) + ridge
+        free = weights - gradient / diagonal > lowest
+
+        def curvature(way: np.ndarray) -> np.ndarray:
+            return free * (per_column(variances * per_row(way)) + ridge * way)
+
+        return np.where(free, _solve(curvature, free * gradient, diagonal), gradient / diagonal)
+
     lowest = np.append(np.zeros(intercept), -np.inf)
-    weights = ahead = priors
-    for step in range(GRADIENT_STEPS):
-        errors = sigmoid(np.bincount(rows, values * ahead[columns], n_rows)) - targets
-        better = np.maximum(ahead - (per_column(errors) + ridge * (ahead - priors)) / curvature, lowest)
-        weights, ahead = better, better + step / (step + 3) * (better - weights)
+    weights = np.maximum(priors, lowest)
+    before, after = np.inf, loss(weights)
+    while before - after > TOLERANCE:
+        before, step = after, newton_step(weights)
+        while (after := loss(better := np.maximum(weights - step, lowest))) > before:
+            step /= 2
+        weights = better
     return weights
+
+
+def _solve(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    """What a positive definite matrix maps to within a tenth of ``target``, by conjugate gradients."""
+    solution, rest, way = np.zeros(len(target)), target, target / diagonal
+    error = first_error = np.sum(rest * way)
+    while error > first_error / 100:
+        image = times(way)
+        length = error / np.sum(way * image)
+        solution, rest = solution + length * way, rest - length * image
+        error, last_error = np.sum(rest**2 / diagonal), error
+        way = rest / diagonal + error / last_error * way
+    return solution

@@ -83,23 +83,25 @@ def learn_lexicon(
     labels: DataFrame,
     start: Lexicon = Lexicon(),
     max_rows: int = TRAINING_ROWS,
-    max_terms: int = 5000,
 ) -> Lexicon:
     """Extend and reweight ``start`` from at most ``max_rows`` documents whose ``label`` says if they are toxic.
 
-    Up to ``max_terms`` words and stems that occur mostly in toxic documents are candidates. Their weights are fitted
-    together, so a word that merely accompanies real insults ends up with next to none. Without a toxic and a clean
-    example there is nothing to learn, and ``start`` is returned.
+    Documents that fold to the same text count once, as toxic if at least half of them are. All words and stems that
+    occur mostly in toxic texts are candidates. Their weights are fitted together, so a word that merely accompanies
+    real insults ends up with next to none. Without a toxic and a clean example there is nothing to learn, and ``start``
+    is returned.
     """
     with temporary_tables():
         fold = text_udf(lambda texts: pa.array(fold_texts(texts)), "string")
         sample = labelled_sample(docs.select("doc_id", "text"), labels, max_rows)
-        sample = materialize(sample.select("doc_id", "label", fold("text").alias("text")))
+        copies = sample.select("doc_id", "label", fold("text").alias("text")).groupBy("text")
+        label = (F.avg("label") >= 0.5).cast("int").alias("label")
+        sample = materialize(copies.agg(F.min("doc_id").alias("doc_id"), label))
         n_rows, toxic_share = sample.agg(F.count("*"), F.avg("label")).first()
         if not n_rows or toxic_share in (0, 1):
             return start
         known = set(_patterns(start.weights))
-        candidates = _candidates(sample, toxic_share, max_terms)
+        candidates = _candidates(sample)
         terms = [*start.weights, *(term for term, key in zip(candidates, _patterns(candidates)) if key not in known)]
         matcher = per_worker(docs.sparkSession, lambda: _Matcher(terms, start.exceptions))
         densities = text_udf(
@@ -124,8 +126,8 @@ def _fit(matrix: pa.Table, priors: np.ndarray) -> np.ndarray:
     return fit_nonnegative(*sample, priors * (bias / priors[-1] if bias < priors[-1] < 0 else 1), RIDGE)
 
 
-def _candidates(sample: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
-    """The words and stems whose share of toxic documents is highest above chance, in standard errors."""
+def _candidates(sample: DataFrame) -> list[str]:
+    """Every word and stem that occurs in several toxic texts, and mostly in toxic ones, in sorted order."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,8 +147,7 @@ def _candidates(sample: DataFrame, toxic_share: float, max_terms: int) -> list[s
     counts = counts.agg(F.sum("n_all").alias("n_all"), F.sum("n_toxic").alias("n_toxic"))
     n_all, n_toxic = F.col("n_all"), F.col("n_toxic")
     telling = counts.where((n_toxic >= MIN_TOXIC_DOCUMENTS) & (n_toxic >= MIN_PRECISION * n_all))
-    excess = (n_toxic - toxic_share * n_all) / F.sqrt(n_all)
-    return [row.term for row in telling.orderBy(excess.desc(), "term").limit(max_terms).collect()]
+    return sorted(as_list(telling.select("term").toArrow()["term"]))
 
 
 def _toxicity(spark: SparkSession, lexicon: Lexicon) -> Column:

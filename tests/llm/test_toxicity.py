@@ -2,11 +2,14 @@
 
 import math
 import random
+from itertools import islice, product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from barlake.llm.folding import fold_texts
+from barlake.llm.logistic import fit_nonnegative
 from barlake.llm.queries import toxicity_scores
 from barlake.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 from tests.llm.support import LABELS, documents, prose, write_corpus
@@ -22,6 +25,11 @@ def insulting(seed):
     return f"{prose(seed)} " + " ".join(f"zorg{rng.choice('aeou')}{rng.choice('fnpxz')}" for _ in range(3))
 
 
+def learned(spark, toxic, clean):
+    labels = frame(spark, LABELS, enumerate([1] * len(toxic) + [0] * len(clean)))
+    return learn_lexicon(documents(spark, [*toxic, *clean]), labels)
+
+
 @pytest.mark.parametrize(
     "disguise", ["STUPID", "5tup1d", "$tupid", "ѕtuріd", "ｓｔｕｐｉｄ", "𝐬𝐭𝐮𝐩𝐢𝐝", "stu\u200bp\u0336id$$$"]
 )
@@ -70,6 +78,30 @@ def test_unknown_insults_are_learned_and_the_words_of_a_much_copied_toxic_text_a
     assert [row.score >= 0.5 for row in scored(spark, unseen, lexicon)] == [True, False, True, False]
 
 
+def test_exact_and_near_copies_of_a_long_toxic_text_crowd_out_no_insult(spark):
+    words = ["".join(letters) for letters in islice(product("cfhjnpqstw", repeat=4), 5000)]
+    long_text = " ".join([*words, "grumbok"])
+    copies = [long_text] * 200 + [f"{long_text} {prose(n, 5)}" for n in range(200)]
+    lexicon = learned(spark, [*map(insulting, range(80)), *copies], [prose(n) for n in range(80, 400)])
+    unseen = [insulting(900), insulting(901), long_text, f"{prose(902)} {' '.join(words[:20])}", prose(903)]
+    assert [row.score >= 0.5 for row in scored(spark, unseen, lexicon)] == [True, True, True, False, False]
+
+
+def test_texts_that_fold_alike_count_once_with_the_label_that_most_of_them_have(spark):
+    toxic, clean = [insulting(n) for n in range(20)], [prose(n) for n in range(20, 100)]
+    with_copies = learned(spark, [*toxic, *[toxic[0].upper()] * 50], [*clean, *[f"{clean[0]}!"] * 50, toxic[0]])
+    assert with_copies == learned(spark, toxic, clean)
+
+
+def test_heavy_rows_that_are_already_explained_do_not_change_the_fitted_weights():
+    def fit(counts):
+        rows = np.flatnonzero(counts)
+        return fit_nonnegative(rows, np.zeros_like(rows), counts[rows], np.sign(counts), np.zeros(2), ridge=0.01)
+
+    counts = np.array([0.0] * 20 + [1.0] * 5)
+    assert fit(np.append(counts, [1000.0] * 200)) == pytest.approx(fit(counts), abs=0.01)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0), (1, None)]])
 def test_without_both_classes_the_lexicon_stays(spark, labels):
     assert learn_lexicon(documents(spark, ["a", "b"]), frame(spark, LABELS, labels)) == Lexicon()
