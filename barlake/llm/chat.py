@@ -61,6 +61,7 @@ def format_conversations(
     template: Template = marked_turns,
     loss_roles: Sequence[str] = ("assistant",),
     part_turns: int = 256,
+    concatenates: bool = False,
 ) -> DataFrame:
     """Format a table of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -69,32 +70,44 @@ def format_conversations(
     of ``loss_roles``) and ``rewritten_at``, the place of the first turn that changed earlier output, or null. After a
     rewrite only texts are located; ``start`` and ``end`` are null, and so is the span of a text that was dropped.
 
-    A conversation of more than ``part_turns`` rows is formatted as several parts, each a conversation of its own, so
-    no task gathers more than that and no row is lost. Null roles and texts count as empty. Rows are ordered by turn,
-    nulls first, then by role and text, and a repeated row is a turn of its own. Null ids form one conversation.
+    A template may look at any turn, so each conversation is rendered whole, as one part, in time that grows with the
+    square of its turns. If the template only ``concatenates`` what it makes of each turn alone, as the default one is
+    known to, a conversation is instead spread over parts of ``part_turns`` rows, which join up to the same string. The
+    job fails if a part shows that they do not.
+
+    Null roles and texts count as empty. Rows are ordered by turn, nulls first, then by role and text, and a repeated
+    row is a turn of its own. Null ids form one conversation.
     """
     result_type = StructType.fromDDL(_RENDERED)
     arrow_type = to_arrow_type(result_type)
 
-    def render(parts: pa.Array) -> pa.Array:
-        conversations = ([Turn(row["role"], row["text"]) for row in part.as_py()] for part in parts)
-        return pa.array([_render(template, conversation) for conversation in conversations], arrow_type)
-
-    rendered = _parts(turns, part_turns).withColumn("rendered", F.arrow_udf(render, result_type)("turns"))
+    def render(parts: pa.Array, part_counts: pa.Array) -> pa.Array:
+        results = []
+        for part, n_parts in zip(parts, part_counts.to_pylist()):
+            conversation = [Turn(row["role"], row["text"]) for row in part.as_py()]
+            if n_parts > 1:
+                _require_concatenation(template, conversation)
+            results.append(_render(template, conversation))
+        return pa.array(results, arrow_type)
+
+    parts = _parts(turns, part_turns if concatenates or template is marked_turns else None)
+    rendered = parts.withColumn("rendered", F.arrow_udf(render, result_type)("turns", "n_parts"))
     trained = F.filter("spans", lambda span: span["role"].isin(*loss_roles) & span["text_start"].isNotNull())
     mask = F.transform(trained, lambda span: F.struct(span["text_start"].alias("start"), span["text_end"].alias("end")))
     return rendered.select("conv_id", "part", "n_parts", "rendered.*").withColumn("loss_mask", mask)
 
 
-def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """One row for each part of a conversation, with its ``turns`` in order."""
+def _parts(turns: DataFrame, part_turns: int | None) -> DataFrame:
+    """One row for each part of a conversation, with its ``turns`` in order. Without ``part_turns`` none is cut."""
     rows = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+    only_part = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    if part_turns is None:
+        return rows.groupBy("conv_id").agg(in_order).withColumns(only_part)
     sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(F.ceil(F.count("*") / part_turns).alias("n_parts"))
     long_ones = materialize(sizes.where(F.col("n_parts") > 1))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
-    whole = rows.join(long_ones, is_long, "left_anti").groupBy("conv_id").agg(in_order)
-    whole = whole.withColumns({"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")})
+    whole = rows.join(long_ones, is_long, "left_anti").groupBy("conv_id").agg(in_order).withColumns(only_part)
     if long_ones.isEmpty():
         return whole
     ranked = _rank(rows.join(long_ones, is_long).drop("long_id"))
@@ -113,6 +126,12 @@ def _rank(rows: DataFrame) -> DataFrame:
     return ordered.select("*", stretch).join(shifts, "stretch").withColumn("rank", F.col("at") + F.col("shift"))
 
 
+def _require_concatenation(template: Template, turns: list[Turn]) -> None:
+    """The turns are rendered twice in a row, so that each of them is also seen with others before and after it."""
+    if template(turns * 2) != "".join(template([turn]) for turn in turns) * 2:
+        raise ValueError("the template does more than concatenate turns, so its parts would not join up")
+
+
 def _render(template: Template, turns: list[Turn]) -> tuple[str, list[tuple], int | None]:
     spans, output = [], ""
     for place, turn in enumerate(turns):
