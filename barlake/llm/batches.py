@@ -50,6 +50,19 @@ def slices(texts: pa.Array) -> list[slice]:
     return [slice(first, stop) for first, stop in pairwise([*firsts, len(texts)])]
 
 
+def in_tables(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of ``n_rows``, whatever size of batch the session sends. The last may be shorter."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rest = pa.Table.from_batches([*waiting, batch])
+        while len(rest) >= n_rows:
+            yield rest[:n_rows]
+            rest = rest[n_rows:]
+        waiting = rest.to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def per_worker(spark: SparkSession, build: Callable[[], Value]) -> Callable[[], Value]:
     """Broadcast a recipe, such as a vocabulary with the code that indexes it.
 
@@ -86,6 +99,12 @@ def offsets(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def ramps(lengths: np.ndarray) -> np.ndarray:
+    """The numbers from 0 up to each of the lengths, one run after the other."""
+    bounds = offsets(lengths)
+    return np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
+
+
 def cut_bytes(data: bytes, cuts: np.ndarray) -> pa.Array:
     """The stretches between consecutive cuts, without copying them."""
     buffers = [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]

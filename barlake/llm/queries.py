@@ -17,6 +17,7 @@ from barlake.llm.language_model import stupid_backoff_scores
 from barlake.llm.pii import find_personal_data
 from barlake.llm.quality import score_quality
 from barlake.llm.simhash import find_near_duplicates
+from barlake.llm.substring_dedup import remove_repeated_substrings
 from barlake.llm.tables import BYTE_TOKENIZER, WORD_TOKENIZER, read_table, tokenizer_file, training_labels
 from barlake.llm.token_files import read_token_files, write_token_files
 from barlake.llm.toxicity import learn_lexicon, score_toxicity
@@ -154,5 +155,16 @@ FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 """
 
 
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings that an earlier one has, and a checksum of the rest."""
+    return remove_repeated_substrings(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _prediction() -> list[Column | str]:
     return ["doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")]
