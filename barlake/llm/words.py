@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from barlake.llm.batches import as_bytes, as_list, cut_bytes, offsets
@@ -25,6 +28,12 @@ BETWEEN_SPACES = _word_rule(lambda byte: not byte.isspace())
 WITHOUT_PUNCTUATION = _word_rule(lambda byte: byte.isalnum() or not byte.isascii())
 
 
+def lower_ascii(text: Column | str) -> Column:
+    """Lower-case A-Z and no other letter. Spark's own ``lower`` is much faster, and does just that to plain ASCII."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 @dataclass(frozen=True)
 class Words:
     """Words are numbered through the whole batch; text ``t`` has those from ``bounds[t]`` up to ``bounds[t + 1]``.
