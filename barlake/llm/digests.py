@@ -1,4 +1,4 @@
-"""Checksums of token ids and of formatted conversations, to verify a data set without moving it."""
+"""Checksums of token ids, of formatted conversations and of sets of ids, to verify a data set without moving it."""
 
 from __future__ import annotations
 
@@ -20,6 +20,8 @@ _CHAT_DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
 _ROWS_PER_BATCH = 1000
+# Ids that differ only in so many low bits are joined to one text before they are shuffled to their checksum.
+_ID_RUN_BITS = 14
 
 
 def ids_crc32(ids: Column | str) -> Column:
@@ -61,6 +63,32 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     return parts.where(F.col("n_parts") == 1).mapInArrow(digest, schema).union(split.mapInArrow(digest, schema))
 
 
+def id_set_digests(rows: DataFrame, key: str, member: str) -> DataFrame:
+    """For each ``key``, the ``sha256`` of its distinct whole-number ``member`` ids in ascending order, comma-joined.
+
+    A hash is sequential, so a large set is streamed through one task, in runs that other tasks have sorted and joined.
+    """
+    joined = F.array_join(F.sort_array(F.collect_set(member)), ",").cast("binary").alias("ids")
+    runs = rows.groupBy(key, F.shiftright(member, _ID_RUN_BITS).alias("run")).agg(joined)
+    schema = StructType([rows.schema[key]]).add("sha256", "string")
+    arrow_schema = to_arrow_schema(schema)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_order = (run for batch in batches for run in batch.to_pylist())
+        sets = groupby(in_order, lambda run: run[key])
+        for some in batched(({key: name, "sha256": _digest_runs(own)} for name, own in sets), _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+
+    return runs.repartition(key).sortWithinPartitions(key, "run").mapInArrow(digest, schema)
+
+
+def _digest_runs(runs: Iterable[dict]) -> str:
+    digest = sha256()
+    for number, run in enumerate(runs):
+        digest.update(b"," * bool(number) + run["ids"])
+    return digest.hexdigest()
+
+
 def _digest_conversation(conv_id: int | None, parts: Iterable[dict]) -> dict:
     turns_hash, loss_hash = sha256(), sha256()
     sizes = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
