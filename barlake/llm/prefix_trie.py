@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm.batches import as_list, cut_bytes
 from barlake.llm.hashing import DIGEST, PerfectHash
-from barlake.llm.shards import by_shard, shard_of
+from barlake.llm.shards import by_shard, count_shards, shard_of
 from barlake.operators.ordered import Running, in_even_ranges, number_rows, scan_in_slices
 from barlake.scratch import materialize
 
@@ -88,7 +88,8 @@ def trie_of_steps(steps: DataFrame, shard_steps: int = SHARD_STEPS, band_depths:
     """
     band = F.floor(F.col("depth") / band_depths)
     paths = materialize(_with_prefix_digests(steps, band))
-    paths = paths.withColumn("shard", shard_of(paths, ["conv_id", band], paths.count(), shard_steps))
+    n_shards = count_shards(steps.sparkSession, paths.count(), shard_steps)
+    paths = paths.withColumn("shard", shard_of(["conv_id", band], n_shards))
 
     same_node = Window.partitionBy("node")
     totals = {name: F.sum(name).over(same_node) for name in ("n_convs", "n_onward")}

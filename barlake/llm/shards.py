@@ -5,19 +5,20 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.session import shuffle_partitions
 
 
-def shard_of(rows: DataFrame, keys: Sequence[Column | str], total_size: int, shard_size: int) -> Column:
-    """A shard number from a hash of ``keys``, so that a task that is run again gets the same rows.
+def count_shards(spark: SparkSession, total_size: int, shard_size: int) -> int:
+    """Enough shards to keep them below ``shard_size`` on average, and equally many for every task."""
+    n_tasks = shuffle_partitions(spark)
+    return n_tasks * max(1, math.ceil(total_size / shard_size / n_tasks))
 
-    There are enough shards to keep them below ``shard_size`` on average, and equally many for every task.
-    """
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    n_shards = n_tasks * max(1, math.ceil(total_size / shard_size / n_tasks))
+
+def shard_of(keys: Sequence[Column | str], n_shards: int) -> Column:
+    """A shard number from a hash of ``keys``, so that a task that is run again gets the same rows."""
     return F.pmod(F.xxhash64(*keys), F.lit(n_shards)).cast("int")
 
 

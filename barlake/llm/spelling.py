@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from barlake.llm.batches import as_list
 from barlake.llm.position_index import one_edit_neighbours
-from barlake.llm.shards import by_shard, shard_of
+from barlake.llm.shards import by_shard, count_shards, shard_of
 from barlake.llm.words import lower_ascii
 from barlake.scratch import materialize
 
@@ -56,9 +56,9 @@ def group_variants(vocabulary: DataFrame, dominance: float = 2, max_cell_words:
         raise ValueError("dominance must be above 1, or two words could be each other's form")
     counted = vocabulary.where(F.col("word").isNotNull() & (F.col("n") > 0))
     words = materialize(counted.groupBy("word").agg(F.sum("n").cast("long").alias("n")))
-    members = _cell_members(words, max_cell_words)
-    sharded = members.withColumn("shard", shard_of(members, _CELL, 4 * words.count(), SHARD_WORDS))
-    found = by_shard(sharded).applyInArrow(_search_cells, from_arrow_schema(_NEIGHBOURS))
+    n_shards = count_shards(words.sparkSession, 4 * words.count(), SHARD_WORDS)
+    members = _cell_members(words, max_cell_words).withColumn("shard", shard_of(_CELL, n_shards))
+    found = by_shard(members).applyInArrow(_search_cells, from_arrow_schema(_NEIGHBOURS))
 
     best = F.min(F.struct(-F.col("best_n"), "best", "best_n")).alias("best")
     neighbours = found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best)

@@ -3,7 +3,8 @@ Better", 2022), by suffix arrays.
 
 One suffix array of a whole corpus fits no machine, but equal windows only have to meet in the same small one:
 
-1. Documents are dealt into blocks, and each block is cut into anchored passages (see :mod:`barlake.llm.passages`).
+1. Documents are dealt into blocks, those that open alike together, and each block is cut into anchored passages (see
+   :mod:`barlake.llm.passages`).
 2. Anchors are counted over all blocks. A passage whose anchor is unique repeats nothing, and goes no further.
 3. The others are shuffled by anchor. Their suffixes are sorted (see :mod:`barlake.llm.suffix_sort`), and in each run of
    suffixes with the same first window all but the earliest document's are marked.
@@ -28,10 +29,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from barlake.llm.batches import as_list, in_tables, offsets, ramps, struct_of
 from barlake.llm.passages import SHORTEST_WINDOW, Passages
-from barlake.llm.shards import by_shard, shard_of
+from barlake.llm.shards import by_shard, count_shards, shard_of
 from barlake.llm.suffix_sort import rank_suffixes
+from barlake.scratch import materialize
 
 MIN_BYTES = 50
+OPENING_BYTES = 32
 # A suffix array is built of about so many bytes of passages at a time.
 SORT_BYTES = 1 << 20
 
@@ -70,14 +73,13 @@ def remove_repeated_substrings(
     if min_bytes < SHORTEST_WINDOW:
         raise ValueError(f"min_bytes must be at least {SHORTEST_WINDOW}")
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    n_bytes = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0
-    blocks = by_shard(texts.withColumn("shard", shard_of(texts, ["doc_id", "text"], n_bytes, block_bytes)))
+    blocks = by_shard(_deal(texts, block_bytes))
 
     anchors = blocks.applyInArrow(lambda rows: _count_anchors(_Block.of(rows), min_bytes), _ANCHORS)
     same_anchor = Window.partitionBy("anchor")
     n_passages, n_blocks = F.sum("n_passages").over(same_anchor), F.count("*").over(same_anchor)
-    counted = anchors.withColumns({"n_blocks": n_blocks, "crowded": n_passages - n_blocks > max_variants})
-    shared = counted.where((F.col("n_blocks") > 1) | F.col("crowded")).select("shard", "anchor", "crowded")
+    counted = anchors.withColumns({"n_passages": n_passages, "crowded": n_passages - n_blocks > max_variants})
+    shared = counted.where(F.col("n_passages") > 1).select("shard", "anchor", "crowded")
 
     claims = blocks.cogroup(by_shard(shared)).applyInArrow(
         lambda rows, its_anchors: _claims(_Block.of(rows), its_anchors, min_bytes), from_arrow_schema(_CLAIMS)
@@ -87,6 +89,22 @@ def remove_repeated_substrings(
     return blocks.cogroup(by_shard(marks)).applyInArrow(lambda rows, found: _cut_out(_Block.of(rows), found), _RESULT)
 
 
+def _deal(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """Give each text its block as ``shard``.
+
+    Copies and revisions mostly open alike, and in one block the passages that they share are never shuffled. Texts with
+    a common opening are spread so that they fill about a quarter of any block at most.
+    """
+    opened = texts.withColumn("opening", F.xxhash64(F.substring("text", 1, OPENING_BYTES)))
+    sizes = materialize(opened.groupBy("opening").agg(F.sum(F.length("text") + 1).alias("n_bytes")))
+    n_bytes = sizes.agg(F.sum("n_bytes")).first()[0] or 1
+    n_blocks = count_shards(texts.sparkSession, n_bytes, block_bytes)
+    salts = sizes.select("opening", F.ceil(F.col("n_bytes") / (n_bytes / n_blocks / 4)).alias("n_salts"))
+    salted = opened.join(materialize(salts.where(F.col("n_salts") > 1)), "opening", "left")
+    salt = F.pmod(F.xxhash64("doc_id", "text"), "n_salts")
+    return salted.select("doc_id", "text", shard_of(["opening", salt], n_blocks).alias("shard"))
+
+
 @dataclass(frozen=True)
 class _Block:
     """Texts in the order of their ids, so that every task sees the same bytes. A spare byte keeps them apart."""
@@ -119,27 +137,34 @@ def _count_anchors(block: _Block, window: int) -> pa.Table:
 
 
 def _claims(block: _Block, shared: pa.Table, window: int) -> pa.Table:
-    """Each distinct passage whose anchor recurs, here or elsewhere, placed in the block's first document that has it.
+    """Each distinct passage with a shared anchor, placed in the block's earliest document that has it.
 
-    Its places in later documents need no sorting, and are passed on as ready spans.
+    The places of any passage in the block's later documents need no sorting, and are passed on as ready spans.
     """
-    passages = block.passages(window)
+    passages, shared_anchors = block.passages(window), shared["anchor"].to_numpy()
     anchors, counts = np.unique(passages.anchors, return_counts=True)
-    passages = passages.select(_is_in(passages.anchors, np.append(anchors[counts > 1], shared["anchor"])))
-    passages = passages.shatter(_is_in(passages.anchors, shared["anchor"].filter(shared["crowded"]).to_numpy()))
-    (texts, codes, firsts), doc_ids = _distinct(passages.texts()), block.ids_at(passages.starts)
-    is_later = doc_ids > doc_ids[firsts][codes]
-
-    earliest = passages.starts[~is_later][np.argsort(codes[~is_later])]
-    places = pa.ListArray.from_arrays(offsets(np.bincount(codes[~is_later])), earliest)
-    shards = pa.repeat(block.shard, len(firsts))
-    unsorted = [passages.anchors[firsts], doc_ids[firsts], texts, shards, places, passages.lengths[firsts]]
-
-    starts, ends = _unite(passages.starts[is_later], passages.lengths[is_later])
+    passages = passages.select(_is_in(passages.anchors, np.append(anchors[counts > 1], shared_anchors)))
+    passages, copies = _split_off_copies(block, passages)
+    passages = passages.select(_is_in(passages.anchors, shared_anchors))
+    passages = passages.shatter(_is_in(passages.anchors, shared_anchors[shared["crowded"].to_numpy()]))
+    passages, copied_windows = _split_off_copies(block, passages)
+
+    texts, codes, firsts = _distinct(passages.texts())
+    places = pa.ListArray.from_arrays(offsets(np.bincount(codes)), passages.starts[np.argsort(codes)])
+    distinct, shards = passages.select(firsts), pa.repeat(block.shard, len(firsts))
+    unsorted = [distinct.anchors, block.ids_at(distinct.starts), texts, shards, places, distinct.lengths]
+    return pa.concat_tables([pa.table(unsorted, _CLAIMS.names).cast(_CLAIMS), copies, copied_windows])
+
+
+def _split_off_copies(block: _Block, passages: Passages) -> tuple[Passages, pa.Table]:
+    """The passages that no earlier document of the block has, and the others as ready spans under scattered keys."""
+    (_, codes, firsts), doc_ids = _distinct(passages.texts()), block.ids_at(passages.starts)
+    is_copy = doc_ids > doc_ids[firsts][codes]
+    starts, ends = _unite(passages.starts[is_copy], passages.lengths[is_copy])
     places = pa.ListArray.from_arrays(np.arange(len(starts) + 1), starts)
     shards, nothing = pa.repeat(block.shard, len(starts)), pa.nulls(len(starts))
     ready = [(starts << 32) + block.shard.as_py(), nothing, nothing, shards, places, ends - starts]
-    return pa.concat_tables(pa.table(columns, _CLAIMS.names).cast(_CLAIMS) for columns in (unsorted, ready))
+    return passages.select(~is_copy), pa.table(ready, _CLAIMS.names).cast(_CLAIMS)
 
 
 def _mark_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -123,7 +123,15 @@ def test_neither_copies_nor_a_common_phrase_crowd_one_key(spark, monkeypatch):
 def test_texts_are_shuffled_once(spark, configure):
     configure("spark.sql.adaptive.enabled", "false")
     plan = physical_plan(queries.repeated_substrings(spark, data_folder("sf0.001")))
-    assert (plan.count(") Exchange"), plan.count(") ReusedExchange"), plan.count("ReadSchema")) == (5, 2, 1)
+    assert (plan.count(") Exchange"), plan.count(") ReusedExchange"), plan.count("documents.parquet")) == (5, 2, 1)
+
+
+def test_copies_share_a_block_unless_they_would_crowd_it(spark):
+    texts = [prose(0)] * 300 + [prose(seed) for seed in range(1, 301)] * 2
+    blocks = rows_of(substring_dedup._deal(documents(spark, texts), 1 << 20), "doc_id", "shard")
+    shards = [shard for _, shard in blocks]
+    assert shards[300:600] == shards[600:]
+    assert np.bincount(shards).max() < 2 * len(texts) / 8
 
 
 def test_the_query_on_stored_documents(spark):
