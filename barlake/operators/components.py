@@ -2,7 +2,7 @@
 
 This is the alternating large-star and small-star method of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (2014). Long chains shrink geometrically. Neighbourhoods are reduced by aggregation and never gathered into
-a list, so a node with a third of all links is no obstacle.
+a list, and the edges of a hub are salted in every join, so a node with a third of all links crowds no task.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlake.operators.joins import ROWS_PER_SALT, salted_join
 from barlake.scratch import materialize
 
 
@@ -21,8 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
         .distinct()
     )
-    while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    while not (nodes := materialize(_notable_nodes(edges))).where("unsettled").isEmpty():
+        edges = materialize(_small_star(materialize(_large_star(edges, nodes)), nodes))
     roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
     return edges.unionByName(roots).withColumnRenamed("parent", "component")
 
@@ -31,21 +32,23 @@ def _smallest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("smallest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move every edge from its parent on to that parent's smallest neighbour."""
-    above = _smallest_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(above, "parent", "left").select("node", F.coalesce("smallest", "parent").alias("parent"))
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Move every edge from its parent on to that parent's smallest neighbour. No node gains parents by this."""
+    above, hubs = (table.withColumnRenamed("node", "parent") for table in (_smallest_parents(edges), nodes))
+    joined = salted_join(edges, above, "parent", "degree", "left", sizes=hubs)
+    return joined.select("node", F.coalesce("smallest", "parent").alias("parent")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Attach every node, and its other parents, to its smallest parent."""
     moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    joined = edges.join(_smallest_parents(edges), "node")
+    joined = salted_join(edges, _smallest_parents(edges), "node", "degree", sizes=nodes)
     return joined.select(moved.alias("node"), F.col("smallest").alias("parent")).distinct()
 
 
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent has no other edge."""
-    ends = edges.unpivot([], ["node", "parent"], "role", "end")
-    degrees = ends.groupBy("end").agg(F.count("*").alias("degree"), F.bool_or(F.col("role") == "node").alias("child"))
-    return degrees.where(F.col("child") & (F.col("degree") > 1)).isEmpty()
+def _notable_nodes(edges: DataFrame) -> DataFrame:
+    """The hubs with their ``degree``, and the nodes that are ``unsettled``: they have a parent and another edge."""
+    ends = edges.unpivot([], ["node", "parent"], "role", "end").groupBy(F.col("end").alias("node"))
+    is_unsettled = F.bool_or(F.col("role") == "node") & (F.count("*") > 1)
+    nodes = ends.agg(F.count("*").alias("degree"), is_unsettled.alias("unsettled"))
+    return nodes.where(F.col("unsettled") | (F.col("degree") > ROWS_PER_SALT))

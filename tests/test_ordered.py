@@ -1,6 +1,7 @@
 """The operators that split a large ordered group give what one pass over the whole group would."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 from itertools import pairwise
 from statistics import median
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from barlake.functions.numbers import floor_div
 from barlake.operators.asof import asof_join
 from barlake.operators.components import connected_components
+from barlake.operators.joins import salted_join
 from barlake.operators.ordered import (
     in_even_ranges,
     last_before,
@@ -122,3 +124,21 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     expected = [(node, 0) for node in chain] + [(node, 200) for node in [*range(200, 260), 299]]
     expected += [(node, 301) for node in (301, 302, 303)]
     assert_same_rows(connected_components(frame(spark, "a int, b int", links)), expected)
+
+
+@pytest.mark.parametrize("hub", [0, 1500, 99_999])
+def test_a_hub_with_a_third_of_all_links_crowds_no_task(spark, configure, monkeypatch, hub):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    largest_tasks = []
+
+    def measured(*arguments, **options):
+        joined = salted_join(*arguments, **options)
+        largest_tasks.append(max(Counter(rows_of(joined.withColumn("task", F.spark_partition_id()), "task")).values()))
+        return joined
+
+    monkeypatch.setattr("barlake.operators.components.salted_join", measured)
+    links = [(hub, spoke) for spoke in range(1, 3001)] + [(n, n + 1) for n in range(10_000, 22_000, 2)]
+    components = connected_components(frame(spark, "a int, b int", links))
+    assert components.where(F.col("component") == min(hub, 1)).count() == len({hub, *range(1, 3001)})
+    assert max(largest_tasks, default=0) < len(links) / 5
