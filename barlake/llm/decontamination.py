@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from barlake.llm.batches import struct_of, text_udf
 from barlake.llm.bloom import BloomFilter, build_filter
-from barlake.llm.joins import salted_join, text_hash, without
+from barlake.llm.joins import text_hash, without
 from barlake.llm.words import WITHOUT_PUNCTUATION, Words
+from barlake.operators.joins import salted_join
 from barlake.scratch import materialize
 
 WINDOW_WORDS = 13

@@ -1,4 +1,4 @@
-"""Joins that stay even when one key holds a large share of all rows."""
+"""Taking rejected documents out of a table."""
 
 from __future__ import annotations
 
@@ -6,30 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.scratch import materialize
-from barlake.session import shuffle_partitions
-
-# At most so many keys are salted, which bounds the broadcast. Any other key holds under a ten-thousandth of the rows.
-HOT_KEYS = 10_000
-ROWS_PER_SALT = 100
-
-
-def salted_join(rows: DataFrame, groups: DataFrame, key: str, size: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``groups``, whose column ``size`` says how many of the rows have its ``key``.
-
-    The rows of the largest keys are dealt over many tasks, and their group is copied to each of them.
-    """
-    most_salts = 4 * shuffle_partitions(rows.sparkSession)
-    hot = groups.where(F.col(size) > ROWS_PER_SALT).select(key, size).distinct().orderBy(F.desc(size), key)
-    n_salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(most_salts))
-    hot = F.broadcast(hot.limit(HOT_KEYS).select(key, n_salts.alias("n_salts")))
-    salts = F.coalesce("n_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, key, "left").withColumn("salt", salt).drop("n_salts")
-
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
-    copied = salted(groups, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "salt"], how).drop("salt")
 
 
 def text_hash() -> Column:

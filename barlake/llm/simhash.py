@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from barlake.llm.batches import text_udf
 from barlake.llm.hamming_trie import TASK_FINGERPRINTS, hamming_links
-from barlake.llm.joins import salted_join, text_hash, without
+from barlake.llm.joins import text_hash, without
 from barlake.llm.words import BETWEEN_SPACES, Words
 from barlake.operators.components import connected_components
+from barlake.operators.joins import salted_join
 from barlake.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -52,8 +53,9 @@ def find_near_duplicates(
     row reaches over any number of links. Texts without words are linked like any other. Equal fingerprints are reduced
     to one before the search, so copies cost nothing.
 
-    A row with a null id links nothing and has a null component. Ids should otherwise be unique; a repeated row gets
-    the same answer twice.
+    A row with a null id links nothing and has a null component. A repeated row gets the same answer twice. Different
+    texts under one id each keep their own fingerprint, and their components are united if that id is the smallest with
+    each of these fingerprints.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     rows = materialize(docs.select(F.col("doc_id").cast("long"), fingerprint, text_hash()))
