@@ -1,9 +1,15 @@
-"""Features: one value per instrument, computed from its daily history and used to screen instruments."""
+"""Features: one value per instrument, computed from its daily history and used to screen instruments.
+
+A feature table has the instrument's columns and a column per feature. Spark ignores case in column names, and some are
+taken, so a feature's name is kept apart from that of its column, in the column's metadata.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 import pandas as pd
@@ -11,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BooleanType, DataType, StructType
+from pyspark.sql.types import BooleanType, DataType, NumericType, StructField, StructType
 
 from barlake.errors import UnknownFeatureError
+from barlake.functions.numbers import sum_or_zero
 from barlake.operators.bars import of_type
 from barlake.schemas import DAY_BAR, INSTRUMENT, INSTRUMENT_SCHEMA, OHLCV
 
+_NAME_KEY = "feature"
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -30,10 +39,10 @@ class Feature:
     result_type: str
 
 
-def aggregate_features(bars: DataFrame, **expressions: Column) -> DataFrame:
+def aggregate_features(bars: DataFrame, /, **expressions: Column) -> DataFrame:
     """Features stated as Spark aggregates of the day bars. Prefer this form: it never leaves the JVM."""
     named = [expression.alias(name) for name, expression in expressions.items()]
-    return of_type(bars, DAY_BAR).groupBy(*INSTRUMENT).agg(*named)
+    return as_feature_table(of_type(bars, DAY_BAR).groupBy(*INSTRUMENT).agg(*named))
 
 
 def apply_features(bars: DataFrame, features: Sequence[Feature]) -> DataFrame:
@@ -42,10 +51,8 @@ def apply_features(bars: DataFrame, features: Sequence[Feature]) -> DataFrame:
     A group is one instrument's daily history, which has at most a row per calendar day.
     """
     schema = StructType.fromDDL(INSTRUMENT_SCHEMA)
-    for feature in features:
-        if feature.name in schema.names:
-            raise ValueError(f"the feature name {feature.name!r} is already taken")
-        schema.add(feature.name, DataType.fromDDL(feature.result_type))
+    for place, feature in enumerate(features):
+        schema.add(f"_{place}", DataType.fromDDL(feature.result_type))
     arrow_schema = to_arrow_schema(schema)
     functions = [feature.function for feature in features]
     history_columns = ["ts", *OHLCV]
@@ -58,21 +65,49 @@ def apply_features(bars: DataFrame, features: Sequence[Feature]) -> DataFrame:
         return pa.table(cells, schema=arrow_schema)
 
     histories = of_type(bars, DAY_BAR).select(*INSTRUMENT, *history_columns)
-    return histories.groupBy(*INSTRUMENT).applyInArrow(evaluate, schema)
+    values = histories.groupBy(*INSTRUMENT).applyInArrow(evaluate, schema)
+    return as_feature_table(values.toDF(*INSTRUMENT, *(feature.name for feature in features)))
+
+
+def as_feature_table(values: DataFrame, taken: Collection[str] = ()) -> DataFrame:
+    """Make every column but the first ``source``, ``asset_type`` and ``symbol`` a feature of that name.
+
+    Its column keeps the name's letters, digits and underscores, and gets an underscore for any other character. More
+    underscores are appended while Spark could mistake it for an earlier column or one of ``taken``.
+    """
+    keys = [values.columns.index(name) for name in INSTRUMENT]
+    names = {place: _name_of(field) for place, field in enumerate(values.schema) if place not in keys}
+    if len(set(names.values())) < len(names):
+        raise ValueError(f"a feature name is given twice among {list(names.values())}")
+    columns = [F.col(f"_{place}").alias(name) for place, name in zip(keys, INSTRUMENT)]
+    in_use = {name.lower() for name in [*INSTRUMENT, *taken, ""]}
+    for place, name in names.items():
+        column = re.sub(r"(?a)\W", "_", name)
+        while column.lower() in in_use:
+            column += "_"
+        in_use.add(column.lower())
+        columns.append(F.col(f"_{place}").alias(column, metadata=None if column == name else {_NAME_KEY: name}))
+    return values.toDF(*(f"_{place}" for place in range(len(values.columns)))).select(*columns)
 
 
 def feature_names(table: DataFrame) -> list[str]:
-    return [name for name in table.columns if name not in INSTRUMENT]
+    return list(_fields(table))
+
+
+def feature_column(table: DataFrame, name: str) -> Column:
+    """The values of the feature of exactly this name, for use in a condition."""
+    return F.col(_field(table, name).name)
 
 
 def merge_features(table: DataFrame, values: DataFrame, keep_all: bool = False) -> DataFrame:
-    """Add features to a table, in place of older ones of the same name.
+    """Add features to a table, in place of older ones of exactly the same name.
 
     Only instruments on both sides stay, unless ``keep_all`` is set.
     """
-    replaced = {name.lower() for name in feature_names(values)}
-    others = [_feature(name) for name in feature_names(table) if name.lower() not in replaced]
-    return table.select(*INSTRUMENT, *others).join(values, INSTRUMENT, "full" if keep_all else "inner")
+    table, replaced = as_feature_table(table), feature_names(as_feature_table(values))
+    others = [field.name for name, field in _fields(table).items() if name not in replaced]
+    added = as_feature_table(values, taken=others)
+    return table.select(*INSTRUMENT, *others).join(added, INSTRUMENT, "full" if keep_all else "inner")
 
 
 def screen_by_feature(rows: DataFrame, table: DataFrame, screen: str | Column) -> DataFrame:
@@ -81,36 +116,80 @@ def screen_by_feature(rows: DataFrame, table: DataFrame, screen: str | Column) -
     A screen is a condition on the feature table or the name of a feature. A boolean feature selects where it is true,
     any other where it is not null.
     """
-    condition = _selects(table, screen) if isinstance(screen, str) else screen
+    table = as_feature_table(table)
+    condition = _selects(_field(table, screen)) if isinstance(screen, str) else screen
     return rows.join(table.where(condition), INSTRUMENT, "left_semi")
 
 
-def screen_results(table: DataFrame) -> DataFrame:
-    """Each instrument's features that have a ``value``: that as a number, and whether the screen ``selected`` it."""
+def screen_results(tables: Sequence[DataFrame], bars: DataFrame) -> DataFrame:
+    """Screen by every feature of some tables at once.
+
+    Returns a row per instrument and ``feature``: the feature's ``kind``, the ``value`` as a number, whether the screen
+    ``selected`` the instrument, and the ``n_bars`` that it then returns of the day bars.
+    """
+
+    def cells(table: DataFrame) -> DataFrame:
+        each = F.array(*(_cell(name, field) for name, field in _fields(table).items()))
+        typed = each.cast("array<struct<feature string, kind string, value double, selected boolean>>")
+        return table.select(*INSTRUMENT, typed.alias("cells"))
+
+    histories = of_type(bars, DAY_BAR).groupBy(*INSTRUMENT).count()
+    rows = reduce(DataFrame.union, map(cells, map(as_feature_table, tables))).join(histories, INSTRUMENT, "left")
+    n_bars = F.zeroifnull(F.when(F.col("selected"), F.col("count")))
+    return rows.select(*INSTRUMENT, F.inline("cells"), "count").withColumn("n_bars", n_bars).drop("count")
+
+
+def describe_features(tables: Sequence[DataFrame], bars: DataFrame) -> DataFrame:
+    """:func:`screen_results` summed up for each source and feature. True counts as 1 in the ``total``."""
+    return (
+        screen_results(tables, bars)
+        .groupBy("source", "feature", "kind")
+        .agg(
+            F.count("symbol").alias("n_instruments"),
+            sum_or_zero("value").alias("total"),
+            F.count_if("selected").alias("n_selected"),
+            F.sum("n_bars").alias("n_bars"),
+        )
+    )
+
+
+def _name_of(field: StructField) -> str:
+    return field.metadata.get(_NAME_KEY, field.name)
+
+
+def _fields(table: DataFrame) -> dict[str, StructField]:
+    return {_name_of(field): field for field in table.schema if field.name not in INSTRUMENT}
+
+
+def _field(table: DataFrame, name: str) -> StructField:
+    if name not in (fields := _fields(table)):
+        raise UnknownFeatureError(f"unknown feature {name!r}; stored features: {list(fields)}")
+    return fields[name]
 
-    def cell(name: str) -> Column:
-        value = F.coalesce(*(part.try_cast("double") for part in _flag_and_other(table, name)))
-        return F.struct(F.lit(name).alias("feature"), value.alias("value"), _selects(table, name).alias("selected"))
 
-    cells = F.array(*map(cell, feature_names(table)))
-    typed = cells.cast("array<struct<feature string, value double, selected boolean>>")
-    return table.select(*INSTRUMENT, F.inline(typed)).where(F.col("value").isNotNull())
+def _cell(name: str, field: StructField) -> Column:
+    if isinstance(field.dataType, NumericType):
+        kind = "number"
+    else:
+        kind = "mixed" if _is_mixed(field) else field.dataType.simpleString()
+    value = F.coalesce(*(part.try_cast("double") for part in _flag_and_other(field)))
+    is_summable = kind in ("number", "boolean", "mixed")
+    return F.struct(F.lit(name), F.lit(kind), value if is_summable else F.lit(None).cast("double"), _selects(field))
 
 
-def _selects(table: DataFrame, name: str) -> Column:
-    if name not in feature_names(table):
-        raise UnknownFeatureError(f"unknown feature {name!r}; stored features: {feature_names(table)}")
-    flag, other = _flag_and_other(table, name)
+def _selects(field: StructField) -> Column:
+    flag, other = _flag_and_other(field)
     return F.coalesce(flag, other.isNotNull())
 
 
-def _flag_and_other(table: DataFrame, name: str) -> tuple[Column, Column]:
-    """A feature's boolean value and its value of any other type. One migrated from files of both kinds has both."""
-    value, kind = _feature(name), table.schema[name].dataType
-    if isinstance(kind, StructType) and kind.names == ["flag", "number"]:
+def _flag_and_other(field: StructField) -> tuple[Column, Column]:
+    """A feature's boolean value and its value of any other type."""
+    value = F.col(field.name)
+    if _is_mixed(field):
         return value.flag, value.number
-    return (value, F.lit(None)) if kind == BooleanType() else (F.lit(None), value)
+    return (value, F.lit(None)) if field.dataType == BooleanType() else (F.lit(None), value)
 
 
-def _feature(name: str) -> Column:
-    return F.col(f"`{name.replace('`', '``')}`")
+def _is_mixed(field: StructField) -> bool:
+    """Whether a feature was migrated from files in some of which it is boolean and in others a number."""
+    return isinstance(field.dataType, StructType) and field.dataType.names == ["flag", "number"]

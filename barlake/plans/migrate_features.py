@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from functools import reduce
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from barlake.lake.lake import Lake
 from barlake.lake.store import Change
 from barlake.lake.tables import FAILED_FILES
 from barlake.operators.bars import keep_latest
-from barlake.operators.selection import matching
 from barlake.schemas import INSTRUMENT
 from barlake.scratch import materialize, temporary_tables
 from barlake.session import run_concurrently
@@ -24,11 +22,10 @@ def migrate_features(lake: Lake, files: DataFrame) -> DataFrame:
     """Store the features of all ``LAKE/SOURCE/_index.parquet`` files in their sources' feature tables.
 
     A row belongs to every registered instrument whose symbol is its ticker. Of several values, that of the greatest
-    path wins, then of its last row, even if it is null. A feature keeps its name though it has no value, and features
-    that the lake has under other names stay.
+    path wins, then of its last row, even if it is null. A feature keeps its name as written, even if it has no value,
+    and features that the lake has under other names stay.
 
-    Returns the ``path`` and ``error`` of what was left out: damaged files, unregistered tickers, and features whose
-    name Spark cannot tell from another column's.
+    Returns the ``path`` and ``error`` of what was left out: damaged files and unregistered tickers.
     """
     with temporary_tables():
         decoded = materialize(legacy.decode_features(files))
@@ -40,17 +37,13 @@ def migrate_features(lake: Lake, files: DataFrame) -> DataFrame:
         by_name = F.map_from_entries(F.collect_list(F.struct("feature", F.struct("value", "is_flag"))))
         values = materialize(latest.groupBy(*INSTRUMENT).agg(by_name.alias("cells")))
 
-        def store(source: str) -> DataFrame:
-            names = Counter(name.lower() for name in [*INSTRUMENT, *(row.feature for row in declared[source])])
-            usable = [row for row in declared[source] if names[row.feature.lower()] == 1]
-            lake.store_features(source, values.select(*INSTRUMENT, *map(_column, usable)), keep_all=True)
-            clashing = matching(cells, source=source).where(~F.col("feature").isin([row.feature for row in usable]))
-            return _problems(clashing, "clashing feature name", "feature")
+        def store(source: str) -> None:
+            lake.store_features(source, values.select(*INSTRUMENT, *map(_column, declared[source])), keep_all=True)
 
         declared = _declared_features(cells.where(F.col("source").isin(lake.sources())))
-        problems = [failed_files(decoded), _problems(placed.where(~registered), "unregistered ticker", "symbol")]
-        problems += run_concurrently(lake.spark, store, list(declared))
-        run = lake.store.write(Change(FAILED_FILES, reduce(DataFrame.union, problems)))
+        run_concurrently(lake.spark, store, list(declared))
+        unregistered = placed.where(~registered).select("path", F.concat(F.lit("unregistered ticker: "), "symbol"))
+        run = lake.store.write(Change(FAILED_FILES, failed_files(decoded).union(unregistered.distinct())))
     return lake.store.read_runs(FAILED_FILES, run)
 
 
@@ -69,7 +62,3 @@ def _column(declared: Row) -> Column:
     flag, number = F.when(cell.is_flag, cell.value != 0), F.when(~cell.is_flag, cell.value)
     both = F.struct(flag.alias("flag"), number.alias("number"))
     return (flag if declared.all else both if declared.any else number).alias(declared.feature)
-
-
-def _problems(cells: DataFrame, what: str, column: str) -> DataFrame:
-    return cells.select("path", F.concat(F.lit(f"{what}: "), column).alias("error")).distinct()

@@ -14,7 +14,9 @@ from barlake.operators.selection import filter_time_range, matching
 from barlake.operators.universe import only_registered
 from barlake.queries.common import empty_lake, stored_bars
 from barlake.queries.sql_parts import KEY, USABLE_DAY_BARS, VALUES, without_nan
-from barlake.schemas import DAILY_VENDOR, DAY_BAR
+from barlake.schemas import DAILY_VENDOR, DAY_BAR, INSTRUMENT
+from barlake.scratch import materialize
+from barlake.session import run_concurrently
 from barlake.sources.landing import read_table
 
 _REGISTERED_DAY_BARS = f"""(
@@ -98,3 +100,47 @@ SEMI JOIN (SELECT {KEY} FROM {USABLE_DAY_BARS} GROUP BY ALL HAVING arg_max(close
 USING ({KEY})
 WHERE asset_type = 'stock' AND ts >= '2023-01-01'
 """
+
+
+def feature_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Store features one by one under names that columns could not have, and list what a screen by each returns."""
+    bars = of_type(stored_bars(spark, folder), DAY_BAR).where(F.col("asset_type").isin("stock", "fx"))
+    close, ts = (F.when(is_positive("close"), F.col(name)) for name in ("close", "ts"))
+    wanted = [
+        ("Range", F.max(close) - F.min(close)),
+        ("range", F.min(close)),
+        ("symbol", F.nullifzero(F.count(close))),
+        ("source", F.max_by(close, ts) > F.min_by(close, ts)),
+        ("Ø close (approx.)", F.avg(close)),
+        ("range", F.max(close) / F.min(close)),
+    ]
+    numbered = {f"value{place}": value for place, (_, value) in enumerate(wanted)}
+    values = materialize(only_registered(aggregate_features(bars, **numbered), read_table(spark, folder, "universe")))
+    lake = empty_lake(spark)
+
+    def store(source: str) -> None:
+        for column, (name, _) in zip(numbered, wanted):
+            lake.store_features(source, values.select(*INSTRUMENT, F.col(column).alias(name)))
+
+    run_concurrently(spark, store, [row.source for row in values.select("source").distinct().collect()])
+    return lake.feature_catalog(bars)
+
+
+FEATURE_CATALOG_SQL = f"""
+WITH histories AS (
+    SELECT {KEY}, count(*) AS n_bars FROM lake_bars SEMI JOIN universe USING ({KEY})
+    WHERE bar_type = 'day_bar' AND asset_type IN ('stock', 'fx') GROUP BY ALL
+), computed AS (
+    SELECT {KEY}, [max(close) - min(close), max(close) / min(close), count(*),
+                   (arg_max(close, ts) > arg_min(close, ts))::INT, avg(close)] AS numbers
+    FROM {USABLE_DAY_BARS} GROUP BY ALL
+), cells AS (
+    SELECT source, n_bars, unnest(['Range', 'range', 'symbol', 'source', 'Ø close (approx.)']) AS feature,
+           unnest(numbers) AS number
+    FROM histories LEFT JOIN computed USING ({KEY})
+)
+SELECT source, feature, if(feature = 'source', 'boolean', 'number') AS kind, count(*) AS n_instruments,
+       coalesce(sum(number), 0) AS total, count(*) FILTER (selected) AS n_selected,
+       coalesce(sum(n_bars) FILTER (selected), 0)::BIGINT AS n_bars
+FROM (SELECT *, if(feature = 'source', number = 1, number IS NOT NULL) AS selected FROM cells) GROUP BY ALL
+"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from barlake.plans import migrate
 from barlake.plans.migrate_features import migrate_features
 from barlake.queries.common import copied_lake, empty_lake
 from barlake.queries.sql_parts import KEY, VALUES
-from barlake.schemas import DAY_BAR, INSTRUMENT, INSTRUMENT_SCHEMA, OHLCV
+from barlake.schemas import DAY_BAR, INSTRUMENT_SCHEMA, OHLCV
 from barlake.scratch import scratch_folder
 from barlake.session import empty_frame
 from barlake.sources import legacy
@@ -139,7 +137,4 @@ def migrate_legacy_features(spark: SparkSession, folder: str) -> DataFrame:
     lake = copied_lake(spark, folder)
     migrate_features(lake, read_table(spark, folder, "legacy_files"))
     feature_tables = [empty_frame(spark, INSTRUMENT_SCHEMA), *map(lake.features, lake.sources())]
-    values = reduce(DataFrame.union, map(screen_results, feature_tables))
-    histories = lake.bars(bar_type=DAY_BAR).groupBy(*INSTRUMENT).count()
-    n_bars = F.zeroifnull(F.when(F.col("selected"), F.col("count")))
-    return values.join(histories, INSTRUMENT, "left").select(*values.columns, n_bars.alias("n_bars"))
+    return screen_results(feature_tables, lake.bars(bar_type=DAY_BAR)).dropna(subset="value").drop("kind")

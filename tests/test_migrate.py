@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 
 from barlake.errors import SourceExistsError, VerificationError
+from barlake.operators.features import feature_column
 from barlake.plans import migrate
 from barlake.plans.migrate_features import migrate_features
 from barlake.queries.migrations import migrate_legacy_features
@@ -118,6 +119,7 @@ FEATURE_FILES = {
     "b/s/_index.parquet": parquet_bytes(ticker=["A", "A", None], n=[7.0, NAN, 1.0], mix=[0] * 3, Symbol=[1] * 3),
     "c/s/_index.parquet": parquet_bytes(**{"ticker": pa.array([], pa.string()), "p.`e`": pa.array([], pa.bool_())}),
     "d/s/_index.parquet": b"damaged",
+    "e/s/_index.parquet": parquet_bytes(ticker=["B"], N=[False], symbol=[3]),
 }
 
 
@@ -125,10 +127,12 @@ def test_migrated_features_keep_their_names_and_types_and_what_is_left_out_is_re
     lake.register("s", {"stock": ["A", "B", "C"]})
     lake.store_features("s", frame(spark, f"{INSTRUMENT_SCHEMA}, own int, n int", [("s", "stock", "C", 1, 1)]))
     problems = rows_of(migrate_features(lake, file_table(spark, FEATURE_FILES)), "path", "error")
-    assert [error for _, error in problems[:2]] == ["unregistered ticker: b", "clashing feature name: Symbol"]
-    assert [path[0] for path, _ in problems] == ["a", "b", "d"]
+    assert problems[0][1] == "unregistered ticker: b"
+    assert [path[0] for path, _ in problems] == ["a", "d"]
+    assert lake.feature_names("s") == ["own", "N", "Symbol", "mix", "n", "ok", "p.`e`", "symbol"]
     table = lake.features("s")
-    assert {("n", "double"), ("ok", "boolean"), ("p.`e`", "boolean")} < set(table.dtypes)
+    kinds = table.select(*(feature_column(table, name) for name in ("n", "N", "ok", "p.`e`"))).dtypes
+    assert [kind for _, kind in kinds] == ["double", "boolean", "boolean", "boolean"]
     assert rows_of(table, "symbol", "own", "n") == [("A", None, None), ("B", None, 0.0), ("C", 1, None)]
 
 
@@ -140,11 +144,15 @@ def test_screens_by_migrated_features_keep_zero_but_not_false(spark, tmp_path):
         lake_bars=[bar(name, f"2024-01-0{n}", None, source="s", bar_type="day_bar") for n, name in enumerate("AAB", 1)],
     )
     assert rows_of(migrate_legacy_features(spark, folder).drop("source")) == [
+        ("fx", "A", "Symbol", 1.0, True, 0),
         ("fx", "A", "mix", 0.0, True, 0),
         ("fx", "A", "ok", 1.0, True, 0),
+        ("stock", "A", "Symbol", 1.0, True, 2),
         ("stock", "A", "mix", 0.0, True, 2),
         ("stock", "A", "ok", 1.0, True, 2),
+        ("stock", "B", "N", 0.0, False, 0),
         ("stock", "B", "mix", 0.0, False, 0),
         ("stock", "B", "n", 0.0, True, 1),
         ("stock", "B", "ok", 0.0, False, 0),
+        ("stock", "B", "symbol", 3.0, True, 1),
     ]
