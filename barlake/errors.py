@@ -17,10 +17,6 @@ class UnknownFeatureError(LakeError):
     """A screen named a feature that the source does not have."""
 
 
-class ConcurrentWriteError(LakeError):
-    """Another writer published first, so this write was computed from outdated tables."""
-
-
 class VerificationError(LakeError):
     """Written rows differ from the rows that were meant to be written."""
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._new_path(self.location).getFileSystem(settings)
 
@@ -24,44 +23,30 @@ class Folder:
         return self._fs.makeQualified(self._new_path(self.location)).toUri().getPath().rstrip("/")
 
     def glob(self, pattern: str) -> list[str]:
-        """The names that match a pattern, sorted."""
-        return [_relative_name(match, pattern) for match in self._fs.globStatus(self._hadoop_path(pattern)) or ()]
-
-    def last(self, pattern: str) -> str | None:
-        """The last name in sort order that matches a pattern, without fetching the others."""
-        matches = self._fs.globStatus(self._hadoop_path(pattern))
-        return _relative_name(matches[len(matches) - 1], pattern) if matches else None
-
-    def n_bytes(self, name: str) -> int:
-        return self._fs.getContentSummary(self._hadoop_path(name)).getLength()
+        """The names that match a pattern, sorted. They come from the JVM as one text, not with calls for each."""
+        if not (matches := self._fs.globStatus(self._hadoop_path(pattern))):
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        first, braced = paths[0].toString(), getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        root = first.removesuffix(_relative_name(first, pattern))
+        return sorted(braced[1:-1].removeprefix(root).split(f",{root}"))
 
     def file_uris(self, pattern: str) -> dict[str, str]:
         """The names of the files that match a pattern, each with its full address."""
-        files = (match for match in self._fs.globStatus(self._hadoop_path(pattern)) or () if match.isFile())
-        return {_relative_name(file, pattern): file.getPath().toUri().toString() for file in files}
-
-    def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._hadoop_path(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a file appear whole or not at all. Returns false if the name is taken."""
-        draft = f"{name}.{uuid4().hex}.draft"
-        stream = self._fs.create(self._hadoop_path(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        target = self._hadoop_path(name)
-        if not self._fs.exists(target) and self._fs.rename(self._hadoop_path(draft), target):
-            return True
-        self.remove(draft)
-        if not self._fs.exists(target):
-            raise OSError(f"could not create {self.path(name)}")
-        return False
+        paths = (match.getPath() for match in self._fs.globStatus(self._hadoop_path(pattern)) or () if match.isFile())
+        return {_relative_name(path.toString(), pattern): path.toUri().toString() for path in paths}
+
+    def is_empty(self, name: str) -> bool:
+        return not self._fs.listStatus(self._hadoop_path(name))
+
+    def make(self, name: str) -> bool:
+        """Make a subfolder unless it exists. Returns whether it is new."""
+        path = self._hadoop_path(name)
+        return not self._fs.exists(path) and self._fs.mkdirs(path)
+
+    def move(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._hadoop_path(name), self._hadoop_path(new_name)):
+            raise OSError(f"could not move {self.path(name)} to {new_name}")
 
     def remove(self, name: str) -> None:
         """Delete a file or a subfolder. Callers pass only names that they generated and wrote themselves."""
@@ -71,5 +56,5 @@ class Folder:
         return self._new_path(self.path(name))
 
 
-def _relative_name(match, pattern: str) -> str:
-    return "/".join(match.getPath().toString().split("/")[-1 - pattern.count("/") :])
+def _relative_name(path: str, pattern: str) -> str:
+    return "/".join(path.split("/")[-1 - pattern.count("/") :])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,18 @@ from pyspark.sql.types import StructType
 
 from barlake.errors import LakeError, SourceExistsError, UnknownSourceError
 from barlake.functions.clock import Moment, as_datetime, day_of
-from barlake.lake import tables, upkeep, writes
-from barlake.lake.corrections import corrected_bars, fold_corrections
-from barlake.lake.store import VERSIONS, Change, Run, Store
+from barlake.lake import tables, writes
+from barlake.lake.store import Change, Run, Store
 from barlake.operators import coverage, selection
-from barlake.operators.features import Feature, apply_features, feature_names, merge_features, screen_by_feature
+from barlake.operators.features import (
+    Feature,
+    apply_features,
+    as_feature_table,
+    describe_features,
+    feature_names,
+    merge_features,
+    screen_by_feature,
+)
 from barlake.operators.universe import menu_additions, menu_from_lists, only_registered
 from barlake.schemas import BAR_COLUMNS, DAY_BAR, INSTRUMENT, OHLCV, SERIES, check_bar_type
 from barlake.scratch import materialize, temporary_tables
@@ -24,8 +32,6 @@ from barlake.scratch import materialize, temporary_tables
 # Symbols by asset type, or a DataFrame of asset_type, symbol, menu_pos and, for an exchange, vendor_symbol.
 Menu = Mapping[str, Sequence[str]] | DataFrame
 
-UNIT_EXISTS = "unit_exists"
-
 
 @dataclass(frozen=True)
 class WriteReport:
@@ -43,14 +49,15 @@ class WriteReport:
     def refused_units(self) -> DataFrame:
         """The units that an insert refused, per batch. ``day`` is null for a daily history."""
         day = F.when(F.col("bar_type") != DAY_BAR, day_of("ts")).alias("day")
-        refused = selection.matching(self.rejected, reason=UNIT_EXISTS)
+        refused = selection.matching(self.rejected, reason=writes.UNIT_EXISTS)
         return refused.groupBy(*SERIES, day, "batch_id").agg(F.count("*").alias("n_rows"))
 
 
 class Lake:
     """Reads and writes the lake in the folder ``root``, which need not exist yet.
 
-    Reads are lazy, and an instrument or a day without data gives no rows. Every write is all-or-nothing.
+    Reads are lazy, and an instrument or a day without data gives no rows. Every write is all-or-nothing. Jobs may
+    write different sources side by side, but each source needs one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -129,21 +136,20 @@ class Lake:
         left_behind = []
         for change in self.store.write(*changes).changes:
             prefix = [source] if change.table.partition_by else []
-            self.store.remove_own_unused_folders(change.table, *prefix)
+            self.store.remove_own_replaced(change.table, self.store.writes(change.table, *prefix))
+            self.store.remove_own_emptied(change.table, *prefix)
             left_behind += self.store.unused_folders(change.table, *prefix)
         return left_behind
 
     def compact(self) -> None:
-        """Unite the small files that writes, streams and logs pile up. No row changes."""
-        fold_corrections(self.store, self.store.partitions(tables.CORRECTIONS))
+        """Unite the small files that writes, streams and logs pile up. No row changes, but no job may be writing."""
         for table in tables.ALL_TABLES:
-            upkeep.compact(self.store, table, upkeep.scattered(self.store, table))
+            if scattered := {partition for partition, held in self.store.folders(table).items() if len(held) > 1}:
+                self.store.write(Change(table, self.store.read(table, scattered).hint("rebalance"), scattered))
 
     def unused_paths(self) -> list[str]:
         """What replaced partitions and stopped runs have left behind. Delete it only while no job uses the lake."""
-        self.store.refresh()
-        folders = [folder for table in tables.ALL_TABLES for folder in self.store.unused_folders(table)]
-        return [*folders, *map(self.store.root.path, self.store.root.glob(VERSIONS)[:-1])]
+        return [folder for table in tables.ALL_TABLES for folder in self.store.unused_folders(table)]
 
     # Reading bars
 
@@ -164,18 +170,17 @@ class Lake:
         if derived:
             rolled_up = selection.matching(self.store.read(tables.DERIVED_BARS), source=source, bar_type=bar_type)
             return selection.filter_time_range(rolled_up, start, end).select(*BAR_COLUMNS)
-        held = self.store.partitions(tables.BARS) | self.store.partitions(tables.CORRECTIONS)
+        held = self.store.partitions(tables.BARS, *takewhile(lambda value: value is not None, (source, bar_type)))
         first = date.min if start is None else as_datetime(start).date()
         last = date.max if end is None else as_datetime(end).date()
         partitions = {
             (its_source, its_type, period)
             for its_source, its_type, period in held
-            if source in (None, its_source)
-            and bar_type in (None, its_type)
+            if bar_type in (None, its_type)
             and (start is None or period >= tables.period_of(its_type, first).isoformat())
             and (end is None or period <= last.isoformat())
         }
-        return selection.filter_time_range(corrected_bars(self.store, partitions), start, end).select(*BAR_COLUMNS)
+        return selection.filter_time_range(self.store.read(tables.BARS, partitions), start, end).select(*BAR_COLUMNS)
 
     def read(
         self,
@@ -237,16 +242,7 @@ class Lake:
         """
         writes.check_mode(mode)
         with temporary_tables():
-            checked = materialize(writes.validate_rows(bars, self.universe()))
-            settled, latecomers = writes.settle_batches(checked.where(F.col("reason").isNull()).drop("reason"), mode)
-            plan = writes.plan_write(self.store, materialize(settled), mode, clear)
-            rejected = checked.where(F.col("reason").isNotNull())
-            for refused in (latecomers, plan.refused):
-                if refused is not None:
-                    explained = refused.withColumn("reason", F.lit(UNIT_EXISTS))
-                    rejected = rejected.union(explained.select(*checked.columns))
-            run = self.store.write(plan.change, Change(tables.REJECTED_ROWS, rejected))
-        return WriteReport(self.store, run)
+            return WriteReport(self.store, self.store.write(*writes.plan_batches(self.store, bars, mode, clear)))
 
     def load_log(self, source: str | None = None) -> DataFrame:
         """What every load so far did with each instrument-day. Values of ``run`` sort in time order."""
@@ -263,22 +259,31 @@ class Lake:
     # Features
 
     def features(self, source: str) -> DataFrame:
-        """A source's feature table: its instruments and a column per feature."""
+        """A source's feature table: its instruments and a column per feature, named by :func:`as_feature_table`."""
         return self._read(tables.FEATURES, source).dropna(subset="symbol")
 
     def feature_names(self, source: str) -> list[str]:
+        """The names of a source's features, exactly as they were given."""
         return feature_names(self.features(source))
 
+    def feature_catalog(self, bars: DataFrame | None = None) -> DataFrame:
+        """Every source's features, with what a screen by each keeps of the lake's day bars, or of ``bars``."""
+        sources = sorted(self.store.partitions(tables.FEATURES))
+        stored = [self.store.read(tables.FEATURES, {source}) for source in sources]
+        return describe_features(stored or [self.store.read(tables.FEATURES)], bars or self.bars(bar_type=DAY_BAR))
+
     def store_features(self, source: str, values: DataFrame, keep_all: bool = False) -> DataFrame:
         """Add computed features to a source's table, or recompute them, and return the table.
 
         The first call creates the table. Later calls keep only the instruments that are on both sides, unless
-        ``keep_all`` is set.
+        ``keep_all`` is set. Any text can name a feature, and only the very same name replaces one.
         """
-        values = selection.matching(values, source=source)
+        values = selection.matching(as_feature_table(values), source=source)
         if self.store.partitions(tables.FEATURES, source):
             values = merge_features(self.features(source), values, keep_all)
-        self.store.write(Change(tables.FEATURES, values, {(source,)}))
+        # Spark writes nothing for a table without rows, so a row without an instrument keeps the features' names.
+        blank = self.spark.range(1, numPartitions=1).select(F.lit(source).alias("source"))
+        self.store.write(Change(tables.FEATURES, values.unionByName(blank, allowMissingColumns=True), {(source,)}))
         return self.features(source)
 
     def create_features(

@@ -1,35 +1,32 @@
-"""Partitioned Parquet tables whose changes become visible all at once.
+"""Stage, then publish: how Spark's output becomes part of partitioned Parquet tables.
 
-Overwriting Parquet partitions in place is not safe: a job that dies between deleting the old files and moving in the
-new ones loses the neighbours of the rows it meant to replace. So every run has Spark write into a folder of its own,
-and then publishes one small file that lists the partition folders now in use::
+Overwriting a partition in place deletes its old files before the new ones are there, so a job that dies loses rows.
+Instead Spark writes to a staging folder, and each written partition is then moved in beside what it had before::
 
-    ROOT/bars/write=<run id>/source=broker/bar_type=min_bar/period=2024-03-06/part-*.parquet
-    ROOT/versions/0000000007.json
+    ROOT/bars/source=broker/bar_type=min_bar/period=2024-03-06/write-no=00000001-RUN-adds/part-*.parquet
+    ROOT/bars/source=broker/bar_type=min_bar/period=2024-03-06/write-no=00000002-RUN-replaces/part-*.parquet
 
-A stopped run publishes nothing, and a DataFrame keeps reading the files that it was made from. A source has one
-writer at a time, and so has a table that is not kept by source: a writer that has been overtaken there is refused when
-it publishes. Threads may share one store object as long as they replace different partitions.
+The names say all there is to know: a partition is its last write that replaced or emptied it, and those that added to
+it since. A run does not count while its staging folder exists, so one that stops changes nothing. A partition must have
+only one writer at a time, unless they all only add to it.
 """
 
 from __future__ import annotations
 
-import copy
-import json
+import re
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from pathlib import PurePosixPath
-from threading import Lock
-from urllib.parse import quote, unquote
+from itertools import accumulate, takewhile
+from posixpath import basename, commonprefix, dirname, join
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.errors import ConcurrentWriteError
 from barlake.filesystem import Folder
 from barlake.lake.tables import Table
 from barlake.session import empty_frame, run_concurrently
@@ -40,9 +37,8 @@ Partition = tuple[str, ...]
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-VERSIONS = "versions/*.json"
-# A writer removes its own older version files, so that a stream does not pile them up.
-_KEPT_VERSIONS = 10
+_STAGING = "staging"
+_WRITE = re.compile(r".*/write-no=(?P<number>\d+)-(?P<run>.+)-(?P<effect>adds|replaces|empties)")
 
 
 @dataclass(frozen=True)
@@ -66,132 +62,99 @@ class Run:
     changes: Sequence[Change]
     folders: Mapping[str, Sequence[str]]
 
-    def scopes(self) -> Iterator[str]:
-        """What no other writer may have changed meanwhile. Lines can always be added to a shared log."""
-        for change in self.changes:
-            if change.table.partition_by[:1] == ("source",):
-                yield from map(_scope_of, self.folders[change.table.name])
-                yield from (f"source={source}" for source, *_ in change.replaces)
-            elif change.replaces or not change.table.is_log:
-                yield change.table.name
-
 
 class Store:
-    """The tables under one root, as they were when it was opened plus what has been published through it since."""
+    """The tables under one root. A DataFrame keeps reading the files that it was made from."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
         self._own_folders: set[str] = set()
-        self._own_versions: list[str] = []
-        self._lock = Lock()
-        self.refresh()
-
-    def refresh(self) -> None:
-        """Catch up with what other writers have published."""
-        self._version, self._overtaken = self._latest_version(), set()
 
-    def reopened(self) -> Store:
-        """A separate writer that starts from the latest version."""
-        other = copy.copy(self)
-        other.refresh()
-        return other
+    def writes(self, table: Table, *prefix: str) -> dict[Partition, list[str]]:
+        """All published folders, oldest first, of the partitions whose leading values are ``prefix``."""
+        unfinished = self.root.glob(f"{_STAGING}/*")
+        found = self._list(table.name, table, prefix, "write-no=*")
+        unfinished = set(map(basename, unfinished + self.root.glob(f"{_STAGING}/*")))
+        writes = defaultdict(list)
+        for folder in found:
+            if _WRITE.match(folder)["run"] not in unfinished:
+                writes[_partition_of(folder)].append(folder)
+        return dict(writes)
+
+    def folders(self, table: Table, *prefix: str) -> dict[Partition, list[str]]:
+        """Those of :meth:`writes` that hold the present rows."""
+        in_use = {partition: _in_use(folders) for partition, folders in self.writes(table, *prefix).items()}
+        return {partition: folders for partition, folders in in_use.items() if folders}
 
     def partitions(self, table: Table, *prefix: str) -> set[Partition]:
         """The partitions that hold rows, or those of them whose leading values are ``prefix``."""
-        return {partition for partition in self.folders(table) if partition[: len(prefix)] == prefix}
-
-    def folders(self, table: Table) -> dict[Partition, list[str]]:
-        """The folders of each partition, oldest first."""
-        folders = defaultdict(list)
-        for folder in self._folders(table):
-            folders[_partition_of(folder)].append(folder)
-        return folders
+        return set(self.folders(table, *prefix))
 
     def partitions_touched(self, table: Table, rows: DataFrame) -> set[Partition]:
         """The stored partitions that ``rows`` fall into. Only their distinct partition values are collected."""
-        stored = self.partitions(table)
-        if not stored or not table.partition_by:
-            return stored
         values = rows.select(*[F.col(name).cast("string") for name in table.partition_by]).distinct()
-        return stored & {tuple(row) for row in values.collect()}
+        wanted = [tuple(row) for row in values.collect()]
+        return self.partitions(table, *commonprefix(wanted)).intersection(wanted) if wanted else set()
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """A table, or the given partitions of it. No other folder is listed."""
-        folders = self._folders(table)
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self._scan(table, folders)
+        """A table, or the given partitions of it."""
+        held = self.folders(table, *commonprefix(list(partitions or ()))) if partitions is None or partitions else {}
+        chosen = [partition for partition in held if partitions is None or partition in partitions]
+        return self._scan(table, [folder for partition in chosen for folder in held[partition]])
 
     def read_runs(self, table: Table, *runs: Run) -> DataFrame:
-        """The rows that some runs wrote to a table, whether or not they have been published."""
+        """The rows that some published runs, or one that is only staged, wrote to a table."""
         return self._scan(table, [folder for run in runs for folder in run.folders.get(table.name, ())])
 
-    def progress(self, stream: str) -> int:
-        """The last micro-batch that a stream has published here, or -1."""
-        return self._version["progress"].get(stream, -1)
-
-    def write(self, *changes: Change, progress: Mapping[str, int] | None = None) -> Run:
+    def write(self, *changes: Change) -> Run:
         """Write changes to several tables and publish them together."""
-        return self.publish(self.stage(*changes), progress)
+        return self.publish(self.stage(*changes))
 
     def stage(self, *changes: Change) -> Run:
         """Write changes without making them visible, so that they can be checked first."""
         run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+        self.root.make(f"{_STAGING}/{run_id}")
         written = run_concurrently(self.spark, lambda change: self._write_rows(change, run_id), changes)
         return Run(run_id, changes, {change.table.name: folders for change, folders in zip(changes, written)})
 
-    def publish(self, run: Run, progress: Mapping[str, int] | None = None) -> Run:
-        """Make a staged run visible, together with the progress of the stream that produced it."""
-        with self._lock:
-            while True:
-                version = self._next_version(run, progress or {})
-                name = VERSIONS.replace("*", f"{version['number']:010d}")
-                if self.root.create_text(name, json.dumps(version)):
-                    break
-            self._version = version
-            self._own_folders.update(*run.folders.values())
-            self._own_versions.append(name)
-            if len(self._own_versions) > _KEPT_VERSIONS:
-                self.root.remove(self._own_versions.pop(0))
-        return run
+    def publish(self, run: Run) -> Run:
+        """Make a staged run visible, and return it with the new places of its folders."""
+        folders = {change.table.name: self._move_in(change, run) for change in run.changes}
+        self.root.remove(f"{_STAGING}/{run.id}")
+        return replace(run, folders=folders)
 
     def unused_folders(self, table: Table, *prefix: str) -> list[str]:
-        """The paths of replaced or never published partitions. They can go once no job reads or writes them."""
-        return [self.root.path(name) for name in self._unused(table, self.root.glob(_pattern(table, "*")), prefix)]
-
-    def remove_own_unused_folders(self, table: Table, *prefix: str) -> None:
-        """Delete the unused partitions that this very object published, and never those of an earlier session."""
-        own = [name for name in self._own_folders if name.startswith(f"{table.name}/")]
-        for name in self._unused(table, own, prefix):
-            self._own_folders.remove(name)
-            self.root.remove(name)
-            for outer_level in PurePosixPath(name).parents[: max(0, len(table.partition_by) - 1)]:
-                if not self.root.glob(f"{outer_level}/*"):
-                    self.root.remove(str(outer_level))
-
-    def _latest_version(self) -> dict:
-        latest = self.root.last(VERSIONS)
-        return json.loads(self.root.read_text(latest)) if latest else {"number": 0, "folders": {}, "progress": {}}
-
-    def _next_version(self, run: Run, progress: Mapping[str, int]) -> dict:
-        latest = self._latest_version()
-        known, current = (set().union(*version["folders"].values()) for version in (self._version, latest))
-        self._overtaken.update(map(_scope_of, known ^ current))
-        if contested := self._overtaken.intersection(run.scopes()):
-            raise ConcurrentWriteError(f"{min(contested)} in {self.root.location} has changed; refresh and run again")
-        folders = latest["folders"]
-        for change in run.changes:
-            kept = [name for name in folders.get(change.table.name, ()) if _partition_of(name) not in change.replaces]
-            folders[change.table.name] = [*kept, *run.folders[change.table.name]]
-        return {"number": latest["number"] + 1, "folders": folders, "progress": {**latest["progress"], **progress}}
-
-    def _folders(self, table: Table) -> Sequence[str]:
-        return self._version["folders"].get(table.name, ())
-
-    def _unused(self, table: Table, folders: Sequence[str], prefix: Partition) -> list[str]:
-        unused = set(folders) - set(self._folders(table))
-        return sorted(name for name in unused if _partition_of(name)[: len(prefix)] == prefix)
+        """The paths of replaced or never published rows. They can go once no job reads or writes them."""
+        moved_in = [name for name in self._list(table.name, table, prefix, "write-no=*") if not _is_mark(name)]
+        written = {*moved_in, *self._list(f"{_STAGING}/*/{table.name}", table, prefix)}
+        return sorted(map(self.root.path, written.difference(*self.folders(table, *prefix).values())))
+
+    def remove_own_replaced(self, table: Table, partitions: Collection[Partition]) -> None:
+        """Delete the replaced rows of some partitions, as far as this very object wrote them."""
+        for partition, folders in self.writes(table, *commonprefix(list(partitions))).items() if partitions else ():
+            if partition in partitions:
+                for folder in set(folders[:-1]).difference(_in_use(folders)):
+                    self._remove_own(folder)
+
+    def remove_own_emptied(self, table: Table, *prefix: str) -> None:
+        """Delete the empty folders that this very object made for partitions of which no rows are left on disk."""
+        for folders in self.writes(table, *prefix).values():
+            if len(folders) == 1 and _is_mark(folders[0]):
+                for folder in reversed(list(accumulate(folders[0].split("/"), join))[1:]):
+                    if self.root.is_empty(folder):
+                        self._remove_own(folder)
+
+    def _remove_own(self, folder: str) -> None:
+        if folder in self._own_folders:
+            self._own_folders.remove(folder)
+            self.root.remove(folder)
+
+    def _list(self, base: str, table: Table, prefix: Partition, *below: str) -> list[str]:
+        values = [*map(_as_pattern, prefix), *"*" * len(table.partition_by)]
+        levels = (f"{name}={value}" for name, value in zip(table.partition_by, values))
+        found = self.root.glob(join(base, *levels, *below))
+        return [name for name in found if _partition_of(name)[: len(prefix)] == prefix]
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -201,12 +164,12 @@ class Store:
         if table.extra_columns:
             stored = self.spark.read.parquet(*paths).schema
             schema = StructType([*schema, *(field for field in stored if field.name not in schema.names)])
-        rows = self.spark.read.schema(schema).option("basePath", self.root.path(table.name)).parquet(*paths)
-        rows = rows.to(schema)
+        base = join(*takewhile(lambda level: "=" not in level, folders[0].split("/")))
+        rows = self.spark.read.schema(schema).option("basePath", self.root.path(base)).parquet(*paths).to(schema)
         return rows.fillna("", list(table.partition_by)) if any(_EMPTY_VALUE in name for name in folders) else rows
 
     def _write_rows(self, change: Change, run_id: str) -> list[str]:
-        table, rows = change.table, change.rows
+        table, rows, staged = change.table, change.rows, f"{_STAGING}/{run_id}/{change.table.name}"
         if rows is None:
             return []
         if not table.extra_columns:
@@ -215,25 +178,43 @@ class Store:
                 rows = rows.fillna(run_id, "run")
         if table.cluster_by:
             rows = (rows if change.is_spread else table.spread(rows)).sortWithinPartitions(*table.order)
-        rows.write.partitionBy(*table.partition_by).parquet(self.root.path(f"{table.name}/write={run_id}"))
-        pattern = _pattern(table, run_id)
-        if table.extra_columns and not self.root.glob(pattern):
-            # Spark writes no folder for a partition without rows, but its columns must not be lost.
-            for partition in change.replaces:
-                folder = pattern.replace("*", "{}").format(*(quote(value, safe="") for value in partition))
-                rows.drop(*table.partition_by).write.parquet(self.root.path(folder))
-        return self.root.glob(pattern)
+        rows.write.partitionBy(*table.partition_by).parquet(self.root.path(staged))
+        return self._list(staged, table, ())
+
+    def _move_in(self, change: Change, run: Run) -> list[str]:
+        staged = {_partition_of(folder): folder for folder in run.folders[change.table.name]}
+        affected, moved = sorted({*staged, *change.replaces}), []
+        earlier = self.writes(change.table, *commonprefix(affected)) if affected else {}
+        homes = {partition: folder.split("/", 2)[2] for partition, folder in staged.items() if partition not in earlier}
+        levels = {level for home in homes.values() for level in accumulate(home.split("/"), join)}
+        self._own_folders.update(filter(self.root.make, sorted(levels)))
+        for partition in affected:
+            last = earlier.get(partition, [None])[-1]
+            home, number = (dirname(last), int(_WRITE.match(last)["number"]) + 1) if last else (homes.get(partition), 1)
+            name = f"{home}/write-no={number:08d}-{run.id}"
+            if partition in staged:
+                moved.append(f"{name}-replaces" if partition in change.replaces else f"{name}-adds")
+                self.root.move(staged[partition], moved[-1])
+            elif last and self.root.make(f"{name}-empties"):
+                self._own_folders.add(f"{name}-empties")
+        self._own_folders.update(moved)
+        return moved
+
+
+def _in_use(writes: Sequence[str]) -> list[str]:
+    fresh_start = max((place for place, name in enumerate(writes) if not name.endswith("-adds")), default=0)
+    return [name for name in writes[fresh_start:] if not _is_mark(name)]
 
 
-def _scope_of(folder: str) -> str:
-    table, _, first_level, *_ = f"{folder}/".split("/")
-    return f"source={_partition_of(folder)[0]}" if first_level.startswith("source=") else table
+def _is_mark(folder: str) -> bool:
+    return folder.endswith("-empties")
 
 
-def _pattern(table: Table, run_id: str) -> str:
-    return "/".join([table.name, f"write={run_id}", *(f"{name}=*" for name in table.partition_by)])
+def _as_pattern(text: str) -> str:
+    """A pattern that finds a partition value, and perhaps a few others, however its odd characters were escaped."""
+    return re.sub(r"[^\w-]+", "*", text) or "*"
 
 
 def _partition_of(folder: str) -> Partition:
-    values = (level.partition("=")[2] for level in folder.split("/")[2:])
+    values = re.findall(r"/\w+=([^/]*)", folder)
     return tuple("" if value == _EMPTY_VALUE else unquote(value) for value in values)

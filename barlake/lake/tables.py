@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.clock import day_of
-from barlake.schemas import BAR_SCHEMA, DAY_BAR, HOUR_BAR, INSTRUMENT_SCHEMA, UNIVERSE_SCHEMA
+from barlake.schemas import BAR_SCHEMA, DAY_BAR, HOUR_BAR, INSTRUMENT_SCHEMA, OHLCV_SCHEMA, UNIVERSE_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -32,10 +32,6 @@ class Table:
     def order(self) -> list[str]:
         return [*self.partition_by, *self.cluster_by]
 
-    @property
-    def is_log(self) -> bool:
-        return self.schema.startswith("run ")
-
     def spread(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into the ranges that become the table's files."""
         return rows.repartitionByRange(*self.order)
@@ -50,8 +46,13 @@ BARS = Table(
     cluster_by=("symbol", "asset_type", "ts"),
 )
 
-# Streamed bars that wait to be merged into the table above.
-CORRECTIONS = replace(BARS, name="corrections")
+# Streamed minute bars of symbols that no instrument has, under the exchange's own name.
+UNMAPPED_BARS = Table(
+    "unmapped_bars",
+    f"source string, vendor_symbol string, day date, ts timestamp_ntz, {OHLCV_SCHEMA}",
+    partition_by=("source", "day"),
+    cluster_by=("vendor_symbol", "ts"),
+)
 
 # Hour and day bars rolled up from minute bars. They are kept apart so that they never displace a vendor's own.
 DERIVED_BARS = Table(
@@ -72,7 +73,7 @@ LOAD_LOG = Table(
 ARCHIVE_LOG = Table(
     "archive_log",
     "source string, vendor_symbol string, day date, status string, n_bars bigint, volume double, n_dropped bigint, "
-    "error string",
+    "error string, n_instruments bigint",
     partition_by=("source",),
 )
 
@@ -87,7 +88,7 @@ REJECTED_ROWS = Table(
 # Files that a migration could not use.
 FAILED_FILES = Table("failed_files", "run string, path string, error string")
 
-TABLES_BY_SOURCE = (BARS, CORRECTIONS, DERIVED_BARS, UNIVERSE, FEATURES, LOAD_LOG, ARCHIVE_LOG, FINISHED_DAYS)
+TABLES_BY_SOURCE = (BARS, UNMAPPED_BARS, DERIVED_BARS, UNIVERSE, FEATURES, LOAD_LOG, ARCHIVE_LOG, FINISHED_DAYS)
 ALL_TABLES = (*TABLES_BY_SOURCE, REJECTED_ROWS, FAILED_FILES)
 
 

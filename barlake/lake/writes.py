@@ -1,33 +1,40 @@
 """The three ways of writing bars.
 
 ``insert`` and ``replace`` act on *units*. A unit is an instrument's whole history of day bars, or one calendar day
-of its minute or hour bars. ``merge`` acts on single bars. A write rewrites only the partitions from which a stored bar
-must go, and shuffles only the new bars.
+of its minute or hour bars. ``merge`` acts on single bars. A write whose keys can be broadcast rewrites only the
+partitions from which a stored bar must go, and shuffles only the new bars. A larger one sorts them in among the stored
+bars. Either way each file keeps a narrow range of instruments, so that later reads can skip most of them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from os.path import commonprefix
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.clock import day_of
 from barlake.functions.numbers import ohlcv_without_nan
-from barlake.lake.corrections import BATCH_ORDER, fold_corrections
 from barlake.lake.store import Change, Partition, Store
-from barlake.lake.tables import BARS, CORRECTIONS, with_period
+from barlake.lake.tables import BARS, REJECTED_ROWS, UNIVERSE, with_period
 from barlake.operators.bars import keep_latest
 from barlake.schemas import BAR_KEY, BAR_TYPES, DAY_BAR, INSTRUMENT, SERIES
 from barlake.scratch import materialize
+from barlake.session import fits_broadcast
 
 INSERT = "insert"
 REPLACE = "replace"
 MERGE = "merge"
 MODES = (INSERT, REPLACE, MERGE)
 
-_UNIT = [*SERIES, "unit_day"]
+BATCH_ORDER = ["batch_id", "row_no"]
+UNIT = [*SERIES, "unit_day"]
+UNIT_EXISTS = "unit_exists"
+
+# What a broadcast key takes beside its four texts.
+_KEY_BYTES = 64
 
 # Stands for "every day" in the unit of a daily history, so that units can be joined by equality.
 _WHOLE_HISTORY = date(1970, 1, 1)
@@ -68,62 +75,68 @@ def settle_batches(accepted: DataFrame, mode: str) -> tuple[DataFrame, DataFrame
     """
     if mode == MERGE:
         return keep_latest(accepted, BAR_KEY, BATCH_ORDER), None
-    rows = _with_unit(accepted)
+    rows = with_unit(accepted)
     deciding_batch = F.min("batch_id") if mode == INSERT else F.max("batch_id")
-    deciding = rows.groupBy(*_UNIT).agg(deciding_batch.alias("batch_id"))
+    deciding = rows.groupBy(*UNIT).agg(deciding_batch.alias("batch_id"))
     winners = rows.join(deciding, deciding.columns, "left_semi").drop("unit_day")
     latecomers = rows.join(deciding, deciding.columns, "left_anti").drop("unit_day")
     return keep_latest(winners, BAR_KEY, ["row_no"]), latecomers if mode == INSERT else None
 
 
-def plan_write(store: Store, bars: DataFrame, mode: str, clear: DataFrame | None = None) -> WritePlan:
-    """Plan writing valid bars, one per key. ``clear`` names further units, by series and ``day``, to replace.
+def plan_batches(
+    store: Store, incoming: DataFrame, mode: str, clear: DataFrame | None = None, keep_newer: bool = False
+) -> list[Change]:
+    """Plan writing incoming batches, and reporting the rows that are turned away.
 
-    Streamed corrections that wait in the same partitions are folded in first, so that this write comes after them.
+    With ``keep_newer``, a merge leaves alone the stored bars that came from a later batch or row than the incoming one.
     """
+    checked = materialize(validate_rows(incoming, store.read(UNIVERSE)))
+    settled, latecomers = settle_batches(checked.where(F.col("reason").isNull()).drop("reason"), check_mode(mode))
+    bars = materialize(settled)
+    if keep_newer:
+        numbered = store.read(BARS, store.partitions_touched(BARS, with_period(bars))).dropna(subset="batch_id")
+        rivals = numbered.join(bars, BAR_KEY, "left_semi").select(*bars.columns)
+        bars = materialize(keep_latest(bars.union(rivals), BAR_KEY, BATCH_ORDER))
+    plan, rejected = plan_write(store, bars, mode, clear), checked.where(F.col("reason").isNotNull())
+    for refused in (latecomers, plan.refused):
+        if refused is not None:
+            rejected = rejected.union(refused.withColumn("reason", F.lit(UNIT_EXISTS)).select(*checked.columns))
+    return [plan.change, Change(REJECTED_ROWS, rejected)]
+
+
+def plan_write(store: Store, bars: DataFrame, mode: str, clear: DataFrame | None = None) -> WritePlan:
+    """Plan writing valid bars, one per key. ``clear`` names further units, by series and ``day``, to replace."""
     if clear is not None and mode != REPLACE:
         raise ValueError("only a replace can clear units")
-    bars = _with_unit(with_period(bars))
+    bars = with_unit(with_period(bars))
     if check_mode(mode) == MERGE:
-        fold_corrections(store, store.partitions_touched(CORRECTIONS, bars))
-        return WritePlan(_displace(store, store.partitions_touched(BARS, bars), bars.select(*BAR_KEY), bars))
+        return WritePlan(_merge(store, bars))
 
-    units = bars.select(*_UNIT)
+    units = bars.select(*UNIT)
     if clear is not None:
-        units = units.unionByName(_with_unit(clear, "day").select(*_UNIT))
-    candidates = _partitions_of_units(store, units)
-    if not candidates:
-        return WritePlan(Change(BARS, bars))
-    fold_corrections(store, candidates)
+        units = units.unionByName(with_unit(clear, "day").select(*UNIT))
     if mode == REPLACE:
-        return WritePlan(_displace(store, candidates, materialize(units.distinct()), bars))
-    taken = _with_unit(store.read(BARS, candidates)).select(*_UNIT).distinct()
-    return WritePlan(Change(BARS, bars.join(taken, _UNIT, "left_anti")), bars.join(taken, _UNIT, "left_semi"))
-
-
-def _displace(store: Store, candidates: set[Partition], keys: DataFrame, bars: DataFrame) -> Change:
-    """Write ``bars`` in place of the stored bars that match ``keys``.
-
-    The keys come from a stored table, so the planner knows their size. If they are few it broadcasts them, and the
-    bars that stay are copied by the tasks that read them.
-    """
-
-    def stored(partitions: set[Partition], how: str) -> DataFrame:
-        return _with_unit(store.read(BARS, partitions)).join(keys, keys.columns, how)
-
-    touched = store.partitions_touched(BARS, stored(candidates, "left_semi"))
-    rows = stored(touched, "left_anti").unionByName(BARS.spread(bars), allowMissingColumns=True)
-    return Change(BARS, rows, touched, is_spread=True)
+        return WritePlan(replace_units(store, units, bars))
+    if not (candidates := partitions_of_units(store, units)):
+        return WritePlan(Change(BARS, bars))
+    taken = with_unit(store.read(BARS, candidates)).select(*UNIT).distinct()
+    return WritePlan(Change(BARS, bars.join(taken, UNIT, "left_anti")), bars.join(taken, UNIT, "left_semi"))
 
 
-def _with_unit(rows: DataFrame, moment: Column | str = "ts") -> DataFrame:
-    return rows.withColumn("unit_day", F.when(F.col("bar_type") == DAY_BAR, _WHOLE_HISTORY).otherwise(day_of(moment)))
+def replace_units(store: Store, units: DataFrame, bars: DataFrame) -> Change:
+    """Write ``bars``, which have their ``period``, in place of all stored bars of some units."""
+    if not (candidates := partitions_of_units(store, units)):
+        return Change(BARS, bars)
+    keys = materialize(units.select(*UNIT).distinct())
+    if fits_broadcast(store.spark, keys.agg(_key_bytes()).first()[0]):
+        return _displace_few(store, candidates, keys, bars)
+    kept = with_unit(store.read(BARS, candidates)).join(keys, UNIT, "left_anti")
+    return Change(BARS, kept.unionByName(bars, allowMissingColumns=True), candidates)
 
 
-def _partitions_of_units(store: Store, units: DataFrame) -> set[Partition]:
+def partitions_of_units(store: Store, units: DataFrame) -> set[Partition]:
     """The stored partitions that may hold bars of the units. A daily history may lie in any year."""
-    stored = store.partitions(BARS) | store.partitions(CORRECTIONS)
-    if not stored:
+    if not (stored := store.partitions(BARS)):
         return stored
     periods = with_period(units, "unit_day").select("source", "bar_type", F.col("period").cast("string"))
     wanted = {tuple(row) for row in periods.distinct().collect()}
@@ -132,3 +145,39 @@ def _partitions_of_units(store: Store, units: DataFrame) -> set[Partition]:
         for source, bar_type, period in stored
         if (source, bar_type, _WHOLE_HISTORY.isoformat() if bar_type == DAY_BAR else period) in wanted
     }
+
+
+def with_unit(rows: DataFrame, moment: Column | str = "ts") -> DataFrame:
+    """Add ``unit_day``, which names a bar's unit within its series."""
+    return rows.withColumn("unit_day", F.when(F.col("bar_type") == DAY_BAR, _WHOLE_HISTORY).otherwise(day_of(moment)))
+
+
+def _merge(store: Store, bars: DataFrame) -> Change:
+    """Many bars need no join: the range shuffle that lays out the files also puts each beside the bar it replaces."""
+    by_partition = bars.groupBy("source", "bar_type", F.col("period").cast("string")).agg(_key_bytes())
+    sizes = {tuple(row[:-1]): row[-1] for row in by_partition.collect()}
+    if not (candidates := store.partitions(BARS, *commonprefix(list(sizes))).intersection(sizes)):
+        return Change(BARS, bars)
+    if fits_broadcast(store.spark, sum(sizes.values())):
+        return _displace_few(store, candidates, bars.select(*BAR_KEY), bars)
+    both = store.read(BARS, candidates).unionByName(bars.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    age = F.row_number().over(Window.partitionBy(*BARS.order).orderBy(F.desc("is_new")))
+    return Change(BARS, BARS.spread(both).withColumn("age", age).where(F.col("age") == 1), candidates, is_spread=True)
+
+
+def _displace_few(store: Store, candidates: set[Partition], keys: DataFrame, bars: DataFrame) -> Change:
+    """Write ``bars`` in place of the stored bars that match ``keys``, which have been measured to fit a broadcast.
+
+    The bars that stay are copied by the tasks that read them, and so remain in their ranges.
+    """
+
+    def stored(partitions: set[Partition], how: str) -> DataFrame:
+        return with_unit(store.read(BARS, partitions)).join(F.broadcast(keys), keys.columns, how)
+
+    touched = store.partitions_touched(BARS, stored(candidates, "left_semi"))
+    rows = stored(touched, "left_anti").unionByName(BARS.spread(bars), allowMissingColumns=True)
+    return Change(BARS, rows, touched, is_spread=True)
+
+
+def _key_bytes() -> Column:
+    return F.sum(F.octet_length(F.concat(*SERIES)) + _KEY_BYTES)

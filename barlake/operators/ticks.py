@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 from barlake.functions.clock import DAY_US, MINUTE_US, SECOND_US, day_of_epoch, from_epoch
 from barlake.functions.numbers import floor_to, sum_or_zero
 from barlake.operators.bars import fill_empty_bars
-from barlake.schemas import OHLCV, OHLCV_SCHEMA, PRICES
+from barlake.schemas import OHLCV, PRICES
 
 TRADE_ORDER = ["epoch_us", "seq"]
-SUMMARY_SCHEMA = (
-    f"bucket_us bigint, seq_block bigint, open_place bigint, close_place bigint, {OHLCV_SCHEMA}, n_trades bigint"
-)
+# One trade as a struct, which orders like the trades.
+TRADE_TYPE = "struct<epoch_us: bigint, seq: bigint, price: double>"
 
 _LOW_SEQ_BITS = 37
 _LOW_SEQ_MASK = (1 << _LOW_SEQ_BITS) - 1
@@ -53,12 +52,7 @@ def summarize_ticks(ticks: DataFrame, keys: Sequence[str], width_us: int = MINUT
             "n_trades": seq.isNotNull().cast("bigint"),
         }
     )
-    return merge_summaries(singles, keys)
-
-
-def merge_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Unite the summaries of the same bucket and block. The order in which that happens does not matter."""
-    return _combine(summaries, [*keys, "bucket_us", "seq_block"])
+    return _combine(singles, [*keys, "bucket_us", "seq_block"])
 
 
 def summaries_as_bars(summaries: DataFrame, keys: Sequence[str], width_us: Column | int = MINUTE_US) -> DataFrame:
@@ -74,10 +68,14 @@ def summaries_as_bars(summaries: DataFrame, keys: Sequence[str], width_us: Colum
     return bars.select(*keys, from_epoch("bucket_us").alias("ts"), *OHLCV, "n_trades")
 
 
+def opening_trade() -> Column:
+    """The trade that gave a summary its open, or null if none had a price."""
+    return _trade_at("open_place", "open")
+
+
 def closing_trade() -> Column:
-    """The time, ``seq`` and price of the trade that closed a summary, as a struct that orders like the trades."""
-    seq = F.shiftleft("seq_block", _LOW_SEQ_BITS) + F.col("close_place").bitwiseAND(_LOW_SEQ_MASK)
-    return F.struct(_time_at("close_place").alias("epoch_us"), seq.alias("seq"), F.col("close").alias("price"))
+    """The trade that gave a summary its close, or null if none had a price."""
+    return _trade_at("close_place", "close")
 
 
 def ticks_to_bars(
@@ -125,6 +123,12 @@ def _combine(summaries: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def _trade_at(place: str, price: str) -> Column:
+    seq = F.shiftleft("seq_block", _LOW_SEQ_BITS) + F.col(place).bitwiseAND(_LOW_SEQ_MASK)
+    trade = F.struct(_time_at(place).alias("epoch_us"), seq.alias("seq"), F.col(price).alias("price"))
+    return F.when(F.col(place).isNotNull(), trade)
+
+
 def _time_at(place: str) -> Column:
     return F.col("bucket_us") + F.shiftright(place, _LOW_SEQ_BITS)
 

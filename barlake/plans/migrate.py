@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from barlake.errors import SourceExistsError, VerificationError
 from barlake.lake import tables
-from barlake.lake.lake import UNIT_EXISTS, Lake
+from barlake.lake.lake import Lake
 from barlake.lake.store import Change, Store
-from barlake.lake.writes import INSERT, plan_write
+from barlake.lake.writes import INSERT, UNIT_EXISTS, plan_write
 from barlake.operators.bars import keep_latest
 from barlake.operators.selection import matching
 from barlake.plans.migrate_features import migrate_features
@@ -175,5 +175,4 @@ def _import_bars(lake: Lake, decoded: DataFrame) -> DataFrame:
         refused = None if plan.refused is None else plan.refused.withColumn("reason", F.lit(UNIT_EXISTS))
         run = store.stage(plan.change, Change(tables.FAILED_FILES, failed), Change(tables.REJECTED_ROWS, refused))
         verify_copy(plan.change.rows.select(*BAR_COLUMNS), store.read_runs(tables.BARS, run).select(*BAR_COLUMNS))
-        store.publish(run)
-    return store.read_runs(tables.FAILED_FILES, run)
+    return store.read_runs(tables.FAILED_FILES, store.publish(run))

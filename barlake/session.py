@@ -52,6 +52,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether the session would broadcast a table of this size."""
+    return n_bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.sql(f"SELECT typed.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS typed) LIMIT 0")

@@ -1,6 +1,5 @@
 """Structured Streaming jobs that keep tables current as trades, archives and bars arrive.
 
 Vendors deliver days late and nothing may be dropped, so there is no watermark. To keep state from growing without
-end, the jobs hold it in their own partitioned output table. A micro-batch only appends to that table. Readers merge
-what has been appended, and a day is rewritten only now and then, when its appends have outgrown it.
+end, the jobs hold it in their partitioned output table, which has one row per key and is read like any other.
 """

@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-from itertools import product
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barlake.lake import upkeep
-from barlake.lake.corrections import fold_corrections
 from barlake.lake.lake import Lake
-from barlake.lake.store import Change, Run, Store
-from barlake.lake.tables import ARCHIVE_LOG, BARS, CORRECTIONS, REJECTED_ROWS, UNIVERSE, with_period
-from barlake.lake.writes import REPLACE, plan_write, validate_rows
+from barlake.lake.store import Change, Partition, Store
+from barlake.lake.tables import ARCHIVE_LOG, UNMAPPED_BARS
+from barlake.lake.writes import MERGE, REPLACE, plan_batches, plan_write
 from barlake.operators.ticks import daily_minute_bars
-from barlake.operators.universe import instruments_of, menu_additions
+from barlake.operators.universe import instruments_of
 from barlake.plans.feeds import daily_file_outcomes, feed_of
-from barlake.schemas import ZIP_EXCHANGE
-from barlake.scratch import materialize
+from barlake.schemas import BAR_SCHEMA, ZIP_EXCHANGE
+from barlake.scratch import materialize, temporary_tables
 from barlake.sources.archives import archive_ticks, daily_archives
-from barlake.streaming.sinks import apply_batches
-
-# The asset type of instruments that are known only by the exchange's own name.
-UNMAPPED_TYPE = "unmapped"
+from barlake.streaming.sinks import Sink, delivery_table, triggered
 
 _VENDOR_NAME = ["source", "vendor_symbol"]
 
@@ -31,54 +26,50 @@ _VENDOR_NAME = ["source", "vendor_symbol"]
 def ingest_archives(
     files: DataFrame, lake: Lake, source: str = ZIP_EXCHANGE, every: str | None = None
 ) -> StreamingQuery:
-    """Start loading an exchange's daily archives from a stream of landed files, whose paths are unique in a delivery.
-
-    Each archive replaces that day of the instruments with its vendor symbol, and adds one row to ``ARCHIVE_LOG``. A
-    symbol that no instrument has is registered as it is, under the asset type ``unmapped``, so no bar is lost. A bad
-    archive is logged as unreadable and the stream goes on. An archive that is already in the log is not loaded again.
-    """
-
-    def plan(batch: DataFrame, current: Store) -> list[Change]:
-        archives = daily_archives(batch, source).withColumn("source", F.lit(source))
-        minutes = daily_minute_bars(archive_ticks(archives, source), [*_VENDOR_NAME, "error"])
-        minutes = materialize(minutes.join(current.read(ARCHIVE_LOG, {(source,)}), [*_VENDOR_NAME, "day"], "left_anti"))
-        universe = current.read(UNIVERSE, {(source,)})
-        additions = _unmapped_entries(minutes.where(F.col("ts").isNotNull()), universe)
-        instruments = instruments_of(universe if additions is None else universe.unionByName(additions))
-        bars = feed_of(source).as_bars(minutes.join(instruments, _VENDOR_NAME))
-        return [
-            plan_write(current, bars, REPLACE).change,
-            Change(UNIVERSE, additions),
-            Change(ARCHIVE_LOG, daily_file_outcomes(minutes, _VENDOR_NAME)),
-        ]
+    """Start loading an exchange's daily archives from a stream of landed files, by :func:`load_new_archives`."""
+    writer = triggered(files, lake.store.root.path(f"checkpoints/{source}_archives"), every)
+    return writer.foreachBatch(lambda batch, _: load_new_archives(batch, lake, source)).start()
 
-    return apply_batches(files, lake.store, f"{source}_archives", plan, every)
 
+def load_new_archives(files: DataFrame, lake: Lake, source: str = ZIP_EXCHANGE) -> None:
+    """Load those of some landed files, whose paths are unique, that ``ARCHIVE_LOG`` does not have yet.
 
-def upsert_bars(incoming: DataFrame, lake: Lake, name: str = "upserts", every: str | None = None) -> StreamingQuery:
-    """Start merging a stream of bars with ``batch_id`` and ``row_no`` into a lake.
+    Each archive replaces that day of all instruments with its vendor symbol. If there is none, its bars go to
+    ``UNMAPPED_BARS`` and nothing is registered. A bad archive is logged as unreadable. Bars and log are published
+    together, so files that come again, as after a stop, change nothing.
+    """
+    store = lake.store
+    archives = daily_archives(files, source).withColumn("source", F.lit(source))
+    minutes = daily_minute_bars(archive_ticks(archives, source), [*_VENDOR_NAME, "error"])
+    instruments = instruments_of(lake.universe(source))
+    owners = instruments.groupBy(*_VENDOR_NAME).agg(F.count("*").alias("n_instruments"))
+    with temporary_tables():
+        minutes = materialize(minutes.join(store.read(ARCHIVE_LOG, {(source,)}), [*_VENDOR_NAME, "day"], "left_anti"))
+        log = daily_file_outcomes(minutes, _VENDOR_NAME).join(owners, _VENDOR_NAME, "left").fillna(0, "n_instruments")
+        store.write(
+            plan_write(store, feed_of(source).as_bars(minutes.join(instruments, _VENDOR_NAME)), REPLACE).change,
+            Change(UNMAPPED_BARS, minutes.dropna(subset="ts").join(owners, _VENDOR_NAME, "left_anti")),
+            Change(ARCHIVE_LOG, log),
+        )
+
+
+class BarUpserts(Sink):
+    """Merges bars with ``batch_id`` and ``row_no`` into a lake. ``name`` tells apart the streams into one lake.
 
     The lake remembers which batch each bar came from, so an old batch that arrives late never overwrites a newer one.
-    Rows that may not be written go to the lake's rejected rows. ``name`` identifies the stream's saved progress.
+    Rows that may not be written go to the lake's rejected rows.
     """
 
-    def plan(batch: DataFrame, current: Store) -> list[Change]:
-        checked = materialize(validate_rows(batch, current.read(UNIVERSE)))
-        accepted = F.col("reason").isNull()
-        corrections = with_period(checked.where(accepted)).hint("rebalance", *CORRECTIONS.partition_by)
-        return [Change(CORRECTIONS, corrections, is_spread=True), Change(REJECTED_ROWS, checked.where(~accepted))]
+    def __init__(self, name: str = "upserts"):
+        self.deliveries = delivery_table(name, f"{BAR_SCHEMA}, batch_id bigint, row_no bigint")
 
-    def fold(current: Store, run: Run) -> None:
-        due = upkeep.outgrown(current, run, CORRECTIONS, base=BARS)
-        for table, partition in product((BARS, CORRECTIONS), due):
-            current.remove_own_unused_folders(table, *partition)
-        fold_corrections(current, due)
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return batch
 
-    return apply_batches(incoming, lake.store, name, plan, every, fold)
+    def plan(self, store: Store, waiting: Collection[Partition]) -> list[Change]:
+        return plan_batches(store, store.read(self.deliveries, waiting), MERGE, keep_newer=True)
 
 
-def _unmapped_entries(minutes: DataFrame, universe: DataFrame) -> DataFrame | None:
-    """Menu entries for the vendor symbols that no instrument has, or ``None`` if there are none."""
-    unknown = minutes.select(*_VENDOR_NAME).distinct().join(instruments_of(universe), _VENDOR_NAME, "left_anti")
-    wanted = materialize(unknown.withColumns({"asset_type": F.lit(UNMAPPED_TYPE), "symbol": F.col("vendor_symbol")}))
-    return None if wanted.isEmpty() else materialize(menu_additions(universe, wanted, ["vendor_symbol"]))
+def upsert_bars(incoming: DataFrame, lake: Lake, name: str = "upserts", every: str | None = None) -> StreamingQuery:
+    """Start merging each micro-batch of a stream of bars into a lake, by :class:`BarUpserts`."""
+    return BarUpserts(name).follow(incoming, lake.store, every)

@@ -1,25 +1,24 @@
-"""Applying each micro-batch of a stream to stored tables exactly once."""
+"""The two steps by which a stream reaches a table.
+
+Each micro-batch is *appended* as Parquet under its batch number, which costs no more than the batch is large. An
+ordinary Spark job then *settles* the deliveries that wait: it merges them into the partitions that they concern.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import suppress
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from barlake.errors import ConcurrentWriteError, LakeError
-from barlake.lake import upkeep
-from barlake.lake.store import Change, Run, Store
+from barlake.errors import LakeError
+from barlake.lake.store import Change, Partition, Store
 from barlake.lake.tables import Table
 from barlake.scratch import temporary_tables
 
-# Turns a micro-batch into changes to the tables as they stand.
-BatchPlan = Callable[[DataFrame, Store], Sequence[Change]]
-# Merges what a published micro-batch has appended, where that is due.
-Fold = Callable[[Store, Run], None]
-
 
 def triggered(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     """A writer that runs at an interval such as ``"1 minute"``, or without one takes what has arrived and stops."""
@@ -27,66 +26,102 @@ def triggered(stream: DataFrame, checkpoint: str, every: str | None) -> DataStre
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def apply_batches(
-    stream: DataFrame, store: Store, name: str, plan: BatchPlan, every: str | None = None, fold: Fold | None = None
-) -> StreamingQuery:
-    """Start publishing the changes that ``plan`` makes of each micro-batch.
+def delivery_table(name: str, schema: str, partition_by: Sequence[str] = ()) -> Table:
+    return Table(f"{name}_deliveries", f"{schema}, batch_no bigint", ("batch_no", *partition_by))
 
-    A batch's number is published together with its changes. After a stop Spark repeats the batch that it has not
-    recorded as done, and if that one had been published after all, it is recognised and skipped. A batch that another
-    writer has overtaken is planned again.
-    """
 
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        # A writer of the batch's own, so that anything published while it runs is noticed.
-        while batch_no > (current := store.reopened()).progress(name):
-            with suppress(ConcurrentWriteError), temporary_tables():
-                run = current.write(*plan(batch, current), progress={name: batch_no})
-                if fold:
-                    fold(current, run)
-                for change in run.changes:
-                    if crowded := upkeep.scattered(current, change.table, upkeep.MAX_FOLDERS):
-                        current.remove_own_unused_folders(change.table)
-                        upkeep.compact(current, change.table, crowded)
-        if batch_no < current.progress(name):
-            raise LakeError(f"the checkpoint of the stream {name!r} is older than what it has published")
-        store.refresh()
+class Sink(ABC):
+    """The target of a stream, with the table of its ``deliveries``."""
+
+    deliveries: Table
+
+    @abstractmethod
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        """What is kept of a micro-batch until it is settled."""
+
+    @abstractmethod
+    def plan(self, store: Store, waiting: Collection[Partition]) -> Sequence[Change]:
+        """The changes that merge some partitions of the deliveries into the target."""
+
+    def follow(
+        self, stream: DataFrame, store: Store, every: str | None = None, settle_every: int | None = 1
+    ) -> StreamingQuery:
+        """Start keeping the target current, or carry on from where an earlier start stopped.
+
+        By default each micro-batch is settled at once. Where that rewrites too much, settle only after every few
+        batches, or pass ``None`` and run :meth:`settle` on a schedule.
+        """
+
+        def take(batch: DataFrame, batch_no: int) -> None:
+            self.append(store, batch, batch_no)
+            if settle_every and (batch_no + 1) % settle_every == 0:
+                self.settle(store)
+
+        checkpoint = store.root.path(f"checkpoints/{self.deliveries.name}")
+        return triggered(stream, checkpoint, every).foreachBatch(take).start()
+
+    def append(self, store: Store, batch: DataFrame, batch_no: int) -> None:
+        """Store a micro-batch once. After a stop, Spark repeats the last one though it may have been stored."""
+        latest = max((int(number) for number, *_ in store.writes(self.deliveries)), default=-1)
+        if batch_no < latest:
+            raise LakeError(f"the checkpoint of {self.deliveries.name} is older than what has been stored")
+        if batch_no > latest:
+            store.write(Change(self.deliveries, self.reduce(batch).withColumn("batch_no", F.lit(batch_no))))
+
+    def settle(self, store: Store) -> None:
+        """Merge all waiting deliveries into the target, and take them off the waiting list in the same step.
+
+        A frame that was read before stays valid until its partitions have been rewritten twice. Only then are its files
+        deleted, and only if this store object wrote them.
+        """
+        if waiting := store.partitions(self.deliveries):
+            store.remove_own_emptied(self.deliveries)
+            with temporary_tables():
+                run = store.stage(*self.plan(store, waiting), Change(self.deliveries, None, waiting))
+            for change in run.changes:
+                store.remove_own_replaced(change.table, change.replaces)
+            store.publish(run)
+            store.remove_own_replaced(self.deliveries, waiting)
+
 
-    return triggered(stream, store.root.path(f"checkpoints/{name}"), every).foreachBatch(apply).start()
+def same_partitions(delivered: set[Partition], stored: set[Partition]) -> set[Partition]:
+    return delivered & stored
 
 
 @dataclass(frozen=True)
-class LiveTable:
-    """A table of summaries that can be merged in any order, which is what makes late rows harmless.
+class LiveTable(Sink):
+    """A table of rows that can be merged in any order, which is what makes late rows harmless.
 
-    ``summarize`` reduces a micro-batch to rows of the table, ``merge`` reduces rows of the table to their final form,
-    and ``present`` turns them into what readers see.
+    ``summarize`` reduces a micro-batch to rows of the table, and ``merge`` reduces such rows to one per key. ``reach``
+    says which stored partitions can change when rows of some partitions are delivered. Readers are shown the
+    ``columns`` of the rows in which the ``required`` ones are filled.
     """
 
     table: Table
     summarize: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
-    present: Callable[[DataFrame], DataFrame]
+    columns: Sequence[str]
+    required: Sequence[str] = ()
+    reach: Callable[[set[Partition], set[Partition]], set[Partition]] = same_partitions
 
-    def follow(self, stream: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-        """Start keeping the table current, or carry on from where an earlier start stopped."""
+    @property
+    def deliveries(self) -> Table:
+        return delivery_table(self.table.name, self.table.schema, self.table.partition_by)
 
-        def plan(batch: DataFrame, current: Store) -> list[Change]:
-            return [Change(self.table, self.summarize(batch))]
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return self.summarize(batch)
 
-        return apply_batches(stream, store, self.table.name, plan, every, self._fold)
+    def plan(self, store: Store, waiting: Collection[Partition]) -> list[Change]:
+        """A table that is clustered by its key is spread first, so that one shuffle serves the merge and the files."""
+        affected = self.reach({partition[1:] for partition in waiting}, store.partitions(self.table))
+        rows = store.read(self.table, affected).unionByName(store.read(self.deliveries, waiting).drop("batch_no"))
+        merged = self.merge(self.table.spread(rows) if self.table.cluster_by else rows)
+        return [Change(self.table, merged, affected, is_spread=True)]
 
     def read(self, store: Store) -> DataFrame:
-        """The table as it stands. The frame stays readable until its days have been rewritten twice."""
-        return self.present(self.merge(store.read(self.table)))
+        """The settled table. This is a plain scan."""
+        return store.read(self.table).dropna(subset=list(self.required)).select(*self.columns)
 
     def unused_paths(self, store: Store) -> list[str]:
         """The replaced folders that the stream has not deleted: the latest of each day, and those of earlier runs."""
-        return store.unused_folders(self.table)
-
-    def _fold(self, store: Store, run: Run) -> None:
-        """Rewrite the partitions that are due. What their previous rewrite replaced is deleted only now."""
-        if due := upkeep.outgrown(store, run, self.table):
-            for partition in due:
-                store.remove_own_unused_folders(self.table, *partition)
-            store.write(Change(self.table, self.merge(store.read(self.table, due)), due))
+        return [*store.unused_folders(self.table), *store.unused_folders(self.deliveries)]

@@ -1,19 +1,24 @@
-"""Live tables fed by streams of ticks. However a stream is cut or ordered, they end up the same."""
+"""Live tables fed by streams of ticks. However a stream is cut or ordered, they end up the same.
+
+Beside what readers want, a stored row keeps what merging needs, such as which trade gave a bar its close.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.functions.clock import MINUTE_US, day_of_epoch, from_epoch
 from barlake.functions.numbers import floor_to
+from barlake.lake.store import Partition
 from barlake.lake.tables import Table
 from barlake.operators.ordered import merge_intervals
-from barlake.operators.ticks import SUMMARY_SCHEMA, closing_trade, merge_summaries, summaries_as_bars, summarize_ticks
-from barlake.schemas import GZIP_EXCHANGE, ZIP_EXCHANGE
+from barlake.operators.ticks import TRADE_TYPE, closing_trade, opening_trade, summarize_ticks
+from barlake.schemas import GZIP_EXCHANGE, OHLCV, OHLCV_SCHEMA, ZIP_EXCHANGE
 from barlake.session import STATE_ON_DISK, changed_settings
 from barlake.sources.trades import priced
 from barlake.streaming.sinks import LiveTable, triggered
@@ -22,63 +27,63 @@ from barlake.streaming.sinks import LiveTable, triggered
 SESSION_GAP_US = 5 * MINUTE_US
 
 _SYMBOL = ("vendor_symbol",)
-_SYMBOL_DAY = ("vendor_symbol", "day")
+_MINUTE = ("day", "vendor_symbol", "ts")
 
 
-def _by_day(name: str, columns: str) -> Table:
-    return Table(name, f"vendor_symbol string, day date, {columns}", partition_by=("day",))
+def _by_minute(name: str, columns: str) -> Table:
+    return Table(name, f"vendor_symbol string, day date, ts timestamp_ntz, {columns}", _MINUTE[:1], _MINUTE[1:])
 
 
 def _minute_summaries(ticks: DataFrame, keys: Sequence[str] = _SYMBOL) -> DataFrame:
-    timed = ticks.where(F.col("epoch_us").isNotNull())
-    return summarize_ticks(timed, keys).withColumn("day", day_of_epoch("bucket_us"))
+    minute = {"day": day_of_epoch("bucket_us"), "ts": from_epoch("bucket_us")}
+    summaries = summarize_ticks(ticks.where(F.col("epoch_us").isNotNull()), keys)
+    return summaries.withColumns({**minute, "opening": opening_trade(), "closing": closing_trade()})
+
+
+def _merge_bars(rows: DataFrame) -> DataFrame:
+    bars = rows.groupBy(*_MINUTE).agg(
+        *(F.min(name).alias(name) for name in ("opening", "low")),
+        *(F.max(name).alias(name) for name in ("closing", "high")),
+        *(F.sum(name).alias(name) for name in ("volume", "n_trades")),
+    )
+    return bars.withColumns({"open": F.col("opening.price"), "close": F.col("closing.price")})
 
 
 MINUTE_BARS = LiveTable(
-    _by_day("live_minute_bars", SUMMARY_SCHEMA),
+    _by_minute("live_minute_bars", f"{OHLCV_SCHEMA}, n_trades bigint, opening {TRADE_TYPE}, closing {TRADE_TYPE}"),
     summarize=_minute_summaries,
-    merge=lambda summaries: merge_summaries(summaries, _SYMBOL_DAY),
-    present=lambda summaries: summaries_as_bars(summaries, _SYMBOL),
+    merge=_merge_bars,
+    columns=["vendor_symbol", "ts", *OHLCV, "n_trades"],
 )
 """One-minute bars of every symbol, corrected when trades come late."""
 
 
-def _priced_minutes(ticks: DataFrame) -> DataFrame:
-    closing = closing_trade().alias("closing")
-    return _minute_summaries(priced(ticks)).select(*_SYMBOL_DAY, closing, "high", "low", "n_trades")
+def _board_entries(ticks: DataFrame) -> DataFrame:
+    renamed = {"high": "day_high", "low": "day_low", "n_trades": "day_trades"}
+    return _minute_summaries(priced(ticks)).withColumnsRenamed(renamed)
 
 
-def _latest_days(summaries: DataFrame) -> DataFrame:
-    days = summaries.groupBy(*_SYMBOL_DAY).agg(
+def _latest_days(entries: DataFrame) -> DataFrame:
+    days = entries.groupBy(*_SYMBOL, "day").agg(
         F.max("closing").alias("closing"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.sum("n_trades").alias("n_trades"),
+        F.max("day_high").alias("day_high"),
+        F.min("day_low").alias("day_low"),
+        F.sum("day_trades").alias("day_trades"),
     )
     age = F.row_number().over(Window.partitionBy(*_SYMBOL).orderBy(F.desc("day")))
-    return days.withColumn("age", age).where(F.col("age") == 1).drop("age")
-
-
-def _as_board(days: DataFrame) -> DataFrame:
-    return days.select(
-        "vendor_symbol",
-        from_epoch("closing.epoch_us").alias("last_ts"),
-        F.col("closing.price").alias("last_price"),
-        F.col("high").alias("day_high"),
-        F.col("low").alias("day_low"),
-        F.col("n_trades").alias("day_trades"),
-    )
+    last = {"last_ts": from_epoch("closing.epoch_us"), "last_price": F.col("closing.price")}
+    return days.withColumn("age", age).where(F.col("age") == 1).withColumns(last)
 
 
 PRICE_BOARD = LiveTable(
     Table(
         "price_board",
-        "vendor_symbol string, day date, closing struct<epoch_us: bigint, seq: bigint, price: double>, "
-        "high double, low double, n_trades bigint",
+        "vendor_symbol string, last_ts timestamp_ntz, last_price double, day_high double, day_low double, "
+        f"day_trades bigint, day date, closing {TRADE_TYPE}",
     ),
-    summarize=_priced_minutes,
+    summarize=_board_entries,
     merge=_latest_days,
-    present=_as_board,
+    columns=["vendor_symbol", "last_ts", "last_price", "day_high", "day_low", "day_trades"],
 )
 """Each symbol's last price, and the range and number of trades of that price's day."""
 
@@ -89,47 +94,58 @@ def _stretches(ticks: DataFrame) -> DataFrame:
         ticks.where(F.col("epoch_us").isNotNull())
         .groupBy(*_SYMBOL, floor_to("epoch_us", SESSION_GAP_US).alias("bucket_us"))
         .agg(F.min("epoch_us").alias("first_us"), F.max("epoch_us").alias("last_us"), F.count("*").alias("n_trades"))
-        .withColumn("day", day_of_epoch("first_us"))
-        .drop("bucket_us")
+        .withColumn("day", day_of_epoch("last_us"))
     )
 
 
-def _unite(stretches: DataFrame, keys: Sequence[str] = _SYMBOL_DAY) -> DataFrame:
-    return merge_intervals(stretches, keys, "first_us", "last_us", SESSION_GAP_US, totals=["n_trades"])
+def _unite(stretches: DataFrame) -> DataFrame:
+    sessions = merge_intervals(stretches, _SYMBOL, "first_us", "last_us", SESSION_GAP_US, totals=["n_trades"])
+    times = {"first_ts": from_epoch("first_us"), "last_ts": from_epoch("last_us"), "day": day_of_epoch("last_us")}
+    return sessions.withColumns(times).hint("rebalance", "day")
 
 
-def _as_sessions(stretches: DataFrame) -> DataFrame:
-    first_ts, last_ts = from_epoch("first_us").alias("first_ts"), from_epoch("last_us").alias("last_ts")
-    return _unite(stretches, _SYMBOL).select("vendor_symbol", first_ts, last_ts, "n_trades")
+def _from_the_day_before(delivered: set[Partition], stored: set[Partition]) -> set[Partition]:
+    """A trade can join a session that ended just before its day began, or at any later time."""
+    first = min(date.fromisoformat(day) for (day,) in delivered) - timedelta(1)
+    return {(day,) for (day,) in stored if day >= first.isoformat()}
 
 
 FEED_SESSIONS = LiveTable(
-    _by_day("feed_sessions", "first_us bigint, last_us bigint, n_trades bigint"),
+    Table(
+        "feed_sessions",
+        "vendor_symbol string, first_ts timestamp_ntz, last_ts timestamp_ntz, n_trades bigint, first_us bigint, "
+        "last_us bigint, day date",
+        partition_by=("day",),
+    ),
     summarize=_stretches,
     merge=_unite,
-    present=_as_sessions,
+    columns=["vendor_symbol", "first_ts", "last_ts", "n_trades"],
+    reach=_from_the_day_before,
 )
-"""Each symbol's stretches of uninterrupted trading. They are stored by day and joined across midnight when read."""
+"""Each symbol's stretches of uninterrupted trading, stored under the day on which they end."""
 
 
-def _as_spread(summaries: DataFrame) -> DataFrame:
-    def close_on(source: str) -> Column:
-        return F.max(F.when(F.col("source") == source, F.col("close")))
+def _closing_trades(ticks: DataFrame) -> DataFrame:
+    sides = {"zip_closing": ZIP_EXCHANGE, "gzip_closing": GZIP_EXCHANGE}
+    trades = {name: F.when(F.col("source") == source, F.col("closing")) for name, source in sides.items()}
+    return _minute_summaries(priced(ticks), ["source", *_SYMBOL]).withColumns(trades)
 
-    return (
-        summaries_as_bars(summaries, ["source", *_SYMBOL])
-        .groupBy(*_SYMBOL, "ts")
-        .agg(close_on(ZIP_EXCHANGE).alias("zip_close"), close_on(GZIP_EXCHANGE).alias("gzip_close"))
-        .dropna(subset=["zip_close", "gzip_close"])
-        .withColumn("price_ratio", F.col("zip_close") / F.col("gzip_close"))
-    )
+
+def _merge_closes(rows: DataFrame) -> DataFrame:
+    minutes = rows.groupBy(*_MINUTE).agg(*(F.max(name).alias(name) for name in ("zip_closing", "gzip_closing")))
+    one, other = F.col("zip_closing.price"), F.col("gzip_closing.price")
+    return minutes.withColumns({"zip_close": one, "gzip_close": other, "price_ratio": one / other})
 
 
 EXCHANGE_SPREAD = LiveTable(
-    _by_day("exchange_spread", f"source string, {SUMMARY_SCHEMA}"),
-    summarize=lambda ticks: _minute_summaries(priced(ticks), ["source", *_SYMBOL]),
-    merge=lambda summaries: merge_summaries(summaries, ["source", *_SYMBOL_DAY]),
-    present=_as_spread,
+    _by_minute(
+        "exchange_spread",
+        f"zip_close double, gzip_close double, price_ratio double, zip_closing {TRADE_TYPE}, gzip_closing {TRADE_TYPE}",
+    ),
+    summarize=_closing_trades,
+    merge=_merge_closes,
+    columns=["vendor_symbol", "ts", "zip_close", "gzip_close", "price_ratio"],
+    required=["zip_close", "gzip_close"],
 )
 """Both exchanges' closing prices per minute, fed by the union of their ticks with a ``source`` column.
 

@@ -7,10 +7,10 @@ from statistics import fmean
 
 import pytest
 
-from barlake.lake.tables import ARCHIVE_LOG
+from barlake.lake.tables import ARCHIVE_LOG, UNMAPPED_BARS
 from barlake.queries import feeds, loads, migrations, research
 from barlake.queries.sql_parts import FUTURES_LINES, LATEST_QUOTES
-from barlake.sources.landing import TABLE_SCHEMAS
+from barlake.sources.landing import TABLE_SCHEMAS, read_table
 from barlake.streaming.ingest import ingest_archives
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -67,17 +67,20 @@ def test_archive_report(spark, folder):
 
 
 def test_streamed_archives(spark, folder, lake):
-    expected = []
+    lake.adopt(universe=read_table(spark, folder, "universe"))
+    expected, mapped = [], list(brute_force.instruments(folder, "zip_exchange").values())
     for path, content in brute_force.files(folder).items():
         if path.startswith("data/futures/um/"):
             day, trades = date.fromisoformat(path[-14:-4]), brute_force.trades(path, content)
             bars = brute_force.minute_bars(trades or [], day)
             status = "unreadable" if trades is None else "loaded" if bars else "empty"
-            expected.append((path.split("/")[-2], day, status, len(bars), float(sum(bar[-1] for bar in bars))))
+            name, volume = path.split("/")[-2], float(sum(bar[-1] for bar in bars))
+            expected.append((name, day, status, len(bars), volume, mapped.count(name)))
     landed = spark.readStream.schema(TABLE_SCHEMAS["vendor_files"]).option("pathGlobFilter", "vendor_files.parquet")
     ingest_archives(landed.parquet(folder), lake).awaitTermination()
     assert_same_rows(lake.store.read(ARCHIVE_LOG).drop("source", "n_dropped", "error"), expected)
-    assert lake.bars().count() == sum(row[3] for row in expected)
+    assert lake.bars().count() == sum(row[3] * row[5] for row in expected)
+    assert lake.store.read(UNMAPPED_BARS).count() == sum(row[3] for row in expected if not row[5])
 
 
 def test_first_load_of_all_markets(spark, folder):

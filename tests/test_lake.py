@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barlake import Feature, Lake
 from barlake.errors import LakeError, SourceExistsError, UnknownFeatureError, UnknownSourceError
-from barlake.operators.features import aggregate_features
+from barlake.operators.features import aggregate_features, feature_column
 from barlake.plans.derive import derive_bars
 from barlake.schemas import BAR_SCHEMA, INSTRUMENT_SCHEMA
 from tests.support import NAN, at, bar, frame, parquet_files, physical_plan, rows_of
@@ -79,7 +79,7 @@ def test_a_write_leaves_alone_the_partitions_from_which_no_bar_must_go(spark, la
     lake.write(frame(spark, BAR_SCHEMA, [bar("BBB", "2024-01-03", 4.0, bar_type="day_bar")]))
     assert files < set(lake.bars().inputFiles())
     lake.write(frame(spark, BAR_SCHEMA, [bar("BBB", "2022-01-03", 4.0, bar_type="day_bar")]), "replace")
-    assert {Path(name).parent.name for name in files - set(lake.bars().inputFiles())} == {"period=2024-01-01"}
+    assert {Path(name).parents[1].name for name in files - set(lake.bars().inputFiles())} == {"period=2024-01-01"}
     assert rows_of(lake.read("broker", "BBB", columns=["ts"])) == [(at("2022-01-03"),)]
 
 
@@ -225,4 +225,28 @@ def test_a_feature_table_without_instruments_stays_one(lake):
         values = aggregate_features(lake.bars().where(F.col("symbol") == symbol), **{name: F.count("*")})
         table = lake.store_features("broker", values)
     assert table.isEmpty() and lake.feature_names("broker") == ["a", "b", "c"]
-    assert lake.spark.read.parquet(*table.inputFiles()).isEmpty()
+    assert rows_of(lake.feature_catalog(), "feature", "n_instruments", "n_bars") == [(name, 0, 0) for name in "abc"]
+
+
+def test_features_keep_the_names_that_they_were_given(lake):
+    names = ["Beta", "beta", "beta_", "symbol", "Source", "Ø close (ca.)", "_ close _ca__", "a.`b`", "write", ""]
+    lake.create_features("broker", *(Feature(name, len, "int") for name in names[:5]))
+    lake.store_features("broker", aggregate_features(lake.bars(), **dict.fromkeys(names[5:], F.count("*"))))
+    lake.store_features("broker", aggregate_features(lake.bars(), Beta=F.max("close") > 2))
+    reopened = Lake(lake.spark, lake.store.root.location)
+    assert reopened.feature_names("broker") == [*names[1:], "Beta"]
+
+    def screened(screen):
+        return rows_of(reopened.read_many("broker", ["AAA", "BBB"], screen=screen), "symbol")
+
+    assert screened("Beta") == [("BBB",)]
+    assert screened("beta") == screened("symbol") == [("AAA",), ("AAA",), ("BBB",)]
+    assert screened(feature_column(reopened.features("broker"), "symbol") == 2) == [("AAA",), ("AAA",)]
+    for unknown in ("BETA", "symbol_", "source"):
+        with pytest.raises(UnknownFeatureError):
+            screened(unknown)
+    assert rows_of(reopened.feature_catalog().drop("source")) == sorted(
+        [("Beta", "boolean", 2, 1.0, 1, 1), *((name, "number", 2, 3.0, 2, 3) for name in names[1:])]
+    )
+    with pytest.raises(ValueError, match="twice"):
+        lake.create_features("broker", *[Feature("again", len, "int")] * 2)

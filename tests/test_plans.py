@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job still works on a large cluster."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from barlake.functions.calendars import DayRange
 from barlake.lake.tables import BARS
@@ -9,6 +10,7 @@ from barlake.operators.universe import instruments_of
 from barlake.plans.feeds import feed_of
 from barlake.queries import bars, feeds, planning, quality, reads, research
 from barlake.queries.common import stored_bars
+from barlake.schemas import SERIES
 from barlake.scratch import materialize
 from barlake.sources.archives import daily_archives
 from barlake.sources.landing import Landing, read_files
@@ -79,6 +81,30 @@ def test_a_small_write_shuffles_none_of_the_bars_that_stay(spark, configure, lak
     assert not any("batch_id" in exchange for exchange in operators(change.rows, "Exchange"))
 
 
+@pytest.mark.parametrize("mode", ["merge", "replace"])
+def test_a_write_too_large_to_broadcast_keeps_the_layout(spark, configure, lake, tables, mode):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "32")
+    stored = stored_bars(spark, tables).withColumn("volume", F.lit(0.0))
+    lake.adopt(universe=stored.select(*SERIES), bars=stored)
+    n_files, is_chosen = len(lake.bars().inputFiles()), F.xxhash64(*SERIES) % 3 == 0
+    lake.write(stored.where(is_chosen).withColumn("volume", F.lit(1.0)), mode)
+
+    expected = stored.withColumn("volume", is_chosen.cast("double"))
+    assert lake.bars().exceptAll(expected).isEmpty() and lake.bars().count() == stored.count()
+    assert len(lake.bars().inputFiles()) <= 1.2 * n_files
+    files = lake.bars().select(*SERIES, F.to_date("ts").alias("day"), F.input_file_name()).distinct()
+    assert files.groupBy(*SERIES, "day").count().agg(F.max("count")).first()[0] <= 2
+
+
+def test_a_large_merge_takes_one_shuffle_and_no_join(spark, configure, lake, tables):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = stored_bars(spark, tables).where("source = 'broker'")
+    plan = physical_plan(plan_write(lake.adopt(bars=stored).store, stored, "merge").change.rows)
+    assert plan.count(") Exchange") == 1 and "Join" not in plan
+
+
 @pytest.mark.parametrize(
     ("source", "table"),
     [

@@ -3,14 +3,17 @@
 from dataclasses import replace
 from datetime import date, timedelta
 from itertools import count
+from urllib.parse import urlparse
+from urllib.request import url2pathname
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from barlake import Lake
+from barlake.errors import LakeError
 from barlake.lake import tables
-from barlake.lake.store import Change, Store
+from barlake.lake.store import Store
 from barlake.operators.universe import menu_from_lists
 from barlake.plans.derive import derive_bars
 from barlake.schemas import BAR_SCHEMA
@@ -31,16 +34,21 @@ class Inbox:
 
 
 class CrashingStore(Store):
-    """A store whose process dies just before, or just after, it publishes."""
+    """A store whose process dies at one of the moments just before and just after it publishes."""
 
-    def __init__(self, spark, root, after_publishing):
+    def __init__(self, spark, root, fatal_moment):
         super().__init__(spark, root)
-        self.after_publishing = after_publishing
+        self.moments = count(-fatal_moment)
 
-    def publish(self, run, progress=None):
-        if self.after_publishing:
-            super().publish(run, progress)
-        raise OSError("the process died")
+    def publish(self, run):
+        self.live_or_die()
+        published = super().publish(run)
+        self.live_or_die()
+        return published
+
+    def live_or_die(self):
+        if next(self.moments) == 0:
+            raise OSError("the process died")
 
 
 def archive(day, content):
@@ -51,15 +59,22 @@ def n_stored_rows(folder):
     return sum(pq.read_metadata(file).num_rows for file in parquet_files(folder))
 
 
+def rows_in_files(table, *columns):
+    """The rows of the files that a frame reads, without Spark."""
+    files = (pq.ParquetFile(url2pathname(urlparse(file).path)) for file in table.inputFiles())
+    return rows_of(row for file in files for row in rows_of(file.read(), *columns))
+
+
 @pytest.fixture
 def feed(spark, tmp_path, lake):
-    """Deliver trades to a live table and return what it then holds."""
+    """Deliver trades to a live table and return what it then holds, which is just what lies in its files."""
     inbox = Inbox(spark, tmp_path, "zip_trades")
 
     def deliver(live, *rows):
         inbox.deliver(*rows)
         live.follow(zip_ticks(inbox.stream), lake.store).awaitTermination()
-        return [row[1:] for row in rows_of(live.read(lake.store))]
+        assert rows_in_files(live.read(lake.store), *live.columns) == (rows := rows_of(live.read(lake.store)))
+        return [row[1:] for row in rows]
 
     return deliver
 
@@ -71,11 +86,11 @@ def test_a_late_trade_corrects_its_bar(feed):
     assert feed(trades.MINUTE_BARS, *late) == [(minute, 3.0, 3.0, 2.0, 2.0, 3.0, 3)]
 
 
-@pytest.mark.parametrize("after_publishing", [False, True])
-def test_a_crash_around_publishing_neither_loses_nor_doubles_trades(spark, tmp_path, after_publishing):
+@pytest.mark.parametrize("fatal_moment", range(4), ids=["unappended", "appended", "unsettled", "settled"])
+def test_a_crash_around_publishing_neither_loses_nor_doubles_trades(spark, tmp_path, fatal_moment):
     inbox, root = Inbox(spark, tmp_path, "zip_trades"), str(tmp_path / "out")
     inbox.deliver(zip_trade(1, "2024-01-02 10:00:00", 2.0))
-    crashing = CrashingStore(spark, root, after_publishing)
+    crashing = CrashingStore(spark, root, fatal_moment)
     with pytest.raises(StreamingQueryException, match="the process died"):
         trades.MINUTE_BARS.follow(zip_ticks(inbox.stream), crashing).awaitTermination()
     inbox.deliver(zip_trade(2, "2024-01-02 10:00:01", 2.0))
@@ -84,6 +99,25 @@ def test_a_crash_around_publishing_neither_loses_nor_doubles_trades(spark, tmp_p
     assert rows_of(trades.MINUTE_BARS.read(store), "n_trades") == [(2,)]
 
 
+def test_deliveries_can_wait_and_be_settled_together(spark, lake):
+    live, store = trades.MINUTE_BARS, lake.store
+
+    def deliver(batch_no, seq):
+        ticks = zip_ticks(frame(spark, "zip_trades", [zip_trade(seq, "2024-01-02 10:00", float(batch_no))]))
+        live.append(store, ticks, batch_no)
+
+    deliver(0, 1 << 50)
+    live.settle(store)
+    files = live.read(store).inputFiles()
+    for batch_no, seq in [(1, -5), (2, 1 << 40), (2, 1 << 40)]:
+        deliver(batch_no, seq)
+    assert live.read(store).inputFiles() == files
+    live.settle(store)
+    assert rows_in_files(live.read(store), "open", "high", "close", "n_trades") == [(1.0, 2.0, 0.0, 3)]
+    with pytest.raises(LakeError, match="older"):
+        deliver(0, 1)
+
+
 def test_the_board_counts_late_trades_of_its_day_only(feed):
     noon = at("2024-01-02 12:00")
     feed(trades.PRICE_BOARD, zip_trade(1, "2024-01-02 12:00:00", 5.0))
@@ -108,6 +142,7 @@ def test_the_spread_appears_when_the_slower_exchange_catches_up(spark, tmp_path,
     slow.deliver(*[{"seq": seq, "vendor_symbol": "V", "time_s": 61, "price": float(seq)} for seq in (2, 1, 2)])
     trades.EXCHANGE_SPREAD.follow(ticks, lake.store).awaitTermination()
     assert rows_of(trades.EXCHANGE_SPREAD.read(lake.store)) == [("V", at("1970-01-01 00:01"), 3.0, 2.0, 1.5)]
+    assert rows_in_files(trades.EXCHANGE_SPREAD.read(lake.store), "price_ratio") == [(None,), (1.5,)]
 
 
 def test_repeated_trades_are_recognised_after_a_restart(spark, tmp_path):
@@ -132,7 +167,8 @@ def test_archives_load_once_and_a_bad_one_does_not_stop_the_stream(spark, tmp_pa
         (date(1970, 1, 2), "unreadable", 0, 0.0),
         (date(1970, 1, 3), "empty", 0, 0.0),
     ]
-    assert lake.read("zip_exchange", "V", asset_type="unmapped", bar_type="min_bar").count() == 3
+    assert rows_of(lake.store.read(tables.UNMAPPED_BARS), "vendor_symbol") == [("V",)] * 3
+    assert lake.sources() == [] and lake.bars().isEmpty()
 
 
 def test_streamed_bars_belong_to_their_instruments_and_go_with_their_source(spark, tmp_path, lake):
@@ -162,6 +198,7 @@ def test_an_old_batch_that_comes_late_does_not_overwrite_a_newer_one(spark, tmp_
         inbox.deliver(*delivery)
         ingest.upsert_bars(inbox.stream, lake).awaitTermination()
     assert rows_of(lake.bars()) == [bar("A", first, None), bar("A", second, 4.0)]
+    assert rows_in_files(lake.bars(), "ts", "batch_id") == [(at(first), 5), (at(second), 4)]
     assert rows_of(lake.rejected_rows(), "symbol", "reason") == [("B", "unregistered")]
 
 
@@ -188,7 +225,7 @@ def test_twenty_batches_on_one_day_leave_only_a_few_times_the_live_table_on_disk
     assert n_stored_rows(lake.store.root.location) - n_unused == lake.store.read(trades.MINUTE_BARS.table).count()
 
 
-def test_small_corrections_are_appended_and_only_now_and_then_rewrite_their_day(spark, tmp_path, lake):
+def test_a_stream_of_corrections_does_not_pile_up_copies_of_their_day(spark, tmp_path, lake):
     stored = [bar("A", at("2024-01-02") + timedelta(minutes=n), float(n)) for n in range(800)]
     lake.adopt(universe=frame(spark, "universe", [("broker", "stock", "A", 0)]), bars=frame(spark, BAR_SCHEMA, stored))
     inbox = Inbox(spark, tmp_path, "incoming_bars", maxFilesPerTrigger=1)
@@ -197,23 +234,7 @@ def test_small_corrections_are_appended_and_only_now_and_then_rewrite_their_day(
         inbox.deliver((batch, 0, *row))
     ingest.upsert_bars(inbox.stream, lake).awaitTermination()
     assert rows_of(lake.bars()) == corrected + stored[20:]
-    assert lake.store.read(tables.CORRECTIONS).count() < 20
     assert n_stored_rows(lake.store.root.location) <= 2 * len(stored) + 20
-    lake.compact()
-    assert rows_of(lake.bars()) == corrected + stored[20:] and not lake.store.partitions(tables.CORRECTIONS)
-
-
-def test_a_batch_that_another_writer_overtakes_is_planned_again(spark, lake, feed):
-    attempts = []
-
-    def summarize(ticks):
-        attempts.append(summaries := trades.MINUTE_BARS.summarize(ticks))
-        if len(attempts) == 1:
-            Lake(spark, lake.store.root.location).store.write(Change(trades.MINUTE_BARS.table, summaries))
-        return summaries
-
-    (minute,) = feed(replace(trades.MINUTE_BARS, summarize=summarize), zip_trade(1, "2024-01-02 10:00:00", 2.0))
-    assert minute[-1] == len(attempts) == 2
 
 
 def test_a_source_can_be_registered_during_a_batch(spark, lake, feed):
