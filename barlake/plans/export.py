@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.clock import day_of
-from barlake.functions.numbers import nan_to_null, ohlcv_without_nan
+from barlake.functions.numbers import nan_to_null, ohlcv_without_nan, sum_or_zero
 from barlake.lake.tables import Table
 from barlake.operators.selection import matching
-from barlake.operators.universe import only_registered
 from barlake.plans.warehouse import DATA_SOURCE, OHLCV_BAR, PRODUCT, Warehouse
 from barlake.schemas import INSTRUMENT, OHLCV, PRICES, check_bar_type
 from barlake.scratch import materialize, temporary_tables
@@ -31,28 +30,19 @@ def export_bars(
 ) -> int:
     """Export the bars of registered instruments, of one source and bar type or of all.
 
-    The fact table needs all four prices, so bars that lack one are left out. Returns their number. Stored facts are
-    read only for the time that the bars span, so a daily export need not scan all history.
+    The fact table needs all four prices, so bars that lack one are left out. Returns their number. A first export reads
+    the bars once. A later one reads stored facts only for the time that the bars span, never all history.
     """
     if bar_type is not None:
         check_bar_type(bar_type)
     bars, universe = matching(bars, source=source, bar_type=bar_type), matching(universe, source=source)
     upsert_dimensions(universe, warehouse)
-    first, last, n_left_out = _span_and_faults(bars, universe)
-    if first is None:
-        return n_left_out
-    sources = warehouse.read(DATA_SOURCE)
-    stored = matching(warehouse.facts_between(first, last), bar_type=bar_type)
-    if source is not None:
-        source_id = matching(sources, name=source).agg(F.min("id")).first()[0]
-        stored = stored.where(F.col("data_source_id") == source_id)
     with temporary_tables():
-        facts = build_fact_rows(bars, universe, sources, warehouse.read(PRODUCT))
-        if stored.isEmpty():
-            warehouse.add(OHLCV_BAR, facts)
-        elif not (unfinished := materialize(_unfinished_months(facts, stored))).isEmpty():
-            sides = (_with_month(side).join(unfinished, _FACT_MONTH, "left_semi") for side in (facts, stored))
-            warehouse.add(OHLCV_BAR, missing_facts(*sides))
+        rows = _with_ids(bars, universe, warehouse.read(DATA_SOURCE), warehouse.read(PRODUCT))
+        if warehouse.has_facts():
+            n_left_out = _add_missing(rows, warehouse, bar_type)
+        else:
+            n_left_out = warehouse.add(OHLCV_BAR, rows, valid=has_all_prices())
     logger.info("the export left out %d bars that lack a price", n_left_out)
     return n_left_out
 
@@ -85,14 +75,8 @@ def has_all_prices() -> Column:
 
 
 def build_fact_rows(bars: DataFrame, universe: DataFrame, sources: DataFrame, products: DataFrame) -> DataFrame:
-    """The facts of the bars. Ids are looked up per instrument first, so the bars go through a single join."""
-    instruments = materialize(
-        universe.select(*INSTRUMENT)
-        .distinct()
-        .join(_ids(sources, DATA_SOURCE), "source")
-        .join(_ids(products, PRODUCT), "symbol")
-    )
-    return bars.where(has_all_prices()).join(instruments, INSTRUMENT).select(*_FACT_KEY, *ohlcv_without_nan())
+    """The facts of those bars of registered instruments that have all four prices."""
+    return _with_ids(bars.where(has_all_prices()), universe, sources, products)
 
 
 def missing_facts(wanted: DataFrame, stored: DataFrame) -> DataFrame:
@@ -121,29 +105,54 @@ def read_facts(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(OHLCV_BAR).join(sources, "data_source_id").join(products, "product_id")
 
 
-def _span_and_faults(bars: DataFrame, universe: DataFrame) -> Row:
-    """The first and last time of the registered instruments' bars, and the number that lack a price."""
-    span = F.min("ts").alias("first"), F.max("ts").alias("last")
-    instruments = bars.groupBy(*INSTRUMENT).agg(*span, F.count_if(~has_all_prices()).alias("n_left_out"))
-    totals = F.min("first"), F.max("last"), F.zeroifnull(F.sum("n_left_out"))
-    return only_registered(instruments, universe).agg(*totals).first()
+def _with_ids(bars: DataFrame, universe: DataFrame, sources: DataFrame, products: DataFrame) -> DataFrame:
+    """Ids are looked up per instrument first, so the bars go through a single join."""
+    instruments = materialize(
+        universe.select(*INSTRUMENT)
+        .distinct()
+        .join(_ids(sources, DATA_SOURCE), "source")
+        .join(_ids(products, PRODUCT), "symbol")
+    )
+    return bars.join(instruments, INSTRUMENT).select(*_FACT_KEY, *ohlcv_without_nan())
 
 
-def _with_month(facts: DataFrame) -> DataFrame:
-    return facts.withColumn("month", F.trunc(day_of("ts"), "month"))
+def _add_missing(rows: DataFrame, warehouse: Warehouse, bar_type: str | None) -> int:
+    """Append the facts that are not stored, and return the number of rows that lack a price.
 
+    Only those months of a product are compared fact by fact whose totals differ. So history that has been exported is
+    scanned, but never shuffled again.
+    """
+    months, facts = materialize(_month_totals(rows)), rows.where(has_all_prices())
+    extent = F.min("first"), F.max("last"), F.collect_set("data_source_id"), sum_or_zero("n_left_out")
+    first, last, source_ids, n_left_out = months.agg(*extent).first()
+    if first is None:
+        return n_left_out
+    stored = matching(warehouse.facts_between(first, last), bar_type=bar_type)
+    stored = stored.where(F.col("data_source_id").isin(source_ids))
+    if stored.isEmpty():
+        warehouse.add(OHLCV_BAR, facts)
+        return n_left_out
+    differing = months.join(_month_totals(stored), [*_FACT_MONTH, "n_facts", "checksum"], "left_anti")
+    if not (unfinished := materialize(differing.where(F.col("n_facts") > 0).select(*_FACT_MONTH))).isEmpty():
+        sides = (_with_month(side).join(unfinished, _FACT_MONTH, "left_semi") for side in (facts, stored))
+        warehouse.add(OHLCV_BAR, missing_facts(*sides))
+    return n_left_out
 
-def _unfinished_months(wanted: DataFrame, stored: DataFrame) -> DataFrame:
-    """The months of each product in which the two sides differ in their number of facts or in a checksum of times.
 
-    Both are aggregated before the shuffle, so history that has been exported is scanned but never shuffled again.
-    """
+def _with_month(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("month", F.trunc(day_of("ts"), "month"))
 
-    def totals(facts: DataFrame) -> DataFrame:
-        checksum = F.sum(F.shiftright(F.xxhash64("ts"), 22))
-        return _with_month(facts).groupBy(*_FACT_MONTH).agg(F.count("*").alias("n_facts"), checksum.alias("checksum"))
 
-    return totals(wanted).join(totals(stored), [*_FACT_MONTH, "n_facts", "checksum"], "left_anti").select(*_FACT_MONTH)
+def _month_totals(rows: DataFrame) -> DataFrame:
+    """The span, number and a checksum of the times of each product's facts in a month, and its rows without prices."""
+    ts, by_month = F.when(has_all_prices(), F.col("ts")), _with_month(rows).groupBy(*_FACT_MONTH)
+    return by_month.agg(
+        F.min(ts).alias("first"),
+        F.max(ts).alias("last"),
+        F.count(ts).alias("n_facts"),
+        F.sum(F.when(ts.isNotNull(), F.shiftright(F.xxhash64(ts), 22))).alias("checksum"),
+        F.count_if(ts.isNull()).alias("n_left_out"),
+    )
 
 
 def _ids(dimension: DataFrame, table: Table) -> DataFrame:

@@ -6,10 +6,11 @@ from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import replace
 from datetime import datetime
+from posixpath import basename
 from typing import Protocol
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +19,6 @@ from barlake.lake.tables import Table, period_of, with_period
 from barlake.operators.selection import filter_time_range
 from barlake.schemas import OHLCV_SCHEMA
 from barlake.scratch import materialize, temporary_tables
-from barlake.session import shuffle_partitions
 
 DATA_SOURCE = Table("data_source", "id bigint, name string")
 PRODUCT = Table("product", "id bigint, name string")
@@ -29,22 +29,25 @@ OHLCV_BAR = Table(
 
 # In a folder, facts are partitioned by the same periods as the lake's bars.
 _FACT_FILES = replace(
-    OHLCV_BAR, schema=f"{OHLCV_BAR.schema}, period date", partition_by=("data_source_id", "bar_type", "period")
+    OHLCV_BAR,
+    schema=f"{OHLCV_BAR.schema}, period date",
+    partition_by=("data_source_id", "bar_type", "period"),
+    cluster_by=("product_id", "ts"),
 )
 
-# The low 33 bits of Spark's monotonically increasing id number the rows of a task.
-_ROW_IN_TASK = (1 << 33) - 1
-
 
 class Warehouse(Protocol):
     def read(self, table: Table) -> DataFrame:
         """The rows that the table has now. Rows added later do not appear in the returned frame."""
 
+    def has_facts(self) -> bool:
+        """Whether anything has been exported yet."""
+
     def facts_between(self, first: datetime, last: datetime) -> DataFrame:
         """Like :meth:`read` for the facts of a range of time, without scanning the rest of history."""
 
-    def add(self, table: Table, rows: DataFrame) -> None:
-        """Append rows that have no ``id`` yet, giving each an unused one."""
+    def add(self, table: Table, rows: DataFrame, valid: Column | bool = True) -> int:
+        """Append the ``valid`` rows, giving each an unused ``id``. Returns the number of the others."""
 
 
 class ParquetWarehouse:
@@ -55,13 +58,16 @@ class ParquetWarehouse:
 
     def adopt(self, table: Table, rows: DataFrame) -> ParquetWarehouse:
         """Start a table from rows that already have their ids."""
-        if self._store.partitions(table):
+        if self._store.partitions(_in_files(table)):
             raise ValueError(f"the table {table.name} has already been started")
-        self._append(table, rows)
+        self._append(table, _laid_out(table, rows), valid=True)
         return self
 
     def read(self, table: Table) -> DataFrame:
-        return self._store.read(_FACT_FILES).drop("period") if table == OHLCV_BAR else self._store.read(table)
+        return self._store.read(_in_files(table)).drop("period")
+
+    def has_facts(self) -> bool:
+        return bool(self._store.partitions(_FACT_FILES))
 
     def facts_between(self, first: datetime, last: datetime) -> DataFrame:
         partitions = {
@@ -71,16 +77,19 @@ class ParquetWarehouse:
         }
         return filter_time_range(self._store.read(_FACT_FILES, partitions), first, last).drop("period")
 
-    def add(self, table: Table, rows: DataFrame) -> None:
-        """The writing tasks take turns in giving out ids, so that takes no shuffle and leaves only small gaps."""
-        highest = self.read(table).agg(F.max("id")).first()[0] if self._store.partitions(table) else None
-        n_tasks = shuffle_partitions(rows.sparkSession)
-        turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-        new_id = turn * n_tasks + F.spark_partition_id() + (highest or 0) + 1
-        self._append(table, rows.coalesce(n_tasks).withColumn("id", new_id))
+    def add(self, table: Table, rows: DataFrame, valid: Column | bool = True) -> int:
+        """Each writing task numbers its rows in a range of its own, above all ids that were ever given out."""
+        highest = max((int(basename(name)) for name in self._store.root.glob(f"highest_id/{table.name}/*")), default=0)
+        numbered = _laid_out(table, rows).withColumn("id", F.monotonically_increasing_id() + highest + 1)
+        return self._append(table, numbered, valid)
 
-    def _append(self, table: Table, rows: DataFrame) -> None:
-        self._store.write(Change(_FACT_FILES, with_period(rows)) if table == OHLCV_BAR else Change(table, rows))
+    def _append(self, table: Table, rows: DataFrame, valid: Column | bool) -> int:
+        """The highest id is noted, as a folder's name, before the rows appear. A stop in between only wastes ids."""
+        rows, seen = _only_valid(rows, valid, F.zeroifnull(F.max("id")).alias("highest"))
+        run = self._store.stage(Change(_in_files(table), rows, is_spread=True))
+        self._store.root.make(f"highest_id/{table.name}/{seen.get['highest']}")
+        self._store.publish(run)
+        return seen.get["n_left_out"]
 
 
 class JdbcWarehouse:
@@ -106,10 +115,13 @@ class JdbcWarehouse:
         )
         return rows.to(StructType.fromDDL(table.schema)).where(F.col("id") <= F.lit(high))
 
+    def has_facts(self) -> bool:
+        return not self.read(OHLCV_BAR).isEmpty()
+
     def facts_between(self, first: datetime, last: datetime) -> DataFrame:
         return filter_time_range(self.read(OHLCV_BAR), first, last)
 
-    def add(self, table: Table, rows: DataFrame) -> None:
+    def add(self, table: Table, rows: DataFrame, valid: Column | bool = True) -> int:
         """Stage the rows, then move them over in one statement.
 
         A task that is lost after its commit runs again and stages its rows twice. So the rows are numbered and stored
@@ -120,6 +132,7 @@ class JdbcWarehouse:
         staging = f"{table.name}_{uuid4().hex}"
         layout = f"SELECT {names}, CAST(0 AS BIGINT) AS row_no FROM {table.name}"
         staged = f"SELECT {names} FROM (SELECT DISTINCT * FROM {staging}) AS staged"
+        rows, seen = _only_valid(rows, valid)
         with temporary_tables():
             numbered = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
             self._execute(f"CREATE TABLE {staging} AS {layout} WITH NO DATA")
@@ -128,6 +141,7 @@ class JdbcWarehouse:
                 self._execute(f"INSERT INTO {table.name} ({names}) {staged}")
             finally:
                 self._execute(f"DROP TABLE {staging}")
+        return seen.get["n_left_out"]
 
     def _load(self, **options) -> DataFrame:
         return self._spark.read.format("jdbc").options(**self._options, **options).load()
@@ -143,3 +157,18 @@ class JdbcWarehouse:
             properties.setProperty(name, str(value))
         with closing(java.sql.DriverManager.getConnection(self._options["url"], properties)) as connection:
             connection.createStatement().execute(statement)
+
+
+def _in_files(table: Table) -> Table:
+    return _FACT_FILES if table == OHLCV_BAR else table
+
+
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    """Give a small partition to one task and split a large one, so that the number of files follows the data's size."""
+    return (with_period(rows) if table == OHLCV_BAR else rows).hint("rebalance", *_in_files(table).partition_by)
+
+
+def _only_valid(rows: DataFrame, valid: Column | bool, *figures: Column) -> tuple[DataFrame, Observation]:
+    """The valid rows, and figures that the tasks which write them take of all rows, at no cost of another pass."""
+    seen, valid = Observation(), F.lit(valid)
+    return rows.observe(seen, F.count(F.when(~valid, 1)).alias("n_left_out"), *figures).where(valid), seen

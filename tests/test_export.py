@@ -3,11 +3,13 @@
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from barlake.plans.export import export_bars, read_facts
 from barlake.plans.warehouse import DATA_SOURCE, OHLCV_BAR, PRODUCT, JdbcWarehouse, ParquetWarehouse
+from barlake.queries.common import stored_bars
 from barlake.schemas import BAR_SCHEMA
-from tests.support import NAN, at, bar, frame, physical_plan, rows_of
+from tests.support import NAN, at, bar, data_folder, frame, parquet_files, physical_plan, rows_of
 
 PRODUCTS = [(9, "AAA"), (7, "AAA"), (3, "bbb"), (4, None)]
 MENU = [
@@ -93,13 +95,41 @@ def test_a_later_export_reads_only_the_facts_of_its_own_time(warehouse, export):
     recent = warehouse.facts_between(at("2024-03-10 02:30"), at("2024-03-11"))
     assert rows_of(recent, "ts") == [(at("2024-03-10 02:30"),), (at("2024-03-11"),)]
     if isinstance(warehouse, ParquetWarehouse):
-        assert {path.split("/")[-2] for path in recent.inputFiles()} == {
+        assert {path.split("/")[-3] for path in recent.inputFiles()} == {
             f"period={day}" for day in ("2024-01-01", "2024-03-10", "2024-03-11")
         }
     else:
         assert "GreaterThanOrEqual(TS" in physical_plan(recent)
 
 
+@pytest.mark.parametrize("warehouse", ["parquet"], indirect=True)
+def test_an_append_opens_no_file_of_another_period(warehouse, export, tmp_path):
+    old, new = bar("AAA", "2024-03-08 02:30", 1.0), [bar("AAA", f"2024-03-11 02:3{n}", 1.0) for n in range(2)]
+    export([old, new[0]])
+    (file,) = (path for path in parquet_files(tmp_path) if "2024-03-08" in str(path))
+    content = file.read_bytes()
+    # The file is damaged on purpose, so that any attempt to read it fails.
+    file.write_bytes(b"x" * len(content))
+    export(new)
+    file.write_bytes(content)
+    assert len(set(rows_of(warehouse.read(OHLCV_BAR), "id"))) == warehouse.read(OHLCV_BAR).count() == 3
+
+
+def test_the_number_of_fact_files_follows_their_size_and_not_how_the_bars_were_dealt(spark, configure, tmp_path):
+    bars = stored_bars(spark, data_folder("sf0.001")).where("bar_type = 'day_bar'").repartition(8, "symbol")
+
+    def files_per_partition(name):
+        warehouse = ParquetWarehouse(spark, str(tmp_path / name))
+        n_left_out = export_bars(bars, bars, warehouse)
+        assert warehouse.read(OHLCV_BAR).select(F.count_distinct("id")).first()[0] + n_left_out == bars.count()
+        files = parquet_files(tmp_path / name / OHLCV_BAR.name)
+        return len(files) / len({file.parent for file in files})
+
+    assert files_per_partition("small") == 1
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    assert files_per_partition("large") > 1
+
+
 @pytest.mark.parametrize("warehouse", ["jdbc"], indirect=True)
 def test_tasks_that_commit_twice_add_each_fact_once(warehouse, export, monkeypatch):
     stage = warehouse._stage
