@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
+from posixpath import basename
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -19,6 +21,10 @@ from barlake.schemas import BAR_SCHEMA, OHLCV_SCHEMA, UNIVERSE_SCHEMA
 
 # The levels of LAKE/SOURCE/BAR_TYPE/FILE.
 OLD_LAKE_DEPTH = 4
+# The levels of the deepest vendor file, data/futures/um/daily/trades/SYMBOL/FILE.
+VENDOR_DEPTH = 7
+
+_HIDDEN_NAME = r"(\A|/)[_.][^/]*\z"
 
 TABLE_SCHEMAS = {
     "zip_trades": (
@@ -65,18 +71,8 @@ def read_files(spark: SparkSession, folder: str, hidden_depth: int = OLD_LAKE_DE
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
     full_path = _unescape(F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")))
     visible = files.select(F.substr(full_path, F.lit(len(root.absolute_path()) + 2)).alias("path"), "content")
-    hidden = [file for depth in range(hidden_depth) for file in root.file_uris("*/" * depth + "[_.]*").items()]
-    if not hidden:
-        return visible
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            file_system, path = FileSystem.from_uri(file["uri"])
-            with file_system.open_input_file(path) as opened:
-                yield pa.record_batch({"path": [file["path"]], "content": [opened.read()]})
-
-    listing = spark.createDataFrame(pa.table(list(zip(*hidden)), ["path", "uri"]))
-    return visible.where(~F.col("path").rlike(r"(\A|/)[_.][^/]*\z")).union(listing.mapInArrow(read, visible.schema))
+    hidden = _hidden_files(spark, folder, hidden_depth)
+    return visible if hidden is None else visible.where(~F.col("path").rlike(_HIDDEN_NAME)).union(hidden)
 
 
 def read_lines(spark: SparkSession, folder: str, name_pattern: str = "*.txt") -> DataFrame:
@@ -84,7 +80,13 @@ def read_lines(spark: SparkSession, folder: str, name_pattern: str = "*.txt") ->
     lines = spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_pattern).text(str(folder))
     seq = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line"))
     name = _unescape(F.col("_metadata.file_name"))
-    return lines.select(seq.alias("seq"), name.alias("file_name"), F.col("value").alias("line"))
+    visible = lines.select(seq.alias("seq"), name.alias("file_name"), F.col("value").alias("line"))
+    if (hidden := _hidden_files(spark, folder, VENDOR_DEPTH, name_pattern)) is None:
+        return visible
+    split = F.split(F.make_valid_utf8(F.col("content").cast("string")), r"\r\n?|\n")
+    numbered = hidden.select(F.substring_index("path", "/", -1).alias("file_name"), F.posexplode(split))
+    seq = F.struct(F.lit(0), "pos").cast(visible.schema["seq"].dataType.simpleString())
+    return visible.where(~F.col("file_name").rlike(_HIDDEN_NAME)).union(numbered.select(seq, "file_name", "col"))
 
 
 @dataclass(frozen=True)
@@ -102,12 +104,29 @@ class Landing:
 
     def table(self, name: str) -> DataFrame:
         if self.loose_files and name in ("vendor_files", "legacy_files"):
-            return read_files(self.spark, self.folder, OLD_LAKE_DEPTH if name == "legacy_files" else 0)
+            return read_files(self.spark, self.folder, OLD_LAKE_DEPTH if name == "legacy_files" else VENDOR_DEPTH)
         if self.loose_files and name == "futures_lines":
             return read_lines(self.spark, self.folder)
         return read_table(self.spark, self.folder, name)
 
 
+def _hidden_files(spark: SparkSession, folder: str, max_depth: int, name_pattern: str = "*") -> DataFrame | None:
+    """The ``path`` and ``content`` of the files whose names begin with ``_`` or ``.``, if there are any."""
+    root = Folder(spark, folder)
+    found = (file for depth in range(max_depth) for file in root.file_uris("*/" * depth + "[_.]*").items())
+    if not (hidden := [(path, uri) for path, uri in found if fnmatchcase(basename(path), name_pattern)]):
+        return None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            file_system, path = FileSystem.from_uri(file["uri"])
+            with file_system.open_input_file(path) as opened:
+                yield pa.record_batch({"path": [file["path"]], "content": [opened.read()]})
+
+    listing = spark.createDataFrame(pa.table(list(zip(*hidden)), ["path", "uri"]))
+    return listing.mapInArrow(read, "path string, content binary")
+
+
 def _unescape(uri_part: Column) -> Column:
     """Undo percent-encoding. In a path, unlike in a form, a plus sign stands for itself."""
     return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))

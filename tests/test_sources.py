@@ -15,7 +15,7 @@ from barlake.sources.archives import ARCHIVE_FORMATS, daily_archives, zip_archiv
 from barlake.sources.broker import normalize_broker_bars
 from barlake.sources.files import decode_files, decoded_rows, failed_files
 from barlake.sources.futures import parse_minute_files, read_listings
-from barlake.sources.landing import read_files, read_lines
+from barlake.sources.landing import Landing, read_files, read_lines
 from barlake.sources.trades import gzip_ticks
 from tests.support import NAN, at, file_table, frame, gzipped, parquet_bytes, rows_of, write_files, zipped
 
@@ -199,3 +199,12 @@ def test_lines_keep_their_order_across_splits(spark, tmp_path, configure):
     lines = read_lines(spark, str(tmp_path))
     assert lines.select("seq.split").distinct().count() > 3
     assert lines.orderBy("seq").select("file_name", "line").collect() == [("A B.txt", str(n)) for n in range(300)]
+
+
+def test_loose_vendor_files_with_hidden_names_are_read_like_any_other(spark, tmp_path):
+    files = {"listings/_a.csv": b"x", "listings/b.csv": b"y", "trading/V/.V2024-01-01.csv.gz": b"z"}
+    files |= {"futures/_X_1min_continuous_adjusted.txt": b"second\r\nfirst", "futures/Y.txt": b"line"}
+    landing = Landing(spark, write_files(tmp_path, files), loose_files=True)
+    assert dict(rows_of(landing.table("vendor_files"))) == files
+    lines = landing.table("futures_lines").orderBy("file_name", "seq")
+    assert [row.line for row in lines.collect()] == ["line", "second", "first"]
