@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from barlake.analytics.matrices import as_matrices, centered, correlations
+from barlake.analytics.matrices import as_matrices, centered, correlations, shared_days
 from barlake.analytics.returns import return_histories, usable_closes
 from barlake.operators.components import connected_components
 from barlake.scratch import materialize
@@ -40,8 +40,7 @@ class _Panel:
     @classmethod
     def of(cls, bars: DataFrame, min_days: int) -> _Panel:
         histories = materialize(return_histories(bars, min_days).select("symbol", "times", "returns"))
-        days = histories.select(F.explode("times").alias("ts")).groupBy("ts").count().where(F.col("count") > 1)
-        return cls(histories, histories.count(), np.sort(days.toArrow()["ts"].to_numpy()))
+        return cls(histories, histories.count(), shared_days(histories))
 
     def vectors(self, dtype: type) -> DataFrame:
         """Each ``symbol`` with its returns on the calendar, less their mean, packed into a binary ``vector``."""

@@ -6,10 +6,14 @@ split over tasks. The calendar has one entry per trading day, so it is small eno
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # The most cells in one matrix: 32 MB of doubles.
 MAX_CELLS = 4_000_000
@@ -17,9 +21,20 @@ MAX_CELLS = 4_000_000
 # Below this share of the sum of squares, a variance from the one-pass formula has lost too many digits.
 _CANCELLATION_LIMIT = 1e-4
 
+# Turns some stocks' labels and returns into a matrix whose shape does not depend on their number.
+Term = Callable[[pa.Array, np.ndarray], np.ndarray]
 
-def as_matrices(histories: Iterable[pa.RecordBatch], calendar: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Symbols and their matrix, NaN where a return is missing. Times outside the sorted calendar are left out."""
+
+def shared_days(histories: DataFrame) -> np.ndarray:
+    """The calendar of the times at which at least two histories have a return."""
+    days = histories.select(F.explode("times").alias("ts")).groupBy("ts").count().where(F.col("count") > 1)
+    return np.sort(days.toArrow()["ts"].to_numpy())
+
+
+def as_matrices(
+    histories: Iterable[pa.RecordBatch], calendar: np.ndarray, label: str = "symbol"
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Labels and their matrix, NaN where a return is missing. Times outside the sorted calendar are left out."""
     n_rows = max(1, MAX_CELLS // max(1, len(calendar)))
     for batch in histories:
         for offset in range(0, len(batch), n_rows):
@@ -30,7 +45,25 @@ def as_matrices(histories: Iterable[pa.RecordBatch], calendar: np.ndarray) -> It
             listed = np.searchsorted(calendar, times, side="right") > columns
             matrix = np.full((len(part), len(calendar)), np.nan)
             matrix[rows[listed], columns[listed]] = values[listed]
-            yield part["symbol"], matrix
+            yield part[label], matrix
+
+
+def sum_over_stocks(histories: DataFrame, calendar: np.ndarray, term: Term, label: str = "symbol") -> np.ndarray:
+    """The sum of a term over all stocks. Every task adds up its own, and Spark adds up the tasks."""
+
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(term(labels, matrix) for labels, matrix in as_matrices(batches, calendar, label))
+        if np.ndim(total):
+            yield pa.record_batch({"row": np.arange(len(total)), "values": pa.array(list(total))})
+
+    rows = (
+        histories.mapInArrow(partial_sum, "row bigint, values array<double>")
+        .groupBy("row")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("values")))).alias("values"))
+        .toArrow()
+        .sort_by("row")
+    )
+    return np.stack(rows["values"].to_numpy())
 
 
 def centered(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,12 +7,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.analytics.matrices import as_matrices, centered
+from barlake.analytics.matrices import as_matrices, centered, sum_over_stocks
 from barlake.analytics.returns import return_histories
 from barlake.scratch import materialize
 from barlake.session import empty_frame
@@ -70,23 +68,11 @@ def _leading_eigenpair(histories: DataFrame, calendar: np.ndarray, block_width:
 
 
 def _multiply(histories: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Z Z' times the basis, and each day's total of Z. Every task adds up its stocks, and Spark adds up the tasks."""
-
-    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for _, matrix in as_matrices(batches, calendar):
-            stocks = _standardized(matrix)
-            product = stocks.T @ np.column_stack([stocks @ basis, np.ones(len(stocks))])
-            total = product if total is None else total + product
-        if total is not None:
-            yield pa.record_batch({"day": np.arange(len(calendar)), "values": pa.array(list(total))})
-
-    rows = (
-        histories.mapInArrow(partial_product, "day bigint, values array<double>")
-        .groupBy("day")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("values")))).alias("values"))
-        .toArrow()
-        .sort_by("day")
-    )
-    product = np.stack(rows["values"].to_numpy())
+    """Z Z' times the basis, and each day's total of Z."""
+
+    def partial_product(_: pa.Array, matrix: np.ndarray) -> np.ndarray:
+        stocks = _standardized(matrix)
+        return stocks.T @ np.column_stack([stocks @ basis, np.ones(len(stocks))])
+
+    product = sum_over_stocks(histories, calendar, partial_product)
     return product[:, :-1], product[:, -1]

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.models import factor, regimes, risk_groups, trade_side, volatility
+from barlake.models import factor, portfolio, regimes, risk_groups, trade_side, volatility
 from barlake.queries.common import stock_bars, stored_bars, zip_exchange_ticks
 from barlake.scratch import materialize
 
@@ -44,3 +44,8 @@ def classify_trade_side(spark: SparkSession, folder: str, test_from: date = date
 def detect_market_regimes(spark: SparkSession, folder: str) -> DataFrame:
     """Every day labelled calm or stressed, from the returns and volumes of all instruments."""
     return regimes.detect_market_regimes(stored_bars(spark, folder))
+
+
+def minimum_variance_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stock's weight in the fully invested, long-only portfolio with the least daily variance."""
+    return portfolio.minimum_variance_portfolio(stock_bars(spark, folder))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.analytics import activity, backtest, correlation, cross_section, indicators, restatement, returns
+from barlake.analytics import activity, backtest, brackets, correlation, cross_section, indicators, restatement, returns
+from barlake.analytics.index_tracking import track_indexes
 from barlake.operators.membership import membership_periods
 from barlake.queries.common import stock_bars, stored_bars, zip_exchange_ticks
 from barlake.queries.sql_parts import CLEAN_BARS, DAILY_RATIOS, KEY, USABLE_BARS, USABLE_DAY_BARS, VALUES
@@ -261,3 +262,13 @@ WITH signals AS (
 SELECT * FROM (FROM trained QUALIFY train_growth >= max(train_growth) OVER (PARTITION BY {KEY}, month) - 1e-9)
 QUALIFY row_number() OVER (PARTITION BY {KEY}, month ORDER BY fast, slow) = 1
 """
+
+
+def replicate_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily worth of an equal-weight portfolio of each stock index, holding the members known at the time."""
+    return track_indexes(read_members(read_table(spark, folder, "vendor_files")), stock_bars(spark, folder))
+
+
+def simulate_bracket_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a position opened in any minute first gains 1%, first loses 0.5%, or does neither within 24 hours."""
+    return brackets.simulate_bracket_orders(zip_exchange_ticks(spark, folder))
