@@ -7,9 +7,10 @@ from pyspark import cloudpickle
 from barlake.lake import Lake
 from barlake.operators.features import Feature
 from barlake.plans.ingest import add_source, refresh_sources, update_source
+from barlake.plans.sync import sync_lake
 from barlake.sources.landing import Landing
 
-__all__ = ["Feature", "Lake", "Landing", "add_source", "refresh_sources", "update_source"]
+__all__ = ["Feature", "Lake", "Landing", "add_source", "refresh_sources", "sync_lake", "update_source"]
 
 # The few helpers that run in Python workers travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

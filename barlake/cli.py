@@ -21,6 +21,7 @@ from barlake.plans.feeds import FAILED, Feed, WideQuoteFeed
 from barlake.plans.ingest import add_source, refresh_sources, update_source
 from barlake.plans.markets import load_markets
 from barlake.plans.migrate import migrate_lake
+from barlake.plans.sync import sync_lake
 from barlake.plans.warehouse import JdbcWarehouse, ParquetWarehouse
 from barlake.schemas import BAR_TYPES
 from barlake.session import build_session
@@ -88,6 +89,17 @@ def _info(lake: Lake, args: argparse.Namespace) -> None:
     _print_summary(lake.summary(args.source, args.bar_type, args.derived))
 
 
+def _features(lake: Lake, args: argparse.Namespace) -> None:
+    """List the stored features, and how many instruments and day bars a screen by each keeps."""
+    _print_summary(lake.feature_catalog())
+
+
+def _sync(lake: Lake, args: argparse.Namespace) -> None:
+    """Make a second copy of the lake equal to it, transferring only what differs."""
+    units = sync_lake(lake.spark, args.lake, args.to).units
+    _print_summary(units.groupBy("source", "status").agg(F.count("*").alias("n_units")))
+
+
 def _export(lake: Lake, args: argparse.Namespace) -> None:
     """Append the bars that a star schema lacks."""
     if args.source is not None:
@@ -168,6 +180,8 @@ def _parser() -> argparse.ArgumentParser:
     command("derive", _derive)
     command("delete", _delete, one_source).add_argument("--yes", action="store_true", help="confirm the deletion")
     command("info", _info, selection)
+    command("features", _features)
+    command("sync", _sync).add_argument("--to", required=True, help="the folder of the replica")
     export = command("export", _export, selection)
     export.add_argument("--to", required=True, help="a folder or a JDBC URL")
     export.add_argument("--start", type=date.fromisoformat, help="the first day (default: all history)")

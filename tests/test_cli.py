@@ -37,6 +37,8 @@ def test_the_life_of_a_source(spark, tmp_path, run):
     assert "0 bars were left out" in run(f"export --source broker --to {tmp_path}/star")
     assert "0 bars were left out" in run(f"export --start 2024-01-03 --to {tmp_path}/later")
     assert (tmp_path / "star/ohlcv_bar").exists() and not (tmp_path / "later/ohlcv_bar").exists()
+    assert "n_selected" in run("features")
+    assert "added" in run(f"sync --to {tmp_path}/replica")
     assert run("compact") == ""
     assert "period=2024-01-02" in run("unused")
     assert "must be confirmed" in run("delete --source broker", expected_code=1)
