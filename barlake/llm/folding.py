@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
+from collections.abc import Iterator
+from string import ascii_uppercase
 
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from barlake.llm.batches import as_list
 
@@ -17,7 +19,7 @@ LOOKALIKES = {
     "c": "Сс",
     "d": "ԁ",
     "e": "3€ЕеΕε",
-    "g": "9ɡ",
+    "g": "69ɡ",
     "h": "НнһΗ",
     "i": "1lıІіΙιӏ",
     "j": "Јј",
@@ -33,17 +35,24 @@ LOOKALIKES = {
     "w": "ԝω",
     "x": "ХхΧχ",
     "y": "УуΥ",
-    "z": "Ζ",
+    "z": "2Ζ",
 }
-# Plain numbers and rows of symbols, which imitate no word.
-NOT_DISGUISE = r"\b[0-9]+\b|[@$€]{3,}"
+# The lookalikes that are no letters. They imitate one only in a word that also has a real letter.
+SIGNS = "0123456789@$€"
+# No more signs than this at one end of a word are read as letters.
+MAX_EDGE = 8
+
+_LETTER_OF = {other: letter for letter, others in LOOKALIKES.items() for other in others}
+_SIGNS_AS_LETTERS = str.maketrans({sign: _LETTER_OF[sign] for sign in SIGNS})
+_ROW_OF_SYMBOLS = re.compile(r"([@$€])\1{2,}")
+_ROW_AT_EDGE = re.compile(r"([A-Z])\1{2,}")
 
 
 class _Folds(dict):
     """A table for ``str.translate`` that works out each character when it first meets it."""
 
     def __init__(self):
-        super().__init__({ord(other): letter for letter, others in LOOKALIKES.items() for other in others})
+        super().__init__({ord(other): other if other in SIGNS else letter for other, letter in _LETTER_OF.items()})
 
     def __missing__(self, code: int) -> str:
         character = chr(code)
@@ -63,8 +72,36 @@ def fold_texts(texts: pa.Array) -> list[str]:
     """Each text's words in lower case, joined by single spaces.
 
     Invisible characters and stray marks go, wide and styled letters become plain ones, and lookalikes become the letter
-    that they imitate. Accented letters stay, since in many languages an accent tells an insult from a harmless word.
+    that they imitate. Numbers and rows of one symbol imitate nothing, and go too. Accented letters stay, since in many
+    languages an accent tells an insult from a harmless word.
+    """
+    return list(map(plain_reading, fold_with_open_edges(texts)))
+
+
+def fold_with_open_edges(texts: pa.Array) -> list[str]:
+    """Like :func:`fold_texts`, but signs at either end of a word become capital letters.
+
+    They may be part of the word, as in ``$tupid``, or merely stand next to it, as in ``@stupid``.
     """
     folds = _Folds()
-    undisguised = as_list(pc.replace_substring_regex(texts, NOT_DISGUISE, " "))
-    return [" ".join(unicodedata.normalize("NFC", text).translate(folds).split()) for text in undisguised]
+    split = (unicodedata.normalize("NFC", text).translate(folds).split() for text in as_list(texts))
+    return [" ".join(filter(None, [w if w.isalpha() else _fold_signs(w) for w in words])) for words in split]
+
+
+def plain_reading(open_edged: str) -> str:
+    return open_edged if open_edged.islower() else _ROW_AT_EDGE.sub("", open_edged).lower()
+
+
+def readings(word: str) -> Iterator[str]:
+    """A word with open edges, with ever fewer of them read as letters."""
+    start, stop = len(word) - len(word.lstrip(ascii_uppercase)), len(word.rstrip(ascii_uppercase))
+    for first in range(max(0, start - MAX_EDGE), start + 1):
+        for end in range(min(len(word), stop + MAX_EDGE), stop - 1, -1):
+            yield word[first:end].lower()
+
+
+def _fold_signs(word: str) -> str:
+    if not (core := word.strip(SIGNS)):
+        return ""
+    head, _, tail = (part.translate(_SIGNS_AS_LETTERS).upper() for part in word.partition(core))
+    return head + " ".join(_ROW_OF_SYMBOLS.sub(" ", core).split()).translate(_SIGNS_AS_LETTERS) + tail

@@ -1,11 +1,15 @@
-"""Splitting labelled documents into folds, and drawing a bounded training sample from them."""
+"""Splitting labelled documents into folds, and drawing bounded training samples."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.operators.bars import keep_latest
+from barlake.scratch import materialize
+
 TRAINING_ROWS = 20_000
+TRAINING_BYTES = 96 << 20
 
 
 def is_held_out() -> Column:
@@ -13,12 +17,28 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
-def labelled_sample(rows: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` of ``rows``, each with its ``label`` from a table of ``doc_id`` and a 0 or 1 ``label``.
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, max_bytes: int = TRAINING_BYTES
+) -> DataFrame:
+    """A :func:`bounded_sample` of the documents that have a 0 or 1 ``label`` in a table of ``doc_id`` and ``label``.
+
+    Null labels and null ids are ignored, and an id that has both labels counts as 1.
+    """
+    known = labels.dropna(subset="label").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    return bounded_sample(docs, known.join(docs, "doc_id", "left_semi"), max_rows, max_bytes)
+
+
+def bounded_sample(docs: DataFrame, ids: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """At most ``max_rows`` documents with ``max_bytes`` of whole texts, joined to their row of ``ids``.
 
-    The choice is by a hash of the id, so it is the same on every run. Null labels and null ids are ignored, and an id
-    that has both labels counts as 1.
+    The choice is by a hash of the id, and of several rows with one id the one with the greatest text is taken, so the
+    sample is the same on every run.
     """
-    known = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return rows.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    drawn = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = docs.join(F.broadcast(ids.orderBy(*drawn).limit(max_rows)), "doc_id")
+    others = [name for name in chosen.columns if name not in ("doc_id", "text")]
+    sample = materialize(keep_latest(chosen, ["doc_id"], ["doc_id", "text", *others]))
+    n_bytes = F.zeroifnull(F.octet_length("text"))
+    fits = (F.sum(n_bytes).over(Window.orderBy(*drawn)) <= max_bytes).alias("fits")
+    fitting = materialize(sample.where(n_bytes <= max_bytes).select("doc_id", fits).where("fits"))
+    return sample.join(F.broadcast(fitting), "doc_id", "left_semi")

@@ -11,6 +11,7 @@ the toxic documents of a labelled sample, and fits all weights.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -22,8 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.batches import as_list, per_worker, slices, struct_of, text_udf
-from barlake.llm.folding import fold_texts
-from barlake.llm.labels import TRAINING_ROWS, labelled_sample
+from barlake.llm.folding import fold_texts, fold_with_open_edges, plain_reading, readings
+from barlake.llm.labels import TRAINING_BYTES, TRAINING_ROWS, labelled_sample
 from barlake.llm.logistic import fit_nonnegative, sigmoid
 from barlake.scratch import materialize, temporary_tables
 
@@ -83,17 +84,20 @@ def learn_lexicon(
     labels: DataFrame,
     start: Lexicon = Lexicon(),
     max_rows: int = TRAINING_ROWS,
+    max_bytes: int = TRAINING_BYTES,
 ) -> Lexicon:
     """Extend and reweight ``start`` from at most ``max_rows`` documents whose ``label`` says if they are toxic.
 
+    Their texts are at most ``max_bytes`` together, which bounds the terms and matches that the driver holds to fit.
+
     Documents that fold to the same text count once, as toxic if at least half of them are. All words and stems that
     occur mostly in toxic texts are candidates. Their weights are fitted together, so a word that merely accompanies
     real insults ends up with next to none. Without a toxic and a clean example there is nothing to learn, and ``start``
     is returned.
     """
     with temporary_tables():
-        fold = text_udf(lambda texts: pa.array(fold_texts(texts)), "string")
-        sample = labelled_sample(docs.select("doc_id", "text"), labels, max_rows)
+        fold = text_udf(lambda texts: pa.array(fold_with_open_edges(texts)), "string")
+        sample = labelled_sample(docs.select("doc_id", "text"), labels, max_rows, max_bytes)
         copies = sample.select("doc_id", "label", fold("text").alias("text")).groupBy("text")
         label = (F.avg("label") >= 0.5).cast("int").alias("label")
         sample = materialize(copies.agg(F.min("doc_id").alias("doc_id"), label))
@@ -134,7 +138,7 @@ def _candidates(sample: DataFrame) -> list[str]:
             for rows in slices(batch["text"]):
                 everywhere, in_toxic = Counter(), Counter()
                 for text, label in zip(as_list(batch["text"][rows]), as_list(batch["label"][rows])):
-                    words = set(text.split())
+                    words = set(plain_reading(text).split())
                     terms = words | {f"{word[:n]}+" for n in STEM_LENGTHS for word in words if len(word) > n}
                     everywhere.update(terms)
                     if label:
@@ -155,7 +159,7 @@ def _toxicity(spark: SparkSession, lexicon: Lexicon) -> Column:
     matcher = per_worker(spark, lambda: _Matcher(terms, lexicon.exceptions))
 
     def score(texts: pa.Array) -> pa.Array:
-        found = list(map(matcher().densities, fold_texts(texts)))
+        found = list(map(matcher().densities, fold_with_open_edges(texts)))
         margins = np.array([bias + sum(weights[term] * density for term, density in row.items()) for row in found])
         matched = pa.array([sorted(terms[term] for term in row) for row in found], pa.list_(pa.string()))
         return struct_of(score=sigmoid(margins), terms=matched)
@@ -164,21 +168,31 @@ def _toxicity(spark: SparkSession, lexicon: Lexicon) -> Column:
 
 
 class _Matcher:
-    """An automaton over folded texts. Its values are a pattern's length and term, where None marks an exception."""
+    """An automaton over folded texts. Its values are a pattern's length and term, where None marks an exception.
+
+    A second one knows the single words of all patterns, and picks the reading of a word with open edges.
+    """
 
     def __init__(self, terms: Sequence[str], exceptions: Sequence[str]):
         self._must_go_on = {number for number, term in enumerate(terms) if term.endswith("+")}
-        self._automaton = Automaton()
+        self._automaton, self._known_words = Automaton(), Automaton()
         for term, pattern in [*enumerate(_patterns(terms)), *((None, pattern) for pattern in _patterns(exceptions))]:
             if pattern.strip():
                 self._automaton.add_word(pattern, (len(pattern), term))
+                for word in re.findall(r"(?=( \S+ ?))", pattern):
+                    self._known_words.add_word(word, True)
         self._automaton.make_automaton()
+        self._known_words.make_automaton()
 
     def densities(self, folded: str) -> dict[int, float]:
         """The matches of each term outside exception phrases, normalised by the length of the text."""
+        if not len(self._automaton):
+            return {}
+        if not folded.islower():
+            folded = " ".join([word if word.islower() else self._read(word) for word in folded.split()])
         matches: list[tuple[int, int]] = []
         padded, excused_up_to = f" {folded} ", -1
-        for end, (length, term) in self._automaton.iter(padded) if len(self._automaton) else ():
+        for end, (length, term) in self._automaton.iter(padded):
             start = end + 1 - length
             if term is None:
                 excused_up_to = end
@@ -191,6 +205,10 @@ class _Matcher:
         scale = math.sqrt(PADDING_WORDS / (folded.count(" ") + 1 + PADDING_WORDS))
         return {term: count * scale for term, count in Counter(term for _, term in matches).items()}
 
+    def _read(self, word: str) -> str:
+        known = (reading for reading in readings(word) if any(self._known_words.iter(f" {reading} ")))
+        return next(known, None) or plain_reading(word)
+
 
 def _patterns(entries: Iterable[str]) -> list[str]:
     """Lexicon entries as they appear in a folded text, with a space wherever a word must begin or end."""

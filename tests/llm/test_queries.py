@@ -26,14 +26,18 @@ def test_query_matches_its_statement(spark, tmp_path, query, sql, corpus):
     assert_matches_sql(query(spark, folder), folder, sql)
 
 
-@pytest.mark.parametrize(("query", "label"), [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")])
-def test_both_classes_are_recognised_among_the_held_out_documents(spark, query, label):
+@pytest.mark.parametrize(
+    ("query", "label", "recall"), [(queries.toxicity_scores, "toxic", 0.93), (queries.quality_scores, "quality", 0.97)]
+)
+def test_both_classes_are_recognised_among_the_held_out_documents(spark, query, label, recall):
     folder = data_folder("sf0.1")
     rows = query(spark, folder).join(read_table(spark, folder, "labels"), "doc_id", "left").toArrow().to_pandas()
     assert len(rows) == read_table(spark, folder, "documents").count()
     assert rows.held_out.tolist() == [crc32(str(doc_id).encode()) % 5 == 0 for doc_id in rows.doc_id]
     assert rows.score.between(0, 1).all() and (rows.predicted == (rows.score >= 0.5)).all()
-    # Garbling has wiped out the insults of some toxic documents of poor quality, so only their label tells.
-    unseen = rows[rows.held_out].dropna(subset=label).query("not (toxic == 1 and quality == 0)")
-    assert (unseen.predicted == unseen[label]).groupby(unseen[label]).mean().min() >= 0.97
+    unseen = rows[rows.held_out].dropna(subset=label)
+    assert (unseen.predicted == unseen[label]).groupby(unseen[label]).mean().min() >= recall
     assert ((unseen.score - unseen[label]) ** 2).mean() < 0.01
+    # What is missed are toxic documents of poor quality, in which garbling has wiped out the insults.
+    legible = unseen.query("not (toxic == 1 and quality == 0)")
+    assert (legible.predicted == legible[label]).groupby(legible[label]).mean().min() >= 0.97

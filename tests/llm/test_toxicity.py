@@ -7,11 +7,14 @@ from itertools import islice, product
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from barlake.llm.folding import fold_texts
+from barlake.llm import toxicity
+from barlake.llm.folding import LOOKALIKES, SIGNS, fold_texts, fold_with_open_edges
 from barlake.llm.logistic import fit_nonnegative
 from barlake.llm.queries import toxicity_scores
-from barlake.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
+from barlake.llm.toxicity import EXCEPTIONS, INSULTS, Lexicon, learn_lexicon, score_toxicity
 from tests.llm.support import LABELS, documents, prose, write_corpus
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -41,6 +44,48 @@ def test_a_digit_stands_for_either_letter_but_a_number_for_none():
     assert fold_texts(pa.array(["1oser 455", "1d10t"])) == fold_texts(pa.array(["loser", "idiot"]))
 
 
+def test_mixed_disguises_and_signs_next_to_a_word_hide_nothing(spark):
+    hidden = ["lо5еr", "idі0т", "ѕtuр1ԁ", "5сum", "@stupid", "stupid$", "@$tup1d2024", "@$$hole", "idiot$", "５ｃｕｍ"]
+    harmless = ["pond 5сum$", "@idiot proof", "10537 455 $$$", "vi5cum", "scum8le"]
+    scores = [row.score for row in scored(spark, ["loser", "fine", *hidden, *harmless])]
+    assert scores[2:] == [scores[0]] * len(hidden) + [scores[1]] * len(harmless)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.sampled_from(INSULTS), st.text(SIGNS, max_size=12), st.text(SIGNS, max_size=12), st.randoms())
+def test_any_mix_of_homoglyphs_digits_and_edge_signs_is_matched(insult, head, tail, rng):
+    word = insult.rstrip("*").replace("l", "i")
+    letters = [rng.choice([letter, letter.upper(), *LOOKALIKES.get(letter, "")]) for letter in word]
+    real = rng.randrange(len(word))
+    letters[real] = rng.choice([word[real], *filter(str.isalpha, LOOKALIKES.get(word[real], ""))])
+    (folded,) = fold_with_open_edges(pa.array([f"so {head}{''.join(letters)}{tail}!"]))
+    assert len(toxicity._Matcher(INSULTS, []).densities(folded)) == 1
+
+
+def test_whole_texts_score_as_a_plain_search_word_by_word_does(spark):
+    def places(entry, words):
+        *first, last = entry.rstrip("*").split()
+        for start in range(len(words) - len(first)):
+            word = words[start + len(first)]
+            if words[start : start + len(first)] == first and (word.startswith(last) if "*" in entry else word == last):
+                yield from range(start, start + len(first) + 1)
+
+    def plain_score(words):
+        excused = {place for phrase in EXCEPTIONS for place in places(phrase, words)}
+        n_matches = sum(place not in excused for insult in INSULTS for place in places(insult, words))
+        return 1 / (1 + math.exp(3 - 4 * n_matches * math.sqrt(100 / (len(words) + 100))))
+
+    def disguised(word):
+        return word[0] + "".join(rng.choice(letter * 3 + LOOKALIKES.get(letter, "")) for letter in word[1:])
+
+    rng = random.Random(3)
+    phrases = [entry.replace("*", ending) for entry in [*INSULTS, *EXCEPTIONS] for ending in ("", "ic")]
+    phrases += ["pond", "proof", "scummy", "keep it", "unstupid", *["a fine day"] * 200]
+    texts = [" ".join(rng.choices(phrases, k=rng.randrange(90))).split() for _ in range(300)]
+    written = ["".join(disguised(word) + rng.choice([" ", ",\n", "-", " 42 "]) for word in words) for words in texts]
+    assert [row.score for row in scored(spark, written)] == pytest.approx(list(map(plain_score, texts)))
+
+
 def test_accents_stay_however_they_are_encoded():
     assert fold_texts(pa.array(["AÑO an\u0303o ano"])) == ["año año ano"]
 
