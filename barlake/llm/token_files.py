@@ -26,6 +26,8 @@ SHARD_SCHEMA = "shard int, first_doc_id long, last_doc_id long, n_documents long
 WORDS_PER_CALL = 256
 # Rows that share an id, or have none, are spread over files by so many leading characters, which keeps their order.
 TIE_CHARS = 64
+# Texts on which a tokenizer shows whether it adds a prefix, or has tokens that reach across words.
+PROBES = ["It is one of the first, e.g. no. 12.5!\nSecond line:  two (and more) of them.\n\n\tend", " a b-c's\n"]
 
 
 def write_token_files(
@@ -42,8 +44,9 @@ def write_token_files(
     Nothing is truncated or padded, and no special token is added. A null or empty text is just the end id. Null ids
     come first, rows with the same id are ordered by their text, and a repeated row is written twice.
 
-    With ``word_by_word`` each distinct word is tokenized once. Turn it off for a tokenizer that adds a prefix to each
-    text or whose tokens reach across white space or punctuation. ``index_stride`` is the rows per row-index entry.
+    With ``word_by_word`` each distinct word is tokenized once, unless that changes the ids of a few probe texts, as it
+    does for a tokenizer that adds a prefix. Turn it off for one in which only rare tokens reach across white space or
+    punctuation. ``index_stride`` is the rows per row-index entry.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = per_worker(docs.sparkSession, lambda: _encoder(definition, end_id, word_by_word))
@@ -110,12 +113,12 @@ def _encoder(definition: str, end_id: int, word_by_word: bool) -> Callable[[pa.A
     def encode(texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    if not word_by_word:
-        return lambda texts: pa.array([[*ids, end_id] for ids in encode(as_list(texts))], pa.list_(pa.int32()))
     suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
     word_ends = {token for text, token in tokenizer.get_vocab().items() if suffix and text.endswith(suffix)}
     memo = WordMemo(lambda words: _encode_words(words, encode, word_ends))
-    return lambda texts: memo.encode(texts, ending=[end_id])
+    if word_by_word and memo.encode(pa.array(PROBES)).to_pylist() == encode(PROBES):
+        return lambda texts: memo.encode(texts, ending=[end_id])
+    return lambda texts: pa.array([[*ids, end_id] for ids in encode(as_list(texts))], pa.list_(pa.int32()))
 
 
 def _encode_words(

@@ -125,6 +125,15 @@ def test_a_word_that_the_tokenizer_splits_does_not_shift_its_neighbours(spark, l
     assert rows_of(read_token_files(spark, str(tmp_path)), "doc_id", "ids") == expected
 
 
+def test_a_tokenizer_that_adds_a_prefix_is_given_whole_texts(spark, tmp_path):
+    tokenizer, texts = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)), ["First,second\nthird.", "one (two)"]
+    tokenizer.pre_tokenizer.add_prefix_space = True
+    tokenizer.save(str(tmp_path / "prefixed.json"))
+    write_token_files(documents(spark, texts), str(tmp_path / "out"), str(tmp_path / "prefixed.json"), end_id=2)
+    expected = [(n, [*ids, 2]) for n, ids in enumerate(encode_all(tokenizer, texts))]
+    assert rows_of(read_token_files(spark, str(tmp_path / "out")), "doc_id", "ids") == expected
+
+
 def test_null_and_tied_ids_have_a_fixed_place_and_a_folder_is_never_overwritten(spark, tmp_path):
     docs = frame(spark, SCHEMAS["documents"], [(1, "b"), (1, "a"), (None, "c"), (1, "a")])
     write_token_files(docs, str(tmp_path), tokenizer_file(BYTE_TOKENIZER), end_id=9, word_by_word=False)
