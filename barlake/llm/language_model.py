@@ -61,6 +61,7 @@ def stupid_backoff_scores(
 
     A task needs about twenty times ``block_bytes`` of memory, and larger blocks shuffle less. N-grams are known by a
     hash of ``hash_bits``, up to 62. By default, among a billion distinct ones, one in nine million shares its count.
+    Where none may, use :func:`barlake.llm.exact_backoff.exact_backoff_scores`.
     """
     if order < 1 or not 0 < backoff <= 1 or not 0 < hash_bits <= 62:
         raise ValueError("order must be at least 1, backoff above 0 and at most 1, and hash_bits at most 62")

@@ -1,5 +1,7 @@
 """The pipeline on a corpus with one planted case for each stage. All texts, the insults too, are made up."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -44,5 +46,17 @@ def test_the_documents_that_remain_are_encoded(spark, folder):
     assert rows_of(run(spark, folder), "doc_id", "ids") == [(n, library.encode(TEXTS[n]).ids) for n in kept]
 
 
+def test_repeated_rows_null_ids_a_very_long_text_and_clashing_columns(spark, tmp_path):
+    kept = [(None, prose(1)), (1, prose(2, 60_000)), (2, prose(3)), (3, None)]
+    dropped = [(None, "you idiot"), (None, ITEM), (None, prose(3)), kept[2]]
+    folder = write_corpus(tmp_path, documents=kept + dropped, benchmark=[(1, ITEM), (1, ITEM), (None, None)])
+    table = pq.read_table(tmp_path / "documents.parquet")
+    for name in ("ids", "id_bytes", "digest", "fingerprint", "label", "text_hash", "salt"):
+        table = table.append_column(name, pa.repeat(name, len(table)))
+    pq.write_table(table, tmp_path / "documents.parquet")
+    library = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    assert rows_of(run(spark, folder), "doc_id", "ids") == [(n, library.encode(text or "").ids) for n, text in kept]
+
+
 def test_empty_tables_give_an_empty_result(spark, tmp_path):
     assert run(spark, write_corpus(tmp_path)).isEmpty()

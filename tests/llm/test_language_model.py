@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from barlake.llm.exact_backoff import exact_backoff_scores
 from barlake.llm.language_model import stupid_backoff_scores
 from barlake.llm.runs import pack_runs, unpack_runs
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -38,9 +39,10 @@ def log_score(text, counts, order):
     return math.fsum(math.log10(backoff_score(ngram, counts)) for ngram in ngrams)
 
 
-def test_each_level_of_backoff_by_hand(spark):
+@pytest.mark.parametrize("score", [stupid_backoff_scores, exact_backoff_scores])
+def test_each_level_of_backoff_by_hand(spark, score):
     corpus = documents(spark, ["a b c", "A b, d!", "c a"])
-    scores = stupid_backoff_scores(documents(spark, ["a b c a d x", None]), corpus)
+    scores = score(documents(spark, ["a b c a d x", None]), corpus)
     product = 3 / 8 * 2 / 3 * 1 / 2 * (0.4 * 1 / 2) * (0.4**2 * 1 / 8) * (0.4**3 * 1 / 8)
     assert_same_rows(scores, [(0, 6, 6, 1, math.log10(product), product ** (-1 / 6)), (1, 0, 0, 0, 0.0, None)])
 
@@ -59,6 +61,13 @@ def test_scores_match_a_plain_model_however_the_corpus_is_cut(spark, order, bloc
     assert_same_rows(scores.select("doc_id", "log10_score"), expected)
 
 
+def test_joins_on_the_ngrams_themselves_give_the_same_scores_without_python(spark):
+    docs = documents(spark, [*ODD_TEXTS, *map(prose, range(40)), *["the same hot line"] * 250])
+    exact = exact_backoff_scores(docs)
+    assert "Join" in physical_plan(exact) and "Arrow" not in physical_plan(exact)
+    assert_same_rows(exact, stupid_backoff_scores(docs))
+
+
 def test_an_empty_corpus_knows_no_word(spark):
     scores = stupid_backoff_scores(documents(spark, ["a b"]), documents(spark, []))
     assert_same_rows(scores.select("n_unknown", "log10_score"), [(2, 3 * math.log10(0.4))])

@@ -3,13 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from barlake.llm.bpe import encode_documents
+from barlake.llm.bpe import encode_and_decode, encode_documents
 from barlake.llm.decontamination import drop_contaminated, find_contamination
+from barlake.llm.exact_backoff import exact_backoff_scores
 from barlake.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from barlake.llm.language_model import stupid_backoff_scores
-from barlake.llm.pii import find_personal_data
+from barlake.llm.pii import find_personal_data, redact
 from barlake.llm.quality import CoTraining, score_quality
 from barlake.llm.simhash import drop_near_duplicates, find_near_duplicates
+from barlake.llm.substring_dedup import remove_repeated_substrings
 from barlake.llm.tables import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from barlake.llm.token_files import read_token_files, write_token_files
 from barlake.llm.toxicity import drop_toxic, learn_lexicon, score_toxicity
@@ -19,7 +21,7 @@ from tests.support import frame, rows_of
 
 CLASHING = (
     "block component_id content digest fingerprint found hash id ids keep_id label n_words offset order passage row "
-    "salt score shard spans text_hash with.dot"
+    "salt score shard spans text_hash with.dot id_bytes anchor opening kept page ceiling"
 ).split()
 ITEM = prose(1, 20)
 # Made-up documents, the insult too.
@@ -50,6 +52,7 @@ def token_files(docs):
 
 REPORTS = {
     "language_model": stupid_backoff_scores,
+    "exact_backoff": exact_backoff_scores,
     "exact_dedup": find_exact_duplicates,
     "toxicity": lambda docs: score_toxicity(docs, learn_lexicon(docs, labels(docs))),
     "simhash": find_near_duplicates,
@@ -57,6 +60,9 @@ REPORTS = {
     "quality": lambda docs: score_quality(docs, labels(docs), settings=CoTraining(exchanges=1)),
     "pii": find_personal_data,
     "bpe": lambda docs: encode_documents(docs, tokenizer_file(BYTE_TOKENIZER)),
+    "bpe_round_trip": lambda docs: encode_and_decode(docs, tokenizer_file(BYTE_TOKENIZER)),
+    "redaction": lambda docs: docs.select("doc_id", redact("text").alias("text")),
+    "substring_dedup": remove_repeated_substrings,
     "decontamination": lambda docs: find_contamination(docs, benchmark(docs)),
 }
 FILTERS = {
