@@ -1,27 +1,34 @@
 """A quality classifier by co-training (Blum and Mitchell, "Combining Labeled and Unlabeled Data", 1998).
 
-Two logistic models see different views of a document. One sees its content: which characters it uses and how its words
-repeat. The other sees the page: its metadata, its size and the shape of its lines. Again and again, each scores all
-unlabelled documents and hands some that it is sure of to the other as extra examples. In the end both are calibrated
-on labelled rows that neither has seen, and a third model weighs their two opinions.
+Two classifiers see different views of a document. The content view sees only its text: the words and letter sequences
+that it uses (see :mod:`barlake.llm.vocabulary`), its mix of characters, its repeats and the shape of its lines. The
+page view sees only metadata columns. In each exchange both score a fresh pool of unlabelled documents, and each hands
+those that it is sure of to the other as extra examples. In the end both are calibrated on labelled rows that neither
+has seen, and a third model weighs their two opinions.
+
+Labels cannot show every way of being bad. So a text is also never more likely to be good than it is to be made of the
+good texts' vocabulary rather than of noise. That rejects gibberish, and any language that no good example is in.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from barlake.llm.batches import as_bytes, struct_of, text_udf
-from barlake.llm.labels import TRAINING_ROWS, labelled_sample
-from barlake.llm.logistic import fit_dense
+from barlake.llm.batches import as_bytes, as_list, per_worker, slices
+from barlake.llm.joins import text_hash
+from barlake.llm.labels import TRAINING_BYTES, TRAINING_ROWS, bounded_sample, labelled_sample
+from barlake.llm.logistic import fit_dense, sigmoid
+from barlake.llm.vocabulary import Vocabulary, Vote, count_ngrams, hashed_ngrams
 from barlake.llm.words import BETWEEN_SPACES, Words
-from barlake.scratch import materialize, temporary_tables
+from barlake.scratch import temporary_tables
 
 VIEWS = ("content", "page")
 # The classes of bytes whose shares of a text are features.
@@ -41,94 +48,152 @@ METADATA_SLOTS = 64
 CALIBRATE_ONE_IN = 4
 PSEUDO_LABEL_WEIGHT = 0.25
 RIDGE = 0.01
+# The log-odds of a text being language rather than noise, before a word of it has been read.
+LANGUAGE_PRIOR = 20.0
+
+_IN_CLASS = np.array([np.isin(np.arange(256), list(members)) for members in BYTE_CLASSES], float)
 
 
 @dataclass(frozen=True)
 class CoTraining:
     """The bounds of training.
 
-    ``max_rows`` bounds the labelled sample. In each of the ``exchanges``, a view teaches the other at most
-    ``lesson_rows`` documents, drawn from all those to which it gives one label with at least ``confidence``.
+    ``max_rows`` bounds the labelled sample. Each of the ``exchanges`` draws a pool of ``pool_rows`` from all unlabelled
+    documents, and a view teaches those to which it gives one label with at least ``confidence``. The sample's texts
+    are at most ``max_bytes``, and so are those of the pools.
     """
 
     max_rows: int = TRAINING_ROWS
+    max_bytes: int = TRAINING_BYTES
     exchanges: int = 3
-    lesson_rows: int = 1000
+    pool_rows: int = 1000
     confidence: float = 0.95
 
 
+@dataclass(frozen=True)
+class QualityModel:
+    """N-gram ``counts`` with the ``votes`` behind them, each view's calibrated ``weights``, and the ``trust`` in it."""
+
+    metadata: Sequence[str]
+    counts: np.ndarray
+    votes: Mapping[int, Vote]
+    weights: Mapping[str, np.ndarray]
+    trust: np.ndarray
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Score any documents as :func:`score_quality` does. Nothing is shuffled."""
+        features = describe_views(docs, self.metadata, self.counts, self.votes)
+        margins = features.select("doc_id", "ceiling", *(_margin(self.weights[v], v).alias(v) for v in VIEWS))
+        *trust, bias = self.trust.tolist()
+        combined = sum((weight * F.col(view) for weight, view in zip(trust, VIEWS)), F.lit(bias))
+        return margins.select(
+            "doc_id",
+            _probability(F.least(combined, "ceiling")).alias("score"),
+            _probability(F.least("content", "ceiling")).alias("content_score"),
+            _probability(F.col("page")).alias("page_score"),
+        )
+
+
 def score_quality(
     docs: DataFrame,
     labels: DataFrame,
-    metadata: Sequence[str] = ("source", "lang"),
+    metadata: Sequence[str] = ("source", "lang", "n_chars"),
     settings: CoTraining = CoTraining(),
 ) -> DataFrame:
     """For every row: ``doc_id`` and the probabilities ``score``, ``content_score`` and ``page_score`` of good quality.
 
-    ``labels`` has ``doc_id`` and a ``label`` that is 1 for good documents. ``metadata`` names columns of categories, in
-    which null is a category too. Null and empty texts are scored like any other. Without any label all scores are 0.5,
-    and with labels of one class all lean to that class.
+    ``labels`` has ``doc_id`` and a ``label`` that is 1 for good documents. ``metadata`` names columns of sizes, where
+    null is 0, or of categories, where null is one too. Null and empty texts are scored like any other. Without any
+    label all scores are 0.5, and with labels of one class all lean to that class.
+    """
+    return co_train(docs, labels, metadata, settings).score(docs)
+
+
+def co_train(docs: DataFrame, labels: DataFrame, metadata: Sequence[str], settings: CoTraining) -> QualityModel:
+    """Fit each view on the labelled rows and on what the other view teaches it.
+
+    Spark counts and measures the texts. The driver holds only a hundred numbers for each row of the sample and pools.
     """
-    features = materialize(_features(docs, metadata))
     with temporary_tables():
-        sample = _collect(labelled_sample(features, labels, settings.max_rows).withColumn("order", F.hash("doc_id")))
-        calibrating = np.arange(len(sample)) % CALIBRATE_ONE_IN == 0
-        unlabelled = materialize(features.join(labels.dropna(subset="label").select("doc_id"), "doc_id", "left_anti"))
-        models = co_train(sample.filter(~calibrating), unlabelled, settings)
-    held_back = sample.filter(calibrating)
-    models = {view: _calibrate(models[view], held_back, view) for view in VIEWS}
-    opinions = np.column_stack([_margins(models[view], held_back, view) for view in VIEWS])
-    *trust, bias = _fit_smoothed(opinions, held_back).tolist()
-    margins = features.select("doc_id", *(_margin(models[view], view).alias(view) for view in VIEWS))
-    combined = sum((weight * F.col(view) for weight, view in zip(trust, VIEWS)), F.lit(bias))
-    view_scores = (_probability(F.col(view)).alias(f"{view}_score") for view in VIEWS)
-    return margins.select("doc_id", _probability(combined).alias("score"), *view_scores)
-
-
-def co_train(labelled: pa.Table, unlabelled: DataFrame, settings: CoTraining) -> dict[str, np.ndarray]:
-    """The weights of both views, each fitted on the labelled rows and on what the other view has taught it."""
-    examples = dict.fromkeys(VIEWS, labelled)
-
-    def fit(view: str) -> np.ndarray:
-        n_real, n_taught = len(labelled), len(examples[view]) - len(labelled)
-        # However many pseudo-labels there are, together they weigh less than the real labels.
-        weights = np.repeat([1, PSEUDO_LABEL_WEIGHT * min(1, n_real / max(n_taught, 1))], [n_real, n_taught])
-        return fit_dense(_matrix(examples[view], view), examples[view]["label"].to_numpy(), weights, RIDGE)
-
-    models = {view: fit(view) for view in VIEWS}
-    for exchange in range(settings.exchanges):
-        for teacher, pupil in zip(VIEWS, reversed(VIEWS)):
-            chance = _probability(_margin(models[teacher], teacher))
-            sure = unlabelled.where(F.abs(chance - 0.5) >= settings.confidence - 0.5)
-            sure = sure.withColumns({"label": (chance > 0.5).cast("int"), "order": F.hash("doc_id", F.lit(exchange))})
-            lesson = _collect(materialize(sure.orderBy("order", "doc_id").limit(settings.lesson_rows)))
-            examples[pupil] = pa.concat_tables([examples[pupil], lesson], promote_options="permissive")
-        models = {view: fit(view) for view in VIEWS}
-    return models
-
-
-def _features(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
-    """Both views as arrays. Metadata values are hashed into a fixed number of slots."""
-    measure = text_udf(_measure, "struct<content array<float>, layout array<float>>")
-    slots = F.array(*(F.pmod(F.hash(F.lit(name), docs[name]), F.lit(METADATA_SLOTS)) for name in metadata))
-    measured = docs.select("doc_id", measure("text").alias("found"), slots.cast("array<int>").alias("slots"))
-    all_slots = F.sequence(F.lit(0), F.lit(METADATA_SLOTS - 1))
-    flags = F.transform(all_slots, lambda slot: (F.array_contains("slots", slot).cast("int") / 10).cast("float"))
-    return measured.select("doc_id", "found.content", F.concat("found.layout", flags).alias("page"))
-
-
-def _measure(texts: pa.Array) -> pa.Array:
+        rows = training_rows(docs.select("doc_id", "text", *metadata), labels, settings)
+        drawn = rows.select("doc_id", text_hash(), "label").toArrow().sort_by("doc_id")
+        keys, given = drawn["text_hash"].to_numpy(), drawn["label"].fill_null(-1).to_numpy()
+        place_in_class = np.where(given == 1, np.cumsum(given == 1), np.cumsum(given == 0))
+        calibrating = (given >= 0) & (place_in_class % CALIBRATE_ONE_IN == 2)
+        pools = np.where(given < 0, np.cumsum(given < 0) % max(settings.exchanges, 1), -1)
+        known = {view: np.where(calibrating, -1, given) for view in VIEWS}
+
+        votes = None
+        for exchange in range(settings.exchanges + 1):
+            if votes != (votes := _votes(keys, known["content"], given)):
+                counts = count_ngrams(rows, votes)
+                table = describe_views(rows, metadata, counts, votes).toArrow().sort_by("doc_id")
+                features = {view: _matrix(table[view]) for view in VIEWS}
+            models = {view: _fit_view(features[view], known[view], given) for view in VIEWS}
+            margins = {view: features[view] @ models[view][:-1] + models[view][-1] for view in VIEWS}
+            opinions = {**margins, "content": np.minimum(margins["content"], table["ceiling"])}
+            for teacher, pupil in zip(VIEWS, reversed(VIEWS)):
+                sure = (pools == exchange) & (sigmoid(abs(opinions[teacher])) >= settings.confidence)
+                known[pupil][sure] = opinions[teacher][sure] > 0
+
+    for view in VIEWS:
+        slope, shift = _fit_smoothed(margins[view][calibrating, None], given[calibrating])
+        models[view] = np.append(slope * models[view][:-1], slope * models[view][-1] + shift)
+        margins[view] = slope * margins[view] + shift
+    trust = _fit_smoothed(np.column_stack([margins[view] for view in VIEWS])[calibrating], given[calibrating])
+    return QualityModel(metadata, counts, votes, models, trust)
+
+
+def training_rows(docs: DataFrame, labels: DataFrame, settings: CoTraining) -> DataFrame:
+    """The labelled sample, and the documents of all pools with a null ``label``."""
+    unlabelled = docs.select("doc_id").dropna().join(labels.dropna(subset="label"), "doc_id", "left_anti")
+    pools = bounded_sample(docs, unlabelled, settings.exchanges * settings.pool_rows, settings.max_bytes)
+    sample = labelled_sample(docs, labels, settings.max_rows, settings.max_bytes)
+    return sample.unionByName(pools, allowMissingColumns=True)
+
+
+def describe_views(
+    docs: DataFrame, metadata: Sequence[str], counts: np.ndarray, votes: Mapping[int, Vote]
+) -> DataFrame:
+    """``doc_id``, both views as arrays, and the ``ceiling``: the log-odds of the text being no noise."""
+    shared = per_worker(docs.sparkSession, lambda: (Vocabulary(counts), votes))
+
+    def measure(keys: pa.Array, texts: pa.Array) -> pa.Array:
+        texts = texts.fill_null("")
+        parts = (_measure(keys[rows], texts[rows], *shared()) for rows in slices(texts))
+        return pa.array([row for part in parts for row in part], pa.list_(pa.float32()))
+
+    found = F.arrow_udf(measure, "array<float>")(text_hash(), "text")
+    measured = docs.select("doc_id", found.alias("found"), _page_view(docs, metadata).alias("page"))
+    content, ceiling = F.slice("found", 1, F.size("found") - 1), F.element_at("found", -1) + LANGUAGE_PRIOR
+    return measured.select("doc_id", content.alias("content"), "page", ceiling.alias("ceiling"))
+
+
+def _page_view(docs: DataFrame, metadata: Sequence[str]) -> Column:
+    """Sizes on a logarithmic scale, and categories hashed into a fixed number of flags."""
+    sizes = [name for name in metadata if isinstance(docs.schema[name].dataType, NumericType)]
+    hashes = (F.hash(F.lit(name), docs[name]) for name in metadata if name not in sizes)
+    slots = F.array(*(F.pmod(value, F.lit(METADATA_SLOTS)) for value in hashes)).cast("array<int>")
+    flags = F.transform(F.lit(np.arange(METADATA_SLOTS)), lambda slot: F.array_contains(slots, slot).cast("int") / 10)
+    scaled = F.array(*(F.asinh(F.zeroifnull(docs[name].try_cast("long"))) / 10 for name in sizes))
+    return F.concat(scaled, flags).cast("array<float>")
+
+
+def _measure(keys: pa.Array, texts: pa.Array, vocabulary: Vocabulary, votes: Mapping[int, Vote]) -> np.ndarray:
     words = Words.split(texts, BETWEEN_SPACES)
-    classes = np.array([np.isin(np.arange(256), list(members)) for members in BYTE_CLASSES], float)
-    encoded, word_ids = as_bytes(texts), np.split(words.vocabulary()[1], words.bounds[1:-1])
-    content = [_content(text, ids, classes) for text, ids in zip(encoded, word_ids)]
-    return struct_of(content=list(np.float32(content)), layout=list(np.float32([_layout(text) for text in encoded])))
+    word_ids = np.split(words.vocabulary()[1], words.bounds[1:-1])
+    return np.float32(
+        [
+            [*_content(text, ids), *_layout(text), *vocabulary.evidence(ngrams, votes.get(key))]
+            for key, text, ids, ngrams in zip(as_list(keys), as_bytes(texts), word_ids, hashed_ngrams(texts))
+        ]
+    )
 
 
-def _content(text: bytes, word_ids: np.ndarray, classes: np.ndarray) -> list[float]:
+def _content(text: bytes, word_ids: np.ndarray) -> list[float]:
     """The shares of the byte classes, of repeated words, of doubled words and of the commonest word; word length."""
     n_bytes, n_words = max(len(text), 1), max(len(word_ids), 1)
-    byte_counts = classes @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+    byte_counts = _IN_CLASS @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     word_counts = np.unique(word_ids, return_counts=True)[1]
     repeats = (len(word_ids) - len(word_counts), np.sum(word_ids[1:] == word_ids[:-1]), word_counts.max(initial=1) - 1)
     return [*np.sqrt(byte_counts / n_bytes), *np.sqrt(np.divide(repeats, n_words)), np.log(n_bytes / n_words)]
@@ -142,33 +207,28 @@ def _layout(text: bytes) -> list[float]:
     return [*np.log1p(sizes) / 4, np.sqrt(1 - finished / len(lines))]
 
 
-def _calibrate(model: np.ndarray, held_back: pa.Table, view: str) -> np.ndarray:
-    """Platt scaling, folded into the model's weights."""
-    slope, shift = _fit_smoothed(_margins(model, held_back, view)[:, None], held_back)
-    return np.append(slope * model[:-1], slope * model[-1] + shift)
+def _votes(keys: np.ndarray, known: np.ndarray, given: np.ndarray) -> dict[int, Vote]:
+    weights = np.where(given < 0, PSEUDO_LABEL_WEIGHT, 1.0)
+    return {int(keys[row]): (int(known[row]), float(weights[row])) for row in np.flatnonzero(known >= 0)}
+
 
+def _fit_view(features: np.ndarray, known: np.ndarray, given: np.ndarray) -> np.ndarray:
+    """However many pseudo-labels there are, together they weigh less than the real labels."""
+    is_real = given[known >= 0] >= 0
+    taught_weight = PSEUDO_LABEL_WEIGHT * min(1, is_real.sum() / max((~is_real).sum(), 1))
+    return fit_dense(features[known >= 0], known[known >= 0], np.where(is_real, 1, taught_weight), RIDGE)
 
-def _fit_smoothed(margins: np.ndarray, held_back: pa.Table) -> np.ndarray:
+
+def _fit_smoothed(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Fit to Platt's softened targets, which keep a few cleanly separated rows from claiming certainty."""
-    labels = held_back["label"].to_numpy()
     n_good, n_bad = np.sum(labels == 1), np.sum(labels == 0)
     targets = np.where(labels == 1, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
     return fit_dense(margins, targets, np.ones(len(labels)), RIDGE)
 
 
-def _collect(examples: DataFrame) -> pa.Table:
-    table = examples.select("order", "doc_id", "label", *VIEWS).toArrow()
-    return table.sort_by([("order", "ascending"), ("doc_id", "ascending")])
-
-
-def _matrix(examples: pa.Table, view: str) -> np.ndarray:
-    values = examples[view].combine_chunks().flatten().to_numpy()
-    return values.reshape(len(examples), len(values) // max(len(examples), 1))
-
-
-def _margins(model: np.ndarray, examples: pa.Table, view: str) -> np.ndarray:
-    """The log-odds of collected rows. A model that was fitted on no rows has only an intercept."""
-    return _matrix(examples, view)[:, : len(model) - 1] @ model[:-1] + model[-1]
+def _matrix(rows: pa.ChunkedArray) -> np.ndarray:
+    values = rows.combine_chunks().flatten().to_numpy()
+    return values.reshape(len(rows), len(values) // max(len(rows), 1))
 
 
 def _margin(model: np.ndarray, view: str) -> Column:

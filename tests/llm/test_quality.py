@@ -1,13 +1,22 @@
 """Co-training. All texts here, the junk too, are made up for the tests."""
 
+import math
+import random
+from collections import Counter
+from string import ascii_lowercase
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from barlake.llm.labels import labelled_sample
 from barlake.llm.logistic import fit_dense, fit_nonnegative, sigmoid
-from barlake.llm.quality import CoTraining, score_quality
+from barlake.llm.quality import CoTraining, co_train, describe_views, score_quality
+from barlake.llm.tables import read_table, training_labels
+from barlake.llm.vocabulary import N_KINDS, SLOTS, hashed_ngrams
 from tests.llm.support import LABELS, SCHEMAS, documents, prose
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, data_folder, frame, rows_of
 
 
 def junk(seed):
@@ -30,6 +39,70 @@ def test_the_content_view_teaches_the_page_view_about_sources_without_labels(spa
     assert min(together["new good"]) > 0.9 and max(together["new bad"]) < 0.1
 
 
+def test_two_classes_that_differ_only_in_their_words_are_told_apart(spark):
+    rng = random.Random(0)
+    words = ["".join(rng.sample("abcdefgh", 8)) for _ in range(300)]
+    texts = [" ".join(rng.sample(words[:200] if n % 2 else words[100:], 30)) + "." for n in range(400)]
+    scores = score_quality(documents(spark, texts), frame(spark, LABELS, [(n, n % 2) for n in range(200)]))
+    assert all(abs(score - doc_id % 2) < 0.5 for doc_id, score in rows_of(scores, "doc_id", "score"))
+
+
+def test_good_texts_in_a_shuffled_alphabet_are_rejected_and_each_view_sees_only_its_own_columns(spark):
+    folder = data_folder("sf0.01")
+    docs, labels = read_table(spark, folder, "documents"), training_labels(spark, folder, "quality")
+    model = co_train(docs, labels, ["source", "lang"], CoTraining())
+    good = docs.join(labels, "doc_id").where("label = 1")
+    shuffled = "".join(random.Random(1).sample(ascii_lowercase, 26))
+    gibberish = F.translate("text", ascii_lowercase + ascii_lowercase.upper(), shuffled + shuffled.upper())
+    plain, garbled, moved = (
+        np.array(rows_of(model.score(good.withColumns(change))))
+        for change in ({}, {"text": gibberish}, {"source": F.lit("new"), "lang": F.lit(None).cast("string")})
+    )
+    assert np.mean(plain[:, 1] > 0.5) > 0.98 and np.mean(garbled[:, 1] < 0.5) > 0.98
+    assert (garbled[:, 3] == plain[:, 3]).all() and (moved[:, 2] == plain[:, 2]).all()
+
+
+def test_scores_equal_those_of_a_plain_co_training(spark):
+    texts = {n: prose(n, 20) if n % 3 else junk(n)[:150] for n in range(160)}
+    given = {n: int(n % 3 > 0 and n != 5) for n in range(100)}
+    docs = frame(spark, SCHEMAS["documents"], [(n, text, "en", str(n % 3), len(text)) for n, text in texts.items()])
+    fixed = rows_of(describe_views(docs, ["source", "lang", "n_chars"], np.zeros((N_KINDS, 2, SLOTS)), {}))
+    ngrams = [[Counter(slots.tolist()) for slots in kinds] for kinds in hashed_ngrams(pa.array(texts.values()))]
+    held_back = [n for label in (0, 1) for n in [m for m in given if given[m] == label][1::4]]
+    lessons = [{n: (label, 1.0) for n, label in given.items() if n not in held_back} for _ in range(2)]
+
+    def log_odds(n, kind, label):
+        others = [(ngrams[m][kind], w) for m, (its_label, w) in lessons[0].items() if m != n and its_label == label]
+        total = sum(w * grams.total() for grams, w in others) / SLOTS + 0.5
+        seen = Counter()
+        for grams, w in others:
+            seen.update({slot: w * grams[slot] for slot in grams.keys() & ngrams[n][kind].keys()})
+        return sum(times * math.log((seen[slot] + 0.5) / total) for slot, times in ngrams[n][kind].items())
+
+    def fitted(rows, examples):
+        targets, weights = np.array(list(examples.values())).T
+        *slopes, bias = fit_dense(rows[list(examples)], targets, weights, 0.01)
+        return rows @ slopes + bias
+
+    for exchange in range(3):
+        odds = np.array([[[log_odds(n, kind, label) for label in (0, 1)] for kind in range(3)] for n in texts])
+        leanings = (odds[..., 1] - odds[..., 0]) / [[grams.total() for grams in kinds] for kinds in ngrams]
+        views = [np.hstack([[row[1][:-3] for row in fixed], leanings]), np.array([row[2] for row in fixed])]
+        margins, ceiling = list(map(fitted, views, lessons)), odds[..., 1].sum(axis=1) + 20
+        for pupil, opinion in zip(lessons, [margins[1], np.minimum(margins[0], ceiling)]):
+            pool = [n for n in range(100, 160) if (n - 99) % 2 == exchange and sigmoid(abs(opinion[n])) >= 0.9]
+            pupil.update({n: (int(opinion[n] > 0), 0.25) for n in pool})
+    assert min(map(len, lessons)) > 100
+
+    n_bad, n_good = np.bincount([given[n] for n in held_back])
+    softened = {n: ((n_good + 1) / (n_good + 2) if given[n] else 1 / (n_bad + 2), 1) for n in held_back}
+    content, page = (fitted(margin[:, None], softened) for margin in margins)
+    combined = fitted(np.column_stack([content, page]), softened)
+    expected = sigmoid(np.array([np.minimum(combined, ceiling), np.minimum(content, ceiling), page])).tolist()
+    scores = score_quality(docs, frame(spark, LABELS, given.items()), settings=CoTraining(exchanges=2, confidence=0.9))
+    assert_same_rows(scores, zip(texts, *expected), tolerance=1e-3)
+
+
 def test_without_labels_every_score_is_one_half(spark):
     scores = score_quality(documents(spark, ["text", None]), frame(spark, LABELS, []), metadata=[])
     assert rows_of(scores) == [(0, 0.5, 0.5, 0.5), (1, 0.5, 0.5, 0.5)]
@@ -47,6 +120,13 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     assert rows_of(labelled_sample(docs.repartition(3), labels.repartition(5), 10), "doc_id", "label") == sample
 
 
+def test_the_sample_skips_absent_documents_settles_shared_ids_and_is_bounded_in_bytes(spark):
+    rows = [(n, letter * 10) for n in range(10) for letter in "bca"] + [(10, "x" * 999), (11, None)]
+    docs, labels = frame(spark, SCHEMAS["documents"], rows), frame(spark, LABELS, [(n, 1) for n in range(1000)])
+    assert Counter(rows_of(labelled_sample(docs, labels, 12, 100), "text")) == {("c" * 10,): 10, (None,): 1}
+    assert labelled_sample(docs, labels, 12, 45).dropna(subset="text").count() == 4
+
+
 def test_both_fits_recover_known_weights():
     features = np.random.default_rng(0).random((500, 3))
     chances = sigmoid(features @ [2.0, 0.0, 1.0] - 1.5)
