@@ -22,7 +22,6 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 def text_udf(describe: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """A column function from a function of an array of texts. That function sees no nulls, and only small slices."""
-    limit_batches(SparkSession.active())
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -38,6 +37,7 @@ def limit_batches(spark: SparkSession) -> None:
     """Have Spark send Python small batches, unless the session has chosen a size.
 
     By default a batch of texts grows to tens of megabytes, and is copied several times outside the executor's heap.
+    Results are lazy, so the setting has to stay, and the operators leave it to their caller.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)

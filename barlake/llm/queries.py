@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.batches import limit_batches
 from barlake.llm.bpe import encode_and_decode
 from barlake.llm.decontamination import find_contamination
 from barlake.llm.digests import ids_crc32, round_trip_digests
@@ -32,7 +33,7 @@ _WORDS_SQL = rf"regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well the trigrams of all other documents predict each document."""
-    return stupid_backoff_scores(read_table(spark, folder, "documents"))
+    return stupid_backoff_scores(_documents(spark, folder))
 
 
 LANGUAGE_MODEL_SCORES_SQL = f"""
@@ -64,7 +65,7 @@ FROM texts LEFT JOIN scored USING (doc_id) GROUP BY doc_id
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the size of its group of equal texts, and the document of that group that stays."""
-    return find_exact_duplicates(read_table(spark, folder, "documents"))
+    return find_exact_duplicates(_documents(spark, folder))
 
 
 EXACT_DUPLICATES_SQL = f"""
@@ -76,7 +77,7 @@ FROM (SELECT doc_id, {_LOWERED_SQL} AS lowered FROM documents) WINDOW equal AS (
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, by a lexicon learned from the labels outside the held-out fifth."""
-    docs = read_table(spark, folder, "documents")
+    docs = _documents(spark, folder)
     lexicon = learn_lexicon(docs, training_labels(spark, folder, "toxic"))
     return score_toxicity(docs, lexicon).select(*_prediction(), F.size("terms").cast("long").alias("n_terms"))
 
@@ -84,19 +85,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among its direct and indirect near copies."""
     fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
-    return find_near_duplicates(read_table(spark, folder, "documents")).select("doc_id", fingerprint, "component_id")
+    return find_near_duplicates(_documents(spark, folder)).select("doc_id", fingerprint, "component_id")
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents as token files, and read back where each one lies in them, with a checksum of its ids."""
     target = scratch_folder(spark, "tokens")
-    write_token_files(read_table(spark, folder, "documents"), target, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
+    write_token_files(_documents(spark, folder), target, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
     return read_token_files(spark, target).select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being of good quality, learned from the labels outside the held-out fifth."""
-    scores = score_quality(read_table(spark, folder, "documents"), training_labels(spark, folder, "quality"))
+    scores = score_quality(_documents(spark, folder), training_labels(spark, folder, "quality"))
     return scores.select(*_prediction(), (F.col("score") >= 0.5).alias("kept"), "content_score", "page_score")
 
 
@@ -109,7 +110,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return find_personal_data(read_table(spark, folder, "documents")).select(
+    return find_personal_data(_documents(spark, folder)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in COUNTED_KINDS),
         F.sha2(listed(of_kinds(*COUNTED_KINDS)), 256).alias("base_sha256"),
@@ -120,13 +121,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode each document, and give its number of tokens and checksums of both results."""
-    round_trip = encode_and_decode(read_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER))
+    round_trip = encode_and_decode(_documents(spark, folder), tokenizer_file(BYTE_TOKENIZER))
     return round_trip.select("doc_id", *round_trip_digests())
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and a checksum of the items that it comes from."""
-    return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).select(
+    return find_contamination(_documents(spark, folder), read_table(spark, folder, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -167,5 +168,11 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, for an operator that streams them through Python."""
+    limit_batches(spark)
+    return read_table(spark, folder, "documents")
+
+
 def _prediction() -> list[Column | str]:
     return ["doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")]
