@@ -1,6 +1,7 @@
 """Operators that turn a table of texts into training data for language models.
 
-They take a DataFrame with an integer ``doc_id`` and a ``text`` (``chat`` takes turns instead) and share these rules:
+They take a DataFrame with an integer ``doc_id`` and a ``text`` and share these rules. ``chat`` and ``prefix_trie``
+take turns instead, and ``spelling`` reports on words.
 
 - A null text counts as an empty one, and every text is processed whole, however long.
 - Other columns are never read, unless an operator names them, so their names cannot clash with a result's.

@@ -35,6 +35,8 @@ from barlake.scratch import materialize
 
 MIN_BYTES = 50
 OPENING_BYTES = 32
+# What a row takes of a block beside its text, so that a mass of empty texts is spread too.
+ROW_BYTES = 64
 # A suffix array is built of about so many bytes of passages at a time.
 SORT_BYTES = 1 << 20
 
@@ -96,7 +98,7 @@ def _deal(texts: DataFrame, block_bytes: int) -> DataFrame:
     a common opening are spread so that they fill about a quarter of any block at most.
     """
     opened = texts.withColumn("opening", F.xxhash64(F.substring("text", 1, OPENING_BYTES)))
-    sizes = materialize(opened.groupBy("opening").agg(F.sum(F.length("text") + 1).alias("n_bytes")))
+    sizes = materialize(opened.groupBy("opening").agg(F.sum(F.length("text") + ROW_BYTES).alias("n_bytes")))
     n_bytes = sizes.agg(F.sum("n_bytes")).first()[0] or 1
     n_blocks = count_shards(texts.sparkSession, n_bytes, block_bytes)
     salts = sizes.select("opening", F.ceil(F.col("n_bytes") / (n_bytes / n_blocks / 4)).alias("n_salts"))

@@ -126,8 +126,9 @@ def test_texts_are_shuffled_once(spark, configure):
     assert (plan.count(") Exchange"), plan.count(") ReusedExchange"), plan.count("documents.parquet")) == (5, 2, 1)
 
 
-def test_copies_share_a_block_unless_they_would_crowd_it(spark):
-    texts = [prose(0)] * 300 + [prose(seed) for seed in range(1, 301)] * 2
+@pytest.mark.parametrize("common", [prose(0), ""], ids=["text", "empty"])
+def test_copies_share_a_block_unless_they_would_crowd_it(spark, common):
+    texts = [common] * 300 + [prose(seed, 20) for seed in range(1, 301)] * 2
     blocks = rows_of(substring_dedup._deal(documents(spark, texts), 1 << 20), "doc_id", "shard")
     shards = [shard for _, shard in blocks]
     assert shards[300:600] == shards[600:]
