@@ -170,7 +170,7 @@ class Lake:
         if derived:
             rolled_up = selection.matching(self.store.read(tables.DERIVED_BARS), source=source, bar_type=bar_type)
             return selection.filter_time_range(rolled_up, start, end).select(*BAR_COLUMNS)
-        held = self.store.partitions(tables.BARS, *takewhile(lambda value: value is not None, (source, bar_type)))
+        held = self.store.partitions_ever(tables.BARS, *takewhile(lambda value: value is not None, (source, bar_type)))
         first = date.min if start is None else as_datetime(start).date()
         last = date.max if end is None else as_datetime(end).date()
         partitions = {

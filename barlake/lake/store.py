@@ -16,10 +16,11 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import Executor, ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from itertools import accumulate, takewhile
-from posixpath import basename, commonprefix, dirname, join
+from itertools import accumulate, compress, takewhile, zip_longest
+from posixpath import basename, dirname, join
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -38,6 +39,8 @@ Partition = tuple[str, ...]
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 _STAGING = "staging"
+# So many folders are made or moved at once, since each waits for the file system.
+_FILE_THREADS = 8
 _WRITE = re.compile(r".*/write-no=(?P<number>\d+)-(?P<run>.+)-(?P<effect>adds|replaces|empties)")
 
 
@@ -73,14 +76,7 @@ class Store:
 
     def writes(self, table: Table, *prefix: str) -> dict[Partition, list[str]]:
         """All published folders, oldest first, of the partitions whose leading values are ``prefix``."""
-        unfinished = self.root.glob(f"{_STAGING}/*")
-        found = self._list(table.name, table, prefix, "write-no=*")
-        unfinished = set(map(basename, unfinished + self.root.glob(f"{_STAGING}/*")))
-        writes = defaultdict(list)
-        for folder in found:
-            if _WRITE.match(folder)["run"] not in unfinished:
-                writes[_partition_of(folder)].append(folder)
-        return dict(writes)
+        return self._writes_of(table, {prefix})
 
     def folders(self, table: Table, *prefix: str) -> dict[Partition, list[str]]:
         """Those of :meth:`writes` that hold the present rows."""
@@ -91,17 +87,23 @@ class Store:
         """The partitions that hold rows, or those of them whose leading values are ``prefix``."""
         return set(self.folders(table, *prefix))
 
+    def partitions_ever(self, table: Table, *prefix: str) -> set[Partition]:
+        """These and the ones that have been emptied. No partition is opened, so this is cheap on a long history."""
+        return set(map(_partition_of, self._list(table.name, table, {prefix})))
+
     def partitions_touched(self, table: Table, rows: DataFrame) -> set[Partition]:
         """The stored partitions that ``rows`` fall into. Only their distinct partition values are collected."""
         values = rows.select(*[F.col(name).cast("string") for name in table.partition_by]).distinct()
-        wanted = [tuple(row) for row in values.collect()]
-        return self.partitions(table, *commonprefix(wanted)).intersection(wanted) if wanted else set()
+        return self.stored_among(table, {tuple(row) for row in values.collect()})
+
+    def stored_among(self, table: Table, partitions: Collection[Partition]) -> set[Partition]:
+        """Those of some partitions that hold rows."""
+        return {partition for partition, folders in self._writes_of(table, partitions).items() if _in_use(folders)}
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """A table, or the given partitions of it."""
-        held = self.folders(table, *commonprefix(list(partitions or ()))) if partitions is None or partitions else {}
-        chosen = [partition for partition in held if partitions is None or partition in partitions]
-        return self._scan(table, [folder for partition in chosen for folder in held[partition]])
+        writes = self.writes(table) if partitions is None else self._writes_of(table, partitions)
+        return self._scan(table, [folder for folders in writes.values() for folder in _in_use(folders)])
 
     def read_runs(self, table: Table, *runs: Run) -> DataFrame:
         """The rows that some published runs, or one that is only staged, wrote to a table."""
@@ -120,28 +122,28 @@ class Store:
 
     def publish(self, run: Run) -> Run:
         """Make a staged run visible, and return it with the new places of its folders."""
-        folders = {change.table.name: self._move_in(change, run) for change in run.changes}
+        with ThreadPoolExecutor(_FILE_THREADS) as pool:
+            folders = {change.table.name: self._move_in(change, run, pool) for change in run.changes}
         self.root.remove(f"{_STAGING}/{run.id}")
         return replace(run, folders=folders)
 
     def unused_folders(self, table: Table, *prefix: str) -> list[str]:
         """The paths of replaced or never published rows. They can go once no job reads or writes them."""
-        moved_in = [name for name in self._list(table.name, table, prefix, "write-no=*") if not _is_mark(name)]
-        written = {*moved_in, *self._list(f"{_STAGING}/*/{table.name}", table, prefix)}
+        moved_in = [name for name in self._list(table.name, table, {prefix}, "write-no=*") if not _is_mark(name)]
+        written = {*moved_in, *self._list(f"{_STAGING}/*/{table.name}", table, {prefix})}
         return sorted(map(self.root.path, written.difference(*self.folders(table, *prefix).values())))
 
     def remove_own_replaced(self, table: Table, partitions: Collection[Partition]) -> None:
         """Delete the replaced rows of some partitions, as far as this very object wrote them."""
-        for partition, folders in self.writes(table, *commonprefix(list(partitions))).items() if partitions else ():
-            if partition in partitions:
-                for folder in set(folders[:-1]).difference(_in_use(folders)):
-                    self._remove_own(folder)
+        for folders in self._writes_of(table, partitions).values():
+            for folder in set(folders[:-1]).difference(_in_use(folders)):
+                self._remove_own(folder)
 
     def remove_own_emptied(self, table: Table, *prefix: str) -> None:
         """Delete the empty folders that this very object made for partitions of which no rows are left on disk."""
         for folders in self.writes(table, *prefix).values():
             if len(folders) == 1 and _is_mark(folders[0]):
-                for folder in reversed(list(accumulate(folders[0].split("/"), join))[1:]):
+                for folder in reversed(_with_parents(folders[0])[1:]):
                     if self.root.is_empty(folder):
                         self._remove_own(folder)
 
@@ -150,11 +152,22 @@ class Store:
             self._own_folders.remove(folder)
             self.root.remove(folder)
 
-    def _list(self, base: str, table: Table, prefix: Partition, *below: str) -> list[str]:
-        values = [*map(_as_pattern, prefix), *"*" * len(table.partition_by)]
-        levels = (f"{name}={value}" for name, value in zip(table.partition_by, values))
-        found = self.root.glob(join(base, *levels, *below))
-        return [name for name in found if _partition_of(name)[: len(prefix)] == prefix]
+    def _writes_of(self, table: Table, prefixes: Collection[Partition]) -> dict[Partition, list[str]]:
+        unfinished = self.root.glob(f"{_STAGING}/*")
+        found = self._list(table.name, table, prefixes, "write-no=*")
+        unfinished = set(map(basename, unfinished + self.root.glob(f"{_STAGING}/*")))
+        writes = defaultdict(list)
+        for folder in found:
+            if _WRITE.match(folder)["run"] not in unfinished:
+                writes[_partition_of(folder)].append(folder)
+        return dict(writes)
+
+    def _list(self, base: str, table: Table, prefixes: Collection[Partition], *below: str) -> list[str]:
+        """The folders of the partitions that begin with any of some equally long prefixes. No other is opened."""
+        choices = [",".join(set(map(_as_pattern, values))) for values in zip(*prefixes)]
+        levels = (f"{name}={{{choice}}}" for name, choice in zip_longest(table.partition_by, choices, fillvalue="*"))
+        found = self.root.glob(join(base, *levels, *below)) if prefixes else []
+        return [name for name in found if _partition_of(name)[: len(choices)] in prefixes]
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -179,24 +192,23 @@ class Store:
         if table.cluster_by:
             rows = (rows if change.is_spread else table.spread(rows)).sortWithinPartitions(*table.order)
         rows.write.partitionBy(*table.partition_by).parquet(self.root.path(staged))
-        return self._list(staged, table, ())
+        return self._list(staged, table, {()})
 
-    def _move_in(self, change: Change, run: Run) -> list[str]:
+    def _move_in(self, change: Change, run: Run, pool: Executor) -> list[str]:
         staged = {_partition_of(folder): folder for folder in run.folders[change.table.name]}
-        affected, moved = sorted({*staged, *change.replaces}), []
-        earlier = self.writes(change.table, *commonprefix(affected)) if affected else {}
-        homes = {partition: folder.split("/", 2)[2] for partition, folder in staged.items() if partition not in earlier}
-        levels = {level for home in homes.values() for level in accumulate(home.split("/"), join)}
-        self._own_folders.update(filter(self.root.make, sorted(levels)))
-        for partition in affected:
-            last = earlier.get(partition, [None])[-1]
-            home, number = (dirname(last), int(_WRITE.match(last)["number"]) + 1) if last else (homes.get(partition), 1)
-            name = f"{home}/write-no={number:08d}-{run.id}"
-            if partition in staged:
-                moved.append(f"{name}-replaces" if partition in change.replaces else f"{name}-adds")
-                self.root.move(staged[partition], moved[-1])
-            elif last and self.root.make(f"{name}-empties"):
-                self._own_folders.add(f"{name}-empties")
+        earlier = self._writes_of(change.table, {*staged, *change.replaces})
+
+        def next_write(partition: Partition, effect: str) -> str:
+            if partition not in earlier:
+                return f"{staged[partition].split('/', 2)[2]}/write-no={1:08d}-{run.id}-{effect}"
+            last = earlier[partition][-1]
+            return f"{dirname(last)}/write-no={int(_WRITE.match(last)['number']) + 1:08d}-{run.id}-{effect}"
+
+        moved = [next_write(partition, "replaces" if partition in change.replaces else "adds") for partition in staged]
+        marks = [next_write(partition, "empties") for partition in earlier if partition not in staged]
+        for level in [*map(set, zip(*(_with_parents(dirname(folder)) for folder in moved))), marks]:
+            self._own_folders.update(compress(level, pool.map(self.root.make, level)))
+        list(pool.map(self.root.move, staged.values(), moved))
         self._own_folders.update(moved)
         return moved
 
@@ -206,6 +218,10 @@ def _in_use(writes: Sequence[str]) -> list[str]:
     return [name for name in writes[fresh_start:] if not _is_mark(name)]
 
 
+def _with_parents(folder: str) -> list[str]:
+    return list(accumulate(folder.split("/"), join))
+
+
 def _is_mark(folder: str) -> bool:
     return folder.endswith("-empties")
 

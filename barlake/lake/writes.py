@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -136,15 +135,16 @@ def replace_units(store: Store, units: DataFrame, bars: DataFrame) -> Change:
 
 def partitions_of_units(store: Store, units: DataFrame) -> set[Partition]:
     """The stored partitions that may hold bars of the units. A daily history may lie in any year."""
-    if not (stored := store.partitions(BARS)):
-        return stored
+    if not (known := store.partitions_ever(BARS)):
+        return known
     periods = with_period(units, "unit_day").select("source", "bar_type", F.col("period").cast("string"))
     wanted = {tuple(row) for row in periods.distinct().collect()}
-    return {
+    candidates = {
         (source, bar_type, period)
-        for source, bar_type, period in stored
+        for source, bar_type, period in known
         if (source, bar_type, _WHOLE_HISTORY.isoformat() if bar_type == DAY_BAR else period) in wanted
     }
+    return store.stored_among(BARS, candidates)
 
 
 def with_unit(rows: DataFrame, moment: Column | str = "ts") -> DataFrame:
@@ -156,7 +156,7 @@ def _merge(store: Store, bars: DataFrame) -> Change:
     """Many bars need no join: the range shuffle that lays out the files also puts each beside the bar it replaces."""
     by_partition = bars.groupBy("source", "bar_type", F.col("period").cast("string")).agg(_key_bytes())
     sizes = {tuple(row[:-1]): row[-1] for row in by_partition.collect()}
-    if not (candidates := store.partitions(BARS, *commonprefix(list(sizes))).intersection(sizes)):
+    if not (candidates := store.stored_among(BARS, sizes)):
         return Change(BARS, bars)
     if fits_broadcast(store.spark, sum(sizes.values())):
         return _displace_few(store, candidates, bars.select(*BAR_KEY), bars)

@@ -67,12 +67,12 @@ class ParquetWarehouse:
         return self._store.read(_in_files(table)).drop("period")
 
     def has_facts(self) -> bool:
-        return bool(self._store.partitions(_FACT_FILES))
+        return bool(self._store.partitions_ever(_FACT_FILES))
 
     def facts_between(self, first: datetime, last: datetime) -> DataFrame:
         partitions = {
             (source_id, bar_type, period)
-            for source_id, bar_type, period in self._store.partitions(_FACT_FILES)
+            for source_id, bar_type, period in self._store.partitions_ever(_FACT_FILES)
             if period_of(bar_type, first.date()).isoformat() <= period <= last.date().isoformat()
         }
         return filter_time_range(self._store.read(_FACT_FILES, partitions), first, last).drop("period")
@@ -165,7 +165,7 @@ def _in_files(table: Table) -> Table:
 
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     """Give a small partition to one task and split a large one, so that the number of files follows the data's size."""
-    return (with_period(rows) if table == OHLCV_BAR else rows).hint("rebalance", *_in_files(table).partition_by)
+    return with_period(rows).hint("rebalance", *_FACT_FILES.partition_by) if table == OHLCV_BAR else rows
 
 
 def _only_valid(rows: DataFrame, valid: Column | bool, *figures: Column) -> tuple[DataFrame, Observation]:

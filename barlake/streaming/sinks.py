@@ -113,7 +113,8 @@ class LiveTable(Sink):
 
     def plan(self, store: Store, waiting: Collection[Partition]) -> list[Change]:
         """A table that is clustered by its key is spread first, so that one shuffle serves the merge and the files."""
-        affected = self.reach({partition[1:] for partition in waiting}, store.partitions(self.table))
+        reached = self.reach({partition[1:] for partition in waiting}, store.partitions_ever(self.table))
+        affected = store.stored_among(self.table, reached)
         rows = store.read(self.table, affected).unionByName(store.read(self.deliveries, waiting).drop("batch_no"))
         merged = self.merge(self.table.spread(rows) if self.table.cluster_by else rows)
         return [Change(self.table, merged, affected, is_spread=True)]
