@@ -7,6 +7,7 @@ taken, so a feature's name is kept apart from that of its column, in the column'
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -73,20 +74,22 @@ def as_feature_table(values: DataFrame, taken: Collection[str] = ()) -> DataFram
     """Make every column but the first ``source``, ``asset_type`` and ``symbol`` a feature of that name.
 
     Its column keeps the name's letters, digits and underscores, and gets an underscore for any other character. More
-    underscores are appended while Spark could mistake it for an earlier column or one of ``taken``.
+    underscores are appended while Spark could mistake it for another column or one of ``taken``. Of ``Beta`` and
+    ``beta`` neither keeps the bare name, so that a condition on it fails instead of reading the wrong one.
     """
     keys = [values.columns.index(name) for name in INSTRUMENT]
     names = {place: _name_of(field) for place, field in enumerate(values.schema) if place not in keys}
     if len(set(names.values())) < len(names):
         raise ValueError(f"a feature name is given twice among {list(names.values())}")
     columns = [F.col(f"_{place}").alias(name) for place, name in zip(keys, INSTRUMENT)]
-    in_use = {name.lower() for name in [*INSTRUMENT, *taken, ""]}
-    for place, name in names.items():
-        column = re.sub(r"(?a)\W", "_", name)
+    plain = [re.sub(r"(?a)\W", "_", name) for name in names.values()]
+    ambiguous = [name for name, n_uses in Counter(map(str.lower, plain)).items() if n_uses > 1]
+    in_use = {name.lower() for name in [*INSTRUMENT, *taken, *ambiguous, ""]}
+    for (place, name), column in zip(names.items(), plain):
         while column.lower() in in_use:
             column += "_"
         in_use.add(column.lower())
-        columns.append(F.col(f"_{place}").alias(column, metadata=None if column == name else {_NAME_KEY: name}))
+        columns.append(F.col(f"_{place}").alias(column, metadata={} if column == name else {_NAME_KEY: name}))
     return values.toDF(*(f"_{place}" for place in range(len(values.columns)))).select(*columns)
 
 
@@ -107,7 +110,7 @@ def merge_features(table: DataFrame, values: DataFrame, keep_all: bool = False)
     table, replaced = as_feature_table(table), feature_names(as_feature_table(values))
     others = [field.name for name, field in _fields(table).items() if name not in replaced]
     added = as_feature_table(values, taken=others)
-    return table.select(*INSTRUMENT, *others).join(added, INSTRUMENT, "full" if keep_all else "inner")
+    return as_feature_table(table.select(*INSTRUMENT, *others).join(added, INSTRUMENT, "full" if keep_all else "inner"))
 
 
 def screen_by_feature(rows: DataFrame, table: DataFrame, screen: str | Column) -> DataFrame:

@@ -133,7 +133,9 @@ def test_migrated_features_keep_their_names_and_types_and_what_is_left_out_is_re
     table = lake.features("s")
     kinds = table.select(*(feature_column(table, name) for name in ("n", "N", "ok", "p.`e`"))).dtypes
     assert [kind for _, kind in kinds] == ["double", "boolean", "boolean", "boolean"]
-    assert rows_of(table, "symbol", "own", "n") == [("A", None, None), ("B", None, 0.0), ("C", 1, None)]
+    values = rows_of(table.select("symbol", "own", feature_column(table, "n")))
+    assert values == [("A", None, None), ("B", None, 0.0), ("C", 1, None)]
+    assert "n" not in map(str.lower, table.columns)
 
 
 def test_screens_by_migrated_features_keep_zero_but_not_false(spark, tmp_path):
