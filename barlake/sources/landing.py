@@ -6,7 +6,7 @@ or be packed into a Parquet table, which is far cheaper to list and read once th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from posixpath import basename
@@ -23,6 +23,8 @@ from barlake.schemas import BAR_SCHEMA, OHLCV_SCHEMA, UNIVERSE_SCHEMA
 OLD_LAKE_DEPTH = 4
 # The levels of the deepest vendor file, data/futures/um/daily/trades/SYMBOL/FILE.
 VENDOR_DEPTH = 7
+# The kinds of files that vendors send. Hidden files of other kinds, such as markers, are left alone.
+VENDOR_FILES = ("*.csv", "*.gz", "*.html", "*.txt", "*.zip")
 
 _HIDDEN_NAME = r"(\A|/)[_.][^/]*\z"
 
@@ -60,18 +62,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def read_files(spark: SparkSession, folder: str, hidden_depth: int = OLD_LAKE_DEPTH) -> DataFrame:
+def read_files(
+    spark: SparkSession, folder: str, hidden_depth: int = OLD_LAKE_DEPTH, hidden_names: Sequence[str] = ("*",)
+) -> DataFrame:
     """Every file below a folder, as its relative ``path`` and its ``content``.
 
     A filter on the path is applied to the listing, so files that it rules out are never opened. Spark's readers refuse
-    files whose names begin with ``_`` or ``.``. Those within ``hidden_depth`` levels are listed apart, and tasks read
-    them with Arrow. Of the other files, Spark leaves out those of no bytes.
+    files whose names begin with ``_`` or ``.``. Those within ``hidden_depth`` levels that match ``hidden_names`` are
+    listed apart, and tasks read them with Arrow. Of the other files, Spark leaves out those of no bytes.
     """
     root = Folder(spark, folder)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
     full_path = _unescape(F.parse_url(F.col("_metadata.file_path"), F.lit("PATH")))
     visible = files.select(F.substr(full_path, F.lit(len(root.absolute_path()) + 2)).alias("path"), "content")
-    hidden = _hidden_files(spark, folder, hidden_depth)
+    hidden = _hidden_files(spark, folder, hidden_depth, hidden_names)
     return visible if hidden is None else visible.where(~F.col("path").rlike(_HIDDEN_NAME)).union(hidden)
 
 
@@ -81,7 +85,7 @@ def read_lines(spark: SparkSession, folder: str, name_pattern: str = "*.txt") ->
     seq = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line"))
     name = _unescape(F.col("_metadata.file_name"))
     visible = lines.select(seq.alias("seq"), name.alias("file_name"), F.col("value").alias("line"))
-    if (hidden := _hidden_files(spark, folder, VENDOR_DEPTH, name_pattern)) is None:
+    if (hidden := _hidden_files(spark, folder, VENDOR_DEPTH, [name_pattern])) is None:
         return visible
     split = F.split(F.make_valid_utf8(F.col("content").cast("string")), r"\r\n?|\n")
     numbered = hidden.select(F.substring_index("path", "/", -1).alias("file_name"), F.posexplode(split))
@@ -103,18 +107,21 @@ class Landing:
     unpacked_trades: bool = False
 
     def table(self, name: str) -> DataFrame:
-        if self.loose_files and name in ("vendor_files", "legacy_files"):
-            return read_files(self.spark, self.folder, OLD_LAKE_DEPTH if name == "legacy_files" else VENDOR_DEPTH)
+        if self.loose_files and name == "legacy_files":
+            return read_files(self.spark, self.folder)
+        if self.loose_files and name == "vendor_files":
+            return read_files(self.spark, self.folder, VENDOR_DEPTH, VENDOR_FILES)
         if self.loose_files and name == "futures_lines":
             return read_lines(self.spark, self.folder)
         return read_table(self.spark, self.folder, name)
 
 
-def _hidden_files(spark: SparkSession, folder: str, max_depth: int, name_pattern: str = "*") -> DataFrame | None:
+def _hidden_files(spark: SparkSession, folder: str, max_depth: int, patterns: Sequence[str]) -> DataFrame | None:
     """The ``path`` and ``content`` of the files whose names begin with ``_`` or ``.``, if there are any."""
     root = Folder(spark, folder)
     found = (file for depth in range(max_depth) for file in root.file_uris("*/" * depth + "[_.]*").items())
-    if not (hidden := [(path, uri) for path, uri in found if fnmatchcase(basename(path), name_pattern)]):
+    hidden = [(path, uri) for path, uri in found if any(fnmatchcase(basename(path), pattern) for pattern in patterns)]
+    if not hidden:
         return None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
