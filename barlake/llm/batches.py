@@ -43,13 +43,24 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
-def slices(texts: pa.Array) -> list[slice]:
-    """Cut texts into runs of rows that hold at most ``SLICE_BYTES`` beside their last text."""
+def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> list[slice]:
+    """Cut texts into runs of rows that hold at most ``n_bytes`` beside their last text."""
     starts = offsets(pc.binary_length(texts).to_numpy())[:-1]
-    firsts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1)).tolist()
+    firsts = np.flatnonzero(np.diff(starts // n_bytes, prepend=-1)).tolist()
     return [slice(first, stop) for first, stop in pairwise([*firsts, len(texts)])]
 
 
+def rebatched(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``n_bytes`` of ``text``, whatever size of batch the session sends."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        joined = pa.concat_batches([*waiting, batch])
+        parts = [joined[rows] for rows in slices(joined["text"], n_bytes)]
+        yield from parts[:-1]
+        waiting = parts[-1:]
+    yield from waiting
+
+
 def in_tables(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     """The same rows in tables of ``n_rows``, whatever size of batch the session sends. The last may be shorter."""
     waiting: list[pa.RecordBatch] = []

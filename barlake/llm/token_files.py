@@ -10,20 +10,28 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import batched, pairwise
+from functools import partial
+from itertools import batched, chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from barlake.llm.batches import as_list, offsets, per_worker, slices
+from barlake.llm.batches import as_list, offsets, per_worker, rebatched
 from barlake.llm.word_memo import WordMemo
 
 TOKEN_SCHEMA = "doc_id long, offset long, n_tokens long, ids array<int>"
 SHARD_SCHEMA = "shard int, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, start long"
+# A word is looked up once for each batch of this size.
+BATCH_BYTES = 4 << 20
 WORDS_PER_CALL = 256
+# The Latin, Greek and Cyrillic letters, whose normal form does not depend on their neighbours.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 # Rows that share an id, or have none, are spread over files by so many leading characters, which keeps their order.
 TIE_CHARS = 64
 # Texts on which a tokenizer shows whether it adds a prefix, or has tokens that reach across words.
@@ -53,12 +61,11 @@ def write_token_files(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                doc_ids, ids = batch["doc_id"][rows], encoder()(batch["text"][rows])
-                lengths = ids.value_lengths().cast(pa.int64())
-                *starts, written = (written + offsets(lengths)).tolist()
-                yield pa.record_batch({"doc_id": doc_ids, "offset": starts, "n_tokens": lengths, "ids": ids})
+        for batch in rebatched(batches, BATCH_BYTES):
+            ids = encoder()(batch["text"])
+            lengths = ids.value_lengths().cast(pa.int64())
+            *starts, written = (written + offsets(lengths)).tolist()
+            yield pa.record_batch({"doc_id": batch["doc_id"], "offset": starts, "n_tokens": lengths, "ids": ids})
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     ranges = texts.repartitionByRange("doc_id", F.substring("text", 1, TIE_CHARS))
@@ -109,32 +116,47 @@ def _encoder(definition: str, end_id: int, word_by_word: bool) -> Callable[[pa.A
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    memo = WordMemo(_word_encoder(tokenizer))
+    if word_by_word and memo.encode(pa.array(PROBES)).to_pylist() == _encode(tokenizer, PROBES):
+        return lambda texts: memo.encode(texts, ending=[end_id])
+    return lambda texts: pa.array([[*ids, end_id] for ids in _encode(tokenizer, as_list(texts))], pa.list_(pa.int32()))
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
-    word_ends = {token for text, token in tokenizer.get_vocab().items() if suffix and text.endswith(suffix)}
-    memo = WordMemo(lambda words: _encode_words(words, encode, word_ends))
-    if word_by_word and memo.encode(pa.array(PROBES)).to_pylist() == encode(PROBES):
-        return lambda texts: memo.encode(texts, ending=[end_id])
-    return lambda texts: pa.array([[*ids, end_id] for ids in encode(as_list(texts))], pa.list_(pa.int32()))
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-def _encode_words(
-    words: list[str], encode: Callable[[list[str]], list[list[int]]], word_ends: set[int]
-) -> Iterator[list[int]]:
-    """Each word's ids. The library spends more time on starting a text than on one word of it.
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], pa.ListArray | list[list[int]]]:
+    """Gives each word's ids. The library spends more time on starting and preparing a text than on merging a word.
 
-    So where tokens mark the ends of words, words of letters are sent as one text and cut apart again. Each has at least
-    one such token, so the cut is right whenever there are just as many of these as words.
+    So where tokens mark the ends of words, words of letters are prepared letter by letter, sent to the bare model many
+    at a time, and cut apart again at those tokens.
     """
-    for some in batched(words, WORDS_PER_CALL):
-        plain = [word for word in some if word_ends and word.lstrip(" \n").isalpha()]
-        (ids,) = encode([" ".join(plain)])
-        cuts = [0, *(place for place, token in enumerate(ids, 1) if token in word_ends)]
-        together = zip(plain, pairwise(cuts)) if len(cuts) == len(plain) + 1 else ()
-        found = {word: ids[start:stop] for word, (start, stop) in together}
-        others = [word for word in some if word not in found]
-        found.update(zip(others, encode(others)))
-        yield from map(found.get, some)
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not suffix or tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return partial(_encode, tokenizer)
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    forms = {letter: "".join(prepared(letter)) for letter in LETTERS}
+    forms = {letter: form for letter, form in forms.items() if form and prepared(f"a{letter}a") == [f"a{form}a"]}
+    spelling, plain_word = str.maketrans(forms), rf"\A[ \n]*[{''.join(forms)}]+\z"
+    word_ends = np.array([token for text, token in tokenizer.get_vocab().items() if text.endswith(suffix)])
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+
+    def encode_words(words: list[str]) -> pa.ListArray | list[list[int]]:
+        texts = pa.array(words, pa.string())
+        is_plain = pc.match_substring_regex(texts, plain_word).to_numpy(zero_copy_only=False)
+        joined = map(" ".join, batched(as_list(texts.filter(is_plain)), WORDS_PER_CALL))
+        ids = np.fromiter(chain(*(_encode(bare, [text.translate(spelling)])[0] for text in joined)), np.int32)
+        together = pa.ListArray.from_arrays(np.append(0, np.flatnonzero(np.isin(ids, word_ends)) + 1), ids)
+        if len(together) != is_plain.sum():
+            return _encode(tokenizer, words)
+        others = pa.array(_encode(tokenizer, as_list(texts.filter(~is_plain))), together.type)
+        return pa.concat_arrays([others, together]).take(np.argsort(np.argsort(is_plain, stable=True)))
+
+    has_added_words = any(token.content.strip().isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    return partial(_encode, tokenizer) if has_added_words or "a" not in forms else encode_words

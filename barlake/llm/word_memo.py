@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from barlake.llm.batches import as_bytes, as_list, concatenate_runs, cut_bytes, offsets
+from barlake.llm.batches import as_bytes, as_list, cut_bytes, offsets
 
-# About 150 MB in each Python worker.
+# About 50 MB in each Python worker.
 MEMO_WORDS = 1_000_000
 
 _OTHER, _SPACE, _STOP, _LETTER, _SYMBOL, _TWO_BYTE_LEAD = range(6)
@@ -35,7 +35,7 @@ class WordMemo:
 
     def __init__(self, encode_words: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int = MEMO_WORDS):
         self._encode_words, self._capacity = encode_words, capacity
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._packed_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array, ending: Sequence[int] = ()) -> pa.ListArray:
         """The ids of each text, followed by ``ending``."""
@@ -43,25 +43,36 @@ class WordMemo:
         data, text_starts = b"".join(encoded), offsets([len(text) for text in encoded])
         cuts = _safe_cuts(data, text_starts)
         words = cut_bytes(data, cuts).dictionary_encode()
-        word_ids = pa.array(self._packed_ids(as_list(words.dictionary)), pa.large_binary()).take(words.indices)
-        text_ids = concatenate_runs(word_ids, np.searchsorted(cuts, text_starts))
-        bounds = offsets([len(ids) // 4 + len(ending) for ids in text_ids])
-        return pa.ListArray.from_arrays(bounds, np.frombuffer(_pack(ending).join([*text_ids, b""]), "<i4"))
-
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._encode_words([words[place].decode(errors="replace") for place in new])):
-            packed[place] = self._known[words[place]] = _pack(ids)
-        if len(self._known) > self._capacity:
+        packed = self._look_up(words.dictionary).take(words.indices)
+        bounds = offsets(pc.binary_length(packed))[np.searchsorted(cuts, text_starts)] // 4
+        ids = np.frombuffer(packed.buffers()[2], np.int32, bounds[-1])
+        ended = np.insert(ids, np.repeat(bounds[1:], len(ending)), np.tile(ending, len(texts)))
+        return pa.ListArray.from_arrays(bounds + len(ending) * np.arange(len(bounds)), ended)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes.
+
+        The memo is streamed past a hash table of these words. That table fits the processor's cache, which makes this
+        faster than looking each word up in a large one.
+        """
+        places, rows = pc.index_in(self._words, words), np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid())
+        if len(new := np.flatnonzero(rows < 0)):
+            rows[new] = len(self._words) + np.arange(len(new))
+            self._learn(words.take(new))
+        packed = self._packed_ids.take(rows)
+        if len(self._words) > self._capacity:
             # Frequent words are met early, so it is the latest arrivals that make room.
-            for _ in range(len(self._known) - self._capacity * 3 // 4):
-                self._known.popitem()
+            n_kept = self._capacity * 3 // 4
+            self._words, self._packed_ids = self._words[:n_kept], self._packed_ids[:n_kept]
         return packed
 
-
-def _pack(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}i", *ids)
+    def _learn(self, words: pa.Array) -> None:
+        found = self._encode_words([word.decode(errors="replace") for word in as_list(words)])
+        ids = pa.array(found, pa.list_(pa.int32()))
+        packed = cut_bytes(ids.flatten().to_numpy().tobytes(), 4 * offsets(ids.value_lengths()))
+        self._words = pa.concat_arrays([self._words, words])
+        self._packed_ids = pa.concat_arrays([self._packed_ids, packed])
 
 
 def _safe_cuts(data: bytes, text_starts: np.ndarray) -> np.ndarray:

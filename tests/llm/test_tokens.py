@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from barlake.llm.bpe import PrefixEncoder, decode_documents, encode_documents, read_vocabulary
 from barlake.llm.queries import byte_pair_round_trip, token_file_index
 from barlake.llm.tables import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
-from barlake.llm.token_files import read_token_files, write_token_files
+from barlake.llm.token_files import LETTERS, _word_encoder, read_token_files, write_token_files
 from barlake.llm.word_memo import WordMemo
 from tests.llm.support import ODD_TEXTS, SCHEMAS, documents, prose, stored_texts, write_corpus
 from tests.support import data_folder, frame, physical_plan, rows_of
@@ -125,6 +125,12 @@ def test_a_word_that_the_tokenizer_splits_does_not_shift_its_neighbours(spark, l
     assert rows_of(read_token_files(spark, str(tmp_path)), "doc_id", "ids") == expected
 
 
+def test_the_bare_model_gives_words_of_any_letters_the_ids_of_the_whole_tokenizer(libraries):
+    library = libraries[WORD_TOKENIZER]
+    words = [f" {one}{other}" for one in LETTERS for other in ("", "s", "Σ", one, "\u0301")] + ["\n", "it's", LETTERS]
+    assert _word_encoder(library)(words).to_pylist() == encode_all(library, words)
+
+
 def test_a_tokenizer_that_adds_a_prefix_is_given_whole_texts(spark, tmp_path):
     tokenizer, texts = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)), ["First,second\nthird.", "one (two)"]
     tokenizer.pre_tokenizer.add_prefix_space = True
