@@ -1,7 +1,7 @@
 """Stupid-backoff scores with every n-gram as a row of its own, keyed by its text.
 
 This is the plan of :mod:`barlake.llm.language_model` in Spark's own aggregates and joins, without Python. No two
-n-grams can ever share a count, but it shuffles several times as many bytes.
+n-grams can ever share a count, but it shuffles about nine times as many bytes.
 """
 
 from __future__ import annotations
