@@ -1,27 +1,33 @@
 """The three ways of writing bars.
 
 ``insert`` and ``replace`` act on *units*. A unit is an instrument's whole history of day bars, or one calendar day
-of its minute or hour bars. ``merge`` acts on single bars. A write whose keys can be broadcast rewrites only the
-partitions from which a stored bar must go, and shuffles only the new bars. A larger one sorts them in among the stored
-bars. Either way each file keeps a narrow range of instruments, so that later reads can skip most of them.
+of its minute or hour bars. ``merge`` acts on single bars.
+
+The plan is chosen for each stored partition. Those that get the fewest keys, as many as fit one broadcast, are *light*:
+their bars are never shuffled, and they are rewritten only if one of them must go. In the *heavy* rest the new bars are
+sorted in among the stored ones. So a large new day with a few late corrections does not shuffle the years that those
+fall into. Either way each file keeps a narrow range of instruments, so that later reads can skip most of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlake.functions.clock import day_of
 from barlake.functions.numbers import ohlcv_without_nan
 from barlake.lake.store import Change, Partition, Store
 from barlake.lake.tables import BARS, REJECTED_ROWS, UNIVERSE, with_period
 from barlake.operators.bars import keep_latest
-from barlake.schemas import BAR_KEY, BAR_TYPES, DAY_BAR, INSTRUMENT, SERIES
+from barlake.schemas import BAR_KEY, BAR_TYPES, DAY_BAR, INSTRUMENT, OHLCV, SERIES
 from barlake.scratch import materialize
-from barlake.session import fits_broadcast
+from barlake.session import broadcast_limit
 
 INSERT = "insert"
 REPLACE = "replace"
@@ -32,8 +38,9 @@ BATCH_ORDER = ["batch_id", "row_no"]
 UNIT = [*SERIES, "unit_day"]
 UNIT_EXISTS = "unit_exists"
 
-# What a broadcast key takes beside its four texts.
-_KEY_BYTES = 64
+# What a broadcast unit, and a broadcast bar, take beside their four texts.
+_UNIT_BYTES = 64
+_BAR_BYTES = 128
 
 # Stands for "every day" in the unit of a daily history, so that units can be joined by equality.
 _WHOLE_HISTORY = date(1970, 1, 1)
@@ -124,27 +131,25 @@ def plan_write(store: Store, bars: DataFrame, mode: str, clear: DataFrame | None
 
 def replace_units(store: Store, units: DataFrame, bars: DataFrame) -> Change:
     """Write ``bars``, which have their ``period``, in place of all stored bars of some units."""
-    if not (candidates := partitions_of_units(store, units)):
+    units = with_period(units.select(*UNIT).distinct(), "unit_day")
+    loads = _loads(units, _UNIT_BYTES) if (known := store.partitions_ever(BARS)) else {}
+    if not (candidates := _holding_units(store, known, loads)):
         return Change(BARS, bars)
-    keys = materialize(units.select(*UNIT).distinct())
-    if fits_broadcast(store.spark, keys.agg(_key_bytes()).first()[0]):
-        return _displace_few(store, candidates, keys, bars)
-    kept = with_unit(store.read(BARS, candidates)).join(keys, UNIT, "left_anti")
-    return Change(BARS, kept.unionByName(bars, allowMissingColumns=True), candidates)
+    units, few = materialize(units), _lightest(store, loads, set(map(_unit_period, candidates)))
+    if heavy := {partition for partition in candidates if _unit_period(partition) not in few}:
+        kept = with_unit(store.read(BARS, heavy)).join(units.select(*UNIT), UNIT, "left_anti")
+        bars = kept.unionByName(bars, allowMissingColumns=True)
+    keys = units.where(_lies_in(few)).select(*UNIT)
+    touched = store.partitions_touched(BARS, _stored(store, candidates - heavy, keys, "left_semi"))
+    rows = _stored(store, touched, keys, "left_anti").unionByName(BARS.spread(bars), allowMissingColumns=True)
+    return Change(BARS, rows, touched | heavy, is_spread=True)
 
 
 def partitions_of_units(store: Store, units: DataFrame) -> set[Partition]:
     """The stored partitions that may hold bars of the units. A daily history may lie in any year."""
     if not (known := store.partitions_ever(BARS)):
         return known
-    periods = with_period(units, "unit_day").select("source", "bar_type", F.col("period").cast("string"))
-    wanted = {tuple(row) for row in periods.distinct().collect()}
-    candidates = {
-        (source, bar_type, period)
-        for source, bar_type, period in known
-        if (source, bar_type, _WHOLE_HISTORY.isoformat() if bar_type == DAY_BAR else period) in wanted
-    }
-    return store.stored_among(BARS, candidates)
+    return _holding_units(store, known, _loads(with_period(units, "unit_day"), _UNIT_BYTES))
 
 
 def with_unit(rows: DataFrame, moment: Column | str = "ts") -> DataFrame:
@@ -153,31 +158,63 @@ def with_unit(rows: DataFrame, moment: Column | str = "ts") -> DataFrame:
 
 
 def _merge(store: Store, bars: DataFrame) -> Change:
-    """Many bars need no join: the range shuffle that lays out the files also puts each beside the bar it replaces."""
-    by_partition = bars.groupBy("source", "bar_type", F.col("period").cast("string")).agg(_key_bytes())
-    sizes = {tuple(row[:-1]): row[-1] for row in by_partition.collect()}
-    if not (candidates := store.stored_among(BARS, sizes)):
+    """A light partition whose incoming bars are all stored just so is left alone, as after a repeated download."""
+    bars = bars.to(StructType.fromDDL(BARS.schema))
+    loads = _loads(bars, _BAR_BYTES)
+    if not (candidates := store.stored_among(BARS, loads)):
         return Change(BARS, bars)
-    if fits_broadcast(store.spark, sum(sizes.values())):
-        return _displace_few(store, candidates, bars.select(*BAR_KEY), bars)
-    both = store.read(BARS, candidates).unionByName(bars.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    light = _lightest(store, loads, candidates)
+    few, content = bars.where(_lies_in(light)), F.struct(*OHLCV, *BATCH_ORDER)
+    met = store.read(BARS, light).join(F.broadcast(few.select(*BAR_KEY, content.alias("new"))), BAR_KEY)
+    meetings = _by_partition(met, n_same=F.count_if(content.eqNullSafe(F.col("new"))))
+    unchanged = {partition for partition, found in meetings.items() if found.n_same == loads[partition].n_keys}
+    touched, heavy = set(meetings) - unchanged, candidates - light
+
+    kept = _stored(store, touched, few.select(*BAR_KEY), "left_anti")
+    fresh = _sorted_in(store, heavy, bars.where(~_lies_in(unchanged)))
+    return Change(BARS, kept.unionByName(fresh, allowMissingColumns=True), touched | heavy, is_spread=True)
+
+
+def _sorted_in(store: Store, partitions: set[Partition], bars: DataFrame) -> DataFrame:
+    """Many bars need no join: the range shuffle that lays out the files also puts each beside the bar it replaces."""
+    if not partitions:
+        return BARS.spread(bars)
+    both = store.read(BARS, partitions).unionByName(bars.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
     age = F.row_number().over(Window.partitionBy(*BARS.order).orderBy(F.desc("is_new")))
-    return Change(BARS, BARS.spread(both).withColumn("age", age).where(F.col("age") == 1), candidates, is_spread=True)
+    return BARS.spread(both).withColumn("age", age).where(F.col("age") == 1)
 
 
-def _displace_few(store: Store, candidates: set[Partition], keys: DataFrame, bars: DataFrame) -> Change:
-    """Write ``bars`` in place of the stored bars that match ``keys``, which have been measured to fit a broadcast.
+def _stored(store: Store, partitions: set[Partition], keys: DataFrame, how: str) -> DataFrame:
+    """Join stored bars to keys that have been measured to fit a broadcast. The bars remain in their ranges."""
+    return with_unit(store.read(BARS, partitions)).join(F.broadcast(keys), keys.columns, how)
 
-    The bars that stay are copied by the tasks that read them, and so remain in their ranges.
-    """
 
-    def stored(partitions: set[Partition], how: str) -> DataFrame:
-        return with_unit(store.read(BARS, partitions)).join(F.broadcast(keys), keys.columns, how)
+def _loads(keys: DataFrame, row_bytes: int) -> dict[Partition, Row]:
+    """The ``n_keys`` that fall into each partition, and the ``n_bytes`` that they would take in a broadcast."""
+    return _by_partition(keys, n_keys=F.count("*"), n_bytes=F.sum(F.octet_length(F.concat(*SERIES)) + row_bytes))
+
+
+def _lightest(store: Store, loads: Mapping[Partition, Row], partitions: set[Partition]) -> set[Partition]:
+    """As many of the partitions as have keys that fit one broadcast together."""
+    ascending = sorted(partitions, key=lambda partition: (loads[partition].n_bytes, partition))
+    totals, limit = accumulate(loads[partition].n_bytes for partition in ascending), broadcast_limit(store.spark)
+    return {partition for partition, total in zip(ascending, totals) if total <= limit}
+
+
+def _by_partition(rows: DataFrame, **figures: Column) -> dict[Partition, Row]:
+    groups = rows.groupBy("source", "bar_type", F.col("period").cast("string"))
+    return {row[:3]: row for row in groups.agg(*(figure.alias(name) for name, figure in figures.items())).collect()}
+
+
+def _lies_in(partitions: Collection[Partition]) -> Column:
+    return F.concat_ws("/", *BARS.partition_by).isin(sorted(map("/".join, partitions)))
+
 
-    touched = store.partitions_touched(BARS, stored(candidates, "left_semi"))
-    rows = stored(touched, "left_anti").unionByName(BARS.spread(bars), allowMissingColumns=True)
-    return Change(BARS, rows, touched, is_spread=True)
+def _holding_units(store: Store, known: set[Partition], periods: Collection[Partition]) -> set[Partition]:
+    return store.stored_among(BARS, {partition for partition in known if _unit_period(partition) in periods})
 
 
-def _key_bytes() -> Column:
-    return F.sum(F.octet_length(F.concat(*SERIES)) + _KEY_BYTES)
+def _unit_period(partition: Partition) -> Partition:
+    """Where the units of a partition's bars fall by their ``unit_day``."""
+    source, bar_type, period = partition
+    return source, bar_type, _WHOLE_HISTORY.isoformat() if bar_type == DAY_BAR else period

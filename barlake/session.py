@@ -53,9 +53,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    """Whether the session would broadcast a table of this size."""
-    return n_bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes of the largest table that the session would broadcast; negative if it broadcasts none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

@@ -10,11 +10,11 @@ from barlake.operators.universe import instruments_of
 from barlake.plans.feeds import feed_of
 from barlake.queries import bars, feeds, planning, quality, reads, research
 from barlake.queries.common import stored_bars
-from barlake.schemas import SERIES
+from barlake.schemas import BAR_SCHEMA, SERIES
 from barlake.scratch import materialize
 from barlake.sources.archives import daily_archives
 from barlake.sources.landing import Landing, read_files
-from tests.support import data_folder, physical_plan, rows_of, write_files
+from tests.support import bar, data_folder, frame, physical_plan, rows_of, write_files
 
 JVM_ONLY = [
     bars.ticks_to_bars,
@@ -75,7 +75,8 @@ def operators(result, name):
 def test_a_small_write_shuffles_none_of_the_bars_that_stay(spark, configure, lake, tables, mode):
     configure("spark.sql.adaptive.enabled", "false")
     stored = stored_bars(spark, tables).where("source = 'broker'")
-    change = plan_write(lake.adopt(bars=stored).store, materialize(stored.limit(1)), mode).change
+    correction = materialize(stored.limit(1).withColumn("volume", F.lit(0.125)))
+    change = plan_write(lake.adopt(bars=stored).store, correction, mode).change
     assert change.is_spread and len(change.replaces) == 1
     assert any("batch_id" in scan for scan in operators(change.rows, "Scan"))
     assert not any("batch_id" in exchange for exchange in operators(change.rows, "Exchange"))
@@ -98,6 +99,44 @@ def test_a_write_too_large_to_broadcast_keeps_the_layout(spark, configure, lake,
     assert files.groupBy(*SERIES, "day").count().agg(F.max("count")).first()[0] <= 2
 
 
+@pytest.mark.parametrize("mode", ["merge", "replace"])
+def test_late_corrections_beside_a_large_day_shuffle_no_history(spark, configure, lake, mode):
+    def day_of_bars(day, close, symbols=range(40)):
+        return [bar(f"S{n}", f"2024-01-0{day} 09:3{minute}", close) for n in symbols for minute in range(2)]
+
+    history = [row for day in range(1, 5) for row in day_of_bars(day, 1.0)]
+    # Day 1 gets a correction, day 2 another symbol and day 3 nothing. Most of day 4 is restated, and day 5 is new.
+    late = [*day_of_bars(1, 2.0, [0]), *day_of_bars(2, 2.0, [40])]
+    incoming = [*late, *day_of_bars(4, 2.0, range(30)), *day_of_bars(5, 2.0)]
+    lake.adopt(bars=frame(spark, BAR_SCHEMA, history))
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "1000")
+    configure("spark.sql.maxMetadataStringLength", "10000")
+    change = plan_write(lake.store, materialize(frame(spark, BAR_SCHEMA, incoming)), mode).change
+
+    assert {period for *_, period in change.replaces} == {"2024-01-01", "2024-01-04"}
+    shuffled = "".join(operators(change.rows, "Exchange"))
+    assert [day for day in range(1, 5) if f"period=2024-01-0{day}" in shuffled] == [4]
+    lake.store.write(change)
+    assert rows_of(lake.bars()) == rows_of({row[:5]: row for row in history + incoming}.values())
+
+
+def test_a_repeated_download_rewrites_only_the_years_that_changed(spark, lake):
+    def history(*volumes):
+        days = [f"{2020 + year}-01-02" for year in range(len(volumes))]
+        return [bar("A", day, 1.0, bar_type="day_bar", volume=volume) for day, volume in zip(days, volumes)]
+
+    def years_written(rows):
+        run = lake.store.write(plan_write(lake.store, frame(spark, BAR_SCHEMA, rows), "merge").change)
+        assert rows_of(lake.bars()) == rows_of(rows)
+        return {period.year for (period,) in rows_of(lake.store.read_runs(BARS, run), "period")}
+
+    lake.adopt(bars=frame(spark, BAR_SCHEMA, history(None, 1.0, 1.0, 1.0)))
+    again = [*history(None, 1.0, None, 1.0, 1.0), bar("A", "2023-01-03", 1.0, bar_type="day_bar")]
+    assert years_written(again) == {2022, 2023, 2024}
+    assert years_written(again) == set()
+
+
 def test_a_large_merge_takes_one_shuffle_and_no_join(spark, configure, lake, tables):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     stored = stored_bars(spark, tables).where("source = 'broker'")
