@@ -17,12 +17,13 @@ from barlake.lake import Lake
 from barlake.plans.backfill import backfill
 from barlake.plans.derive import derive_bars
 from barlake.plans.export import export_bars
+from barlake.plans.export_audit import COUNTS, audit_export
 from barlake.plans.feeds import FAILED, Feed, WideQuoteFeed
 from barlake.plans.ingest import add_source, refresh_sources, update_source
 from barlake.plans.markets import load_markets
 from barlake.plans.migrate import migrate_lake
 from barlake.plans.sync import sync_lake
-from barlake.plans.warehouse import JdbcWarehouse, ParquetWarehouse
+from barlake.plans.warehouse import JdbcWarehouse, ParquetWarehouse, Warehouse
 from barlake.schemas import BAR_TYPES
 from barlake.session import build_session
 from barlake.sources.archives import DEFAULT_MARKET, MARKET_FOLDERS
@@ -104,12 +105,18 @@ def _export(lake: Lake, args: argparse.Namespace) -> None:
     """Append the bars that a star schema lacks."""
     if args.source is not None:
         lake.require_source(args.source)
-    warehouse = (JdbcWarehouse if args.to.startswith("jdbc:") else ParquetWarehouse)(lake.spark, args.to)
     bars = lake.bars(args.source, args.bar_type, args.start, derived=args.derived)
-    n_left_out = export_bars(bars, lake.universe(), warehouse, args.source, args.bar_type)
+    n_left_out = export_bars(bars, lake.universe(), _warehouse(lake, args), args.source, args.bar_type)
     print(f"{n_left_out} bars were left out because they lack a price")
 
 
+def _audit_export(lake: Lake, args: argparse.Namespace) -> None:
+    """Count the bars that a star schema lacks, has with other values, or still has though the lake does not."""
+    bars = lake.bars(args.source, args.bar_type, derived=args.derived)
+    months = audit_export(bars, lake.universe(), _warehouse(lake, args), args.source, args.bar_type)
+    _print_summary(months.groupBy("source", "bar_type").agg(*(F.sum(name).alias(name) for name in COUNTS)))
+
+
 def _migrate(lake: Lake, args: argparse.Namespace) -> None:
     """Take over the menus, bars and features of an older, file-per-instrument lake."""
     files = Landing(lake.spark, args.landing, args.loose_files).table("legacy_files")
@@ -136,6 +143,10 @@ def _landing(lake: Lake, args: argparse.Namespace) -> Landing:
     return Landing(lake.spark, args.landing, args.loose_files, args.unpacked_trades)
 
 
+def _warehouse(lake: Lake, args: argparse.Namespace) -> Warehouse:
+    return (JdbcWarehouse if args.to.startswith("jdbc:") else ParquetWarehouse)(lake.spark, args.to)
+
+
 def _print_outcomes(outcomes: DataFrame) -> None:
     totals = [F.count("*").alias("n_entries"), F.sum("n_bars").alias("n_bars"), F.sum("n_dropped").alias("n_dropped")]
     _print_summary(outcomes.groupBy("source", "status").agg(*totals))
@@ -185,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     export = command("export", _export, selection)
     export.add_argument("--to", required=True, help="a folder or a JDBC URL")
     export.add_argument("--start", type=date.fromisoformat, help="the first day (default: all history)")
+    command("audit-export", _audit_export, selection).add_argument("--to", required=True, help="a folder or a JDBC URL")
     migrate = command("migrate", _migrate, landing)
     migrate.add_argument("--old-lake", required=True, help="its folder in the landing area")
     command("compact", _compact)

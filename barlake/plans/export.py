@@ -105,6 +105,10 @@ def read_facts(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(OHLCV_BAR).join(sources, "data_source_id").join(products, "product_id")
 
 
+def with_month(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("month", F.trunc(day_of("ts"), "month"))
+
+
 def _with_ids(bars: DataFrame, universe: DataFrame, sources: DataFrame, products: DataFrame) -> DataFrame:
     """Ids are looked up per instrument first, so the bars go through a single join."""
     instruments = materialize(
@@ -134,18 +138,14 @@ def _add_missing(rows: DataFrame, warehouse: Warehouse, bar_type: str | None) ->
         return n_left_out
     differing = months.join(_month_totals(stored), [*_FACT_MONTH, "n_facts", "checksum"], "left_anti")
     if not (unfinished := materialize(differing.where(F.col("n_facts") > 0).select(*_FACT_MONTH))).isEmpty():
-        sides = (_with_month(side).join(unfinished, _FACT_MONTH, "left_semi") for side in (facts, stored))
+        sides = (with_month(side).join(unfinished, _FACT_MONTH, "left_semi") for side in (facts, stored))
         warehouse.add(OHLCV_BAR, missing_facts(*sides))
     return n_left_out
 
 
-def _with_month(facts: DataFrame) -> DataFrame:
-    return facts.withColumn("month", F.trunc(day_of("ts"), "month"))
-
-
 def _month_totals(rows: DataFrame) -> DataFrame:
     """The span, number and a checksum of the times of each product's facts in a month, and its rows without prices."""
-    ts, by_month = F.when(has_all_prices(), F.col("ts")), _with_month(rows).groupBy(*_FACT_MONTH)
+    ts, by_month = F.when(has_all_prices(), F.col("ts")), with_month(rows).groupBy(*_FACT_MONTH)
     return by_month.agg(
         F.min(ts).alias("first"),
         F.max(ts).alias("last"),

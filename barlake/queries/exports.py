@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.lake.writes import REPLACE
 from barlake.operators.selection import filter_time_range
 from barlake.operators.universe import only_registered
-from barlake.plans import export
+from barlake.plans import export, export_audit
 from barlake.plans.warehouse import DATA_SOURCE, OHLCV_BAR, PRODUCT, ParquetWarehouse, Warehouse
-from barlake.queries.common import stored_bars
-from barlake.queries.sql_parts import CLEAN_BARS, KEY, VALUES
+from barlake.queries.common import copied_lake, stored_bars
+from barlake.queries.sql_parts import CLEAN_BARS, CLEAN_VALUES, KEY, VALUES
+from barlake.queries.writes import REPLACED_BARS
 from barlake.schemas import OHLCV
 from barlake.scratch import scratch_folder
 from barlake.sources.landing import read_table
@@ -99,3 +101,31 @@ SELECT source, bar_type, count(*) FILTER (exportable AND ts < '{_FIRST_EXPORT_UN
        count(*) FILTER (exportable) AS n_facts, count(*) FILTER (NOT exportable) AS n_left_out
 FROM {_CONSIDERED_BARS} GROUP BY source, bar_type
 """
+
+
+def audit_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the lake, let the incoming batches replace their units, and say how far the export is now out of date."""
+    lake, warehouse = copied_lake(spark, folder), _warehouse(spark, folder)
+    export.export_bars(lake.bars(), lake.universe(), warehouse)
+    lake.write(read_table(spark, folder, "incoming_bars"), REPLACE)
+    return export_audit.audit_export(lake.bars(), lake.universe(), warehouse)
+
+
+AUDIT_EXPORT_SQL = f"""
+WITH facts AS (SELECT source, symbol, bar_type, ts, {VALUES} FROM {_CONSIDERED_BARS} WHERE exportable),
+held AS (SELECT source, symbol, bar_type, ts, {CLEAN_VALUES} FROM {REPLACED_BARS} SEMI JOIN universe USING ({KEY})),
+bars AS (FROM held WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL),
+times AS (
+    SELECT source, symbol, bar_type, ts, count(*) FILTER (side = 'bar') AS on_lake,
+           count(*) FILTER (side = 'fact') AS on_export, count(*) FILTER (side = 'both') AS on_both
+    FROM (SELECT *, 'bar' AS side FROM bars UNION ALL SELECT *, 'fact' FROM facts
+          UNION ALL SELECT *, 'both' FROM (FROM bars INTERSECT ALL FROM facts))
+    GROUP BY ALL
+)
+SELECT source, symbol AS product, bar_type, date_trunc('month', ts)::DATE AS month,
+       sum(on_lake)::BIGINT AS n_bars, sum(on_export)::BIGINT AS n_facts,
+       sum(greatest(on_lake - on_export, 0))::BIGINT AS n_missing,
+       sum(least(on_lake, on_export) - on_both)::BIGINT AS n_stale,
+       sum(greatest(on_export - on_lake, 0))::BIGINT AS n_orphaned
+FROM times GROUP BY ALL
+"""

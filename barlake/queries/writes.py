@@ -46,10 +46,12 @@ def replace_bars(spark: SparkSession, folder: str) -> DataFrame:
     return lake.bars()
 
 
-REPLACE_BARS_SQL = f"""
-WITH fresh AS ({_deciding_rows_sql("max")})
-SELECT * FROM fresh UNION ALL SELECT * FROM lake_bars WHERE {_UNIT} NOT IN (SELECT {_UNIT} FROM fresh)
-"""
+REPLACED_BARS = f"""(
+    WITH fresh AS ({_deciding_rows_sql("max")})
+    SELECT * FROM fresh UNION ALL SELECT * FROM lake_bars WHERE {_UNIT} NOT IN (SELECT {_UNIT} FROM fresh)
+)"""
+
+REPLACE_BARS_SQL = f"SELECT {_BAR} FROM {REPLACED_BARS}"
 
 
 def upsert_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,8 @@ def test_the_life_of_a_source(spark, tmp_path, run):
     assert "0 bars were left out" in run(f"export --source broker --to {tmp_path}/star")
     assert "0 bars were left out" in run(f"export --start 2024-01-03 --to {tmp_path}/later")
     assert (tmp_path / "star/ohlcv_bar").exists() and not (tmp_path / "later/ohlcv_bar").exists()
+    assert run(f"audit-export --to {tmp_path}/star").split()[-7:] == "broker min_bar 2 2 0 0 0".split()
+    assert run(f"audit-export --to {tmp_path}/later").split()[-7:] == "broker min_bar 2 0 2 0 0".split()
     assert "n_selected" in run("features")
     assert "added" in run(f"sync --to {tmp_path}/replica")
     assert run("compact") == ""

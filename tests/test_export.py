@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlake.plans.export import export_bars, read_facts
+from barlake.plans.export_audit import COUNTS, audit_export
 from barlake.plans.warehouse import DATA_SOURCE, OHLCV_BAR, PRODUCT, JdbcWarehouse, ParquetWarehouse
 from barlake.queries.common import stored_bars
 from barlake.schemas import BAR_SCHEMA
@@ -85,6 +86,31 @@ def test_a_corrected_bar_is_not_exported_a_second_time(warehouse, export):
     assert rows_of(warehouse.read(OHLCV_BAR), "close") == [(1.0,)]
 
 
+def test_an_audit_tells_missing_stale_and_orphaned_facts_apart(spark, warehouse, export):
+    def audit(bars, **selection):
+        months = audit_export(frame(spark, BAR_SCHEMA, bars), frame(spark, "universe", MENU), warehouse, **selection)
+        return {month.month: counts for month, *counts in rows_of(months, "month", *COUNTS)}
+
+    def minute(month, number, close, **options):
+        return bar("AAA", f"2024-0{month}-02 09:3{number}", close, **options)
+
+    assert audit([]) == {}
+    unchanged = [minute(1, 0, 1.0, volume=NAN), minute(1, 1, None), bar("ZZZ", "2024-01-02", 1.0), minute(3, 0, 1.0)]
+    twin = minute(3, 0, 1.0, asset_type="futures")
+    export([*unchanged, minute(2, 0, 1.0), minute(2, 1, 2.0), twin, minute(4, 0, 1.0), minute(6, 0, 1.0)])
+    swapped = [minute(2, 0, 2.0), minute(2, 1, 1.0)]
+    now = [*unchanged, *swapped, minute(3, 1, 1.0), minute(5, 0, 1.0), minute(6, 0, 1.0, volume=None)]
+    assert audit(now) == {
+        1: [1, 1, 0, 0, 0],
+        2: [2, 2, 0, 2, 0],
+        3: [2, 2, 1, 0, 1],
+        4: [0, 1, 0, 0, 1],
+        5: [1, 0, 1, 0, 0],
+        6: [1, 1, 0, 1, 0],
+    }
+    assert audit(now, source="other") == {}
+
+
 def test_a_later_export_reads_only_the_facts_of_its_own_time(warehouse, export):
     minutes = [bar("AAA", f"2024-03-{day:02d} 02:30", 1.0) for day in (8, 9, 10, 11)]
     days = [bar("AAA", day, 1.0, bar_type="day_bar") for day in ("2023-03-11", "2024-03-11")]
