@@ -8,6 +8,8 @@ where all its shingles do, so for exact containment the necessary prefix of its
 2. Shingles are counted over these passages, and each window is joined to them on its rarest shingle alone. Equal
    windows are reduced to one as well, so an instruction that heads every item of a benchmark is looked for once.
 3. The shingle's position in both says where the window would have to lie. If it fits, the words there are compared.
+4. Only then are items looked up, a row each, once for every distinct set of windows that a document has. So the items
+   that share a window are never gathered, nor copied to each document that quotes it.
 
 Hashes only propose candidates, so the result is exact. The benchmark is an ordinary join side and may be of any size.
 """
@@ -15,6 +17,7 @@ Hashes only propose candidates, so the result is exact. The benchmark is an ordi
 from __future__ import annotations
 
 import string
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -38,19 +41,31 @@ WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _PASSAGES = pa.list_(pa.struct([("start", pa.int32()), ("passage", pa.binary())]))
 
 
-def find_contamination(
+@dataclass(frozen=True)
+class Overlap:
+    """``documents`` has, for every row, ``doc_id``, ``n_words``, ``n_hit``, ``contaminated`` and ``text_hash``.
+
+    Its ``window_set`` is a digest of the windows that occur, and null if none does. ``items`` has a row for each
+    ``window_set`` and each ``item_id``, as a string, that has one of those windows.
+    """
+
+    documents: DataFrame
+    items: DataFrame
+
+
+def find_overlap(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, one_hit_in: int = 20
-) -> DataFrame:
-    """For every row: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids``, ``contaminated`` and ``text_hash``.
+) -> Overlap:
+    """Find the windows of a ``benchmark`` of ``item_id`` and ``text`` in documents.
 
-    ``benchmark`` has ``item_id`` and ``text``. A word is hit if it lies in an occurrence of a window, and a document is
-    contaminated if at least one in ``one_hit_in`` of its words is. ``item_ids`` are the distinct items with an
-    occurring window, as sorted strings.
+    A word is hit if it lies in an occurrence of a window, and a document is contaminated if at least one in
+    ``one_hit_in`` of its words is.
 
-    Texts without words neither hit nor are hit. An item with a null id hits words but is not listed. With an empty
-    benchmark every document is clean.
+    Texts without words neither hit nor are hit. An item with a null id hits words but is not listed, and a repeated one
+    is listed once. With an empty benchmark every document is clean.
     """
-    windows = materialize(_windows(benchmark, window_words))
+    listed = _item_windows(benchmark, window_words)
+    windows = materialize(_distinct_windows(listed))
     shortest = dict(windows.groupBy("length").agg(F.min(F.size("window"))).collect())
     known = build_filter(_window_shingles(windows).select("shingle"), "seen")
 
@@ -66,35 +81,69 @@ def find_contamination(
 
     positions = F.transform("hits", lambda hit: hit + F.col("start"))
     hits = salted_join(occurrences, matched, "passage", "n_occurrences").groupBy("row")
-    hits = hits.agg(F.size(_union(positions)).alias("n_hit"), _union(F.col("item_ids")).alias("item_ids"))
+    hits = hits.agg(F.size(_union(positions)).alias("n_hit"), _union(F.col("window_nos")).alias("window_nos"))
+    window_set = F.unhex(F.sha2(F.sort_array("window_nos").cast("string"), 256))
+    hits = materialize(hits.withColumn("window_set", window_set))
+
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    return scanned.join(hits, "row", "left").select(
-        "doc_id",
-        "n_words",
-        n_hit.alias("n_hit"),
-        F.coalesce(F.sort_array("item_ids"), F.array()).alias("item_ids"),
-        ((n_hit > 0) & (one_hit_in * n_hit >= F.col("n_words"))).alias("contaminated"),
-        "text_hash",
+    contaminated = (n_hit > 0) & (one_hit_in * n_hit >= F.col("n_words"))
+    documents = scanned.join(hits, "row", "left").select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), contaminated.alias("contaminated"), "text_hash", "window_set"
     )
+    return Overlap(documents, _items(hits, listed, windows))
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, one_hit_in: int = 20
+) -> DataFrame:
+    """The documents of :func:`find_overlap`, each with its sorted ``item_ids`` in place of its ``window_set``.
+
+    A list has to fit a row. Where millions of items share a window, take them from :func:`find_overlap` instead.
+    """
+    overlap = find_overlap(docs, benchmark, window_words, one_hit_in)
+    lists = overlap.items.groupBy("window_set").agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
+    item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
+    documents = with_summaries(overlap.documents, lists)
+    return documents.select("doc_id", "n_words", "n_hit", item_ids, "contaminated", "text_hash")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, one_hit_in: int = 20
 ) -> DataFrame:
-    """Keep the rows that :func:`find_contamination` finds clean. Each is judged by its own text, whatever its id."""
-    return without(docs, find_contamination(docs, benchmark, window_words, one_hit_in).where("contaminated"))
+    """Keep the rows that :func:`find_overlap` finds clean. Each is judged by its own text, whatever its id."""
+    return without(docs, find_overlap(docs, benchmark, window_words, one_hit_in).documents.where("contaminated"))
+
 
+def with_summaries(documents: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Give documents the columns of the row of their ``window_set``, or nulls. Those without hits pass straight by."""
+    is_hit = F.col("window_set").isNotNull()
+    sizes = documents.where(is_hit).groupBy("window_set").count()
+    joined = salted_join(documents.where(is_hit), summaries, "window_set", "count", "left", sizes)
+    return joined.unionByName(documents.where(~is_hit), allowMissingColumns=True)
 
-def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """The distinct windows, their ``item_ids`` and the ``length`` of their shingles: one word if they are short."""
+
+def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
     items = benchmark.select(F.col("item_id").cast("string"), words.alias("words")).where(F.size("words") > 0)
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     window = F.explode(F.transform(firsts, lambda first: F.slice("words", first, window_words)))
+    return items.select("item_id", window.alias("window"))
+
+
+def _distinct_windows(listed: DataFrame) -> DataFrame:
+    """Each window with its ``count``, a number, and the ``length`` of its shingles: one word if it is short."""
     length = F.when(F.size("window") >= SHINGLE_WORDS, SHINGLE_WORDS).otherwise(1)
-    windows = items.select("item_id", window.alias("window")).groupBy("window")
-    return windows.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")).withColumn("length", length)
+    windows = listed.groupBy("window").count()
+    return windows.withColumns({"window_no": F.monotonically_increasing_id(), "length": length})
+
+
+def _items(hits: DataFrame, listed: DataFrame, windows: DataFrame) -> DataFrame:
+    """The distinct ``item_id`` of each ``window_set``. The items of a common window are dealt over many tasks."""
+    sets = hits.select("window_set", "window_nos").distinct()
+    members = sets.select("window_set", F.explode("window_nos").alias("window_no"))
+    owners = salted_join(listed.dropna(subset="item_id"), windows, "window", "count").select("window_no", "item_id")
+    return salted_join(owners, members, "window_no", "count", sizes=windows).select("window_set", "item_id").distinct()
 
 
 def _shingles(words: str, length: Column) -> Column:
@@ -128,7 +177,7 @@ def _find_passages(texts: pa.Array, known: BloomFilter, shortest: dict[int, int]
 
 
 def _match(passages: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
-    """For each passage in which windows occur: the positions of its words that they cover, and their items."""
+    """For each passage in which windows occur: the positions of its words that they cover, and their numbers."""
     words = F.split(F.col("passage").cast("string"), " ")
     shingles = passages.select("*", words.alias("words"), F.explode(F.lit(lengths)).alias("length")).select(
         *passages.columns, F.posexplode(_shingles("words", F.col("length"))).alias("position", "shingle")
@@ -137,14 +186,14 @@ def _match(passages: DataFrame, windows: DataFrame, lengths: list[int]) -> DataF
     rarity = F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "shingle", "offset")
     prefixes = _window_shingles(windows).join(frequencies, "shingle", "left").groupBy("window")
     prefixes = prefixes.agg(F.min(rarity).alias("rarest")).where(F.col("rarest.frequency") > 0)
-    prefixes = materialize(prefixes.join(windows, "window").select("item_ids", "window", "rarest.*"))
+    prefixes = materialize(prefixes.join(windows, "window").select("window_no", "window", "rarest.*"))
 
     begin, size = F.col("position") - F.col("offset"), F.size("window")
     fits = (begin >= 0) & (begin + size <= F.size(words))
     occurs = F.when(fits, F.slice(words, begin + 1, size)) == F.col("window")
     found = salted_join(shingles, prefixes, "shingle", "frequency").where(occurs)
     return found.groupBy(*passages.columns).agg(
-        _union(F.sequence(begin, begin + size - 1)).alias("hits"), _union(F.col("item_ids")).alias("item_ids")
+        _union(F.sequence(begin, begin + size - 1)).alias("hits"), F.collect_set("window_no").alias("window_nos")
     )
 
 

@@ -70,23 +70,37 @@ def id_set_digests(rows: DataFrame, key: str, member: str) -> DataFrame:
     """
     joined = F.array_join(F.sort_array(F.collect_set(member)), ",").cast("binary").alias("ids")
     runs = rows.groupBy(key, F.shiftright(member, _ID_RUN_BITS).alias("run")).agg(joined)
-    schema = StructType([rows.schema[key]]).add("sha256", "string")
+    return _digest_in_order(runs, key).drop("n_runs")
+
+
+def name_set_digests(rows: DataFrame, key: str, member: str) -> DataFrame:
+    """For each ``key``, its ``n_members`` and the ``sha256`` of these texts in code-point order, comma-joined.
+
+    A large set is streamed through one task, but never held there.
+    """
+    runs = rows.select(key, F.col(member).alias("run"), F.col(member).cast("binary").alias("ids"))
+    return _digest_in_order(runs, key).withColumnRenamed("n_runs", "n_members")
+
+
+def _digest_in_order(runs: DataFrame, key: str) -> DataFrame:
+    schema = StructType([runs.schema[key]]).add("n_runs", "long").add("sha256", "string")
     arrow_schema = to_arrow_schema(schema)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_order = (run for batch in batches for run in batch.to_pylist())
         sets = groupby(in_order, lambda run: run[key])
-        for some in batched(({key: name, "sha256": _digest_runs(own)} for name, own in sets), _ROWS_PER_BATCH):
+        for some in batched(({key: name, **_digest_runs(own)} for name, own in sets), _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
     return runs.repartition(key).sortWithinPartitions(key, "run").mapInArrow(digest, schema)
 
 
-def _digest_runs(runs: Iterable[dict]) -> str:
-    digest = sha256()
-    for number, run in enumerate(runs):
-        digest.update(b"," * bool(number) + run["ids"])
-    return digest.hexdigest()
+def _digest_runs(runs: Iterable[dict]) -> dict:
+    digest, n_runs = sha256(), 0
+    for run in runs:
+        digest.update(b"," * bool(n_runs) + run["ids"])
+        n_runs += 1
+    return {"n_runs": n_runs, "sha256": digest.hexdigest()}
 
 
 def _digest_conversation(conv_id: int | None, parts: Iterable[dict]) -> dict:

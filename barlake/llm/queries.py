@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from barlake.llm.batches import limit_batches
 from barlake.llm.bpe import encode_and_decode
-from barlake.llm.decontamination import find_contamination
-from barlake.llm.digests import ids_crc32, round_trip_digests
+from barlake.llm.decontamination import find_overlap, with_summaries
+from barlake.llm.digests import ids_crc32, name_set_digests, round_trip_digests
 from barlake.llm.exact_dedup import find_exact_duplicates
 from barlake.llm.labels import is_held_out
 from barlake.llm.language_model import stupid_backoff_scores
@@ -127,12 +127,13 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and a checksum of the items that it comes from."""
-    return find_contamination(_documents(spark, folder), read_table(spark, folder, "benchmark")).select(
+    overlap = find_overlap(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+    return with_summaries(overlap.documents, name_set_digests(overlap.items, "window_set", "item_id")).select(
         "doc_id",
         "n_words",
         "n_hit",
-        F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        F.zeroifnull("n_members").alias("n_items"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"),
         "contaminated",
     )
 

@@ -2,10 +2,12 @@
 
 import random
 import re
+from hashlib import sha256
 
 import pytest
 
-from barlake.llm.decontamination import find_contamination
+from barlake.llm.decontamination import find_contamination, find_overlap, with_summaries
+from barlake.llm.digests import name_set_digests
 from tests.llm.support import ODD_TEXTS, SCHEMAS, documents, prose
 from tests.support import frame, rows_of
 
@@ -65,6 +67,17 @@ def test_an_instruction_that_heads_every_item_names_them_all(spark):
     assert found(spark, texts, items) == expected
 
 
+def test_the_items_of_a_common_window_are_listed_once_however_many_documents_quote_it(spark):
+    items = frame(spark, SCHEMAS["benchmark"], [(n, f"{numbered(0, 14)} question{n}") for n in range(3000)])
+    texts = [None, *(f"page{n} {numbered(0, 14)}" for n in range(600))]
+    overlap = find_overlap(documents(spark, texts), items)
+    assert overlap.items.count() == 3000
+
+    summed_up = with_summaries(overlap.documents, name_set_digests(overlap.items, "window_set", "item_id"))
+    everything = sha256(",".join(sorted(map(str, range(3000)))).encode()).hexdigest()
+    assert rows_of(summed_up, "n_hit", "n_members", "sha256") == [(0, None, None), *[(14, 3000, everything)] * 600]
+
+
 def test_an_empty_benchmark_leaves_all_clean(spark):
     assert found(spark, ["a b", None], []) == [(2, 0, [], False), (0, 0, [], False)]
 
