@@ -191,7 +191,8 @@ def _stored(store: Store, partitions: set[Partition], keys: DataFrame, how: str)
 
 def _loads(keys: DataFrame, row_bytes: int) -> dict[Partition, Row]:
     """The ``n_keys`` that fall into each partition, and the ``n_bytes`` that they would take in a broadcast."""
-    return _by_partition(keys, n_keys=F.count("*"), n_bytes=F.sum(F.octet_length(F.concat(*SERIES)) + row_bytes))
+    n_bytes = F.octet_length(F.concat_ws("", *SERIES)) + row_bytes
+    return _by_partition(keys, n_keys=F.count("*"), n_bytes=F.sum(n_bytes))
 
 
 def _lightest(store: Store, loads: Mapping[Partition, Row], partitions: set[Partition]) -> set[Partition]:
