@@ -3,30 +3,42 @@
 Two stocks' correlation is Pearson's, of their daily log returns on the days that both have one. It exists only with
 enough such days, on which neither is constant. Pairs never exist as rows: stocks travel as one packed vector each,
 a task multiplies a bounded number of them, and only what it finds leaves the task.
+
+A market is dealt into sixteen blocks, and every two blocks meet as a tile. So a vector is shuffled sixteen times until
+a block would outgrow a task, at about 250,000 stocks of two years. From there on the copies grow with the stocks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.analytics.matrices import as_matrices, centered, correlations, shared_days
+from barlake.analytics.matrices import MAX_CELLS, Part, as_matrices, centered, correlations, shared_days
 from barlake.analytics.returns import return_histories, usable_closes
 from barlake.operators.components import connected_components
 from barlake.scratch import materialize
 
 MIN_SHARED_DAYS = 60
 
-# In the approximate search: the unrelated stocks that share a bucket by chance, and those that one task compares.
+# In the approximate search: the unrelated stocks that share a bucket by chance.
 _BUCKET_STOCKS = 8
-_GROUP_STOCKS = 128
+
+# The usual number of blocks. There are fewer if they would be tiny, and more if they would be too large for a task.
+_BLOCKS = 16
+_SMALL_BLOCK_STOCKS = 128
+_MAX_BLOCK_STOCKS = 16_384
+_MAX_BLOCK_CELLS = 2 * MAX_CELLS
+
+# Multiplying a stock with a whole block is cheaper than picking out more than this share of the block.
+_CROWDED_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -56,6 +68,61 @@ class _Panel:
         return self.histories.mapInArrow(pack, "symbol string, vector binary")
 
 
+@dataclass(frozen=True)
+class _Block:
+    """Some stocks' symbols in ascending order, and a row of returns for each."""
+
+    symbols: pa.Array
+    returns: np.ndarray
+
+    @classmethod
+    def of(cls, stocks: pa.Table, number: pa.Scalar, dtype: type) -> _Block:
+        members = stocks.filter(pc.equal(stocks["block"], number)).sort_by("symbol")
+        returns = np.array([np.frombuffer(vector, dtype) for vector in members["vector"].to_numpy()])
+        return cls(members["symbol"].combine_chunks(), returns)
+
+
+@dataclass(frozen=True)
+class _HashTables:
+    """How to hash a market's stocks. Every task builds the same tables from this, so no bucket is ever shuffled.
+
+    A stock needs ``n_tables`` spread over the windows in which it is quoted. A window has as many as its neediest stock
+    asks for, but two stocks only meet in a table that one of them needs.
+    """
+
+    window_days: int
+    n_bits: int
+    n_tables: int
+    seed: int
+
+    @classmethod
+    def of(cls, n_stocks: int, threshold: float, recall: float, min_days: int, seed: int) -> _HashTables:
+        n_bits = max(math.ceil(math.log2(1 + n_stocks / _BUCKET_STOCKS)), 1)
+        n_tables = math.ceil(math.log(1 - recall) / math.log1p(-((1 - math.acos(threshold) / math.pi) ** n_bits)))
+        return cls(max(min_days // 2, 2), n_bits, n_tables, seed)
+
+    def candidates(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each left and each right row of returns, whether they meet in a bucket."""
+        met = np.zeros((len(left), len(right)), bool)
+        needs = [_tables_needed(~np.isnan(side), self.window_days, self.n_tables).T for side in (left, right)]
+        for window, (left_needs, right_needs) in enumerate(zip(*needs)):
+            (i, x), (j, y) = self._moving(left, window), self._moving(right, window)
+            left_needs, right_needs = left_needs[i], right_needs[j]
+            for table in range(max(left_needs.max(initial=0), right_needs.max(initial=0))):
+                directions = np.random.default_rng([self.seed, window, table]).normal(size=(x.shape[1], self.n_bits))
+                one, other = ((returns @ directions > 0) @ (1 << np.arange(self.n_bits)) for returns in (x, y))
+                left_asks, right_asks = table < left_needs, table < right_needs
+                _mark_equal(met, i[left_asks], one[left_asks], j, other)
+                _mark_equal(met.T, j[right_asks], other[right_asks], i[~left_asks], one[~left_asks])
+        return met
+
+    def _moving(self, matrix: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows whose returns vary within a window, and these returns less their mean."""
+        returns = centered(matrix[:, window * self.window_days : (window + 1) * self.window_days].astype(float))[0]
+        rows = np.flatnonzero(returns.any(axis=1))
+        return rows, returns[rows]
+
+
 def correlated_pairs(
     bars: DataFrame, threshold: float = 0.8, min_days: int = MIN_SHARED_DAYS, block_size: int = 1024
 ) -> DataFrame:
@@ -77,7 +144,11 @@ def correlation_clusters(
     does not yield all its pairs.
     """
     panel = _Panel.of(bars, min_days)
-    links = _search_tiles(panel, threshold, min_days, block_size, _spanning_links, "symbol_a string, symbol_b string")
+
+    def span(pairs: Iterable[pa.Table]) -> Iterator[pa.Table]:
+        yield _spanning_links(pa.concat_tables(map(_spanning_links, pairs)))
+
+    links = _search_tiles(panel, threshold, min_days, block_size, span, "symbol_a string, symbol_b string")
     components = connected_components(links).toDF("symbol", "cluster")
     sizes = components.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
     stocks = usable_closes(bars).groupBy("symbol").count().where(F.col("count") > 1)
@@ -100,68 +171,84 @@ def similar_stocks(
 
     A hash table sorts stocks by the signs of random projections of their returns in one window of days. There are as
     many tables as it takes for a pair at ``threshold`` to share a bucket with probability ``recall``, however short
-    their histories or their overlap. Stocks that do are compared on their whole histories; a crowded bucket is searched
-    in tiles, so no candidate is dropped. For unrelated stocks the work grows with their number to the power 1.33.
+    their histories or their overlap. Stocks that do are compared on their whole histories, however crowded the bucket.
+
+    The tables exist only within the tiles, so the shuffle does not grow with their number. Where it is cheaper, more
+    pairs are compared: all in a tile of up to ``block_size`` stocks, and all of a stock that meets much of a block.
+    Of equally good peers the smallest symbol wins.
     """
     panel = _Panel.of(bars, min_days)
+    tables = _HashTables.of(panel.n_stocks, threshold, recall, min_days, seed)
+
+    def search(left: _Block, right: _Block) -> Iterator[pa.Table]:
+        return _best_peers(left, right, _candidate_parts(left, right, tables, block_size), min_days)
 
-    def best_peers(tile, stocks):
-        symbols, left, right, scores, _ = _score_tile(tile, stocks.sort_by("symbol"), np.float32, min_days)
-        scores = np.where(left[:, None] == right, -np.inf, np.nan_to_num(scores, nan=-np.inf))
-        i, j = np.empty((2, 0), int)
-        if scores.size:
-            i = np.concatenate([np.arange(len(left)), scores.argmax(axis=0)])
-            j = np.concatenate([scores.argmax(axis=1), np.arange(len(right))])
-        stock, peer = np.where(np.arange(len(i)) < len(left), [left[i], right[j]], [right[j], left[i]])
-        peers = pa.table({"symbol": symbols.take(stock), "peer": symbols.take(peer), "score": scores[i, j]})
-        return peers.filter(np.isfinite(scores[i, j]))
-
-    members = materialize(_candidate_groups(panel, threshold, recall, min_days, seed))
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-    placed = members.join(sizes, "group").join(panel.vectors(np.float32), "symbol")
     found = (
-        _tiles(placed, F.col("n_blocks"), "group")
-        .applyInArrow(best_peers, "symbol string, peer string, score double")
+        _map_tiles(panel, np.float32, block_size, search, "symbol string, peer string, score double")
         .groupBy("symbol")
-        .agg(F.max(F.struct("score", "peer"))["peer"].alias("peer"))
+        .agg(F.min(F.struct(-F.col("score"), "peer"))["peer"].alias("peer"))
     )
     stocks = usable_closes(bars).groupBy("symbol").count().where(F.col("count") > min_days)
     return stocks.join(_with_correlation(found, panel), "symbol", "left").select("symbol", "peer", "correlation")
 
 
 def _search_tiles(
-    panel: _Panel, threshold: float, min_days: int, block_size: int, keep: Callable[[pa.Table], pa.Table], schema: str
+    panel: _Panel,
+    threshold: float,
+    min_days: int,
+    block_size: int,
+    keep: Callable[[Iterable[pa.Table]], Iterable[pa.Table]],
+    schema: str,
 ) -> DataFrame:
-    """Hash the stocks into even blocks, search each tile of two blocks, and return what ``keep`` makes of its pairs."""
-    parallelism = panel.histories.sparkSession.sparkContext.defaultParallelism
-    enough_for_all_cores = min(math.isqrt(2 * parallelism), panel.n_stocks // 8)
-    n_blocks = max(math.ceil(panel.n_stocks / block_size), enough_for_all_cores, 1)
+    """Search each tile, ``block_size`` stocks of either side at a time, and return what ``keep`` makes of its pairs."""
 
-    def search(tile, stocks):
-        symbols, left, right, scores, shared = _score_tile(tile, stocks, np.float64, min_days)
-        hits = scores >= threshold
-        i, j = np.nonzero(np.triu(hits, 1) if tile[0] == tile[1] else hits)
-        one, other = symbols.take(left[i]), symbols.take(right[j])
-        ordered = {"symbol_a": pc.min_element_wise(one, other), "symbol_b": pc.max_element_wise(one, other)}
-        return keep(pa.table({**ordered, "n_days": shared[i, j], "correlation": scores[i, j]}))
+    def pairs(left: _Block, right: _Block) -> Iterator[pa.Table]:
+        parts = _all_parts(left, right, block_size)
+        for rows, columns, scores, shared in correlations(left.returns, right.returns, parts, min_days):
+            hits = scores >= threshold
+            i, j = np.nonzero(hits & (rows[:, None] < columns) if left is right else hits)
+            one, other = left.symbols.take(rows[i]), right.symbols.take(columns[j])
+            ordered = {"symbol_a": pc.min_element_wise(one, other), "symbol_b": pc.max_element_wise(one, other)}
+            yield pa.table({**ordered, "n_days": shared[i, j], "correlation": scores[i, j]})
 
-    return _tiles(panel.vectors(np.float64), F.lit(n_blocks)).applyInArrow(search, schema)
+    return _map_tiles(panel, np.float64, block_size, lambda left, right: keep(pairs(left, right)), schema)
 
 
-def _tiles(vectors: DataFrame, n_blocks: Column, *within: str) -> GroupedData:
-    """Hash stocks into blocks, and bring every two blocks together."""
+def _map_tiles(
+    panel: _Panel, dtype: type, block_size: int, search: Callable[[_Block, _Block], Iterable[pa.Table]], schema: str
+) -> DataFrame:
+    """Hash the stocks into even blocks, and return what ``search`` finds in every two, and in each with itself."""
+    parallelism = panel.histories.sparkSession.sparkContext.defaultParallelism
+    enough_for_all_cores = min(math.isqrt(2 * parallelism), panel.n_stocks // 8)
+    enough_to_fit = math.ceil(panel.n_stocks * max(1 / _MAX_BLOCK_STOCKS, len(panel.calendar) / _MAX_BLOCK_CELLS))
+    usual = min(_BLOCKS, math.ceil(panel.n_stocks / min(block_size, _SMALL_BLOCK_STOCKS)))
+    n_blocks = max(usual, enough_to_fit, enough_for_all_cores, 1)
+
+    def search_tile(tile: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stocks = pa.Table.from_batches(batches)
+        left = _Block.of(stocks, tile[0], dtype)
+        right = left if tile[0] == tile[1] else _Block.of(stocks, tile[1], dtype)
+        if len(left.symbols) and len(right.symbols):
+            for found in search(left, right):
+                yield from found.to_batches()
+
     return (
-        vectors.withColumn("block", F.pmod(F.xxhash64("symbol"), n_blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .groupBy(F.least("block", "partner"), F.greatest("block", "partner"), *within)
+        panel.vectors(dtype)
+        .withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .groupBy(F.least("block", "partner"), F.greatest("block", "partner"))
+        .applyInArrow(search_tile, schema)
     )
 
 
-def _score_tile(tile: tuple[pa.Scalar, ...], stocks: pa.Table, dtype: type, min_days: int) -> tuple:
-    """The symbols, the rows of the tile's two blocks, and the correlations and shared days between these."""
-    matrix = np.array([np.frombuffer(vector, dtype) for vector in stocks["vector"].to_numpy()], float)
-    left, right = (np.flatnonzero(stocks["block"].to_numpy() == block.as_py()) for block in tile[:2])
-    return stocks["symbol"].combine_chunks(), left, right, *correlations(matrix[left], matrix[right], min_days)
+def _cut(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[offset : offset + size] for offset in range(0, len(rows), size)]
+
+
+def _all_parts(left: _Block, right: _Block, size: int) -> Iterator[Part]:
+    """Parts of at most ``size`` stocks a side that hold all pairs of a tile."""
+    parts = product(*(_cut(np.arange(len(block.symbols)), size) for block in (left, right)))
+    return ((rows, columns) for rows, columns in parts if left is not right or rows[0] <= columns[0])
 
 
 def _spanning_links(pairs: pa.Table) -> pa.Table:
@@ -178,43 +265,50 @@ def _spanning_links(pairs: pa.Table) -> pa.Table:
     return pa.table({"symbol_a": coded.dictionary, "symbol_b": coded.dictionary.take(labels)})
 
 
-def _candidate_groups(panel: _Panel, threshold: float, recall: float, min_days: int, seed: int) -> DataFrame:
-    """Each ``symbol`` in the ``group`` of every bucket in which it meets another. Only names are shuffled here.
-
-    A stock needs its tables spread over the windows in which it is quoted. A window gets as many as its neediest stock
-    asks for, but a bucket is only kept if one of its stocks needs that table.
-    """
-    calendar, window_days = panel.calendar, max(min_days // 2, 2)
-    n_bits = max(math.ceil(math.log2(1 + panel.n_stocks / _BUCKET_STOCKS)), 1)
-    n_tables = math.ceil(math.log(1 - recall) / math.log1p(-((1 - math.acos(threshold) / math.pi) ** n_bits)))
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, int, np.ndarray, np.ndarray]]:
-        for symbols, matrix in as_matrices(batches, calendar):
-            for window, needs in enumerate(_tables_needed(~np.isnan(matrix), window_days, n_tables).T):
-                returns = matrix[needs > 0, window * window_days : (window + 1) * window_days]
-                yield symbols.filter(needs > 0), window, centered(returns)[0], needs[needs > 0]
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, window, _, needs in windows(batches):
-            yield pa.record_batch({"window": [window], "needs": [int(needs.max(initial=0))]})
-
-    tables = dict(panel.histories.mapInArrow(ask, "window long, needs long").groupBy("window").max("needs").collect())
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for symbols, window, returns, needs in windows(batches):
-            for table in range(tables[window]):
-                directions = np.random.default_rng([seed, window, table]).normal(size=(returns.shape[1], n_bits))
-                signs = (returns @ directions > 0) @ (1 << np.arange(n_bits))
-                bucket = signs + ((window * n_tables + table) << n_bits)
-                placed = pa.record_batch({"symbol": symbols, "bucket": bucket, "needed": table < needs})
-                yield placed.filter(returns.any(axis=1))
-
-    members = panel.histories.mapInArrow(assign, "symbol string, bucket long, needed boolean")
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.bool_or("needed").alias("needed"))
-    buckets = materialize(buckets.where(F.col("needed") & (F.col("size") > 1)))
-    n_groups = 1 + (buckets.agg(F.sum("size")).first()[0] or 0) // _GROUP_STOCKS
-    group = F.pmod(F.xxhash64("bucket"), F.lit(n_groups)).alias("group")
-    return members.join(buckets, "bucket", "left_semi").select("symbol", group).distinct()
+def _candidate_parts(left: _Block, right: _Block, tables: _HashTables, size: int) -> Iterator[Part]:
+    """Parts of at most ``size`` stocks a side that hold at least those pairs of a tile which meet in a bucket."""
+    if len(left.symbols) + len(right.symbols) <= size:
+        yield from _all_parts(left, right, size)
+        return
+    met = tables.candidates(left.returns, right.returns)
+    crowded = met.mean(axis=1) > _CROWDED_SHARE
+    yield from product(_cut(np.flatnonzero(crowded), size), _cut(np.arange(len(right.symbols)), size))
+    for row in _cut(np.flatnonzero(~crowded), 1):
+        yield from product([row], _cut(np.flatnonzero(met[row]), size))
+
+
+def _best_peers(left: _Block, right: _Block, parts: Iterable[Part], min_days: int) -> Iterator[pa.Table]:
+    """For the stocks of either block, the best ``peer`` in the other that the parts hold, and its ``score``."""
+    sides = [(np.full(len(block.symbols), -np.inf), np.zeros(len(block.symbols), int)) for block in (left, right)]
+    for rows, columns, scores, _ in correlations(left.returns, right.returns, parts, min_days):
+        # Rounded, because the last digits depend on the shape of the part, and copies should tie.
+        scores = np.fmax(scores.round(12), -np.inf)
+        if left is right:
+            scores[rows[:, None] == columns] = -np.inf
+        for (best, peers), (own, others, values) in zip(sides, [(rows, columns, scores), (columns, rows, scores.T)]):
+            score, peer = values.max(axis=1), others[values.argmax(axis=1)]
+            better = (score > best[own]) | ((score == best[own]) & (peer < peers[own]))
+            best[own[better]], peers[own[better]] = score[better], peer[better]
+    for (best, peers), (block, other) in zip(sides, [(left, right), (right, left)]):
+        found = pa.table({"symbol": block.symbols, "peer": other.symbols.take(peers), "score": best})
+        yield found.filter(np.isfinite(best))
+
+
+def _mark_equal(
+    met: np.ndarray, rows: np.ndarray, buckets: np.ndarray, columns: np.ndarray, others: np.ndarray
+) -> None:
+    """Set ``met`` wherever a row's bucket equals a column's. Crowded buckets are worked off a few rows at a time."""
+    if not len(rows):
+        return
+    order = np.argsort(others)
+    columns, others = columns[order], others[order]
+    ends = np.searchsorted(others, buckets, side="right")
+    sizes = ends - np.searchsorted(others, buckets)
+    n_rows = max(1, MAX_CELLS // max(1, sizes.max()))
+    for offset in range(0, len(rows), n_rows):
+        part = slice(offset, offset + n_rows)
+        places = np.repeat(ends[part] - np.cumsum(sizes[part]), sizes[part])
+        met[np.repeat(rows[part], sizes[part]), columns[places + np.arange(len(places))]] = True
 
 
 def _tables_needed(quoted: np.ndarray, window_days: int, n_tables: int) -> np.ndarray:

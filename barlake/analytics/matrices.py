@@ -24,6 +24,9 @@ _CANCELLATION_LIMIT = 1e-4
 # Turns some stocks' labels and returns into a matrix whose shape does not depend on their number.
 Term = Callable[[pa.Array, np.ndarray], np.ndarray]
 
+# Ascending row numbers of two matrices: each of the first is compared with each of the second.
+Part = tuple[np.ndarray, np.ndarray]
+
 
 def shared_days(histories: DataFrame) -> np.ndarray:
     """The calendar of the times at which at least two histories have a return."""
@@ -75,25 +78,30 @@ def centered(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (values - means) * present, present
 
 
-def correlations(left: np.ndarray, right: np.ndarray, min_shared: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pearson's correlation of each left row with each right row over the columns that both have, and their number.
+def correlations(
+    left: np.ndarray, right: np.ndarray, parts: Iterable[Part], min_shared: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each part's left and right rows, Pearson's correlation between them, and the number of columns that both have.
 
-    It is NaN with fewer than ``min_shared`` such columns, or if either row is constant on them.
+    The correlation is over these columns. It is NaN with fewer than ``min_shared``, or if a row is constant on them.
     """
-    (x, has_x), (y, has_y) = centered(left), centered(right)
-    shared = has_x @ has_y.T
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
-    with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x, spread_y = squares_x - sum_x * sum_x / shared, squares_y - sum_y * sum_y / shared
-        result = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
-    enough = shared >= min_shared
-    result[~enough] = np.nan
-    doubtful = (spread_x <= _CANCELLATION_LIMIT * squares_x) | (spread_y <= _CANCELLATION_LIMIT * squares_y)
-    doubtful &= enough
-    for i in np.flatnonzero(doubtful.any(axis=1)):
-        result[i, doubtful[i]] = _two_pass_correlations(left[i], right[doubtful[i]])
-    return np.clip(result, -1, 1), shared.astype(np.int64)
+    values, present = centered(right.astype(float, copy=False))
+    for rows, others in parts:
+        own = left[rows].astype(float, copy=False)
+        (x, has_x), y, has_y = centered(own), values[others], present[others]
+        shared = has_x @ has_y.T
+        sum_x, sum_y = x @ has_y.T, has_x @ y.T
+        squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
+        with np.errstate(divide="ignore", invalid="ignore"):
+            spread_x, spread_y = squares_x - sum_x * sum_x / shared, squares_y - sum_y * sum_y / shared
+            result = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
+        enough = shared >= min_shared
+        result[~enough] = np.nan
+        doubtful = (spread_x <= _CANCELLATION_LIMIT * squares_x) | (spread_y <= _CANCELLATION_LIMIT * squares_y)
+        doubtful &= enough
+        for i in np.flatnonzero(doubtful.any(axis=1)):
+            result[i, doubtful[i]] = _two_pass_correlations(own[i], right[others[doubtful[i]]].astype(float))
+        yield rows, others, np.clip(result, -1, 1), shared.astype(np.int64)
 
 
 def _two_pass_correlations(row: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from barlake.analytics import activity, indicators
-from barlake.analytics.correlation import correlated_pairs, correlation_clusters, similar_stocks
+from barlake.analytics.correlation import _HashTables, correlated_pairs, correlation_clusters, similar_stocks
 from barlake.analytics.returns import return_tails
 from barlake.errors import UnsettledFitWarning
 from barlake.models.factor import leading_return_factor
@@ -146,6 +146,52 @@ def test_hashing_finds_long_histories_that_barely_overlap(spark, rng):
     assert share_with_their_twin(similar_stocks(stock_table(spark, returns))) >= 0.9
 
 
+def shuffled_vectors(result):
+    """Run a search without adaptive execution, and count the rows with a vector that it shuffles."""
+
+    def walk(node):
+        if node.nodeName() == "Exchange" and "vector" in node.schema().fieldNames():
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for child in range(node.children().size()):
+            yield from walk(node.children().apply(child))
+
+    result.collect()
+    return sum(walk(result._jdf.queryExecution().executedPlan()))
+
+
+@pytest.mark.parametrize("search", [similar_stocks, correlated_pairs])
+def test_shuffled_vectors_grow_no_faster_than_the_market(spark, configure, rng, search):
+    configure("spark.sql.adaptive.enabled", "false")
+    small, large = (shuffled_vectors(search(stock_table(spark, twins(rng, n, 65)), block_size=32)) for n in (600, 1800))
+    assert 0 < large <= 3 * small
+
+
+def test_hash_tables_alone_bring_twins_together_and_few_others(rng):
+    returns = twins(rng, 4000, 480)
+    for pair, listed_on in enumerate(rng.integers(150, 300, 1000)):
+        returns[2 * pair, :listed_on] = returns[2 * pair + 1, listed_on + 65 :] = NAN
+    met = _HashTables.of(200_000, 0.8, 0.98, 60, 0).candidates(returns[::2], returns[1::2])
+    barely_overlapping, whole = np.split(met.diagonal(), 2)
+    assert barely_overlapping.mean() >= 0.9 and whole.mean() >= 0.95 and met.mean() < 0.02
+
+
+def test_stocks_in_sparse_and_in_crowded_buckets_get_their_best_peer(spark, rng):
+    returns = np.repeat(rng.normal(0, 0.02, (1500, 121)), 2, axis=0)
+    returns[2000:] = returns[2000]
+    found = similar_stocks(stock_table(spark, returns), threshold=0.99, block_size=16)
+    expected = [(str(n), str(n ^ 1 if n <= 2000 else 2000)) for n in range(3000)]
+    assert_same_rows(found.select("symbol", "peer"), expected)
+
+
+def test_exact_searches_cover_blocks_that_take_several_products(spark, rng):
+    bars = stock_table(spark, np.repeat(rng.normal(0, 0.02, (60, 121)), 5, axis=0))
+    groups = [sorted(map(str, range(first, first + 5))) for first in range(0, 300, 5)]
+    pairs = [(*pair, 120, 1.0) for group in groups for pair in combinations(group, 2)]
+    clusters = [(symbol, group[0], 5) for group in groups for symbol in group]
+    assert_same_rows(correlated_pairs(bars, block_size=4), pairs)
+    assert_same_rows(correlation_clusters(bars, block_size=4), clusters)
+
+
 def test_the_correlation_of_steadily_accruing_stocks_is_precise(spark, rng):
     closes = {name: closes_of(0.001 + row * 1e-7) for name, row in zip("AB", twins(rng, 2, 100))}
     exact = returns_of(closes).corr().iloc[0, 1]
