@@ -37,6 +37,8 @@ MODES = (INSERT, REPLACE, MERGE)
 BATCH_ORDER = ["batch_id", "row_no"]
 UNIT = [*SERIES, "unit_day"]
 UNIT_EXISTS = "unit_exists"
+# The first and the last period in which a unit is stored. They differ only for a daily history.
+UNIT_SPAN = ["first_period", "last_period"]
 
 # What a broadcast unit, and a broadcast bar, take beside their four texts.
 _UNIT_BYTES = 64
@@ -130,21 +132,47 @@ def plan_write(store: Store, bars: DataFrame, mode: str, clear: DataFrame | None
 
 
 def replace_units(store: Store, units: DataFrame, bars: DataFrame) -> Change:
-    """Write ``bars``, which have their ``period``, in place of all stored bars of some units."""
+    """Write ``bars``, which have their ``period``, in place of all stored bars of some units.
+
+    Units that come with their ``UNIT_SPAN``, null if they are not stored, spare the search for their stored bars.
+    """
+    holding = _spanned_periods(units) if set(UNIT_SPAN) <= set(units.columns) else None
     units = with_period(units.select(*UNIT).distinct(), "unit_day")
     loads = _loads(units, _UNIT_BYTES) if (known := store.partitions_ever(BARS)) else {}
     if not (candidates := _holding_units(store, known, loads)):
-        return Change(BARS, bars)
+        return Change(BARS, _in_ranges(bars), is_spread=True)
     units, few = materialize(units), _lightest(store, loads, set(map(_unit_period, candidates)))
     if heavy := {partition for partition in candidates if _unit_period(partition) not in few}:
         kept = with_unit(store.read(BARS, heavy)).join(units.select(*UNIT), UNIT, "left_anti")
         bars = kept.unionByName(bars, allowMissingColumns=True)
     keys = units.where(_lies_in(few)).select(*UNIT)
-    touched = store.partitions_touched(BARS, _stored(store, candidates - heavy, keys, "left_semi"))
-    rows = _stored(store, touched, keys, "left_anti").unionByName(BARS.spread(bars), allowMissingColumns=True)
+    if holding is None:
+        holding = _stored(store, candidates - heavy, keys, "left_semi")
+    touched = store.partitions_touched(BARS, holding) - heavy
+    rows = _stored(store, touched, keys, "left_anti").unionByName(_in_ranges(bars), allowMissingColumns=True)
     return Change(BARS, rows, touched | heavy, is_spread=True)
 
 
+def read_units(store: Store, units: DataFrame, whole: set[Partition]) -> DataFrame:
+    """The stored bars of some units, where the partitions in ``whole`` are known to hold no other unit.
+
+    Those and the light partitions are read without a shuffle, so their bars remain in their ranges. The column
+    ``is_spread`` says so, and :func:`replace_units` then writes them as they lie.
+    """
+    units = with_period(units.select(*UNIT), "unit_day")
+    loads = _loads(units, _UNIT_BYTES)
+    candidates = _holding_units(store, store.partitions_ever(BARS), loads)
+    mixed = candidates - whole
+    few = _lightest(store, loads, set(map(_unit_period, mixed)))
+    light = {partition for partition in mixed if _unit_period(partition) in few}
+
+    copied = with_unit(store.read(BARS, candidates & whole)).dropna(subset=UNIT)
+    picked = _stored(store, light, units.where(_lies_in(few)).select(*UNIT), "left_semi")
+    joined = with_unit(store.read(BARS, mixed - light)).join(units.select(*UNIT), UNIT, "left_semi")
+    unshuffled = copied.unionByName(picked).withColumn("is_spread", F.lit(True))
+    return unshuffled.unionByName(joined, allowMissingColumns=True)
+
+
 def partitions_of_units(store: Store, units: DataFrame) -> set[Partition]:
     """The stored partitions that may hold bars of the units. A daily history may lie in any year."""
     if not (known := store.partitions_ever(BARS)):
@@ -184,6 +212,18 @@ def _sorted_in(store: Store, partitions: set[Partition], bars: DataFrame) -> Dat
     return BARS.spread(both).withColumn("age", age).where(F.col("age") == 1)
 
 
+def _in_ranges(bars: DataFrame) -> DataFrame:
+    """Spread the bars that are not marked ``is_spread``. Spreading reads them twice, first to sample the ranges."""
+    if "is_spread" not in bars.columns:
+        return BARS.spread(bars)
+    return bars.where("is_spread").union(BARS.spread(bars.where(F.col("is_spread").isNull())))
+
+
+def _spanned_periods(units: DataFrame) -> DataFrame:
+    periods = F.explode(F.sequence(*UNIT_SPAN, F.expr("INTERVAL 1 YEAR")))
+    return units.select("source", "bar_type", periods.alias("period"))
+
+
 def _stored(store: Store, partitions: set[Partition], keys: DataFrame, how: str) -> DataFrame:
     """Join stored bars to keys that have been measured to fit a broadcast. The bars remain in their ranges."""
     return with_unit(store.read(BARS, partitions)).join(F.broadcast(keys), keys.columns, how)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from barlake.errors import LakeError, VerificationError
 from barlake.lake.store import Change, Partition, Store
 from barlake.lake.tables import BARS, DERIVED_BARS, FEATURES, UNIVERSE, Table, with_period
-from barlake.lake.writes import UNIT, partitions_of_units, replace_units, with_unit
+from barlake.lake.writes import UNIT, UNIT_SPAN, partitions_of_units, read_units, replace_units, with_unit
 from barlake.schemas import OHLCV, SERIES
 from barlake.scratch import materialize, temporary_tables
 from barlake.session import run_concurrently
@@ -53,26 +53,30 @@ def sync_lake(spark: SparkSession, origin_root: str, replica_root: str, allow_em
     if not changed.isEmpty():
         with temporary_tables():
             wanted = materialize(changed.where(F.col("status") != REMOVED).select(*UNIT))
-            bars = with_unit(origin.read(BARS, partitions_of_units(origin, wanted))).join(wanted, UNIT, "left_semi")
+            # In a partition that the replica never had, every bar belongs to a wanted unit.
+            bars = read_units(origin, wanted, whole=origin.partitions_ever(BARS) - replica.partitions_ever(BARS))
             replica.write(replace_units(replica, changed, bars))
         _verify_bars(replica, units, changed)
     copied = run_concurrently(spark, lambda table: _copy_partitions(origin, replica, table), _WHOLE_TABLES)
-    return SyncReport(units.drop("checksum"), {table.name: found for table, found in zip(_WHOLE_TABLES, copied)})
+    statuses = units.select(*UNIT, "status")
+    return SyncReport(statuses, {table.name: found for table, found in zip(_WHOLE_TABLES, copied)})
 
 
 def _unit_checksums(bars: DataFrame) -> DataFrame:
-    """The size and a 128-bit hash of each unit. Spark's hash skips nulls, so a missing value is hashed as NaN."""
+    """Each unit's size, 128-bit hash and span. Spark's hash skips nulls, so a missing value is hashed as NaN."""
     values = [F.coalesce(name, F.lit(math.nan)) for name in OHLCV]
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "ts", *values)).alias(half) for half in ("high", "low"))
-    return with_unit(bars).groupBy(*UNIT).agg(F.struct(F.count("*").alias("n_bars"), *halves).alias("checksum"))
+    checksum = F.struct(F.count("*").alias("n_bars"), *halves).alias("checksum")
+    span = (end("period").alias(name) for name, end in zip(UNIT_SPAN, (F.min, F.max)))
+    return with_unit(bars).groupBy(*UNIT).agg(checksum, *span)
 
 
 def _compare(origin: DataFrame, replica: DataFrame) -> DataFrame:
-    """Each unit's ``status``, with the origin's ``checksum``."""
+    """Each unit's ``status``, with the origin's ``checksum`` and its span in the replica."""
     wanted, held = F.col("checksum"), F.col("held")
     status = F.when(held.isNull(), ADDED).when(wanted.isNull(), REMOVED).when(wanted == held, KEPT).otherwise(REPLACED)
-    both = origin.join(replica.withColumnRenamed("checksum", "held"), UNIT, "full")
-    return both.select(*UNIT, status.alias("status"), "checksum")
+    both = origin.select(*UNIT, "checksum").join(replica.withColumnRenamed("checksum", "held"), UNIT, "full")
+    return both.select(*UNIT, status.alias("status"), "checksum", *UNIT_SPAN)
 
 
 def _verify_bars(replica: Store, units: DataFrame, changed: DataFrame) -> None:
