@@ -44,6 +44,9 @@ UNIT_SPAN = ["first_period", "last_period"]
 _UNIT_BYTES = 64
 _BAR_BYTES = 128
 
+# Decides between two versions of a bar. One that came from no batch has nulls here, and so is the older.
+_VERSION = [*BATCH_ORDER, *OHLCV]
+
 # Stands for "every day" in the unit of a daily history, so that units can be joined by equality.
 _WHOLE_HISTORY = date(1970, 1, 1)
 
@@ -100,25 +103,23 @@ def plan_batches(
     """
     checked = materialize(validate_rows(incoming, store.read(UNIVERSE)))
     settled, latecomers = settle_batches(checked.where(F.col("reason").isNull()).drop("reason"), check_mode(mode))
-    bars = materialize(settled)
-    if keep_newer:
-        numbered = store.read(BARS, store.partitions_touched(BARS, with_period(bars))).dropna(subset="batch_id")
-        rivals = numbered.join(bars, BAR_KEY, "left_semi").select(*bars.columns)
-        bars = materialize(keep_latest(bars.union(rivals), BAR_KEY, BATCH_ORDER))
-    plan, rejected = plan_write(store, bars, mode, clear), checked.where(F.col("reason").isNotNull())
+    plan = plan_write(store, materialize(settled), mode, clear, keep_newer)
+    rejected = checked.where(F.col("reason").isNotNull())
     for refused in (latecomers, plan.refused):
         if refused is not None:
             rejected = rejected.union(refused.withColumn("reason", F.lit(UNIT_EXISTS)).select(*checked.columns))
     return [plan.change, Change(REJECTED_ROWS, rejected)]
 
 
-def plan_write(store: Store, bars: DataFrame, mode: str, clear: DataFrame | None = None) -> WritePlan:
+def plan_write(
+    store: Store, bars: DataFrame, mode: str, clear: DataFrame | None = None, keep_newer: bool = False
+) -> WritePlan:
     """Plan writing valid bars, one per key. ``clear`` names further units, by series and ``day``, to replace."""
     if clear is not None and mode != REPLACE:
         raise ValueError("only a replace can clear units")
     bars = with_unit(with_period(bars))
     if check_mode(mode) == MERGE:
-        return WritePlan(_merge(store, bars))
+        return WritePlan(_merge(store, bars, keep_newer))
 
     units = bars.select(*UNIT)
     if clear is not None:
@@ -185,30 +186,42 @@ def with_unit(rows: DataFrame, moment: Column | str = "ts") -> DataFrame:
     return rows.withColumn("unit_day", F.when(F.col("bar_type") == DAY_BAR, _WHOLE_HISTORY).otherwise(day_of(moment)))
 
 
-def _merge(store: Store, bars: DataFrame) -> Change:
-    """A light partition whose incoming bars are all stored just so is left alone, as after a repeated download."""
+def _merge(store: Store, bars: DataFrame, keep_newer: bool) -> Change:
+    """A light partition whose incoming bars are all stored just so is left alone, as after a repeated download.
+
+    ``keep_newer`` takes no scan of its own: versions are compared where stored and incoming bars meet anyway.
+    """
     bars = bars.to(StructType.fromDDL(BARS.schema))
     loads = _loads(bars, _BAR_BYTES)
     if not (candidates := store.stored_among(BARS, loads)):
         return Change(BARS, bars)
     light = _lightest(store, loads, candidates)
-    few, content = bars.where(_lies_in(light)), F.struct(*OHLCV, *BATCH_ORDER)
-    met = store.read(BARS, light).join(F.broadcast(few.select(*BAR_KEY, content.alias("new"))), BAR_KEY)
-    meetings = _by_partition(met, n_same=F.count_if(content.eqNullSafe(F.col("new"))))
-    unchanged = {partition for partition, found in meetings.items() if found.n_same == loads[partition].n_keys}
-    touched, heavy = set(meetings) - unchanged, candidates - light
-
-    kept = _stored(store, touched, few.select(*BAR_KEY), "left_anti")
-    fresh = _sorted_in(store, heavy, bars.where(~_lies_in(unchanged)))
+    few, version, heavy = bars.where(_lies_in(light)), F.struct(*_VERSION), candidates - light
+    met = store.read(BARS, light).join(F.broadcast(few.select(*BAR_KEY, version.alias("new"))), BAR_KEY)
+    if keep_newer:
+        met = materialize(met.select(*BAR_KEY, "period", (version >= F.col("new")).alias("stays")))
+        displacing, outdated = met.where(~F.col("stays")), met.where("stays")
+        touched = store.partitions_touched(BARS, displacing)
+        winners = bars.join(F.broadcast(outdated.select(*BAR_KEY)), BAR_KEY, "left_anti")
+    else:
+        meetings = _by_partition(met, n_same=F.count_if(version.eqNullSafe(F.col("new"))))
+        unchanged = {partition for partition, found in meetings.items() if found.n_same == loads[partition].n_keys}
+        displacing, touched, winners = few, set(meetings) - unchanged, bars.where(~_lies_in(unchanged))
+
+    kept = _stored(store, touched, displacing.select(*BAR_KEY), "left_anti")
+    fresh = _sorted_in(store, heavy, winners, _VERSION if keep_newer else ["is_new"])
     return Change(BARS, kept.unionByName(fresh, allowMissingColumns=True), touched | heavy, is_spread=True)
 
 
-def _sorted_in(store: Store, partitions: set[Partition], bars: DataFrame) -> DataFrame:
-    """Many bars need no join: the range shuffle that lays out the files also puts each beside the bar it replaces."""
+def _sorted_in(store: Store, partitions: set[Partition], bars: DataFrame, order: list[str]) -> DataFrame:
+    """Many bars need no join: the range shuffle that lays out the files also puts each beside its stored version.
+
+    Of the two, the last in ``order`` is kept.
+    """
     if not partitions:
         return BARS.spread(bars)
     both = store.read(BARS, partitions).unionByName(bars.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-    age = F.row_number().over(Window.partitionBy(*BARS.order).orderBy(F.desc("is_new")))
+    age = F.row_number().over(Window.partitionBy(*BARS.order).orderBy(*map(F.desc, order)))
     return BARS.spread(both).withColumn("age", age).where(F.col("age") == 1)
 
 

@@ -202,6 +202,46 @@ def test_an_old_batch_that_comes_late_does_not_overwrite_a_newer_one(spark, tmp_
     assert rows_of(lake.rejected_rows(), "symbol", "reason") == [("B", "unregistered")]
 
 
+def upsert(lake, batch_no, *rows):
+    sink = ingest.BarUpserts()
+    sink.append(lake.store, frame(lake.spark, "incoming_bars", rows), batch_no)
+    sink.settle(lake.store)
+
+
+@pytest.mark.parametrize(("limit", "n_reads"), [("-1", 1), ("10m", 2)], ids=["heavy", "light"])
+def test_telling_old_batches_from_new_takes_no_scan_of_its_own(spark, configure, lake, monkeypatch, limit, n_reads):
+    universe = frame(spark, "universe", [("broker", "stock", "A", 0)])
+    lake.adopt(universe=universe, bars=frame(spark, BAR_SCHEMA, [bar("A", "2024-01-02 09:30", 1.0)]))
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    reads, read = [], lake.store.read
+
+    def watched(table, partitions=None):
+        if table == tables.BARS:
+            reads.extend(partitions)
+        return read(table, partitions)
+
+    monkeypatch.setattr(lake.store, "read", watched)
+    upsert(lake, 0, (1, 1, *bar("A", "2024-01-02 09:30", 2.0)))
+    assert reads == [("broker", "min_bar", "2024-01-02")] * n_reads
+
+
+@pytest.mark.parametrize("limit", ["-1", "10m"], ids=["heavy", "light"])
+def test_ties_repeats_and_nulls_meet_stored_bars_alike_in_either_plan(spark, configure, lake, limit):
+    def minute(number, close):
+        return bar("A", f"2024-01-02 09:3{number}", close)
+
+    universe = frame(spark, "universe", [("broker", "stock", "A", 0)])
+    lake.adopt(universe=universe, bars=frame(spark, BAR_SCHEMA, [minute(0, 9.0), minute(0, 9.0), minute(7, 9.0)]))
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    upsert(lake, 0, (-1, 0, *minute(0, None)), *[(5, 5, *minute(number, 5.0)) for number in range(1, 6)])
+    older, newer = [(5, 4, *minute(1, 8.0)), (None, None, *minute(2, 8.0))], [(6, 0, *minute(3, NAN))] * 2
+    tied, nameless = [(5, 5, *minute(4, None)), (5, 5, *minute(5, 6.0))], (7, 0, *bar(None, "2024-01-02 09:30", 1.0))
+    upsert(lake, 1, *older, *newer, *tied, nameless, (0, 0, *minute(6, 1.0)))
+    closes = [None, 5.0, 5.0, None, 5.0, 6.0, 1.0, 9.0]
+    assert rows_of(lake.bars()) == [minute(number, close) for number, close in enumerate(closes)]
+    assert rows_of(lake.rejected_rows(), "symbol", "reason") == [(None, "unregistered")]
+
+
 def test_a_write_comes_after_the_corrections_that_were_streamed_before_it(spark, tmp_path, lake):
     lake.register("broker", {"stock": ["A"]})
     inbox, days = Inbox(spark, tmp_path, "incoming_bars"), {"merge": 2, "replace": 3, "insert": 4}
