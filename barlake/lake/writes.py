@@ -136,13 +136,16 @@ def replace_units(store: Store, units: DataFrame, bars: DataFrame) -> Change:
     """Write ``bars``, which have their ``period``, in place of all stored bars of some units.
 
     Units that come with their ``UNIT_SPAN``, null if they are not stored, spare the search for their stored bars.
+    They must be a written table with a row for each unit, as they are read several times just as they come.
     """
     holding = _spanned_periods(units) if set(UNIT_SPAN) <= set(units.columns) else None
-    units = with_period(units.select(*UNIT).distinct(), "unit_day")
+    units = with_period(units.select(*UNIT).distinct() if holding is None else units.select(*UNIT), "unit_day")
     loads = _loads(units, _UNIT_BYTES) if (known := store.partitions_ever(BARS)) else {}
     if not (candidates := _holding_units(store, known, loads)):
         return Change(BARS, _in_ranges(bars), is_spread=True)
-    units, few = materialize(units), _lightest(store, loads, set(map(_unit_period, candidates)))
+    if holding is None:
+        units = materialize(units)
+    few = _lightest(store, loads, set(map(_unit_period, candidates)))
     if heavy := {partition for partition in candidates if _unit_period(partition) not in few}:
         kept = with_unit(store.read(BARS, heavy)).join(units.select(*UNIT), UNIT, "left_anti")
         bars = kept.unionByName(bars, allowMissingColumns=True)

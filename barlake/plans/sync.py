@@ -49,14 +49,14 @@ def sync_lake(spark: SparkSession, origin_root: str, replica_root: str, allow_em
     if not (allow_empty or origin.partitions(UNIVERSE) or origin.partitions(BARS)):
         raise LakeError(f"there is no lake in {origin_root}")
     units = materialize(_compare(_unit_checksums(origin.read(BARS)), _unit_checksums(replica.read(BARS))))
-    changed = units.where(F.col("status") != KEPT)
-    if not changed.isEmpty():
-        with temporary_tables():
-            wanted = materialize(changed.where(F.col("status") != REMOVED).select(*UNIT))
+    with temporary_tables():
+        changed = materialize(units.where(F.col("status") != KEPT).drop("checksum"))
+        if not changed.isEmpty():
+            wanted = changed.where(F.col("status") != REMOVED).select(*UNIT)
             # In a partition that the replica never had, every bar belongs to a wanted unit.
             bars = read_units(origin, wanted, whole=origin.partitions_ever(BARS) - replica.partitions_ever(BARS))
             replica.write(replace_units(replica, changed, bars))
-        _verify_bars(replica, units, changed)
+            _verify_bars(replica, units, changed)
     copied = run_concurrently(spark, lambda table: _copy_partitions(origin, replica, table), _WHOLE_TABLES)
     statuses = units.select(*UNIT, "status")
     return SyncReport(statuses, {table.name: found for table, found in zip(_WHOLE_TABLES, copied)})
