@@ -100,6 +100,11 @@ class Store:
         """Those of some partitions that hold rows."""
         return {partition for partition, folders in self._writes_of(table, partitions).items() if _in_use(folders)}
 
+    def sizes(self, table: Table, partitions: Collection[Partition]) -> dict[Partition, int]:
+        """The bytes on disk of some partitions. No file is opened."""
+        writes = self._writes_of(table, partitions)
+        return {partition: sum(map(self.root.n_bytes, _in_use(folders))) for partition, folders in writes.items()}
+
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """A table, or the given partitions of it."""
         writes = self.writes(table) if partitions is None else self._writes_of(table, partitions)

@@ -32,9 +32,12 @@ class Table:
     def order(self) -> list[str]:
         return [*self.partition_by, *self.cluster_by]
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows into the ranges that become the table's files."""
-        return rows.repartitionByRange(*self.order)
+    def spread(self, rows: DataFrame, whole: bool = False) -> DataFrame:
+        """Shuffle rows into the ranges that become the table's files.
+
+        Finding the ranges reads the rows once more. Small partitions need none: kept ``whole``, each becomes one file.
+        """
+        return rows.repartition(*self.partition_by) if whole else rows.repartitionByRange(*self.order)
 
 
 # A folder per symbol would hold tiny files, so bars are partitioned by time and clustered by instrument within it.

@@ -58,6 +58,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def fitting_one_task(spark: SparkSession, sizes: Mapping[Item, int]) -> set[Item]:
+    """The items whose bytes are no more than one task would get anyway if all were shuffled evenly."""
+    least = spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    least_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(least)
+    share = max(sum(sizes.values()) / shuffle_partitions(spark), least_bytes)
+    return {item for item, size in sizes.items() if size <= share}
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.sql(f"SELECT typed.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS typed) LIMIT 0")

@@ -7,6 +7,7 @@ ordinary Spark job then *settles* the deliveries that wait: it merges them into
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from barlake.errors import LakeError
 from barlake.lake.store import Change, Partition, Store
 from barlake.lake.tables import Table
 from barlake.scratch import temporary_tables
+from barlake.session import fitting_one_task
 
 
 def triggered(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
@@ -112,12 +114,26 @@ class LiveTable(Sink):
         return self.summarize(batch)
 
     def plan(self, store: Store, waiting: Collection[Partition]) -> list[Change]:
-        """A table that is clustered by its key is spread first, so that one shuffle serves the merge and the files."""
+        """A table that is clustered by its key is spread first, so that one shuffle serves the merge and the files.
+
+        Only its partitions that are too large for one task are sampled for ranges. The others are read just once.
+        """
         reached = self.reach({partition[1:] for partition in waiting}, store.partitions_ever(self.table))
         affected = store.stored_among(self.table, reached)
-        rows = store.read(self.table, affected).unionByName(store.read(self.deliveries, waiting).drop("batch_no"))
-        merged = self.merge(self.table.spread(rows) if self.table.cluster_by else rows)
-        return [Change(self.table, merged, affected, is_spread=True)]
+        if not self.table.cluster_by:
+            return [Change(self.table, self.merge(self._rows(store, affected, waiting)), affected, is_spread=True)]
+
+        sizes = Counter(store.sizes(self.table, affected))
+        for partition, n_bytes in store.sizes(self.deliveries, waiting).items():
+            sizes[partition[1:]] += n_bytes
+        small, merged = fitting_one_task(store.spark, sizes), []
+        for partitions, whole in ((small, True), (set(sizes) - small, False)):
+            delivered = {partition for partition in waiting if partition[1:] in partitions}
+            merged.append(self.merge(self.table.spread(self._rows(store, affected & partitions, delivered), whole)))
+        return [Change(self.table, merged[0].unionByName(merged[1]), affected, is_spread=True)]
+
+    def _rows(self, store: Store, stored: Collection[Partition], delivered: Collection[Partition]) -> DataFrame:
+        return store.read(self.table, stored).unionByName(store.read(self.deliveries, delivered).drop("batch_no"))
 
     def read(self, store: Store) -> DataFrame:
         """The settled table. This is a plain scan."""

@@ -20,7 +20,7 @@ from barlake.schemas import BAR_SCHEMA
 from barlake.sources.landing import TABLE_SCHEMAS
 from barlake.sources.trades import exchange_ticks, zip_ticks
 from barlake.streaming import ingest, trades
-from tests.support import NAN, arrow_table, at, bar, frame, parquet_files, rows_of, zip_trade, zipped
+from tests.support import NAN, arrow_table, at, bar, frame, parquet_files, physical_plan, rows_of, zip_trade, zipped
 
 
 class Inbox:
@@ -118,6 +118,23 @@ def test_deliveries_can_wait_and_be_settled_together(spark, lake):
         deliver(0, 1)
 
 
+@pytest.mark.parametrize(("least", "is_sampled"), [("1m", False), ("10k", True)], ids=["small", "mixed"])
+def test_only_days_too_large_for_one_task_are_sampled_for_ranges(spark, configure, lake, least, is_sampled):
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", least)
+    live, store = trades.MINUTE_BARS, lake.store
+    busy = [zip_trade(n, str(at("2024-01-02") + timedelta(minutes=n)), float(n)) for n in range(1400)]
+    quiet = [{**zip_trade(-1, "2024-01-03 10:00", None), "vendor_symbol": None}] * 2 + [zip_trade(-2, None, 1.0)]
+    for batch_no in range(2):
+        live.append(store, zip_ticks(frame(spark, "zip_trades", busy + quiet)), batch_no)
+        plan = physical_plan(live.plan(store, store.partitions(live.deliveries))[0].rows)
+        assert ("rangepartitioning" in plan) == is_sampled and "hashpartitioning(day" in plan
+        assert plan.count(") Exchange") == 1 + is_sampled
+        live.settle(store)
+    bars = rows_of(live.read(store), "vendor_symbol", "close", "n_trades")
+    assert bars == [(None, None, 4), *[("V", float(n), 2) for n in range(1400)]]
+    assert len(store.read(live.table, {("2024-01-03",)}).inputFiles()) == 1
+
+
 def test_the_board_counts_late_trades_of_its_day_only(feed):
     noon = at("2024-01-02 12:00")
     feed(trades.PRICE_BOARD, zip_trade(1, "2024-01-02 12:00:00", 5.0))
